@@ -1,0 +1,89 @@
+"""The tree in which basins merge as the distance limit rises, and the choice of its most stable clusters."""
+
+from collections import defaultdict
+from itertools import groupby
+
+import numpy as np
+
+NOISE = -1
+
+
+class Hierarchy:
+    """A branch is a connected piece between two merges. The basins come first, and the root last.
+
+    `parent` is the branch that a branch merges into, and `start` the level at which it formed.
+    Links of equal level merge together, so a branch can have more than two children.
+    """
+
+    def __init__(self, basins: int, a: np.ndarray, b: np.ndarray, levels: np.ndarray):
+        parent, leader, start = list(range(basins)), list(range(basins)), [0.0] * basins
+
+        def find(branch: int) -> int:
+            while leader[branch] != branch:
+                leader[branch] = leader[leader[branch]]
+                branch = leader[branch]
+            return branch
+
+        order = levels.argsort()
+        links = zip(levels[order].tolist(), a[order].tolist(), b[order].tolist())
+        for level, equal in groupby(links, key=lambda link: link[0]):
+            ends = [(find(one), find(other)) for _, one, other in equal if find(one) != find(other)]
+            for one, other in ends:
+                leader[find(one)] = find(other)
+            merging = defaultdict(list)
+            for branch in sorted({end for pair in ends for end in pair}):
+                merging[find(branch)].append(branch)
+            for children in merging.values():
+                for child in children:
+                    parent[child] = leader[child] = len(start)
+                parent.append(len(start))
+                leader.append(len(start))
+                start.append(level)
+        self.parent, self.start = np.array(parent, int), np.array(start)
+
+    def branch_at(self, basins: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """The branch that holds each basin at the given level, found by halving jumps."""
+        jumps = [self.parent]
+        while not np.array_equal(further := jumps[-1][jumps[-1]], jumps[-1]):
+            jumps.append(further)
+        branches = basins
+        for jump in reversed(jumps):
+            branches = np.where(self.start[jump[branches]] <= levels, jump[branches], branches)
+        return branches
+
+    def sizes(self, joining: np.ndarray) -> np.ndarray:
+        """Each branch's points at its end, from the points `joining` along each branch."""
+        sizes = joining.tolist()
+        for branch, parent in enumerate(self.parent[:-1].tolist()):
+            sizes[parent] += sizes[branch]
+        return np.array(sizes, int)
+
+    def select(self, joining: np.ndarray, mass: np.ndarray, min_size: int) -> np.ndarray:
+        """The cluster of the points that join along each branch, by excess of mass.
+
+        `mass` sums 1 / level over those points. Where a branch first reaches `min_size`, it counts
+        the first `min_size` points of the branch and its children at the level where that happens.
+        """
+        sizes, below_root = self.sizes(joining), np.arange(len(self.parent) - 1)
+        large = below_root[sizes[:-1] >= min_size]
+        continues = np.bincount(self.parent[large], minlength=len(sizes))[self.parent[large]] == 1
+        # What the children bring counts at the merge, except for a cluster that only goes on growing.
+        brought = np.where(sizes - joining >= min_size, sizes - joining, 0)
+        brought[self.parent[large[continues]]] -= sizes[large[continues]]
+        stability = mass + np.divide(brought, self.start, out=np.zeros(len(sizes)), where=brought > 0)
+
+        best_inside, chosen = np.zeros(len(sizes)), np.zeros(len(sizes), bool)
+        for branch, parent, goes_on in zip(large, self.parent[large], continues):
+            if goes_on:
+                stability[parent] += stability[branch]
+                best_inside[parent] += best_inside[branch]
+            else:
+                excess = stability[branch] - sizes[branch] / self.start[parent]
+                chosen[branch] = excess >= best_inside[branch]
+                best_inside[parent] += max(excess, best_inside[branch])
+
+        holder = np.full(len(sizes), NOISE)
+        for branch in below_root[::-1]:
+            inherited = holder[self.parent[branch]]
+            holder[branch] = branch if inherited == NOISE and chosen[branch] else inherited
+        return np.unique(holder, return_inverse=True)[1] + NOISE
