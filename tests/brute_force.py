@@ -93,7 +93,9 @@ class Piece:
 
     def selection(self, birth):
         stability = self.mass - len(self.members) * birth
-        return ([list(self.members)], stability) if stability >= self.chosen_stability else (self.chosen, self.chosen_stability)
+        if stability >= self.chosen_stability:
+            return [list(self.members)], stability
+        return self.chosen, self.chosen_stability
 
 
 def select_clusters(size, links, min_size):

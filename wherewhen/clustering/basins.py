@@ -12,9 +12,12 @@ from typing import NamedTuple
 import numpy as np
 
 from wherewhen.clustering.components import roots_of
-from wherewhen.clustering.kdtree import PointSet, groups
+from wherewhen.clustering.kdtree import PointSet, groups, squared_distances
 from wherewhen.clustering.neighbours import Neighbourhood
 
+# A point looks for other basins up to this many times its core distance away.
+STRETCH = 1.25
+
 # Each peak is bridged to this many of the peaks nearest to it, itself included.
 BRIDGED_PEAKS = 8
 
@@ -32,31 +35,26 @@ class Basins(NamedTuple):
 
 def find_basins(nearby: Neighbourhood, core: np.ndarray, most: int) -> Basins:
     """A tile's basins for the squared `core` distances. Beyond the `most` densest, basins join the nearest one."""
-    own, everyone = np.arange(nearby.own), np.arange(len(nearby.records))
+    points, own, everyone = nearby.space.points, np.arange(nearby.own), np.arange(len(nearby.records))
     rank = np.concatenate([core.argsort(kind="stable").argsort(), everyone[nearby.own :]])
-    peak, seen = everyone.copy(), []
-    for rows, near, distances in nearby.space.blocks(nearby.space.points[own], core):
-        within = distances <= core[rows, None]
-        used = np.flatnonzero(within.any(axis=0))
-        used = used[rank[near[used]].argsort()]
-        near, within = near[used], within[:, used]
-        peak[rows] = near[within.argmax(axis=1)]
-        seen.append((rows, near, np.packbits(within, axis=1)))
+    peak, vicinities = everyone.copy(), []
+    for rows, near, distances in nearby.space.blocks(points[own], core * STRETCH**2):
+        densest_first = rank[near].argsort()
+        peak[rows] = near[densest_first[(distances <= core[rows, None])[:, densest_first].argmax(axis=1)]]
+        vicinities.append((rows, near))
     peak = roots_of(peak)
     # Points of other tiles stand for themselves. Their levels are added where those are known.
-    level = np.concatenate([np.sqrt(core), np.zeros(len(everyone) - nearby.own)])
-    _keep_densest(nearby.space.points, peak[: nearby.own], level[: nearby.own], most)
+    level = np.concatenate([core, np.zeros(len(everyone) - nearby.own)])
+    _keep_densest(points, peak[: nearby.own], level[: nearby.own], most)
 
-    contacts = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for rows, near, packed in seen:
-        by_level = level[rows].argsort()
-        rows, within = rows[by_level], np.unpackbits(packed[by_level], axis=1, count=len(near)).view(bool)
+    contacts = []
+    for rows, near in vicinities:
         for basin, members in groups(peak[rows]):
-            touched = np.flatnonzero((peak[near] != basin) & within[members].any(axis=0))
-            first = rows[members][within[members][:, touched].argmax(axis=0)]
-            levels = np.maximum(level[first], level[near[touched]])
-            contacts.append((np.full(len(touched), basin), peak[near[touched]], levels))
-    return Basins(peak[own], level[own], _lowest_per_pair(*map(np.concatenate, zip(*contacts))))
+            inside, outside = rows[members], near[peak[near] != basin]
+            lengths = np.maximum(squared_distances(points[inside], points[outside]), level[inside, None]).min(axis=0)
+            contacts.append(_lowest(np.full(len(outside), basin), peak[outside], np.maximum(lengths, level[outside])))
+    touching, touched, levels = _lowest(*map(np.concatenate, zip(*contacts)))
+    return Basins(peak[own], np.sqrt(level[own]), (touching, touched, np.sqrt(levels)))
 
 
 def bridges(peaks: np.ndarray, levels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -86,11 +84,12 @@ def _keep_densest(points: np.ndarray, peak: np.ndarray, level: np.ndarray, most:
     space, host, length = PointSet(points[kept], np.ones(most, int)), np.arange(len(peak)), np.zeros(len(peak))
     for rows, near, distances in space.blocks(points[surplus], space.kth_distances(points[surplus], [1])[:, 0]):
         host[surplus[rows]] = kept[near[distances.argmin(axis=1)]]
-        length[surplus[rows]] = np.sqrt(distances.min(axis=1))
+        length[surplus[rows]] = distances.min(axis=1)
     level[:], peak[:] = np.maximum(level, length[peak]), host[peak]
 
 
-def _lowest_per_pair(a: np.ndarray, b: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lowest(a: np.ndarray, b: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lowest level of each pair (a, b)."""
     order = levels.argsort()
     lowest = order[np.unique((a * (b.max(initial=0) + 1) + b)[order], return_index=True)[1]]
     return a[lowest], b[lowest], levels[lowest]

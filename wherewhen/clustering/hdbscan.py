@@ -3,8 +3,8 @@
 Spark finds exact core distances, shrinks the points to basins, and measures every branch of the
 hierarchy. Only the tree of basins, which is the fitted model, is built in one place.
 
-Links longer than the core distances of both their points are measured between peaks only, so a
-merge across an empty gap can come slightly late. Sizes and stabilities use no ladder of levels.
+Links much longer than the core distances of both their points are measured between peaks only, so a
+merge across a wide, empty gap can come late. Everything else is exact: there is no ladder of levels.
 """
 
 import logging
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.clustering.basins import bridges, find_basins
+from wherewhen.clustering.basins import STRETCH, bridges, find_basins
 from wherewhen.clustering.distinct import DistinctPoints
 from wherewhen.clustering.hierarchy import NOISE, Hierarchy
 from wherewhen.clustering.kdtree import groups
@@ -108,7 +108,7 @@ def _members_and_links(
             yield pa.record_batch(contacts, names=whole_numbers + decimals)
 
     schema = ", ".join([f"{name} bigint" for name in whole_numbers] + [f"{name} double" for name in decimals])
-    found = pin(map_neighbourhoods(distinct, sizes, describe, schema, tile_points))
+    found = pin(map_neighbourhoods(distinct, sizes, describe, schema, tile_points, STRETCH))
     members = found.where("weight > 0")
     touched = members.selectExpr("min_size", "point", "peak AS other", "level AS its_level")
     pairs = found.where("weight = 0").join(touched, ["min_size", "point"]).groupBy(

@@ -61,8 +61,12 @@ def map_neighbourhoods(
     describe: Callable[[Neighbourhood], Iterator[pa.RecordBatch]],
     schema: str,
     tile_points: int = MOST_TILE_POINTS,
+    stretch: float = 1.0,
 ) -> DataFrame:
-    """What `describe` makes of each tile, once its points know their neighbours for the ascending `ks`."""
+    """What `describe` makes of each tile, once its points know their neighbours for the ascending `ks`.
+
+    With a `stretch`, the nearest points of other tiles are also brought from that many times further away.
+    """
     tree = _cut_tiles(distinct, tile_points)
     tiles, features = len(tree.leaves), distinct.features
     record = np.dtype([("at", float, (len(features),)), ("weight", int), ("point", int), ("kth", float, (len(ks),))])
@@ -82,14 +86,14 @@ def map_neighbourhoods(
 
     def send_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for home, _, own in _unpacked(batches):
-            visitors, hosts = _visits(tree, home, own)
+            visitors, hosts = _visits(tree, home, own, stretch)
             trips = [(host, home, own[visitors[rows]]) for host, rows in groups(hosts)]
             yield from _parcels([(home, home, own), *trips])
 
     def answer_visitors(tile: int, own: np.ndarray, visitors: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         space = _space(own)
-        answers = [(home, tile, own[_nearest_to_any(space, group, ks[-1])]) for home, group in visitors.items()]
-        yield from _parcels([(tile, tile, own), *answers])
+        wanted = {home: _nearest_to_any(space, group, ks[-1], stretch) for home, group in visitors.items()}
+        yield from _parcels([(tile, tile, own), *[(home, tile, own[marked]) for home, marked in wanted.items()]])
 
     def finish(tile: int, own: np.ndarray, answers: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         records = np.concatenate([own, *answers.values()])
@@ -114,15 +118,15 @@ def _cut_tiles(distinct: DistinctPoints, tile_points: int) -> KdTree:
     return KdTree(sample, leaf_size=len(sample) // tiles + 1)
 
 
-def _visits(tree: KdTree, home: int, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _visits(tree: KdTree, home: int, own: np.ndarray, stretch: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """The (point, other tile) pairs that are close enough to change a point's distances."""
-    points, tiles = tree.leaves_near(own["at"], own["at"], own["kth"][:, -1])
+    points, tiles = tree.leaves_near(own["at"], own["at"], own["kth"][:, -1] * stretch**2)
     return points[tiles != home], tiles[tiles != home]
 
 
-def _nearest_to_any(space: PointSet, visitors: np.ndarray, k: int) -> np.ndarray:
+def _nearest_to_any(space: PointSet, visitors: np.ndarray, k: int, stretch: float) -> np.ndarray:
     """Marks the points that are both among some visitor's k nearest here, and within its bound from home."""
-    wanted, bounds = np.zeros(len(space.points), bool), visitors["kth"][:, -1]
+    wanted, bounds = np.zeros(len(space.points), bool), visitors["kth"][:, -1] * stretch**2
     for rows, near, distances in space.blocks(visitors["at"], bounds):
         limits = np.minimum(bounds[rows, None], kth_smallest(distances, space.weights[near], [k]))
         wanted[near[(distances <= limits).any(axis=0)]] = True

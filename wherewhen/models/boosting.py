@@ -46,7 +46,8 @@ class BoostedTrees(NamedTuple):
         """Fit on rows with a `row_id` and a `label`. The standardised features are given as SQL."""
         labels = range(len(class_sizes))
         weights = balanced_weights(dict(enumerate(class_sizes))) if self.balanced else {}
-        booster = _Booster(self, Binning.fit(train, features, self.bins), np.array([weights.get(k, 1.0) for k in labels]))
+        class_weights = np.array([weights.get(label, 1.0) for label in labels])
+        booster = _Booster(self, Binning.fit(train, features, self.bins), class_weights)
         held_out = F.expr(f"int(pmod(hash({self.seed}, row_id), {self.held_out_one_in}) = 0) AS held_out")
         per_class = [F.expr(f"count_if(label = {label}) AS n_{label}") for label in labels]
         cells, size = pin_counted(train.groupBy(*booster.binning.columns(features), held_out).agg(*per_class))
@@ -92,7 +93,8 @@ class _Booster(NamedTuple):
 
     def deepen(self, sapling: _Sapling, histogram: np.ndarray) -> _Sapling:
         splits = best_splits(histogram, self.binning, (0, self.settings.min_leaf_rows))
-        return _Sapling(sapling.tree, sapling.tree.split(sapling.open_nodes, splits, np.zeros_like(splits.sides[:, :-2])))
+        children = sapling.tree.split(sapling.open_nodes, splits, np.zeros_like(splits.sides[:, :-2]))
+        return _Sapling(sapling.tree, children)
 
     def shapes(self, ripe: Tree | None, saplings: list[_Sapling]) -> list[tuple[int, ...]]:
         """The shapes of the parts of `measure`."""

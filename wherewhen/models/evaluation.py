@@ -35,7 +35,8 @@ def count_outcomes(scored: DataFrame, classes: Sequence[str], by: Sequence[str]
     if "probability" not in scored.columns:
         scored = scored.withColumn("probability", F.lit(None).cast("array<double>"))
     hits = [F.expr(f"sum({weight} * int(true_rank BETWEEN 1 AND {k})) AS top_{k}") for k in TOP_KS]
-    return with_true_rank(scored, classes).groupBy(*by, "category", "prediction").agg(F.expr(f"sum({weight}) AS n"), *hits)
+    pairs = with_true_rank(scored, classes).groupBy(*by, "category", "prediction")
+    return pairs.agg(F.expr(f"sum({weight}) AS n"), *hits)
 
 
 def metrics(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -88,9 +89,9 @@ def select_model(scores: DataFrame, candidates: Sequence[str], baseline: str) ->
     `scores` has a row of metrics per `model`. Nulls are skipped, and the first candidate wins a tie.
     """
     place = F.array_position(constant(candidates, "array<string>"), F.col("model"))
-    values = scores.unpivot("model", list(METRICS), "metric", "score").withColumn("place", place)
+    values = scores.unpivot("model", list(METRICS), "metric", "score").dropna().withColumn("place", place)
     chosen = values.groupBy("metric").agg(
-        F.expr("max(IF(place > 0 AND score IS NOT NULL, struct(round(score, 14), -place, model, score), NULL)) AS best"),
+        F.expr("max(struct(round(score, 14), -place, model, score)) FILTER (WHERE place > 0) AS best"),
         F.max(F.when(F.col("model") == baseline, F.col("score"))).alias("baseline_score"),
     )
     return chosen.where("best IS NOT NULL").selectExpr(

@@ -43,8 +43,9 @@ class RandomForest(NamedTuple):
         size = sum(class_sizes)
         # No tree has too many leaves if each leaf holds its share of the largest likely bootstrap.
         leaf_rows = max(self.min_leaf_rows, math.ceil((self.bootstrap_share * size + 6 * size**0.5) / self.max_leaves))
-        grower = _Grower(self._replace(min_leaf_rows=leaf_rows), Binning.fit(train, features, self.bins), len(class_sizes))
-        binned = train.select(*grower.binning.columns(features), "label")
+        binning = Binning.fit(train, features, self.bins)
+        grower = _Grower(self._replace(min_leaf_rows=leaf_rows), binning, len(class_sizes))
+        binned = train.select(*binning.columns(features), "label")
         partitions = min(math.ceil(size / ROWS_PER_PARTITION), MOST_PARTITIONS)
         cells = binned.groupBy(binned.columns).count().repartition(partitions, *binned.columns)
 
@@ -52,7 +53,7 @@ class RandomForest(NamedTuple):
         with Blocks(cells.sortWithinPartitions(binned.columns)) as blocks:
             depths = grower.split_large_nodes(blocks, trees, size)
             grower.grow_branches(blocks, trees, depths)
-        return TreeEnsemble(grower.binning, trees, boosted=False)
+        return TreeEnsemble(binning, trees, boosted=False)
 
 
 class _Grower(NamedTuple):
@@ -134,7 +135,8 @@ class _Grower(NamedTuple):
             places[open_nodes] = np.arange(len(open_nodes))
             active = places[node_of] >= 0
             cells, node_of = cells[active], node_of[active]
-            children, splits = self.split(branch, open_nodes, self.histogram(cells, places[node_of], len(open_nodes)), random)
+            histogram = self.histogram(cells, places[node_of], len(open_nodes))
+            children, splits = self.split(branch, open_nodes, histogram, random)
             open_nodes = children[splits.sides[:, -2] >= 2 * self.forest.min_leaf_rows]
             node_of, depth = branch.step(cells, node_of), depth + 1
         return branch

@@ -52,7 +52,11 @@ class LogisticRegression(NamedTuple):
         tasks = task_count(train.sparkSession, size, FEWEST_TASK_ROWS, MOST_TASK_ROWS)
         points = pin(merged.repartition(tasks, "label", "point").sortWithinPartitions("label", "point"))
         estimator = classification.LogisticRegression(
-            family="multinomial", maxIter=self.max_iterations, regParam=1 / size, standardization=False, weightCol="count"
+            family="multinomial",
+            maxIter=self.max_iterations,
+            regParam=1 / size,
+            standardization=False,
+            weightCol="count",
         )
         model = estimator.fit(points.withColumn("features", array_to_vector(F.col("point"))))
         unseen = len(class_sizes) - model.numClasses

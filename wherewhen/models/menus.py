@@ -20,7 +20,8 @@ def rank_classes(scored: DataFrame, classes: Sequence[str], ranks: int = RANKS)
     """One row per scored row and `rank`, with the `category` at that rank and its `probability`."""
     others = [name for name in scored.columns if name not in ("probability", "prediction")]
     choices = F.posexplode(ranked_classes(F.col("probability"), classes, ranks)).alias("_place", "_choice")
-    return scored.select(*others, choices).selectExpr(*others, "_place + 1 AS rank", "_choice.category", "_choice.probability")
+    ranked = scored.select(*others, choices)
+    return ranked.selectExpr(*others, "_place + 1 AS rank", "_choice.category", "_choice.probability")
 
 
 def word_menus(

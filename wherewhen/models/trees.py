@@ -114,7 +114,8 @@ class Tree:
         """Give two leaves with these `values` to each of the `nodes` that has a split, and return the leaves."""
         children = len(self.left) + np.arange(len(values))
         parents = nodes[splits.found]
-        self.feature[parents], self.threshold[parents], self.left[parents] = splits.feature, splits.threshold, children[::2]
+        self.feature[parents], self.threshold[parents] = splits.feature, splits.threshold
+        self.left[parents] = children[::2]
         self._append(Tree(np.zeros_like(children), np.full_like(children, NO_THRESHOLD), children, values))
         return children
 

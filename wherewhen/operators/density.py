@@ -110,7 +110,8 @@ def hex_density(points: DataFrame, across: int = 80, box: Box = CITY_BOX) -> Dat
     """(hex_x, hex_y, centre_lon, centre_lat, n) for every hexagon that holds a point."""
     lattice = HexLattice.over(box, across)
     positions = points.select(*lattice.position(F.col("lat"), F.col("lon"))).toDF("u", "v")
-    counts = positions.select(nearest_hexagon(F.col("u"), F.col("v")).alias("hex")).groupBy("hex.hex_x", "hex.hex_y").count()
+    hexagons = positions.select(nearest_hexagon(F.col("u"), F.col("v")).alias("hex"))
+    counts = hexagons.groupBy("hex.hex_x", "hex.hex_y").count()
     lat, lon = lattice.centre(F.col("hex_x"), F.col("hex_y"))
     return counts.select("hex_x", "hex_y", lon, lat, "count").toDF("hex_x", "hex_y", "centre_lon", "centre_lat", "n")
 

@@ -75,7 +75,7 @@ def period_histogram(rows: DataFrame) -> DataFrame:
 
 def hourly_signature(rows: DataFrame, top: int = SIGNATURE_CLASSES) -> DataFrame:
     """(category, hour, class_rank, n, share): how each of the commonest classes spreads over the 24 hours."""
-    hours = _hourly_counts(rows, top).selectExpr("category", "class_rank", "n AS total", "posexplode(hourly) AS (hour, n)")
+    hours = _hourly_counts(rows, top).withColumnRenamed("n", "total").selectExpr("*", "posexplode(hourly) AS (hour, n)")
     return hours.selectExpr("category", "hour", "class_rank", "n", "n / total AS share")
 
 

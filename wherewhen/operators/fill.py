@@ -35,9 +35,8 @@ def forward_fill(numbered: Counted, key: str, columns: Sequence[str], block_rows
     if size > block_rows:
         blocked = blocked.join(_carried_into_blocks(blocked, key, columns), [key, "_block"], "left")
         lent = {name: f"coalesce({value}, _carried_{name})" for name, value in lent.items()}
-    return blocked.selectExpr(
-        *[f"IF({key} IS NULL, {name}, {lent[name]}) AS {name}" if name in lent else f"`{name}`" for name in rows.columns]
-    )
+    filled = {name: F.expr(f"IF({key} IS NULL, {name}, {value})") for name, value in lent.items()}
+    return blocked.withColumns(filled).drop("_block", *[f"_carried_{name}" for name in columns])
 
 
 def fill_coordinates(numbered: Counted, known: DataFrame | None = None, block_rows: int | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def standardize(reports: DataFrame) -> DataFrame:
 
     The order matters: a street that is the marker has lost its second half by then, and stays `NUL`.
     """
-    standard = reports.withColumns({name: value for name, value in _standard_forms().items() if name in reports.columns})
+    standard = reports.withColumns({name: form for name, form in _standard_forms().items() if name in reports.columns})
     return standard.selectExpr(
         *[
             f"nullif({name}, '{MISSING_MARKER}') AS {name}" if name in PREPARED_COLUMNS and kind == "string" else name

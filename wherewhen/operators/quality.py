@@ -42,25 +42,27 @@ def audit_times(reports: DataFrame, strict: bool = False) -> DataFrame:
     """
     time = F.col("hora_ocorrencia_bo")
     missing = time.isNull() | (time == MISSING_MARKER)
-    timed = reports.withColumns({"clock": normalize_clock(time), "reported_period": reported_period(F.col("descr_periodo"))})
+    period = reported_period(F.col("descr_periodo"))
+    timed = reports.withColumns({"clock": normalize_clock(time), "reported_period": period})
     if strict:
         complaint = F.concat(F.lit("Malformed time: "), time)
         timed = timed.where(F.assert_true(missing | F.isnotnull("clock"), complaint).isNull())
-    reported = F.col("reported_period")
+    reported, by_clock = F.col("reported_period"), period_of(F.expr("int(left(clock, 2))"))
     return timed.withColumns(
         {
             "status": F.when(F.isnotnull("clock"), "valid").when(missing, "missing").otherwise("malformed"),
-            "agrees": F.when(period_midpoint(reported).isNotNull(), reported == period_of(F.expr("int(left(clock, 2))"))),
+            "agrees": F.when(period_midpoint(reported).isNotNull(), reported == by_clock),
         }
     )
 
 
 def class_spellings(reports: DataFrame) -> DataFrame:
     """Each published spelling of a class, the category it is cleaned to, and its share of that category."""
-    spellings = reports.where("natureza_apurada IS NOT NULL").groupBy(F.col("natureza_apurada").alias("spelling")).count()
+    spellings = reports.selectExpr("natureza_apurada AS spelling").dropna().groupBy("spelling").count()
     folded = spellings.withColumn("category", fold_upper(F.col("spelling")))
     cleaned = folded.withColumn("category", unify_dashes(F.nullif(F.col("category"), F.lit(MISSING_MARKER))))
-    return cleaned.selectExpr("spelling", "category", "count AS n", "count / sum(count) OVER (PARTITION BY category) AS share")
+    share = "count / sum(count) OVER (PARTITION BY category) AS share"
+    return cleaned.selectExpr("spelling", "category", "count AS n", share)
 
 
 def preparation_funnel(reports: DataFrame, order: Sequence[str], by: Sequence[str], code: int = CITY_CODE) -> DataFrame:

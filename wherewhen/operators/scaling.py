@@ -35,7 +35,8 @@ class Scaler(NamedTuple):
     def apply(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """Add the scaled columns under `names`."""
         require_columns(rows, self.columns)
-        return rows.selectExpr("*", *[f"{value} AS {name}" for value, name in zip(self.expressions(), names, strict=True)])
+        scaled = [f"{value} AS {name}" for value, name in zip(self.expressions(), names, strict=True)]
+        return rows.selectExpr("*", *scaled)
 
     def scale(self, values: np.ndarray) -> np.ndarray:
         """Scale a few local points."""

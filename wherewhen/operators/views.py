@@ -48,7 +48,9 @@ def exploratory_view(clean: DataFrame, impute: bool = True) -> DataFrame:
     hour = best_hour() if impute else F.col("hour")
     located = clean.where("geo_valid").withColumns({"hour": hour, "hour_imputed": F.expr("NOT has_exact_hour")})
     timed = with_hour_features(located.where("hour IS NOT NULL"))
-    return _select_present(timed, "row_id", "lat", "lon", "hour", *HOUR_FEATURES, "category", "hour_imputed", "district")
+    return _select_present(
+        timed, "row_id", "lat", "lon", "hour", *HOUR_FEATURES, "category", "hour_imputed", "district"
+    )
 
 
 def split_by_box(points: DataFrame, box: Box = FOCUS_BOX) -> tuple[DataFrame, DataFrame]:

@@ -62,7 +62,9 @@ def point_cloud(rows: DataFrame, colour: str, size: int = CLOUD_POINTS, seed: in
     return unit_cube(sample).drop("lat", "lon", "hour")
 
 
-def run_class_point_cloud(spark: SparkSession, source: str | DataFrame, reports_dir: str, seed: int = SEED) -> DataFrame:
+def run_class_point_cloud(
+    spark: SparkSession, source: str | DataFrame, reports_dir: str, seed: int = SEED
+) -> DataFrame:
     """Write and return the points of the view of place, hour and class."""
     explorable = exploratory_view(clean_table(spark, source))
     plot_class, _ = lumped_class(explorable, CLOUD_CLASSES, "OUTROS")

@@ -101,4 +101,5 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def class_point_cloud(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the sample for a three-dimensional view of place, hour and class."""
-    return exploration.run_class_point_cloud(spark, incidents_path(data_dir), f"{output_folder(spark, out_dir)}/reports")
+    reports_dir = f"{output_folder(spark, out_dir)}/reports"
+    return exploration.run_class_point_cloud(spark, incidents_path(data_dir), reports_dir)

@@ -105,4 +105,5 @@ def _city_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _filled_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     needed = dict.fromkeys([*LAYOUT_ORDER, fill.STREET, fill.DISTRICT, *fill.COORDINATES, *columns])
-    return fill.fill_coordinates(number_rows(standardize(_city_reports(spark, data_dir).selectExpr(*needed)), *LAYOUT_ORDER))
+    standard = standardize(_city_reports(spark, data_dir).selectExpr(*needed))
+    return fill.fill_coordinates(number_rows(standard, *LAYOUT_ORDER))

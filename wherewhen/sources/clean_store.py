@@ -49,7 +49,8 @@ def _rebuild(rows: DataFrame, store: str, source: str, source_modified: int) ->
     spark = rows.sparkSession
     files.write_json(spark, f"{store}/manifest.json", {})
     stored = write_table(rows, f"{store}/rows")
-    manifest = {"source": source, "source_modified": source_modified, "bytes": files.total_bytes(spark, f"{store}/rows")}
+    size = files.total_bytes(spark, f"{store}/rows")
+    manifest = {"source": source, "source_modified": source_modified, "bytes": size}
     files.write_json(spark, f"{store}/manifest.json", manifest)
     return stored
 

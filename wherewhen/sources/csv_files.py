@@ -9,8 +9,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wherewhen.sources.files import replacing, require_source
 from wherewhen.settings import MISSING_WORDS
+from wherewhen.sources.files import replacing, require_source
 
 DIALECT = {
     "header": True,
@@ -50,5 +50,5 @@ def read_prepared_csv(spark: SparkSession, source: str) -> DataFrame:
     indexes = [name for name in names if name == "row_id"] + [name for name in names if UNNAMED.fullmatch(name)]
     row_id = F.col(f"`{indexes[0]}`").cast("bigint") if indexes else F.monotonically_increasing_id()
     missing = ", ".join(f"'{word}'" for word in MISSING_WORDS)
-    texts = [F.expr(f"IF(`{name}` IN ({missing}), NULL, `{name}`) AS `{name}`") for name in names if name not in indexes]
+    texts = [F.expr(f"IF(`{name}` IN ({missing}), NULL, `{name}`) `{name}`") for name in names if name not in indexes]
     return cells.toDF(*names).select(row_id.alias("row_id"), *texts)

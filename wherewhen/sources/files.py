@@ -31,7 +31,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
     # One joined string crosses into Python, not a call for each of possibly many thousand files.
-    listing = spark._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
     return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 

@@ -1,6 +1,5 @@
 """A classifier in a models folder, as JSON and Parquet. Nothing is pickled."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
@@ -41,7 +40,8 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
 
 def _save_model(spark: SparkSession, model: Model, folder: str) -> dict:
     if not isinstance(model, TreeEnsemble):
-        return {"kind": {type_: kind for kind, type_ in PLAIN_MODELS.items()}[type(model)], "parameters": model._asdict()}
+        kinds = {model_type: kind for kind, model_type in PLAIN_MODELS.items()}
+        return {"kind": kinds[type(model)], "parameters": model._asdict()}
     arrays = {name: [getattr(tree, name).ravel() for tree in model.trees] for name in vars(model.trees[0])}
     table = spark.createDataFrame(pa.table({"tree": range(len(model.trees)), **arrays}))
     replacing(table.coalesce(1), f"{folder}/{TREES_FOLDER}").parquet(f"{folder}/{TREES_FOLDER}")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wherewhen.settings import PREPARED_COLUMNS
 from wherewhen.sources.csv_files import is_csv, read_prepared_csv
 from wherewhen.sources.files import replacing, require_source
-from wherewhen.settings import PREPARED_COLUMNS
 
 PREPARED_SCHEMA = "row_id bigint, " + ", ".join(f"{name} string" for name in PREPARED_COLUMNS)
 WORKBOOK_SCHEMA = "file_name string, modified_at timestamp_ntz, content binary"
@@ -32,4 +32,5 @@ def read_prepared(spark: SparkSession, source: str) -> DataFrame:
 def write_table(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Write a table in the place of an earlier one, and return what was written."""
     replacing(rows, folder).parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*[f"`{name}`" for name in rows.columns])
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return written.select(*rows.columns) if partition_by else written

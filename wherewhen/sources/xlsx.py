@@ -40,7 +40,7 @@ class Workbook:
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         links = self._xml("xl/_rels/workbook.xml.rels")
-        parts = {link.attrib["Id"]: posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:] for link in links}
+        parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:] for link in links}
         by_type = {link.attrib["Type"].rpartition("/")[2]: parts[link.attrib["Id"]] for link in links}
         book = self._xml("xl/workbook.xml")
         tabs = book.iterfind("{*}sheets/{*}sheet")
