@@ -6,6 +6,7 @@ such links ends at a peak. So the points under a peak, its basin, never split am
 the hierarchy only needs to know at which level each two basins first touch.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -35,26 +36,26 @@ class Basins(NamedTuple):
 
 def find_basins(nearby: Neighbourhood, core: np.ndarray, most: int) -> Basins:
     """A tile's basins for the squared `core` distances. Beyond the `most` densest, basins join the nearest one."""
-    points, own, everyone = nearby.space.points, np.arange(nearby.own), np.arange(len(nearby.records))
-    rank = np.concatenate([core.argsort(kind="stable").argsort(), everyone[nearby.own :]])
-    peak, vicinities = everyone.copy(), []
-    for rows, near, distances in nearby.space.blocks(points[own], core * STRETCH**2):
-        densest_first = rank[near].argsort()
-        peak[rows] = near[densest_first[(distances <= core[rows, None])[:, densest_first].argmax(axis=1)]]
-        vicinities.append((rows, near))
-    peak = roots_of(peak)
+    space, outsiders = nearby.space, np.arange(nearby.own, len(nearby.records))
     # Points of other tiles stand for themselves. Their levels are added where those are known.
-    level = np.concatenate([core, np.zeros(len(everyone) - nearby.own)])
-    _keep_densest(points, peak[: nearby.own], level[: nearby.own], most)
+    peak, level = np.concatenate([_climb(space, core), outsiders]), np.concatenate([core, np.zeros(len(outsiders))])
+    _keep_densest(space.points, peak[: nearby.own], level[: nearby.own], most)
 
-    contacts = []
-    for rows, near in vicinities:
+    vicinities = defaultdict(list)
+    for rows, near in space.vicinities(space.points[: nearby.own], core * STRETCH**2):
         for basin, members in groups(peak[rows]):
-            inside, outside = rows[members], near[peak[near] != basin]
-            lengths = np.maximum(squared_distances(points[inside], points[outside]), level[inside, None]).min(axis=0)
-            contacts.append(_lowest(np.full(len(outside), basin), peak[outside], np.maximum(lengths, level[outside])))
-    touching, touched, levels = _lowest(*map(np.concatenate, zip(*contacts)))
-    return Basins(peak[own], np.sqrt(level[own]), (touching, touched, np.sqrt(levels)))
+            vicinities[basin].append((rows[members], near[peak[near] != basin]))
+    contacts, lowest = [], np.full(len(peak), np.inf)
+    for basin, parts in vicinities.items():
+        # The densest parts come first, so that most of the others cannot lower any contact and are skipped.
+        for inside, outside in sorted(parts, key=lambda part: level[part[0]].min()):
+            outside = outside[np.maximum(level[outside], level[inside].min()) < lowest[peak[outside]]]
+            links = np.maximum(squared_distances(space.points[inside], space.points[outside]), level[inside, None])
+            np.minimum.at(lowest, peak[outside], np.maximum(links.min(axis=0), level[outside]))
+        touched = np.flatnonzero(lowest < np.inf)
+        contacts.append((np.full(len(touched), basin), touched, np.sqrt(lowest[touched])))
+        lowest[touched] = np.inf
+    return Basins(peak[: nearby.own], np.sqrt(level[: nearby.own]), tuple(map(np.concatenate, zip(*contacts))))
 
 
 def bridges(peaks: np.ndarray, levels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -75,6 +76,18 @@ def bridges(peaks: np.ndarray, levels: np.ndarray) -> Iterator[tuple[np.ndarray,
         left = left[densest]
 
 
+def _climb(space: PointSet, core: np.ndarray) -> np.ndarray:
+    """The peak of each own point. Most points have a denser one close by, so few search their whole reach."""
+    rank = np.concatenate([core.argsort(kind="stable").argsort(), np.arange(len(core), len(space.points))])
+    denser = np.arange(len(core))
+    for share in (0.01, 1):
+        tops = np.flatnonzero(denser == np.arange(len(core)))
+        for rows, near, distances in space.blocks(space.points[tops], share * core[tops]):
+            ranks = np.where(distances <= core[tops[rows], None], rank[near], len(rank))
+            denser[tops[rows]] = near[ranks.argmin(axis=1)]
+    return roots_of(denser)
+
+
 def _keep_densest(points: np.ndarray, peak: np.ndarray, level: np.ndarray, most: int) -> None:
     """Hang surplus basins from the nearest kept peak, their points joining no earlier than that link exists."""
     peaks = np.unique(peak)
@@ -86,10 +99,3 @@ def _keep_densest(points: np.ndarray, peak: np.ndarray, level: np.ndarray, most:
         host[surplus[rows]] = kept[near[distances.argmin(axis=1)]]
         length[surplus[rows]] = distances.min(axis=1)
     level[:], peak[:] = np.maximum(level, length[peak]), host[peak]
-
-
-def _lowest(a: np.ndarray, b: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lowest level of each pair (a, b)."""
-    order = levels.argsort()
-    lowest = order[np.unique((a * (b.max(initial=0) + 1) + b)[order], return_index=True)[1]]
-    return a[lowest], b[lowest], levels[lowest]

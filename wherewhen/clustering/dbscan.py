@@ -22,7 +22,7 @@ from wherewhen.clustering.components import connected_components
 from wherewhen.clustering.distinct import DistinctPoints
 from wherewhen.functions.basics import constant, sql_double
 from wherewhen.operators.ordering import POSITION, number_rows
-from wherewhen.runtime import Counted, pin, pin_counted, spread
+from wherewhen.runtime import Counted, local_table, pin, pin_counted
 
 NOISE = -1
 
@@ -43,77 +43,86 @@ def dbscan(distinct: DistinctPoints, eps: float = 0.3, min_samples: int = 10) ->
     Clusters are numbered from 0 by their lowest core `row_id`. A point that is not core joins the
     lowest cluster with a core point in reach, or is noise.
     """
-    grid = _Grid(distinct.features)
-    points = grid.flag_cores(distinct, [Setting(eps, min_samples)])
-    core, others = points.where("is_core"), points.where("NOT is_core")
+    grid = _Grid(distinct, [Setting(eps, min_samples)])
+    core, others = grid.split_cores()
     cells = grid.clustered_cells(core)
     numbers = number_rows(cells.rows.groupBy("component").agg(F.min("first").alias("lowest")), "lowest")
     cells = pin_counted(cells.rows.join(numbers.lookup(), "component").withColumnRenamed(POSITION, "cluster"))
+    near = grid.neighbours(others.rows, cells, core, "setting", "other.cluster")
+    border = near.groupBy("point").agg(F.expr("min(cluster) AS joins"))
+    others = others._replace(rows=pin(others.rows.join(border, "point", "left").fillna(NOISE, "joins")))
 
-    border = grid.neighbours(others, cells, core, "setting").groupBy("point").agg(F.expr("min(other.cluster) cluster"))
-    labelled = [
-        core.join(cells.lookup().select("cell", "cluster"), "cell"),
-        others.join(border, "point", "left").fillna(NOISE, "cluster"),
-    ]
-    columns = [*distinct.features, "is_core", "cluster"]
-    return distinct.to_rows(pin(reduce(DataFrame.union, [part.select(columns) for part in labelled])))
+    placed = grid.with_cell(distinct.rows.withColumn("eps", F.lit(float(eps))))
+    placed = placed.join(cells.lookup().selectExpr("cell", "cluster AS of_cell"), "cell", "left")
+    placed = placed.join(others.lookup().select(*distinct.features, "joins"), distinct.features, "left")
+    return placed.selectExpr(*distinct.rows.columns, "joins IS NULL AS is_core", "coalesce(joins, of_cell) AS cluster")
 
 
 def dbscan_sweep(distinct: DistinctPoints, settings: Sequence[Setting]) -> DataFrame:
     """For each `setting`, numbered from 1, the clusters, core points and noise that DBSCAN finds."""
-    grid = _Grid(distinct.features)
-    points = grid.flag_cores(distinct, settings)
-    core, others = points.where("is_core"), points.where("NOT is_core")
+    grid = _Grid(distinct, settings)
+    core, others = grid.split_cores()
     cells = grid.clustered_cells(core)
-    border = grid.neighbours(others, cells, core, "setting").select("setting", "point", "weight").distinct()
-    parts = [
-        points.selectExpr("setting", "eps", "min_samples", "weight AS n", "IF(is_core, weight, 0) AS n_core"),
-        border.selectExpr("setting", "weight AS n_border"),
-        cells.rows.where("node = component").selectExpr("setting", "component"),
-    ]
-    totals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("setting").agg(
-        F.expr("max(eps) AS eps"),
-        F.expr("max(min_samples) AS min_samples"),
-        F.expr("count(component) AS n_clusters"),
-        F.expr("sum(n_core) AS n_core"),
-        F.expr("sum(n) - sum(n_core) - coalesce(sum(n_border), 0) AS n_noise"),
-        F.expr("sum(n) AS n"),
+    border = grid.neighbours(others.rows, cells, core, "setting").select("setting", "point").distinct()
+    outside = others.rows.join(border.withColumn("is_border", F.lit(True)), ["setting", "point"], "left")
+    outside = outside.selectExpr("setting", "weight", "0 AS root", "0 AS core", "IF(is_border, 0, weight) AS noise")
+    inside = cells.rows.selectExpr("setting", "weight", "int(node = component) AS root", "weight AS core", "0 AS noise")
+    totals = inside.union(outside).groupBy("setting").agg(
+        F.expr("sum(root) AS n_clusters"),
+        F.expr("sum(core) AS n_core"),
+        F.expr("sum(noise) AS n_noise"),
+        F.expr("bround(100 * sum(noise) / sum(weight), 1) AS noise_pct"),
     )
-    return totals.withColumn("noise_pct", F.expr("bround(100 * n_noise / n, 1)")).drop("n")
+    return F.broadcast(grid.settings).join(totals, "setting")
 
 
 class _Grid:
-    """The steps of DBSCAN. A box has `low_*` and `high_*` corners, and one of its points as the features."""
+    """The steps of DBSCAN. A box has `low_*` and `high_*` corners, and one of its points as the features.
 
-    def __init__(self, features: Sequence[str]):
-        self.features = features
-        self.side = f"(eps * {sql_double((1 - 1e-9) / math.sqrt(len(features)))})"
-        # Cells find each other through blocks that are about twice `eps` wide.
-        self.block_cells = math.ceil(2 * math.sqrt(len(features)))
+    The points are only scanned. What is shuffled and pinned are cells, and the points of thin cells.
+    """
 
-    def flag_cores(self, distinct: DistinctPoints, settings: Sequence[Setting]) -> DataFrame:
-        """Each point once per `setting`, with its `cell` and `is_core`."""
+    def __init__(self, distinct: DistinctPoints, settings: Sequence[Setting]):
         if any(eps <= 0 or min_samples < 1 for eps, min_samples in settings):
             raise ValueError("eps and min_samples must be positive")
+        numbered = [(number, *setting) for number, setting in enumerate(settings, 1)]
+        self.settings = local_table(distinct.points.sparkSession, numbered, "setting int, eps double, min_samples int")
+        self.thresholds = sorted({each.min_samples for each in settings})
+        self.features = distinct.features
+        self.side = f"(eps * {sql_double((1 - 1e-9) / math.sqrt(len(self.features)))})"
+        # Cells find each other through blocks that are about twice `eps` wide.
+        self.block_cells = math.ceil(2 * math.sqrt(len(self.features)))
         radii = F.explode(constant(sorted({float(each.eps) for each in settings}), "array<double>"))
-        points = spread(distinct.points).withColumn("eps", radii).withColumn("cell", F.expr(self.cell(self.side)))
-        cells = pin_counted(self.boxes(points, "eps", "cell"))
-        points = pin(points.join(cells.lookup().selectExpr("eps", "cell", "weight AS in_cell"), ["eps", "cell"]))
-        unsure = points.where(f"in_cell < {max(each.min_samples for each in settings)}")
-        near = self.neighbours(unsure, cells, points, "eps")
-        counts = near.groupBy("eps", "point").agg(F.expr("sum(copies) AS in_reach"))
-
-        listed = [{"setting": i, "radius": eps, "min_samples": least} for i, (eps, least) in enumerate(settings, 1)]
-        each_setting = F.inline(constant(listed, "array<struct<setting int, radius double, min_samples int>>"))
-        counted = points.join(counts, ["eps", "point"], "left").select("*", each_setting).where("radius = eps")
-        flagged = counted.withColumn("is_core", F.expr("coalesce(in_reach, in_cell) >= min_samples"))
-        return pin(flagged.drop("radius", "in_reach", "in_cell"))
+        self.points = self.with_cell(distinct.points.withColumn("eps", radii))
+
+    def split_cores(self) -> tuple[DataFrame, Counted]:
+        """For each `setting`, the core points and the others.
+
+        The boxes that are wholly or partly in a point's reach bound its neighbours from both sides.
+        They are counted one by one only if a threshold lies between the bounds.
+        """
+        cells = pin_counted(self.boxes(self.points, "eps", "cell"))
+        thin = cells.lookup().where(f"weight < {self.thresholds[-1]}")
+        near = self.boxes_in_reach(self.points.join(thin, ["eps", "cell"], "left_semi"), "{0}", "{0}", cells, "eps")
+        wholly = self.within("greatest({0} - other.low_{0}, other.high_{0} - {0})")
+        bounded = near.groupBy("eps", "point", "weight", *self.features).agg(
+            F.expr(f"sum(IF({wholly}, other.weight, 0)) AS surely"), F.expr("sum(other.weight) AS possibly")
+        )
+        bounded = pin(bounded.where(f"surely < {self.thresholds[-1]}"))
+        unsure = bounded.where(" OR ".join(f"{least} BETWEEN surely + 1 AND possibly" for least in self.thresholds))
+        counts = self.neighbours(unsure, cells, self.points, "eps").groupBy("eps", "point").sum("copies")
+        counted = bounded.join(counts.toDF("eps", "point", "exactly"), ["eps", "point"], "left")
+
+        others = counted.join(F.broadcast(self.settings), "eps").where("coalesce(exactly, surely) < min_samples")
+        others = pin_counted(others.select("setting", "eps", "point", "weight", *self.features))
+        points = self.points.join(F.broadcast(self.settings), "eps")
+        return points.join(others.lookup(), ["setting", "point"], "left_anti"), others
 
     def clustered_cells(self, core: DataFrame) -> Counted:
         """The boxes of the core points' cells, each a `node` in a `component`."""
         boxes = self.boxes(core, "setting", "eps", "cell")
         cells = pin_counted(boxes.withColumn("node", F.monotonically_increasing_id()))
-        near = self.boxes_in_reach(spread(cells.rows), "low_{0}", "high_{0}", cells, "setting")
+        near = self.boxes_in_reach(cells.rows, "low_{0}", "high_{0}", cells, "setting")
         linked = self.within("{0} - other.{0}")
         pairs = pin(near.where("node < other.node").selectExpr("eps", "node a", "other.node b", f"{linked} AS linked"))
         plain = connected_components(pairs.where("linked").select("a", "b"))
@@ -134,7 +143,7 @@ class _Grid:
         while pairs.size:
             finer = self.cell(f"({self.side} / {sql_double(ZOOM ** (len(links) + 1))})")
             part = f"array(box[0]) || IF(size <= {FEW_POINTS}, array(point), {finer})"
-            points = points.join(pairs.rows.selectExpr("explode(array(a, b)) AS box"), "box", "left_semi")
+            points = points.join(pairs.lookup().selectExpr("explode(array(a, b)) AS box"), "box", "left_semi")
             points = pin(points.selectExpr("eps", "point", "weight", *self.features, "box AS parent", f"{part} AS box"))
             parts = self.boxes(points, "parent", "box")
             near = (
@@ -149,11 +158,12 @@ class _Grid:
             points = points.join(parts.select("box", "size"), "box")
         return links
 
-    def neighbours(self, probes: DataFrame, cells: Counted, points: DataFrame, scope: str) -> DataFrame:
-        """Each probe once for every one of `points` in its reach, with that point's `copies` and cell (`other`)."""
-        near = self.boxes_in_reach(probes.drop("cell"), "{0}", "{0}", cells, scope).selectExpr("*", "other.cell")
+    def neighbours(self, probes: DataFrame, cells: Counted, points: DataFrame, scope: str, *kept: str) -> DataFrame:
+        """Each probe's `point` once for every one of `points` in its reach, with the latter's `copies`."""
+        near = self.boxes_in_reach(probes, "{0}", "{0}", cells, scope)
+        near = pin_counted(near.selectExpr(*{scope, "eps"}, "point", *self.features, "other.cell", *kept))
         candidates = points.selectExpr(scope, "cell", "weight AS copies", *self.each("{0} AS their_{0}"))
-        return near.join(candidates, [scope, "cell"]).where(self.within("{0} - their_{0}"))
+        return candidates.join(near.lookup(), [scope, "cell"]).where(self.within("{0} - their_{0}"))
 
     def boxes_in_reach(self, probes: DataFrame, low: str, high: str, cells: Counted, scope: str) -> DataFrame:
         """Pair each probe, which spans `low` to `high`, with the cells in its reach as the struct `other`."""
@@ -174,6 +184,9 @@ class _Grid:
             measures += self.each(template)
         return points.groupBy(*keys).agg(*map(F.expr, measures))
 
+    def with_cell(self, points: DataFrame) -> DataFrame:
+        return points.withColumn("cell", F.expr(self.cell(self.side)))
+
     def cell(self, side: str) -> str:
         return "array({})".format(", ".join(self.each(f"floor({{0}} / {side})")))
 

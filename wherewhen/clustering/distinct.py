@@ -6,7 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.runtime import BROADCAST_ROWS, pin_counted, require_columns
+from wherewhen.runtime import BROADCAST_ROWS, pin, pin_counted, require_columns, task_count
+
+FEWEST_TASK_POINTS = 2_000
 
 
 class DistinctPoints(NamedTuple):
@@ -21,7 +23,12 @@ class DistinctPoints(NamedTuple):
     def of(cls, rows: DataFrame, features: Sequence[str]) -> "DistinctPoints":
         require_columns(rows, ["row_id", *features])
         merged = rows.groupBy(*features).agg(F.expr("count(*) AS weight"), F.expr("min(row_id) AS point"))
-        return cls(rows, list(features), *pin_counted(merged))
+        points, size = pin_counted(merged)
+        # Adaptive execution sizes partitions by their bytes, but each of these rows is a lot of work.
+        tasks = task_count(rows.sparkSession, size, FEWEST_TASK_POINTS, most=max(size, 1))
+        if points.rdd.getNumPartitions() < tasks:
+            points = pin(points.repartition(tasks))
+        return cls(rows, list(features), points, size)
 
     def to_rows(self, results: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
         """Give every row the result of its point. `results` has one row per point, keyed by the features.

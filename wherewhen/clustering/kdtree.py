@@ -65,7 +65,12 @@ class PointSet:
         self.members = [members for _, members in groups(self.tree.leaf_of(points))]
 
     def blocks(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Tables of distances as (queries, points, distances). Each query is in one, with all points in its reach."""
+        """The `vicinities`, each with its table of distances."""
+        for rows, near in self.vicinities(queries, reach):
+            yield rows, near, squared_distances(queries[rows], self.points[near])
+
+    def vicinities(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Bundles of queries, each with some points that include all those in the reach of any of them."""
         # Queries are taken together if they share a leaf and reach about equally far.
         scale = np.log2(np.clip(reach, 1e-30, 1e30)).astype(int) // 3
         bundles = [rows for _, rows in groups(self.tree.leaf_of(queries) * 128 + scale)]
@@ -81,7 +86,7 @@ class PointSet:
             if len(near):
                 step = max(1, BLOCK_DISTANCES // len(near))
                 for rows in np.split(bundles[bundle], range(step, len(bundles[bundle]), step)):
-                    yield rows, near, squared_distances(queries[rows], self.points[near])
+                    yield rows, near
 
     def kth_distances(self, queries: np.ndarray, ks: Sequence[int]) -> np.ndarray:
         """Each query's distance to its k-th nearest copy, for each of the ascending `ks`; infinite if there is none.
@@ -106,9 +111,11 @@ class PointSet:
 def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """All squared distances, summed axis by axis so that the same pair always gives the same bits."""
     total = np.zeros((len(queries), len(points)))
-    for ours, theirs in zip(queries.T, np.ascontiguousarray(points.T)):
-        difference = ours[:, None] - theirs
-        total += np.square(difference, out=difference)
+    for ours, theirs in zip(queries.T, np.ascontiguousarray(points.T)) if total.size else ():
+        # Close points tend to share their hour, and then two axes add nothing.
+        if (ours != theirs[0]).any() or (theirs != theirs[0]).any():
+            difference = ours[:, None] - theirs
+            total += np.square(difference, out=difference)
     return total
 
 

@@ -6,21 +6,22 @@ MLlib fits one model per series of passes, and cannot start from given centres.
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.clustering.kdtree import squared_distances
+from wherewhen.clustering.kdtree import KdTree, groups, squared_distances
 from wherewhen.functions.basics import constant
-from wherewhen.operators.blocks import Blocks, as_matrix
+from wherewhen.operators.blocks import Blocks, as_matrix, sum_by
 from wherewhen.runtime import collect_at_most, task_count
 from wherewhen.settings import SEED
 
-# About how many points of each group are fetched to choose starting centres. All points enter the fit.
-SEED_POINTS = 4_096
-SEEDING_ITERATIONS = 30
+# About how many points of each group are drawn to cut its space into patches. All points enter the fit.
+PATCHES = 4_096
+SETTLING_ITERATIONS = 200
 
 MAX_GROUPS = 1_000
 FEWEST_TASK_ROWS, MOST_TASK_ROWS = 40_000, 4_000_000
@@ -61,33 +62,36 @@ class PointCloud:
         with Blocks(numbers.repartition(tasks) if numbers.rdd.getNumPartitions() < tasks else numbers) as blocks:
             yield cls(points, sizes, blocks, seed)
 
-    @cached_property
-    def sample(self) -> np.ndarray:
-        """A repeatable draw of about `SEED_POINTS` rows of each group, the group being the last column."""
-        sizes = constant([self.sizes.get(group, 1) for group in range(max(self.sizes, default=0) + 1)], "array<bigint>")
-        drawn = F.pmod(F.xxhash64(F.lit(self.seed), "row_id"), F.get(sizes, F.col("_group"))) < SEED_POINTS
-        return as_matrix(self.points.where(drawn).toArrow().sort_by("row_id").drop_columns("row_id"))
+    def patches(self, distinct: int = 1) -> dict[int, KdTree]:
+        """For each group, space cut into a few thousand patches that are small where its points are dense.
 
-    def seed_points(self, group: int, distinct: int) -> np.ndarray:
-        """A group's sample, topped up to so many distinct points if the group has them."""
-        drawn = self.sample[self.sample[:, -1] == group, :-1]
-        if len(np.unique(drawn, axis=0)) >= distinct or len(drawn) == self.sizes.get(group, 0):
-            return drawn
-        others = self.points.where(f"_group = {group}").drop("row_id", "_group").distinct()
-        return np.vstack([drawn, as_matrix(others.orderBy(others.columns).limit(distinct).toArrow())])
+        There are at least `distinct` patches, if the group has so many distinct points.
+        """
+        for group, tree in self._patches.items():
+            if len(tree.leaves) < distinct and self.sizes[group] > PATCHES:
+                others = self.points.where(f"_group = {group}").drop("row_id", "_group").distinct()
+                first = as_matrix(others.orderBy(others.columns).limit(distinct).toArrow())
+                self._patches[group] = _one_leaf_each(np.vstack([tree.low[tree.leaves], first]))
+        return self._patches
 
-    def has_distinct(self, count: int, group: int = 0) -> bool:
-        """Whether a group has at least so many distinct points."""
-        return len(np.unique(self.seed_points(group, count), axis=0)) >= count
+    def has_distinct(self, count: int) -> bool:
+        """Whether some group has at least so many distinct points."""
+        return any(len(tree.leaves) >= count for tree in self.patches(count).values())
 
     def fit(
         self, ks: Sequence[int], starts: int = 5, tolerance: float = 0.01, max_iterations: int = 100
     ) -> dict[tuple[int, int], Clustering]:
-        """For each (group, k), the best of several k-means++ starts. Too few distinct points give fewer centres."""
-        seeds = {group: self.seed_points(group, max(ks)) for group in sorted(self.sizes)}
+        """For each (group, k), the best of several starts. Too few distinct points give fewer centres.
+
+        Each start first settles on the sizes and means of the patches, which leaves few passes to do.
+        """
+        patches = self.patches(max(ks))
+        sums = self.blocks.sum(partial(_patch_sums, patches)) if patches else np.empty(0)
+        seeds = dict(zip(patches, np.split(sums, list(accumulate(len(tree.leaves) for tree in patches.values())))))
         tries = [(group, k, start) for group in seeds for k in ks for start in range(starts)]
         centres = [_starting_centres(seeds[group], k, [self.seed, k, start]) for group, k, start in tries]
-        fitted = self.refine(centres, max_iterations, tolerance, [group for group, _, _ in tries], seeds)
+        spares = {group: tree.low[tree.leaves] for group, tree in patches.items()}
+        fitted = self.refine(centres, max_iterations, tolerance, [group for group, _, _ in tries], spares)
         from_worst = sorted(zip(tries, fitted), key=lambda each: (each[1].inertia, each[0]), reverse=True)
         return {(group, k): clustering for (group, k, _), clustering in from_worst}
 
@@ -96,27 +100,34 @@ class PointCloud:
         centres: Sequence[np.ndarray],
         iterations: int,
         tolerance: float = 0.0,
-        groups: Sequence[int] | None = None,
+        group_of: Sequence[int] | None = None,
         spares: Mapping[int, np.ndarray] | None = None,
     ) -> list[Clustering]:
         """Run Lloyd's iteration on each set of centres, until none of them would move by more than `tolerance`.
 
         A centre without points stays where it is, unless its group has `spares` to move it to.
         """
-        groups = groups or [0] * len(centres)
+        group_of = group_of or [0] * len(centres)
         moving, results = dict(enumerate(centres)), {}
         for _ in range(iterations + 1):
             if not moving:
                 break
-            sums = self.blocks.sum(partial(_member_sums, [(groups[model], each) for model, each in moving.items()]))
+            sums = self.blocks.sum(partial(_member_sums, [(group_of[model], each) for model, each in moving.items()]))
             for model, part in zip(list(moving), np.split(sums, np.cumsum([len(each) for each in moving.values()]))):
                 results[model] = result = _clustering(moving.pop(model), part)
                 if spares and not result.sizes.all():
-                    moving[model] = _reseeded(result, spares[groups[model]])
+                    moving[model] = _reseeded(result, spares[group_of[model]])
                 elif result.drift > tolerance:
                     moving[model] = result.means
         return [results[model] for model in range(len(centres))]
 
+    @cached_property
+    def _patches(self) -> dict[int, KdTree]:
+        sizes = constant([self.sizes.get(group, 1) for group in range(max(self.sizes, default=0) + 1)], "array<bigint>")
+        is_drawn = F.pmod(F.xxhash64(F.lit(self.seed), "row_id"), F.get(sizes, F.col("_group"))) < PATCHES
+        drawn = as_matrix(self.points.where(is_drawn).drop("row_id").toArrow())
+        return {group: _one_leaf_each(drawn[rows, :-1]) for group, rows in groups(drawn[:, -1].astype(int))}
+
 
 def assign(
     rows: DataFrame,
@@ -150,6 +161,19 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     return squares.argmin(axis=0), squares.min(axis=0)
 
 
+def _one_leaf_each(points: np.ndarray) -> KdTree:
+    return KdTree(np.unique(points, axis=0), leaf_size=1)
+
+
+def _patch_sums(patches: Mapping[int, KdTree], block: np.ndarray) -> np.ndarray:
+    """Per group and patch: its points and their coordinates."""
+    sums = []
+    for group, tree in patches.items():
+        points = block[block[:, -1] == group, :-1]
+        sums.append(sum_by(tree.leaf_of(points), (None, *points.T), len(tree.leaves)))
+    return np.vstack(sums)
+
+
 def _member_sums(models: Sequence[tuple[int, np.ndarray]], block: np.ndarray) -> np.ndarray:
     by_group = {group: np.asfortranarray(block[block[:, -1] == group, :-1]) for group in {group for group, _ in models}}
     return np.vstack([_sums(by_group[group], centres) for group, centres in models])
@@ -158,12 +182,15 @@ def _member_sums(models: Sequence[tuple[int, np.ndarray]], block: np.ndarray) ->
 def _sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre: its points, their squared distances, and their coordinates."""
     labels, squares = nearest(points, centres)
-    return np.column_stack([np.bincount(labels, column, len(centres)) for column in (None, squares, *points.T)])
+    return sum_by(labels, (None, squares, *points.T), len(centres))
 
 
 def _clustering(centres: np.ndarray, sums: np.ndarray) -> Clustering:
-    means = np.where(sums[:, :1] > 0, sums[:, 2:] / np.maximum(sums[:, :1], 1), centres)
-    return Clustering(centres, sums[:, 0].astype(int), means, sums[:, 1])
+    return Clustering(centres, sums[:, 0].astype(int), _means(sums[:, 0], sums[:, 2:], centres), sums[:, 1])
+
+
+def _means(sizes: np.ndarray, sums: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
+    return np.where(sizes[:, None] > 0, sums / np.maximum(sizes[:, None], 1), if_empty)
 
 
 def _reseeded(clustering: Clustering, spares: np.ndarray) -> np.ndarray:
@@ -173,16 +200,20 @@ def _reseeded(clustering: Clustering, spares: np.ndarray) -> np.ndarray:
     return centres
 
 
-def _starting_centres(points: np.ndarray, k: int, seed: Sequence[int]) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), settled on the seed points to save passes over the table."""
-    points, random = np.asfortranarray(points), np.random.default_rng(seed)
-    centres = points[random.integers(len(points), size=1)]
-    squares = squared_distances(centres, points)[0]
-    while len(centres) < k and squares.any():
-        candidates = points[random.choice(len(points), size=4, p=squares / squares.sum())]
-        outcomes = np.minimum(squares, squared_distances(candidates, points))
+def _starting_centres(patch_sums: np.ndarray, k: int, seed: Sequence[int]) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and then Lloyd's iteration, on weighted patches."""
+    random, weights = np.random.default_rng(seed), patch_sums[:, 0]
+    points = np.asfortranarray(patch_sums[:, 1:] / patch_sums[:, :1])
+    centres = points[random.choice(len(points), size=1, p=weights / weights.sum())]
+    costs = weights * squared_distances(centres, points)[0]
+    while len(centres) < k and costs.any():
+        candidates = points[random.choice(len(points), size=4, p=costs / costs.sum())]
+        outcomes = np.minimum(costs, weights * squared_distances(candidates, points))
         best = outcomes.sum(axis=1).argmin()
-        centres, squares = np.vstack([centres, candidates[best]]), outcomes[best]
-    for _ in range(SEEDING_ITERATIONS):
-        centres = _clustering(centres, _sums(points, centres)).means
+        centres, costs = np.vstack([centres, candidates[best]]), outcomes[best]
+    for _ in range(SETTLING_ITERATIONS):
+        sums = sum_by(nearest(points, centres)[0], patch_sums.T, len(centres))
+        previous, centres = centres, _means(sums[:, 0], sums[:, 1:], centres)
+        if np.array_equal(previous, centres):
+            break
     return centres

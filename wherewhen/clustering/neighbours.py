@@ -12,12 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wherewhen.clustering.distinct import DistinctPoints
+from wherewhen.clustering.distinct import FEWEST_TASK_POINTS, DistinctPoints
 from wherewhen.clustering.kdtree import KdTree, PointSet, groups, kth_smallest
 from wherewhen.operators.blocks import as_matrix, from_bytes, to_bytes
 from wherewhen.runtime import pin, task_count
 
-FEWEST_TILE_POINTS, MOST_TILE_POINTS = 2_000, 200_000
+MOST_TILE_POINTS = 200_000
 
 # The tree of tiles is cut from a sample and sent to every task. Beyond this many tiles they grow instead.
 MOST_TILES, SAMPLE_PER_TILE = 65_536, 128
@@ -110,7 +110,7 @@ def map_neighbourhoods(
 
 
 def _cut_tiles(distinct: DistinctPoints, tile_points: int) -> KdTree:
-    tiles = min(task_count(distinct.points.sparkSession, distinct.size, FEWEST_TILE_POINTS, tile_points), MOST_TILES)
+    tiles = min(task_count(distinct.points.sparkSession, distinct.size, FEWEST_TASK_POINTS, tile_points), MOST_TILES)
     if tiles == 1:
         return KdTree(np.zeros((1, len(distinct.features))), leaf_size=1)
     drawn = distinct.points.where(f"pmod(xxhash64(point), {distinct.size}) < {tiles * SAMPLE_PER_TILE}")

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from wherewhen.clustering.kdtree import BLOCK_DISTANCES, KdTree, squared_distances
+from wherewhen.clustering.kdtree import BLOCK_DISTANCES, squared_distances
 from wherewhen.clustering.kmeans import Clustering, PointCloud, nearest
 from wherewhen.operators.blocks import arrays_in, as_matrix
 
@@ -49,15 +49,14 @@ def validity_scores(cloud: PointCloud, clusterings: Mapping[int, Clustering]) ->
 def silhouettes(cloud: PointCloud, centres: Mapping[int, np.ndarray]) -> dict[int, Silhouette]:
     """The mean silhouette of all points under each set of centres, to about a thousandth.
 
-    The exact value needs every pair of points. Instead, space is cut into a few thousand patches
-    that are small where points are dense, and each cluster's share of a patch is summed up by its
-    size, mean and variance. Mean distances between such summaries are accurate to second order,
-    and exact when the table is so small that every point gets a patch of its own.
+    The exact value needs every pair of points. Instead, each cluster's share of each of the cloud's
+    patches is summed up by its size, mean and variance. Mean distances between such summaries are
+    accurate to second order, and exact when the table is so small that every point has its own patch.
     """
     if not centres:
         return {}
-    patches = KdTree(np.unique(cloud.sample[:, :-1], axis=0), leaf_size=1)
-    moments = ["n", "square", *[f"sum_{axis}" for axis in range(cloud.sample.shape[1] - 1)]]
+    patches = cloud.patches()[0]
+    moments = ["n", "square", *[f"sum_{axis}" for axis in range(patches.low.shape[1])]]
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {name: np.zeros((len(moments), len(patches.leaves) * len(each))) for name, each in centres.items()}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.models.trees import Binning, Tree, TreeEnsemble, best_splits, softmax, summed_leaves
-from wherewhen.operators.blocks import Blocks
+from wherewhen.operators.blocks import Blocks, sum_by
 from wherewhen.operators.sampling import balanced_weights
 from wherewhen.runtime import pin_counted, task_count
 from wherewhen.settings import SEED
@@ -115,7 +115,7 @@ class _Booster(NamedTuple):
         residual = observed - weight * probability
         if ripe:
             curvature = weight * probability * (1 - probability)
-            parts.append(_sum_by(ripe.leaves(bins), np.vstack([residual.T, curvature.T]), len(ripe.left)))
+            parts.append(sum_by(ripe.leaves(bins), np.vstack([residual.T, curvature.T]), len(ripe.left)))
         columns = np.ascontiguousarray(np.vstack([residual.T, weight.T, counts.sum(axis=1)]))
         parts += [self.histogram(sapling, bins, columns) for sapling in saplings]
         return np.concatenate([part.ravel() for part in parts])
@@ -127,16 +127,12 @@ class _Booster(NamedTuple):
         places[sapling.open_nodes] = np.arange(spare)
         node_of = places[sapling.tree.leaves(bins)]
         per_feature = [
-            _sum_by(node_of * size + feature, columns, (spare + 1) * size).reshape(spare + 1, size, -1)
+            sum_by(node_of * size + feature, columns, (spare + 1) * size).reshape(spare + 1, size, -1)
             for feature, size in zip(bins.T, self.binning.sizes)
         ]
         return np.concatenate(per_feature, axis=1)[:spare]
 
 
-def _sum_by(group_of: np.ndarray, columns: np.ndarray, groups: int) -> np.ndarray:
-    return np.stack([np.bincount(group_of, column, groups) for column in columns], axis=-1)
-
-
 def _unflatten(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
     ends = np.cumsum([math.prod(shape) for shape in shapes])
     return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]

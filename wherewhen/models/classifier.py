@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +15,8 @@ from wherewhen.settings import FEATURES
 
 
 class Model(Protocol):
-    def probability(self, features: Sequence[str]) -> Column:
-        """An array with a probability per class, for standardised features that are given as SQL."""
+    def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
+        """The columns to add, step by step, from standardised features (as SQL) to the array `probability`."""
 
 
 class Learner(Protocol):
@@ -35,12 +35,13 @@ class Classifier:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability`, with an entry per class, and `prediction`. Needs no shuffle, and works on streams."""
         require_columns(rows, self.scaler.columns)
-        scored = rows.withColumn("probability", self._probability)
+        helpers = [name for step in self._steps for name in step if name != "probability"]
+        scored = reduce(DataFrame.withColumns, self._steps, rows).drop(*helpers)
         return scored.withColumn("prediction", likeliest_class(F.col("probability"), self.classes))
 
     @cached_property
-    def _probability(self) -> Column:
-        return self.model.probability(self.scaler.expressions())
+    def _steps(self) -> list[dict[str, Column]]:
+        return self.model.scoring(self.scaler.expressions())
 
 
 class TrainingSet(NamedTuple):

@@ -14,7 +14,7 @@ from wherewhen.runtime import pin, task_count
 FEWEST_TASK_ROWS, MOST_TASK_ROWS = 20_000, 2_000_000
 
 # Features are held within this many deviations, so that an absurd position cannot overflow a score.
-FEATURE_LIMIT = 1e9
+FARTHEST = 1e9
 
 # The intercept of a class that has no training rows.
 NEVER = -1e30
@@ -26,24 +26,25 @@ class LinearModel(NamedTuple):
     coefficients: Sequence[Sequence[float]]
     intercepts: Sequence[float]
 
-    def probability(self, features: Sequence[str]) -> Column:
-        """The softmax of the class scores, for standardised features that are given as SQL."""
-        held = ", ".join(f"least(greatest({feature}, -{FEATURE_LIMIT}D), {FEATURE_LIMIT}D)" for feature in features)
-        scores = ", ".join(
-            " + ".join([sql_double(intercept), *[f"{sql_double(weight)} * x[{i}]" for i, weight in enumerate(weights)]])
-            for weights, intercept in zip(*self)
-        )
-        # A transform over a one-element array names an intermediate result, so that it is computed once.
-        scored = f"transform(array(array({held})), x -> array({scores}))"
-        odds = f"transform({scored}, s -> zip_with(s, array_repeat(array_max(s), size(s)), (a, top) -> exp(a - top)))"
-        total = "array_repeat(aggregate(o, 0D, (a, b) -> a + b), size(o))"
-        return F.expr(f"transform({odds}, o -> zip_with(o, {total}, (a, total) -> a / total))[0]")
+    def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
+        """The softmax of the class scores."""
+        inputs = {f"_x{i}": f"least(greatest({x}, -{FARTHEST}D), {FARTHEST}D)" for i, x in enumerate(features)}
+        scores = {
+            f"_score{label}": " + ".join([sql_double(intercept), *map("{} * {}".format, map(sql_double, row), inputs)])
+            for label, (row, intercept) in enumerate(zip(*self))
+        }
+        odds = {f"_odds{label}": f"exp({score} - _top)" for label, score in enumerate(scores)}
+        shares = ", ".join(f"{each} / _total" for each in odds)
+        top, total = {"_top": f"greatest({', '.join(scores)})"}, {"_total": " + ".join(odds)}
+        steps = [inputs, scores, top, odds, total, {"probability": f"array({shares})"}]
+        return [{name: F.expr(value) for name, value in step.items()} for step in steps]
 
 
 class LogisticRegression(NamedTuple):
     """Minimises the summed log loss plus half the summed squares of the coefficients, with MLlib."""
 
     max_iterations: int = 300
+    tolerance: float = 1e-4
 
     def fit(self, train: DataFrame, features: Sequence[str], class_sizes: Sequence[int]) -> LinearModel:
         """Fit on rows with a `label`. Equal rows are merged into weighted ones first."""
@@ -54,6 +55,7 @@ class LogisticRegression(NamedTuple):
         estimator = classification.LogisticRegression(
             family="multinomial",
             maxIter=self.max_iterations,
+            tol=self.tolerance,
             regParam=1 / size,
             standardization=False,
             weightCol="count",
@@ -71,8 +73,8 @@ class ConstantModel(NamedTuple):
 
     shares: Sequence[float]
 
-    def probability(self, features: Sequence[str]) -> Column:
-        return constant(self.shares, "array<double>")
+    def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
+        return [{"probability": constant(self.shares, "array<double>")}]
 
 
 class MajorityBaseline:

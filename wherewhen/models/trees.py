@@ -20,6 +20,7 @@ LATTICE_STEPS, LATTICE_REACH = 256, 8
 
 NO_THRESHOLD = np.iinfo(np.int32).max
 LEAST_GAIN = 1e-9
+REMEMBERED_CELLS = 400_000
 
 
 class Binning(NamedTuple):
@@ -151,21 +152,27 @@ class TreeEnsemble(NamedTuple):
     boosted: bool
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
-        """The class probabilities of binned rows. Equal rows go down the trees once."""
-        _, first, copies = np.unique(np.ravel_multi_index(bins.T, self.binning.sizes), True, True)
-        total = summed_leaves(self.trees, bins[first])
-        return (softmax(total) if self.boosted else total / total.sum(axis=1, keepdims=True))[copies]
+        """The class probabilities of binned rows."""
+        total = summed_leaves(self.trees, bins)
+        return softmax(total) if self.boosted else total / total.sum(axis=1, keepdims=True)
 
-    def probability(self, features: Sequence[str]) -> Column:
-        """The class probabilities for standardised features, which are given as SQL."""
+    def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
+        """A task remembers the cells that it has scored, so on a large table few rows go down the trees at all."""
 
         @F.arrow_udf("array<double>")
         def tree_probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for bins in batches:
-                shares = self.predict(bins.flatten().to_numpy().reshape(-1, len(features)))
-                yield pa.ListArray.from_arrays(np.arange(len(shares) + 1) * shares.shape[1], shares.ravel())
-
-        return tree_probability(F.array(*self.binning.columns(features)))
+            scored = {}
+            for batch in batches:
+                if len(scored) > REMEMBERED_CELLS:
+                    scored.clear()
+                bins = batch.flatten().to_numpy().reshape(-1, len(features))
+                cells = np.ravel_multi_index(bins.T, self.binning.sizes).tolist()
+                new = {cell: row for row, cell in enumerate(cells) if cell not in scored}
+                scored.update(zip(new, self.predict(bins[list(new.values())])))
+                shares = np.array([scored[cell] for cell in cells])
+                yield pa.ListArray.from_arrays(np.arange(len(shares) + 1) * shares.shape[-1], shares.ravel())
+
+        return [{"probability": tree_probability(F.array(*self.binning.columns(features)))}]
 
 
 def summed_leaves(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import io
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,11 @@ def arrays_in(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (from_bytes(cell.as_py()) for batch in batches for cell in batch["block"])
 
 
+def sum_by(group_of: np.ndarray, columns: Iterable[np.ndarray | None], groups: int) -> np.ndarray:
+    """A row per group, with the sum of each column. A column of None counts the rows."""
+    return np.column_stack([np.bincount(group_of, column, groups) for column in columns])
+
+
 class Blocks:
     """The numeric columns of a DataFrame as matrices, cached for the length of a `with` block.
 
