@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from wherewhen.settings import PREPARED_COLUMNS, REPORT_COLUMNS
+from wherewhen.settings import LAYOUTS, PREPARED_COLUMNS, REPORT_COLUMNS
 
 # Made up for the tests: the kinds of damage that published cells have, and some that they could have.
 ODD_CELLS = {
@@ -35,12 +35,8 @@ ODD_CELLS["desc_periodo"] = ODD_CELLS["descr_periodo"]
 ODD_HOURS = ["19", "07", "19.9", "19:99", " 7 :05", "-0.5", "+3", "1e1", "24", "-1", "7,5", "19h30", "7.5:00", "", None]
 ODD_DEGREES = [0.0, 1e300, float("nan"), float("inf"), None]
 
-OLD_COLUMNS = [
-    name
-    for name in REPORT_COLUMNS
-    if name not in ("nome_municipio", "data_registro", "desc_periodo", "descr_tipolocal")
-]
-NEW_COLUMNS = [name for name in REPORT_COLUMNS[::-1] if name not in ("cidade", "data_comunicacao_bo", "descr_periodo")]
+OLD_COLUMNS = [name for name in REPORT_COLUMNS if name not in LAYOUTS["old"]]
+NEW_COLUMNS = [name for name in reversed(REPORT_COLUMNS) if name not in LAYOUTS["new"]]
 
 
 def odd_reports(columns, size, seed, missing_coordinates=0.0):

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from tests.making import NEW_COLUMNS, OLD_COLUMNS, odd_reports
 from wherewhen.operators.fill import fill_coordinates, forward_fill
 from wherewhen.operators.ordering import number_rows
-from wherewhen.operators.preparation import select_city, stack_layouts
+from wherewhen.operators.preparation import select_city, stack_layouts, standardize
 from wherewhen.operators.quality import audit_times
 from wherewhen.plans.preparation import prepare_reports
 from wherewhen.runtime import local_table
@@ -112,3 +112,9 @@ def test_the_csv_is_indexed_in_input_order_and_replaced_by_a_rerun(spark, tmp_pa
     assert header == ["", *PREPARED_COLUMNS]
     assert index == sorted(set(index))
     assert [line[1:] for line in lines] == [["" if cell is None else str(cell) for cell in row[2:]] for row in in_order]
+
+
+def test_unknown_names_can_be_made_one_name(spark):
+    reports = local_table(spark, [(None, None, None)], "bairro string, logradouro string, latitude string")
+    assert standardize(reports).collect() == [(None, None, None)]
+    assert standardize(reports, unknown_name="NAN").collect() == [("NAN", "NAN", None)]

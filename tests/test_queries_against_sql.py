@@ -33,6 +33,7 @@ STATEMENTS = {
     preparation.standardize_times: preparation_sql.STANDARD_TIMES,
     preparation.class_spellings: preparation_sql.CLASS_SPELLINGS,
     preparation.fill_coordinates: preparation_sql.FILLED_COORDINATES,
+    preparation.coordinate_fill_error: preparation_sql.FILL_ERROR,
     preparation.preparation_funnel: preparation_sql.PREPARATION_FUNNEL,
     preparation.prepared_csv_roundtrip: preparation_sql.INCIDENTS_THROUGH_CSV,
     preparation.reports_to_hourly_signature: preparation_sql.HOURLY_SIGNATURE_OF_REPORTS,

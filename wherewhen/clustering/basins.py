@@ -22,44 +22,35 @@ STRETCH = 1.25
 # Each peak is bridged to this many of the peaks nearest to it, itself included.
 BRIDGED_PEAKS = 8
 
+# One end, the other end, and the level of each link.
+Links = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Basins(NamedTuple):
-    """A tile's own points with their `peak` and `level`, and the `contacts` (peak, point outside its basin, level).
+    """A tile's own points with their `peak` and `level`, and the `contacts` of peaks with outside points.
 
     Points and peaks are places in the neighbourhood's records.
     """
 
     peak: np.ndarray
     level: np.ndarray
-    contacts: tuple[np.ndarray, np.ndarray, np.ndarray]
+    contacts: Links
 
 
 def find_basins(nearby: Neighbourhood, core: np.ndarray, most: int) -> Basins:
-    """A tile's basins for the squared `core` distances. Beyond the `most` densest, basins join the nearest one."""
-    space, outsiders = nearby.space, np.arange(nearby.own, len(nearby.records))
+    """A tile's basins for the squared `core` distances. If there are more than `most`, the shallowest are merged."""
+    space, own, outsiders = nearby.space, slice(nearby.own), np.arange(nearby.own, len(nearby.records))
     # Points of other tiles stand for themselves. Their levels are added where those are known.
-    peak, level = np.concatenate([_climb(space, core), outsiders]), np.concatenate([core, np.zeros(len(outsiders))])
-    _keep_densest(space.points, peak[: nearby.own], level[: nearby.own], most)
-
-    vicinities = defaultdict(list)
-    for rows, near in space.vicinities(space.points[: nearby.own], core * STRETCH**2):
-        for basin, members in groups(peak[rows]):
-            vicinities[basin].append((rows[members], near[peak[near] != basin]))
-    contacts, lowest = [], np.full(len(peak), np.inf)
-    for basin, parts in vicinities.items():
-        # The densest parts come first, so that most of the others cannot lower any contact and are skipped.
-        for inside, outside in sorted(parts, key=lambda part: level[part[0]].min()):
-            outside = outside[np.maximum(level[outside], level[inside].min()) < lowest[peak[outside]]]
-            links = np.maximum(squared_distances(space.points[inside], space.points[outside]), level[inside, None])
-            np.minimum.at(lowest, peak[outside], np.maximum(links.min(axis=0), level[outside]))
-        touched = np.flatnonzero(lowest < np.inf)
-        contacts.append((np.full(len(touched), basin), touched, np.sqrt(lowest[touched])))
-        lowest[touched] = np.inf
-    return Basins(peak[: nearby.own], np.sqrt(level[: nearby.own]), tuple(map(np.concatenate, zip(*contacts))))
+    peak = np.concatenate([_climb(space, core), outsiders])
+    level = np.concatenate([np.sqrt(core), np.zeros(len(outsiders))])
+    if len(np.unique(peak[own])) > most:
+        contacts = _contacts(space, core, peak, level)
+        peak[own], level[own] = _merge_shallowest(space, peak[own], level[own], contacts, most)
+    return Basins(peak[own], level[own], _contacts(space, core, peak, level))
 
 
-def bridges(peaks: np.ndarray, levels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Links (peak, peak, level) that span the gaps which no point's neighbours reach across.
+def bridges(peaks: np.ndarray, levels: np.ndarray) -> Iterator[Links]:
+    """Links between peaks that span the gaps which no point's neighbours reach across.
 
     Peaks link to their nearest. The densest of each vicinity go on to do the same among
     themselves, until one is left, so that all end up connected.
@@ -88,14 +79,40 @@ def _climb(space: PointSet, core: np.ndarray) -> np.ndarray:
     return roots_of(denser)
 
 
-def _keep_densest(points: np.ndarray, peak: np.ndarray, level: np.ndarray, most: int) -> None:
-    """Hang surplus basins from the nearest kept peak, their points joining no earlier than that link exists."""
+def _contacts(space: PointSet, core: np.ndarray, peak: np.ndarray, level: np.ndarray) -> Links:
+    """The lowest link from each own basin to each other peak or outside point in its vicinity."""
+    vicinities = defaultdict(list)
+    for rows, near in space.vicinities(space.points[: len(core)], core * STRETCH**2):
+        for basin, members in groups(peak[rows]):
+            vicinities[basin].append((rows[members], near[peak[near] != basin]))
+    contacts, lowest = [], np.full(len(peak), np.inf)
+    for basin, parts in vicinities.items():
+        # The densest parts come first, so that most of the others cannot lower any contact and are skipped.
+        for inside, outside in sorted(parts, key=lambda part: level[part[0]].min()):
+            outside = outside[np.maximum(level[outside], level[inside].min()) < lowest[peak[outside]]]
+            distances = np.sqrt(squared_distances(space.points[inside], space.points[outside]))
+            lengths = np.maximum(distances, level[inside, None]).min(axis=0)
+            np.minimum.at(lowest, peak[outside], np.maximum(lengths, level[outside]))
+        touched = np.flatnonzero(lowest < np.inf)
+        contacts.append((np.full(len(touched), basin), touched, lowest[touched]))
+        lowest[touched] = np.inf
+    return tuple(map(np.concatenate, zip(*contacts)))
+
+
+def _merge_shallowest(
+    space: PointSet, peak: np.ndarray, level: np.ndarray, contacts: Links, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """New peaks and levels, where each surplus basin joins a denser one from the level at which the two link."""
     peaks = np.unique(peak)
-    if len(peaks) <= most:
-        return
-    kept, surplus = np.split(peaks[level[peaks].argsort(kind="stable")], [most])
-    space, host, length = PointSet(points[kept], np.ones(most, int)), np.arange(len(peak)), np.zeros(len(peak))
-    for rows, near, distances in space.blocks(points[surplus], space.kth_distances(points[surplus], [1])[:, 0]):
-        host[surplus[rows]] = kept[near[distances.argmin(axis=1)]]
-        length[surplus[rows]] = distances.min(axis=1)
-    level[:], peak[:] = np.maximum(level, length[peak]), host[peak]
+    spanning = [(peaks[a], peaks[b], lengths) for a, b, lengths in bridges(space.points[peaks], level[peaks])]
+    host, saddle = np.arange(len(peak)), np.full(len(peak), np.inf)
+    for *ends, length in zip(*map(np.concatenate, zip(contacts, *spanning))):
+        if max(ends) < len(peak):
+            denser, thinner = sorted(ends, key=lambda end: (level[end], end))
+            if denser != thinner and length < saddle[thinner]:
+                host[thinner], saddle[thinner] = denser, length
+    kept = peaks[np.lexsort([-saddle[peaks], level[peaks] / saddle[peaks]])[:most]]
+    host[kept], saddle[kept] = kept, 0
+    for each in peaks[level[peaks].argsort(kind="stable")]:
+        host[each], saddle[each] = host[host[each]], max(saddle[each], saddle[host[each]])
+    return host[peak], np.maximum(level, saddle[peak])

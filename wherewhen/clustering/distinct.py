@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.runtime import BROADCAST_ROWS, pin, pin_counted, require_columns, task_count
+from wherewhen.runtime import BROADCAST_VALUES, pin, pin_counted, require_columns, task_count
 
 FEWEST_TASK_POINTS = 2_000
 
@@ -30,12 +30,13 @@ class DistinctPoints(NamedTuple):
             points = pin(points.repartition(tasks))
         return cls(rows, list(features), points, size)
 
-    def to_rows(self, results: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    def to_rows(self, results: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
         """Give every row the result of its point. `results` has one row per point, keyed by the features.
 
         If the results are too many to broadcast, only those of the heaviest points are. That leaves no
         hot key in the shuffle join for the others.
         """
+        broadcast_rows = broadcast_rows or BROADCAST_VALUES // len(results.columns)
         if self.size <= broadcast_rows:
             return self.rows.join(F.broadcast(results), self.features)
         total = self.points.selectExpr("sum(weight)").collect()[0][0]

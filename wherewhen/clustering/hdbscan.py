@@ -21,14 +21,15 @@ from wherewhen.clustering.basins import STRETCH, bridges, find_basins
 from wherewhen.clustering.distinct import DistinctPoints
 from wherewhen.clustering.hierarchy import NOISE, Hierarchy
 from wherewhen.clustering.kdtree import groups
-from wherewhen.clustering.neighbours import MOST_TILE_POINTS, Neighbourhood, map_neighbourhoods
+from wherewhen.clustering.neighbours import MOST_TILE_POINTS, MOST_TILES, Neighbourhood, map_neighbourhoods
 from wherewhen.operators.blocks import as_matrix
-from wherewhen.runtime import Counted, local_table, pin, run_together
+from wherewhen.runtime import Counted, fetch_at_most, local_table, pin
 
 log = logging.getLogger(__name__)
 
 # The most basins of a hierarchy. Points usually form one for every five times the minimum cluster size.
 MOST_BASINS = 1_000_000
+MOST_LINKS_PER_BASIN = 16
 
 
 class _Tree(NamedTuple):
@@ -79,7 +80,9 @@ def _cluster(
     if sizes[0] < 2:
         raise ValueError("The minimum cluster size must be at least 2")
     members, links = _members_and_links(distinct, sizes, tile_points, most_basins)
-    peaks, links = run_together(members.sparkSession, [members.where("point = peak").toArrow, links.toArrow])
+    most = max(most_basins, MOST_TILES) * len(sizes)
+    peaks = fetch_at_most(members.where("point = peak"), most, "basins")
+    links = fetch_at_most(links, most * MOST_LINKS_PER_BASIN, "links between basins")
     trees = {size: _build_tree(_for_size(peaks, size), _for_size(links, size), distinct.features) for size in sizes}
     if max(len(tree.peaks) for tree in trees.values()) > most_basins // 2:
         log.warning("Close to %s basins, so some may have been merged. Consider a larger cluster size.", most_basins)

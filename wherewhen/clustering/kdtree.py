@@ -16,17 +16,17 @@ class KdTree:
         for inside in pending:
             low, high = inside.min(axis=0), inside.max(axis=0)
             if len(inside) <= leaf_size:
-                nodes.append((0, np.inf, len(nodes), low, high))
+                nodes.append((0, np.inf, len(nodes), low, high, len(inside)))
                 continue
             axis = (high - low).argmax()
             values = inside[:, axis]
             cut = np.partition(values, len(values) // 2)[len(values) // 2]
             if (values < cut).sum() >= (values > cut).sum():
                 cut = np.nextafter(cut, -np.inf)
-            nodes.append((axis, cut, len(pending), low, high))
+            nodes.append((axis, cut, len(pending), low, high, len(inside)))
             pending += [inside[values <= cut], inside[values > cut]]
         # A right child follows its left sibling, and a leaf is its own left child.
-        self.axis, self.cut, self.left, self.low, self.high = map(np.array, zip(*nodes))
+        self.axis, self.cut, self.left, self.low, self.high, self.weight = map(np.array, zip(*nodes))
         self.leaves = np.flatnonzero(self.left == np.arange(len(nodes)))
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
@@ -36,17 +36,27 @@ class KdTree:
             nodes = below
         return np.searchsorted(self.leaves, nodes)
 
-    def enclose(self, low: np.ndarray, high: np.ndarray) -> None:
-        """Give the leaves new bounding boxes, when they hold more points than the tree was cut from."""
-        self.low[self.leaves], self.high[self.leaves] = low, high
+    def enclose(self, low: np.ndarray, high: np.ndarray, weight: np.ndarray) -> None:
+        """Tell the leaves their true bounding boxes and weights, when the tree was cut from a sample."""
+        self.low[self.leaves], self.high[self.leaves], self.weight[self.leaves] = low, high, weight
         for node in np.setdiff1d(np.arange(len(self.left)), self.leaves)[::-1]:
             children = slice(self.left[node], self.left[node] + 2)
             self.low[node], self.high[node] = self.low[children].min(axis=0), self.high[children].max(axis=0)
+            self.weight[node] = self.weight[children].sum()
 
-    def leaves_near(self, low: np.ndarray, high: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (box, leaf) pairs whose squared distance is within that box's `reach`."""
+    def leaves_near(
+        self, low: np.ndarray, high: np.ndarray, reach: np.ndarray, enough: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """All (box, leaf) pairs whose squared distance is within that box's `reach`.
+
+        A box looks no further than the far corner of any node that it meets with a weight of `enough`.
+        """
         boxes, nodes, found = np.arange(len(low)), np.zeros(len(low), int), [np.empty((2, 0), int)]
+        reach = reach.copy()
         while len(boxes):
+            if enough:
+                farthest = _squared_length(np.maximum(self.high[nodes] - low[boxes], high[boxes] - self.low[nodes]))
+                np.minimum.at(reach, boxes, np.where(self.weight[nodes] >= enough, farthest, np.inf))
             gap = np.maximum(0, np.maximum(self.low[nodes] - high[boxes], low[boxes] - self.high[nodes]))
             near = _squared_length(gap) <= reach[boxes]
             done = self.left[nodes] == nodes

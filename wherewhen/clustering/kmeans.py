@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wherewhen.clustering.kdtree import KdTree, groups, squared_distances
 from wherewhen.functions.basics import constant
 from wherewhen.operators.blocks import Blocks, as_matrix, sum_by
-from wherewhen.runtime import collect_at_most, task_count
+from wherewhen.runtime import collect_at_most, fetch_at_most, task_count
 from wherewhen.settings import SEED
 
 # About how many points of each group are drawn to cut its space into patches. All points enter the fit.
@@ -125,7 +125,8 @@ class PointCloud:
     def _patches(self) -> dict[int, KdTree]:
         sizes = constant([self.sizes.get(group, 1) for group in range(max(self.sizes, default=0) + 1)], "array<bigint>")
         is_drawn = F.pmod(F.xxhash64(F.lit(self.seed), "row_id"), F.get(sizes, F.col("_group"))) < PATCHES
-        drawn = as_matrix(self.points.where(is_drawn).drop("row_id").toArrow())
+        most = 2 * PATCHES * len(self.sizes)
+        drawn = as_matrix(fetch_at_most(self.points.where(is_drawn).drop("row_id"), most, "drawn points"))
         return {group: _one_leaf_each(drawn[rows, :-1]) for group, rows in groups(drawn[:, -1].astype(int))}
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from wherewhen.clustering.distinct import FEWEST_TASK_POINTS, DistinctPoints
 from wherewhen.clustering.kdtree import KdTree, PointSet, groups, kth_smallest
 from wherewhen.operators.blocks import as_matrix, from_bytes, to_bytes
-from wherewhen.runtime import pin, task_count
+from wherewhen.runtime import fetch_at_most, pin, task_count
 
 MOST_TILE_POINTS = 200_000
 
@@ -81,12 +81,13 @@ def map_neighbourhoods(
     def search_home(tile: int, own: np.ndarray, received: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         own = own[own["point"].argsort()]
         own["kth"] = _space(own).kth_distances(own["at"], ks)
-        corners = np.array([own["at"].min(axis=0), own["at"].max(axis=0)])
+        corners = np.zeros(2, record)
+        corners["at"], corners["weight"] = (own["at"].min(axis=0), own["at"].max(axis=0)), own["weight"].sum()
         yield from _parcels([(tile, tile, own), (BOXES, tile, corners)])
 
     def send_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for home, _, own in _unpacked(batches):
-            visitors, hosts = _visits(tree, home, own, stretch)
+            visitors, hosts = _visits(tree, home, own, ks[-1], stretch)
             trips = [(host, home, own[visitors[rows]]) for host, rows in groups(hosts)]
             yield from _parcels([(home, home, own), *trips])
 
@@ -97,14 +98,15 @@ def map_neighbourhoods(
 
     def finish(tile: int, own: np.ndarray, answers: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         records = np.concatenate([own, *answers.values()])
-        space, travelled = _space(records), np.unique(_visits(tree, tile, own)[0])
+        space, travelled = _space(records), np.unique(_visits(tree, tile, own, ks[-1])[0])
         records["kth"][travelled] = space.kth_distances(own["at"][travelled], ks)
         yield from describe(Neighbourhood(records, len(own), space, tiles))
 
     searched = pin(_per_tile(distinct.points.mapInArrow(deal, PARCEL_SCHEMA), tiles, search_home, PARCEL_SCHEMA))
     if distinct.size:
         boxes = sorted(searched.where(f"tile = {BOXES}").collect())
-        tree.enclose(*np.stack([from_bytes(box.block) for box in boxes], axis=1))
+        low, high = np.stack([from_bytes(box.block) for box in boxes], axis=1)
+        tree.enclose(low["at"], high["at"], low["weight"])
     visiting = searched.where(f"tile != {BOXES}").mapInArrow(send_visitors, PARCEL_SCHEMA)
     return _per_tile(_per_tile(visiting, tiles, answer_visitors, PARCEL_SCHEMA), tiles, finish, schema)
 
@@ -114,13 +116,13 @@ def _cut_tiles(distinct: DistinctPoints, tile_points: int) -> KdTree:
     if tiles == 1:
         return KdTree(np.zeros((1, len(distinct.features))), leaf_size=1)
     drawn = distinct.points.where(f"pmod(xxhash64(point), {distinct.size}) < {tiles * SAMPLE_PER_TILE}")
-    sample = as_matrix(drawn.select(distinct.features).toArrow())
+    sample = as_matrix(fetch_at_most(drawn.select(distinct.features), 2 * tiles * SAMPLE_PER_TILE, "drawn points"))
     return KdTree(sample, leaf_size=len(sample) // tiles + 1)
 
 
-def _visits(tree: KdTree, home: int, own: np.ndarray, stretch: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+def _visits(tree: KdTree, home: int, own: np.ndarray, k: int, stretch: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """The (point, other tile) pairs that are close enough to change a point's distances."""
-    points, tiles = tree.leaves_near(own["at"], own["at"], own["kth"][:, -1] * stretch**2)
+    points, tiles = tree.leaves_near(own["at"], own["at"], own["kth"][:, -1] * stretch**2, enough=k)
     return points[tiles != home], tiles[tiles != home]
 
 

@@ -1,10 +1,11 @@
 """Building blocks for the other expressions."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import lru_cache, wraps
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +24,15 @@ def sql_double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that a function builds, since every operator on a Column is a call into the JVM.
+
+    They are built anew for a new Spark context.
+    """
+    remembered = lru_cache(maxsize=16)(lambda _context, *args: build(*args))
+    return wraps(build)(lambda *args: remembered(SparkSession.active().sparkContext, *args))
+
+
 def evaluated_once(value: Column) -> Column:
     """`value`, in a form that later filters read instead of recomputing.
 

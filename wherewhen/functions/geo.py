@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from wherewhen.settings import Box
 
+METRES_PER_DEGREE = 111_195
+
 
 def in_box(lat: Column, lon: Column, box: Box) -> Column:
     """Whether a point lies in the box or on its edge; false without a point."""
     return F.coalesce(lat.between(box.lat_min, box.lat_max) & lon.between(box.lon_min, box.lon_max), F.lit(False))
 
 
+def metres_between(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
+    """The distance between two points of one city, where the earth may pass for flat."""
+    return F.hypot(lat - other_lat, (lon - other_lon) * F.cos(F.radians(lat))) * METRES_PER_DEGREE
+
+
 def grid_index(degrees: Column, step: float | Column) -> Column:
     """The number of the nearest grid line, halves going to the even one."""
     return F.rint(degrees / step).try_cast("bigint")

@@ -1,11 +1,9 @@
 """From the prepared table's text to typed, flagged columns."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import evaluated_once
+from wherewhen.functions.basics import built_once, evaluated_once
 from wherewhen.functions.clock import hour_and_minute, parse_timestamp, reported_period
 from wherewhen.functions.geo import in_box
 from wherewhen.functions.numbers import parse_decimal
@@ -35,7 +33,7 @@ def clean(prepared: DataFrame, city: Box = CITY_BOX) -> DataFrame:
     return typed.selectExpr(*source_columns, *CLEAN_COLUMNS)
 
 
-@cache
+@built_once
 def _parsed_columns() -> dict[str, Column]:
     hour, minute = hour_and_minute(F.col("hora_ocorrencia_bo"))
     parsed = {
@@ -50,7 +48,7 @@ def _parsed_columns() -> dict[str, Column]:
     return {name: evaluated_once(value) for name, value in parsed.items()}
 
 
-@cache
+@built_once
 def _derived_columns(city: Box) -> dict[str, Column]:
     return {
         "geo_valid": in_box(F.col("lat"), F.col("lon"), city),

@@ -1,11 +1,12 @@
 """The row-by-row steps between the published reports and the prepared table."""
 
 from collections.abc import Mapping, Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wherewhen.functions.basics import built_once
 from wherewhen.functions.clock import normalize_clock
 from wherewhen.functions.numbers import parse_number, whole_or_zero
 from wherewhen.functions.text import fold_upper, strip_house_number
@@ -17,6 +18,8 @@ from wherewhen.settings import CITY_CODE, MISSING_MARKER, PREPARED_COLUMNS
 LAYOUT_KEY = ("layout", "row_id")
 LAYOUT_ORDER = ("layout_no", "row_id")
 
+NAMES = ("bairro", "logradouro", "natureza_apurada")
+
 # Prepared columns that were also published under another name.
 FORMER_NAMES = {"descr_periodo": "desc_periodo"}
 
@@ -49,11 +52,15 @@ def select_city(reports: DataFrame, keep: Sequence[str], code: int = CITY_CODE)
     return reports.where(is_city(code)).selectExpr(*keep, *map(merged, PREPARED_COLUMNS))
 
 
-def standardize(reports: DataFrame) -> DataFrame:
+def standardize(reports: DataFrame, unknown_name: str | None = None) -> DataFrame:
     """Give times, house numbers, districts, streets and classes one spelling, then null the missing marker.
 
     The order matters: a street that is the marker has lost its second half by then, and stays `NUL`.
+    A missing district, street or class stays null, unless it is to be called `unknown_name`. Then all
+    unknown streets are one street, and lend each other coordinates.
     """
+    if unknown_name is not None:
+        reports = reports.fillna(unknown_name, [name for name in NAMES if name in reports.columns])
     standard = reports.withColumns({name: form for name, form in _standard_forms().items() if name in reports.columns})
     return standard.selectExpr(
         *[
@@ -68,7 +75,7 @@ def keep_located(filled: DataFrame) -> DataFrame:
     return filled.dropna(subset=COORDINATES).drop(*SOURCES)
 
 
-@cache
+@built_once
 def _standard_forms() -> dict[str, Column]:
     return {
         "hora_ocorrencia_bo": normalize_clock(F.col("hora_ocorrencia_bo")),

@@ -5,14 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wherewhen.functions.basics import evaluated_once
 from wherewhen.functions.clock import normalize_clock, period_midpoint, period_of, reported_period
+from wherewhen.functions.geo import in_box, metres_between
+from wherewhen.functions.numbers import parse_decimal
 from wherewhen.functions.text import fold_upper, unify_dashes
 from wherewhen.operators.cleaning import clean
-from wherewhen.operators.fill import fill_coordinates
-from wherewhen.operators.ordering import number_rows
+from wherewhen.operators.fill import COORDINATES, DISTRICT, STREET, fill_coordinates, forward_fill
+from wherewhen.operators.ordering import POSITION, number_rows
 from wherewhen.operators.preparation import select_city, standardize
 from wherewhen.operators.views import best_hour
-from wherewhen.settings import CITY_CODE, MISSING_MARKER
+from wherewhen.runtime import Counted
+from wherewhen.settings import CITY_BOX, CITY_CODE, MISSING_MARKER, Box
 
 # A clean row gets the first of these verdicts that applies.
 VERDICTS = {
@@ -34,6 +38,9 @@ FUNNEL_STEPS = {
     "n_exact": "geo_valid AND has_exact_hour",
 }
 
+# About one cell of a heat map, and one cell of a count-based model, in metres.
+ERROR_LIMITS = (250, 2_000)
+
 
 def audit_times(reports: DataFrame, strict: bool = False) -> DataFrame:
     """Add the standard `clock`, its `status`, the `reported_period`, and whether the two agree.
@@ -80,6 +87,36 @@ def preparation_funnel(reports: DataFrame, order: Sequence[str], by: Sequence[st
     return published.unionByName(reached).groupBy(*by).agg(*counts)
 
 
+def fill_error(numbered: Counted, city: Box = CITY_BOX) -> DataFrame:
+    """How far off filled coordinates are likely to be, by `source`.
+
+    Every report with a position of its own asks what its street, and what its district, would have
+    lent it in its place. Only loans that lie in the city are measured, as no others reach an analysis.
+    """
+    rows, size = numbered
+    # Each report becomes a question without coordinates, and just after it a lender.
+    halves = rows.selectExpr("*", "explode(array(0, 1)) AS lends").selectExpr(
+        f"2 * {POSITION} + lends AS {POSITION}", "lends", STREET, DISTRICT,
+        *[f"IF(lends = 1, {name}, NULL) AS {name}" for name in COORDINATES],
+        *[f"IF(lends = 0, {name}, NULL) AS own_{name}" for name in COORDINATES],
+    )
+    by_street, by_district = (
+        forward_fill(Counted(halves, 2 * size), key, COORDINATES).where("lends = 0").withColumn("source", F.lit(source))
+        for source, key in (("street", STREET), ("district", DISTRICT))
+    )
+    names = ("latitude", "longitude", "own_latitude", "own_longitude")
+    loans = by_street.unionByName(by_district).withColumns(
+        {name: evaluated_once(parse_decimal(F.col(name))) for name in names}
+    )
+    lat, lon, own_lat, own_lon = map(F.col, names)
+    measured = loans.where(in_box(lat, lon, city) & in_box(own_lat, own_lon, city))
+    return measured.withColumn("metres", metres_between(lat, lon, own_lat, own_lon)).groupBy("source").agg(
+        F.expr("count(*) AS n"),
+        F.expr("avg(metres) AS mean_metres"),
+        *[F.expr(f"avg(int(metres <= {limit})) AS within_{limit}_metres") for limit in ERROR_LIMITS],
+    )
+
+
 def data_quality(clean_rows: DataFrame, by: Sequence[str] = ("district", "year")) -> DataFrame:
     """Per group, how many rows are lost to bad coordinates or missing times, and the share that is usable."""
     verdict = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(VERDICTS.values()))

@@ -1,11 +1,9 @@
 """Reading and checking the requests that reach the phone menu."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import evaluated_once
+from wherewhen.functions.basics import built_once, evaluated_once
 from wherewhen.functions.clock import requested_hour
 from wherewhen.functions.numbers import is_finite
 from wherewhen.operators.views import with_hour_features
@@ -41,12 +39,12 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("status != 'ok'")
 
 
-@cache
+@built_once
 def _hour() -> Column:
     return evaluated_once(requested_hour(F.col("horario").cast("string")))
 
 
-@cache
+@built_once
 def _status() -> Column:
     placed = is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
     return F.when(F.isnull("hour"), "bad_hour").when(placed, "ok").otherwise("bad_position")

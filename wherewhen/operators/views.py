@@ -4,11 +4,10 @@ Which one an analysis uses matters: imputed hours widen the picture of where thi
 they would put four false peaks into any count by hour, and must never train a model.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wherewhen.functions.basics import built_once
 from wherewhen.functions.clock import hour_encodings, period_midpoint, period_of
 from wherewhen.functions.geo import in_box
 from wherewhen.operators.classes import drop_rare_classes
@@ -64,13 +63,13 @@ def with_hour_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns(_hour_features())
 
 
-@cache
+@built_once
 def best_hour() -> Column:
     """A clean row's exact hour, or else the middle of its reported period."""
     return F.coalesce("hour", period_midpoint(F.col("reported_period")))
 
 
-@cache
+@built_once
 def _hour_features() -> dict[str, Column]:
     hour = F.col("hour")
     return {**hour_encodings(hour), "period": period_of(hour)}

@@ -11,7 +11,7 @@ from wherewhen.runtime import pin, task_count
 from wherewhen.settings import CITY_CODE, PREPARED_COLUMNS
 from wherewhen.sources.csv_files import write_csv
 from wherewhen.sources.files import require_destination
-from wherewhen.sources.workbooks import report_unreadable, scan_workbooks, sheet_rows, workbook_files
+from wherewhen.sources.workbooks import read_sheets, workbook_files
 
 SHEET_ORDER = ("file_name", "sheet_no", "row_no")
 USED_COLUMNS = (*PREPARED_COLUMNS, "desc_periodo", "cod_ibge")
@@ -27,9 +27,8 @@ def prepare_workbook_folder(spark: SparkSession, pattern: str, destination: str,
 def prepare_workbooks(files: DataFrame, destination: str, code: int = CITY_CODE) -> DataFrame:
     """Prepare a table of XLSX files, in the order of file name, sheet and row."""
     require_destination(files.sparkSession, destination)
-    scan = pin(scan_workbooks(files, USED_COLUMNS))
-    report_unreadable(scan)
-    return _prepare(select_city(sheet_rows(scan), SHEET_ORDER, code), SHEET_ORDER, destination)
+    rows = read_sheets(files.sparkSession, files, USED_COLUMNS)
+    return _prepare(select_city(rows, SHEET_ORDER, code), SHEET_ORDER, destination)
 
 
 def prepare_reports(layouts: Mapping[str, DataFrame], destination: str, code: int = CITY_CODE) -> DataFrame:

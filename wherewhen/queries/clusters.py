@@ -130,6 +130,11 @@ def hdbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return hdbscan.hdbscan(_distinct_points(spark, data_dir)).select("row_id", "cluster")
 
 
+def hdbscan_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where, when and of what classes each stable cluster is, beside the noise as cluster -1."""
+    return profile.cluster_profile(hdbscan.hdbscan(_distinct_points(spark, data_dir, "category")))
+
+
 def hdbscan_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stable clusters and the noise depend on the minimum cluster size."""
     return hdbscan.hdbscan_sweep(_distinct_points(spark, data_dir), clustering.HDBSCAN_SIZES)
@@ -139,8 +144,8 @@ def _points(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFram
     return clustering.scaled_points(clean_rows(spark, data_dir), *columns)
 
 
-def _distinct_points(spark: SparkSession, data_dir: str) -> DistinctPoints:
-    points, _ = _points(spark, data_dir)
+def _distinct_points(spark: SparkSession, data_dir: str, *columns: str) -> DistinctPoints:
+    points, _ = _points(spark, data_dir, *columns)
     return DistinctPoints.of(points, STANDARD_FEATURES)
 
 

@@ -8,13 +8,12 @@ from wherewhen.operators.cleaning import CLEAN_COLUMNS
 from wherewhen.plans import exploration
 from wherewhen.queries.inputs import clean_rows, incidents_path, output_folder
 from wherewhen.sources.clean_store import load_clean
-from wherewhen.sources.tables import write_table
 
 
 def clean_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean table, and return the typed and flagged columns of every incident."""
-    rows = load_clean(spark, incidents_path(data_dir)).rows
-    return write_table(rows, f"{output_folder(spark, out_dir)}/clean_incidents").selectExpr("row_id", *CLEAN_COLUMNS)
+    stored = load_clean(spark, incidents_path(data_dir), f"{output_folder(spark, out_dir)}/clean", force=True)
+    return stored.rows.selectExpr("row_id", *CLEAN_COLUMNS)
 
 
 def refresh_clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

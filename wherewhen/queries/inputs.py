@@ -5,11 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wherewhen.operators.cleaning import clean
 from wherewhen.operators.requests import check_requests
 from wherewhen.runtime import new_folder
+from wherewhen.settings import LAYOUTS
 from wherewhen.sources.tables import read_table, table_path
 
-# The report layouts in the order of publication.
-LAYOUTS = ("old", "new")
-
 
 def incidents_path(data_dir: str) -> str:
     return table_path(data_dir, "incidents")

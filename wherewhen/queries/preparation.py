@@ -16,7 +16,7 @@ from wherewhen.operators.preparation import (
 from wherewhen.operators.views import exact_view
 from wherewhen.plans import preparation
 from wherewhen.queries.inputs import output_folder, report_layouts
-from wherewhen.runtime import pin, spread
+from wherewhen.runtime import Counted, spread
 from wherewhen.settings import REPORT_COLUMNS
 from wherewhen.sources import workbooks
 from wherewhen.sources.csv_files import read_prepared_csv, write_csv
@@ -39,9 +39,7 @@ def prepare_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All data sheets of all workbooks as one table of text cells. Unreadable files are logged."""
-    scan = pin(workbooks.scan_workbooks(read_table(spark, data_dir, "workbooks")))
-    workbooks.report_unreadable(scan)
-    return workbooks.sheet_rows(scan)
+    return workbooks.read_sheets(spark, read_table(spark, data_dir, "workbooks"))
 
 
 def workbook_column_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +75,13 @@ def class_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city report's coordinates after filling, and where they came from."""
-    return _filled_reports(spark, data_dir, "layout").select(*LAYOUT_KEY, *fill.COORDINATES, *fill.SOURCES)
+    filled = fill.fill_coordinates(_numbered_addresses(spark, data_dir, "layout"))
+    return filled.select(*LAYOUT_KEY, *fill.COORDINATES, *fill.SOURCES)
+
+
+def coordinate_fill_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far from the truth a coordinate lies when it is lent by the street, and when by the district."""
+    return quality.fill_error(_numbered_addresses(spark, data_dir))
 
 
 def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +99,7 @@ def prepared_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def reports_to_hourly_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw reports of the whole state to the hours at which each main class happens in the city."""
-    prepared = keep_located(_filled_reports(spark, data_dir, *REQUIRED_COLUMNS))
+    prepared = keep_located(fill.fill_coordinates(_numbered_addresses(spark, data_dir, *REQUIRED_COLUMNS)))
     return distributions.hourly_signature(exact_view(clean(prepared)))
 
 
@@ -103,7 +107,7 @@ def _city_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_city(stack_layouts(report_layouts(spark, data_dir)), ("layout", *LAYOUT_ORDER))
 
 
-def _filled_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _numbered_addresses(spark: SparkSession, data_dir: str, *columns: str) -> Counted:
     needed = dict.fromkeys([*LAYOUT_ORDER, fill.STREET, fill.DISTRICT, *fill.COORDINATES, *columns])
     standard = standardize(_city_reports(spark, data_dir).selectExpr(*needed))
-    return fill.fill_coordinates(number_rows(standard, *LAYOUT_ORDER))
+    return number_rows(standard, *LAYOUT_ORDER)

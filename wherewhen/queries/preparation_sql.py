@@ -79,6 +79,33 @@ FILLED_COORDINATES = f"""
     WITH {_STEPS}
     SELECT layout, row_id, latitude, longitude, {_source("latitude")}, {_source("longitude")} FROM filled"""
 
+
+def _loans(source: str, key: str) -> str:
+    def degrees(text: str) -> str:
+        return rules.number(f"replace({text}, ',', '.')")
+
+    return f"""
+        SELECT '{source}' AS source, {degrees("lent_lat")} AS lat, {degrees("lent_lon")} AS lon,
+            {degrees("latitude")} AS own_lat, {degrees("longitude")} AS own_lon
+        FROM (
+            SELECT *, lag(latitude IGNORE NULLS) OVER earlier AS lent_lat,
+                lag(longitude IGNORE NULLS) OVER earlier AS lent_lon
+            FROM standard WHERE {key} IS NOT NULL
+            WINDOW earlier AS (PARTITION BY {key} ORDER BY layout DESC, row_id))"""
+
+
+FILL_ERROR = f"""
+    WITH {_STEPS},
+    loans AS ({_loans("street", "logradouro")} UNION ALL {_loans("district", "bairro")})
+    SELECT source, count(*) AS n, avg(metres) AS mean_metres,
+        avg((metres <= 250)::INTEGER) AS within_250_metres, avg((metres <= 2000)::INTEGER) AS within_2000_metres
+    FROM (
+        SELECT source, 111195 * sqrt((lat - own_lat) ^ 2 + ((lon - own_lon) * cos(radians(lat))) ^ 2) AS metres
+        FROM loans
+        WHERE least(lat, own_lat) >= -24.1 AND greatest(lat, own_lat) <= -23.3
+            AND least(lon, own_lon) >= -46.9 AND greatest(lon, own_lon) <= -46.3)
+    GROUP BY source"""
+
 PREPARATION_FUNNEL = f"""
     WITH {_STEPS}, {rules.views_of("filled")}
     SELECT layout, stacked.ano_estatistica, count(*) AS n_raw, count(geo_valid) AS n_city,

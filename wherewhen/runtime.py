@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The most rows of fixed-width columns that a join may broadcast.
-BROADCAST_ROWS = 1_000_000
+# The most values, counted as rows times columns, that a join may broadcast.
+BROADCAST_VALUES = 5_000_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -66,7 +66,7 @@ class Counted(NamedTuple):
 
     def lookup(self) -> DataFrame:
         """The rows as the small side of a join: broadcast if few, else left to a skew-aware shuffle."""
-        return F.broadcast(self.rows) if self.size <= BROADCAST_ROWS else self.rows
+        return F.broadcast(self.rows) if self.size * len(self.rows.columns) <= BROADCAST_VALUES else self.rows
 
 
 def pin_counted(rows: DataFrame) -> Counted:
@@ -84,6 +84,14 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return head
 
 
+def fetch_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
+    """`collect_at_most`, as Arrow columns."""
+    head = rows.limit(limit + 1).toArrow()
+    if len(head) > limit:
+        raise ValueError(f"Expected at most {limit:,} {what}")
+    return head
+
+
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table from local values. It lives in the plan, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema)

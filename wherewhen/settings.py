@@ -87,6 +87,12 @@ REPORT_COLUMNS = (
     "cmd", "btl", "cia", "cod_ibge",
 )
 
+# The published layouts from the oldest on, each with the columns that it lacks.
+LAYOUTS = {
+    "old": ("nome_municipio", "data_registro", "desc_periodo", "descr_tipolocal"),
+    "new": ("cidade", "data_comunicacao_bo", "descr_periodo"),
+}
+
 # The columns of the prepared table, from which all analyses start.
 PREPARED_COLUMNS = (
     "data_ocorrencia_bo", "hora_ocorrencia_bo", "descr_tipolocal", "descr_subtipolocal",

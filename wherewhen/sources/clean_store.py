@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wherewhen.operators.cleaning import clean
+from wherewhen.runtime import spread
 from wherewhen.sources import files
 from wherewhen.sources.tables import read_prepared, write_table
 
@@ -30,7 +31,8 @@ def load_clean(spark: SparkSession, source: str, store: str | None = None, force
     older, missing, damaged or made from another source, and on `force`. Without a store, nothing
     is read from or written to one. A store that cannot be written costs time, never rows.
     """
-    rows = clean(read_prepared(spark, source))
+    prepared = read_prepared(spark, source)
+    rows = clean(prepared)
     if store is None:
         return CleanTable(rows, False)
     source_modified = files.last_modified(spark, source)
@@ -38,7 +40,7 @@ def load_clean(spark: SparkSession, source: str, store: str | None = None, force
     if stored is not None and stored.dtypes == rows.dtypes:
         return CleanTable(stored, True)
     try:
-        return CleanTable(_rebuild(rows, store, source, source_modified), False)
+        return CleanTable(_rebuild(clean(spread(prepared)), store, source, source_modified), False)
     except STORAGE_ERRORS as error:
         log.warning("Could not store the clean table in %s: %s", store, error)
         return CleanTable(rows, False)

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wherewhen.settings import PREPARED_COLUMNS
+from wherewhen.settings import LAYOUTS, PREPARED_COLUMNS, REPORT_COLUMNS
 from wherewhen.sources.csv_files import is_csv, read_prepared_csv
 from wherewhen.sources.files import replacing, require_source
 
 PREPARED_SCHEMA = "row_id bigint, " + ", ".join(f"{name} string" for name in PREPARED_COLUMNS)
+LAYOUT_SCHEMAS = {
+    layout: "row_id bigint, " + ", ".join(f"{name} string" for name in REPORT_COLUMNS if name not in lacking)
+    for layout, lacking in LAYOUTS.items()
+}
 WORKBOOK_SCHEMA = "file_name string, modified_at timestamp_ntz, content binary"
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, latitude double, longitude double, horario string"
 

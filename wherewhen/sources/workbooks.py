@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wherewhen.operators.preparation import is_city
-from wherewhen.runtime import require_columns, spread
+from wherewhen.runtime import pin, require_columns, spread
 from wherewhen.settings import CITY_CODE, MISSING_WORDS, REPORT_COLUMNS
 from wherewhen.sources.files import require_source
 from wherewhen.sources.xlsx import UNREADABLE, Workbook
@@ -44,6 +44,19 @@ def workbook_files(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
+def read_sheets(
+    spark: SparkSession,
+    source: str | DataFrame,
+    columns: Sequence[str] = REPORT_COLUMNS,
+    skip_sheets: int = LEGEND_SHEETS,
+) -> DataFrame:
+    """The pinned `sheet_rows` of a file pattern or a table of files. Unreadable files are logged."""
+    files = workbook_files(spark, source) if isinstance(source, str) else source
+    scan = pin(scan_workbooks(files, columns, skip_sheets))
+    report_unreadable(scan)
+    return sheet_rows(scan)
+
+
 def scan_workbooks(
     files: DataFrame, columns: Sequence[str] = REPORT_COLUMNS, skip_sheets: int = LEGEND_SHEETS
 ) -> DataFrame:

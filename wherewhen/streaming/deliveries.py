@@ -5,47 +5,71 @@ district. The result is the same as that of one run over all reports, wherever t
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from wherewhen.functions.basics import constant
 from wherewhen.operators.fill import KNOWN_SCHEMA, fill_coordinates, last_known_coordinates
 from wherewhen.operators.ordering import number_rows
 from wherewhen.operators.preparation import LAYOUT_KEY, keep_located, select_city, stack_layouts, standardize
-from wherewhen.runtime import pin
+from wherewhen.runtime import collect_at_most, pin
 from wherewhen.settings import CITY_CODE, PREPARED_COLUMNS
-from wherewhen.streaming.sinks import AppendTable, CurrentTable
+from wherewhen.sources.tables import LAYOUT_SCHEMAS
+from wherewhen.streaming.sinks import ANY_AGE, UNTIL_CAUGHT_UP, AppendTable, CurrentTable, Trigger, start
 
 PREPARED_REPORTS = "layout string, row_id bigint, " + ", ".join(
     f"{name} {'bigint' if name == 'numero_logradouro' else 'string'}" for name in PREPARED_COLUMNS
 )
 
+NOTICE_SCHEMA = "number bigint, layout string, path string"
+MOST_NOTICES = 100_000
+
 
 class IncrementalPreparation:
     """A prepared table in `folder`, which takes deliveries in the order of layout and `row_id`."""
 
     def __init__(self, folder: str, code: int = CITY_CODE):
-        self._code = code
+        self._folder, self._code = folder, code
         self._prepared = AppendTable(f"{folder}/prepared", PREPARED_REPORTS)
         self._known = CurrentTable(f"{folder}/known_coordinates", KNOWN_SCHEMA)
 
+    def follow(self, spark: SparkSession, inbox: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Add each delivery that is announced in the folder `inbox`.
+
+        A delivery is a Parquet table of any number of files. Once it is complete, its sender leaves
+        a JSON notice with its running `number`, its `layout` and its `path`.
+        """
+
+        def take(notices: DataFrame, batch: int) -> None:
+            for _, layout, path in sorted(collect_at_most(notices, MOST_NOTICES, "waiting deliveries")):
+                self.add(spark.read.schema(LAYOUT_SCHEMAS[layout]).parquet(path), layout)
+
+        reader = spark.readStream.schema(NOTICE_SCHEMA).options(multiLine=True, mode="FAILFAST", maxFileAge=ANY_AGE)
+        return start(reader.json(inbox).writeStream.foreachBatch(take), self._folder, trigger)
+
     def add(self, delivery: DataFrame, layout: str) -> None:
-        """Prepare and append a delivery. It can be the batch of a stream.
+        """Prepare and append one delivery.
 
-        Rows up to the last `row_id` taken of their layout are passed over, so a repeated delivery adds
-        nothing. The new coordinates and that id are stored last and together, which commits the delivery.
+        Rows within the id span of an earlier delivery are passed over, so a repeat adds nothing. Other
+        rows that come out of order are an error, since they could change rows that are already written.
+        The new coordinates and spans are stored last and together, which commits the delivery.
         """
         spark = delivery.sparkSession
         marker, known = self._known.marker(spark), self._known.read(spark)
-        batch, last_ids = marker["batch"] + 1, marker.get("last_ids", {})
-        unseen = delivery.where(f"row_id > {last_ids[layout]}") if layout in last_ids else delivery
-        city = select_city(stack_layouts({layout: unseen}), LAYOUT_KEY, self._code)
-        numbered = number_rows(standardize(city), "row_id")
-        if not numbered.size:
+        batch, spans = marker["batch"] + 1, marker.get("spans", {})
+        taken, row_id = spans.setdefault(layout, []), F.col("row_id")
+        repeated = F.exists(constant(taken, "array<array<bigint>>"), lambda ids: row_id.between(ids[0], ids[1]))
+        first, last = delivery.where(~repeated).selectExpr("min(row_id)", "max(row_id)").collect()[0]
+        if first is None:
             return
-        if layout in list(last_ids)[:-1]:
-            raise ValueError(f"New rows of layout {layout} came after those of a later layout")
-        filled = pin(fill_coordinates(numbered, known))
+        if layout != list(spans)[-1] or (taken and first < taken[-1][1]):
+            raise ValueError(f"Row {first} of layout {layout} is out of order: later rows are already prepared")
+        taken.append([first, last])
+
+        city = select_city(stack_layouts({layout: delivery.where(row_id >= first)}), LAYOUT_KEY, self._code)
+        filled = pin(fill_coordinates(number_rows(standardize(city), "row_id"), known))
         self._prepared.append(keep_located(filled), batch)
-        last_ids[layout] = filled.selectExpr("max(row_id)").collect()[0][0]
-        self._known.replace(last_known_coordinates(filled, known), batch, last_ids=last_ids)
+        self._known.replace(last_known_coordinates(filled, known), batch, spans=spans)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all committed deliveries."""
