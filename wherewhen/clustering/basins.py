@@ -93,7 +93,8 @@ def _contacts(space: PointSet, core: np.ndarray, peak: np.ndarray, level: np.nda
             distances = np.sqrt(squared_distances(space.points[inside], space.points[outside]))
             lengths = np.maximum(distances, level[inside, None]).min(axis=0)
             np.minimum.at(lowest, peak[outside], np.maximum(lengths, level[outside]))
-        touched = np.flatnonzero(lowest < np.inf)
+        touched = np.unique(peak[np.concatenate([outside for _, outside in parts])])
+        touched = touched[lowest[touched] < np.inf]
         contacts.append((np.full(len(touched), basin), touched, lowest[touched]))
         lowest[touched] = np.inf
     return tuple(map(np.concatenate, zip(*contacts)))

@@ -1,6 +1,7 @@
 """The tree in which basins merge as the distance limit rises, and the choice of its most stable clusters."""
 
 from collections import defaultdict
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
@@ -41,13 +42,18 @@ class Hierarchy:
                 start.append(level)
         self.parent, self.start = np.array(parent, int), np.array(start)
 
-    def branch_at(self, basins: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        """The branch that holds each basin at the given level, found by halving jumps."""
+    @cached_property
+    def _jumps(self) -> list[np.ndarray]:
+        """Each branch's ancestor 1, 2, 4 and so on merges up."""
         jumps = [self.parent]
         while not np.array_equal(further := jumps[-1][jumps[-1]], jumps[-1]):
             jumps.append(further)
+        return jumps
+
+    def branch_at(self, basins: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """The branch that holds each basin at the given level."""
         branches = basins
-        for jump in reversed(jumps):
+        for jump in reversed(self._jumps):
             branches = np.where(self.start[jump[branches]] <= levels, jump[branches], branches)
         return branches
 

@@ -7,6 +7,9 @@ import numpy as np
 # The most distances that are held at once.
 BLOCK_DISTANCES = 500_000
 
+# Up to this many copies per point, writing them out and selecting is faster than sorting by weight.
+FEW_COPIES = 4
+
 
 class KdTree:
     """Halves points along their widest axis until no leaf has more than `leaf_size`. The points must be distinct."""
@@ -131,8 +134,12 @@ def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 def kth_smallest(distances: np.ndarray, weights: np.ndarray, ks: Sequence[int]) -> np.ndarray:
     """Each row's k-th smallest entry for each of the ascending `ks`, a column counting `weights` times."""
-    copies = np.repeat(distances, np.minimum(weights, ks[-1]), axis=1)
-    found = np.full((len(distances), len(ks)), np.inf)
+    weights, found = np.minimum(weights, ks[-1]), np.full((len(distances), len(ks)), np.inf)
+    if weights.mean() > FEW_COPIES:
+        order = distances.argsort(axis=1)
+        ascending, passed = np.take_along_axis(distances, order, axis=1), weights[order].cumsum(axis=1)
+        return np.column_stack([np.where(passed >= k, ascending, np.inf).min(axis=1) for k in ks])
+    copies = np.repeat(distances, weights, axis=1)
     for place, k in reversed(list(enumerate(ks))):
         if k <= copies.shape[1]:
             copies.partition(k - 1, axis=1)

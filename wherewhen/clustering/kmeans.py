@@ -79,7 +79,7 @@ class PointCloud:
         return any(len(tree.leaves) >= count for tree in self.patches(count).values())
 
     def fit(
-        self, ks: Sequence[int], starts: int = 5, tolerance: float = 0.01, max_iterations: int = 100
+        self, ks: Sequence[int], starts: int = 5, tolerance: float = 0.025, max_iterations: int = 100
     ) -> dict[tuple[int, int], Clustering]:
         """For each (group, k), the best of several starts. Too few distinct points give fewer centres.
 

@@ -71,38 +71,41 @@ def map_neighbourhoods(
     tiles, features = len(tree.leaves), distinct.features
     record = np.dtype([("at", float, (len(features),)), ("weight", int), ("point", int), ("kth", float, (len(ks),))])
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = np.zeros(len(batch), record)
-            records["at"] = as_matrix(batch.select(features))
-            records["weight"], records["point"] = batch["weight"], batch["point"]
-            yield from _parcels([(tile, tile, records[rows]) for tile, rows in groups(tree.leaf_of(records["at"]))])
+            yield batch.append_column("tile", pa.array(tree.leaf_of(as_matrix(batch.select(features)))))
 
-    def search_home(tile: int, own: np.ndarray, received: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        own = own[own["point"].argsort()]
+    def search_home(points: pa.Table) -> Iterator[pa.RecordBatch]:
+        points, own = points.sort_by("point"), np.zeros(len(points), record)
+        own["at"], own["weight"], own["point"] = as_matrix(points.select(features)), points["weight"], points["point"]
+        tile = points["tile"][0].as_py()
         own["kth"] = _space(own).kth_distances(own["at"], ks)
         corners = np.zeros(2, record)
         corners["at"], corners["weight"] = (own["at"].min(axis=0), own["at"].max(axis=0)), own["weight"].sum()
         yield from _parcels([(tile, tile, own), (BOXES, tile, corners)])
 
     def send_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for home, _, own in _unpacked(batches):
-            visitors, hosts = _visits(tree, home, own, ks[-1], stretch)
-            trips = [(host, home, own[visitors[rows]]) for host, rows in groups(hosts)]
-            yield from _parcels([(home, home, own), *trips])
+        for batch in batches:
+            for home, _, own in _unpacked(batch):
+                visitors, hosts = _visits(tree, home, own, ks[-1], stretch)
+                trips = [(host, home, own[visitors[rows]]) for host, rows in groups(hosts)]
+                yield from _parcels([(home, home, own), *trips])
 
-    def answer_visitors(tile: int, own: np.ndarray, visitors: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def answer_visitors(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+        tile, own, visitors = _opened(parcels)
         space = _space(own)
         wanted = {home: _nearest_to_any(space, group, ks[-1], stretch) for home, group in visitors.items()}
         yield from _parcels([(tile, tile, own), *[(home, tile, own[marked]) for home, marked in wanted.items()]])
 
-    def finish(tile: int, own: np.ndarray, answers: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def finish(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
+        tile, own, answers = _opened(parcels)
         records = np.concatenate([own, *answers.values()])
         space, travelled = _space(records), np.unique(_visits(tree, tile, own, ks[-1])[0])
         records["kth"][travelled] = space.kth_distances(own["at"][travelled], ks)
         yield from describe(Neighbourhood(records, len(own), space, tiles))
 
-    searched = pin(_per_tile(distinct.points.mapInArrow(deal, PARCEL_SCHEMA), tiles, search_home, PARCEL_SCHEMA))
+    placed = distinct.points.mapInArrow(find_tiles, distinct.points.selectExpr("*", "0L AS tile").schema)
+    searched = pin(_per_tile(placed, tiles, search_home, PARCEL_SCHEMA))
     if distinct.size:
         boxes = sorted(searched.where(f"tile = {BOXES}").collect())
         low, high = np.stack([from_bytes(box.block) for box in boxes], axis=1)
@@ -139,16 +142,14 @@ def _space(records: np.ndarray) -> PointSet:
     return PointSet(records["at"].copy(), records["weight"].copy())
 
 
-def _per_tile(parcels: DataFrame, tiles: int, work: Callable, schema: str) -> DataFrame:
-    """Shuffle parcels to their tiles. Each task works on its tile's own records and those from each other sender."""
+def _per_tile(rows: DataFrame, tiles: int, work: Callable[[pa.Table], Iterator], schema: str) -> DataFrame:
+    """Shuffle rows by their `tile`, and give each tile a task of its own."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if arrived := sorted(_unpacked(batches), key=lambda parcel: parcel[1]):
-            own = np.concatenate([records for tile, sender, records in arrived if sender == tile])
-            received = {sender: records for tile, sender, records in arrived if sender != tile}
-            yield from work(arrived[0][0], own, received)
+        if arrived := list(batches):
+            yield from work(pa.Table.from_batches(arrived))
 
-    return parcels.repartitionById(tiles, parcels.tile.cast("int")).mapInArrow(run, schema)
+    return rows.repartitionById(tiles, rows.tile.cast("int")).mapInArrow(run, schema)
 
 
 def _parcels(parcels: Sequence[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -156,5 +157,12 @@ def _parcels(parcels: Sequence[tuple[int, int, np.ndarray]]) -> Iterator[pa.Reco
         yield pa.record_batch(list(zip(*filled)), names=["tile", "sender", "block"])
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
-    return ((row["tile"], row["sender"], from_bytes(row["block"])) for batch in batches for row in batch.to_pylist())
+def _unpacked(parcels: pa.RecordBatch | pa.Table) -> list[tuple[int, int, np.ndarray]]:
+    return [(parcel["tile"], parcel["sender"], from_bytes(parcel["block"])) for parcel in parcels.to_pylist()]
+
+
+def _opened(parcels: pa.Table) -> tuple[int, np.ndarray, dict[int, np.ndarray]]:
+    """One tile's number, its own records, and the records from each other sender."""
+    tile = parcels["tile"][0].as_py()
+    received = {sender: records for _, sender, records in _unpacked(parcels.sort_by("sender"))}
+    return tile, received.pop(tile), received

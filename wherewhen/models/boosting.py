@@ -8,6 +8,7 @@ Spark job instead of one per level. Leaf values always come from the current gra
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,9 @@ from wherewhen.settings import SEED
 
 FEWEST_TASK_CELLS, MOST_TASK_CELLS = 8_000, 100_000
 
+# After so many new trees their scores are stored with the cells, so that passes do not grow ever slower.
+TREES_PER_UPDATE = 16
+
 
 class BoostedTrees(NamedTuple):
     """The settings of a boosted model.
@@ -53,7 +57,8 @@ class BoostedTrees(NamedTuple):
         cells, size = pin_counted(train.groupBy(*booster.binning.columns(features), held_out).agg(*per_class))
         keys = cells.columns[: len(features) + 1]
         tasks = task_count(train.sparkSession, size, FEWEST_TASK_CELLS, MOST_TASK_CELLS)
-        with Blocks(cells.repartition(tasks, *keys).sortWithinPartitions(keys)) as blocks:
+        unscored = cells.selectExpr("*", *[f"0D AS score_{label}" for label in labels])
+        with Blocks(unscored.repartition(tasks, *keys).sortWithinPartitions(keys)) as blocks:
             return TreeEnsemble(booster.binning, booster.boost(blocks, class_sizes), boosted=True)
 
 
@@ -65,6 +70,8 @@ class _Sapling(NamedTuple):
 
 
 class _Booster(NamedTuple):
+    """A cell is a row of bins, then whether it is held out, then its incidents by class, then its scores by class."""
+
     settings: BoostedTrees
     binning: Binning
     class_weights: np.ndarray
@@ -73,11 +80,14 @@ class _Booster(NamedTuple):
         """The finished trees, of which the first is a single leaf with the log of the class shares."""
         settings, classes = self.settings, len(class_sizes)
         trees = [Tree.leaf(np.log(np.maximum(self.class_weights * class_sizes / sum(class_sizes), 1e-12)))]
-        saplings, losses = [], []
+        saplings, losses, stored = [], [], 0
         while len(trees) <= settings.max_iterations and not self.has_stalled(losses):
+            if len(trees) - stored == TREES_PER_UPDATE:
+                blocks.update(partial(self.add_scores, trees[stored:]))
+                stored = len(trees)
             ripe = saplings.pop(0).tree if len(saplings) == settings.depth else None
             saplings.append(_Sapling(Tree.leaf(np.zeros(classes)), np.zeros(1, int)))
-            sums = blocks.sum(lambda cells, state=(trees, ripe, saplings): self.measure(cells, *state))
+            sums = blocks.sum(partial(self.measure, trees[stored:], ripe, saplings))
             (loss, weight), leaf_sums, *histograms = _unflatten(sums, self.shapes(ripe, saplings))
 
             saplings = [self.deepen(sapling, histogram) for sapling, histogram in zip(saplings, histograms)]
@@ -102,11 +112,18 @@ class _Booster(NamedTuple):
         histograms = [(len(sapling.open_nodes), self.binning.slots, classes + 2) for sapling in saplings]
         return [(2,), (len(ripe.left) if ripe else 0, 2 * classes), *histograms]
 
-    def measure(self, cells: np.ndarray, trees: list[Tree], ripe: Tree | None, saplings: list[_Sapling]) -> np.ndarray:
+    def add_scores(self, trees: list[Tree], cells: np.ndarray) -> np.ndarray:
+        """The cells with the scores of more trees."""
+        scored = cells.copy()
+        scored[:, -len(self.class_weights) :] += summed_leaves(trees, cells[:, : len(self.binning.edges)].astype(int))
+        return scored
+
+    def measure(self, trees: list[Tree], ripe: Tree | None, saplings: list[_Sapling], cells: np.ndarray) -> np.ndarray:
         """One block's held-out loss, its sums for the ripe tree's leaves, and its histogram for each sapling."""
         features = len(self.binning.edges)
-        bins, held_out, counts = cells[:, :features].copy(), cells[:, features] == 1, cells[:, features + 1 :]
-        observed, probability = counts * self.class_weights, softmax(summed_leaves(trees, bins))
+        bins, held_out = cells[:, :features].astype(int), cells[:, features] == 1
+        counts, scores = np.hsplit(self.add_scores(trees, cells)[:, features + 1 :], 2)
+        observed, probability = counts * self.class_weights, softmax(scores)
         loss = -(observed[held_out] * np.log(np.maximum(probability[held_out], 1e-15))).sum()
         parts = [np.array([loss, observed[held_out].sum()])]
 

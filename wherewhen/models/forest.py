@@ -8,6 +8,7 @@ times slower on four features.
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,8 @@ from wherewhen.settings import SEED
 # The cells are partitioned by the number of rows alone, so that the bootstrap is the same on any cluster.
 ROWS_PER_PARTITION, MOST_PARTITIONS = 25_000, 32
 
-NODES_PER_PASS = 512
+# The most histogram entries that one pass sums up.
+ENTRIES_PER_PASS = 1_000_000
 
 BRANCH_SCHEMA = "tree int, node int, feature binary, threshold binary, left binary, value binary"
 
@@ -68,9 +70,10 @@ class _Grower(NamedTuple):
         if size <= most_cells or blocks.sum(len) <= most_cells:
             return roots
         small, large, random = {}, list(roots.items()), np.random.default_rng(self.forest.seed)
+        per_pass = max(1, ENTRIES_PER_PASS // (self.binning.slots * (self.classes + 2)))
         while large:
-            batch, large = dict(large[:NODES_PER_PASS]), large[NODES_PER_PASS:]
-            histograms = blocks.sum(lambda cells, nodes=tuple(batch): self.measure_nodes(cells, trees, nodes))
+            batch, large = dict(large[:per_pass]), large[per_pass:]
+            histograms = blocks.sum(partial(self.measure_nodes, trees, list(batch)))
             for ((number, node), depth), histogram in zip(batch.items(), histograms):
                 children, splits = self.split(trees[number], np.array([node]), histogram[None], random)
                 for child, cells in zip(children.tolist(), splits.sides[:, -1]):
@@ -116,7 +119,7 @@ class _Grower(NamedTuple):
         drawn[:, -1] = counts[counts > 0]
         return drawn
 
-    def measure_nodes(self, cells: np.ndarray, trees: list[Tree], nodes: Sequence[tuple[int, int]]) -> np.ndarray:
+    def measure_nodes(self, trees: list[Tree], nodes: Sequence[tuple[int, int]], cells: np.ndarray) -> np.ndarray:
         """One block's part of the histograms of these (tree, node) pairs."""
         histograms = {}
         for number in {number for number, _ in nodes}:

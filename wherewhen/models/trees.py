@@ -177,10 +177,7 @@ class TreeEnsemble(NamedTuple):
 
 def summed_leaves(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
     """For each row, the sum of its leaves' values."""
-    total = np.zeros((len(bins), trees[0].value.shape[1]))
-    for tree in trees:
-        total += tree.value.take(tree.leaves(bins), axis=0)
-    return total
+    return sum(tree.value.take(tree.leaves(bins), axis=0) for tree in trees)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from wherewhen.runtime import pin
+
 BLOCK_SCHEMA = StructType([StructField("block", BinaryType())])
 
 # The most partial sums that are added up in one place.
@@ -58,6 +60,12 @@ class Blocks:
     def __exit__(self, *error: object) -> None:
         self.frame.unpersist()
 
+    def update(self, change: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Replace each block by its `change`. The new blocks are pinned, so lineage does not pile up."""
+        changed = self.frame.mapInArrow(lambda batches: map(_block, map(change, arrays_in(batches))), BLOCK_SCHEMA)
+        outdated, self.frame = self.frame, pin(changed).persist()
+        outdated.unpersist()
+
     def sum(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of `measure` over all blocks, in one Spark job. Many partitions are added up in a tree."""
         partials, partitions = self.frame.mapInArrow(_adding(measure), BLOCK_SCHEMA), self._partitions

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wherewhen.operators import distributions, quality, views
+from wherewhen.operators.classes import drop_rare_classes
 from wherewhen.operators.cleaning import CLEAN_COLUMNS
 from wherewhen.plans import exploration
 from wherewhen.queries.inputs import clean_rows, incidents_path, output_folder
+from wherewhen.runtime import pin
 from wherewhen.sources.clean_store import load_clean
 
 
@@ -90,7 +92,9 @@ def hourly_signature_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_encoding_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric encodings of each hour that occurs in the training rows."""
-    return views.with_hour_features(supervised_view(spark, data_dir).select("hour").distinct()).drop("period")
+    counts = pin(views.exact_view(clean_rows(spark, data_dir)).groupBy("category", "hour").count())
+    hours = drop_rare_classes(counts, views.MIN_CLASS_ROWS, weight="count").select("hour").distinct()
+    return views.with_hour_features(hours).drop("period")
 
 
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -104,7 +104,7 @@ FILL_ERROR = f"""
         FROM loans
         WHERE least(lat, own_lat) >= -24.1 AND greatest(lat, own_lat) <= -23.3
             AND least(lon, own_lon) >= -46.9 AND greatest(lon, own_lon) <= -46.3)
-    GROUP BY source"""
+    WHERE metres IS NOT NULL GROUP BY source"""
 
 PREPARATION_FUNNEL = f"""
     WITH {_STEPS}, {rules.views_of("filled")}

@@ -69,7 +69,7 @@ def require_destination(spark: SparkSession, folder: str) -> None:
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer whose output takes the place of an earlier table at `folder`, and of nothing else."""
     require_replaceable(rows.sparkSession, folder)
-    return rows.write.mode("overwrite")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_json(spark: SparkSession, file: str, document: Any) -> None:
