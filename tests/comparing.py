@@ -1,14 +1,30 @@
 """Comparing query results with what DuckDB makes of the same tables."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from wherewhen.queries.incidents_sql import EXPLORATORY_VIEW
+from wherewhen.settings import FEATURES
+
 TABLES = ("incidents", "reports_old", "reports_new", "menu_requests", "scenarios", "trial_centres")
 
 
+@contextmanager
+def running(spark, queries, data_dir):
+    """A future Arrow table for each query. The tables are small, so running several at once saves most of the wait."""
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for table in TABLES:
@@ -17,6 +33,22 @@ def run_sql(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
+class ScaledView(NamedTuple):
+    view: pd.DataFrame
+    points: np.ndarray
+    trials: dict[int, np.ndarray]
+
+
+def scaled_view(data_dir):
+    """The exploratory view by `row_id`, its standardised points and each k's trial centres, all made without Spark."""
+    view = run_sql(EXPLORATORY_VIEW, data_dir).sort_by("row_id").to_pandas()
+    raw = view[list(FEATURES)].to_numpy()
+    statement = "SELECT k, latitude, longitude, sin(pi() * hora / 12), cos(pi() * hora / 12) FROM trial_centres"
+    guesses = run_sql(f"{statement} ORDER BY centre_id", data_dir).to_pandas().to_numpy()
+    points, centres = ((each - raw.mean(axis=0)) / raw.std(axis=0) for each in (raw, guesses[:, 1:]))
+    return ScaledView(view, points, {k: centres[guesses[:, 0] == k] for k in range(2, 11)})
+
+
 def assert_same_table(actual, expected):
     """Equal columns, types and rows, in any order. Floating-point values may differ in the ninth digit."""
     assert actual.column_names == expected.column_names

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.making import odd_tables, write_folder
 from wherewhen.runtime import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -32,3 +33,8 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("awkward"), odd_tables())

@@ -19,7 +19,7 @@ ODD_CELLS = {
     + ["2017-10-15", "2021-02-30", "1677-12-31", "2262-01-01", "04/05/2019", "2019-05-04\n", "", None],
     "hora_ocorrencia_bo": [f"{hour:02d}:30:00" for hour in range(24)]
     + ["7:5:0", "19:00", "24:00:00", "19.05.07", "19:05:07.999", "19:60:00", " 19:05:07", "NUL,L", "", None, None],
-    "descr_periodo": ["À tarde", "Pela manh�", " A_noite.", "DE MADRUGADA", "Em hora incerta", "noite", "", None],
+    "descr_periodo": ["À tarde", "Pela manh\ufffd", " A_noite.", "DE MADRUGADA", "Em hora incerta", "noite", "", None],
     "bairro": ["Sé", "SE", "Sé", "Vila  Nova", " Vila Nova", "NUL,L", "NAN", "", None],
     "logradouro": ["Avenida Maior"] * 4 + ["Rua 1º de Maio, 12", "RUA 1O DE MAIO", "Rua C Jr., 9", ",7", "NUL,L", None],
     "numero_logradouro": ["12", "12.0", "23.7", "-1.5", "1e3", "1e30", "S/N", "12A", "99999999999", ""],

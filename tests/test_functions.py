@@ -23,7 +23,7 @@ CASES = {
     ),
     "unify_dashes": (
         text.unify_dashes, "string",
-        {"A – B": "A - B", "\tA\xa0 ‒—−� B\n": "A ---- B", "ação": "ação", " ": "", None: None},
+        {"A – B": "A - B", "\tA\xa0 \u2012\u2014\u2212\ufffd B\n": "A ---- B", "ação": "ação", " ": "", None: None},
     ),
     "parse_decimal": (
         numbers.parse_decimal, "string",
@@ -53,8 +53,9 @@ CASES = {
     ),
     "reported_period": (
         clock.reported_period, "string",
-        {"Pela manh�": "manha", "Pela manhÃ£": "manha", " À\xa0tarde.": "tarde", "ª_noite (aprox.)": "noite"}
-        | {"de madrugada": "madrugada", "Em hora incerta": "indeterminado", "noite": None, "� noite": None, None: None},
+        {"Pela manh\ufffd": "manha", "Pela manhÃ£": "manha", " À\xa0tarde.": "tarde", "ª_noite (aprox.)": "noite"}
+        | {"de madrugada": "madrugada", "Em hora incerta": "indeterminado"}
+        | dict.fromkeys(["noite", "\ufffd noite", None]),
     ),
     "period_of": (
         clock.period_of, "int",

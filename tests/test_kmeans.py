@@ -4,27 +4,20 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.comparing import run_sql
+from tests.comparing import scaled_view
 from tests.making import column, point_table, uneven_points
 from wherewhen.clustering.kmeans import PointCloud, assign
 from wherewhen.clustering.profile import cluster_profile
 from wherewhen.clustering.validity import Silhouette, best_k, silhouettes, validity_scores
 from wherewhen.operators.blocks import FAN_IN, Blocks
 from wherewhen.plans.clustering import sweep_k, write_profile
-from wherewhen.queries import clusters, incidents_sql
+from wherewhen.queries import clusters
 from wherewhen.runtime import local_table
-from wherewhen.settings import FEATURES
 
 
 @pytest.fixture(scope="module")
 def sample(medium_dir):
-    """The exploratory view, its standardised points, and the trial centres of each k, all made without Spark."""
-    view = run_sql(incidents_sql.EXPLORATORY_VIEW, medium_dir).sort_by("row_id").to_pandas()
-    raw = view[list(FEATURES)].to_numpy()
-    statement = "SELECT k, latitude, longitude, sin(pi() * hora / 12), cos(pi() * hora / 12) FROM trial_centres"
-    guesses = run_sql(f"{statement} ORDER BY centre_id", medium_dir).to_pandas().to_numpy()
-    points, centres = ((each - raw.mean(axis=0)) / raw.std(axis=0) for each in (raw, guesses[:, 1:]))
-    return view, points, {k: centres[guesses[:, 0] == k] for k in range(2, 11)}
+    return scaled_view(medium_dir)
 
 
 def nearest_to_own_mean(points, labels):

@@ -1,11 +1,8 @@
 """Every query that SQL can state, against DuckDB: on the sample tables, and on awkward made-up ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.comparing import assert_same_table, run_sql
-from tests.making import odd_tables, write_folder
+from tests.comparing import assert_same_table, run_sql, running
 from wherewhen.queries import (
     classifiers,
     clusters,
@@ -89,19 +86,17 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def data_dir(request, small_dir, tmp_path_factory):
-    return small_dir if request.param == "sample" else write_folder(tmp_path_factory.mktemp("awkward"), odd_tables())
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
-    """The queries are small, so running several at once saves most of the waiting."""
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in STATEMENTS}
-    pool.shutdown(cancel_futures=True)
+    with running(spark, STATEMENTS, data_dir) as started:
+        yield started
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_sql(query, data_dir, results):
     assert_same_table(results[query].result(), run_sql(STATEMENTS[query], data_dir))

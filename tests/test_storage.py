@@ -17,7 +17,7 @@ from wherewhen.sources.csv_files import read_prepared_csv, write_csv
 @pytest.mark.parametrize("name", ["table.csv", "table.csv.bz2"])
 def test_any_text_survives_csv(spark, tmp_path, name):
     # Made up for the test: every mix of the characters that trouble CSV.
-    random, pieces = Random(3), [*',"\\\n\r\t #\'a0é', '""', "\r\n", "﻿", "\U0001f6b2", " "]
+    random, pieces = Random(3), [*',"\\\n\r\t #\'a0é', '""', "\r\n", "\ufeff", "\U0001f6b2", " "]
     texts = ["".join(random.choices(pieces, k=random.randint(1, 6))) for _ in range(3000)] + ["NAN", "x" * 50_000]
     rows = [(i, text, random.choice(texts)) for i, text in enumerate(texts)]
     blanks = [(-i, word, None) for i, word in enumerate(MISSING_WORDS, 1)]
@@ -85,7 +85,7 @@ def test_the_store_is_reused_until_the_source_is_newer(spark, source, store):
 @pytest.mark.parametrize("damage", [lambda content: content[:100], lambda content: bytes(len(content))])
 def test_a_damaged_store_is_rebuilt(spark, source, store, damage):
     load_clean(spark, source, str(store))
-    (part,) = store.glob("rows/part-*")
+    part = max(store.glob("rows/part-*"))
     part.write_bytes(damage(part.read_bytes()))
     rows, reused = load_clean(spark, source, str(store))
     assert not reused and rows.count() == 60

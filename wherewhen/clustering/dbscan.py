@@ -7,10 +7,10 @@ A cell's diagonal is just under `eps`, so its points are all neighbours (Gan and
 - one point of each cell reveals most edges of that graph. Only cells that are in reach of each other
   and still in different components are looked at more closely.
 
-The denser the data, the less of it is ever compared. Several settings share every step.
+The distinct points are only scanned. What is shuffled are cells and the points of thin cells, so
+the denser the data, the less of it is ever compared. Several settings share every step.
 """
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.clustering.components import connected_components
-from wherewhen.clustering.distinct import DistinctPoints
-from wherewhen.functions.basics import constant, sql_double
+from wherewhen.clustering.distinct import NOISE, DistinctPoints
+from wherewhen.clustering.grid import BOX, POINT, CellGrid
+from wherewhen.functions.basics import constant
 from wherewhen.operators.ordering import POSITION, number_rows
 from wherewhen.runtime import Counted, local_table, pin, pin_counted
 
-NOISE = -1
-
 # A closer look cuts a box into this many parts along each axis, or into single points if it has few enough.
 ZOOM, FEW_POINTS = 4, 64
 
@@ -43,14 +42,14 @@ def dbscan(distinct: DistinctPoints, eps: float = 0.3, min_samples: int = 10) ->
     Clusters are numbered from 0 by their lowest core `row_id`. A point that is not core joins the
     lowest cluster with a core point in reach, or is noise.
     """
-    grid = _Grid(distinct, [Setting(eps, min_samples)])
-    core, others = grid.split_cores()
-    cells = grid.clustered_cells(core)
+    grid = CellGrid(distinct.features)
+    core, others = _split_cores(grid, distinct.points, [Setting(eps, min_samples)])
+    cells = _clustered_cells(grid, core)
     numbers = number_rows(cells.rows.groupBy("component").agg(F.min("first").alias("lowest")), "lowest")
-    cells = pin_counted(cells.rows.join(numbers.lookup(), "component").withColumnRenamed(POSITION, "cluster"))
-    near = grid.neighbours(others.rows, cells, core, "setting", "other.cluster")
+    cells = cells.with_rows(pin(cells.rows.join(numbers.lookup(), "component").withColumnRenamed(POSITION, "cluster")))
+    near = grid.points_in_reach(others.rows, core, cells, "setting", "cluster")
     border = near.groupBy("point").agg(F.expr("min(cluster) AS joins"))
-    others = others._replace(rows=pin(others.rows.join(border, "point", "left").fillna(NOISE, "joins")))
+    others = others.with_rows(pin(others.rows.join(border, "point", "left").fillna(NOISE, "joins")))
 
     placed = grid.with_cell(distinct.rows.withColumn("eps", F.lit(float(eps))))
     placed = placed.join(cells.lookup().selectExpr("cell", "cluster AS of_cell"), "cell", "left")
@@ -60,10 +59,10 @@ def dbscan(distinct: DistinctPoints, eps: float = 0.3, min_samples: int = 10) ->
 
 def dbscan_sweep(distinct: DistinctPoints, settings: Sequence[Setting]) -> DataFrame:
     """For each `setting`, numbered from 1, the clusters, core points and noise that DBSCAN finds."""
-    grid = _Grid(distinct, settings)
-    core, others = grid.split_cores()
-    cells = grid.clustered_cells(core)
-    border = grid.neighbours(others.rows, cells, core, "setting").select("setting", "point").distinct()
+    grid = CellGrid(distinct.features)
+    core, others = _split_cores(grid, distinct.points, settings)
+    cells = _clustered_cells(grid, core)
+    border = grid.points_in_reach(others.rows, core, cells, "setting").select("setting", "point").distinct()
     outside = others.rows.join(border.withColumn("is_border", F.lit(True)), ["setting", "point"], "left")
     outside = outside.selectExpr("setting", "weight", "0 AS root", "0 AS core", "IF(is_border, 0, weight) AS noise")
     inside = cells.rows.selectExpr("setting", "weight", "int(node = component) AS root", "weight AS core", "0 AS noise")
@@ -73,130 +72,86 @@ def dbscan_sweep(distinct: DistinctPoints, settings: Sequence[Setting]) -> DataF
         F.expr("sum(noise) AS n_noise"),
         F.expr("bround(100 * sum(noise) / sum(weight), 1) AS noise_pct"),
     )
-    return F.broadcast(grid.settings).join(totals, "setting")
+    return _with_settings(totals, settings, on="setting").select("setting", *Setting._fields, *totals.columns[1:])
 
 
-class _Grid:
-    """The steps of DBSCAN. A box has `low_*` and `high_*` corners, and one of its points as the features.
+def _split_cores(grid: CellGrid, points: DataFrame, settings: Sequence[Setting]) -> tuple[DataFrame, Counted]:
+    """For each `setting`, the core points with their `cell`, and the others.
 
-    The points are only scanned. What is shuffled and pinned are cells, and the points of thin cells.
+    The cells that are wholly, and those that are partly, in a point's reach bound its neighbours
+    from both sides. They are counted one by one only if a threshold lies between the bounds.
     """
-
-    def __init__(self, distinct: DistinctPoints, settings: Sequence[Setting]):
-        if any(eps <= 0 or min_samples < 1 for eps, min_samples in settings):
-            raise ValueError("eps and min_samples must be positive")
-        numbered = [(number, *setting) for number, setting in enumerate(settings, 1)]
-        self.settings = local_table(distinct.points.sparkSession, numbered, "setting int, eps double, min_samples int")
-        self.thresholds = sorted({each.min_samples for each in settings})
-        self.features = distinct.features
-        self.side = f"(eps * {sql_double((1 - 1e-9) / math.sqrt(len(self.features)))})"
-        # Cells find each other through blocks that are about twice `eps` wide.
-        self.block_cells = math.ceil(2 * math.sqrt(len(self.features)))
-        radii = F.explode(constant(sorted({float(each.eps) for each in settings}), "array<double>"))
-        self.points = self.with_cell(distinct.points.withColumn("eps", radii))
-
-    def split_cores(self) -> tuple[DataFrame, Counted]:
-        """For each `setting`, the core points and the others.
-
-        The boxes that are wholly or partly in a point's reach bound its neighbours from both sides.
-        They are counted one by one only if a threshold lies between the bounds.
-        """
-        cells = pin_counted(self.boxes(self.points, "eps", "cell"))
-        thin = cells.lookup().where(f"weight < {self.thresholds[-1]}")
-        near = self.boxes_in_reach(self.points.join(thin, ["eps", "cell"], "left_semi"), "{0}", "{0}", cells, "eps")
-        wholly = self.within("greatest({0} - other.low_{0}, other.high_{0} - {0})")
-        bounded = near.groupBy("eps", "point", "weight", *self.features).agg(
-            F.expr(f"sum(IF({wholly}, other.weight, 0)) AS surely"), F.expr("sum(other.weight) AS possibly")
+    if any(eps <= 0 or min_samples < 1 for eps, min_samples in settings):
+        raise ValueError("eps and min_samples must be positive")
+    radii, thresholds = (sorted(set(values)) for values in zip(*settings))
+    points = grid.with_cell(points.withColumn("eps", F.explode(constant(radii, "array<double>"))))
+    cells = pin_counted(grid.boxes(points, "eps", "cell"))
+
+    in_thin_cells = points.join(cells.lookup().where(f"weight < {thresholds[-1]}"), ["eps", "cell"], "left_semi")
+    near = grid.cells_in_reach(in_thin_cells, POINT, cells, "eps")
+    bounded = near.groupBy("eps", "point", "weight", *grid.features).agg(
+        F.expr(f"sum(IF({grid.wholly_in_reach(POINT, BOX.inside('other'))}, other.weight, 0)) AS surely"),
+        F.expr("sum(other.weight) AS possibly"),
+    )
+    bounded = pin(bounded.where(f"surely < {thresholds[-1]}"))
+    unsure = bounded.where(" OR ".join(f"{least} BETWEEN surely + 1 AND possibly" for least in thresholds))
+    counts = grid.points_in_reach(unsure, points, cells, "eps").groupBy("eps", "point").sum("copies")
+    counted = bounded.join(counts.toDF("eps", "point", "exactly"), ["eps", "point"], "left")
+
+    others = _with_settings(counted, settings, on="eps").where("coalesce(exactly, surely) < min_samples")
+    others = pin_counted(others.select("setting", "eps", "point", "weight", *grid.features))
+    return _with_settings(points, settings, on="eps").join(others.lookup(), ["setting", "point"], "left_anti"), others
+
+
+def _clustered_cells(grid: CellGrid, core: DataFrame) -> Counted:
+    """The boxes of the core points' cells, each a `node` in a `component`."""
+    cells = pin_counted(grid.boxes(core, "setting", "eps", "cell").withColumn("node", F.monotonically_increasing_id()))
+    near = grid.cells_in_reach(cells.rows, BOX, cells, "setting").where("node < other.node")
+    linked = grid.wholly_in_reach(POINT, POINT.inside("other"))
+    pairs = pin(near.selectExpr("eps", "node AS a", "other.node AS b", f"{linked} AS linked"))
+    components = connected_components(pairs.where("linked").select("a", "b"))
+
+    unsure = _with_component(pairs.where("NOT linked"), "a", "ours", components)
+    unsure = _with_component(unsure, "b", "theirs", components).where("ours != theirs")
+    unsure = pin_counted(unsure.selectExpr("eps", "ours", "theirs", "array(a) AS a", "array(b) AS b"))
+    if unsure.size:
+        boxes = cells.lookup().selectExpr("setting", "cell", "array(node) AS box", "size")
+        links = _look_closer(grid, unsure, core.join(boxes, ["setting", "cell"]))
+        components = connected_components(components.rows.union(links))
+    return cells.with_rows(_with_component(cells.rows, "node", "component", components))
+
+
+def _look_closer(grid: CellGrid, pairs: Counted, points: DataFrame) -> DataFrame:
+    """The components `ours` and `theirs` whose boxes `a` and `b` hold two points in reach of each other.
+
+    Each point names its `box` and that box's `size`. Boxes are cut ever finer. Parts out of reach
+    are dropped, and two components are done at their first link.
+    """
+    links = []
+    while pairs.size:
+        part = f"array(box[0]) || IF(size <= {FEW_POINTS}, array(point), {grid.cell(ZOOM ** (len(links) + 1))})"
+        points = points.join(pairs.lookup().selectExpr("explode(array(a, b)) AS box"), "box", "left_semi")
+        points = pin(points.selectExpr("eps", "point", "weight", *grid.features, "box AS parent", f"{part} AS box"))
+        parts = grid.boxes(points, "parent", "box")
+        near = (
+            pairs.rows.join(parts.selectExpr("parent AS a", "struct(*) AS one"), "a")
+            .join(parts.selectExpr("parent AS b", "struct(*) AS other"), "b")
+            .where(grid.partly_in_reach(BOX.inside("one"), BOX.inside("other")))
         )
-        bounded = pin(bounded.where(f"surely < {self.thresholds[-1]}"))
-        unsure = bounded.where(" OR ".join(f"{least} BETWEEN surely + 1 AND possibly" for least in self.thresholds))
-        counts = self.neighbours(unsure, cells, self.points, "eps").groupBy("eps", "point").sum("copies")
-        counted = bounded.join(counts.toDF("eps", "point", "exactly"), ["eps", "point"], "left")
-
-        others = counted.join(F.broadcast(self.settings), "eps").where("coalesce(exactly, surely) < min_samples")
-        others = pin_counted(others.select("setting", "eps", "point", "weight", *self.features))
-        points = self.points.join(F.broadcast(self.settings), "eps")
-        return points.join(others.lookup(), ["setting", "point"], "left_anti"), others
-
-    def clustered_cells(self, core: DataFrame) -> Counted:
-        """The boxes of the core points' cells, each a `node` in a `component`."""
-        boxes = self.boxes(core, "setting", "eps", "cell")
-        cells = pin_counted(boxes.withColumn("node", F.monotonically_increasing_id()))
-        near = self.boxes_in_reach(cells.rows, "low_{0}", "high_{0}", cells, "setting")
-        linked = self.within("{0} - other.{0}")
-        pairs = pin(near.where("node < other.node").selectExpr("eps", "node a", "other.node b", f"{linked} AS linked"))
-        plain = connected_components(pairs.where("linked").select("a", "b"))
-
-        unsure = _with_component(_with_component(pairs.where("NOT linked"), "a", "ours", plain), "b", "theirs", plain)
-        unsure = unsure.where("ours != theirs").selectExpr("eps", "ours", "theirs", "array(a) AS a", "array(b) AS b")
-        names = cells.lookup().selectExpr("setting", "cell", "array(node) AS box", "size")
-        links = self.look_closer(pin_counted(unsure), core.join(names, ["setting", "cell"]))
-        whole = connected_components(reduce(DataFrame.union, links, plain.rows)) if links else plain
-        return cells._replace(rows=_with_component(cells.rows, "node", "component", whole))
-
-    def look_closer(self, pairs: Counted, points: DataFrame) -> list[DataFrame]:
-        """The components `ours` and `theirs` whose boxes `a` and `b` hold two points in reach of each other.
-
-        Boxes are cut ever finer. Parts out of reach are dropped, and two components are done at their first link.
-        """
-        links = []
-        while pairs.size:
-            finer = self.cell(f"({self.side} / {sql_double(ZOOM ** (len(links) + 1))})")
-            part = f"array(box[0]) || IF(size <= {FEW_POINTS}, array(point), {finer})"
-            points = points.join(pairs.lookup().selectExpr("explode(array(a, b)) AS box"), "box", "left_semi")
-            points = pin(points.selectExpr("eps", "point", "weight", *self.features, "box AS parent", f"{part} AS box"))
-            parts = self.boxes(points, "parent", "box")
-            near = (
-                pairs.rows.join(parts.selectExpr("parent AS a", "struct(*) AS one"), "a")
-                .join(parts.selectExpr("parent AS b", "struct(*) AS other"), "b")
-                .where(self.within("greatest(0, one.low_{0} - other.high_{0}, other.low_{0} - one.high_{0})"))
-            )
-            linked = self.within("one.{0} - other.{0}")
-            near = pin(near.selectExpr("eps", "ours", "theirs", "one.box a", "other.box b", f"{linked} AS linked"))
-            links.append(near.where("linked").select("ours", "theirs").distinct())
-            pairs = pin_counted(near.join(links[-1], ["ours", "theirs"], "left_anti").drop("linked"))
-            points = points.join(parts.select("box", "size"), "box")
-        return links
-
-    def neighbours(self, probes: DataFrame, cells: Counted, points: DataFrame, scope: str, *kept: str) -> DataFrame:
-        """Each probe's `point` once for every one of `points` in its reach, with the latter's `copies`."""
-        near = self.boxes_in_reach(probes, "{0}", "{0}", cells, scope)
-        near = pin_counted(near.selectExpr(*{scope, "eps"}, "point", *self.features, "other.cell", *kept))
-        candidates = points.selectExpr(scope, "cell", "weight AS copies", *self.each("{0} AS their_{0}"))
-        return candidates.join(near.lookup(), [scope, "cell"]).where(self.within("{0} - their_{0}"))
-
-    def boxes_in_reach(self, probes: DataFrame, low: str, high: str, cells: Counted, scope: str) -> DataFrame:
-        """Pair each probe, which spans `low` to `high`, with the cells in its reach as the struct `other`."""
-        blocks = self.each("block_{0}")
-        first = self.each(f"floor(floor(({low} - eps * 1.000001D) / {self.side}) / {self.block_cells})")
-        last = self.each(f"floor(floor(({high} + eps * 1.000001D) / {self.side}) / {self.block_cells})")
-        for block, start, stop in zip(blocks, first, last):
-            probes = probes.selectExpr("*", f"explode(sequence({start}, {stop})) AS {block}")
-        homes = [f"floor(cell[{axis}] / {self.block_cells}) AS {block}" for axis, block in enumerate(blocks)]
-        pairs = probes.join(cells.lookup().selectExpr(scope, *homes, "struct(*) AS other"), [scope, *blocks])
-        gap = f"greatest(0, {low} - other.high_{{0}}, other.low_{{0}} - {high})"
-        return pairs.where(self.within(gap)).drop(*blocks)
-
-    def boxes(self, points: DataFrame, *keys: str) -> DataFrame:
-        """Per group of points: their `size`, `weight`, lowest id as `first`, that point, and their bounding box."""
-        measures = ["count(*) AS size", "sum(weight) AS weight", "min(point) AS first"]
-        for template in ("min_by({0}, point) AS {0}", "min({0}) AS low_{0}", "max({0}) AS high_{0}"):
-            measures += self.each(template)
-        return points.groupBy(*keys).agg(*map(F.expr, measures))
-
-    def with_cell(self, points: DataFrame) -> DataFrame:
-        return points.withColumn("cell", F.expr(self.cell(self.side)))
-
-    def cell(self, side: str) -> str:
-        return "array({})".format(", ".join(self.each(f"floor({{0}} / {side})")))
-
-    def within(self, difference: str) -> str:
-        return "sqrt({}) <= eps".format(" + ".join(self.each(f"pow({difference}, 2)")))
-
-    def each(self, template: str) -> list[str]:
-        """A piece of SQL for every feature, whose name takes the place of `{0}`."""
-        return [template.format(name) for name in self.features]
+        linked = grid.wholly_in_reach(POINT.inside("one"), POINT.inside("other"))
+        near = pin(near.selectExpr("eps", "ours", "theirs", "one.box AS a", "other.box AS b", f"{linked} AS linked"))
+        links.append(near.where("linked").select("ours", "theirs").distinct())
+        pairs = pin_counted(near.join(links[-1], ["ours", "theirs"], "left_anti").drop("linked"))
+        points = points.join(parts.select("box", "size"), "box")
+    return reduce(DataFrame.union, links)
+
+
+def _with_settings(rows: DataFrame, settings: Sequence[Setting], on: str) -> DataFrame:
+    numbered = [(number, *setting) for number, setting in enumerate(settings, 1)]
+    table = local_table(rows.sparkSession, numbered, "setting int, eps double, min_samples int")
+    return rows.join(F.broadcast(table), on)
 
 
 def _with_component(rows: DataFrame, node: str, name: str, components: Counted) -> DataFrame:
+    """Add the component of the column `node` under `name`."""
     return rows.join(components.lookup().toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))

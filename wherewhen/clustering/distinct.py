@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from wherewhen.runtime import BROADCAST_VALUES, pin, pin_counted, require_columns, task_count
 
+# The cluster of a point that is in none.
+NOISE = -1
+
 FEWEST_TASK_POINTS = 2_000
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.clustering.basins import STRETCH, bridges, find_basins
-from wherewhen.clustering.distinct import DistinctPoints
-from wherewhen.clustering.hierarchy import NOISE, Hierarchy
+from wherewhen.clustering.distinct import NOISE, DistinctPoints
+from wherewhen.clustering.hierarchy import Hierarchy
 from wherewhen.clustering.kdtree import groups
 from wherewhen.clustering.neighbours import MOST_TILE_POINTS, MOST_TILES, Neighbourhood, map_neighbourhoods
 from wherewhen.operators.blocks import as_matrix

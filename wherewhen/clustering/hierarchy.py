@@ -6,7 +6,7 @@ from itertools import groupby
 
 import numpy as np
 
-NOISE = -1
+from wherewhen.clustering.distinct import NOISE
 
 
 class Hierarchy:

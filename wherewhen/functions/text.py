@@ -4,7 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Figure dash, en dash, em dash, minus sign, and what a broken encoding leaves of a dash.
-DASHES = "‒–—−�"
+DASHES = "\u2012\u2013\u2014\u2212\ufffd"
+
+# Words of printable ASCII between single spaces. Most cells are like that, and testing is cheaper than replacing.
+ALREADY_TIDY = r"^[!-~]++(?: [!-~]++)*+\z"
 
 # A house number starts at a comma that directly follows one of these characters.
 HOUSE_NUMBER = r"(?s)(?<=[A-Z0-9\-_ ]),.*"
@@ -32,4 +35,5 @@ def strip_house_number(street: Column) -> Column:
 
 def unify_dashes(text: Column) -> Column:
     """Make every dash a hyphen and every run of white space one space, then trim."""
-    return F.trim(F.regexp_replace(F.regexp_replace(text, f"[{DASHES}]", "-"), r"(?U)\s+", " "))
+    tidied = F.trim(F.regexp_replace(F.regexp_replace(text, f"[{DASHES}]", "-"), r"(?U)\s+", " "))
+    return F.when(text.rlike(ALREADY_TIDY), text).otherwise(tidied)

@@ -10,7 +10,6 @@ from wherewhen.functions.clock import normalize_clock, period_midpoint, period_o
 from wherewhen.functions.geo import in_box, metres_between
 from wherewhen.functions.numbers import parse_decimal
 from wherewhen.functions.text import fold_upper, unify_dashes
-from wherewhen.operators.cleaning import clean
 from wherewhen.operators.fill import COORDINATES, DISTRICT, STREET, fill_coordinates, forward_fill
 from wherewhen.operators.ordering import POSITION, number_rows
 from wherewhen.operators.preparation import select_city, standardize
@@ -35,7 +34,7 @@ FUNNEL_STEPS = {
     "n_after_street": "latitude_source IN ('own', 'street') AND longitude_source IN ('own', 'street')",
     "n_prepared": "latitude IS NOT NULL AND longitude IS NOT NULL",
     "n_geo_valid": "geo_valid",
-    "n_exact": "geo_valid AND has_exact_hour",
+    "n_exact": "geo_valid AND hora_ocorrencia_bo IS NOT NULL",
 }
 
 # About one cell of a heat map, and one cell of a count-based model, in metres.
@@ -72,14 +71,15 @@ def class_spellings(reports: DataFrame) -> DataFrame:
     return cleaned.selectExpr("spelling", "category", "count AS n", share)
 
 
-def preparation_funnel(reports: DataFrame, order: Sequence[str], by: Sequence[str], code: int = CITY_CODE) -> DataFrame:
+def preparation_funnel(
+    reports: DataFrame, order: Sequence[str], by: Sequence[str], code: int = CITY_CODE, city: Box = CITY_BOX
+) -> DataFrame:
     """Per group of published reports, the rows that each step of the preparation keeps or rescues."""
     keep = list(dict.fromkeys([*order, *by]))
-    city = standardize(select_city(reports, keep, code))
-    used = city.selectExpr(*keep, "hora_ocorrencia_bo", "bairro", "logradouro", "latitude", "longitude")
-    filled = fill_coordinates(number_rows(used, *order))
-    unused = [f"string(NULL) AS {name}" for name in city.columns if name not in used.columns]
-    typed = clean(filled.selectExpr("*", *unused))
+    used = select_city(reports, keep, code).selectExpr(*keep, "hora_ocorrencia_bo", STREET, DISTRICT, *COORDINATES)
+    filled = fill_coordinates(number_rows(standardize(used), *order))
+    parsed = filled.withColumns({"lat": parse_decimal(F.col("latitude")), "lon": parse_decimal(F.col("longitude"))})
+    typed = parsed.withColumn("geo_valid", in_box(F.col("lat"), F.col("lon"), city))
 
     published = reports.selectExpr(*by, "true AS n_raw", *[f"false AS {step}" for step in FUNNEL_STEPS])
     reached = typed.selectExpr(*by, "false AS n_raw", *[f"{test} AS {step}" for step, test in FUNNEL_STEPS.items()])
@@ -117,10 +117,10 @@ def fill_error(numbered: Counted, city: Box = CITY_BOX) -> DataFrame:
     )
 
 
-def data_quality(clean_rows: DataFrame, by: Sequence[str] = ("district", "year")) -> DataFrame:
+def data_quality(clean: DataFrame, by: Sequence[str] = ("district", "year")) -> DataFrame:
     """Per group, how many rows are lost to bad coordinates or missing times, and the share that is usable."""
     verdict = " ".join(f"WHEN {test} THEN {number}" for number, test in enumerate(VERDICTS.values()))
-    judged = clean_rows.withColumn("hour", best_hour()).selectExpr(*by, f"CASE {verdict} END AS verdict")
+    judged = clean.withColumn("hour", best_hour()).selectExpr(*by, f"CASE {verdict} END AS verdict")
     counts = [F.expr(f"count_if(verdict = {number}) AS n_{name}") for number, name in enumerate(VERDICTS)]
     totals = judged.groupBy(*by).agg(F.expr("count(*) AS n"), *counts)
     return totals.selectExpr("*", "(n_exact + n_imputed) / n AS usable_share")

@@ -72,6 +72,5 @@ def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the same places are hot for every main class, and in every period of day."""
-    return density.hotspot_overlap(
-        density_layers(clean_rows(spark, data_dir), ["density_by_class", "density_by_period"])
-    ).withColumn("layer", F.substring_index("layer", "_", -1))
+    cells = density_layers(clean_rows(spark, data_dir), ["density_by_class", "density_by_period"])
+    return density.hotspot_overlap(cells).withColumn("layer", F.expr("replace(layer, 'density_by_', '')"))

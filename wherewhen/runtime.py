@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,12 +68,15 @@ class Counted(NamedTuple):
         """The rows as the small side of a join: broadcast if few, else left to a skew-aware shuffle."""
         return F.broadcast(self.rows) if self.size * len(self.rows.columns) <= BROADCAST_VALUES else self.rows
 
+    def with_rows(self, rows: DataFrame) -> "Counted":
+        """The same count, for the same rows with other columns."""
+        return Counted(rows, self.size)
+
 
 def pin_counted(rows: DataFrame) -> Counted:
-    """Pin `rows`, counting them in the same pass."""
-    tally = Observation()
-    pinned = pin(rows.observe(tally, F.expr("count(*) AS size")))
-    return Counted(pinned, tally.get["size"])
+    """Pin `rows` and count them."""
+    pinned = pin(rows)
+    return Counted(pinned, pinned.count())
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -37,7 +37,15 @@ def workbook_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The files that match a pattern. Each is named by its path from the pattern's first wildcard on."""
     require_source(spark, pattern)
     depth = 1 + re.sub(r"^[^*?\[{]*", "", pattern).count("/")
-    return spark.read.format("binaryFile").load(pattern).selectExpr(
+    return as_file_table(spark.read.format("binaryFile").load(pattern), depth)
+
+
+def as_file_table(binary_files: DataFrame, depth: int = 1) -> DataFrame:
+    """Rows of Spark's `binaryFile` source, named by the last `depth` parts of their paths.
+
+    That source passes over files of no bytes, so they are not reported as unreadable.
+    """
+    return binary_files.selectExpr(
         f"substring_index(path, '/', {-depth}) AS file_name",
         "CAST(modificationTime AS timestamp_ntz) AS modified_at",
         "content",

@@ -1,11 +1,20 @@
 """Landing the rows of workbooks as they arrive, with a ledger of the files taken in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wherewhen.settings import REPORT_COLUMNS
-from wherewhen.sources.workbooks import file_ledger, scan_workbooks, sheet_rows
-from wherewhen.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, Trigger, cached, start
+from wherewhen.sources.workbooks import as_file_table, file_ledger, scan_workbooks, sheet_rows
+from wherewhen.streaming.sinks import ANY_AGE, UNTIL_CAUGHT_UP, AppendTable, Trigger, cached, start
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def arriving_workbooks(spark: SparkSession, downloads: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The XLSX files that are moved into the folder `downloads`, as a stream."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = reader.options(pathGlobFilter="*.xlsx", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    return as_file_table(reader.load(downloads))
 
 
 def land_workbooks(files: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
