@@ -70,6 +70,7 @@ def menus(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command for each of the functions above."""
     parser = argparse.ArgumentParser(prog="wherewhen", description="Space-time analytics for incident reports.")
     commands = parser.add_subparsers(required=True, metavar="command")
 

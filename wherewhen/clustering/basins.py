@@ -29,12 +29,13 @@ Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 class Basins(NamedTuple):
     """A tile's own points with their `peak` and `level`, and the `contacts` of peaks with outside points.
 
-    Points and peaks are places in the neighbourhood's records.
+    Points and peaks are places in the neighbourhood's records. `merged` counts the basins that had no room.
     """
 
     peak: np.ndarray
     level: np.ndarray
     contacts: Links
+    merged: int
 
 
 def find_basins(nearby: Neighbourhood, core: np.ndarray, most: int) -> Basins:
@@ -43,10 +44,10 @@ def find_basins(nearby: Neighbourhood, core: np.ndarray, most: int) -> Basins:
     # Points of other tiles stand for themselves. Their levels are added where those are known.
     peak = np.concatenate([_climb(space, core), outsiders])
     level = np.concatenate([np.sqrt(core), np.zeros(len(outsiders))])
-    if len(np.unique(peak[own])) > most:
+    if surplus := max(0, len(np.unique(peak[own])) - most):
         contacts = _contacts(space, core, peak, level)
         peak[own], level[own] = _merge_shallowest(space, peak[own], level[own], contacts, most)
-    return Basins(peak[own], level[own], _contacts(space, core, peak, level))
+    return Basins(peak[own], level[own], _contacts(space, core, peak, level), surplus)
 
 
 def bridges(peaks: np.ndarray, levels: np.ndarray) -> Iterator[Links]:

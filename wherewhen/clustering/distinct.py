@@ -24,6 +24,7 @@ class DistinctPoints(NamedTuple):
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> "DistinctPoints":
+        """Merge and pin the points of rows that have a `row_id`. The rows are read again for the results."""
         require_columns(rows, ["row_id", *features])
         merged = rows.groupBy(*features).agg(F.expr("count(*) AS weight"), F.expr("min(row_id) AS point"))
         points, size = pin_counted(merged)

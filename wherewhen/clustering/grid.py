@@ -43,6 +43,7 @@ class CellGrid:
         return f"array({', '.join(f'floor({name} / {self._side} * {sql_double(zoom)})' for name in self.features)})"
 
     def with_cell(self, points: DataFrame) -> DataFrame:
+        """Add each point's `cell`."""
         return points.withColumn("cell", F.expr(self.cell()))
 
     def boxes(self, points: DataFrame, *keys: str) -> DataFrame:

@@ -84,9 +84,6 @@ def _cluster(
     peaks = fetch_at_most(members.where("point = peak"), most, "basins")
     links = fetch_at_most(links, most * MOST_LINKS_PER_BASIN, "links between basins")
     trees = {size: _build_tree(_for_size(peaks, size), _for_size(links, size), distinct.features) for size in sizes}
-    if max(len(tree.peaks) for tree in trees.values()) > most_basins // 2:
-        log.warning("Close to %s basins, so some may have been merged. Consider a larger cluster size.", most_basins)
-
     points = pin(_with_branches(members, trees))
     joining, mass = _measure_branches(points, trees)
     clusters = {size: trees[size].hierarchy.select(joining[size], mass[size], size) for size in sizes}
@@ -98,20 +95,27 @@ def _members_and_links(
 ) -> tuple[DataFrame, DataFrame]:
     """Each `point` with its `peak` and `level`; and the `level` at which the basins of peaks `a` and `b` touch."""
     whole_numbers, decimals = ["min_size", "point", "peak", "weight"], ["level", *distinct.features]
+    merged = distinct.points.sparkSession.sparkContext.accumulator(0)
 
     def describe(nearby: Neighbourhood) -> Iterator[pa.RecordBatch]:
-        ids, own = nearby.records["point"], nearby.records[: nearby.own]
+        def batch(size: int, points: np.ndarray, peaks: np.ndarray, weights: np.ndarray, levels: np.ndarray):
+            ids, places = nearby.records["point"], nearby.records["at"][points]
+            columns = [np.full(len(points), size), ids[points], ids[peaks], weights, levels, *places.T]
+            return pa.record_batch(columns, names=whole_numbers + decimals)
+
+        own = nearby.records[: nearby.own]
         for size, core in zip(sizes, own["kth"].T):
-            peak, level, (touching, touched, at_level) = find_basins(nearby, core, max(1, most_basins // nearby.tiles))
-            members = [np.full(len(own), size), own["point"], ids[peak], own["weight"], level, *own["at"].T]
-            yield pa.record_batch(members, names=whole_numbers + decimals)
+            basins = find_basins(nearby, core, most=max(1, most_basins // nearby.tiles))
+            merged.add(basins.merged)
+            yield batch(size, np.arange(nearby.own), basins.peak, own["weight"], basins.level)
             # A peak's contact with an outside point is told from a member by its weight of 0.
-            none = np.zeros(len(touched), int)
-            contacts = [none + size, ids[touched], ids[touching], none, at_level, *nearby.records["at"][touched].T]
-            yield pa.record_batch(contacts, names=whole_numbers + decimals)
+            peaks, outside, levels = basins.contacts
+            yield batch(size, outside, peaks, np.zeros_like(outside), levels)
 
     schema = ", ".join([f"{name} bigint" for name in whole_numbers] + [f"{name} double" for name in decimals])
     found = pin(map_neighbourhoods(distinct, sizes, describe, schema, tile_points, STRETCH))
+    if merged.value:
+        log.warning("%s shallow basins were merged and cannot be clusters. Try a larger minimum size.", merged.value)
     members = found.where("weight > 0")
     touched = members.selectExpr("min_size", "point", "peak AS other", "level AS its_level")
     pairs = found.where("weight = 0").join(touched, ["min_size", "point"]).groupBy(
@@ -121,6 +125,7 @@ def _members_and_links(
 
 
 def _build_tree(peaks: pa.Table, links: pa.Table, features: Sequence[str]) -> _Tree:
+    """The hierarchy of the basins, from their links and the bridges between their peaks."""
     peaks = peaks.sort_by("peak")
     ids = peaks["peak"].to_numpy()
     touching = (np.searchsorted(ids, links["a"]), np.searchsorted(ids, links["b"]), links["level"].to_numpy())
@@ -129,6 +134,7 @@ def _build_tree(peaks: pa.Table, links: pa.Table, features: Sequence[str]) -> _T
 
 
 def _with_branches(members: DataFrame, trees: dict[int, _Tree]) -> DataFrame:
+    """Add the `branch` along which each member joins its hierarchy."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             peaks, levels, branches = batch["peak"].to_numpy(), batch["level"].to_numpy(), np.zeros(len(batch), int)

@@ -98,11 +98,13 @@ class _Booster(NamedTuple):
         return trees
 
     def has_stalled(self, losses: list[float]) -> bool:
+        """Whether the last `patience` iterations gained too little, once as many have gone before them."""
         patience = self.settings.patience
         return len(losses) >= 2 * patience and min(losses[-patience:]) > losses[-patience - 1] - self.settings.tolerance
 
     def deepen(self, sapling: _Sapling, histogram: np.ndarray) -> _Sapling:
-        splits = best_splits(histogram, self.binning, (0, self.settings.min_leaf_rows))
+        """Split a sapling's open nodes, which opens their children."""
+        splits = best_splits(histogram, self.binning, (0, max(1, self.settings.min_leaf_rows)))
         children = sapling.tree.split(sapling.open_nodes, splits, np.zeros_like(splits.sides[:, :-2]))
         return _Sapling(sapling.tree, children)
 

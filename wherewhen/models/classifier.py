@@ -15,11 +15,15 @@ from wherewhen.settings import FEATURES
 
 
 class Model(Protocol):
+    """What a learner fits."""
+
     def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
         """The columns to add, step by step, from standardised features (as SQL) to the array `probability`."""
 
 
 class Learner(Protocol):
+    """The settings of one kind of model. Anything with this method can enter a comparison."""
+
     def fit(self, train: DataFrame, features: Sequence[str], class_sizes: Sequence[int]) -> Model:
         """Fit on rows with a `row_id` and a `label`, of which each class has `class_sizes[label]`."""
 
@@ -53,6 +57,7 @@ class TrainingSet(NamedTuple):
 
     @classmethod
     def of(cls, train: DataFrame, class_sizes: Mapping[str, int], features: Sequence[str] = FEATURES) -> "TrainingSet":
+        """Label rows by the order of `class_sizes`, and fit the scaler on them."""
         require_columns(train, ["row_id", *features, "category"])
         if len(class_sizes) < 2:
             raise ValueError("Training needs at least two classes")
@@ -60,5 +65,6 @@ class TrainingSet(NamedTuple):
         return cls(labelled, class_sizes, fit_scalers(train, features).standard)
 
     def fit(self, learner: Learner) -> Classifier:
+        """Fit one model. Several can share a training set, also at the same time."""
         model = learner.fit(self.rows, self.scaler.expressions(), list(self.class_sizes.values()))
         return Classifier(list(self.class_sizes), self.scaler, model)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wherewhen.models.trees import Binning, Splits, Tree, TreeEnsemble, best_splits
-from wherewhen.operators.blocks import Blocks, arrays_in, from_bytes, to_bytes
+from wherewhen.operators.blocks import Blocks, arrays_in, from_bytes, sum_by, to_bytes
 from wherewhen.settings import SEED
 
 # The cells are partitioned by the number of rows alone, so that the bootstrap is the same on any cluster.
@@ -59,6 +59,8 @@ class RandomForest(NamedTuple):
 
 
 class _Grower(NamedTuple):
+    """The steps of one fit. It travels to the tasks, which run its methods on their blocks."""
+
     forest: RandomForest
     binning: Binning
     classes: int
@@ -150,8 +152,7 @@ class _Grower(NamedTuple):
         slots = cells[:, :-2] + self.binning.first_slots + (node_of * shape[1])[:, None]
         rows = np.repeat(cells[:, -1].astype(float), slots.shape[1])
         histogram = np.bincount((slots * shape[2] + cells[:, -2:-1]).ravel(), rows, math.prod(shape)).reshape(shape)
-        histogram[..., -2] = histogram.sum(axis=-1)
-        histogram[..., -1] = np.bincount(slots.ravel(), minlength=nodes * shape[1]).reshape(shape[:2])
+        histogram[..., -2:] = sum_by(slots.ravel(), (rows, None), nodes * shape[1]).reshape(nodes, -1, 2)
         return histogram
 
     def split(

@@ -49,6 +49,7 @@ class Binning(NamedTuple):
 
     @property
     def sizes(self) -> np.ndarray:
+        """The number of bins of each feature."""
         return np.array([len(edges) + 1 for edges in self.edges])
 
     @property
@@ -82,11 +83,11 @@ def best_splits(
     A `lottery` lets each node choose among only so many of the features that can split it.
     """
     feature_of = np.repeat(np.arange(len(binning.edges)), binning.sizes)
-    total = histogram[:, : binning.sizes[0]].sum(axis=1, keepdims=True)
-    left = histogram.cumsum(axis=1) - feature_of[:, None] * total
-    right = total - left
-    gain = _explained(left) + _explained(right) - _explained(total)
-    gain[(np.minimum(left[..., -2:], right[..., -2:]) < least).any(axis=-1)] = 0
+    left = np.empty_like(histogram)
+    for first, size in zip(binning.first_slots, binning.sizes):
+        np.cumsum(histogram[:, first : first + size], axis=1, out=left[:, first : first + size])
+    total = left[:, -1]
+    gain = _gains(left, total, least)
     if lottery:
         random, tried = lottery
         useless = np.maximum.reduceat(gain, binning.first_slots, axis=1) <= LEAST_GAIN
@@ -94,7 +95,7 @@ def best_splits(
         gain[(places >= tried)[:, feature_of]] = 0
     found = gain.max(axis=1) > LEAST_GAIN
     slot = gain.argmax(axis=1)[found]
-    sides = np.stack([left[found, slot], right[found, slot]], axis=1).reshape(-1, histogram.shape[-1])
+    sides = np.stack([left[found, slot], total[found] - left[found, slot]], axis=1).reshape(-1, histogram.shape[-1])
     return Splits(found, feature_of[slot], slot - binning.first_slots[feature_of[slot]], sides)
 
 
@@ -109,6 +110,7 @@ class Tree:
 
     @classmethod
     def leaf(cls, value: np.ndarray) -> "Tree":
+        """A tree of one node."""
         return cls(np.zeros(1, int), np.full(1, NO_THRESHOLD), np.zeros(1, int), np.array([value], float))
 
     def split(self, nodes: np.ndarray, splits: Splits, values: np.ndarray) -> np.ndarray:
@@ -198,6 +200,14 @@ def _even_edges(steps: np.ndarray, counts: np.ndarray, bins: int) -> list[int]:
     return np.unique(steps[np.minimum(quantiles, len(steps) - 2)]).tolist()
 
 
-def _explained(totals: np.ndarray) -> np.ndarray:
-    targets = totals[..., :-2]
-    return np.einsum("nsk,nsk->ns", targets, targets) / np.maximum(totals[..., -2], 1e-6)
+def _gains(left: np.ndarray, total: np.ndarray, least: tuple[float, float]) -> np.ndarray:
+    """Per node and slot, what a split there adds to the squared target sums over the weight; 0 if it is too uneven."""
+    targets, all_targets = left[..., :-2], total[:, :-2]
+    left_sizes, right_sizes = left[..., -2:], total[:, None, -2:] - left[..., -2:]
+    whole = np.square(all_targets).sum(axis=1, keepdims=True)
+    on_left = np.einsum("nsk,nsk->ns", targets, targets)
+    on_right = whole - 2 * np.einsum("nsk,nk->ns", targets, all_targets) + on_left
+    allowed = (np.minimum(left_sizes, right_sizes) >= least).all(axis=-1)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = on_left / left_sizes[..., 0] + on_right / right_sizes[..., 0] - whole / total[:, -2:-1]
+    return np.where(allowed, gain, 0)

@@ -10,20 +10,25 @@ from wherewhen.sources.tables import read_table, table_path
 
 
 def incidents_path(data_dir: str) -> str:
+    """Where the prepared table lies."""
     return table_path(data_dir, "incidents")
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incidents, cleaned as they are read."""
     return clean(read_table(spark, data_dir, "incidents"))
 
 
 def report_layouts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The landed report tables, from the oldest layout on."""
     return {layout: read_table(spark, data_dir, f"reports_{layout}") for layout in LAYOUTS}
 
 
 def checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each menu request once, with its hour and status."""
     return check_requests(read_table(spark, data_dir, "menu_requests"))
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The caller's folder, or else a new one in the shared folder."""
     return out_dir or new_folder(spark, "output")

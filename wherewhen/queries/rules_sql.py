@@ -11,6 +11,7 @@ IN_FOCUS = "(lat BETWEEN -23.575 AND -23.553 AND lon BETWEEN -46.668 AND -46.640
 
 
 def number(text: str) -> str:
+    """The finite number that a text spells, or null."""
     value = f"try_cast(trim({text}) AS DOUBLE)"
     return f"CASE WHEN regexp_full_match({text}, '{NUMBER}') AND isfinite({value}) THEN {value} END"
 
@@ -21,11 +22,13 @@ def folded(text: str) -> str:
 
 
 def category(text: str) -> str:
+    """A class with plain hyphens and single spaces."""
     hyphens = rf"regexp_replace({text}, '[\x{{2012}}-\x{{2014}}\x{{2212}}\x{{FFFD}}]', '-', 'g')"
     return rf"trim(regexp_replace({hyphens}, '[\s\pZ\x0B\x85]+', ' ', 'g'))"
 
 
 def reported_period(text: str) -> str:
+    """The period that free text names."""
     words = f"trim(regexp_replace({folded(text)}, '[^A-Z]+', ' ', 'g'))"
     return f"""CASE regexp_extract({words}, '^(DE MADRUGADA|PELA MANH|A TARDE|A NOITE|EM HORA INCERTA)')
         WHEN 'DE MADRUGADA' THEN 'madrugada' WHEN 'PELA MANH' THEN 'manha' WHEN 'A TARDE' THEN 'tarde'
@@ -33,6 +36,7 @@ def reported_period(text: str) -> str:
 
 
 def cell(degrees: str, step: float) -> str:
+    """The nearest grid line."""
     return f"try_cast(round_even({degrees} / {step}::DOUBLE, 0) AS BIGINT)"
 
 
@@ -71,6 +75,7 @@ def views_of(prepared: str) -> str:
 
 
 def ranked_classes(rows: str) -> str:
+    """The classes of a table with their `total` and `class_rank`."""
     return f"""(SELECT category, count(*) AS total,
         (row_number() OVER (ORDER BY count(*) DESC, category))::INTEGER AS class_rank
         FROM {rows} WHERE category IS NOT NULL GROUP BY category)"""

@@ -49,10 +49,12 @@ class AppendTable(NamedTuple):
     schema: str
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        """Write the table's columns of a batch's rows."""
         partition = f"{self.folder}/batch={batch}"
         replacing(rows.selectExpr(*StructType.fromDDL(self.schema).names), partition).parquet(partition)
 
     def read(self, spark: SparkSession, last_batch: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those up to `last_batch`."""
         if not matches(spark, f"{self.folder}/batch=*"):
             return local_table(spark, [], self.schema)
         rows = spark.read.schema(f"{self.schema}, batch bigint").parquet(self.folder)
@@ -75,12 +77,14 @@ class CurrentTable(NamedTuple):
         return max(markers, key=lambda marker: marker["batch"])
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The current version, which is empty before the first batch."""
         marker = self.marker(spark)
         if marker["batch"] < 0:
             return local_table(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(f"{self.folder}/{marker['slot']}")
 
     def replace(self, rows: DataFrame, batch: int, **notes: Any) -> None:
+        """Make `rows` the current version. They may be computed from the previous one."""
         spark = rows.sparkSession
         slot = "a" if self.marker(spark)["slot"] == "b" else "b"
         write_json(spark, f"{self.folder}/{slot}.json", None)
