@@ -105,22 +105,23 @@ class Raw(str):
     """A cell's attributes and content as XML, from just after its address."""
 
 
-def workbook(*sheets, shared=True, formats=()):
+def workbook(*sheets, shared=True, formats=(), edit=str):
     """An XLSX file of sheets, each a list of rows. The sheets are stored in the reverse of their tab order.
 
     Cell style 0 is plain; the following ones have the given `formats`, as a built-in id or a format code.
+    `edit` gets the last word on each sheet's XML.
     """
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     link_types = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    strings = []
+    strings = {}
 
     def cell(value):
         if isinstance(value, Raw):
             return value
         if not isinstance(value, str):
             return f"><v>{value}</v>"
-        strings.append(f'<t xml:space="preserve">{escape(value)}</t>')
-        return f't="s"><v>{len(strings) - 1}</v>' if shared else f't="inlineStr"><is>{strings.pop()}</is>'
+        text = f'<t xml:space="preserve">{escape(value)}</t>'
+        return f't="s"><v>{strings.setdefault(text, len(strings))}</v>' if shared else f't="inlineStr"><is>{text}</is>'
 
     def sheet(rows):
         letters = [first + chr(65 + second) for first in ("", "A") for second in range(26)]
@@ -130,7 +131,7 @@ def workbook(*sheets, shared=True, formats=()):
             if row is not None
         }
         body = "".join(f'<row r="{number}">{line}</row>' for number, line in lines.items())
-        return f"<worksheet {main}><sheetData>{body}</sheetData></worksheet>"
+        return edit(f"<worksheet {main}><sheetData>{body}</sheetData></worksheet>")
 
     parts = {f"worksheets/sheet{len(sheets) - i}.xml": ("worksheet", sheet(rows)) for i, rows in enumerate(sheets)}
     ids = [each if isinstance(each, int) else 164 + i for i, each in enumerate(formats)]

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.comparing import assert_same_table
 from wherewhen import runtime
 from wherewhen.operators.blocks import Blocks
 from wherewhen.operators.fill import forward_fill
-from wherewhen.queries import incidents, maps, menus, preparation
+from wherewhen.queries import clusters, incidents, maps, menus, preparation
 
 
 def plan_of(rows):
@@ -82,9 +83,25 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_lost_blocks_are_rebuilt(spark):
-    with Blocks(runtime.pin(spark.range(100))) as blocks:
-        before = blocks.sum(lambda block: block.sum())
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        assert blocks.sum(lambda block: block.sum()) == before == 4_950
+def lose_executors(spark):
+    """Forget all shuffle files and cached blocks, as if every executor had been replaced."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in list(spark.sparkContext._jsc.getPersistentRDDs().keys()):
+        environment.blockManager().master().removeRdd(cached, True)
+
+
+@pytest.mark.parametrize("query", [preparation.fill_coordinates, clusters.kmeans_clusters, clusters.hdbscan_clusters])
+def test_losing_the_executors_after_every_step_changes_nothing(spark, small_dir, monkeypatch, query):
+    def followed_by_a_loss(step):
+        def run(*args):
+            result = step(*args)
+            lose_executors(spark)
+            return result
+
+        return run
+
+    calm = query(spark, small_dir)
+    monkeypatch.setattr(type(calm), "checkpoint", followed_by_a_loss(type(calm).checkpoint))
+    monkeypatch.setattr(Blocks, "sum", followed_by_a_loss(Blocks.sum))
+    assert_same_table(query(spark, small_dir).toArrow(), calm.toArrow())

@@ -82,6 +82,15 @@ def test_the_store_is_reused_until_the_source_is_newer(spark, source, store):
     assert not rebuilt.reused and rebuilt.rows.count() == 9
 
 
+def test_a_source_that_lost_an_old_file_is_cleaned_again(spark, tmp_path, store):
+    (tmp_path / "source").mkdir()
+    for size in (20, 30):
+        pq.write_table(odd_reports(PREPARED_COLUMNS, size, seed=size), tmp_path / "source" / f"{size}.parquet")
+    load_clean(spark, f"{tmp_path}/source", str(store))
+    (tmp_path / "source" / "20.parquet").unlink()
+    assert load_clean(spark, f"{tmp_path}/source", str(store)).rows.count() == 30
+
+
 @pytest.mark.parametrize("damage", [lambda content: content[:100], lambda content: bytes(len(content))])
 def test_a_damaged_store_is_rebuilt(spark, source, store, damage):
     load_clean(spark, source, str(store))

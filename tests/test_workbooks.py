@@ -1,4 +1,5 @@
 import csv
+import re
 from datetime import datetime
 
 import pytest
@@ -115,6 +116,35 @@ def test_the_census_keeps_headers_as_written(files):
     ]
 
 
+@pytest.mark.parametrize("dialect", ["plain", "prefixed", "unnumbered"])
+def test_the_shares_of_a_long_sheet_make_up_its_rows(dialect):
+    def rewritten(xml):
+        if dialect == "prefixed":
+            return re.sub("<(/?)", r"<\1x:", xml).replace("xmlns=", "xmlns:x=")
+        return re.sub(r' r="\w+"', "", xml) if dialect == "unnumbered" else xml
+
+    content = workbook([[n, "x" * 600_000 if n == 50 else "y"] for n in range(1, 20_001)], shared=False, edit=rewritten)
+    books = [Workbook(content, share, 3) for share in range(3)]
+    shares = [[(number, int(cells[0].text)) for number, cells in book.rows(book.sheets[0])] for book in books]
+    assert all(share[0] == (1, 1) and len(share) > 3_000 for share in shares)
+    assert sorted(row for share in shares for row in share[1:]) == [(n, n) for n in range(2, 20_001)]
+
+
+def test_a_large_file_is_shared_out_and_still_counts_whole_or_not_at_all(spark, monkeypatch):
+    monkeypatch.setattr(workbooks, "SMALLEST_SHARE_BYTES", 40_000)
+    rows = [["NUM_BO"], *[[n] for n in range(20_000)]]
+    books = {"good.xlsx": workbook(LEGEND, rows), "bad at the end.xlsx": workbook(LEGEND, [*rows, [Raw("><v>")]])}
+    files = spark.createDataFrame(workbook_table(books), WORKBOOK_SCHEMA)
+    scan = pin(workbooks.scan_workbooks(files))
+    landed = workbooks.sheet_rows(scan).selectExpr("int(num_bo) AS n", "spark_partition_id() AS task").toPandas()
+    assert sorted(landed.n) == list(range(20_000)) and landed.task.nunique() > 1
+    assert sorted(workbooks.file_ledger(scan).drop("modified_at").collect()) == [
+        ("bad at the end.xlsx", "unreadable", 0, 0, 0),
+        ("good.xlsx", "loaded", 1, 20_000, 0),
+    ]
+    assert workbooks.header_census(files).collect() == [("NUM_BO", 1, 1, "good.xlsx", 20_000, 20_000)]
+
+
 def test_the_census_and_the_rows_of_the_sample_files_agree(spark, medium_dir):
     rows = preparation.read_workbooks(spark, medium_dir).toArrow()
     filled = dict.fromkeys(REPORT_COLUMNS, 0)

@@ -94,10 +94,11 @@ def _contacts(space: PointSet, core: np.ndarray, peak: np.ndarray, level: np.nda
             distances = np.sqrt(squared_distances(space.points[inside], space.points[outside]))
             lengths = np.maximum(distances, level[inside, None]).min(axis=0)
             np.minimum.at(lowest, peak[outside], np.maximum(lengths, level[outside]))
-        touched = np.unique(peak[np.concatenate([outside for _, outside in parts])])
-        touched = touched[lowest[touched] < np.inf]
+        seen = np.unique(peak[np.concatenate([outside for _, outside in parts])])
+        # A basin that is one repeated point shares its vicinity with many that it comes nowhere near.
+        touched = seen[lowest[seen] < 2 * STRETCH * max(level[inside].max() for inside, _ in parts)]
         contacts.append((np.full(len(touched), basin), touched, lowest[touched]))
-        lowest[touched] = np.inf
+        lowest[seen] = np.inf
     return tuple(map(np.concatenate, zip(*contacts)))
 
 

@@ -14,6 +14,7 @@ from wherewhen.sources.tables import read_prepared, write_table
 
 log = logging.getLogger(__name__)
 
+MANIFEST, TABLE = "manifest.json", "rows"
 STORAGE_ERRORS = (OSError, Py4JJavaError, PySparkException)
 
 
@@ -35,34 +36,37 @@ def load_clean(spark: SparkSession, source: str, store: str | None = None, force
     rows = clean(prepared)
     if store is None:
         return CleanTable(rows, False)
-    source_modified = files.last_modified(spark, source)
-    stored = None if force else _read_if_fresh(spark, store, source, source_modified)
+    origin = files.fingerprint(spark, source)
+    stored = None if force else _read_if_fresh(spark, store, origin)
     if stored is not None and stored.dtypes == rows.dtypes:
         return CleanTable(stored, True)
     try:
-        return CleanTable(_rebuild(clean(spread(prepared)), store, source, source_modified), False)
+        return CleanTable(_rebuild(clean(spread(prepared)), store, origin), False)
     except STORAGE_ERRORS as error:
         log.warning("Could not store the clean table in %s: %s", store, error)
         return CleanTable(rows, False)
 
 
-def _rebuild(rows: DataFrame, store: str, source: str, source_modified: int) -> DataFrame:
+def _rebuild(rows: DataFrame, store: str, origin: dict) -> DataFrame:
     """Void the manifest first and write it last, so that a stop in between leaves nothing to serve."""
-    spark = rows.sparkSession
-    files.write_json(spark, f"{store}/manifest.json", {})
-    stored = write_table(rows, f"{store}/rows")
-    size = files.total_bytes(spark, f"{store}/rows")
-    manifest = {"source": source, "source_modified": source_modified, "bytes": size}
-    files.write_json(spark, f"{store}/manifest.json", manifest)
+    spark, manifest, table = rows.sparkSession, f"{store}/{MANIFEST}", f"{store}/{TABLE}"
+    files.write_json(spark, manifest, None)
+    stored = write_table(rows, table)
+    files.write_json(spark, manifest, {"source": origin, "bytes": files.total_bytes(spark, table)})
     return stored
 
 
-def _read_if_fresh(spark: SparkSession, store: str, source: str, source_modified: int) -> DataFrame | None:
+def _read_if_fresh(spark: SparkSession, store: str, origin: dict) -> DataFrame | None:
+    """The stored rows, if their source has not changed since and all their files are whole."""
     try:
-        manifest = files.read_json(spark, f"{store}/manifest.json") or {}
-        fresh = manifest.get("source") == source and manifest["source_modified"] >= source_modified
-        if fresh and manifest["bytes"] == files.total_bytes(spark, f"{store}/rows"):
-            return spark.read.parquet(f"{store}/rows", mergeSchema=True)
+        if (manifest := files.read_json(spark, f"{store}/{MANIFEST}")) is None:
+            return None
+        built_from, table = manifest["source"], f"{store}/{TABLE}"
+        same_source = all(built_from[key] == origin[key] for key in ("path", "bytes"))
+        fresh = same_source and built_from["modified"] >= origin["modified"]
+        if fresh and manifest["bytes"] == files.total_bytes(spark, table):
+            # Merging the schemas opens the footer of every file.
+            return spark.read.parquet(table, mergeSchema=True)
     except STORAGE_ERRORS as error:
         log.warning("Could not read the clean table in %s: %s", store, error)
     return None

@@ -41,10 +41,11 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
-def last_modified(spark: SparkSession, pattern: str) -> int:
-    """When the newest data file under a path was written, in milliseconds."""
+def fingerprint(spark: SparkSession, pattern: str) -> dict:
+    """The `path`, when its newest data file was `modified` in milliseconds, and the `bytes` of them all."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
-    return files.selectExpr("coalesce(unix_millis(max(modificationTime)), 0)").collect()[0][0]
+    totals = files.selectExpr("coalesce(unix_millis(max(modificationTime)), 0) AS modified", "sum(length) AS bytes")
+    return {"path": pattern, **totals.collect()[0].asDict()}
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:

@@ -1,10 +1,11 @@
 """Many workbooks with drifting headers as one table of text cells.
 
 The input is a table of files: `file_name`, `modified_at` and `content`. Spark spreads the files over
-tasks, and each is decoded once. A file that turns out to be damaged halfway gives no rows at all.
+tasks, and a large file over several. A file that turns out to be damaged halfway gives no rows at all.
 """
 
 import logging
+import math
 import re
 import unicodedata
 from collections import Counter
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wherewhen.operators.preparation import is_city
-from wherewhen.runtime import pin, require_columns, spread
+from wherewhen.runtime import pin, pin_counted, require_columns
 from wherewhen.settings import CITY_CODE, MISSING_WORDS, REPORT_COLUMNS
 from wherewhen.sources.files import require_source
 from wherewhen.sources.xlsx import UNREADABLE, Workbook
@@ -28,8 +29,13 @@ log = logging.getLogger(__name__)
 # The first sheet of a published workbook is a legend.
 LEGEND_SHEETS = 1
 
+# Each task that shares a file must receive and open all of it, so shares are neither small nor many.
+SMALLEST_SHARE_BYTES, MOST_SHARES = 500_000, 16
+
+# About how many bytes of files a task decodes, and how many rows it hands back at a time.
+TASK_BYTES, BATCH_ROWS = 128_000_000, 10_000
+
 MISSING = frozenset(MISSING_WORDS)
-BATCH_ROWS = 10_000
 NAMED_IN_WARNING = 20
 
 
@@ -68,7 +74,7 @@ def read_sheets(
 def scan_workbooks(
     files: DataFrame, columns: Sequence[str] = REPORT_COLUMNS, skip_sheets: int = LEGEND_SHEETS
 ) -> DataFrame:
-    """Decode every file into its sheet rows and one receipt. `sheet_rows` and `file_ledger` take them apart.
+    """Decode every file into sheet rows, and a receipt per task. `sheet_rows` and `file_ledger` take them apart.
 
     Row 1 of a sheet is its header. A header matches one of `columns` whatever its case and accents,
     with spaces as underscores; of equal headers the leftmost wins.
@@ -89,22 +95,24 @@ def scan_workbooks(
 
 def sheet_rows(scan: DataFrame) -> DataFrame:
     """(file_name, sheet_no, row_no, cells...) for each sheet row that has a value."""
-    return scan.where("status IS NULL").drop("modified_at", "status", "n_sheets")
+    rows = scan.where("status IS NULL").drop("modified_at", "status", "n_sheets")
+    return rows.join(pin_counted(_unreadable(scan)).lookup(), "file_name", "left_anti")
 
 
 def file_ledger(scan: DataFrame, code: int = CITY_CODE) -> DataFrame:
     """One row per file: whether it could be read, and how many sheets, rows and city rows it gave."""
-    return scan.groupBy("file_name", "modified_at").agg(
-        F.expr("max(status) AS status"),
+    totals = scan.groupBy("file_name", "modified_at").agg(
+        F.expr("IF(any(status = 'unreadable'), 'unreadable', 'loaded') AS status"),
         F.expr("max(n_sheets) AS n_sheets"),
         F.expr("count(row_no) AS n_rows"),
         F.count_if(is_city(code)).alias("n_city_rows"),
     )
+    return totals.withColumns({name: F.expr(f"IF(status = 'loaded', {name}, 0)") for name in totals.columns[-3:]})
 
 
 def report_unreadable(scan: DataFrame) -> DataFrame:
     """Log a warning about the files that could not be read, and return them all."""
-    unreadable = scan.where("status = 'unreadable'").select("file_name", "modified_at")
+    unreadable = _unreadable(scan).distinct()
     names = [row.file_name for row in unreadable.orderBy("file_name").limit(NAMED_IN_WARNING + 1).collect()]
     if names:
         more = " and more" if len(names) > NAMED_IN_WARNING else ""
@@ -127,16 +135,21 @@ def header_census(files: DataFrame, skip_sheets: int = LEGEND_SHEETS) -> DataFra
                     filled = [cell for cell in cells if cell.column in headers and cell.text not in MISSING]
                     values.update(headers[cell.column] for cell in filled)
                     numbers.update(headers[cell.column] for cell in filled if cell.numeric)
-        return ((header, count, values[header], numbers[header]) for header, count in sheets.items())
-
-    per_file = _decode(files, records, "header string, n_sheets bigint, n_values bigint, n_numeric bigint")
-    return per_file.groupBy("header").agg(
-        F.expr("count(*) AS n_files"),
-        F.expr("sum(n_sheets) AS n_sheets"),
-        F.expr("min(file_name) AS first_file"),
-        F.expr("sum(n_values) AS n_values"),
-        F.expr("sum(n_numeric) AS n_numeric"),
-    )
+        # Every share of a file sees all its headers, and the first one counts them.
+        first = int(book.share == 0)
+        for header, count in sheets.items():
+            yield book.shares == 1, header, first, first * count, values[header], numbers[header]
+
+    counts = ["n_files", "n_sheets", "n_values", "n_numeric"]
+    schema = "is_whole boolean, header string, " + ", ".join(f"{name} bigint" for name in counts)
+    totals = [F.expr(f"sum({name}) AS {name}") for name in counts]
+    totals.insert(2, F.expr("min(first_file) AS first_file"))
+    shares = _decode(files, records, schema, if_unreadable=[(False, None, 0, 0, 0, 0)])
+    # A file in several shares is kept apart until it is known that none of them failed.
+    shares = shares.selectExpr("*", "file_name AS first_file", "IF(is_whole, NULL, file_name) AS apart")
+    subtotals = shares.groupBy("apart", "header").agg(*totals)
+    checked = subtotals.selectExpr("*", "every(header IS NOT NULL) OVER (PARTITION BY apart) AS readable")
+    return checked.where("readable").groupBy("header").agg(*totals)
 
 
 def column_name(header: str) -> str:
@@ -145,6 +158,10 @@ def column_name(header: str) -> str:
     return "".join(letter for letter in letters if not unicodedata.combining(letter)).replace(" ", "_")
 
 
+def _unreadable(scan: DataFrame) -> DataFrame:
+    return scan.where("status = 'unreadable'").select("file_name")
+
+
 def _matched_rows(book: Workbook, sheet: str, columns: Sequence[str]) -> Iterator[tuple[int, list[str | None]]]:
     sources = [None] * len(columns)
     for row_no, cells in book.rows(sheet):
@@ -156,9 +173,9 @@ def _matched_rows(book: Workbook, sheet: str, columns: Sequence[str]) -> Iterato
 
 
 def _decode(
-    files: DataFrame, records: Callable[[Workbook], Iterator[tuple]], schema: str, if_unreadable: Sequence[tuple] = ()
+    files: DataFrame, records: Callable[[Workbook], Iterator[tuple]], schema: str, if_unreadable: Sequence[tuple]
 ) -> DataFrame:
-    """The `records` of each file, behind its name and time."""
+    """The `records` of each share of each file, behind its name and time."""
     require_columns(files, ["file_name", "modified_at", "content"])
     struct = StructType.fromDDL(f"file_name string, modified_at timestamp_ntz, {schema}")
     arrow_schema = to_arrow_schema(struct)
@@ -170,10 +187,10 @@ def _decode(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, waiting_rows = [], 0
         for batch in batches:
-            for name, modified_at, content in zip(*batch.columns):
+            for name, modified_at, *opening in zip(*batch.columns):
                 file = name.as_py(), modified_at.as_py()
                 try:
-                    decoded = list(as_batches(records(Workbook(content.as_py())), *file))
+                    decoded = list(as_batches(records(Workbook(*[part.as_py() for part in opening])), *file))
                 except UNREADABLE:
                     decoded = list(as_batches(iter(if_unreadable), *file))
                 # Small files are sent on together, since each batch has a fixed cost.
@@ -186,5 +203,16 @@ def _decode(
         if waiting:
             yield pa.concat_batches(waiting)
 
-    named = files.selectExpr("file_name", "CAST(modified_at AS timestamp_ntz)", "content")
-    return spread(named).mapInArrow(decode, struct)
+    return _shared_out(files).mapInArrow(decode, struct)
+
+
+def _shared_out(files: DataFrame) -> DataFrame:
+    """The files dealt out to tasks, as `share` of `shares`. Only a file above one core's fair part is shared."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    total_bytes = files.selectExpr("coalesce(sum(length(content)), 0)").collect()[0][0]
+    shares = f"least(length(content) div {max(SMALLEST_SHARE_BYTES, total_bytes // cores)} + 1, {MOST_SHARES})"
+    share = f"explode(sequence(0, {shares} - 1)) AS share"
+    work = files.selectExpr("file_name", "CAST(modified_at AS timestamp_ntz)", "content", share, f"{shares} AS shares")
+    # Decoding a byte takes far longer than reading or shuffling it, so an even deal is worth both.
+    tasks = max(cores, math.ceil(total_bytes / TASK_BYTES))
+    return work.repartitionById(tasks, F.expr(f"int(pmod(hash(file_name) + share, {tasks}))"))

@@ -25,6 +25,12 @@ FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]')
 # Control characters and underscores are escaped in the file, such as `_x000D_` for a carriage return.
 ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
+# The tag after which a sheet's rows begin, and its namespace prefix.
+ROWS_BEGIN = re.compile(rb"<((?:\w+:)?)sheetData\s*>")
+
+# A sheet is parsed in pieces of about this much XML.
+PIECE_BYTES = 250_000
+
 
 class Cell(NamedTuple):
     """A cell's column from 0, its value as text, and whether the file stores it as a number."""
@@ -35,9 +41,10 @@ class Cell(NamedTuple):
 
 
 class Workbook:
-    """An opened file. Its sheets are streamed, so their XML is never held whole."""
+    """An opened file. Several tasks can decode it together, each taking one of so many `shares` of its rows."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, share: int = 0, shares: int = 1):
+        self.share, self.shares = share, shares
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         links = self._xml("xl/_rels/workbook.xml.rels")
         parts = {link.get("Id"): posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:] for link in links}
@@ -47,23 +54,48 @@ class Workbook:
         self.sheets = [parts[link] for tab in tabs for name, link in tab.items() if name.endswith("}id")]
         from_1904 = any(each.get("date1904") in ("1", "true") for each in book.iterfind("{*}workbookPr"))
         self._epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-        strings = self._stream(by_type["sharedStrings"], "si") if "sharedStrings" in by_type else ()
-        self._strings = [_rich_text(item) for item in strings]
+        self._strings = list(self._shared_strings(by_type["sharedStrings"])) if "sharedStrings" in by_type else []
         self._styles = _calendar_styles(self._xml(by_type["styles"])) if "styles" in by_type else {}
 
     def rows(self, sheet: str) -> Iterator[tuple[int, list[Cell]]]:
-        """The number and the non-empty cells of each stored row of one of `sheets`."""
+        """The number and the non-empty cells of row 1 of one of `sheets`, and of each further row in this share."""
         number = 0
-        for row in self._stream(sheet, "row"):
-            number = int(row.get("r", number + 1))
-            cells, column = [], -1
-            for element in row:
-                address = element.get("r")
-                column = _column_of(address) if address else column + 1
-                text, numeric = self._value(element)
-                if text:
-                    cells.append(Cell(column, text, numeric))
-            yield number, cells
+        for place, (piece, rows) in enumerate(self._pieces(sheet)):
+            is_ours = place % self.shares == self.share
+            if place and not is_ours:
+                number += rows
+                continue
+            for row in ElementTree.fromstring(piece).iterfind("{*}sheetData/{*}row"):
+                number = int(row.get("r", number + 1))
+                if is_ours or number == 1:
+                    yield number, self._cells(row)
+
+    def _pieces(self, sheet: str) -> Iterator[tuple[bytes, int]]:
+        """A sheet cut between rows into complete documents, with the number of rows in all but the last.
+
+        Cutting costs little beside parsing, which is what lets the shares go through a sheet at the same time.
+        """
+        with self._archive.open(sheet) as xml:
+            held = xml.read(PIECE_BYTES)
+            if begin := ROWS_BEGIN.search(held):
+                opening, prefix = held[: begin.end()], begin[1]
+                closing = b"</%bsheetData></%bworksheet>" % (prefix, prefix)
+                while more := xml.read(PIECE_BYTES):
+                    done, row_end, rest = held.rpartition(b"</%brow>" % prefix)
+                    if row_end:
+                        yield done + row_end + closing, done.count(b"<%brow" % prefix)
+                    held = (opening if row_end else b"") + rest + more
+            yield held + xml.read(), 0
+
+    def _cells(self, row: ElementTree.Element) -> list[Cell]:
+        cells, column = [], -1
+        for element in row:
+            address = element.get("r")
+            column = _column_of(address) if address else column + 1
+            text, numeric = self._value(element)
+            if text:
+                cells.append(Cell(column, text, numeric))
+        return cells
 
     def _value(self, cell: ElementTree.Element) -> tuple[str | None, bool]:
         kind, namespace = cell.get("t", "n"), cell.tag[:-1]
@@ -92,12 +124,11 @@ class Workbook:
     def _xml(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _stream(self, part: str, name: str) -> Iterator[ElementTree.Element]:
-        suffix = "}" + name
+    def _shared_strings(self, part: str) -> Iterator[str]:
         with self._archive.open(part) as xml:
             for _, element in ElementTree.iterparse(xml):
-                if element.tag.endswith(suffix):
-                    yield element
+                if element.tag.endswith("}si"):
+                    yield _rich_text(element)
                     element.clear()
 
 
