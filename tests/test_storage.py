@@ -12,6 +12,7 @@ from wherewhen.settings import MISSING_WORDS, PREPARED_COLUMNS
 from wherewhen.sources import clean_store
 from wherewhen.sources.clean_store import load_clean
 from wherewhen.sources.csv_files import read_prepared_csv, write_csv
+from wherewhen.sources.tables import write_table
 
 
 @pytest.mark.parametrize("name", ["table.csv", "table.csv.bz2"])
@@ -37,6 +38,17 @@ def test_a_single_file_from_another_tool(spark, tmp_path):
     assert bare.collect() == [(0, "007"), (1, "007")]
 
 
+def test_only_its_own_tables_are_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/theirs")
+    for size in (1, 2):
+        assert write_table(spark.range(size), f"{tmp_path}/ours").count() == size
+    (tmp_path / "ours" / "notes.txt").write_text("kept by hand")
+    for name in ("theirs", "ours"):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), f"{tmp_path}/{name}")
+    assert spark.read.parquet(f"{tmp_path}/theirs").count() == 3 and (tmp_path / "ours" / "notes.txt").exists()
+
+
 @pytest.fixture
 def source(tmp_path):
     pq.write_table(odd_reports(PREPARED_COLUMNS, 60, seed=1), tmp_path / "prepared.parquet")

@@ -75,7 +75,7 @@ class PointSet:
 
     def __init__(self, points: np.ndarray, weights: np.ndarray, leaf_size: int = 64):
         self.points, self.weights, self.tree = points, weights, KdTree(points, leaf_size)
-        self.members = [members for _, members in groups(self.tree.leaf_of(points))]
+        self._members = [members for _, members in groups(self.tree.leaf_of(points))]
 
     def blocks(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The `vicinities`, each with its table of distances."""
@@ -93,7 +93,7 @@ class PointSet:
         bundle_of, leaves = self.tree.leaves_near(*map(np.array, zip(*extents)))
         for bundle, pairs in groups(bundle_of):
             low, high, farthest = extents[bundle]
-            near = np.concatenate([self.members[leaf] for leaf in leaves[pairs]])
+            near = np.concatenate([self._members[leaf] for leaf in leaves[pairs]])
             points = self.points[near]
             near = near[_squared_length(np.maximum(0, np.maximum(low - points, points - high))) <= farthest]
             if len(near):
@@ -111,7 +111,7 @@ class PointSet:
         if not ks:
             return found
         diagonals = _squared_length(self.tree.high[self.tree.leaves] - self.tree.low[self.tree.leaves])
-        guesses = diagonals * ks[-1] / [4 * self.weights[members].sum() for members in self.members]
+        guesses = diagonals * ks[-1] / [4 * self.weights[members].sum() for members in self._members]
         pending, reach = np.arange(len(queries)), np.maximum(guesses, 1e-12)[self.tree.leaf_of(queries)]
         while len(pending):
             for rows, near, distances in self.blocks(queries[pending], reach):
@@ -124,11 +124,10 @@ class PointSet:
 def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """All squared distances, summed axis by axis so that the same pair always gives the same bits."""
     total = np.zeros((len(queries), len(points)))
-    for ours, theirs in zip(queries.T, np.ascontiguousarray(points.T)) if total.size else ():
-        # Close points tend to share their hour, and then two axes add nothing.
-        if (ours != theirs[0]).any() or (theirs != theirs[0]).any():
-            difference = ours[:, None] - theirs
-            total += np.square(difference, out=difference)
+    for ours, theirs in zip(queries.T, np.ascontiguousarray(points.T)):
+        # Close queries tend to share their hour, and then one row serves them all.
+        difference = (ours[:1] if (ours == ours[:1]).all() else ours)[:, None] - theirs
+        total += np.square(difference, out=difference)
     return total
 
 

@@ -49,10 +49,11 @@ def fingerprint(spark: SparkSession, pattern: str) -> dict:
 
 
 def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse a destination that holds anything but the output of an earlier run."""
-    foreign = [name for name in list_names(spark, folder) if not SPARK_OUTPUT.fullmatch(name)]
-    if foreign:
-        raise FileExistsError(f"Will not replace {folder}: {foreign[0]} is not part of a written table")
+    """Refuse a destination that holds anything but a table that this library wrote there."""
+    names = list_names(spark, folder)
+    system, claim = _locate(spark, _claim_of(folder))
+    if names and not (system.exists(claim) and all(map(SPARK_OUTPUT.fullmatch, names))):
+        raise FileExistsError(f"Will not replace {folder}: it holds files that no earlier run wrote")
 
 
 def require_destination(spark: SparkSession, folder: str) -> None:
@@ -68,8 +69,9 @@ def require_destination(spark: SparkSession, folder: str) -> None:
 
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer whose output takes the place of an earlier table at `folder`, and of nothing else."""
+    """A writer whose output takes the place of an earlier run's at `folder`, and of nothing else."""
     require_replaceable(rows.sparkSession, folder)
+    write_json(rows.sparkSession, _claim_of(folder), {"written_by": "wherewhen"})
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
@@ -98,6 +100,12 @@ def read_json(spark: SparkSession, file: str) -> Any:
         stream.close()
 
 
+def _claim_of(folder: str) -> str:
+    """The hidden file that marks a folder as ours. It lies beside the folder, so that it outlives a stopped write."""
+    parent, slash, name = folder.rstrip("/").rpartition("/")
+    return f"{parent}{slash}.{name}.claim"
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
