@@ -52,8 +52,8 @@ def dbscan(distinct: DistinctPoints, eps: float = 0.3, min_samples: int = 10) ->
     others = others.with_rows(pin(others.rows.join(border, "point", "left").fillna(NOISE, "joins")))
 
     placed = grid.with_cell(distinct.rows.withColumn("eps", F.lit(float(eps))))
-    placed = placed.join(cells.lookup().selectExpr("cell", "cluster AS of_cell"), "cell", "left")
-    placed = placed.join(others.lookup().select(*distinct.features, "joins"), distinct.features, "left")
+    placed = placed.join(cells.lookup("cell", "cluster AS of_cell"), "cell", "left")
+    placed = placed.join(others.lookup(*distinct.features, "joins"), distinct.features, "left")
     return placed.selectExpr(*distinct.rows.columns, "joins IS NULL AS is_core", "coalesce(joins, of_cell) AS cluster")
 
 
@@ -87,8 +87,8 @@ def _split_cores(grid: CellGrid, points: DataFrame, settings: Sequence[Setting])
     points = grid.with_cell(points.withColumn("eps", F.explode(constant(radii, "array<double>"))))
     cells = pin_counted(grid.boxes(points, "eps", "cell"))
 
-    in_thin_cells = points.join(cells.lookup().where(f"weight < {thresholds[-1]}"), ["eps", "cell"], "left_semi")
-    near = grid.cells_in_reach(in_thin_cells, POINT, cells, "eps")
+    thin = cells.lookup("eps", "cell", "weight").where(f"weight < {thresholds[-1]}")
+    near = grid.cells_in_reach(points.join(thin, ["eps", "cell"], "left_semi"), POINT, cells, "eps")
     bounded = near.groupBy("eps", "point", "weight", *grid.features).agg(
         F.expr(f"sum(IF({grid.wholly_in_reach(POINT, BOX.inside('other'))}, other.weight, 0)) AS surely"),
         F.expr("sum(other.weight) AS possibly"),
@@ -100,7 +100,8 @@ def _split_cores(grid: CellGrid, points: DataFrame, settings: Sequence[Setting])
 
     others = _with_settings(counted, settings, on="eps").where("coalesce(exactly, surely) < min_samples")
     others = pin_counted(others.select("setting", "eps", "point", "weight", *grid.features))
-    return _with_settings(points, settings, on="eps").join(others.lookup(), ["setting", "point"], "left_anti"), others
+    points = _with_settings(points, settings, on="eps")
+    return points.join(others.lookup("setting", "point"), ["setting", "point"], "left_anti"), others
 
 
 def _clustered_cells(grid: CellGrid, core: DataFrame) -> Counted:
@@ -115,7 +116,7 @@ def _clustered_cells(grid: CellGrid, core: DataFrame) -> Counted:
     unsure = _with_component(unsure, "b", "theirs", components).where("ours != theirs")
     unsure = pin_counted(unsure.selectExpr("eps", "ours", "theirs", "array(a) AS a", "array(b) AS b"))
     if unsure.size:
-        boxes = cells.lookup().selectExpr("setting", "cell", "array(node) AS box", "size")
+        boxes = cells.lookup("setting", "cell", "array(node) AS box", "size")
         links = _look_closer(grid, unsure, core.join(boxes, ["setting", "cell"]))
         components = connected_components(components.rows.union(links))
     return cells.with_rows(_with_component(cells.rows, "node", "component", components))

@@ -44,6 +44,7 @@ class DistinctPoints(NamedTuple):
         if self.size <= broadcast_rows:
             return self.rows.join(F.broadcast(results), self.features)
         total = self.points.selectExpr("sum(weight)").collect()[0][0]
+        # Fewer than `broadcast_rows` points can each hold more than that fraction of the rows.
         heavy = F.broadcast(self.points.where(F.col("weight") > total / broadcast_rows).select(self.features))
         hot = self.rows.join(F.broadcast(results.join(heavy, self.features, "left_semi")), self.features)
         return hot.unionByName(self.rows.join(heavy, self.features, "left_anti").join(results, self.features))

@@ -149,7 +149,7 @@ def _with_branches(members: DataFrame, trees: dict[int, _Tree]) -> DataFrame:
 def _measure_branches(
     points: DataFrame, trees: dict[int, _Tree]
 ) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
-    """The `joining` and `mass` arguments of `Hierarchy.select`, for each minimum size."""
+    """The `joining` and `mass` arguments of `Hierarchy.select` for each minimum size, fetched as a row per branch."""
     points = points.selectExpr("*", "coalesce(try_divide(1, level), double('inf')) AS density")
     sums = points.groupBy("min_size", "branch").agg(F.expr("sum(weight) AS n"), F.expr("sum(weight * density) AS mass"))
     sums, joining, mass, short = sums.toArrow(), {}, {}, []

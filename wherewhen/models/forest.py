@@ -110,6 +110,7 @@ class _Grower(NamedTuple):
         parcels = blocks.frame.mapInArrow(deal, "tree bigint, node bigint, block binary")
         tasks = max(1, min(len(depths), parcels.sparkSession.sparkContext.defaultParallelism))
         branches = parcels.repartition(tasks, "tree", "node").groupBy("tree", "node").applyInArrow(grow, BRANCH_SCHEMA)
+        # The branches add up to the model, whose size `max_leaves` bounds.
         for number, node, *arrays in sorted(branches.collect()):
             trees[number].graft(node, Tree(*map(from_bytes, arrays)))
 

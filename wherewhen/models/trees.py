@@ -33,7 +33,7 @@ class Binning(NamedTuple):
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], bins: int) -> "Binning":
-        """Up to `bins` bins of about equal size, from exact counts of all rows on the lattice."""
+        """Up to `bins` bins of about equal size, from the counts of all rows on the lattice's few thousand steps."""
         steps = rows.selectExpr(f"posexplode(array({', '.join(map(_lattice_step, features))})) AS (feature, step)")
         counts = np.array(sorted(steps.groupBy("feature", "step").count().collect()))
         return cls([_even_edges(*counts[counts[:, 0] == feature, 1:].T, bins) for feature in range(len(features))])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant
 from wherewhen.functions.ranking import label_of
-from wherewhen.runtime import collect_at_most, require_columns
+from wherewhen.runtime import collect_at_most, pin_counted, require_columns
 from wherewhen.settings import FEATURES
 
 # The longest class list that is kept in memory and written into plans.
@@ -60,7 +60,7 @@ def drop_rare_classes(rows: DataFrame, min_rows: int, weight: str = "1") -> Data
     names = [row.category for row in frequent.limit(MAX_CLASSES + 1).collect()]
     if len(names) <= MAX_CLASSES:
         return rows.where(is_one_of(names))
-    return rows.join(frequent, "category", "left_semi").select(*rows.columns)
+    return rows.join(pin_counted(frequent).lookup(), "category", "left_semi").select(*rows.columns)
 
 
 def lumped_class(rows: DataFrame, top: int, other: str) -> tuple[Column, list[str]]:

@@ -111,7 +111,10 @@ def _lot(seed: int) -> str:
 
 
 def _nth_lots(lots: DataFrame, places: Mapping[str, int], bits: int) -> dict[str, int]:
-    """Each class's lot at a given place. A histogram of the leading `bits` finds the one slice that needs ranking."""
+    """Each class's lot at a given place. A histogram of the leading `bits` finds the one slice that needs ranking.
+
+    Both what is broadcast and what is fetched have one row per class.
+    """
     wanted = local_table(lots.sparkSession, places.items(), "category string, place bigint")
     keys = ["category"]
     if bits:

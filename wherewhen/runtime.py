@@ -64,9 +64,10 @@ class Counted(NamedTuple):
     rows: DataFrame
     size: int
 
-    def lookup(self) -> DataFrame:
-        """The rows as the small side of a join: broadcast if few, else left to a skew-aware shuffle."""
-        return F.broadcast(self.rows) if self.size * len(self.rows.columns) <= BROADCAST_VALUES else self.rows
+    def lookup(self, *columns: str) -> DataFrame:
+        """All or some columns as the small side of a join: broadcast if small, else left to a skew-aware shuffle."""
+        side = self.rows.selectExpr(*columns) if columns else self.rows
+        return F.broadcast(side) if self.size * len(side.columns) <= BROADCAST_VALUES else side
 
     def with_rows(self, rows: DataFrame) -> "Counted":
         """The same count, for the same rows with other columns."""
