@@ -101,6 +101,15 @@ def test_the_ledger_accounts_for_every_file(scan, caplog):
     assert "bad second sheet.xlsx, cut off.xlsx, empty.xlsx" in caplog.text
 
 
+@pytest.mark.parametrize("pattern", ["", "/*.xlsx"])
+def test_a_folder_gives_the_same_ledger_as_a_table_of_files(spark, scan, tmp_path, pattern):
+    for name, content in FILES.items():
+        (tmp_path / name).write_bytes(content)
+    from_folder = workbooks.scan_workbooks(workbooks.workbook_files(spark, f"{tmp_path}{pattern}"))
+    ours, theirs = (workbooks.file_ledger(each).drop("modified_at").collect() for each in (from_folder, scan))
+    assert sorted(ours) == sorted(theirs)
+
+
 def test_no_sheet_need_be_skipped(files):
     rows = workbooks.sheet_rows(workbooks.scan_workbooks(files, ["campo"], skip_sheets=0))
     assert rows.where("file_name = 'legend only.xlsx'").collect() == [("legend only.xlsx", 1, 2, "BAIRRO")]
@@ -137,7 +146,8 @@ def test_a_large_file_is_shared_out_and_still_counts_whole_or_not_at_all(spark,
     files = spark.createDataFrame(workbook_table(books), WORKBOOK_SCHEMA)
     scan = pin(workbooks.scan_workbooks(files))
     landed = workbooks.sheet_rows(scan).selectExpr("int(num_bo) AS n", "spark_partition_id() AS task").toPandas()
-    assert sorted(landed.n) == list(range(20_000)) and landed.task.nunique() > 1
+    assert sorted(landed.n) == list(range(20_000))
+    assert landed.task.nunique() >= min(3, spark.sparkContext.defaultParallelism // 2)
     assert sorted(workbooks.file_ledger(scan).drop("modified_at").collect()) == [
         ("bad at the end.xlsx", "unreadable", 0, 0, 0),
         ("good.xlsx", "loaded", 1, 20_000, 0),

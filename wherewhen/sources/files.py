@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 # The names that Spark itself gives to the entries of an output folder.
 SPARK_OUTPUT = re.compile(r"part-.+|_SUCCESS|_temporary|\..+\.crc|\.spark-staging-.+|\w+=.*")
 
+# How Hadoop describes a file of no bytes.
+EMPTY_FILE = re.compile(r"path=(.*?); isDirectory=false; length=0;")
+
 
 def matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path, which may hold wildcards."""
@@ -30,9 +33,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not system.exists(path):
         return []
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-    # One joined string crosses into Python, not a call for each of possibly many thousand files.
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
+    return sorted(entry.rpartition("/")[2] for entry in _as_texts(spark, paths))
+
+
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the matching files that have no bytes, which Spark's file sources pass over in silence."""
+    system, path = _locate(spark, pattern)
+    entries = system.listStatus(path) if system.isDirectory(path) else system.globStatus(path)
+    return [found[1] for entry in _as_texts(spark, entries) if (found := EMPTY_FILE.search(entry))]
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
@@ -100,6 +108,11 @@ def read_json(spark: SparkSession, file: str) -> Any:
         stream.close()
 
 
+def _as_texts(spark: SparkSession, java_array: Any) -> list[str]:
+    """One joined string crosses into Python, not a call for each of possibly many thousand files."""
+    return [text for text in spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\0").split("\0") if text]
+
+
 def _claim_of(folder: str) -> str:
     """The hidden file that marks a folder as ours. It lies beside the folder, so that it outlives a stopped write."""
     parent, slash, name = folder.rstrip("/").rpartition("/")

@@ -19,9 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wherewhen.operators.preparation import is_city
-from wherewhen.runtime import pin, pin_counted, require_columns
+from wherewhen.runtime import local_table, pin, pin_counted, require_columns
 from wherewhen.settings import CITY_CODE, MISSING_WORDS, REPORT_COLUMNS
-from wherewhen.sources.files import require_source
+from wherewhen.sources.files import empty_files, require_source
 from wherewhen.sources.xlsx import UNREADABLE, Workbook
 
 log = logging.getLogger(__name__)
@@ -43,14 +43,13 @@ def workbook_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The files that match a pattern. Each is named by its path from the pattern's first wildcard on."""
     require_source(spark, pattern)
     depth = 1 + re.sub(r"^[^*?\[{]*", "", pattern).count("/")
-    return as_file_table(spark.read.format("binaryFile").load(pattern), depth)
+    empty = local_table(spark, [(path, b"") for path in empty_files(spark, pattern)], "path string, content binary")
+    found = spark.read.format("binaryFile").load(pattern).unionByName(empty, allowMissingColumns=True)
+    return as_file_table(found, depth)
 
 
 def as_file_table(binary_files: DataFrame, depth: int = 1) -> DataFrame:
-    """Rows of Spark's `binaryFile` source, named by the last `depth` parts of their paths.
-
-    That source passes over files of no bytes, so they are not reported as unreadable.
-    """
+    """Rows of Spark's `binaryFile` source, named by the last `depth` parts of their paths."""
     return binary_files.selectExpr(
         f"substring_index(path, '/', {-depth}) AS file_name",
         "CAST(modificationTime AS timestamp_ntz) AS modified_at",

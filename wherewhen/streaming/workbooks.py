@@ -11,7 +11,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def arriving_workbooks(spark: SparkSession, downloads: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The XLSX files that are moved into the folder `downloads`, as a stream."""
+    """The XLSX files that are moved into the folder `downloads`, as a stream. Files of no bytes are not seen."""
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     reader = reader.options(pathGlobFilter="*.xlsx", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
     return as_file_table(reader.load(downloads))
