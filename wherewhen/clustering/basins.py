@@ -7,7 +7,6 @@ the hierarchy only needs to know at which level each two basins first touch.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,43 +28,50 @@ Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 class Basins(NamedTuple):
     """A tile's own points with their `peak` and `level`, and the `contacts` of peaks with outside points.
 
-    Points and peaks are places in the neighbourhood's records. `merged` counts the basins that had no room.
+    Points and peaks are places in the neighbourhood's records. `envoys` are the densest peaks.
     """
 
     peak: np.ndarray
     level: np.ndarray
     contacts: Links
-    merged: int
+    envoys: np.ndarray
 
 
-def find_basins(nearby: Neighbourhood, core: np.ndarray, most: int) -> Basins:
-    """A tile's basins for the squared `core` distances. If there are more than `most`, the shallowest are merged."""
+def find_basins(nearby: Neighbourhood, core: np.ndarray, envoys: int) -> Basins:
+    """A tile's basins for the squared `core` distances. Unless all its peaks are `envoys`, it bridges them itself."""
     space, own, outsiders = nearby.space, slice(nearby.own), np.arange(nearby.own, len(nearby.records))
     # Points of other tiles stand for themselves. Their levels are added where those are known.
     peak = np.concatenate([_climb(space, core), outsiders])
     level = np.concatenate([np.sqrt(core), np.zeros(len(outsiders))])
-    if surplus := max(0, len(np.unique(peak[own])) - most):
-        contacts = _contacts(space, core, peak, level)
-        peak[own], level[own] = _merge_shallowest(space, peak[own], level[own], contacts, most)
-    return Basins(peak[own], level[own], _contacts(space, core, peak, level), surplus)
+    peaks, contacts = np.unique(peak[own]), _contacts(space, core, peak, level)
+    if len(peaks) > envoys:
+        a, b, lengths = bridges(space.points[peaks], level[peaks])
+        contacts = _joined([contacts, (peaks[a], peaks[b], lengths)])
+    return Basins(peak[own], level[own], contacts, peaks[level[peaks].argsort(kind="stable")[:envoys]])
 
 
-def bridges(peaks: np.ndarray, levels: np.ndarray) -> Iterator[Links]:
+def bridges(peaks: np.ndarray, levels: np.ndarray) -> Links:
     """Links between peaks that span the gaps which no point's neighbours reach across.
 
     Peaks link to their nearest. The densest of each vicinity go on to do the same among
     themselves, until one is left, so that all end up connected.
     """
-    left = levels.argsort(kind="stable")
+    left, links = levels.argsort(kind="stable"), []
     while len(left) > 1:
         space, densest = PointSet(peaks[left], np.ones(len(left), int)), np.ones(len(left), bool)
         reach = space.kth_distances(space.points, [min(BRIDGED_PEAKS, len(left))])[:, 0]
         for rows, near, distances in space.blocks(space.points, reach):
-            i, j = np.nonzero(distances <= reach[rows, None])
+            i, j = np.nonzero((distances <= reach[rows, None]) & (rows[:, None] != near))
             a, b = left[rows[i]], left[near[j]]
-            densest[np.maximum(rows[i], near[j])[a != b]] = False
-            yield a, b, np.maximum(np.sqrt(distances[i, j]), np.maximum(levels[a], levels[b]))
+            densest[np.maximum(rows[i], near[j])] = False
+            links.append((a, b, np.maximum(np.sqrt(distances[i, j]), np.maximum(levels[a], levels[b]))))
         left = left[densest]
+    return _joined(links)
+
+
+def _joined(parts: list[Links]) -> Links:
+    none = (np.empty(0, int), np.empty(0, int), np.empty(0))
+    return tuple(map(np.concatenate, zip(none, *parts)))
 
 
 def _climb(space: PointSet, core: np.ndarray) -> np.ndarray:
@@ -94,28 +100,7 @@ def _contacts(space: PointSet, core: np.ndarray, peak: np.ndarray, level: np.nda
             distances = np.sqrt(squared_distances(space.points[inside], space.points[outside]))
             lengths = np.maximum(distances, level[inside, None]).min(axis=0)
             np.minimum.at(lowest, peak[outside], np.maximum(lengths, level[outside]))
-        seen = np.unique(peak[np.concatenate([outside for _, outside in parts])])
-        # A basin that is one repeated point shares its vicinity with many that it comes nowhere near.
-        touched = seen[lowest[seen] < 2 * STRETCH * max(level[inside].max() for inside, _ in parts)]
+        touched = np.unique(peak[np.concatenate([outside for _, outside in parts])])
         contacts.append((np.full(len(touched), basin), touched, lowest[touched]))
-        lowest[seen] = np.inf
-    return tuple(map(np.concatenate, zip(*contacts)))
-
-
-def _merge_shallowest(
-    space: PointSet, peak: np.ndarray, level: np.ndarray, contacts: Links, most: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """New peaks and levels, where each surplus basin joins a denser one from the level at which the two link."""
-    peaks = np.unique(peak)
-    spanning = [(peaks[a], peaks[b], lengths) for a, b, lengths in bridges(space.points[peaks], level[peaks])]
-    host, saddle = np.arange(len(peak)), np.full(len(peak), np.inf)
-    for *ends, length in zip(*map(np.concatenate, zip(contacts, *spanning))):
-        if max(ends) < len(peak):
-            denser, thinner = sorted(ends, key=lambda end: (level[end], end))
-            if denser != thinner and length < saddle[thinner]:
-                host[thinner], saddle[thinner] = denser, length
-    kept = peaks[np.lexsort([-saddle[peaks], level[peaks] / saddle[peaks]])[:most]]
-    host[kept], saddle[kept] = kept, 0
-    for each in peaks[level[peaks].argsort(kind="stable")]:
-        host[each], saddle[each] = host[host[each]], max(saddle[each], saddle[host[each]])
-    return host[peak], np.maximum(level, saddle[peak])
+        lowest[touched] = np.inf
+    return _joined(contacts)

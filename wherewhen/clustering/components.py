@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wherewhen.operators.blocks import as_matrix
 from wherewhen.runtime import Counted, pin_counted
@@ -39,6 +40,11 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Coun
     return pin_counted(stars.rows.coalesce(1).mapInArrow(shrink, STAR_SCHEMA))
 
 
+def with_component(rows: DataFrame, node: str, name: str, components: Counted) -> DataFrame:
+    """Add the component of the column `node` under `name`. A node that is not listed is its own."""
+    return rows.join(components.lookup().toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+
+
 def roots_of(parents: np.ndarray) -> np.ndarray:
     """Where each chain of pointers ends."""
     while not np.array_equal(above := parents[parents], parents):

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.clustering.components import connected_components
+from wherewhen.clustering.components import connected_components, with_component
 from wherewhen.clustering.distinct import NOISE, DistinctPoints
 from wherewhen.clustering.grid import BOX, POINT, CellGrid
 from wherewhen.functions.basics import constant
@@ -112,14 +112,14 @@ def _clustered_cells(grid: CellGrid, core: DataFrame) -> Counted:
     pairs = pin(near.selectExpr("eps", "node AS a", "other.node AS b", f"{linked} AS linked"))
     components = connected_components(pairs.where("linked").select("a", "b"))
 
-    unsure = _with_component(pairs.where("NOT linked"), "a", "ours", components)
-    unsure = _with_component(unsure, "b", "theirs", components).where("ours != theirs")
+    unsure = with_component(pairs.where("NOT linked"), "a", "ours", components)
+    unsure = with_component(unsure, "b", "theirs", components).where("ours != theirs")
     unsure = pin_counted(unsure.selectExpr("eps", "ours", "theirs", "array(a) AS a", "array(b) AS b"))
     if unsure.size:
         boxes = cells.lookup("setting", "cell", "array(node) AS box", "size")
         links = _look_closer(grid, unsure, core.join(boxes, ["setting", "cell"]))
         components = connected_components(components.rows.union(links))
-    return cells.with_rows(_with_component(cells.rows, "node", "component", components))
+    return cells.with_rows(with_component(cells.rows, "node", "component", components))
 
 
 def _look_closer(grid: CellGrid, pairs: Counted, points: DataFrame) -> DataFrame:
@@ -151,8 +151,3 @@ def _with_settings(rows: DataFrame, settings: Sequence[Setting], on: str) -> Dat
     numbered = [(number, *setting) for number, setting in enumerate(settings, 1)]
     table = local_table(rows.sparkSession, numbered, "setting int, eps double, min_samples int")
     return rows.join(F.broadcast(table), on)
-
-
-def _with_component(rows: DataFrame, node: str, name: str, components: Counted) -> DataFrame:
-    """Add the component of the column `node` under `name`."""
-    return rows.join(components.lookup().toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))

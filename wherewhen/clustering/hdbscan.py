@@ -1,177 +1,95 @@
 """HDBSCAN (Campello et al., 2013) on all points, for several minimum cluster sizes at once.
 
-Spark finds exact core distances, shrinks the points to basins, and measures every branch of the
-hierarchy. Only the tree of basins, which is the fitted model, is built in one place.
+Exact core distances come from `neighbours`, `basins` shrinks the points to a much smaller graph,
+and `selection` finds the most stable clusters in it.
 
 Links much longer than the core distances of both their points are measured between peaks only, so a
 merge across a wide, empty gap can come late. Everything else is exact: there is no ladder of levels.
 """
 
-import logging
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.clustering.basins import STRETCH, bridges, find_basins
 from wherewhen.clustering.distinct import NOISE, DistinctPoints
-from wherewhen.clustering.hierarchy import Hierarchy
-from wherewhen.clustering.kdtree import groups
 from wherewhen.clustering.neighbours import MOST_TILE_POINTS, MOST_TILES, Neighbourhood, map_neighbourhoods
+from wherewhen.clustering.selection import BAND_LINKS, select_clusters
 from wherewhen.operators.blocks import as_matrix
-from wherewhen.runtime import Counted, fetch_at_most, local_table, pin
+from wherewhen.runtime import fetch_at_most, pin, run_together
 
-log = logging.getLogger(__name__)
+# Gaps between tiles are bridged from each tile's densest peaks, its envoys. There are at most so many in all.
+MOST_ENVOYS = 4 * MOST_TILES
 
-# The most basins of a hierarchy. Points usually form one for every five times the minimum cluster size.
-MOST_BASINS = 1_000_000
-MOST_LINKS_PER_BASIN = 16
-
-
-class _Tree(NamedTuple):
-    """A hierarchy, and the ascending ids of the peaks of its basins."""
-
-    peaks: np.ndarray
-    hierarchy: Hierarchy
-
-
-class _Labels(NamedTuple):
-    """For each branch, the points that join along it and their cluster."""
-
-    joining: np.ndarray
-    cluster: np.ndarray
+# What a row from a tile stands for.
+MEMBER, CONTACT, ENVOY = range(3)
 
 
 def hdbscan(
     distinct: DistinctPoints,
     min_cluster_size: int = 100,
     tile_points: int = MOST_TILE_POINTS,
-    most_basins: int = MOST_BASINS,
+    band_links: int = BAND_LINKS,
 ) -> DataFrame:
     """Add `cluster` to every row: the most stable cluster that holds it, numbered from 0, or -1 for noise."""
-    points, labels = _cluster(distinct, [min_cluster_size], tile_points, most_basins)
-    clusters = labels[min_cluster_size].cluster
-    table = local_table(points.sparkSession, enumerate(clusters), "branch bigint, cluster bigint")
-    labelled = points.join(Counted(table, len(clusters)).lookup(), "branch")
+    found = _describe_tiles(distinct, [min_cluster_size], tile_points)
+    labelled = _labelled_points(found, distinct.features, min_cluster_size, band_links)
     return distinct.to_rows(labelled.select(*distinct.features, "cluster"))
 
 
 def hdbscan_sweep(distinct: DistinctPoints, min_cluster_sizes: Sequence[int]) -> DataFrame:
     """For each minimum cluster size, the number of clusters and the percentage of noise."""
-    _, labels = _cluster(distinct, min_cluster_sizes, MOST_TILE_POINTS, MOST_BASINS)
-    lines = [
-        (size, joining.sum(), cluster.max() + 1, 100 * joining[cluster == NOISE].sum() / joining.sum())
-        for size, (joining, cluster) in labels.items()
-        if len(joining)
-    ]
-    schema = "min_cluster_size int, n_points bigint, n_clusters bigint, noise_pct double"
-    return local_table(distinct.points.sparkSession, lines, schema).withColumn("noise_pct", F.bround("noise_pct", 1))
-
-
-def _cluster(
-    distinct: DistinctPoints, sizes: Sequence[int], tile_points: int, most_basins: int
-) -> tuple[DataFrame, dict[int, _Labels]]:
-    """The points with their `branch` for each `min_size`, and what became of the branches."""
-    sizes = sorted(set(sizes))
+    sizes = sorted(set(min_cluster_sizes))
+    found = _describe_tiles(distinct, sizes, MOST_TILE_POINTS)
+    runs = [partial(_labelled_points, found, distinct.features, size, BAND_LINKS) for size in sizes]
+    labelled = reduce(DataFrame.unionByName, run_together(found.sparkSession, runs))
+    totals = labelled.groupBy(F.expr("int(min_size) AS min_cluster_size")).agg(
+        F.expr("sum(weight) AS n_points"),
+        F.expr("max(cluster) + 1 AS n_clusters"),
+        F.expr(f"bround(100 * sum(IF(cluster = {NOISE}, weight, 0)) / sum(weight), 1) AS noise_pct"),
+    )
+    return totals.orderBy("min_cluster_size")
+
+
+def _describe_tiles(distinct: DistinctPoints, sizes: Sequence[int], tile_points: int) -> DataFrame:
+    """For each `min_size`, pinned rows of (`point`, `peak`, `level`) in three roles.
+
+    A member joins its peak's basin at that level. A contact is an outside point that the peak's basin
+    touches. An envoy is a peak.
+    """
     if sizes[0] < 2:
         raise ValueError("The minimum cluster size must be at least 2")
-    members, links = _members_and_links(distinct, sizes, tile_points, most_basins)
-    most = max(most_basins, MOST_TILES) * len(sizes)
-    peaks = fetch_at_most(members.where("point = peak"), most, "basins")
-    links = fetch_at_most(links, most * MOST_LINKS_PER_BASIN, "links between basins")
-    trees = {size: _build_tree(_for_size(peaks, size), _for_size(links, size), distinct.features) for size in sizes}
-    points = pin(_with_branches(members, trees))
-    joining, mass = _measure_branches(points, trees)
-    clusters = {size: trees[size].hierarchy.select(joining[size], mass[size], size) for size in sizes}
-    return points, {size: _Labels(joining[size], clusters[size]) for size in sizes}
-
-
-def _members_and_links(
-    distinct: DistinctPoints, sizes: Sequence[int], tile_points: int, most_basins: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each `point` with its `peak` and `level`; and the `level` at which the basins of peaks `a` and `b` touch."""
-    whole_numbers, decimals = ["min_size", "point", "peak", "weight"], ["level", *distinct.features]
-    merged = distinct.points.sparkSession.sparkContext.accumulator(0)
+    whole_numbers, decimals = ["min_size", "role", "point", "peak", "weight"], ["level", *distinct.features]
 
     def describe(nearby: Neighbourhood) -> Iterator[pa.RecordBatch]:
-        def batch(size: int, points: np.ndarray, peaks: np.ndarray, weights: np.ndarray, levels: np.ndarray):
-            ids, places = nearby.records["point"], nearby.records["at"][points]
-            columns = [np.full(len(points), size), ids[points], ids[peaks], weights, levels, *places.T]
-            return pa.record_batch(columns, names=whole_numbers + decimals)
-
-        own = nearby.records[: nearby.own]
-        for size, core in zip(sizes, own["kth"].T):
-            basins = find_basins(nearby, core, most=max(1, most_basins // nearby.tiles))
-            merged.add(basins.merged)
-            yield batch(size, np.arange(nearby.own), basins.peak, own["weight"], basins.level)
-            # A peak's contact with an outside point is told from a member by its weight of 0.
-            peaks, outside, levels = basins.contacts
-            yield batch(size, outside, peaks, np.zeros_like(outside), levels)
+        for size, core in zip(sizes, nearby.records["kth"][: nearby.own].T):
+            basins = find_basins(nearby, core, envoys=max(1, MOST_ENVOYS // nearby.tiles))
+            roles = {
+                MEMBER: (basins.peak, np.arange(nearby.own), basins.level),
+                CONTACT: basins.contacts,
+                ENVOY: (basins.envoys, basins.envoys, basins.level[basins.envoys]),
+            }
+            for role, (peaks, points, levels) in roles.items():
+                tags, records = [np.full(len(points), tag) for tag in (size, role)], nearby.records[points]
+                columns = [*tags, records["point"], nearby.records["point"][peaks], records["weight"], levels]
+                yield pa.record_batch([*columns, *records["at"].T], names=whole_numbers + decimals)
 
     schema = ", ".join([f"{name} bigint" for name in whole_numbers] + [f"{name} double" for name in decimals])
-    found = pin(map_neighbourhoods(distinct, sizes, describe, schema, tile_points, STRETCH))
-    if merged.value:
-        log.warning("%s shallow basins were merged and cannot be clusters. Try a larger minimum size.", merged.value)
-    members = found.where("weight > 0")
-    touched = members.selectExpr("min_size", "point", "peak AS other", "level AS its_level")
-    pairs = found.where("weight = 0").join(touched, ["min_size", "point"]).groupBy(
-        "min_size", F.expr("least(peak, other) AS a"), F.expr("greatest(peak, other) AS b")
-    )
-    return members, pairs.agg(F.expr("min(greatest(level, its_level)) AS level"))
-
-
-def _build_tree(peaks: pa.Table, links: pa.Table, features: Sequence[str]) -> _Tree:
-    """The hierarchy of the basins, from their links and the bridges between their peaks."""
-    peaks = peaks.sort_by("peak")
-    ids = peaks["peak"].to_numpy()
-    touching = (np.searchsorted(ids, links["a"]), np.searchsorted(ids, links["b"]), links["level"].to_numpy())
-    spanning = bridges(as_matrix(peaks.select(features)), peaks["level"].to_numpy())
-    return _Tree(ids, Hierarchy(len(ids), *map(np.concatenate, zip(touching, *spanning))))
-
-
-def _with_branches(members: DataFrame, trees: dict[int, _Tree]) -> DataFrame:
-    """Add the `branch` along which each member joins its hierarchy."""
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            peaks, levels, branches = batch["peak"].to_numpy(), batch["level"].to_numpy(), np.zeros(len(batch), int)
-            for size, rows in groups(batch["min_size"].to_numpy()):
-                ids, hierarchy = trees[size]
-                branches[rows] = hierarchy.branch_at(np.searchsorted(ids, peaks[rows]), levels[rows])
-            yield batch.append_column("branch", pa.array(branches))
-
-    return members.mapInArrow(place, members.selectExpr("*", "0L AS branch").schema).drop("point", "peak")
-
-
-def _measure_branches(
-    points: DataFrame, trees: dict[int, _Tree]
-) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
-    """The `joining` and `mass` arguments of `Hierarchy.select` for each minimum size, fetched as a row per branch."""
-    points = points.selectExpr("*", "coalesce(try_divide(1, level), double('inf')) AS density")
-    sums = points.groupBy("min_size", "branch").agg(F.expr("sum(weight) AS n"), F.expr("sum(weight * density) AS mass"))
-    sums, joining, mass, short = sums.toArrow(), {}, {}, []
-    for size, (_, hierarchy) in trees.items():
-        measured = _for_size(sums, size)
-        joining[size], mass[size] = np.zeros(len(hierarchy.parent), int), np.zeros(len(hierarchy.parent))
-        joining[size][measured["branch"]], mass[size][measured["branch"]] = measured["n"], measured["mass"]
-        lacking = size - (hierarchy.sizes(joining[size]) - joining[size])
-        reaching = np.flatnonzero((lacking > 0) & (lacking <= joining[size]) & np.isfinite(mass[size]))
-        short += [(size, branch, lacking[branch]) for branch in reaching]
-
-    # Where a branch reaches the minimum size, the points up to that size count at the level of the last of them.
-    wanted = local_table(points.sparkSession, short, "min_size bigint, branch bigint, lacking bigint")
-    in_branch = "PARTITION BY min_size, branch ORDER BY level, weight"
-    earliest = points.join(Counted(wanted, len(short)).lookup(), ["min_size", "branch"])
-    earliest = earliest.selectExpr("*", f"row_number() OVER ({in_branch}) AS place").where(f"place <= {max(trees)}")
-    taken = f"least(weight, lacking + weight - sum(weight) OVER ({in_branch}, place)) AS taken"
-    corrections = earliest.selectExpr("*", taken).where("taken > 0").groupBy("min_size", "branch")
-    for size, branch, change in corrections.agg(F.expr("min_size * min(density) - sum(taken * density)")).collect():
-        mass[size][branch] += change
-    return joining, mass
-
-
-def _for_size(table: pa.Table, size: int) -> pa.Table:
-    return table.filter(pc.field("min_size") == size)
+    return pin(map_neighbourhoods(distinct, sizes, describe, schema, tile_points, STRETCH))
+
+
+def _labelled_points(found: DataFrame, features: Sequence[str], min_size: int, band_links: int) -> DataFrame:
+    """The members for one minimum size, each with its `cluster`."""
+    members, contacts, envoys = (found.where(f"min_size = {min_size} AND role = {r}") for r in (MEMBER, CONTACT, ENVOY))
+    touched = members.selectExpr("point", "peak AS b", "level AS its_level")
+    links = contacts.join(touched, "point").selectExpr("peak AS a", "b", "greatest(level, its_level) AS level")
+
+    envoys = fetch_at_most(envoys, max(MOST_ENVOYS, MOST_TILES), "envoys").sort_by("peak")
+    ids = envoys["peak"].to_numpy()
+    a, b, levels = bridges(as_matrix(envoys.select(features)), envoys["level"].to_numpy())
+    spanning = found.sparkSession.createDataFrame(pa.table({"a": ids[a], "b": ids[b], "level": levels}))
+    return select_clusters(members.drop("role", "point"), links.union(spanning), min_size, band_links)

@@ -3,16 +3,30 @@
 from collections import defaultdict
 from functools import cached_property
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 
+from wherewhen.clustering.components import roots_of
 from wherewhen.clustering.distinct import NOISE
 
 
+class Pieces(NamedTuple):
+    """For each branch: its points, its cluster's sum of 1 / level so far, and the stability chosen below it."""
+
+    size: np.ndarray
+    stability: np.ndarray
+    best_inside: np.ndarray
+
+    @classmethod
+    def of_nothing(cls, branches: int) -> "Pieces":
+        return cls(np.zeros(branches, int), np.zeros(branches), np.zeros(branches))
+
+
 class Hierarchy:
-    """A branch is a connected piece between two merges. The basins come first, and the root last.
+    """A branch is a connected piece between two merges. The basins come first, and parents after their children.
 
-    `parent` is the branch that a branch merges into, and `start` the level at which it formed.
+    `parent` is the branch that a branch merges into, or a root itself, and `start` the level at which it formed.
     Links of equal level merge together, so a branch can have more than two children.
     """
 
@@ -41,6 +55,7 @@ class Hierarchy:
                 leader.append(len(start))
                 start.append(level)
         self.parent, self.start = np.array(parent, int), np.array(start)
+        self.is_root, self.root_of = self.parent == np.arange(len(parent)), roots_of(self.parent)
 
     @cached_property
     def _jumps(self) -> list[np.ndarray]:
@@ -57,28 +72,41 @@ class Hierarchy:
             branches = np.where(self.start[jump[branches]] <= levels, jump[branches], branches)
         return branches
 
-    def sizes(self, joining: np.ndarray) -> np.ndarray:
-        """Each branch's points at its end, from the points `joining` along each branch."""
-        sizes = joining.tolist()
-        for branch, parent in enumerate(self.parent[:-1].tolist()):
-            sizes[parent] += sizes[branch]
+    def names(self, basins: np.ndarray) -> np.ndarray:
+        """A name for each branch: a basin keeps its own, and a root takes the lowest of its basins'."""
+        names = np.full(len(self.parent), np.iinfo(int).max)
+        names[: len(basins)] = basins
+        np.minimum.at(names, self.root_of[: len(basins)], basins)
+        return names
+
+    def sizes(self, own: np.ndarray) -> np.ndarray:
+        """Each branch's points at its end: its `own` and those of all branches below it."""
+        sizes = own.tolist()
+        for branch, parent in enumerate(self.parent.tolist()):
+            if parent != branch:
+                sizes[parent] += sizes[branch]
         return np.array(sizes, int)
 
-    def select(self, joining: np.ndarray, mass: np.ndarray, min_size: int) -> np.ndarray:
-        """The cluster of the points that join along each branch, by excess of mass.
+    def choose(
+        self, joining: np.ndarray, mass: np.ndarray, carried: Pieces, min_size: int
+    ) -> tuple[np.ndarray, Pieces]:
+        """Which branches end a cluster that is at least as stable as the best inside it, and what each branch grew to.
 
-        `mass` sums 1 / level over those points. Where a branch first reaches `min_size`, it counts
-        the first `min_size` points of the branch and its children at the level where that happens.
+        `joining` counts the points that join along each branch, and `mass` sums 1 / level over them. Where
+        a branch first reaches `min_size`, `mass` counts all points up to that size at the level where that
+        happens. `carried` is what the basins bring along from lower levels.
         """
-        sizes, below_root = self.sizes(joining), np.arange(len(self.parent) - 1)
-        large = below_root[sizes[:-1] >= min_size]
+        sizes = self.sizes(joining + carried.size)
+        large = np.flatnonzero((sizes >= min_size) & ~self.is_root)
         continues = np.bincount(self.parent[large], minlength=len(sizes))[self.parent[large]] == 1
         # What the children bring counts at the merge, except for a cluster that only goes on growing.
-        brought = np.where(sizes - joining >= min_size, sizes - joining, 0)
+        brought = sizes - joining - carried.size
+        brought[brought < min_size] = 0
         brought[self.parent[large[continues]]] -= sizes[large[continues]]
-        stability = mass + np.divide(brought, self.start, out=np.zeros(len(sizes)), where=brought > 0)
+        at_merge = np.divide(brought, self.start, out=np.zeros(len(sizes)), where=brought > 0)
 
-        best_inside, chosen = np.zeros(len(sizes)), np.zeros(len(sizes), bool)
+        stability, best_inside = carried.stability + mass + at_merge, carried.best_inside.copy()
+        chosen = np.zeros(len(sizes), bool)
         for branch, parent, goes_on in zip(large, self.parent[large], continues):
             if goes_on:
                 stability[parent] += stability[branch]
@@ -87,9 +115,16 @@ class Hierarchy:
                 excess = stability[branch] - sizes[branch] / self.start[parent]
                 chosen[branch] = excess >= best_inside[branch]
                 best_inside[parent] += max(excess, best_inside[branch])
+        return chosen, Pieces(sizes, stability, best_inside)
 
-        holder = np.full(len(sizes), NOISE)
-        for branch in below_root[::-1]:
-            inherited = holder[self.parent[branch]]
-            holder[branch] = branch if inherited == NOISE and chosen[branch] else inherited
-        return np.unique(holder, return_inverse=True)[1] + NOISE
+
+def hand_out(parents: np.ndarray, chosen: np.ndarray, clusters: np.ndarray, numbered: int) -> int:
+    """Fill in `clusters` below the roots. A branch shares its parent's cluster or, if chosen, starts the next one.
+
+    `numbered` counts the clusters so far, and the new count is returned.
+    """
+    for branch in reversed(range(len(parents))):
+        clusters[branch] = clusters[parents[branch]]
+        if clusters[branch] == NOISE and chosen[branch]:
+            clusters[branch], numbered = numbered, numbered + 1
+    return numbered
