@@ -67,7 +67,7 @@ def test_only_a_counted_small_table_is_broadcast(spark):
     counted = runtime.pin_counted(spark.range(0, 1_000, numPartitions=3))
     assert counted.size == 1_000
     assert counted.lookup() is not counted.rows
-    assert counted._replace(size=runtime.BROADCAST_VALUES + 1).lookup() is counted.rows
+    assert counted._replace(size=runtime.BROADCAST_BYTES // 8 + 1).lookup() is counted.rows
 
 
 def test_pinned_rows_lie_in_the_shared_folder(spark):

@@ -9,15 +9,15 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The most values, counted as rows times columns, that a join may broadcast.
-BROADCAST_VALUES = 5_000_000
+# The most bytes that a join may broadcast. A number counts as eight.
+BROADCAST_BYTES = 40_000_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -66,8 +66,16 @@ class Counted(NamedTuple):
 
     def lookup(self, *columns: str) -> DataFrame:
         """All or some columns as the small side of a join: broadcast if small, else left to a skew-aware shuffle."""
-        side = self.rows.selectExpr(*columns) if columns else self.rows
-        return F.broadcast(side) if self.size * len(side.columns) <= BROADCAST_VALUES else side
+        side = self.with_rows(self.rows.selectExpr(*columns)) if columns else self
+        return F.broadcast(side.rows) if side.is_small() else side.rows
+
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast. Texts and other values of no fixed size are measured."""
+        room = BROADCAST_BYTES - 8 * self.size * len(self.rows.columns)
+        varying = [size for field in self.rows.schema if (size := _varying_bytes(field)) is not None]
+        if varying and room >= 0:
+            room -= sum(total or 0 for total in self.rows.agg(*map(F.sum, varying)).first())
+        return room >= 0
 
     def with_rows(self, rows: DataFrame) -> "Counted":
         """The same count, for the same rows with other columns."""
@@ -110,6 +118,19 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"Missing columns: {', '.join(missing)}")
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `rows` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, size: int, fewest: int, most: int) -> int:
     """How many tasks should share `size` rows: one per core, while each gets `fewest` to `most` rows."""
     busy_cores = min(spark.sparkContext.defaultParallelism, size // fewest)
@@ -127,3 +148,15 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _varying_bytes(field: StructField) -> Column | None:
+    """About how many bytes a value takes beyond its eight; None for a type of fixed size."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.octet_length(value)
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return 8 * F.array_size(value).cast("bigint")
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return F.octet_length(value.cast("string"))
+    return None

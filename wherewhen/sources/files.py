@@ -21,6 +21,12 @@ def matches(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(path))
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A path with the scheme and authority that Spark would give it."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def require_source(spark: SparkSession, pattern: str) -> None:
     """Fail before any work if there is nothing to read."""
     if not matches(spark, pattern):
