@@ -46,7 +46,8 @@ PUBLIC_VALUE = re.compile(
     r"|" + "|".join(f"[0-9A-Fa-f]{{{length}}}" for length in (32, 40, 56, 64, 96, 128)) + r")(?![A-Za-z0-9])"
 )
 
-# The words and numbers that an identifier or a path is made of. They are longer than a random key's by chance.
+# The words and numbers that an identifier or a path is made of. They are longer than a random key's
+# by chance, or else each stands between separators.
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 NAME_PART_LENGTH = 4
 
@@ -112,8 +113,7 @@ class Scanner:
         for run in re.finditer(self._candidate(), text):
             rest = PUBLIC_VALUE.sub(lambda public: " " * len(public[0]), run[0])
             for match in re.finditer(self._candidate(), rest):
-                value, parts = match[0], NAME_PART.findall(match[0])
-                if sum(map(len, parts)) >= NAME_PART_LENGTH * len(parts):
+                if _is_identifier(value := match[0]):
                     continue
                 stretches = (value[at : at + STRETCH] for at in range(0, len(value), STRETCH))
                 if len(value) < self.characters_per_token * sum(map(len, map(encoding.encode_ordinary, stretches))):
@@ -155,3 +155,8 @@ def redact_secrets(docs: DataFrame, scanner: Scanner, mask: str = "[SECRET]") ->
     redacted = per_text(redact, "string", F.col("text"))
     changes = {"text": redacted, "n_chars": F.length(redacted)}
     return docs.withColumns({name: F.coalesce(new, name) for name, new in changes.items() if name in docs.columns})
+
+
+def _is_identifier(value: str) -> bool:
+    parts = NAME_PART.findall(value)
+    return sum(map(len, parts)) >= NAME_PART_LENGTH * len(parts) or parts == re.findall("[A-Za-z0-9]+", value)
