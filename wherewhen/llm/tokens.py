@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -15,9 +16,13 @@ from wherewhen.llm.texts import cut_bytes, flat_bytes
 # In a DataFrame, the ids of a text are one binary value of this type: `np.frombuffer(ids, ID_TYPE)`.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of at most twice this many words, each of at most `LONGEST_WORD` characters.
-REMEMBERED_WORDS = 400_000
-LONGEST_WORD = 40
+# A worker remembers words in a table of 2 ** SLOT_BITS slots, about 100 MB. A word takes the place of any other
+# in its slot. A slot holds a word of fewer than `SLOT_BYTES` bytes, with its length, and up to `SLOT_IDS` ids.
+SLOT_BITS, SLOT_BYTES, SLOT_IDS = 21, 24, 12
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# The tokenizer gets this many texts at a time, so that its results stay in the processor's cache.
+TOKENIZER_BATCH = 1_000
 
 # A tokenizer that encodes this differently when it is cut into words gets whole texts instead.
 PROBE = "It's  one of the tests,\n\n  in the\tUSA: 12 345 e\u0301 ΟΔΟΣ x\u00a0 y\r\n(end).\nThe end. "
@@ -54,7 +59,7 @@ class Vocabulary:
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, but asks it only about words it has not met lately.
 
-    Byte-pair merges never join a word to the white space after it, so a text may be cut there.
+    Byte-pair merges never join a word to the white space or punctuation after it, so a text may be cut there.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -62,43 +67,72 @@ class WordEncoder:
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        whole, *by_words = self._tokenize([PROBE, *_cut_into_words(pa.array([PROBE]))[0].to_pylist()])
+        self.words = np.zeros((1 << SLOT_BITS, SLOT_BYTES // 8), np.uint64)
+        self.ids = np.zeros((1 << SLOT_BITS, SLOT_IDS), np.min_scalar_type(max(self.tokenizer.get_vocab().values())))
+        self.id_counts = np.zeros(1 << SLOT_BITS, np.uint8)
+        probe = pa.array([PROBE])
+        whole, *by_words = self._tokenize(pa.concat_arrays([probe, _cut_into_words(probe)[0]])).to_pylist()
         self.may_cut = whole == b"".join(by_words)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by the end id; and how many each text has."""
         words, first_words = _cut_into_words(texts) if self.may_cut else (texts, np.arange(len(texts) + 1))
         distinct = words.dictionary_encode()
-        encoded = pa.array(self._recall(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        data, word_bounds = flat_bytes(encoded.take(distinct.indices))
+        data, word_bounds = flat_bytes(self._recall(distinct.dictionary).take(distinct.indices))
         bounds = word_bounds[first_words] // ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), bounds[1:], self.end_id), np.diff(bounds) + 1
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if len(self.recent) > REMEMBERED_WORDS:
-            self.older, self.recent = self.recent, {}
-        known = list(map(self.recent.get, words))
-        others = {word: self.older.pop(word, None) for word, ids in zip(words, known) if ids is None}
-        unknown = [word for word, ids in others.items() if ids is None]
-        others.update(zip(unknown, self._tokenize(unknown)))
-        self.recent.update(entry for entry in others.items() if len(entry[0]) <= LONGEST_WORD)
-        return [others[word] if ids is None else ids for word, ids in zip(words, known)]
-
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        return cut_bytes(ids.values.to_numpy(), ids.offsets.to_numpy() * ID_TYPE.itemsize, pa.binary()).to_pylist()
+    def _recall(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of each word, from its slot or else from the tokenizer."""
+        keys, lengths = _padded_rows(*flat_bytes(words), SLOT_BYTES)
+        keys[:, -1] = np.minimum(lengths, SLOT_BYTES) + 1
+        keys, hashes = keys.view(np.uint64), np.zeros(len(words), np.uint64)
+        for part in keys.T:
+            hashes = (hashes ^ (hashes >> 32) ^ part) * HASH_MULTIPLIER
+        slots = (hashes >> 32).astype(np.int64) % len(self.words)
+        is_known = (self.words[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        counts = self.id_counts[slots[known]].astype(np.int64)
+        recalled = self.ids[slots[known]][np.arange(SLOT_IDS) < counts[:, None]].astype(ID_TYPE)
+        recalled = cut_bytes(recalled, np.append(0, np.cumsum(counts)) * ID_TYPE.itemsize, pa.binary())
+        asked = self._tokenize(words.take(new))
+
+        data, bounds = flat_bytes(asked)
+        ids, counts = _padded_rows(data.view(ID_TYPE), bounds // ID_TYPE.itemsize, SLOT_IDS)
+        fitting = np.flatnonzero((counts <= SLOT_IDS) & (lengths[new] < SLOT_BYTES))
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        kept = fitting[first]
+        self.words[taken], self.ids[taken], self.id_counts[taken] = keys[new[kept]], ids[kept], counts[kept]
+        return pa.concat_arrays([recalled, asked]).take(np.argsort(np.append(known, new), kind="stable"))
+
+    def _tokenize(self, texts: pa.StringArray) -> pa.BinaryArray:
+        parts = [pa.array([], pa.list_(pa.uint32()))]
+        for start in range(0, len(texts), TOKENIZER_BATCH):
+            batch = texts[start : start + TOKENIZER_BATCH].to_numpy(zero_copy_only=False).tolist()
+            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
+        ids = pa.concat_arrays(parts)
+        return cut_bytes(ids.values.to_numpy(), ids.offsets.to_numpy() * ID_TYPE.itemsize, pa.binary())
+
+
+def _padded_rows(values: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first `width` values of each run, padded with zeros, and the whole length of each run."""
+    rows, lengths = sliding_window_view(np.pad(values, (0, width)), width)[bounds[:-1]], np.diff(bounds)
+    return rows * np.tri(width + 1, width, -1, values.dtype)[np.minimum(lengths, width)], lengths
 
 
 def _cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut wherever ASCII white space follows a visible character. Also gives the index of each text's first word."""
+    """Cut before a space or line break that follows anything visible, and before a comma or stop that follows a to z.
+
+    Also gives the index of each text's first word.
+    """
     data, bounds = flat_bytes(texts)
-    spaces = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
+    before, after, is_cut = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ((after == ord(",")) | (after == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
+    spaces = np.flatnonzero(((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))) + 1
     # All white space beyond ASCII takes two bytes that start with C2, or three that start with E1 to E3.
     two_back, three_back = data.take(spaces - 2, mode="clip"), data.take(spaces - 3, mode="clip")
-    is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
