@@ -25,6 +25,22 @@ def running(spark, queries, data_dir):
     pool.shutdown(cancel_futures=True)
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def counting_scans(rows):
+    """The same rows, and an accumulator that tells how often they were read."""
+    reads, size = rows.sparkSession.sparkContext.accumulator(0.0), rows.count()
+
+    def read(batches):
+        for batch in batches:
+            reads.add(len(batch) / size)
+            yield batch
+
+    return rows.mapInArrow(read, rows.schema), reads
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for table in TABLES:

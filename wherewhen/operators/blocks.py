@@ -44,6 +44,13 @@ def sum_by(group_of: np.ndarray, columns: Iterable[np.ndarray | None], groups: i
     return np.column_stack([np.bincount(group_of, column, groups) for column in columns])
 
 
+def scrambled(bits: np.ndarray) -> np.ndarray:
+    """A hash of each unsigned 64-bit number, by the SplitMix64 finaliser (Steele et al., 2014)."""
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return bits ^ (bits >> 31)
+
+
 class Blocks:
     """The numeric columns of a DataFrame as matrices, cached for the length of a `with` block.
 

@@ -111,6 +111,11 @@ def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     return spark.createDataFrame(table, struct)
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a schema whose types hold no commas. Unlike Spark's parser, this also works inside tasks."""
+    return [column.split()[0] for column in schema.split(",")]
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail before any work, naming all the columns that `rows` lacks."""
     missing = [name for name in names if name not in rows.columns]
