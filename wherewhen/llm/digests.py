@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.llm.texts import cut_bytes, flat_bytes, per_text, places_within, slices, whole_text
+from wherewhen.operators.blocks import scrambled
 
 # Entropy is scaled from 0 to 1000. Nearly constant windows, and tables of all-different bytes, make poor features.
 TOP_ENTROPY = 1000
@@ -100,7 +101,8 @@ def compare_digests(one: bytes, other: bytes) -> float:
         ours = small_bits[start : start + step, None]
         common = np.bitwise_count(small[start : start + step, None] & large).sum(axis=2)
         expected = ours * theirs / FILTER_BITS
-        chance = expected + CHANCE_DEVIATIONS * np.sqrt(expected * (1 - ours / FILTER_BITS) * (1 - theirs / FILTER_BITS))
+        variance = expected * (1 - ours / FILTER_BITS) * (1 - theirs / FILTER_BITS)
+        chance = expected + CHANCE_DEVIATIONS * np.sqrt(variance)
         beyond = np.where(common >= BITS_PER_FEATURE, common - chance, 0).clip(0)
         held += (beyond / np.maximum(np.minimum(ours, theirs) - chance, 1)).max(axis=1) @ ours[:, 0]
     return min(1.0, held / small_bits.sum())
@@ -161,23 +163,16 @@ def _digests(texts: pa.StringArray, rarity: Rarity) -> pa.Array:
 
 
 def _features(data: np.ndarray, bounds: np.ndarray, rarity: Rarity) -> tuple[np.ndarray, np.ndarray]:
-    """The number of its text and the hash of each feature, in order. A text lists a feature once, and has at least one."""
+    """The number of its text and the hash of each feature, in order. A text has at least one, and none twice."""
     ranks = np.array(rarity.ranks, np.uint16)[window_entropies(data, bounds, rarity.window)]
     places = select_features(ranks, rarity.window)
     owner, hashes = np.searchsorted(bounds, places, "right") - 1, np.zeros(len(places), np.uint64)
     if len(places):
         for word in sliding_window_view(data, rarity.window)[places].view("<u8").T:
-            hashes = _mixed(hashes ^ word)
+            hashes = scrambled(hashes ^ word)
     firsts = np.sort(np.unique(hashes + owner.astype(np.uint64), return_index=True)[1])
     owner, hashes = owner[firsts], hashes[firsts]
     bare = np.flatnonzero(np.bincount(owner, minlength=len(bounds) - 1) == 0)
     whole = np.array([xxhash.xxh64_intdigest(data[bounds[text] : bounds[text + 1]]) for text in bare], np.uint64)
     at = np.searchsorted(owner, bare)
     return np.insert(owner, at, bare), np.insert(hashes, at, whole)
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser (Steele et al., 2014)."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wherewhen.llm.texts import flat_bytes, number_distinct, per_text, slices, whole_text
-from wherewhen.runtime import fetch_at_most, pin, pin_counted, unused_name
+from wherewhen.runtime import column_names, fetch_at_most, pin, pin_counted, unused_name
 
 UNDETERMINED = "und"
 SPACE = np.uint32(ord(" "))
@@ -42,7 +42,7 @@ Tables = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The models in the order of their languages' names. A text in a bin above its language's `last_bin` is rejected."""
+    """The models in the order of their languages' names. A text beyond its language's last bin is rejected."""
 
     order: int
     languages: list[str]
@@ -91,11 +91,11 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         score = known / _relative_likelihoods(bits, bare.sharpness).sum(axis=1)
         rejected = _entropy_bin(entropy) > np.append(bare.last_bins, -1)[best]
         verdicts = pa.array([*bare.languages, UNDETERMINED]).take(best), score, pa.array(entropy, mask=~known), rejected
-        return pa.StructArray.from_arrays(verdicts, VERDICT_SCHEMA.split()[::2])
+        return pa.StructArray.from_arrays(verdicts, column_names(VERDICT_SCHEMA))
 
     verdict = unused_name(docs, "verdict")
     judged = docs.withColumn(verdict, per_text(identify, VERDICT_SCHEMA, F.col("text")))
-    return judged.withColumns({name: F.col(verdict)[name] for name in VERDICT_SCHEMA.split()[::2]}).drop(verdict)
+    return judged.withColumns({name: F.col(verdict)[name] for name in column_names(VERDICT_SCHEMA)}).drop(verdict)
 
 
 def text_costs(texts: pa.StringArray, tables: list[Tables], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +122,8 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = pa.table(batch).drop_columns("text").append_column("row", [np.arange(len(batch))])
-            for group in keys.group_by(["lang", "calibrates"], use_threads=False).aggregate([("row", "list")]).to_pylist():
+            groups = keys.group_by(["lang", "calibrates"], use_threads=False).aggregate([("row", "list")])
+            for group in groups.to_pylist():
                 parts = [
                     pa.table({"gram": grams.view(f"U{order}").ravel(), "count": np.bincount(occurrences)})
                     for _, texts in slices(batch["text"].take(group["row_list"]))
@@ -151,7 +152,8 @@ def _smoothed(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
     stored = F.sum("grams").over(Window.partitionBy("lang", "level").orderBy(F.desc("count"))) <= share
     once, twice = (F.sum(F.when(F.col("count") == times, F.col("grams")).otherwise(0)) + 1 for times in (1, 2))
     rules = spectrum.withColumn("stored", stored).groupBy("lang", "level")
-    rules = rules.agg((once / (once + 2 * twice)).alias("discount"), F.expr("min(count) FILTER (WHERE stored) AS least"))
+    discount = (once / (once + 2 * twice)).alias("discount")
+    rules = rules.agg(discount, F.expr("min(count) FILTER (WHERE stored) AS least"))
 
     # A context has at most one n-gram for each letter of Unicode.
     total = F.sum("count").over(Window.partitionBy("lang", F.expr("left(gram, level - 1)")))
@@ -161,7 +163,8 @@ def _smoothed(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
 
 def _tables(grams: pa.Table, order: int) -> Tables:
     """One language's arrays. Shorter n-grams are padded with leading zeros, which leave their hashes as they are."""
-    points = _code_points(pc.utf8_lpad(grams["gram"].combine_chunks().cast(pa.string()), order, "\0")).reshape(-1, order)
+    padded = pc.utf8_lpad(grams["gram"].combine_chunks().cast(pa.string()), order, "\0")
+    points = _code_points(padded).reshape(-1, order)
     by_hash = np.argsort(_hashes(points))
     points, discounted = points[by_hash], grams["discounted"].to_numpy()[by_hash]
     contexts, context_of = np.unique(_hashes(points[:, :-1]), return_inverse=True)
@@ -189,7 +192,8 @@ def _calibrated(models: LanguageModels, held_back: DataFrame, reject_rate: float
                     columns[name] = np.rint(BIT * np.square(misses).sum(axis=1)).astype(np.int64)
                 yield pa.record_batch(columns).filter(lengths > 0)
 
-    measured = held_back.mapInArrow(measure, ", ".join(["language int", *(f"{name} bigint" for name in ("bin", *errors))]))
+    schema = "language int, bin bigint, " + ", ".join(f"{name} bigint" for name in errors)
+    measured = held_back.mapInArrow(measure, schema)
     totals = measured.groupBy("language", "bin").agg(F.count("*").alias("texts"), *(F.sum(e).alias(e) for e in errors))
     totals = fetch_at_most(totals, len(languages) * (ENTROPY_BINS + 1), "calibration bins")
     histogram = np.zeros((len(languages), ENTROPY_BINS + 1), np.int64)
@@ -217,7 +221,8 @@ def _distinct_grams(texts: pa.StringArray, order: int) -> Iterator[tuple[np.ndar
     bounds = np.append(0, np.cumsum(np.add.reduceat(predicted, starts, dtype=np.int32)))
     kept = predicted.copy()
     kept[starts[:, None] + np.arange(order)] = True
-    windows, predicted = sliding_window_view(np.where(letters, points, SPACE)[kept], order), predicted[kept][order - 1 :]
+    windows = sliding_window_view(np.where(letters, points, SPACE)[kept], order)
+    predicted = predicted[kept][order - 1 :]
     for start in range(0, len(windows), CHUNK_CHARACTERS):
         chunk = slice(start, start + CHUNK_CHARACTERS)
         if len(at := np.flatnonzero(predicted[chunk])):

@@ -80,7 +80,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     # The slots are bounded by the capacity alone; see `best_two_fit`.
     slots = F.broadcast(local_table(spark, _slots(best_two_fit(counts)), SLOT_SCHEMA))
-    placed = _ranked(rows, counts).join(slots, F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank"))
+    takes_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
+    placed = _ranked(rows, counts).join(slots, takes_slot)
     return placed.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) div copies AS sequence_id",
@@ -130,7 +131,7 @@ def best_two_fit(counts: np.ndarray) -> Iterator[Pattern]:
 
 
 def _tightest_pair(stock: np.ndarray, room: int) -> tuple[int, ...]:
-    """The two lengths in stock with the largest sum up to `room`. Ties go to the most even pair, to spare short ones."""
+    """The two lengths in stock with the largest sum up to `room`. The most even pair wins, to spare short ones."""
     lengths = np.flatnonzero(stock[:room])
     shorter = lengths[2 * lengths <= room]
     longer = lengths[np.searchsorted(lengths, room - shorter, "right") - 1]
@@ -154,7 +155,7 @@ def _slots(patterns: Iterator[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked(rows: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Add each row's `rank` by `draw` within its length. A frequent length is cut into blocks of draws, ranked apart."""
+    """Add each row's `rank` by `draw` within its length. A frequent length is ranked in blocks of draws."""
     block_size = counts.sum() // (PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1
     blocks = F.get(constant((counts // block_size + 1).tolist(), "array<bigint>"), F.col("length").cast("int"))
     rows = rows.withColumn("block", F.shiftright((F.shiftright("draw", 32) + (1 << 31)) * blocks, 32))

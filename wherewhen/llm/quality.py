@@ -8,7 +8,7 @@ certified rungs are then safe together, the one that makes the fewest errors on
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
@@ -45,7 +45,7 @@ POOL = "(pooled)"
 
 @dataclass(frozen=True)
 class RiskControl:
-    """With probability `confidence`, the cutoffs reject at most `max_false_rejection` of the good documents of every stratum.
+    """With probability `confidence`, no stratum loses over `max_false_rejection` of its good documents to the cutoffs.
 
     That holds if the labelled documents are a random sample. Beyond the `max_strata` largest, strata are pooled.
     """
@@ -58,7 +58,7 @@ class RiskControl:
 
 
 class Certificate(NamedTuple):
-    """A stratum's cutoffs, its `good` holdout documents, how many of them are `rejected`, and the bound on that rate."""
+    """A stratum's cutoffs, its `good` holdout documents, how many are `rejected`, and the bound on that rate."""
 
     cutoffs: dict[str, float]
     good: int
@@ -82,7 +82,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, control: RiskControl = Ris
 
 def measure_documents(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """`doc_id`, `stratum`, the counts of `text_counts` and `base_failed` for every row. A null or empty text fails."""
-    counted = docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), text_counts(F.col("text")).alias("n"))
+    counts = text_counts(F.col("text")).alias("n")
+    counted = docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), counts)
     return counted.select("doc_id", "stratum", "n.*").withColumn("base_failed", F.expr(BASE_FAILURE))
 
 
@@ -102,9 +103,9 @@ def calibrate_thresholds(measured: DataFrame, labels: DataFrame, control: RiskCo
     histograms = {name: np.zeros((2, len(ladder) + 1), np.int64) for name in (*strata, POOL)}
     for name, good, rungs, count in holdout.groupBy(_pooled(strata), "good", F.expr(passed_rungs)).count().collect():
         histograms[name][int(good), rungs] = count
-    tested = {name: histogram for name, histogram in histograms.items() if histogram[1].any()}
+    tested = [(name, histogram) for name, histogram in histograms.items() if histogram[1].any()]
     level = (1 - control.confidence) / max(1, len(tested))
-    found = {name: _certify(*histogram, ladder, control.max_false_rejection, level) for name, histogram in tested.items()}
+    found = {name: _certify(bad, good, ladder, control.max_false_rejection, level) for name, (bad, good) in tested}
     return Thresholds(control, strata, {name: certificate for name, certificate in found.items() if certificate})
 
 
@@ -113,12 +114,16 @@ def apply_thresholds(measured: DataFrame, thresholds: Thresholds) -> DataFrame:
 
     A value equal to its cutoff passes. A stratum without a certificate has no cutoffs and a null bound.
     """
-    stratum, certificates = _pooled(thresholds.strata), thresholds.certificates.items()
+    stratum = _pooled(thresholds.strata)
+
+    def of_stratum(value: Callable[[Certificate], float]) -> Column:
+        return looked_up(stratum, {name: value(each) for name, each in thresholds.certificates.items()}, "double")
+
     failures = [
-        F.when(F.expr(value) > looked_up(stratum, {name: each.cutoffs[rule] for name, each in certificates}, "double"), rule)
-        for rule, value in thresholds.control.rules.items()
+        F.when(F.expr(signal) > of_stratum(lambda each: each.cutoffs[rule]), rule)
+        for rule, signal in thresholds.control.rules.items()
     ]
-    risk_bound = looked_up(stratum, {name: each.risk_bound for name, each in certificates}, "double")
+    risk_bound = of_stratum(lambda each: each.risk_bound)
     judged = measured.withColumns({"failed_rules": F.array_compact(F.array(*failures)), "risk_bound": risk_bound})
     return judged.withColumns({"stratum": stratum, "kept": F.expr("NOT base_failed AND size(failed_rules) = 0")})
 

@@ -60,7 +60,7 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
 
 
 def _preferred_slots(shard: int, size: int) -> Iterator[int]:
-    """All slots, from a start and in steps that depend on the shard alone. A prime size lets any step reach them all."""
+    """All slots, from a start and in steps that depend on the shard alone. In a prime table, any step reaches all."""
     digest = hashlib.sha256(str(shard).encode()).digest()
     start, step = int.from_bytes(digest[:8]) % size, int.from_bytes(digest[8:16]) % (size - 1) + 1
     return ((start + turn * step) % size for turn in range(size))

@@ -88,7 +88,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     rows to drop is too large to broadcast.
     """
     name = unused_name(docs, "identity")
-    identity = F.expr("named_struct('no_id', doc_id IS NULL, 'id', coalesce(bigint(doc_id), 0), 'text', xxhash64(text))")
+    identity = F.expr("struct(doc_id IS NULL AS no_id, coalesce(bigint(doc_id), 0) AS id, xxhash64(text) AS text)")
     rows = pin_counted(docs.select(identity.alias(name), fingerprint(F.col("text"), settings).alias("fingerprint")))
     versions = with_first_of_group(rows, name, settings).groupBy(name, (F.col(name) == F.col("first")).alias("stays"))
     surplus = pin_counted(versions.count().where("count > 1 OR NOT stays").drop("count"))

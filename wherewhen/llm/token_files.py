@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from wherewhen.llm.texts import cut_bytes, ids_and_texts, slices
 from wherewhen.llm.tokens import ID_TYPE, Vocabulary
+from wherewhen.runtime import column_names
 from wherewhen.sources.files import full_uri
 
 BLOCK_IDS = 1 << 14
@@ -67,7 +68,7 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, bloc
                     writer.add(batch["doc_id"][rows], *encode(texts))
             documents = writer.finish()
         entry = [pa.array([part], pa.int32()), [name], first["doc_id"][:1], batch["doc_id"][-1:]]
-        yield pa.record_batch([*entry, [documents], [writer.tokens]], MANIFEST_SCHEMA.split()[::2])
+        yield pa.record_batch([*entry, [documents], [writer.tokens]], column_names(MANIFEST_SCHEMA))
 
     order = ["doc_id", F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wherewhen.functions.basics import constant
 from wherewhen.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
 from wherewhen.llm.texts import cut_bytes, flat_bytes, ids_and_texts, number_distinct, per_text, slices, split_words
-from wherewhen.runtime import collect_at_most, fetch_at_most, pin, unused_name
+from wherewhen.runtime import collect_at_most, column_names, fetch_at_most, pin, unused_name
 
 STEM_LENGTHS = (4, 5, 6, 7)
 LONGEST_TERM = 40
@@ -76,7 +76,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grade: str, training: Train
                 bounds = pa.array(np.searchsorted(features.row, np.arange(len(texts) + 1)), pa.int32())
                 lists = [pa.ListArray.from_arrays(bounds, values) for values in (features.column, features.value)]
                 known = [batch[name][rows] for name in ("draw", "grade", "weight")]
-                yield pa.record_batch([*known, marked_words, *lists], schema.split()[::2])
+                yield pa.record_batch([*known, marked_words, *lists], column_names(schema))
 
     schema = "draw bigint, grade int, weight double, marked bigint, columns array<bigint>, values array<double>"
     rows = fetch_at_most(sample.mapInArrow(describe, schema), 2 * MOST_GRADES * training.sample_per_grade, "examples")
@@ -97,7 +97,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grade: str, training: Train
 
 
 def toxicity_verdict(text: Column, model: SeverityModel, cutoff: float = 0.5) -> Column:
-    """A struct of the expected `severity`, the median `grade`, `p_toxic` for a grade above 0, and `toxic` above the cutoff.
+    """A struct of the expected `severity`, the median `grade`, `p_toxic` for a grade above 0, and the flag `toxic`.
 
     A text without markers, be it null or empty, gets what the thresholds alone give.
     """
@@ -108,7 +108,7 @@ def toxicity_verdict(text: Column, model: SeverityModel, cutoff: float = 0.5) ->
         p_toxic = above[:, np.searchsorted(model.grades, 0, "right")].copy()
         severity = (-np.diff(above, axis=1) * model.grades).sum(axis=1)
         median = model.grades[(above[:, 1:] > 0.5).sum(axis=1)].astype(np.int32)
-        return pa.StructArray.from_arrays([severity, median, p_toxic, p_toxic > cutoff], VERDICT_SCHEMA.split()[::2])
+        return pa.StructArray.from_arrays([severity, median, p_toxic, p_toxic > cutoff], column_names(VERDICT_SCHEMA))
 
     return per_text(judge, VERDICT_SCHEMA, text)
 
@@ -117,7 +117,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -
     """Add the fields of `toxicity_verdict` to every row, in the place of any earlier columns of their names."""
     verdict = unused_name(docs, "verdict")
     judged = docs.withColumn(verdict, toxicity_verdict(F.col("text"), model, cutoff))
-    return judged.withColumns({name: F.col(verdict)[name] for name in VERDICT_SCHEMA.split()[::2]}).drop(verdict)
+    return judged.withColumns({name: F.col(verdict)[name] for name in column_names(VERDICT_SCHEMA)}).drop(verdict)
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
@@ -128,8 +128,8 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> Da
 def _training_sample(docs: DataFrame, labels: DataFrame, grade: str, per_grade: int) -> DataFrame:
     """(draw, text, grade, weight). Labels are thinned by a hash of their id, so a bounded list goes to the texts."""
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna()
-    graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade")).join(docs.select("doc_id"), "doc_id", "left_semi")
-    graded = pin(graded)
+    graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    graded = pin(graded.join(docs.select("doc_id"), "doc_id", "left_semi"))
     sizes = collect_at_most(graded.groupBy("grade").count(), MOST_GRADES, "grades")
     weights = constant({level: max(1.0, size / per_grade) for level, size in sizes}, "map<string,double>")
     chosen = graded.withColumn("weight", weights[F.col("grade").cast("string")])
@@ -162,7 +162,8 @@ def _markers(sample: DataFrame, training: Training) -> list[str]:
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = _log_likelihood(toxic, all_toxic) + _log_likelihood(clean, all_clean)
     evidence = 2 * (apart - _log_likelihood(toxic + clean, all_toxic + all_clean))
-    telling = counts.where((toxic / all_toxic >= training.min_ratio * clean / all_clean) & (evidence >= training.min_evidence))
+    is_commoner = toxic / all_toxic >= training.min_ratio * clean / all_clean
+    telling = counts.where(is_commoner & (evidence >= training.min_evidence))
     best = telling.orderBy(evidence.desc(), "term").limit(training.max_terms).collect()
     entries = np.cumsum([row.toxic + row.clean for row in best])
     return [row.term for row in best[: np.searchsorted(entries, MOST_ENTRIES, "right")]]
