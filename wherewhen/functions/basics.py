@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from functools import lru_cache, wraps
 from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,11 +33,11 @@ def built_once(build: Callable) -> Callable:
     return wraps(build)(lambda *args: remembered(SparkSession.active().sparkContext, *args))
 
 
-def evaluated_once(value: Column) -> Column:
-    """`value`, in a form that later filters read instead of recomputing.
+def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
+    """`rows.where(condition)` for a condition on parsed columns, which it reads instead of recomputing.
 
     Catalyst pushes a filter below a projection by pasting in a copy of the expression for every
     mention of its column. No source can use a filter on parsed text, so that would only parse each
-    cell several times. An always-true test that Catalyst cannot fold keeps the filter on top.
+    cell several times. A filter on a generated column stays on top, and lets all other filters by.
     """
-    return F.when(F.expr("spark_partition_id() >= 0"), value)
+    return rows.withColumn("_passes", F.explode(F.array(condition))).where("_passes").drop("_passes")

@@ -1,14 +1,13 @@
 """Times of day, dates and periods. All are wall-clock values, whatever the session's time zone."""
 
 import math
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant, looked_up
 from wherewhen.functions.numbers import parse_number
-from wherewhen.functions.text import unaccented
+from wherewhen.functions.text import ascii_capitals
 from wherewhen.settings import PERIOD_PREFIXES, PERIODS
 
 HOURS = range(24)
@@ -42,10 +41,7 @@ def parse_timestamp(text: Column) -> Column:
 
 def reported_period(text: Column) -> Column:
     """The period that free text names, whatever its case, accents, punctuation or closing words."""
-    # Only A to Z matter here. Two more letters have their capitals in that range.
-    capitals = F.translate(unaccented(text), ascii_lowercase + "ıß", ascii_uppercase + "IS")
-    words = F.regexp_replace(capitals, "[^A-Z]+", " ")
-    return looked_up(F.regexp_extract(words, f"^ ?({'|'.join(PERIOD_PREFIXES)})", 1), PERIOD_PREFIXES)
+    return looked_up(F.regexp_extract(ascii_capitals(text), f"^ ?({'|'.join(PERIOD_PREFIXES)})", 1), PERIOD_PREFIXES)
 
 
 def period_of(hour: Column) -> Column:

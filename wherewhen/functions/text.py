@@ -1,5 +1,8 @@
 """One spelling for names that are published in many."""
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +31,16 @@ def fold_upper(text: Column) -> Column:
     return F.upper(unaccented(text))
 
 
+def ascii_capitals(text: Column) -> Column:
+    """The letters of `fold_upper` that are A to Z, with one space for each run of anything else.
+
+    Unlike `fold_upper`, this calls no Java method, so Catalyst can move filters past it. A sign that
+    stands for several letters, such as a ligature, gives the first.
+    """
+    spelled = F.translate(F.regexp_replace(text, r"\p{M}", ""), *_capitals_table())
+    return F.regexp_replace(spelled, "[^A-Z]+", " ")
+
+
 def strip_house_number(street: Column) -> Column:
     """Cut a folded street name before its house number. `RUA C JR., 9` stays whole."""
     return F.regexp_replace(street, HOUSE_NUMBER, "")
@@ -37,3 +50,11 @@ def unify_dashes(text: Column) -> Column:
     """Make every dash a hyphen and every run of white space one space, then trim."""
     tidied = F.trim(F.regexp_replace(F.regexp_replace(text, f"[{DASHES}]", "-"), r"(?U)\s+", " "))
     return F.when(text.rlike(ALREADY_TIDY), text).otherwise(tidied)
+
+
+@cache
+def _capitals_table() -> tuple[str, str]:
+    """The characters whose folded form starts with A to Z, and those letters. None lies beyond Unicode's plane 1."""
+    folded = ((sign, unicodedata.normalize("NFKD", sign).upper()[0]) for sign in map(chr, range(ord("a"), 0x20000)))
+    signs, capitals = zip(*((sign, capital) for sign, capital in folded if "A" <= capital <= "Z"))
+    return "".join(signs), "".join(capitals)

@@ -14,6 +14,7 @@ from wherewhen.settings import FEATURES
 MAX_CLASSES = 2_000
 
 INDICATOR_PREFIX = "nat_"
+LUMPED = "OUTROS_AGRUPADOS"
 
 
 def count_by_class(rows: DataFrame, weight: str = "1") -> DataFrame:
@@ -27,9 +28,9 @@ def class_sizes(rows: DataFrame, weight: str = "1", min_rows: int = 1) -> dict[s
     return dict(sorted(collect_at_most(count_by_class(rows, weight).where(f"n >= {min_rows}"), MAX_CLASSES, "classes")))
 
 
-def is_one_of(names: Sequence[str]) -> Column:
-    """Whether a row's category is listed."""
-    return F.array_contains(constant(names, "array<string>"), F.col("category"))
+def is_one_of(names: Sequence[str], column: str = "category") -> Column:
+    """Whether a row's category, or its value in another text column, is listed."""
+    return F.array_contains(constant(names, "array<string>"), F.col(column))
 
 
 def rank_largest(sizes: DataFrame, top: int) -> DataFrame:
@@ -63,24 +64,29 @@ def drop_rare_classes(rows: DataFrame, min_rows: int, weight: str = "1") -> Data
     return rows.join(pin_counted(frequent).lookup(), "category", "left_semi").select(*rows.columns)
 
 
-def lumped_class(rows: DataFrame, top: int, other: str) -> tuple[Column, list[str]]:
-    """The category if it is among the `top` commonest in `rows`, else `other`; and the values that occur."""
+def lumped_class(rows: DataFrame, top: int, other: str, column: str = "category") -> tuple[Column, list[str]]:
+    """The value of `column` if it is among the `top` commonest in `rows`, else `other`; and the values that occur."""
     # One group more than is kept shows whether any row is left to lump.
-    groups = rows.groupBy("category").count().orderBy(F.isnull("category"), F.desc("count"), "category")
-    leaders = [row.category for row in groups.limit(top + 1).collect()]
+    groups = rows.groupBy(column).count().orderBy(F.isnull(column), F.desc("count"), column)
+    leaders = [row[column] for row in groups.limit(top + 1).collect()]
     kept = [name for name in leaders[:top] if name is not None]
     values = {*kept, other} if len(leaders) > len(kept) else kept
-    return F.when(is_one_of(kept), F.col("category")).otherwise(other), sorted(values)
+    return F.when(is_one_of(kept, column), F.col(column)).otherwise(other), sorted(values)
 
 
-def one_hot(rows: DataFrame, top: int | None = None, other: str = "OUTROS_AGRUPADOS") -> tuple[DataFrame, list[str]]:
-    """Encode the class as an array of indicators, and return the vocabulary that orders them.
+def one_hot(
+    rows: DataFrame, top: int | None = None, other: str = LUMPED, column: str = "category"
+) -> tuple[DataFrame, list[str]]:
+    """Encode the class, or another text column, as an array of indicators, and return the vocabulary that orders them.
 
     Adds `lumped`, `column_name`, `position` and `flags`. Without `top` nothing is lumped, and a
-    null category has no flag set.
+    null has no flag set.
     """
-    require_columns(rows, ["category"])
-    value, vocabulary = (F.col("category"), list(class_sizes(rows))) if top is None else lumped_class(rows, top, other)
+    require_columns(rows, [column])
+    if top is None:
+        value, vocabulary = F.col(column), list(class_sizes(rows.select(F.col(column).alias("category"))))
+    else:
+        value, vocabulary = lumped_class(rows, top, other, column)
     flags = ", ".join(f"position <=> {position}" for position in range(len(vocabulary)))
     encoded = rows.withColumn("lumped", value).withColumns(
         {"column_name": F.concat(F.lit(INDICATOR_PREFIX), "lumped"), "position": label_of(F.col("lumped"), vocabulary)}
@@ -88,9 +94,9 @@ def one_hot(rows: DataFrame, top: int | None = None, other: str = "OUTROS_AGRUPA
     return encoded.withColumn("flags", F.expr(f"CAST(array({flags}) AS array<boolean>)")), vocabulary
 
 
-def one_hot_wide(rows: DataFrame, top: int | None = None, other: str = "OUTROS_AGRUPADOS") -> DataFrame:
+def one_hot_wide(rows: DataFrame, top: int | None = None, other: str = LUMPED, column: str = "category") -> DataFrame:
     """`rows` with one boolean `nat_<class>` column for each entry of the vocabulary."""
-    encoded, vocabulary = one_hot(rows, top, other)
+    encoded, vocabulary = one_hot(rows, top, other, column)
     indicators = [F.get("flags", position).alias(INDICATOR_PREFIX + name) for position, name in enumerate(vocabulary)]
     return encoded.select(*rows.columns, *indicators)
 

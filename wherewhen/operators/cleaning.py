@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import built_once, evaluated_once
+from wherewhen.functions.basics import built_once
 from wherewhen.functions.clock import hour_and_minute, parse_timestamp, reported_period
 from wherewhen.functions.geo import in_box
 from wherewhen.functions.numbers import parse_decimal
@@ -24,7 +24,7 @@ def clean(prepared: DataFrame, city: Box = CITY_BOX) -> DataFrame:
     """Add the typed columns to a table or stream of prepared incidents.
 
     No row is dropped: a bad value gives null, and the flags `geo_valid` and `has_exact_hour`
-    say what each row is fit for.
+    say what each row is fit for. This is a plain projection, so later filters still reach the source.
     """
     require_columns(prepared, REQUIRED_COLUMNS)
     district = F.col("bairro") if "bairro" in prepared.columns else F.lit(None).cast("string")
@@ -36,7 +36,7 @@ def clean(prepared: DataFrame, city: Box = CITY_BOX) -> DataFrame:
 @built_once
 def _parsed_columns() -> dict[str, Column]:
     hour, minute = hour_and_minute(F.col("hora_ocorrencia_bo"))
-    parsed = {
+    return {
         "lat": parse_decimal(F.col("latitude")),
         "lon": parse_decimal(F.col("longitude")),
         "hour": hour,
@@ -45,7 +45,6 @@ def _parsed_columns() -> dict[str, Column]:
         "category": unify_dashes(F.col("natureza_apurada")),
         "occurred_at": parse_timestamp(F.col("data_ocorrencia_bo")),
     }
-    return {name: evaluated_once(value) for name, value in parsed.items()}
 
 
 @built_once

@@ -1,4 +1,7 @@
-"""Counts by class, hour and period. Each is one scan with partial aggregation, so hot keys cost nothing extra."""
+"""Counts by class, hour and period. Each is one scan with partial aggregation, so hot keys cost nothing extra.
+
+`weight` names the row count of rows that are already grouped.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +39,16 @@ def dataset_summary(clean: DataFrame, min_class_rows: int = MIN_CLASS_ROWS) -> D
     )
 
 
-def class_counts(rows: DataFrame) -> DataFrame:
+def class_counts(rows: DataFrame, weight: str = "1") -> DataFrame:
     """(category, n, share, rank) for every class, however many there are."""
-    ranked = number_rows(count_by_class(rows), F.desc("n"), "category").rows
+    ranked = number_rows(count_by_class(rows, weight), F.desc("n"), "category").rows
     total = ranked.selectExpr("sum(n)").scalar()
     return ranked.select("category", "n", (F.col("n") / total).alias("share"), F.expr(f"int({POSITION} + 1) AS rank"))
 
 
-def class_imbalance(rows: DataFrame) -> DataFrame:
+def class_imbalance(rows: DataFrame, weight: str = "1") -> DataFrame:
     """The commonest and the rarest class, and the ratio of their sizes. No row if there is no class."""
-    extremes = count_by_class(rows).selectExpr(
+    extremes = count_by_class(rows, weight).selectExpr(
         "count(*) AS n_classes",
         "min(struct(-n, category)).category AS largest_class",
         "max(n) AS largest_n",
@@ -56,26 +59,28 @@ def class_imbalance(rows: DataFrame) -> DataFrame:
     return extremes.where("n_classes > 0")
 
 
-def count_over_domain(rows: DataFrame, domain: DataFrame, key: str) -> DataFrame:
+def count_over_domain(rows: DataFrame, domain: DataFrame, key: str, weight: str = "1") -> DataFrame:
     """`domain` with the number of `rows` for each of its keys, as `n`; 0 for a key that never occurs."""
-    return domain.join(rows.groupBy(key).count(), key, "left").selectExpr(*domain.columns, "coalesce(count, 0) AS n")
+    counts = rows.groupBy(key).agg(F.expr(f"sum({weight}) AS n"))
+    return domain.join(counts, key, "left").selectExpr(*domain.columns, "coalesce(n, 0) AS n")
 
 
-def hour_histogram(rows: DataFrame) -> DataFrame:
+def hour_histogram(rows: DataFrame, weight: str = "1") -> DataFrame:
     """(hour, n) for all 24 hours."""
-    return count_over_domain(rows, local_table(rows.sparkSession, zip(HOURS), "hour int"), "hour")
+    return count_over_domain(rows, local_table(rows.sparkSession, zip(HOURS), "hour int"), "hour", weight)
 
 
-def period_histogram(rows: DataFrame) -> DataFrame:
+def period_histogram(rows: DataFrame, weight: str = "1") -> DataFrame:
     """(period, position, label, n) for all four periods."""
     periods = [(period.name, position, period.label) for position, period in enumerate(PERIODS, 1)]
     domain = local_table(rows.sparkSession, periods, "period string, position int, label string")
-    return count_over_domain(rows, domain, "period")
+    return count_over_domain(rows, domain, "period", weight)
 
 
-def hourly_signature(rows: DataFrame, top: int = SIGNATURE_CLASSES) -> DataFrame:
+def hourly_signature(rows: DataFrame, top: int = SIGNATURE_CLASSES, weight: str = "1") -> DataFrame:
     """(category, hour, class_rank, n, share): how each of the commonest classes spreads over the 24 hours."""
-    hours = _hourly_counts(rows, top).withColumnRenamed("n", "total").selectExpr("*", "posexplode(hourly) AS (hour, n)")
+    classes = _hourly_counts(rows, top, weight).withColumnRenamed("n", "total")
+    hours = classes.selectExpr("*", "posexplode(hourly) AS (hour, n)")
     return hours.selectExpr("category", "hour", "class_rank", "n", "n / total AS share")
 
 
@@ -93,7 +98,7 @@ def region_counts(points: DataFrame, box: Box = FOCUS_BOX) -> DataFrame:
     return regions.selectExpr("region", "n", "try_divide(n, total) AS share")
 
 
-def _hourly_counts(rows: DataFrame, top: int) -> DataFrame:
-    hourly = ", ".join(f"count_if(hour = {hour})" for hour in HOURS)
+def _hourly_counts(rows: DataFrame, top: int, weight: str = "1") -> DataFrame:
+    hourly = ", ".join(f"sum(IF(hour = {hour}, {weight}, 0))" for hour in HOURS)
     per_class = rows.where("category IS NOT NULL").groupBy("category")
-    return rank_largest(per_class.agg(F.expr("count(*) AS n"), F.expr(f"array({hourly}) AS hourly")), top)
+    return rank_largest(per_class.agg(F.expr(f"sum({weight}) AS n"), F.expr(f"array({hourly}) AS hourly")), top)

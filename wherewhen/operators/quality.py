@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import evaluated_once
+from wherewhen.functions.basics import where_parsed
 from wherewhen.functions.clock import normalize_clock, period_midpoint, period_of, reported_period
 from wherewhen.functions.geo import in_box, metres_between
 from wherewhen.functions.numbers import parse_decimal
@@ -105,11 +105,9 @@ def fill_error(numbered: Counted, city: Box = CITY_BOX) -> DataFrame:
         for source, key in (("street", STREET), ("district", DISTRICT))
     )
     names = ("latitude", "longitude", "own_latitude", "own_longitude")
-    loans = by_street.unionByName(by_district).withColumns(
-        {name: evaluated_once(parse_decimal(F.col(name))) for name in names}
-    )
+    loans = by_street.unionByName(by_district).withColumns({name: parse_decimal(F.col(name)) for name in names})
     lat, lon, own_lat, own_lon = map(F.col, names)
-    measured = loans.where(in_box(lat, lon, city) & in_box(own_lat, own_lon, city))
+    measured = where_parsed(loans, in_box(lat, lon, city) & in_box(own_lat, own_lon, city))
     return measured.withColumn("metres", metres_between(lat, lon, own_lat, own_lon)).groupBy("source").agg(
         F.expr("count(*) AS n"),
         F.expr("avg(metres) AS mean_metres"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import built_once, evaluated_once
+from wherewhen.functions.basics import built_once
 from wherewhen.functions.clock import requested_hour
 from wherewhen.functions.numbers import is_finite
 from wherewhen.operators.views import with_hour_features
@@ -41,7 +41,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 @built_once
 def _hour() -> Column:
-    return evaluated_once(requested_hour(F.col("horario").cast("string")))
+    return requested_hour(F.col("horario").cast("string"))
 
 
 @built_once

@@ -4,10 +4,12 @@ Which one an analysis uses matters: imputed hours widen the picture of where thi
 they would put four false peaks into any count by hour, and must never train a model.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import built_once
+from wherewhen.functions.basics import built_once, where_parsed
 from wherewhen.functions.clock import hour_encodings, period_midpoint, period_of
 from wherewhen.functions.geo import in_box
 from wherewhen.operators.classes import drop_rare_classes
@@ -19,14 +21,19 @@ MIN_CLASS_ROWS = 50
 HOUR_FEATURES = ("hour_norm", "hour_sin", "hour_cos", "period")
 
 
+def located(clean: DataFrame) -> DataFrame:
+    """The clean rows with usable coordinates."""
+    return where_parsed(clean, F.col("geo_valid"))
+
+
 def geo_view(clean: DataFrame) -> DataFrame:
     """Every incident with usable coordinates, whether or not its time is known."""
-    return _select_present(clean.where("geo_valid"), "row_id", "lat", "lon", "category", "district")
+    return _select_present(located(clean), "row_id", "lat", "lon", "category", "district")
 
 
 def exact_view(clean: DataFrame) -> DataFrame:
     """Located incidents with an exact hour, of every class."""
-    timed = with_hour_features(clean.where("geo_valid AND has_exact_hour"))
+    timed = with_hour_features(where_parsed(clean, F.expr("geo_valid AND has_exact_hour")))
     return _select_present(
         timed, "row_id", "lat", "lon", "hour", "minute", *HOUR_FEATURES, "category", "year", "occurred_at", "district"
     )
@@ -42,13 +49,16 @@ def pinned_supervised_view(clean: DataFrame, *columns: str, min_class_rows: int
     return drop_rare_classes(pin(exact_view(clean).selectExpr("row_id", "category", *columns)), min_class_rows)
 
 
-def exploratory_view(clean: DataFrame, impute: bool = True) -> DataFrame:
-    """Located incidents with an exact hour or, flagged as `hour_imputed`, the middle of the reported period."""
+def exploratory_view(clean: DataFrame, impute: bool = True, also: Sequence[str] = ()) -> DataFrame:
+    """Located incidents with an exact hour or, flagged as `hour_imputed`, the middle of the reported period.
+
+    `also` names further columns to keep.
+    """
     hour = best_hour() if impute else F.col("hour")
-    located = clean.where("geo_valid").withColumns({"hour": hour, "hour_imputed": F.expr("NOT has_exact_hour")})
-    timed = with_hour_features(located.where("hour IS NOT NULL"))
+    hours = clean.withColumns({"hour": hour, "hour_imputed": F.expr("NOT has_exact_hour")})
+    timed = with_hour_features(where_parsed(hours, F.expr("geo_valid AND hour IS NOT NULL")))
     return _select_present(
-        timed, "row_id", "lat", "lon", "hour", *HOUR_FEATURES, "category", "hour_imputed", "district"
+        timed, "row_id", "lat", "lon", "hour", *HOUR_FEATURES, "category", "hour_imputed", "district", *also
     )
 
 
@@ -76,5 +86,5 @@ def _hour_features() -> dict[str, Column]:
 
 
 def _select_present(rows: DataFrame, *names: str) -> DataFrame:
-    """A view also works on a clean table that was stripped of columns that it only passes on."""
-    return rows.selectExpr(*[name for name in names if name in rows.columns])
+    """A view also works on a clean table without the columns that it only passes on, or grouped with a `count`."""
+    return rows.selectExpr(*[name for name in dict.fromkeys([*names, "count"]) if name in rows.columns])

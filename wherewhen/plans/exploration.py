@@ -34,16 +34,20 @@ OVERVIEW = {
 
 
 def run_exploration(spark: SparkSession, source: str | DataFrame, reports_dir: str, seed: int = SEED) -> DataFrame:
-    """Write one table per chart under `charts`, and return an overview of them: (chart, item, n, ratio)."""
+    """Write one table per chart under `charts`, and return an overview of them: (chart, item, n, ratio).
+
+    One count by class, hour and flags serves the first six charts.
+    """
     clean = clean_table(spark, source)
-    exact, explorable = exact_view(clean), exploratory_view(clean)
+    counts = pin(clean.groupBy("category", "hour", "reported_period", "geo_valid", "has_exact_hour").count())
+    explorable = exploratory_view(clean)
     charts = {
-        "class_counts": lambda: distributions.class_counts(clean),
-        "top_classes": lambda: top_classes(clean, CHARTED_CLASSES),
-        "class_imbalance": lambda: distributions.class_imbalance(clean),
-        "hour_histogram": lambda: distributions.hour_histogram(exact),
-        "period_histogram": lambda: distributions.period_histogram(explorable),
-        "hourly_signature": lambda: distributions.hourly_signature(exact),
+        "class_counts": lambda: distributions.class_counts(counts, "count"),
+        "top_classes": lambda: top_classes(counts, CHARTED_CLASSES, "count"),
+        "class_imbalance": lambda: distributions.class_imbalance(counts, "count"),
+        "hour_histogram": lambda: distributions.hour_histogram(exact_view(counts), "count"),
+        "period_histogram": lambda: distributions.period_histogram(exploratory_view(counts), "count"),
+        "hourly_signature": lambda: distributions.hourly_signature(exact_view(counts), weight="count"),
         "hex_density": lambda: hex_density(explorable),
         "scatter_sample": lambda: exact_sample(explorable.select("row_id", "lat", "lon"), SCATTER_POINTS, seed),
     }

@@ -12,7 +12,7 @@ from wherewhen.operators.classes import top_classes
 from wherewhen.operators.density import Grid, count_layer_cells, weigh_layer_cells
 from wherewhen.operators.distributions import region_counts
 from wherewhen.operators.sampling import exact_sample
-from wherewhen.operators.views import best_hour, geo_view
+from wherewhen.operators.views import best_hour, geo_view, located
 from wherewhen.plans.inputs import clean_table
 from wherewhen.runtime import pin, run_together
 from wherewhen.settings import FOCUS_BOX, SEED, Box
@@ -36,7 +36,7 @@ MAP_POINTS = 6_000
 def density_layers(clean: DataFrame, layers: Iterable[str] = tuple(GRIDS), focus: Box = FOCUS_BOX) -> DataFrame:
     """The weighted cells of the named layers, by `layer` and `frame`, from a single scan."""
     grids = {layer: GRIDS[layer] for layer in layers}
-    cells = pin(count_layer_cells(clean.where("geo_valid"), grids, _frames(focus)))
+    cells = pin(count_layer_cells(located(clean), grids, _frames(focus)))
     by_class = F.col("layer") == "density_by_class"
     leaders = top_classes(cells.where(by_class).withColumnRenamed("frame", "category"), MAPPED_CLASSES, weight="n")
     mapped = [row.category for row in leaders.collect()]
