@@ -54,6 +54,7 @@ def test_one_hot_columns(spark):
     assert [row[2:] for row in sorted(wide.collect())[::5]] == [(False, True, False), (False, False, False)]
     assert classes.one_hot_wide(rows, top=1).columns[2:] == ["nat_OUTROS_AGRUPADOS", "nat_a"]
     assert classes.one_hot(rows.dropna(), top=3)[1] == ["a", "b.x", "c"]
+    assert classes.one_hot_wide(rows.withColumnRenamed("category", "kind"), column="kind").collect() == wide.collect()
 
 
 def test_missing_features_are_named(spark):
@@ -125,6 +126,17 @@ def test_a_split_is_exact_however_it_is_computed(spark):
     assert sampling.stratified_split(with_classes(spark, {"a": 100}), test_share=0.07).n_test == 7
 
 
+def test_any_number_of_classes_is_split_and_weighted(spark, monkeypatch):
+    rows = spark.range(14_000).selectExpr("id AS row_id", "string(IF(id < 4000, -1, id % 2347)) AS category")
+    split = sampling.stratified_split(rows, ranked_rows=500)
+    sizes = dict(rows.groupBy("category").count().collect())
+    assert Counter(row.category for row in split.test.collect()) == +Counter(sampling.apportion(sizes, 3_500))
+    totals = sampling.weighted_training_rows(split).groupBy("category").sum("weight").collect()
+    assert [total for _, total in totals] == pytest.approx([10_500 / 2_348] * 2_348)
+    monkeypatch.setattr(sampling, "MAX_CLASSES", 3_000)
+    assert set(sampling.stratified_split(rows).rows.collect()) == set(split.rows.collect())
+
+
 def test_the_samples_of_the_maps_and_point_clouds_are_fair(spark, medium_dir):
     view = incidents.exploratory_view(spark, medium_dir).toPandas().set_index("row_id")
     cloud = incidents.class_point_cloud(spark, medium_dir).toPandas().set_index("row_id")

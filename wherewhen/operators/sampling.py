@@ -6,20 +6,24 @@ stored, partitioned or retried. The hash of a 64-bit id is one-to-one, so lots n
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 from fractions import Fraction
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import looked_up
-from wherewhen.operators.classes import class_sizes
-from wherewhen.runtime import local_table, require_columns
+from wherewhen.operators.classes import MAX_CLASSES, count_by_class
+from wherewhen.operators.ordering import POSITION, number_rows
+from wherewhen.runtime import Counted, collect_at_most, local_table, pin, require_columns
 from wherewhen.settings import SEED
 
 # About the most rows of one class that a single task ranks during a split.
 RANKED_ROWS = 100_000
 
+QUOTA_SCHEMA = "category string, n_train bigint, n_test bigint"
+
 
 def exact_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """A uniform sample without replacement of exactly `size` rows, or all rows if there are fewer.
@@ -37,24 +41,29 @@ def exact_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     return rows.where(f"{magnitude} <= {cut_off}").orderBy(F.expr(lot), "row_id").limit(size)
 
 
-class Split(NamedTuple):
-    """Rows with an `is_test` flag, and each class's rows on either side, in label order."""
+@dataclass(frozen=True)
+class Split:
+    """Rows with an `is_test` flag, the `QUOTA_SCHEMA` of any number of classes, and the rows on either side.
+
+    The sizes by name are for models, and fail beyond `MAX_CLASSES`. They are in label order.
+    """
 
     rows: DataFrame
-    train_sizes: dict[str, int]
-    test_sizes: dict[str, int]
+    quotas: Counted
+    n_train: int
+    n_test: int
 
     @property
     def classes(self) -> list[str]:
         return list(self.train_sizes)
 
-    @property
-    def n_train(self) -> int:
-        return sum(self.train_sizes.values())
+    @cached_property
+    def train_sizes(self) -> dict[str, int]:
+        return dict(sorted(collect_at_most(self.quotas.rows.drop("n_test"), MAX_CLASSES, "classes")))
 
-    @property
-    def n_test(self) -> int:
-        return sum(self.test_sizes.values())
+    @cached_property
+    def test_sizes(self) -> dict[str, int]:
+        return dict(sorted(collect_at_most(self.quotas.rows.drop("n_train"), MAX_CLASSES, "classes")))
 
     @property
     def train(self) -> DataFrame:
@@ -73,16 +82,24 @@ def stratified_split(
     A class's test rows are those with its lowest lots. Only the last such lot is looked for, so the
     rows themselves are neither shuffled nor sorted. Rows without a category are left out.
     """
+    require_columns(rows, ["row_id", "category"])
+    labelled, lot = rows.where("category IS NOT NULL"), F.expr(_lot(seed))
+    quotas, n_train, n_test = _quotas(count_by_class(labelled), test_share)
+    bits = math.ceil(math.log2(max(1, (n_train + n_test) / ranked_rows)))
+    last_lots = _last_test_lots(labelled.select("category", lot.alias("lot")), quotas, bits)
+    if quotas.size <= MAX_CLASSES:
+        limited = labelled.withColumn("_last", looked_up(F.col("category"), dict(last_lots.collect()), "bigint"))
+    else:
+        limited = labelled.join(quotas.with_rows(pin(last_lots)).lookup("category", "lot AS _last"), "category", "left")
+    flagged = limited.withColumn("is_test", F.coalesce(lot <= F.col("_last"), F.lit(False)))
+    return Split(flagged.select(*dict.fromkeys([*rows.columns, "is_test"])), quotas, n_train, n_test)
+
+
+def held_out_rows(size: int, test_share: float) -> int:
+    """The test share of so many rows, rounded up."""
     if not 0 < test_share < 1:
         raise ValueError("The test share must lie between 0 and 1")
-    require_columns(rows, ["row_id", "category"])
-    labelled = rows.where("category IS NOT NULL")
-    sizes = class_sizes(labelled)
-    quotas = apportion(sizes, math.ceil(Fraction(str(test_share)) * sum(sizes.values())))
-    bits = math.ceil(math.log2(max([ranked_rows, *sizes.values()]) / ranked_rows))
-    last_lots = _nth_lots(labelled.selectExpr("category", f"{_lot(seed)} AS lot"), quotas, bits)
-    is_test = F.coalesce(F.expr(_lot(seed)) <= looked_up(F.col("category"), last_lots, "bigint"), F.lit(False))
-    return Split(labelled.withColumn("is_test", is_test), {name: sizes[name] - quotas[name] for name in sizes}, quotas)
+    return math.ceil(Fraction(str(test_share)) * size)
 
 
 def apportion(sizes: Mapping[str, int], seats: int) -> dict[str, int]:
@@ -101,31 +118,57 @@ def balanced_weights(sizes: Mapping[str, int]) -> dict[str, float]:
     return {name: sum(present.values()) / (len(present) * size) for name, size in present.items()}
 
 
+def class_weights(split: Split) -> Counted:
+    """The split's quotas with the balanced `weight` of each class; null for one without training rows."""
+    present = split.quotas.rows.where("n_train > 0").count()
+    weight = F.try_divide(F.lit(split.n_train), F.col("n_train") * float(present))
+    return split.quotas.with_rows(split.quotas.rows.withColumn("weight", weight))
+
+
 def weighted_training_rows(split: Split) -> DataFrame:
     """The training rows with their balanced `weight`."""
-    return split.train.withColumn("weight", looked_up(F.col("category"), balanced_weights(split.train_sizes), "double"))
+    weighted = split.train.join(class_weights(split).lookup("category", "weight"), "category")
+    return weighted.select(*split.rows.columns, "weight")
 
 
 def _lot(seed: int) -> str:
     return f"xxhash64({int(seed)}L, bigint(row_id))"
 
 
-def _nth_lots(lots: DataFrame, places: Mapping[str, int], bits: int) -> dict[str, int]:
-    """Each class's lot at a given place. A histogram of the leading `bits` finds the one slice that needs ranking.
+def _quotas(sizes: DataFrame, test_share: float) -> tuple[Counted, int, int]:
+    """The quota table, and the rows on either side. Too many classes to fetch are apportioned by Spark, alike."""
+    few = dict(sizes.limit(MAX_CLASSES + 1).collect())
+    if len(few) <= MAX_CLASSES:
+        total = sum(few.values())
+        seats = held_out_rows(total, test_share)
+        lines = [(name, few[name] - quota, quota) for name, quota in apportion(few, seats).items()]
+        return Counted(local_table(sizes.sparkSession, lines, QUOTA_SCHEMA), len(few)), total - seats, seats
+    sizes = pin(sizes)
+    total = sizes.agg(F.sum("n")).first()[0]
+    seats = held_out_rows(total, test_share)
+    shares = sizes.selectExpr("*", f"{seats}BD * n div {total} AS whole", f"{seats}BD * n % {total} AS remainder")
+    ranked = number_rows(shares, F.desc("remainder"), "category")
+    quota = f"whole + int({POSITION} < {seats - shares.agg(F.sum('whole')).first()[0]})"
+    quotas = ranked.rows.selectExpr("category", f"n - ({quota}) AS n_train", f"{quota} AS n_test")
+    return ranked.with_rows(quotas), total - seats, seats
 
-    Both what is broadcast and what is fetched have one row per class.
-    """
-    wanted = local_table(lots.sparkSession, places.items(), "category string, place bigint")
-    keys = ["category"]
+
+def _last_test_lots(lots: DataFrame, quotas: Counted, bits: int) -> DataFrame:
+    """Each class's lot at the place of its quota. A histogram of the leading `bits` finds the one slice to rank."""
+
+    def per_class(rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if quotas.size <= MAX_CLASSES else quotas.with_rows(pin(rows)).lookup()
+
+    wanted, keys = quotas.rows.selectExpr("category", "n_test AS place"), ["category"]
     if bits:
         keys.append("slice")
         lots = lots.withColumn("slice", F.shiftright("lot", 64 - bits))
         slices = lots.groupBy(keys).count().selectExpr(
             "*", "sum(count) OVER (PARTITION BY category ORDER BY slice) - count AS before"
         )
-        holding = slices.join(F.broadcast(wanted), "category").where("place > before AND place <= before + count")
+        holding = slices.join(per_class(wanted), "category").where("place > before AND place <= before + count")
         wanted = holding.selectExpr(*keys, "place - before AS place")
-    ranked = lots.join(F.broadcast(wanted), keys).selectExpr(
+    ranked = lots.join(per_class(wanted), keys).selectExpr(
         "category", "lot", "row_number() OVER (PARTITION BY category ORDER BY lot) = place AS found"
     )
-    return dict(ranked.where("found").drop("found").collect())
+    return ranked.where("found").drop("found")

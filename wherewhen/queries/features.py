@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import looked_up
 from wherewhen.functions.ranking import class_of
 from wherewhen.operators import classes, sampling, scaling
 from wherewhen.operators.requests import accepted
@@ -55,10 +54,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight per training row under which every class counts equally."""
-    split = _split(spark, data_dir)
-    weighted = sampling.weighted_training_rows(split).groupBy("category", "weight").agg(F.expr("count(*) AS n_train"))
-    n_test = looked_up(F.col("category"), split.test_sizes, "bigint")
-    return weighted.select("category", "n_train", n_test.alias("n_test"), "weight")
+    return sampling.class_weights(_split(spark, data_dir)).rows
 
 
 def _split(spark: SparkSession, data_dir: str) -> sampling.Split:
