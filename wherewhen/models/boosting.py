@@ -12,9 +12,9 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wherewhen.models.classifier import TrainingSet
 from wherewhen.models.trees import Binning, Tree, TreeEnsemble, best_splits, softmax, summed_leaves
 from wherewhen.operators.blocks import Blocks, sum_by
 from wherewhen.operators.sampling import balanced_weights
@@ -42,16 +42,17 @@ class BoostedTrees(NamedTuple):
     l2: float = 1.0
     bins: int = 64
     held_out_one_in: int = 10
-    patience: int = 5
-    tolerance: float = 2e-3
+    patience: int = 10
+    tolerance: float = 1e-7
     seed: int = SEED
 
-    def fit(self, train: DataFrame, features: Sequence[str], class_sizes: Sequence[int]) -> TreeEnsemble:
-        """Fit on rows with a `row_id` and a `label`. The standardised features are given as SQL."""
+    def fit(self, training: TrainingSet) -> TreeEnsemble:
+        """Count the cells, and boost on them."""
+        train, features, class_sizes = training.rows, training.features, training.label_sizes
         labels = range(len(class_sizes))
         weights = balanced_weights(dict(enumerate(class_sizes))) if self.balanced else {}
         class_weights = np.array([weights.get(label, 1.0) for label in labels])
-        booster = _Booster(self, Binning.fit(train, features, self.bins), class_weights)
+        booster = _Booster(self, training.lattice().binning(self.bins), class_weights)
         held_out = F.expr(f"int(pmod(hash({self.seed}, row_id), {self.held_out_one_in}) = 0) AS held_out")
         per_class = [F.expr(f"count_if(label = {label}) AS n_{label}") for label in labels]
         cells, size = pin_counted(train.groupBy(*booster.binning.columns(features), held_out).agg(*per_class))

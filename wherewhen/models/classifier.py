@@ -1,15 +1,18 @@
 """A trained model together with the class list and the scaler that belong to it."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
-from typing import NamedTuple, Protocol
+from threading import Lock
+from typing import Protocol
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.functions.ranking import label_of, likeliest_class
-from wherewhen.operators.scaling import Scaler, fit_scalers
+from wherewhen.models.trees import Lattice
+from wherewhen.operators.scaling import FittedScalers, Scaler, fit_scalers
 from wherewhen.runtime import require_columns
 from wherewhen.settings import FEATURES
 
@@ -24,8 +27,8 @@ class Model(Protocol):
 class Learner(Protocol):
     """The settings of one kind of model. Anything with this method can enter a comparison."""
 
-    def fit(self, train: DataFrame, features: Sequence[str], class_sizes: Sequence[int]) -> Model:
-        """Fit on rows with a `row_id` and a `label`, of which each class has `class_sizes[label]`."""
+    def fit(self, training: "TrainingSet") -> Model:
+        """Fit on the training set's rows, which have a `row_id` and a `label`."""
 
 
 @dataclass(frozen=True)
@@ -39,8 +42,12 @@ class Classifier:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `probability`, with an entry per class, and `prediction`. Needs no shuffle, and works on streams."""
         require_columns(rows, self.scaler.columns)
-        helpers = [name for step in self._steps for name in step if name != "probability"]
-        scored = reduce(DataFrame.withColumns, self._steps, rows).drop(*helpers)
+        return self.apply(rows, self._steps)
+
+    def apply(self, rows: DataFrame, steps: Sequence[dict[str, Column]]) -> DataFrame:
+        """Take some of the model's scoring steps, and predict from the `probability` that they end with."""
+        helpers = [name for step in steps for name in step if name != "probability"]
+        scored = reduce(DataFrame.withColumns, steps, rows).drop(*helpers)
         return scored.withColumn("prediction", likeliest_class(F.col("probability"), self.classes))
 
     @cached_property
@@ -48,12 +55,14 @@ class Classifier:
         return self.model.scoring(self.scaler.expressions())
 
 
-class TrainingSet(NamedTuple):
-    """Labelled training rows, their class sizes in label order, and a scaler that has seen no other rows."""
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labelled training rows, their class sizes in label order, and scalers that have seen no other rows."""
 
     rows: DataFrame
     class_sizes: Mapping[str, int]
-    scaler: Scaler
+    scalers: FittedScalers
+    _counting: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def of(cls, train: DataFrame, class_sizes: Mapping[str, int], features: Sequence[str] = FEATURES) -> "TrainingSet":
@@ -62,9 +71,29 @@ class TrainingSet(NamedTuple):
         if len(class_sizes) < 2:
             raise ValueError("Training needs at least two classes")
         labelled = train.withColumn("label", label_of(F.col("category"), list(class_sizes)))
-        return cls(labelled, class_sizes, fit_scalers(train, features).standard)
+        return cls(labelled, class_sizes, fit_scalers(train, features))
+
+    @property
+    def features(self) -> list[str]:
+        """The standardised features as SQL."""
+        return self.scalers.standard.expressions()
+
+    @property
+    def label_sizes(self) -> list[int]:
+        """The number of rows of each label."""
+        return list(self.class_sizes.values())
+
+    def lattice(self) -> Lattice:
+        """The counts from which tree models cut their bins. The first model to ask has them counted for all."""
+        with self._counting:
+            return self._lattice
 
     def fit(self, learner: Learner) -> Classifier:
         """Fit one model. Several can share a training set, also at the same time."""
-        model = learner.fit(self.rows, self.scaler.expressions(), list(self.class_sizes.values()))
-        return Classifier(list(self.class_sizes), self.scaler, model)
+        return Classifier(list(self.class_sizes), self.scalers.standard, learner.fit(self))
+
+    @cached_property
+    def _lattice(self) -> Lattice:
+        _, lowest, ranges = self.scalers.minmax
+        spans = self.scalers.standard.scale([lowest, np.add(lowest, ranges)]).T
+        return Lattice.of(self.rows, self.features, spans.tolist())

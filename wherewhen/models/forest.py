@@ -4,6 +4,9 @@ Nodes with too many cells for one task are split from histograms that Spark sums
 is small enough is shuffled to a task of its own, which grows the rest of its branch (Panda et al.,
 PLANET, 2009). MLlib's forest sends every row down every tree at every level, and was more than ten
 times slower on four features.
+
+Every random draw is a hash of the seed, the tree, and a cell or a node's path. So the forest is the
+same wherever its nodes are split, and however the cells are partitioned.
 """
 
 import math
@@ -15,21 +18,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wherewhen.models.trees import Binning, Splits, Tree, TreeEnsemble, best_splits
-from wherewhen.operators.blocks import Blocks, arrays_in, from_bytes, sum_by, to_bytes
+from wherewhen.clustering.kdtree import groups
+from wherewhen.models.classifier import TrainingSet
+from wherewhen.models.trees import NO_THRESHOLD, Binning, Splits, Tree, TreeEnsemble, best_splits
+from wherewhen.operators.blocks import Blocks, arrays_in, scrambled, sum_by, to_bytes
+from wherewhen.runtime import column_names, task_count
 from wherewhen.settings import SEED
 
-# The cells are partitioned by the number of rows alone, so that the bootstrap is the same on any cluster.
-ROWS_PER_PARTITION, MOST_PARTITIONS = 25_000, 32
+FEWEST_TASK_CELLS, MOST_TASK_CELLS = 10_000, 100_000
 
-# The most histogram entries that one pass sums up.
+# The most histogram entries that are held at once.
 ENTRIES_PER_PASS = 1_000_000
 
-BRANCH_SCHEMA = "tree int, node int, feature binary, threshold binary, left binary, value binary"
+# The root has the path 1, and the children of `path` have `2 * path` and `2 * path + 1`.
+SPLIT_SCHEMA = "tree bigint, path bigint, priority double, feature bigint, threshold bigint, shares array<double>"
+DEEPEST = 62
 
 
 class RandomForest(NamedTuple):
-    """The settings of a forest. A cell is a row of bins, then a label, then a number of incidents."""
+    """The settings of a forest. A tree with over `max_leaves` keeps its best splits. `task_cells` changes no tree."""
 
     trees: int = 100
     max_depth: int = 16
@@ -40,24 +47,52 @@ class RandomForest(NamedTuple):
     seed: int = SEED
     task_cells: int = 500_000
 
-    def fit(self, train: DataFrame, features: Sequence[str], class_sizes: Sequence[int]) -> TreeEnsemble:
-        """Fit on rows with a `label`. The standardised features are given as SQL."""
-        size = sum(class_sizes)
-        # No tree has too many leaves if each leaf holds its share of the largest likely bootstrap.
-        leaf_rows = max(self.min_leaf_rows, math.ceil((self.bootstrap_share * size + 6 * size**0.5) / self.max_leaves))
-        binning = Binning.fit(train, features, self.bins)
-        grower = _Grower(self._replace(min_leaf_rows=leaf_rows), binning, len(class_sizes))
-        binned = train.select(*binning.columns(features), "label")
-        partitions = min(math.ceil(size / ROWS_PER_PARTITION), MOST_PARTITIONS)
-        cells = binned.groupBy(binned.columns).count().repartition(partitions, *binned.columns)
-
-        trees = [Tree.leaf(np.divide(class_sizes, size)) for _ in range(self.trees)]
-        with Blocks(cells.sortWithinPartitions(binned.columns)) as blocks:
-            depths = grower.split_large_nodes(blocks, trees, size)
-            grower.grow_branches(blocks, trees, depths)
+    def fit(self, training: TrainingSet) -> TreeEnsemble:
+        """Count the cells, each a row of bins, a label and a number of incidents, and grow the trees on them."""
+        if not 1 <= self.max_depth <= DEEPEST:
+            raise ValueError(f"The depth must be from 1 to {DEEPEST}")
+        binning, sizes = training.lattice().binning(self.bins), training.label_sizes
+        grower = _Grower(self, binning, len(sizes))
+        binned = training.rows.select(*binning.columns(training.features), "label")
+        most_cells = min(sum(sizes), math.prod(binning.sizes.tolist()) * len(sizes))
+        tasks = task_count(binned.sparkSession, most_cells, FEWEST_TASK_CELLS, MOST_TASK_CELLS)
+        tops = [_Branch(number, len(sizes)) for number in range(self.trees)]
+        with Blocks(binned.groupBy(binned.columns).count().repartition(tasks, *binned.columns)) as blocks:
+            splits = grower.grow_branches(blocks, tops, grower.split_large_nodes(blocks, tops, most_cells))
+            # A split ranks by the least gain on its path, so it never outranks the one above it.
+            place = "row_number() OVER (PARTITION BY tree ORDER BY priority DESC, path) AS place"
+            kept = splits.selectExpr("*", place).where(f"place < {self.max_leaves}").toArrow()
+        kept = kept.sort_by([("tree", "ascending"), ("path", "ascending")])
+        bounds = np.searchsorted(kept["tree"], range(self.trees + 1))
+        trees = [_assembled(kept[start:stop], np.divide(sizes, sum(sizes))) for start, stop in zip(bounds, bounds[1:])]
         return TreeEnsemble(binning, trees, boosted=False)
 
 
+class _Branch:
+    """A part of tree `number`, with each node's path and the least gain of the splits on that path."""
+
+    def __init__(self, number: int, classes: int, path: int = 1, priority: float = np.inf):
+        self.number, self.tree = number, Tree.leaf(np.zeros(classes))
+        self.paths, self.priorities = np.array([path]), np.array([priority])
+
+    def split(self, nodes: np.ndarray, splits: Splits) -> np.ndarray:
+        """Split those of the `nodes` that have a split, and return their children."""
+        parents = nodes[splits.found]
+        self.paths = np.append(self.paths, 2 * self.paths[parents, None] + [0, 1])
+        self.priorities = np.append(self.priorities, np.minimum(self.priorities[parents], splits.gain).repeat(2))
+        return self.tree.split(nodes, splits, splits.sides[:, :-2] / splits.sides[:, -2:-1])
+
+    def splits(self) -> pa.Table:
+        """The rows of `SPLIT_SCHEMA`. `shares` lists the class shares of the left child, and then the right one's."""
+        inner = np.flatnonzero(self.tree.threshold != NO_THRESHOLD)
+        left, values = self.tree.left[inner], self.tree.value
+        bounds = np.arange(len(inner) + 1) * 2 * values.shape[1]
+        shares = pa.ListArray.from_arrays(bounds, np.hstack([values[left], values[left + 1]]).ravel())
+        where = np.full(len(inner), self.number), self.paths[inner], self.priorities[left]
+        tests = self.tree.feature[inner], self.tree.threshold[inner]
+        return pa.table([*where, *tests, shares], column_names(SPLIT_SCHEMA))
+
+
 class _Grower(NamedTuple):
     """The steps of one fit. It travels to the tasks, which run its methods on their blocks."""
 
@@ -65,87 +100,78 @@ class _Grower(NamedTuple):
     binning: Binning
     classes: int
 
-    def split_large_nodes(self, blocks: Blocks, trees: list[Tree], size: int) -> dict[tuple[int, int], int]:
-        """Split until no open node has too many cells. Returns the depth of each open (tree, node)."""
-        most_cells = self.forest.task_cells
-        roots = {(number, 0): 0 for number in range(len(trees))}
-        if size <= most_cells or blocks.sum(len) <= most_cells:
-            return roots
-        small, large, random = {}, list(roots.items()), np.random.default_rng(self.forest.seed)
-        per_pass = max(1, ENTRIES_PER_PASS // (self.binning.slots * (self.classes + 2)))
+    @property
+    def nodes_per_pass(self) -> int:
+        return max(1, ENTRIES_PER_PASS // (self.binning.slots * (self.classes + 2)))
+
+    def split_large_nodes(self, blocks: Blocks, tops: list[_Branch], most_cells: int) -> set[tuple[int, int]]:
+        """Split until no open node has too many cells, and return the open (tree, node) pairs."""
+        small, large = set(), [(number, 0) for number in range(len(tops))]
+        if most_cells <= self.forest.task_cells or blocks.sum(len) <= self.forest.task_cells:
+            return set(large)
         while large:
-            batch, large = dict(large[:per_pass]), large[per_pass:]
-            histograms = blocks.sum(partial(self.measure_nodes, trees, list(batch)))
-            for ((number, node), depth), histogram in zip(batch.items(), histograms):
-                children, splits = self.split(trees[number], np.array([node]), histogram[None], random)
-                for child, cells in zip(children.tolist(), splits.sides[:, -1]):
-                    if cells <= most_cells:
-                        small[number, child] = depth + 1
-                    elif depth + 1 < self.forest.max_depth:
-                        large.append(((number, child), depth + 1))
+            batch, large = large[: self.nodes_per_pass], large[self.nodes_per_pass :]
+            for (number, node), histogram in zip(batch, blocks.sum(partial(self.measure_nodes, tops, batch))):
+                for child, cells in zip(*self.split(tops[number], np.array([node]), histogram[None])):
+                    (small.add if cells <= self.forest.task_cells else large.append)((number, int(child)))
         return small
 
-    def grow_branches(self, blocks: Blocks, trees: list[Tree], depths: dict[tuple[int, int], int]) -> None:
-        """Shuffle each open node's share of its tree's bootstrap to one task, and graft on what grows there."""
+    def grow_branches(self, blocks: Blocks, tops: list[_Branch], open_nodes: set[tuple[int, int]]) -> DataFrame:
+        """All splits: those of the `tops`, and those that tasks find in each open node's share of the bootstrap."""
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for cells in arrays_in(batches):
                 parcels = []
-                for number, tree in enumerate(trees):
-                    drawn = self.bootstrap(cells, number)
-                    leaves = tree.leaves(drawn)
-                    drawn = drawn.astype(np.min_scalar_type(drawn.max(initial=0)))
-                    nodes = [node for node in np.unique(leaves).tolist() if (number, node) in depths]
-                    parcels += [(number, node, to_bytes(drawn[leaves == node])) for node in nodes]
+                for number, drawn in self.bootstraps(cells, range(len(tops))):
+                    narrow = drawn.astype(np.min_scalar_type(drawn.max(initial=0)))
+                    reached = groups(tops[number].tree.leaves(drawn))
+                    parcels += [(number, n, to_bytes(narrow[rows])) for n, rows in reached if (number, n) in open_nodes]
                 if parcels:
                     yield pa.record_batch(list(zip(*parcels)), names=["tree", "node", "block"])
 
         def grow(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
             number, node = (part.as_py() for part in key)
-            cells = np.concatenate([block.astype(int) for block in arrays_in(parcels.to_batches())])
-            branch = self.grow(cells, depths[number, node], np.random.default_rng([self.forest.seed, number, node]))
-            arrays = {name: [to_bytes(array)] for name, array in vars(branch).items()}
-            return pa.table({"tree": np.int32([number]), "node": np.int32([node]), **arrays})
+            branch = _Branch(number, self.classes, tops[number].paths[node], tops[number].priorities[node])
+            self.grow(branch, np.concatenate([block.astype(int) for block in arrays_in(parcels.to_batches())]))
+            return branch.splits()
 
+        spark = blocks.frame.sparkSession
+        tasks = max(1, min(len(open_nodes), spark.sparkContext.defaultParallelism))
         parcels = blocks.frame.mapInArrow(deal, "tree bigint, node bigint, block binary")
-        tasks = max(1, min(len(depths), parcels.sparkSession.sparkContext.defaultParallelism))
-        branches = parcels.repartition(tasks, "tree", "node").groupBy("tree", "node").applyInArrow(grow, BRANCH_SCHEMA)
-        # The branches add up to the model, whose size `max_leaves` bounds.
-        for number, node, *arrays in sorted(branches.collect()):
-            trees[number].graft(node, Tree(*map(from_bytes, arrays)))
-
-    def bootstrap(self, cells: np.ndarray, number: int) -> np.ndarray:
-        """The cells with their counts in one tree's bootstrap. A sum of Poisson draws per row is one draw per cell."""
-        random = np.random.default_rng([self.forest.seed, number, *cells[0]])
-        counts = random.poisson(self.forest.bootstrap_share * cells[:, -1])
-        drawn = cells[counts > 0]
-        drawn[:, -1] = counts[counts > 0]
-        return drawn
-
-    def measure_nodes(self, trees: list[Tree], nodes: Sequence[tuple[int, int]], cells: np.ndarray) -> np.ndarray:
+        parcels = parcels.repartition(tasks, "tree", "node")
+        top_splits = spark.createDataFrame(pa.concat_tables(top.splits() for top in tops).combine_chunks())
+        return parcels.groupBy("tree", "node").applyInArrow(grow, SPLIT_SCHEMA).union(top_splits)
+
+    def bootstraps(self, cells: np.ndarray, numbers: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """The cells with their counts in each tree's bootstrap. A Poisson draw per row sums to one per cell."""
+        keys = np.ravel_multi_index(cells[:, :-1].T, (*self.binning.sizes, self.classes))
+        counts = _uniform(self.forest.seed, np.array(numbers), keys[:, None])
+        for size, rows in groups(cells[:, -1]):
+            counts[rows] = _poisson_quantiles(self.forest.bootstrap_share * size, counts[rows])
+        for number, drawn in zip(numbers, counts.T.astype(int, order="C")):
+            rows = np.flatnonzero(drawn)
+            yield number, np.column_stack([cells[rows, :-1], drawn[rows]])
+
+    def measure_nodes(self, tops: list[_Branch], nodes: Sequence[tuple[int, int]], cells: np.ndarray) -> np.ndarray:
         """One block's part of the histograms of these (tree, node) pairs."""
         histograms = {}
-        for number in {number for number, _ in nodes}:
-            drawn = self.bootstrap(cells, number)
-            whole = self.histogram(drawn, trees[number].leaves(drawn), len(trees[number].left))
-            histograms |= {(number, node): histogram for node, histogram in enumerate(whole)}
+        for number, drawn in self.bootstraps(cells, sorted({number for number, _ in nodes})):
+            whole = self.histogram(drawn, tops[number].tree.leaves(drawn), len(tops[number].paths))
+            histograms |= {pair: whole[pair[1]].copy() for pair in nodes if pair[0] == number}
         return np.stack([histograms[pair] for pair in nodes])
 
-    def grow(self, cells: np.ndarray, depth: int, random: np.random.Generator) -> Tree:
-        """Grow a branch level by level from cells that are in memory."""
-        counts = np.bincount(cells[:, -2], cells[:, -1], self.classes)
-        branch = Tree.leaf(counts / counts.sum())
-        open_nodes, node_of = np.zeros(1, int), np.zeros(len(cells), int)
-        while len(open_nodes) and depth < self.forest.max_depth:
-            places = np.full(len(branch.left), -1)
-            places[open_nodes] = np.arange(len(open_nodes))
+    def grow(self, branch: _Branch, cells: np.ndarray) -> None:
+        """Grow a branch from cells that are in memory, level by level and a bounded number of nodes at a time."""
+        waiting = [(np.zeros(1, int), cells, np.zeros(len(cells), int))]
+        while waiting:
+            nodes, cells, node_of = waiting.pop()
+            places = np.full(len(branch.paths), -1)
+            places[nodes] = np.arange(len(nodes))
             active = places[node_of] >= 0
             cells, node_of = cells[active], node_of[active]
-            histogram = self.histogram(cells, places[node_of], len(open_nodes))
-            children, splits = self.split(branch, open_nodes, histogram, random)
-            open_nodes = children[splits.sides[:, -2] >= 2 * self.forest.min_leaf_rows]
-            node_of, depth = branch.step(cells, node_of), depth + 1
-        return branch
+            children, _ = self.split(branch, nodes, self.histogram(cells, places[node_of], len(nodes)))
+            node_of, step = branch.tree.step(cells, node_of), self.nodes_per_pass
+            waiting += [(children[start : start + step], cells, node_of) for start in range(0, len(children), step)]
 
     def histogram(self, cells: np.ndarray, node_of: np.ndarray, nodes: int) -> np.ndarray:
         """Per node and slot: the rows of each class, all rows, and the cells."""
@@ -156,10 +182,39 @@ class _Grower(NamedTuple):
         histogram[..., -2:] = sum_by(slots.ravel(), (rows, None), nodes * shape[1]).reshape(nodes, -1, 2)
         return histogram
 
-    def split(
-        self, tree: Tree, nodes: np.ndarray, histogram: np.ndarray, random: np.random.Generator
-    ) -> tuple[np.ndarray, Splits]:
-        """Split nodes on the best of a random square root of the features."""
-        lottery = (random, math.isqrt(len(self.binning.edges)))
-        splits = best_splits(histogram, self.binning, (self.forest.min_leaf_rows, 1), lottery)
-        return tree.split(nodes, splits, splits.sides[:, :-2] / splits.sides[:, -2:-1]), splits
+    def split(self, branch: _Branch, nodes: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Split on the best of a random square root of the features. Returns the open children and their cells."""
+        features = len(self.binning.edges)
+        lots = _uniform(self.forest.seed, branch.number, branch.paths[nodes, None], np.arange(features))
+        splits = best_splits(histogram, self.binning, (self.forest.min_leaf_rows, 1), (lots, math.isqrt(features)))
+        children, (rows, cells) = branch.split(nodes, splits), splits.sides[:, -2:].T
+        is_open = (rows >= 2 * self.forest.min_leaf_rows) & (branch.paths[children] < 1 << self.forest.max_depth)
+        return children[is_open], cells[is_open]
+
+
+def _assembled(splits: pa.Table, class_shares: np.ndarray) -> Tree:
+    """The tree of splits that are in the order of their paths."""
+    inner_paths = splits["path"].to_numpy()
+    paths = np.append(1, 2 * inner_paths[:, None] + [0, 1])
+    values = np.append(class_shares, splits["shares"].combine_chunks().flatten()).reshape(len(paths), -1)
+    tree = Tree(np.zeros_like(paths), np.full_like(paths, NO_THRESHOLD), np.arange(len(paths)), values)
+    inner = np.searchsorted(paths, inner_paths)
+    tree.feature[inner], tree.threshold[inner] = splits["feature"], splits["threshold"]
+    tree.left[inner] = np.arange(1, len(paths), 2)
+    return tree
+
+
+def _uniform(*keys: int | np.ndarray) -> np.ndarray:
+    """A draw from 0 to 1 for each combination of whole numbers."""
+    bits = np.ones(1, np.uint64)
+    for key in keys:
+        bits = scrambled(bits + np.asarray(key).astype(np.uint64))
+    return (bits >> 11) / float(1 << 53)
+
+
+def _poisson_quantiles(mean: float, shares: np.ndarray) -> np.ndarray:
+    reach = 10 * math.sqrt(mean) + 10
+    counts = np.arange(max(0, int(mean - reach)), int(mean + reach))
+    log_odds = np.append(0, np.cumsum(np.log(mean / counts[1:])))
+    below = np.cumsum(np.exp(log_odds - log_odds.max()))
+    return counts[np.searchsorted(below, shares * below[-1])]

@@ -5,10 +5,11 @@ from typing import NamedTuple
 
 from pyspark.ml import classification
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant, sql_double
+from wherewhen.models.classifier import TrainingSet
 from wherewhen.runtime import pin, task_count
 
 FEWEST_TASK_ROWS, MOST_TASK_ROWS = 20_000, 2_000_000
@@ -29,15 +30,21 @@ class LinearModel(NamedTuple):
     def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
         """The softmax of the class scores."""
         inputs = {f"_x{i}": f"least(greatest({x}, -{FARTHEST}D), {FARTHEST}D)" for i, x in enumerate(features)}
-        scores = {
-            f"_score{label}": " + ".join([sql_double(intercept), *map("{} * {}".format, map(sql_double, row), inputs)])
-            for label, (row, intercept) in enumerate(zip(*self))
-        }
-        odds = {f"_odds{label}": f"exp({score} - _top)" for label, score in enumerate(scores)}
-        shares = ", ".join(f"{each} / _total" for each in odds)
-        top, total = {"_top": f"greatest({', '.join(scores)})"}, {"_total": " + ".join(odds)}
-        steps = [inputs, scores, top, odds, total, {"probability": f"array({shares})"}]
-        return [{name: F.expr(value) for name, value in step.items()} for step in steps]
+        scores = [
+            " + ".join([sql_double(intercept), *map("{} * {}".format, map(sql_double, row), inputs)])
+            for row, intercept in zip(*self)
+        ]
+        return [{name: F.expr(value) for name, value in inputs.items()}, *softmax_steps(scores)]
+
+
+def softmax_steps(class_scores: Sequence[str]) -> list[dict[str, Column]]:
+    """The columns to add, step by step, from each class's score (as SQL) to the array `probability`."""
+    scores = {f"_score{label}": score for label, score in enumerate(class_scores)}
+    odds = {f"_odds{label}": f"exp({score} - _top)" for label, score in enumerate(scores)}
+    shares = ", ".join(f"{each} / _total" for each in odds)
+    top, total = {"_top": f"greatest({', '.join(scores)})"}, {"_total": " + ".join(odds)}
+    steps = [scores, top, odds, total, {"probability": f"array({shares})"}]
+    return [{name: F.expr(value) for name, value in step.items()} for step in steps]
 
 
 class LogisticRegression(NamedTuple):
@@ -46,8 +53,9 @@ class LogisticRegression(NamedTuple):
     max_iterations: int = 300
     tolerance: float = 1e-4
 
-    def fit(self, train: DataFrame, features: Sequence[str], class_sizes: Sequence[int]) -> LinearModel:
-        """Fit on rows with a `label`. Equal rows are merged into weighted ones first."""
+    def fit(self, training: TrainingSet) -> LinearModel:
+        """Equal rows are merged into weighted ones first."""
+        train, features, class_sizes = training.rows, training.features, training.label_sizes
         size = sum(class_sizes)
         merged = train.groupBy("label", F.expr(f"array({', '.join(features)}) AS point")).count()
         tasks = task_count(train.sparkSession, size, FEWEST_TASK_ROWS, MOST_TASK_ROWS)
@@ -77,16 +85,19 @@ class ConstantModel(NamedTuple):
         return [{"probability": constant(self.shares, "array<double>")}]
 
 
-class MajorityBaseline:
-    """Is certain of the commonest training class, the first on ties."""
+class PriorBaseline:
+    """Gives every class its share of the training rows."""
 
-    def fit(self, train: DataFrame, features: Sequence[str], class_sizes: Sequence[int]) -> ConstantModel:
-        commonest = list(class_sizes).index(max(class_sizes))
-        return ConstantModel([float(label == commonest) for label in range(len(class_sizes))])
+    def shares(self, class_sizes: Sequence[int]) -> list[float]:
+        return [size / sum(class_sizes) for size in class_sizes]
 
+    def fit(self, training: TrainingSet) -> ConstantModel:
+        return ConstantModel(self.shares(training.label_sizes))
 
-class PriorBaseline:
-    """Gives every class its share of the training rows."""
 
-    def fit(self, train: DataFrame, features: Sequence[str], class_sizes: Sequence[int]) -> ConstantModel:
-        return ConstantModel([size / sum(class_sizes) for size in class_sizes])
+class MajorityBaseline(PriorBaseline):
+    """Is certain of the commonest training class, the first on ties."""
+
+    def shares(self, class_sizes: Sequence[int]) -> list[float]:
+        commonest = list(class_sizes).index(max(class_sizes))
+        return [float(label == commonest) for label in range(len(class_sizes))]

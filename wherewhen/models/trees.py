@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import constant
+from wherewhen.functions.basics import constant, sql_double
 
-# Bin edges lie on a lattice with this many steps per standard deviation, out to this many deviations.
-LATTICE_STEPS, LATTICE_REACH = 256, 8
+# Bin edges lie on a lattice with this many steps from a feature's lowest training value to its highest.
+LATTICE_STEPS = 4_096
 
 NO_THRESHOLD = np.iinfo(np.int32).max
 LEAST_GAIN = 1e-9
@@ -24,27 +24,21 @@ REMEMBERED_CELLS = 400_000
 
 
 class Binning(NamedTuple):
-    """For each standardised feature, the last lattice step of every bin but the highest.
+    """For each standardised feature, the ends of its lattice and the last step of every bin but the highest.
 
     A histogram lays the bins of all features side by side, and calls each of them a slot.
     """
 
+    spans: Sequence[Sequence[float]]
     edges: Sequence[Sequence[int]]
 
-    @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], bins: int) -> "Binning":
-        """Up to `bins` bins of about equal size, from the counts of all rows on the lattice's few thousand steps."""
-        steps = rows.selectExpr(f"posexplode(array({', '.join(map(_lattice_step, features))})) AS (feature, step)")
-        counts = np.array(sorted(steps.groupBy("feature", "step").count().collect()))
-        return cls([_even_edges(*counts[counts[:, 0] == feature, 1:].T, bins) for feature in range(len(features))])
-
     def columns(self, features: Sequence[str]) -> list[Column]:
         """The bin of each feature, as `bin_0`, `bin_1` and so on."""
-        lattice = np.arange(2 * LATTICE_STEPS * LATTICE_REACH + 1)
+        lattice = np.arange(LATTICE_STEPS + 1)
         tables = [constant(np.searchsorted(edges, lattice).tolist(), "array<int>") for edges in self.edges]
         return [
-            F.get(table, F.expr(_lattice_step(feature))).alias(f"bin_{number}")
-            for number, (table, feature) in enumerate(zip(tables, features, strict=True))
+            F.get(table, F.expr(_lattice_step(feature, span))).alias(f"bin_{number}")
+            for number, (table, feature, span) in enumerate(zip(tables, features, self.spans, strict=True))
         ]
 
     @property
@@ -61,12 +55,31 @@ class Binning(NamedTuple):
         return int(self.sizes.sum())
 
 
+class Lattice(NamedTuple):
+    """For each standardised feature, its lowest and highest value, and the occupied steps with their rows."""
+
+    spans: Sequence[Sequence[float]]
+    counts: Sequence[np.ndarray]
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str], spans: Sequence[Sequence[float]]) -> "Lattice":
+        """Count all rows in one pass."""
+        each_step = f"posexplode(array({', '.join(map(_lattice_step, features, spans))})) AS (feature, step)"
+        counts = np.array(sorted(rows.selectExpr(each_step).groupBy("feature", "step").count().collect()))
+        return cls(spans, [counts[counts[:, 0] == feature, 1:].T for feature in range(len(features))])
+
+    def binning(self, bins: int) -> Binning:
+        """Up to `bins` bins of about equal size for each feature."""
+        return Binning(self.spans, [_even_edges(steps, counts, bins) for steps, counts in self.counts])
+
+
 class Splits(NamedTuple):
     """The best split of each node, where one was `found`, with the histogram's totals on either side."""
 
     found: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
+    gain: np.ndarray
     sides: np.ndarray
 
 
@@ -74,13 +87,14 @@ def best_splits(
     histogram: np.ndarray,
     binning: Binning,
     least: tuple[float, float],
-    lottery: tuple[np.random.Generator, int] | None = None,
+    lottery: tuple[np.ndarray, int] | None = None,
 ) -> Splits:
     """For each node, the split that explains most of the targets' variance.
 
     `histogram[node, slot]` holds a sum per target, then a weight, then a count. `least` is the
     weight and the count that each side needs. With class counts as targets, this is the Gini rule.
-    A `lottery` lets each node choose among only so many of the features that can split it.
+    A `lottery` has a lot per node and feature, and how many features may be tried: of those that can
+    split the node, the ones with the lowest lots.
     """
     feature_of = np.repeat(np.arange(len(binning.edges)), binning.sizes)
     left = np.empty_like(histogram)
@@ -89,14 +103,14 @@ def best_splits(
     total = left[:, -1]
     gain = _gains(left, total, least)
     if lottery:
-        random, tried = lottery
+        lots, tried = lottery
         useless = np.maximum.reduceat(gain, binning.first_slots, axis=1) <= LEAST_GAIN
-        places = (random.random(useless.shape) + useless).argsort(axis=1).argsort(axis=1)
+        places = (lots + useless).argsort(axis=1).argsort(axis=1)
         gain[(places >= tried)[:, feature_of]] = 0
     found = gain.max(axis=1) > LEAST_GAIN
     slot = gain.argmax(axis=1)[found]
     sides = np.stack([left[found, slot], total[found] - left[found, slot]], axis=1).reshape(-1, histogram.shape[-1])
-    return Splits(found, feature_of[slot], slot - binning.first_slots[feature_of[slot]], sides)
+    return Splits(found, feature_of[slot], slot - binning.first_slots[feature_of[slot]], gain[found, slot], sides)
 
 
 @dataclass
@@ -122,13 +136,6 @@ class Tree:
         self._append(Tree(np.zeros_like(children), np.full_like(children, NO_THRESHOLD), children, values))
         return children
 
-    def graft(self, node: int, branch: "Tree") -> None:
-        """Put a tree that was grown elsewhere in the place of a leaf."""
-        left = np.where(branch.left == 0, node, branch.left + len(self.left) - 1)
-        self.feature[node], self.threshold[node] = branch.feature[0], branch.threshold[0]
-        self.left[node], self.value[node] = left[0], branch.value[0]
-        self._append(Tree(branch.feature[1:], branch.threshold[1:], left[1:], branch.value[1:]))
-
     def step(self, bins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Move each row of `bins` one level down from its node."""
         deciding = bins.take(np.arange(0, bins.size, bins.shape[1]) + self.feature.take(nodes))
@@ -188,15 +195,18 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _lattice_step(feature: str) -> str:
-    clipped = f"least(greatest({feature}, -{LATTICE_REACH}), {LATTICE_REACH})"
-    return f"int(rint(({clipped} + {LATTICE_REACH}) * {LATTICE_STEPS}))"
+def _lattice_step(feature: str, span: Sequence[float]) -> str:
+    (low, high), scale = map(sql_double, span), sql_double(LATTICE_STEPS / (span[1] - span[0]))
+    return f"int(rint((least(greatest({feature}, {low}), {high}) - {low}) * {scale}))"
 
 
 def _even_edges(steps: np.ndarray, counts: np.ndarray, bins: int) -> list[int]:
+    """A crowded step counts as no more than one bin's share, which leaves all other bins to the other steps."""
     if len(steps) <= bins:
         return steps[:-1].tolist()
-    quantiles = np.searchsorted(np.cumsum(counts), np.arange(1, bins) * counts.sum() / bins)
+    largest = np.sort(counts)[::-1][:bins]
+    share = ((counts.sum() - np.cumsum(largest) + largest) / np.arange(bins, 0, -1)).min()
+    quantiles = np.searchsorted(np.cumsum(np.minimum(counts, share)), np.arange(1, bins) * share)
     return np.unique(steps[np.minimum(quantiles, len(steps) - 2)]).tolist()
 
 
