@@ -1,4 +1,7 @@
+import json
 from collections import Counter
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -6,11 +9,12 @@ import pytest
 
 from tests.making import column
 from wherewhen.models.boosting import BoostedTrees
+from wherewhen.models.calibration import calibrate
 from wherewhen.models.classifier import TrainingSet
 from wherewhen.models.forest import RandomForest
-from wherewhen.models.linear import LogisticRegression, PriorBaseline
+from wherewhen.models.linear import LinearModel, LogisticRegression, PriorBaseline
 from wherewhen.operators.sampling import stratified_split
-from wherewhen.queries import classifiers
+from wherewhen.queries import classifiers, incidents
 from wherewhen.runtime import local_table, pin
 from wherewhen.settings import FEATURES
 from wherewhen.sources.model_store import load_classifier, save_classifier
@@ -96,6 +100,61 @@ def test_a_forest_keeps_its_limits_whether_or_not_its_nodes_fit_one_task(split,
     assert all(2 < (tree.left == np.arange(len(tree.left))).sum() <= 10 for tree in narrow.model.trees)
 
 
+@pytest.mark.parametrize("max_leaves", [9, 2_500])
+def test_a_forest_is_the_same_wherever_its_nodes_are_split(split, training, monkeypatch, max_leaves):
+    forest = RandomForest(trees=5, min_leaf_rows=10, max_leaves=max_leaves)
+    whole = training.fit(forest)
+    monkeypatch.setattr("wherewhen.models.forest.FEWEST_TASK_CELLS", 900)
+    monkeypatch.setattr("wherewhen.models.forest.ENTRIES_PER_PASS", 20_000)
+    in_parts = training.fit(forest._replace(task_cells=400))
+    assert (probabilities(in_parts, split.test) == probabilities(whole, split.test)).all()
+
+
+def test_a_small_far_hot_spot_gets_its_leaf_under_a_binding_leaf_limit(spark):
+    # Made up: one address has nearly all rows. The others lie many deviations away, and 120 of them are a hot spot.
+    rows = spark.range(1_000_000).selectExpr(
+        "id AS row_id",
+        "double(IF(id < 2000, 1000 + id, 0)) AS lat",
+        "CASE WHEN id BETWEEN 1500 AND 1619 THEN 'spot' WHEN hash(id) > 0 THEN 'a' ELSE 'b' END AS category",
+    )
+    training = TrainingSet.of(rows, dict(sorted(rows.groupBy("category").count().collect())), ["lat"])
+    classifier = training.fit(RandomForest(trees=6, max_leaves=4, min_leaf_rows=40))
+    assert set(column(classifier.score(rows.where("row_id BETWEEN 1530 AND 1590")), "prediction")) == {"spot"}
+    bins = rows.where("row_id < 3000").select(classifier.model.binning.columns(training.features)).toPandas().to_numpy()
+    for tree in classifier.model.trees:
+        rows_per_leaf = np.unique(tree.leaves(bins), return_counts=True)[1]
+        assert len(rows_per_leaf) == 4 and rows_per_leaf.min() >= 1.25 * 40
+
+
+def test_boosting_goes_on_while_it_gains_a_little(training):
+    hasty = training.fit(BoostedTrees(depth=2, patience=5, tolerance=2e-3))
+    assert len(hasty.model.trees) + 5 < len(training.fit(BoostedTrees(depth=2)).model.trees) < 300
+
+
+def test_calibration_undoes_a_known_distortion(split, fitted):
+    linear = fitted["linear"]
+    coefficients, intercepts = (3 * np.array(part) for part in linear.model)
+    distorted = replace(linear, model=LinearModel(coefficients.tolist(), (intercepts + [2, 0, -1]).tolist()))
+    restored = calibrate(distorted, split.train)
+    assert restored.model.factor == pytest.approx(1 / 3, abs=0.01)
+    assert probabilities(restored, split.test) == pytest.approx(probabilities(linear, split.test), abs=0.01)
+
+
+def test_the_calibrated_model_matches_the_class_shares_and_beats_the_prior(spark, medium_dir, tmp_path):
+    scored = classifiers.calibrate_class_probabilities(spark, medium_dir, str(tmp_path)).orderBy("row_id").toPandas()
+    roles, test = scored.role.value_counts(), scored[scored.role == "test"]
+    assert roles["test"] == -(-len(scored) // 4) and roles["calibration"] == -(-(len(scored) - roles["test"]) // 4)
+    truth, shares = test.category.to_numpy()[:, None] == np.unique(scored.category), np.stack(test.probability)
+    assert shares.mean(axis=0) == pytest.approx(truth.mean(axis=0), abs=0.02)
+
+    prior, before, after = json.loads(Path(tmp_path, "reports/calibration_metrics.json").read_text())["models"].values()
+    assert after["log_loss"] == pytest.approx(-np.log(shares[truth]).mean())
+    assert before["log_loss"] == pytest.approx(-np.log(np.stack(test.raw_probability)[truth]).mean())
+    assert after["accuracy"] >= prior["accuracy"] + 0.05 and after["log_loss"] <= prior["log_loss"] - 0.04
+    reloaded = probabilities(load_classifier(spark, f"{tmp_path}/models"), incidents.supervised_view(spark, medium_dir))
+    assert (reloaded == np.stack(scored.probability)).all()
+
+
 def test_boosting_stops_at_its_limit_or_when_it_no_longer_gains(training, fitted):
     assert len(fitted["boosted"].model.trees) == 1 + 15
     assert len(training.fit(BoostedTrees(depth=1, patience=2, tolerance=1.0)).model.trees) == 1 + 4

@@ -1,7 +1,7 @@
 """Scores for any classifier's predictions.
 
-`count_outcomes` is the only step that reads the predictions. Everything else is arithmetic on its
-result, which has a row per model, true class and predicted class. Any 0/0 counts as 0.
+Only `count_outcomes` and `log_loss` read the predictions. Everything else is arithmetic on the counted
+outcomes, which have a row per model, true class and predicted class. Any 0/0 counts as 0.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant
-from wherewhen.functions.ranking import ranked_classes
+from wherewhen.functions.ranking import label_of, ranked_classes
 from wherewhen.runtime import local_table, require_columns
 
 TOP_KS = (2, 3)
@@ -18,6 +18,9 @@ LABEL_METRICS = ("accuracy", "balanced_accuracy", "f1_macro", "f1_weighted")
 RANK_METRICS = tuple(f"top_{k}_accuracy" for k in TOP_KS)
 METRICS = LABEL_METRICS + RANK_METRICS
 
+# A smaller probability counts as this one wherever its logarithm is taken.
+LEAST_PROBABILITY = 1e-15
+
 
 def with_true_rank(scored: DataFrame, classes: Sequence[str], top: int = max(TOP_KS)) -> DataFrame:
     """Add `true_rank`: the place of the true class among the first `top` choices, or 0 if it is not there."""
@@ -51,6 +54,12 @@ def metrics(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def log_loss(scored: DataFrame, classes: Sequence[str]) -> float:
+    """The mean of minus the natural logarithm of the true class's probability."""
+    of_truth = F.get("probability", label_of(F.col("category"), classes))
+    return scored.agg(F.avg(-F.ln(F.greatest(of_truth, F.lit(LEAST_PROBABILITY))))).first()[0]
+
+
 def class_report(outcomes: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support of each true or predicted class, and their averages, for one model."""
     scores = ("precision", "recall", "f1")

@@ -4,13 +4,13 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wherewhen.models.classifier import Classifier
 from wherewhen.models.menus import MENU_CLASSES, RANKS, rank_classes, word_menus
 from wherewhen.operators.requests import accepted, check_requests, rejected
-from wherewhen.runtime import pin
+from wherewhen.runtime import local_table, pin
 from wherewhen.settings import MENU_OPENING
 from wherewhen.sources.model_store import load_classifier
 from wherewhen.sources.tables import write_table
@@ -55,6 +55,11 @@ def run_scenario_report(scenarios: DataFrame, models_dir: str, reports_dir: str)
     return write_table(report, f"{reports_dir}/scenarios")
 
 
+def clear_scenario_report(spark: SparkSession, reports_dir: str) -> DataFrame:
+    """Write and return a report without rows, for when there is no model."""
+    return write_table(local_table(spark, [], SCENARIO_SCHEMA), f"{reports_dir}/scenarios")
+
+
 def _score(requests: DataFrame, models_dir: str) -> tuple[Classifier, Answers]:
     classifier = load_classifier(requests.sparkSession, models_dir)
     checked = pin(check_requests(requests))

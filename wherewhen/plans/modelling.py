@@ -19,13 +19,13 @@ from wherewhen.models.evaluation import METRICS
 from wherewhen.models.forest import RandomForest
 from wherewhen.models.linear import LogisticRegression, MajorityBaseline, PriorBaseline
 from wherewhen.operators.classes import class_sizes
-from wherewhen.operators.sampling import Split, stratified_split
+from wherewhen.operators.sampling import Split, apportion, held_out_rows, stratified_split
 from wherewhen.operators.views import pinned_supervised_view
 from wherewhen.plans.inputs import clean_table
 from wherewhen.runtime import local_table, pin, require_columns, run_together
 from wherewhen.settings import FEATURES, PLACE_FEATURES, TIME_FEATURES
 from wherewhen.sources.metric_documents import write_model_metrics
-from wherewhen.sources.model_store import CLASSES_FILE, MODEL_FILE, SCALER_FILE, save_classifier
+from wherewhen.sources.model_store import CLASSES_FILE, MODEL_FILE, SCALER_FILE, save_classifier, withdraw_classifier
 from wherewhen.sources.tables import write_table
 
 BASELINES = {"majority": MajorityBaseline(), "prior": PriorBaseline()}
@@ -40,8 +40,11 @@ FEATURE_SETS = {"place": PLACE_FEATURES, "time": TIME_FEATURES, "place_time": FE
 OUTPUTS = {"class_report": "classification/class_report", "confusion_matrix": "classification/confusion_matrix"}
 MODEL_FILES = {"model": MODEL_FILE, "classes": CLASSES_FILE, "scaler": SCALER_FILE}
 
+OUTCOME_SCHEMA = "category string, prediction string, n bigint, top_2 bigint, top_3 bigint"
 LEADERBOARD_SCHEMA = f"""model string, ordinal int, n_train bigint, n_test bigint, n_classes int,
     {", ".join(f"{name} double" for name in METRICS)}, fit_seconds double, is_best boolean"""
+BASELINE_SCHEMA = f"""model string, prediction string, probability array<double>,
+    {", ".join(f"{name} double" for name in METRICS)}"""
 ABLATION_SCHEMA = """feature_set string, n_test bigint, baseline_accuracy double, accuracy double,
     balanced_accuracy double, top_2_accuracy double, gain double"""
 MONTHLY_SCHEMA = "year int, month int, n bigint, baseline_accuracy double, accuracy double, top_2_accuracy double"
@@ -92,6 +95,7 @@ def compare_models(
 
     A baseline never wins, and the first listed wins a tie. The winner is chosen on the same rows that
     it is reported on, so its score is slightly optimistic. The fits run at the same time, and so do their clocks.
+    Fewer than two classes leave no winner: an earlier model is withdrawn, and its reports are emptied.
     """
     require_columns(rows, ["row_id", *FEATURES, "category"])
     if select_by not in METRICS:
@@ -99,6 +103,8 @@ def compare_models(
     spark, split = rows.sparkSession, stratified_split(rows, test_share)
     sizes = {"n_train": split.n_train, "n_test": split.n_test, "n_classes": len(split.classes)}
     if len(split.classes) < 2:
+        withdraw_classifier(spark, models_dir)
+        _write_reports(local_table(spark, [], OUTCOME_SCHEMA), [], reports_dir)
         write_model_metrics(spark, reports_dir, split.classes, {}, **sizes, winner=None)
         return local_table(spark, [], LEADERBOARD_SCHEMA)
 
@@ -108,7 +114,8 @@ def compare_models(
     candidates = [name for name in learners if name not in never_select]
     winner = max(candidates, key=lambda name: trials[name].scores[select_by])
 
-    report = _publish_winner(trials[winner], reports_dir, models_dir)
+    reporting = partial(_write_reports, trials[winner].outcomes, split.classes, reports_dir)
+    report, _ = run_together(spark, [reporting, partial(save_classifier, spark, trials[winner].classifier, models_dir)])
     scores = {name: {**trial.scores, "fit_seconds": trial.seconds} for name, trial in trials.items()}
     choice = {"winner": winner, "selected_by": select_by, "class_report": report}
     files = {"reports": OUTPUTS, "models": MODEL_FILES}
@@ -117,6 +124,20 @@ def compare_models(
     return local_table(spark, lines, LEADERBOARD_SCHEMA)
 
 
+def score_baselines(spark: SparkSession, sizes: Mapping[str, int], test_share: float = 0.25) -> DataFrame:
+    """The baselines' guesses and metrics. Class sizes fix both sides of a split, so no row needs to be drawn."""
+    if len(sizes) < 2:
+        return local_table(spark, [], BASELINE_SCHEMA)
+    classes, tested = list(sizes), apportion(sizes, held_out_rows(sum(sizes.values()), test_share))
+    trained = [sizes[name] - tested[name] for name in classes]
+    guesses = [(name, classes[trained.index(max(trained))], each.shares(trained)) for name, each in BASELINES.items()]
+    lines = [(*guess, guess[1], *truth) for guess in guesses for truth in tested.items() if truth[1]]
+    schema = "model string, guess string, probability array<double>, prediction string, category string, n bigint"
+    by = ("model", "guess", "probability")
+    outcomes = evaluation.count_outcomes(local_table(spark, lines, schema).coalesce(1), classes, by, weight="n")
+    return evaluation.metrics(outcomes, by).selectExpr("model", "guess AS prediction", "probability", *METRICS)
+
+
 def feature_ablation(
     split: Split, learner: Learner = RandomForest(), feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS
 ) -> DataFrame:
@@ -154,16 +175,14 @@ def _commonest(sizes: Mapping[str, int]) -> str:
     return max(sizes, key=sizes.get)
 
 
-def _publish_winner(trial: Trial, reports_dir: str, models_dir: str) -> list[dict]:
-    """Save the classifier, write its confusion matrix and class report, and return the latter."""
-    spark, paths = trial.outcomes.sparkSession, {name: f"{reports_dir}/{path}" for name, path in OUTPUTS.items()}
-    matrix = evaluation.confusion_matrix(trial.outcomes, trial.classifier.classes)
-    report, *_ = run_together(
-        spark,
+def _write_reports(outcomes: DataFrame, classes: Sequence[str], reports_dir: str) -> list[dict]:
+    """Write the confusion matrix and the class report, and return the latter."""
+    paths = {name: f"{reports_dir}/{path}" for name, path in OUTPUTS.items()}
+    report, _ = run_together(
+        outcomes.sparkSession,
         [
-            lambda: write_table(evaluation.class_report(trial.outcomes), paths["class_report"]).collect(),
-            lambda: write_table(matrix.coalesce(1), paths["confusion_matrix"]),
-            lambda: save_classifier(spark, trial.classifier, models_dir),
+            lambda: write_table(evaluation.class_report(outcomes), paths["class_report"]).collect(),
+            lambda: write_table(evaluation.confusion_matrix(outcomes, classes).coalesce(1), paths["confusion_matrix"]),
         ],
     )
     return [line.asDict() for line in sorted(report)]

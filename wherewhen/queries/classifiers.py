@@ -1,19 +1,17 @@
 """Queries that train, compare and validate classifiers of incident class from place and hour."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import constant
-from wherewhen.functions.ranking import likeliest_class
-from wherewhen.models import evaluation
 from wherewhen.models.classifier import Classifier, TrainingSet
+from wherewhen.operators.classes import class_sizes
 from wherewhen.operators.sampling import Split, stratified_split
-from wherewhen.operators.views import pinned_supervised_view
+from wherewhen.operators.views import MIN_CLASS_ROWS, exact_view, pinned_supervised_view
 from wherewhen.plans import modelling
+from wherewhen.plans.calibration import run_calibration
 from wherewhen.queries.inputs import clean_rows, incidents_path, output_folder
 from wherewhen.runtime import local_table, spread
 from wherewhen.settings import FEATURES
-from wherewhen.sources.model_store import load_classifier, save_classifier
+from wherewhen.sources.model_store import load_classifier, save_classifier, withdraw_classifier
 
 # Models that are validated over time learn from the years before this one.
 FIRST_TEST_YEAR = 2021
@@ -29,18 +27,8 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the two models that ignore place and hour: the bar that real models must clear."""
-    split = stratified_split(pinned_supervised_view(clean_rows(spark, data_dir)))
-    if len(split.classes) < 2:
-        metrics = ", ".join(f"{name} double" for name in evaluation.METRICS)
-        return local_table(spark, [], f"model string, prediction string, probability array<double>, {metrics}")
-    sizes = list(split.train_sizes.values())
-    guesses = {name: baseline.fit(split.train, (), sizes).shares for name, baseline in modelling.BASELINES.items()}
-    each_guess = F.explode(constant(guesses, "map<string,array<double>>")).alias("model", "probability")
-    prediction = likeliest_class(F.col("probability"), split.classes).alias("prediction")
-    scored = split.test.groupBy("category").count().select("*", each_guess).select("*", prediction)
-    by = ("model", "probability")
-    scores = evaluation.metrics(evaluation.count_outcomes(scored, split.classes, by, weight="count"), by)
-    return scores.select("model", prediction, "probability", *evaluation.METRICS)
+    sizes = class_sizes(exact_view(clean_rows(spark, data_dir)), min_rows=MIN_CLASS_ROWS)
+    return modelling.score_baselines(spark, sizes)
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +51,12 @@ def train_boosted_trees_balanced(spark: SparkSession, data_dir: str) -> DataFram
     return _trained_and_scored(spark, data_dir, "boosted_trees_balanced")
 
 
+def calibrate_class_probabilities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every supervised row with the class-balanced model's probabilities, before and after they are calibrated."""
+    rows, folder = pinned_supervised_view(clean_rows(spark, data_dir), *FEATURES), output_folder(spark, out_dir)
+    return run_calibration(rows, f"{folder}/reports", f"{folder}/models")
+
+
 def model_save_and_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save a forest and load it again. Per class: its rows, its predictions, and the rows whose scores changed."""
     split, models_dir = _split(spark, data_dir), f"{output_folder(spark, out_dir)}/models"
@@ -92,9 +86,11 @@ def temporal_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_forest(spark: SparkSession, data_dir: str, models_dir: str) -> bool:
-    """Train a forest and save it for answering requests. False if there are too few classes to tell apart."""
+    """Train a forest and save it for answering requests. False, and no saved model, with fewer than two classes."""
     if forest := _train(_split(spark, data_dir), "random_forest"):
         save_classifier(spark, forest, models_dir)
+    else:
+        withdraw_classifier(spark, models_dir)
     return forest is not None
 
 

@@ -43,7 +43,7 @@ def scenario_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """For named places and hours, the three likeliest classes and the menu that a caller would hear."""
     folder = output_folder(spark, out_dir)
     if not save_forest(spark, data_dir, f"{folder}/models"):
-        return local_table(spark, [], answering.SCENARIO_SCHEMA)
+        return answering.clear_scenario_report(spark, f"{folder}/reports")
     scenarios = read_table(spark, data_dir, "scenarios")
     return answering.run_scenario_report(scenarios, f"{folder}/models", f"{folder}/reports")
 

@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from wherewhen.models.calibration import CalibratedModel
 from wherewhen.models.classifier import Classifier, Model
 from wherewhen.models.linear import ConstantModel, LinearModel
 from wherewhen.models.trees import Binning, Tree, TreeEnsemble
@@ -20,12 +21,22 @@ def save_classifier(spark: SparkSession, classifier: Classifier, folder: str) ->
 
     The model file is voided first and written last, so a stop cannot pair one model with another's classes.
     """
-    write_json(spark, f"{folder}/{MODEL_FILE}", None)
+    withdraw_classifier(spark, folder)
     write_json(spark, f"{folder}/{CLASSES_FILE}", list(classifier.classes))
     write_json(spark, f"{folder}/{SCALER_FILE}", classifier.scaler._asdict())
     write_json(spark, f"{folder}/{MODEL_FILE}", _save_model(spark, classifier.model, folder))
 
 
+def withdraw_classifier(spark: SparkSession, folder: str) -> None:
+    """Void the model file, so that no earlier classifier can be loaded from the folder."""
+    write_json(spark, f"{folder}/{MODEL_FILE}", None)
+
+
+def has_classifier(spark: SparkSession, folder: str) -> bool:
+    """Whether a classifier was saved to its end, and not withdrawn since."""
+    return read_json(spark, f"{folder}/{MODEL_FILE}") is not None
+
+
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     """Load what `save_classifier` saved, or say which part is missing."""
 
@@ -39,16 +50,21 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
 
 
 def _save_model(spark: SparkSession, model: Model, folder: str) -> dict:
+    if isinstance(model, CalibratedModel):
+        return {"kind": "calibrated", **model._asdict(), "base": _save_model(spark, model.base, folder)}
     if not isinstance(model, TreeEnsemble):
         kinds = {model_type: kind for kind, model_type in PLAIN_MODELS.items()}
         return {"kind": kinds[type(model)], "parameters": model._asdict()}
     arrays = {name: [getattr(tree, name).ravel() for tree in model.trees] for name in vars(model.trees[0])}
     table = spark.createDataFrame(pa.table({"tree": range(len(model.trees)), **arrays}))
     replacing(table.coalesce(1), f"{folder}/{TREES_FOLDER}").parquet(f"{folder}/{TREES_FOLDER}")
-    return {"kind": "trees", "trees": len(model.trees), "boosted": model.boosted, "bin_edges": model.binning.edges}
+    return {"kind": "trees", "trees": len(model.trees), "boosted": model.boosted, "bins": model.binning._asdict()}
 
 
 def _load_model(spark: SparkSession, description: dict, folder: str) -> Model:
+    if description["kind"] == "calibrated":
+        base = _load_model(spark, description["base"], folder)
+        return CalibratedModel(base, description["factor"], description["offsets"])
     if description["kind"] in PLAIN_MODELS:
         return PLAIN_MODELS[description["kind"]](**description["parameters"])
     path, trees = f"{folder}/{TREES_FOLDER}", []
@@ -59,4 +75,4 @@ def _load_model(spark: SparkSession, description: dict, folder: str) -> Model:
             trees.append(Tree(feature, threshold, left, value.reshape(len(left), -1)))
     if len(trees) != description["trees"]:
         raise FileNotFoundError(f"The saved model in {folder} has lost trees: train and save it again")
-    return TreeEnsemble(Binning(description["bin_edges"]), trees, description["boosted"])
+    return TreeEnsemble(Binning(**description["bins"]), trees, description["boosted"])
