@@ -18,9 +18,6 @@ from wherewhen.clustering.neighbours import Neighbourhood
 # A point looks for other basins up to this many times its core distance away.
 STRETCH = 1.25
 
-# Each peak is bridged to this many of the peaks nearest to it, itself included.
-BRIDGED_PEAKS = 8
-
 # One end, the other end, and the level of each link.
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -28,45 +25,21 @@ Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 class Basins(NamedTuple):
     """A tile's own points with their `peak` and `level`, and the `contacts` of peaks with outside points.
 
-    Points and peaks are places in the neighbourhood's records. `envoys` are the densest peaks.
+    Points and peaks are places in the neighbourhood's records.
     """
 
     peak: np.ndarray
     level: np.ndarray
     contacts: Links
-    envoys: np.ndarray
 
 
-def find_basins(nearby: Neighbourhood, core: np.ndarray, envoys: int) -> Basins:
-    """A tile's basins for the squared `core` distances. Unless all its peaks are `envoys`, it bridges them itself."""
+def find_basins(nearby: Neighbourhood, core: np.ndarray) -> Basins:
+    """A tile's basins for the squared `core` distances."""
     space, own, outsiders = nearby.space, slice(nearby.own), np.arange(nearby.own, len(nearby.records))
     # Points of other tiles stand for themselves. Their levels are added where those are known.
     peak = np.concatenate([_climb(space, core), outsiders])
     level = np.concatenate([np.sqrt(core), np.zeros(len(outsiders))])
-    peaks, contacts = np.unique(peak[own]), _contacts(space, core, peak, level)
-    if len(peaks) > envoys:
-        a, b, lengths = bridges(space.points[peaks], level[peaks])
-        contacts = _joined([contacts, (peaks[a], peaks[b], lengths)])
-    return Basins(peak[own], level[own], contacts, peaks[level[peaks].argsort(kind="stable")[:envoys]])
-
-
-def bridges(peaks: np.ndarray, levels: np.ndarray) -> Links:
-    """Links between peaks that span the gaps which no point's neighbours reach across.
-
-    Peaks link to their nearest. The densest of each vicinity go on to do the same among
-    themselves, until one is left, so that all end up connected.
-    """
-    left, links = levels.argsort(kind="stable"), []
-    while len(left) > 1:
-        space, densest = PointSet(peaks[left], np.ones(len(left), int)), np.ones(len(left), bool)
-        reach = space.kth_distances(space.points, [min(BRIDGED_PEAKS, len(left))])[:, 0]
-        for rows, near, distances in space.blocks(space.points, reach):
-            i, j = np.nonzero((distances <= reach[rows, None]) & (rows[:, None] != near))
-            a, b = left[rows[i]], left[near[j]]
-            densest[np.maximum(rows[i], near[j])] = False
-            links.append((a, b, np.maximum(np.sqrt(distances[i, j]), np.maximum(levels[a], levels[b]))))
-        left = left[densest]
-    return _joined(links)
+    return Basins(peak[own], level[own], _contacts(space, core, peak, level))
 
 
 def _joined(parts: list[Links]) -> Links:

@@ -1,7 +1,7 @@
 """HDBSCAN (Campello et al., 2013) on all points, for several minimum cluster sizes at once.
 
 Exact core distances come from `neighbours`, `basins` shrinks the points to a much smaller graph,
-and `selection` finds the most stable clusters in it.
+`bridges` connects it, and `selection` finds the most stable clusters in it.
 
 Links much longer than the core distances of both their points are measured between peaks only, so a
 merge across a wide, empty gap can come late. Everything else is exact: there is no ladder of levels.
@@ -15,81 +15,74 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.clustering.basins import STRETCH, bridges, find_basins
+from wherewhen.clustering.basins import STRETCH, find_basins
+from wherewhen.clustering.bridges import bridge_peaks
 from wherewhen.clustering.distinct import NOISE, DistinctPoints
-from wherewhen.clustering.neighbours import MOST_TILE_POINTS, MOST_TILES, Neighbourhood, map_neighbourhoods
-from wherewhen.clustering.selection import BAND_LINKS, select_clusters
-from wherewhen.operators.blocks import as_matrix
-from wherewhen.runtime import fetch_at_most, pin, run_together
-
-# Gaps between tiles are bridged from each tile's densest peaks, its envoys. There are at most so many in all.
-MOST_ENVOYS = 4 * MOST_TILES
-
-# What a row from a tile stands for.
-MEMBER, CONTACT, ENVOY = range(3)
+from wherewhen.clustering.neighbours import MOST_TILE_POINTS, Neighbourhood, map_neighbourhoods
+from wherewhen.clustering.selection import TASK_LINKS, select_clusters
+from wherewhen.operators.ordering import POSITION, number_rows
+from wherewhen.runtime import column_names, pin, run_together
 
 
 def hdbscan(
     distinct: DistinctPoints,
     min_cluster_size: int = 100,
     tile_points: int = MOST_TILE_POINTS,
-    band_links: int = BAND_LINKS,
+    task_links: int = TASK_LINKS,
 ) -> DataFrame:
-    """Add `cluster` to every row: the most stable cluster that holds it, numbered from 0, or -1 for noise."""
+    """Add `cluster` to every row: the most stable cluster that holds it, or -1 for noise.
+
+    Clusters are numbered from 0 by their lowest `row_id`.
+    """
     found = _describe_tiles(distinct, [min_cluster_size], tile_points)
-    labelled = _labelled_points(found, distinct.features, min_cluster_size, band_links)
-    return distinct.to_rows(labelled.select(*distinct.features, "cluster"))
+    labelled = _labelled_points(found, distinct.features, min_cluster_size, tile_points, task_links).dropna()
+    numbers = number_rows(labelled.groupBy("cluster").agg(F.min("point").alias("first")), "first")
+    numbered = labelled.join(numbers.lookup(), "cluster").select("point", POSITION)
+    numbered = distinct.points.join(numbered, "point", "left")
+    return distinct.to_rows(numbered.select(*distinct.features, F.coalesce(POSITION, F.lit(NOISE)).alias("cluster")))
 
 
 def hdbscan_sweep(distinct: DistinctPoints, min_cluster_sizes: Sequence[int]) -> DataFrame:
     """For each minimum cluster size, the number of clusters and the percentage of noise."""
     sizes = sorted(set(min_cluster_sizes))
     found = _describe_tiles(distinct, sizes, MOST_TILE_POINTS)
-    runs = [partial(_labelled_points, found, distinct.features, size, BAND_LINKS) for size in sizes]
-    labelled = reduce(DataFrame.unionByName, run_together(found.sparkSession, runs))
-    totals = labelled.groupBy(F.expr("int(min_size) AS min_cluster_size")).agg(
+    runs = [partial(_labelled_points, found, distinct.features, size, MOST_TILE_POINTS, TASK_LINKS) for size in sizes]
+    totals = reduce(DataFrame.unionByName, run_together(found.sparkSession, runs)).groupBy("min_cluster_size").agg(
         F.expr("sum(weight) AS n_points"),
-        F.expr("max(cluster) + 1 AS n_clusters"),
-        F.expr(f"bround(100 * sum(IF(cluster = {NOISE}, weight, 0)) / sum(weight), 1) AS noise_pct"),
+        F.expr("count_if(point = cluster) AS n_clusters"),
+        F.expr("bround(100 * sum(IF(cluster IS NULL, weight, 0)) / sum(weight), 1) AS noise_pct"),
     )
-    return totals.orderBy("min_cluster_size")
+    return totals.coalesce(1).sortWithinPartitions("min_cluster_size")
 
 
 def _describe_tiles(distinct: DistinctPoints, sizes: Sequence[int], tile_points: int) -> DataFrame:
-    """For each `min_size`, pinned rows of (`point`, `peak`, `level`) in three roles.
+    """For each `min_size`, pinned rows of (`point`, `peak`, `level`).
 
-    A member joins its peak's basin at that level. A contact is an outside point that the peak's basin
-    touches. An envoy is a peak.
+    A `member` joins its peak's basin at that level. Any other row is an outside point that the basin touches.
     """
     if sizes[0] < 2:
         raise ValueError("The minimum cluster size must be at least 2")
-    whole_numbers, decimals = ["min_size", "role", "point", "peak", "weight"], ["level", *distinct.features]
+    schema = "min_size bigint, member boolean, point bigint, peak bigint, weight bigint, level double"
+    schema += "".join(f", {name} double" for name in distinct.features)
 
     def describe(nearby: Neighbourhood) -> Iterator[pa.RecordBatch]:
         for size, core in zip(sizes, nearby.records["kth"][: nearby.own].T):
-            basins = find_basins(nearby, core, envoys=max(1, MOST_ENVOYS // nearby.tiles))
-            roles = {
-                MEMBER: (basins.peak, np.arange(nearby.own), basins.level),
-                CONTACT: basins.contacts,
-                ENVOY: (basins.envoys, basins.envoys, basins.level[basins.envoys]),
-            }
-            for role, (peaks, points, levels) in roles.items():
-                tags, records = [np.full(len(points), tag) for tag in (size, role)], nearby.records[points]
+            basins = find_basins(nearby, core)
+            members = basins.peak, np.arange(nearby.own), basins.level
+            for member, (peaks, points, levels) in ((True, members), (False, basins.contacts)):
+                tags, records = [np.full(len(points), tag) for tag in (size, member)], nearby.records[points]
                 columns = [*tags, records["point"], nearby.records["point"][peaks], records["weight"], levels]
-                yield pa.record_batch([*columns, *records["at"].T], names=whole_numbers + decimals)
+                yield pa.record_batch([*columns, *records["at"].T], names=column_names(schema))
 
-    schema = ", ".join([f"{name} bigint" for name in whole_numbers] + [f"{name} double" for name in decimals])
     return pin(map_neighbourhoods(distinct, sizes, describe, schema, tile_points, STRETCH))
 
 
-def _labelled_points(found: DataFrame, features: Sequence[str], min_size: int, band_links: int) -> DataFrame:
-    """The members for one minimum size, each with its `cluster`."""
-    members, contacts, envoys = (found.where(f"min_size = {min_size} AND role = {r}") for r in (MEMBER, CONTACT, ENVOY))
+def _labelled_points(
+    found: DataFrame, features: Sequence[str], size: int, tile_points: int, task_links: int
+) -> DataFrame:
+    """The points for one minimum size. A `cluster` is named by one of its own points, and noise has none."""
+    members, contacts = (found.where(f"min_size = {size} AND member = {member}") for member in (True, False))
     touched = members.selectExpr("point", "peak AS b", "level AS its_level")
     links = contacts.join(touched, "point").selectExpr("peak AS a", "b", "greatest(level, its_level) AS level")
-
-    envoys = fetch_at_most(envoys, max(MOST_ENVOYS, MOST_TILES), "envoys").sort_by("peak")
-    ids = envoys["peak"].to_numpy()
-    a, b, levels = bridges(as_matrix(envoys.select(features)), envoys["level"].to_numpy())
-    spanning = found.sparkSession.createDataFrame(pa.table({"a": ids[a], "b": ids[b], "level": levels}))
-    return select_clusters(members.drop("role", "point"), links.union(spanning), min_size, band_links)
+    bridges = bridge_peaks(members.where("point = peak"), features, tile_points)
+    return select_clusters(members, links.union(bridges), size, task_links).withColumn("min_cluster_size", F.lit(size))

@@ -7,9 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wherewhen.clustering.components import roots_of
-from wherewhen.clustering.distinct import NOISE
-
 
 class Pieces(NamedTuple):
     """For each branch: its points, its cluster's sum of 1 / level so far, and the stability chosen below it."""
@@ -27,11 +24,17 @@ class Hierarchy:
     """A branch is a connected piece between two merges. The basins come first, and parents after their children.
 
     `parent` is the branch that a branch merges into, or a root itself, and `start` the level at which it formed.
-    Links of equal level merge together, so a branch can have more than two children.
+    `name` is its lowest basin. Links of equal level merge together, so a branch can have more than two children.
     """
 
-    def __init__(self, basins: int, a: np.ndarray, b: np.ndarray, levels: np.ndarray):
-        parent, leader, start = list(range(basins)), list(range(basins)), [0.0] * basins
+    def __init__(self, parent: np.ndarray, start: np.ndarray, name: np.ndarray):
+        self.parent, self.start, self.name, self.is_root = parent, start, name, parent == np.arange(len(parent))
+
+    @classmethod
+    def of(cls, ones: np.ndarray, others: np.ndarray, levels: np.ndarray) -> "Hierarchy":
+        """The trees of the links between `ones` and `others`."""
+        basins, (a, b) = np.unique([ones, others], return_inverse=True)
+        parent, leader, start, name = [*range(len(basins))], [*range(len(basins))], [0.0] * len(basins), basins.tolist()
 
         def find(branch: int) -> int:
             while leader[branch] != branch:
@@ -54,8 +57,8 @@ class Hierarchy:
                 parent.append(len(start))
                 leader.append(len(start))
                 start.append(level)
-        self.parent, self.start = np.array(parent, int), np.array(start)
-        self.is_root, self.root_of = self.parent == np.arange(len(parent)), roots_of(self.parent)
+                name.append(min(name[child] for child in children))
+        return cls(np.array(parent, int), np.array(start), np.array(name, int))
 
     @cached_property
     def _jumps(self) -> list[np.ndarray]:
@@ -65,19 +68,23 @@ class Hierarchy:
             jumps.append(further)
         return jumps
 
-    def branch_at(self, basins: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        """The branch that holds each basin at the given level."""
-        branches = basins
+    def place(self, peaks: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The name of each peak's whole tree, and the branch that holds it at its level; -1 for a root or none."""
+        basins = self.name[: self.parent.min(initial=len(self.parent))]
+        known = np.flatnonzero(np.isin(peaks, basins))
+        at = np.searchsorted(basins, peaks[known])
         for jump in reversed(self._jumps):
-            branches = np.where(self.start[jump[branches]] <= levels, jump[branches], branches)
-        return branches
-
-    def names(self, basins: np.ndarray) -> np.ndarray:
-        """A name for each branch: a basin keeps its own, and a root takes the lowest of its basins'."""
-        names = np.full(len(self.parent), np.iinfo(int).max)
-        names[: len(basins)] = basins
-        np.minimum.at(names, self.root_of[: len(basins)], basins)
-        return names
+            at = np.where(self.start[jump[at]] <= levels[known], jump[at], at)
+        trees, branches = peaks.copy(), np.full(len(peaks), -1)
+        trees[known], branches[known] = self.name[self._jumps[-1][at]], np.where(self.is_root[at], -1, at)
+        return trees, branches
+
+    def highest(self, marked: np.ndarray) -> np.ndarray:
+        """The highest marked branch at or above each branch, or -1."""
+        top = np.where(marked, np.arange(len(marked)), -1)
+        for jump in self._jumps:
+            top = np.maximum(top, top[jump])
+        return top
 
     def sizes(self, own: np.ndarray) -> np.ndarray:
         """Each branch's points at its end: its `own` and those of all branches below it."""
@@ -116,15 +123,3 @@ class Hierarchy:
                 chosen[branch] = excess >= best_inside[branch]
                 best_inside[parent] += max(excess, best_inside[branch])
         return chosen, Pieces(sizes, stability, best_inside)
-
-
-def hand_out(parents: np.ndarray, chosen: np.ndarray, clusters: np.ndarray, numbered: int) -> int:
-    """Fill in `clusters` below the roots. A branch shares its parent's cluster or, if chosen, starts the next one.
-
-    `numbered` counts the clusters so far, and the new count is returned.
-    """
-    for branch in reversed(range(len(parents))):
-        clusters[branch] = clusters[parents[branch]]
-        if clusters[branch] == NOISE and chosen[branch]:
-            clusters[branch], numbered = numbered, numbered + 1
-    return numbered

@@ -5,6 +5,7 @@ goes to one task. The distance to the k-th neighbour within the tile is an upper
 bound reaches into other tiles visit them, and bring home just those points that could be nearer.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,12 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wherewhen.clustering.distinct import FEWEST_TASK_POINTS, DistinctPoints
+from wherewhen.clustering.distinct import DistinctPoints
 from wherewhen.clustering.kdtree import KdTree, PointSet, groups, kth_smallest
 from wherewhen.operators.blocks import as_matrix, from_bytes, to_bytes
-from wherewhen.runtime import fetch_at_most, pin, task_count
+from wherewhen.runtime import fetch_at_most, pin
 
-MOST_TILE_POINTS = 200_000
+# Tiles follow from the number of points alone, so that they are the same on any cluster. A tile has
+# `TILE_FACTOR` times the square root of that number, and `MOST_TILE_POINTS` at most.
+TILE_FACTOR, MOST_TILE_POINTS = 64, 200_000
 
 # The tree of tiles is cut from a sample and sent to every task. Beyond this many tiles they grow instead.
 MOST_TILES, SAMPLE_PER_TILE = 65_536, 128
@@ -38,7 +41,6 @@ class Neighbourhood(NamedTuple):
     records: np.ndarray
     own: int
     space: PointSet
-    tiles: int
 
 
 def core_distances(distinct: DistinctPoints, ks: Sequence[int], tile_points: int = MOST_TILE_POINTS) -> DataFrame:
@@ -102,7 +104,7 @@ def map_neighbourhoods(
         records = np.concatenate([own, *answers.values()])
         space, travelled = _space(records), np.unique(_visits(tree, tile, own, ks[-1])[0])
         records["kth"][travelled] = space.kth_distances(own["at"][travelled], ks)
-        yield from describe(Neighbourhood(records, len(own), space, tiles))
+        yield from describe(Neighbourhood(records, len(own), space))
 
     placed = distinct.points.mapInArrow(find_tiles, distinct.points.selectExpr("*", "0L AS tile").schema)
     searched = pin(_per_tile(placed, tiles, search_home, PARCEL_SCHEMA))
@@ -115,8 +117,8 @@ def map_neighbourhoods(
 
 
 def _cut_tiles(distinct: DistinctPoints, tile_points: int) -> KdTree:
-    tiles = min(task_count(distinct.points.sparkSession, distinct.size, FEWEST_TASK_POINTS, tile_points), MOST_TILES)
-    if tiles == 1:
+    tiles = min(math.ceil(max(math.sqrt(distinct.size) / TILE_FACTOR, distinct.size / tile_points)), MOST_TILES)
+    if tiles <= 1:
         return KdTree(np.zeros((1, len(distinct.features))), leaf_size=1)
     drawn = distinct.points.where(f"pmod(xxhash64(point), {distinct.size}) < {tiles * SAMPLE_PER_TILE}")
     sample = as_matrix(fetch_at_most(drawn.select(distinct.features), 2 * tiles * SAMPLE_PER_TILE, "drawn points"))

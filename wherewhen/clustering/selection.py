@@ -1,152 +1,184 @@
 """The most stable clusters of a graph of basins, however large the graph is.
 
-The links are taken from the lowest level up, in bands of bounded size. Only one band's part of the
-hierarchy is in memory at a time, while Spark places the points on its branches and measures them.
-The pieces that a band ends with are the basins of the next. Clusters are then handed out from the
-top band down. One band is enough for tens of millions of scattered points.
+Each connected component of the links is a subtree of the hierarchy, and is built and judged in a task.
+Where a component has too many links for that, the links are halved at their median level. The pieces
+that the lower half ends with are the basins of the upper half, whose clusters are then handed back down.
+Every link and point takes part in one step per halving, and only counts and levels are ever fetched.
+
+An item is a point that joins the basin of its `peak` at its `level`, or else a whole piece from lower
+levels. A piece has a negative level, and is named by its lowest basin, as is a cluster.
 """
 
-from collections.abc import Iterator, Mapping
-from functools import reduce
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.clustering.components import with_component
-from wherewhen.clustering.distinct import NOISE
-from wherewhen.clustering.hierarchy import Hierarchy, Pieces, hand_out
-from wherewhen.operators.ordering import POSITION, number_rows
-from wherewhen.runtime import Counted, pin, pin_counted
-
-BAND_LINKS = 2_000_000
-
-# The branch of a point that joins above the current band.
-LATER = -1
-
-
-class _Band(NamedTuple):
-    """The points that join within a band, with their `branch`; and the `piece`, `parent` and choice of each branch."""
-
-    points: DataFrame
-    branches: DataFrame
-    basins: int
-
-
-class _Shelf:
-    """Numbers per `piece` that wait in the cluster until another band needs them."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark, self._rows = spark, None
-
-    def put(self, pieces: np.ndarray, columns: Mapping[str, np.ndarray]) -> None:
-        added = _table(self._spark, piece=pieces, **columns).rows
-        self._rows = pin(added if self._rows is None else self._rows.unionByName(added))
-
-    def take(self, pieces: np.ndarray, places: np.ndarray, columns: Mapping[str, np.ndarray]) -> None:
-        """Move the numbers that wait for any of `pieces` to the pieces' `places` in `columns`."""
-        if self._rows is not None:
-            wanted = _table(self._spark, piece=pieces, place=places).lookup()
-            found = self._rows.join(wanted, "piece").toArrow()
-            for name, column in columns.items():
-                column[found["place"]] = found[name]
-            self._rows = self._rows.join(wanted, "piece", "left_anti")
-
-
-def select_clusters(members: DataFrame, links: DataFrame, min_size: int, band_links: int = BAND_LINKS) -> DataFrame:
-    """Add `cluster` to points that have a `peak`, `level` and `weight`. `links` (a, b, level) connect all peaks."""
-    spark, bands, waiting = members.sparkSession, [], _Shelf(members.sparkSession)
-    while links is not None:
-        lowest, links = _lowest_links(links, band_links)
-        basins, ends = np.unique([lowest["a"].to_numpy(), lowest["b"].to_numpy()], return_inverse=True)
-        hierarchy = Hierarchy(len(basins), *ends, lowest["level"].to_numpy())
-        names, roots = hierarchy.names(basins), hierarchy.is_root
-        placed = pin(_with_branches(members, hierarchy, basins, names))
-        points, members = placed.where(f"branch != {LATER}"), placed.where(f"branch = {LATER}").drop("branch")
-
-        carried = Pieces.of_nothing(len(names))
-        waiting.take(basins, np.arange(len(basins)), carried._asdict())
-        chosen, grown = hierarchy.choose(*_measure(points, hierarchy, carried, min_size), carried, min_size)
-        branches = _table(spark, branch=np.arange(len(names)), piece=names, parent=hierarchy.parent, chosen=chosen).rows
-        bands.append(_Band(points, branches if links is None else pin(branches), len(basins)))
-        if links is not None:
-            waiting.put(names[roots], {name: column[roots] for name, column in grown._asdict().items()})
-            renamed = _table(spark, basin=basins, piece=names[hierarchy.root_of[: len(basins)]])
-            links = with_component(with_component(links, "a", "ours", renamed), "b", "theirs", renamed)
-            links = links.selectExpr("ours AS a", "theirs AS b", "level")
-    # What is left joins at the root, which is no cluster.
-    return reduce(DataFrame.unionByName, _labelled(bands), members.selectExpr("*", f"{NOISE}L AS cluster"))
-
-
-def _lowest_links(links: DataFrame, most: int) -> tuple[pa.Table, DataFrame | None]:
-    """The links of the next band, and the others if there are any."""
+from wherewhen.clustering.components import connected_components, with_component
+from wherewhen.clustering.hierarchy import Hierarchy, Pieces
+from wherewhen.runtime import Counted, column_names, pin, pin_counted
+
+# About the most links, and the most items, that one task holds.
+TASK_LINKS = 500_000
+TASK_ITEMS = 500_000
+
+ITEM_SCHEMA = "point bigint, peak bigint, level double, weight bigint, stability double, best_inside double"
+BRANCH_SCHEMA = "task bigint, branch bigint, parent bigint, start double, name bigint"
+VERDICT_SCHEMA = """task bigint, branch bigint, name bigint, cluster bigint, is_root boolean, size bigint,
+    stability double, best_inside double"""
+ITEM_COLUMNS = column_names(ITEM_SCHEMA)
+
+
+class _Outcome(NamedTuple):
+    """What some links make of some items.
+
+    `settled` items joined below the last merge of their component. They have the `cluster` that holds
+    them so far, and the name of the whole piece as their `peak`. `waiting` are the other items, and those pieces.
+    """
+
+    settled: DataFrame
+    waiting: DataFrame
+
+
+def select_clusters(members: DataFrame, links: DataFrame, min_size: int, task_links: int = TASK_LINKS) -> DataFrame:
+    """(point, weight, cluster) for points with a `peak` and a `level`; noise has a null cluster.
+
+    The `links` (a, b, level) connect all peaks. `task_links` changes only the plan.
+    """
+    items = members.selectExpr("point", "peak", "level", "weight", "0D AS stability", "0D AS best_inside")
+    settled, waiting = _climb(items, _lowest_of_each_pair(links), min_size, task_links, depth=1)
+    # What still waits joins at the root, which is no cluster.
+    return settled.unionByName(waiting.where("level >= 0"), True).select("point", "weight", "cluster")
+
+
+def _climb(items: DataFrame, links: Counted, min_size: int, task_links: int, depth: int) -> _Outcome:
+    if links.size <= task_links:
+        return _build(*(rows.withColumn("task", F.lit(0).cast("bigint")) for rows in (items, links.rows)), min_size)
+    components = connected_components(links.rows.select("a", "b"))
+    task = F.pmod(F.xxhash64("task"), F.lit(links.size // task_links + 1))
+    by_component = with_component(links.rows, "a", "task", components)
+    crowded = not by_component.groupBy("task").count().where(F.col("count") > task_links).isEmpty()
+    if not crowded or (is_low := _lower_half(links.rows)) is None:
+        dealt = with_component(items, "peak", "task", components), by_component
+        return _build(*(rows.withColumn("task", task) for rows in dealt), min_size)
+
+    low_links = pin_counted(links.rows.where(is_low))
+    parts = connected_components(low_links.rows.select("a", "b"))
+    pieces = pin_counted(parts.rows.union(parts.rows.select("component", "component").distinct()))
+    items = items.join(pieces.lookup().toDF("peak", "piece"), "peak", "left")
+    takes_part = is_low & F.isnotnull("piece")
+    lower = _climb(pin(items.where(takes_part).select(ITEM_COLUMNS)), low_links, min_size, task_links, depth + 1)
+
+    # The level of a piece tells which halving waits for its cluster.
+    passed_up = lower.waiting.withColumn("level", F.expr(f"IF(level < 0, {-depth}, level)"))
+    others = items.where(~takes_part).withColumn("peak", F.coalesce("piece", "peak")).select(ITEM_COLUMNS)
+    high_links = with_component(with_component(links.rows.where(~is_low), "a", "ours", parts), "b", "theirs", parts)
+    high_links = _lowest_of_each_pair(high_links.selectExpr("ours AS a", "theirs AS b", "level"))
+    upper = _climb(pin(passed_up.unionByName(others)), high_links, min_size, task_links, depth + 1)
+
+    fates = pin_counted(upper.settled.where(F.col("level") == -depth))
+    handed_down = lower.settled.join(fates.lookup("point AS peak", "peak AS whole", "cluster AS above"), "peak", "left")
+    inherited = {"peak": F.coalesce("whole", "peak"), "cluster": F.coalesce("above", "cluster")}
+    settled = upper.settled.where(F.col("level") != -depth)
+    return _Outcome(pin(settled.union(handed_down.withColumns(inherited).select(settled.columns))), upper.waiting)
+
+
+def _lowest_of_each_pair(links: DataFrame) -> Counted:
     pairs = links.where("a != b").groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
-    links, size = pin_counted(pairs.agg(F.expr("min(level) AS level")))
-    if size <= most:
-        return links.toArrow(), None
-    numbered = number_rows(links, "level", "a", "b").rows
-    lowest = numbered.where(f"{POSITION} <= {most}").toArrow().sort_by(POSITION)
-    levels = lowest["level"].to_numpy()
-    # Links of equal level stay together, unless they fill a whole band.
-    taken = int(np.searchsorted(levels, levels[-1])) or most
-    return lowest[:taken], numbered.where(f"{POSITION} >= {taken}")
-
-
-def _with_branches(members: DataFrame, hierarchy: Hierarchy, basins: np.ndarray, names: np.ndarray) -> DataFrame:
-    """Add the `branch` along which each member joins. Its `peak` becomes the piece that its basin ends the band in."""
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            peaks, branches = batch["peak"].to_numpy().copy(), np.full(len(batch), LATER)
-            first, after = (np.searchsorted(basins, peaks, side) for side in ("left", "right"))
-            rows = np.flatnonzero(after > first)
-            found = hierarchy.branch_at(first[rows], batch["level"].to_numpy()[rows])
-            branches[rows] = np.where(hierarchy.is_root[found], LATER, found)
-            peaks[rows] = names[hierarchy.root_of[found]]
-            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | {"peak": peaks, "branch": branches})
-
-    return members.mapInArrow(place, members.selectExpr("*", "0L AS branch").schema)
-
-
-def _measure(points: DataFrame, hierarchy: Hierarchy, carried: Pieces, min_size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `joining` and `mass` arguments of `Hierarchy.choose`, fetched as a row per branch."""
-    points = points.selectExpr("*", "coalesce(try_divide(1, level), double('inf')) AS density")
-    sums = points.groupBy("branch").agg(F.expr("sum(weight) AS n"), F.expr("sum(weight * density) AS mass")).toArrow()
-    joining, mass = np.zeros_like(carried.size), np.zeros_like(carried.stability)
-    joining[sums["branch"]], mass[sums["branch"]] = sums["n"], sums["mass"]
+    return pin_counted(pairs.agg(F.expr("min(level) AS level")))
+
+
+def _lower_half(links: DataFrame) -> Column | None:
+    """A test of the level that some links pass and some fail. Links of equal level are never parted."""
+    lowest, median, highest = links.selectExpr("min(level)", "percentile_approx(level, 0.5)", "max(level)").first()
+    if lowest == highest:
+        return None
+    return F.col("level") <= median if median < highest else F.col("level") < highest
+
+
+def _build(items: DataFrame, links: DataFrame, min_size: int) -> _Outcome:
+    """Build the subtrees of each `task`, place the items on their branches, and choose the clusters."""
+
+    def grow(own: pa.Table) -> pa.Table:
+        hierarchy = Hierarchy.of(*(own[name].to_numpy() for name in ("a", "b", "level")))
+        numbers = pa.repeat(own["task"][0], len(hierarchy.parent)), np.arange(len(hierarchy.parent))
+        return pa.table([*numbers, hierarchy.parent, hierarchy.start, hierarchy.name], column_names(BRANCH_SCHEMA))
+
+    def judge(own: pa.Table) -> pa.Table:
+        own = own.sort_by("branch")
+        hierarchy, (joining, mass, *carried) = _hierarchy(own), _arrays(own, "joining", "mass", *Pieces._fields)
+        chosen, grown = hierarchy.choose(joining, mass, Pieces(*carried), min_size)
+        top = hierarchy.highest(chosen)
+        verdicts = {"cluster": pa.array(hierarchy.name[top], mask=top < 0), "is_root": hierarchy.is_root}
+        return pa.table({name: own[name] for name in ("task", "branch", "name")} | verdicts | grown._asdict())
+
+    branches = pin_counted(links.groupBy("task").applyInArrow(grow, BRANCH_SCHEMA))
+    placed = pin(_placed(items, branches.rows))
+    on_branches = placed.where("branch IS NOT NULL")
+    measured = _measured(on_branches, branches, min_size).groupBy("task")
+    judged = branches.with_rows(pin(measured.applyInArrow(judge, VERDICT_SCHEMA)))
+    settled = on_branches.join(judged.lookup("task", "branch", "cluster"), ["task", "branch"])
+    pieces = judged.rows.where("is_root").selectExpr("name", "name", "-1D", *Pieces._fields)
+    waiting = placed.where("branch IS NULL").select(ITEM_COLUMNS).union(pieces)
+    return _Outcome(settled.select("point", "peak", "level", "weight", "cluster"), waiting)
+
+
+def _placed(items: DataFrame, branches: DataFrame) -> DataFrame:
+    """Add the `branch` along which each item joins, or null if that is later. Its `peak` becomes its whole piece.
+
+    A basin may have any number of points, so they are placed in shares, each with a copy of the subtrees.
+    """
+
+    def place(share: pa.Table, own: pa.Table) -> pa.Table:
+        peaks, found = _hierarchy(own.sort_by("branch")).place(*_arrays(share, "peak", "level"))
+        columns = {name: share[name] for name in (*ITEM_COLUMNS, "task")}
+        return pa.table(columns | {"peak": peaks, "branch": pa.array(found, mask=found < 0)})
+
+    # There is one row per task.
+    shares = F.broadcast(items.groupBy("task").agg(F.ceil(F.count("*") / TASK_ITEMS).alias("shares")))
+    dealt = items.join(shares, "task").withColumn("share", F.pmod(F.xxhash64("point"), "shares")).drop("shares")
+    copies = branches.join(shares, "task").withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    together = dealt.groupBy("task", "share").cogroup(copies.drop("shares").groupBy("task", "share"))
+    return together.applyInArrow(place, f"{ITEM_SCHEMA}, task bigint, branch bigint")
+
+
+def _measured(items: DataFrame, branches: Counted, min_size: int) -> DataFrame:
+    """The branches with the arguments of `Hierarchy.choose`."""
+
+    def add_lacking(own: pa.Table) -> pa.Table:
+        own = own.sort_by("branch")
+        joining, size = _arrays(own, "joining", "size")
+        return own.append_column("lacking", [min_size - (_hierarchy(own).sizes(joining + size) - joining)])
+
+    items = items.selectExpr("*", "IF(level < 0, 0, coalesce(try_divide(1, level), double('inf'))) AS density")
+    sums = items.groupBy("task", "branch").agg(
+        F.expr("sum(IF(level < 0, 0, weight)) AS joining"),
+        F.expr("sum(weight * density) AS mass"),
+        F.expr("sum(IF(level < 0, weight, 0)) AS size"),
+        F.expr("sum(stability) AS stability"),
+        F.expr("sum(best_inside) AS best_inside"),
+    )
+    sums = branches.rows.join(sums, ["task", "branch"], "left").fillna(0)
+    schema = sums.selectExpr("*", "0L AS lacking").schema.toNullable()
+    sums = pin(sums.groupBy("task").applyInArrow(add_lacking, schema))
 
     # Where a branch reaches the minimum size, the points up to that size count at the level of the last of them.
-    lacking = min_size - (hierarchy.sizes(joining + carried.size) - joining)
-    reaching = np.flatnonzero((lacking > 0) & (lacking <= joining) & np.isfinite(mass))
-    earliest = points.join(_table(points.sparkSession, branch=reaching, lacking=lacking[reaching]).lookup(), "branch")
-    in_branch = "PARTITION BY branch ORDER BY level, weight"
+    reaching = branches.with_rows(sums.where("lacking BETWEEN 1 AND joining AND mass < double('inf')"))
+    earliest = items.where("level >= 0").join(reaching.lookup("task", "branch", "lacking"), ["task", "branch"])
+    in_branch = "PARTITION BY task, branch ORDER BY level, weight"
     earliest = earliest.selectExpr("*", f"row_number() OVER ({in_branch}) AS place").where(f"place <= {min_size}")
     taken = f"least(weight, lacking + weight - sum(weight) OVER ({in_branch}, place)) AS taken"
     change = F.expr(f"{min_size} * min(density) - sum(taken * density) AS change")
-    changes = earliest.selectExpr("*", taken).where("taken > 0").groupBy("branch").agg(change).toArrow()
-    mass[changes["branch"]] += changes["change"].to_numpy()
-    return joining, mass
-
-
-def _labelled(bands: list[_Band]) -> Iterator[DataFrame]:
-    """Each band's points with their `cluster`, from the top band down."""
-    spark = bands[0].points.sparkSession
-    held, numbered = _Shelf(spark), 0
-    for band in reversed(bands):
-        _, pieces, parents, chosen = (column.to_numpy() for column in band.branches.toArrow().sort_by("branch").columns)
-        roots, clusters = np.flatnonzero(parents == np.arange(len(parents))), np.full(len(parents), NOISE)
-        held.take(pieces[roots], roots, {"cluster": clusters})
-        numbered = hand_out(parents, chosen, clusters, numbered)
-        table = _table(spark, branch=np.arange(len(parents)), cluster=clusters)
-        labelled = band.points.join(table.lookup(), "branch").drop("branch")
-        if band is not bands[0]:
-            held.put(pieces[: band.basins], {"cluster": clusters[: band.basins]})
-            labelled = pin(labelled)
-        yield labelled
-
-
-def _table(spark: SparkSession, **columns: np.ndarray) -> Counted:
-    table = pa.table(columns)
-    return Counted(spark.createDataFrame(table), len(table))
+    changes = earliest.selectExpr("*", taken).where("taken > 0").groupBy("task", "branch").agg(change)
+    return sums.join(changes, ["task", "branch"], "left").withColumn("mass", F.expr("mass + coalesce(change, 0)"))
+
+
+def _hierarchy(branches: pa.Table) -> Hierarchy:
+    return Hierarchy(*_arrays(branches, "parent", "start", "name"))
+
+
+def _arrays(table: pa.Table, *names: str) -> Iterator[np.ndarray]:
+    return (table[name].to_numpy() for name in names)
