@@ -38,6 +38,18 @@ def test_a_single_file_from_another_tool(spark, tmp_path):
     assert bare.collect() == [(0, "007"), (1, "007")]
 
 
+@pytest.mark.parametrize(("name", "pack"), [("big.csv", bytes), ("big.csv.bz2", lambda text: bz2.compress(text, 1))])
+def test_several_tasks_share_a_file_without_line_breaks_in_cells(spark, tmp_path, name, pack):
+    session, lines = spark.newSession(), [(n, f"{Random(n).random()}") for n in range(20_000)]
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    for folder, header in (("indexed", ",value"), ("bare", "line,value")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / name).write_bytes(pack("\n".join([header, *(f"{n},{x}" for n, x in lines)]).encode()))
+    indexed, bare = (read_prepared_csv(session, f"{tmp_path}/{each}/{name}", True) for each in ("indexed", "bare"))
+    assert indexed.selectExpr("spark_partition_id()").distinct().count() >= 3
+    assert sorted(indexed.collect()) == sorted(bare.drop("line").collect()) == lines
+
+
 def test_only_its_own_tables_are_replaced(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/theirs")
     for size in (1, 2):

@@ -1,12 +1,15 @@
 import csv
 import json
+import shutil
 from pathlib import Path
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from tests import brute_force
 from tests.comparing import run_sql
+from tests.making import odd_tables, write_folder
 from wherewhen.models.linear import MajorityBaseline, PriorBaseline
 from wherewhen.plans.modelling import compare_models
 from wherewhen.queries import features_sql, incidents, incidents_sql, maps_sql, scores_sql, study
@@ -45,6 +48,7 @@ def test_the_clustering_outputs_agree(stages, small_dir, out_dir):
     metrics = document(out_dir, "clustering_metrics")
     chosen = max(metrics["kmeans"], key=lambda line: line["silhouette"])
     assert stages["cluster_analysis"][3:] == (str(chosen["k"]), chosen["silhouette"])
+    assert metrics["n_rows"] == stages["cluster_analysis"].n_rows
     assert all(Path(out_dir, "reports", path, "_SUCCESS").exists() for path in metrics["files"].values())
     assert [line["min_cluster_size"] for line in metrics["hdbscan"]] == [100, 250, 500]
 
@@ -81,6 +85,18 @@ def test_a_quick_rerun_gives_the_same_rows_and_leaves_the_rest_alone(spark, stag
     assert untouched() == before
 
 
+def test_a_rerun_with_one_class_leaves_no_earlier_model_or_report(spark, stages, out_dir, tmp_path):
+    rerun, tables = shutil.copytree(out_dir, tmp_path / "out"), odd_tables()
+    one_class = tables["incidents"].filter(pc.field("natureza_apurada") == "ROUBO - OUTROS")
+    quick = study.quick_study_run(spark, write_folder(tmp_path, tables | {"incidents": one_class}), str(rerun))
+    assert quick.collect()[2:] == [(6, "compare_models", 0, None, None), (7, "scenario_report", 0, None, None)]
+    with pytest.raises(FileNotFoundError, match="No saved model"):
+        load_classifier(spark, f"{rerun}/models")
+    for report in ("classification/class_report", "classification/confusion_matrix", "scenarios"):
+        earlier, later = (spark.read.parquet(f"{folder}/reports/{report}") for folder in (out_dir, rerun))
+        assert later.isEmpty() and later.dtypes == earlier.dtypes
+
+
 def test_the_comparison_takes_its_options(spark, small_dir, tmp_path):
     rows, folders = incidents.supervised_view(spark, small_dir), (f"{tmp_path}/reports", f"{tmp_path}/models")
     learners = {"sure": MajorityBaseline(), **dict.fromkeys(["barred", "first", "second"], PriorBaseline())}

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from tests.comparing import counting_scans, plan_of
 from tests.making import Raw, odd_reports, workbook, workbook_table
 from wherewhen import cli
 from wherewhen.plans.preparation import prepare_reports, prepare_workbook_folder, prepare_workbooks
@@ -99,6 +100,16 @@ def test_the_ledger_accounts_for_every_file(scan, caplog):
     }
     assert workbooks.report_unreadable(scan).count() == 3
     assert "bad second sheet.xlsx, cut off.xlsx, empty.xlsx" in caplog.text
+    assert "cut off.xlsx: BadZipFile" in caplog.text
+
+
+@pytest.mark.parametrize("partitions", [1, 20])
+def test_files_are_read_once_and_shuffled_only_to_keep_the_cores_busy(spark, partitions):
+    table = spark.createDataFrame(workbook_table(FILES), WORKBOOK_SCHEMA)
+    files, reads = counting_scans(pin(table.repartition(partitions)))
+    scan = workbooks.scan_workbooks(files)
+    assert ("Exchange" in plan_of(scan)) == (partitions < spark.sparkContext.defaultParallelism)
+    assert scan.collect() and reads.value == pytest.approx(1)
 
 
 @pytest.mark.parametrize("pattern", ["", "/*.xlsx"])

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wherewhen.operators.distributions import dataset_summary
-from wherewhen.plans.answering import run_scenario_report
+from wherewhen.plans.answering import clear_scenario_report, run_scenario_report
 from wherewhen.plans.clustering import run_clustering
 from wherewhen.plans.exploration import run_class_point_cloud, run_exploration
 from wherewhen.plans.maps import run_maps
@@ -33,13 +33,16 @@ class Stage(NamedTuple):
     score: float | None = None
 
 
-def run_study(spark: SparkSession, source: str, scenarios: DataFrame, out_dir: str, quick: bool = False) -> DataFrame:
+def run_study(
+    spark: SparkSession, source: str, scenarios: DataFrame, out_dir: str, quick: bool = False, splittable: bool = False
+) -> DataFrame:
     """Run the study into the folders `clean`, `reports` and `models` of `out_dir`, and return a row per stage.
 
     All stages read one stored clean table, and those that do not depend on each other run at the same
     time. `quick` leaves out the maps, the point cloud and the clustering, and does not touch their outputs.
+    `splittable` says that no cell of a CSV source holds a line break, so that many tasks can share a file.
     """
-    clean = load_clean(spark, source, f"{out_dir}/clean").rows
+    clean = load_clean(spark, source, f"{out_dir}/clean", splittable=splittable).rows
     reports, models = f"{out_dir}/reports", f"{out_dir}/models"
     stages = [
         partial(_summarise, clean, reports),
@@ -74,10 +77,12 @@ def _cluster(clean: DataFrame, reports: str) -> list[Stage]:
 
 
 def _train_and_answer(clean: DataFrame, scenarios: DataFrame, reports: str, models: str) -> list[Stage]:
-    run_model_comparison(clean.sparkSession, clean, reports, models)
-    written = read_json(clean.sparkSession, f"{reports}/{MODEL_DOCUMENT}")
+    spark = clean.sparkSession
+    run_model_comparison(spark, clean, reports, models)
+    written = read_json(spark, f"{reports}/{MODEL_DOCUMENT}")
     winner, scores = written["winner"], written["models"]
+    answers = run_scenario_report(scenarios, models, reports) if winner else clear_scenario_report(spark, reports)
     return [
         Stage(6, "compare_models", len(scores), winner, winner and scores[winner]["accuracy"]),
-        Stage(7, "scenario_report", run_scenario_report(scenarios, models, reports).count() if winner else 0),
+        Stage(7, "scenario_report", answers.count()),
     ]

@@ -25,14 +25,16 @@ class CleanTable(NamedTuple):
     reused: bool
 
 
-def load_clean(spark: SparkSession, source: str, store: str | None = None, force: bool = False) -> CleanTable:
-    """The clean table of the prepared table at `source`.
+def load_clean(
+    spark: SparkSession, source: str, store: str | None = None, force: bool = False, splittable: bool = False
+) -> CleanTable:
+    """The clean table of the prepared table at `source`. CSV without line breaks in its cells is `splittable`.
 
     The folder `store` is reused while it is at least as new as the source. It is rebuilt when it is
     older, missing, damaged or made from another source, and on `force`. Without a store, nothing
     is read from or written to one. A store that cannot be written costs time, never rows.
     """
-    prepared = read_prepared(spark, source)
+    prepared = read_prepared(spark, source, splittable)
     rows = clean(prepared)
     if store is None:
         return CleanTable(rows, False)

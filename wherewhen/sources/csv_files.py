@@ -1,14 +1,14 @@
 """CSV for exchange with other tools: UTF-8, a header, and quotes doubled inside quoted cells.
 
 A destination is a folder of part files, each with the header. Cells may hold line breaks, so a file
-cannot be split between tasks; the many files of a large table are what lets it be read in parallel.
+is read by one task unless the caller says that it is `splittable`.
 """
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wherewhen.operators.ordering import POSITION, number_rows
 from wherewhen.settings import MISSING_WORDS
 from wherewhen.sources.files import replacing, require_source
 
@@ -38,17 +38,22 @@ def write_csv(rows: DataFrame, destination: str, index: str | None = None) -> No
     replacing(rows, destination).csv(destination, compression=compression, emptyValue="", lineSep="\n", **DIALECT)
 
 
-def read_prepared_csv(spark: SparkSession, source: str) -> DataFrame:
+def read_prepared_csv(spark: SparkSession, source: str, splittable: bool = False) -> DataFrame:
     """Read CSV with lower-case column names and every cell as text; the missing-value words give null.
 
-    `row_id` comes from the column of that name, or else from the first unnamed one. A file with
-    neither is numbered as it is read.
+    `row_id` comes from the column of that name, or else from the first unnamed one. Files with
+    neither are numbered from 0 by path and line. Pass `splittable` if no cell holds a line break:
+    then many tasks share a large file, plain or bz2.
     """
     require_source(spark, source)
-    cells = spark.read.csv(source, multiLine=True, enforceSchema=True, **DIALECT)
-    names = [name.lower() for name in cells.columns]
+    cells = spark.read.csv(source, multiLine=not splittable, enforceSchema=True, **DIALECT)
+    names = {name.lower(): f"`{name}`" for name in cells.columns}
     indexes = [name for name in names if name == "row_id"] + [name for name in names if UNNAMED.fullmatch(name)]
-    row_id = F.col(f"`{indexes[0]}`").cast("bigint") if indexes else F.monotonically_increasing_id()
     missing = ", ".join(f"'{word}'" for word in MISSING_WORDS)
-    texts = [F.expr(f"IF(`{name}` IN ({missing}), NULL, `{name}`) `{name}`") for name in names if name not in indexes]
-    return cells.toDF(*names).select(row_id.alias("row_id"), *texts)
+    kept = {name: cell for name, cell in names.items() if name not in indexes}
+    texts = [f"IF({cell} IN ({missing}), NULL, {cell}) AS `{name}`" for name, cell in kept.items()]
+    if indexes:
+        return cells.selectExpr(f"bigint({names[indexes[0]]}) AS row_id", *texts)
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS place"
+    numbered = number_rows(cells.selectExpr(place, f"struct({', '.join(texts)}) AS cells"), "place")
+    return numbered.rows.selectExpr(f"{POSITION} AS row_id", "cells.*")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 SPARK_OUTPUT = re.compile(r"part-.+|_SUCCESS|_temporary|\..+\.crc|\.spark-staging-.+|\w+=.*")
 
 # How Hadoop describes a file of no bytes.
-EMPTY_FILE = re.compile(r"path=(.*?); isDirectory=false; length=0;")
+EMPTY_FILE = re.compile(r"path=(.*?); isDirectory=false; length=0;.*? modification_time=(\d+);")
 
 
 def matches(spark: SparkSession, pattern: str) -> bool:
@@ -42,11 +42,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in _as_texts(spark, paths))
 
 
-def empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths of the matching files that have no bytes, which Spark's file sources pass over in silence."""
+def empty_files(spark: SparkSession, pattern: str) -> list[tuple[str, int]]:
+    """The path and time in milliseconds of each matching file of no bytes, which Spark's sources pass over."""
     system, path = _locate(spark, pattern)
     entries = system.listStatus(path) if system.isDirectory(path) else system.globStatus(path)
-    return [found[1] for entry in _as_texts(spark, entries) if (found := EMPTY_FILE.search(entry))]
+    return [(found[1], int(found[2])) for entry in _as_texts(spark, entries) if (found := EMPTY_FILE.search(entry))]
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:

@@ -25,10 +25,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_prepared(spark: SparkSession, source: str) -> DataFrame:
-    """The prepared table, from Parquet or from plain or bz2 CSV as the extension says."""
+def read_prepared(spark: SparkSession, source: str, splittable: bool = False) -> DataFrame:
+    """The prepared table, from Parquet or from plain or bz2 CSV as the extension says; see `read_prepared_csv`."""
     if is_csv(source):
-        return read_prepared_csv(spark, source)
+        return read_prepared_csv(spark, source, splittable)
     require_source(spark, source)
     return spark.read.parquet(source)
 

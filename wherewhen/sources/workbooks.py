@@ -1,16 +1,16 @@
 """Many workbooks with drifting headers as one table of text cells.
 
-The input is a table of files: `file_name`, `modified_at` and `content`. Spark spreads the files over
-tasks, and a large file over several. A file that turns out to be damaged halfway gives no rows at all.
+The input is a table of files: `file_name`, `modified_at` and `content`. Each file is read once, and
+decoded where it is read unless that would leave cores idle. A file that turns out to be damaged halfway
+gives no rows at all.
 """
 
 import logging
-import math
 import re
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +32,8 @@ LEGEND_SHEETS = 1
 # Each task that shares a file must receive and open all of it, so shares are neither small nor many.
 SMALLEST_SHARE_BYTES, MOST_SHARES = 500_000, 16
 
-# About how many bytes of files a task decodes, and how many rows it hands back at a time.
-TASK_BYTES, BATCH_ROWS = 128_000_000, 10_000
+# How many rows a task hands back at a time.
+BATCH_ROWS = 10_000
 
 MISSING = frozenset(MISSING_WORDS)
 NAMED_IN_WARNING = 20
@@ -43,9 +43,14 @@ def workbook_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The files that match a pattern. Each is named by its path from the pattern's first wildcard on."""
     require_source(spark, pattern)
     depth = 1 + re.sub(r"^[^*?\[{]*", "", pattern).count("/")
-    empty = local_table(spark, [(path, b"") for path in empty_files(spark, pattern)], "path string, content binary")
-    found = spark.read.format("binaryFile").load(pattern).unionByName(empty, allowMissingColumns=True)
-    return as_file_table(found, depth)
+    found = spark.read.format("binaryFile").load(pattern)
+    return as_file_table(found.unionByName(empty_workbooks(spark, pattern), allowMissingColumns=True), depth)
+
+
+def empty_workbooks(spark: SparkSession, pattern: str) -> DataFrame:
+    """The rows that Spark's `binaryFile` source leaves out: those of the matching files of no bytes."""
+    listed = local_table(spark, empty_files(spark, pattern), "path string, modified bigint")
+    return listed.selectExpr("path", "timestamp_millis(modified) AS modificationTime", "X'' AS content")
 
 
 def as_file_table(binary_files: DataFrame, depth: int = 1) -> DataFrame:
@@ -78,7 +83,7 @@ def scan_workbooks(
     Row 1 of a sheet is its header. A header matches one of `columns` whatever its case and accents,
     with spaces as underscores; of equal headers the leftmost wins.
     """
-    receipt = "status string, n_sheets int"
+    receipt = "status string, n_sheets int, reason string"
     schema = f"{receipt}, sheet_no int, row_no int, " + ", ".join(f"`{name}` string" for name in columns)
     no_row = (None,) * (2 + len(columns))
 
@@ -86,16 +91,16 @@ def scan_workbooks(
         sheets = book.sheets[skip_sheets:]
         for sheet_no, sheet in enumerate(sheets, skip_sheets + 1):
             for row_no, values in _matched_rows(book, sheet, columns):
-                yield None, None, sheet_no, row_no, *values
-        yield "loaded", len(sheets), *no_row
+                yield None, None, None, sheet_no, row_no, *values
+        yield "loaded", len(sheets), None, *no_row
 
-    return _decode(files, records, schema, if_unreadable=[("unreadable", 0, *no_row)])
+    return _decode(files, records, schema, if_unreadable=lambda reason: ("unreadable", 0, reason, *no_row))
 
 
 def sheet_rows(scan: DataFrame) -> DataFrame:
     """(file_name, sheet_no, row_no, cells...) for each sheet row that has a value."""
-    rows = scan.where("status IS NULL").drop("modified_at", "status", "n_sheets")
-    return rows.join(pin_counted(_unreadable(scan)).lookup(), "file_name", "left_anti")
+    rows = scan.where("status IS NULL").drop("modified_at", "status", "n_sheets", "reason")
+    return rows.join(pin_counted(_unreadable(scan).drop("reason")).lookup(), "file_name", "left_anti")
 
 
 def file_ledger(scan: DataFrame, code: int = CITY_CODE) -> DataFrame:
@@ -110,12 +115,13 @@ def file_ledger(scan: DataFrame, code: int = CITY_CODE) -> DataFrame:
 
 
 def report_unreadable(scan: DataFrame) -> DataFrame:
-    """Log a warning about the files that could not be read, and return them all."""
-    unreadable = _unreadable(scan).distinct()
-    names = [row.file_name for row in unreadable.orderBy("file_name").limit(NAMED_IN_WARNING + 1).collect()]
-    if names:
-        more = " and more" if len(names) > NAMED_IN_WARNING else ""
-        log.warning("Skipped unreadable workbooks: %s%s", ", ".join(names[:NAMED_IN_WARNING]), more)
+    """Log which files could not be read and why, and return them all with their `reason`."""
+    unreadable = _unreadable(scan).groupBy("file_name").agg(F.min("reason").alias("reason"))
+    if first := unreadable.orderBy("file_name").limit(NAMED_IN_WARNING + 1).collect():
+        named, more = dict(first[:NAMED_IN_WARNING]), " and more" if len(first) > NAMED_IN_WARNING else ""
+        log.warning("Skipped unreadable workbooks: %s%s", ", ".join(named), more)
+        for name, reason in named.items():
+            log.warning("%s: %s", name, reason)
     return unreadable
 
 
@@ -143,7 +149,7 @@ def header_census(files: DataFrame, skip_sheets: int = LEGEND_SHEETS) -> DataFra
     schema = "is_whole boolean, header string, " + ", ".join(f"{name} bigint" for name in counts)
     totals = [F.expr(f"sum({name}) AS {name}") for name in counts]
     totals.insert(2, F.expr("min(first_file) AS first_file"))
-    shares = _decode(files, records, schema, if_unreadable=[(False, None, 0, 0, 0, 0)])
+    shares = _decode(files, records, schema, if_unreadable=lambda _: (False, None, 0, 0, 0, 0))
     # A file in several shares is kept apart until it is known that none of them failed.
     shares = shares.selectExpr("*", "file_name AS first_file", "IF(is_whole, NULL, file_name) AS apart")
     subtotals = shares.groupBy("apart", "header").agg(*totals)
@@ -158,7 +164,7 @@ def column_name(header: str) -> str:
 
 
 def _unreadable(scan: DataFrame) -> DataFrame:
-    return scan.where("status = 'unreadable'").select("file_name")
+    return scan.where("status = 'unreadable'").select("file_name", "reason")
 
 
 def _matched_rows(book: Workbook, sheet: str, columns: Sequence[str]) -> Iterator[tuple[int, list[str | None]]]:
@@ -172,46 +178,36 @@ def _matched_rows(book: Workbook, sheet: str, columns: Sequence[str]) -> Iterato
 
 
 def _decode(
-    files: DataFrame, records: Callable[[Workbook], Iterator[tuple]], schema: str, if_unreadable: Sequence[tuple]
+    files: DataFrame, records: Callable[[Workbook], Iterator[tuple]], schema: str, if_unreadable: Callable[[str], tuple]
 ) -> DataFrame:
-    """The `records` of each share of each file, behind its name and time."""
+    """The `records` of each share of each file, behind its name and time. A failure ends them with one more."""
     require_columns(files, ["file_name", "modified_at", "content"])
     struct = StructType.fromDDL(f"file_name string, modified_at timestamp_ntz, {schema}")
     arrow_schema = to_arrow_schema(struct)
 
-    def as_batches(rows: Iterator[tuple], *file: object) -> Iterator[pa.RecordBatch]:
-        while chunk := [(*file, *row) for row in islice(rows, BATCH_ROWS)]:
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, waiting_rows = [], 0
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for name, modified_at, *opening in zip(*batch.columns):
                 file = name.as_py(), modified_at.as_py()
                 try:
-                    decoded = list(as_batches(records(Workbook(*[part.as_py() for part in opening])), *file))
-                except UNREADABLE:
-                    decoded = list(as_batches(iter(if_unreadable), *file))
-                # Small files are sent on together, since each batch has a fixed cost.
-                for piece in decoded:
-                    waiting.append(piece)
-                    waiting_rows += len(piece)
-                    if waiting_rows >= BATCH_ROWS:
-                        yield pa.concat_batches(waiting)
-                        waiting, waiting_rows = [], 0
-        if waiting:
-            yield pa.concat_batches(waiting)
+                    yield from ((*file, *row) for row in records(Workbook(*[part.as_py() for part in opening])))
+                except UNREADABLE as error:
+                    log.warning("Cannot read %s: %r", file[0], error)
+                    yield *file, *if_unreadable(repr(error))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(decoded(batches), BATCH_ROWS):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     return _shared_out(files).mapInArrow(decode, struct)
 
 
 def _shared_out(files: DataFrame) -> DataFrame:
-    """The files dealt out to tasks, as `share` of `shares`. Only a file above one core's fair part is shared."""
+    """The files as `share` of `shares`. Only a scan with fewer partitions than cores is dealt out anew."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    total_bytes = files.selectExpr("coalesce(sum(length(content)), 0)").collect()[0][0]
-    shares = f"least(length(content) div {max(SMALLEST_SHARE_BYTES, total_bytes // cores)} + 1, {MOST_SHARES})"
-    share = f"explode(sequence(0, {shares} - 1)) AS share"
-    work = files.selectExpr("file_name", "CAST(modified_at AS timestamp_ntz)", "content", share, f"{shares} AS shares")
-    # Decoding a byte takes far longer than reading or shuffling it, so an even deal is worth both.
-    tasks = max(cores, math.ceil(total_bytes / TASK_BYTES))
-    return work.repartitionById(tasks, F.expr(f"int(pmod(hash(file_name) + share, {tasks}))"))
+    files = files.selectExpr("file_name", "CAST(modified_at AS timestamp_ntz)", "content")
+    if files.rdd.getNumPartitions() >= cores:
+        return files.selectExpr("*", "0 AS share", "1 AS shares")
+    shares = f"least(length(content) div {SMALLEST_SHARE_BYTES} + 1, {min(cores, MOST_SHARES)})"
+    work = files.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share", f"{shares} AS shares")
+    return work.repartitionById(cores, F.expr(f"int(pmod(hash(file_name) + share, {cores}))"))
