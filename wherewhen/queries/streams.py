@@ -10,6 +10,7 @@ from wherewhen.queries.classifiers import save_forest
 from wherewhen.queries.inputs import incidents_path, output_folder
 from wherewhen.queries.menus import frequency_models
 from wherewhen.runtime import require_columns
+from wherewhen.sources.model_store import has_classifier
 from wherewhen.sources.tables import PREPARED_SCHEMA, REQUEST_SCHEMA, WORKBOOK_SCHEMA, read_table, table_path
 from wherewhen.streaming import incidents, requests, workbooks
 from wherewhen.streaming.sinks import read_stream
@@ -30,10 +31,10 @@ def period_density_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The menu of every request as it arrives, by a forest that is trained and saved first."""
+    """The menu of every request as it arrives, by the saved forest. One is trained only if there is none."""
     out_dir = output_folder(spark, out_dir)
     models_dir, folder = f"{out_dir}/models", f"{out_dir}/menus"
-    if save_forest(spark, data_dir, models_dir):
+    if has_classifier(spark, models_dir) or save_forest(spark, data_dir, models_dir):
         requests.answer_requests(_request_stream(spark, data_dir), models_dir, folder).awaitTermination()
     return requests.answer_table(folder).read(spark)
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wherewhen.functions.basics import constant
 from wherewhen.operators.fill import KNOWN_SCHEMA, fill_coordinates, last_known_coordinates
 from wherewhen.operators.ordering import number_rows
 from wherewhen.operators.preparation import LAYOUT_KEY, keep_located, select_city, stack_layouts, standardize
-from wherewhen.runtime import collect_at_most, pin
+from wherewhen.runtime import pin
 from wherewhen.settings import CITY_CODE, PREPARED_COLUMNS
 from wherewhen.sources.tables import LAYOUT_SCHEMAS
 from wherewhen.streaming.sinks import ANY_AGE, UNTIL_CAUGHT_UP, AppendTable, CurrentTable, Trigger, start
@@ -22,7 +21,7 @@ PREPARED_REPORTS = "layout string, row_id bigint, " + ", ".join(
 )
 
 NOTICE_SCHEMA = "number bigint, layout string, path string"
-MOST_NOTICES = 100_000
+NOTICES_PER_BATCH = 10_000
 
 
 class IncrementalPreparation:
@@ -31,6 +30,7 @@ class IncrementalPreparation:
     def __init__(self, folder: str, code: int = CITY_CODE):
         self._folder, self._code = folder, code
         self._prepared = AppendTable(f"{folder}/prepared", PREPARED_REPORTS)
+        self._seen = AppendTable(f"{folder}/seen_ids", "layout string, row_id bigint")
         self._known = CurrentTable(f"{folder}/known_coordinates", KNOWN_SCHEMA)
 
     def follow(self, spark: SparkSession, inbox: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -41,35 +41,40 @@ class IncrementalPreparation:
         """
 
         def take(notices: DataFrame, batch: int) -> None:
-            for _, layout, path in sorted(collect_at_most(notices, MOST_NOTICES, "waiting deliveries")):
+            for _, layout, path in sorted(notices.collect()):
                 self.add(spark.read.schema(LAYOUT_SCHEMAS[layout]).parquet(path), layout)
 
         reader = spark.readStream.schema(NOTICE_SCHEMA).options(multiLine=True, mode="FAILFAST", maxFileAge=ANY_AGE)
-        return start(reader.json(inbox).writeStream.foreachBatch(take), self._folder, trigger)
+        notices = reader.option("maxFilesPerTrigger", NOTICES_PER_BATCH).json(inbox)
+        return start(notices.writeStream.foreachBatch(take), self._folder, trigger)
 
     def add(self, delivery: DataFrame, layout: str) -> None:
         """Prepare and append one delivery.
 
-        Rows within the id span of an earlier delivery are passed over, so a repeat adds nothing. Other
-        rows that come out of order are an error, since they could change rows that are already written.
-        The new coordinates and spans are stored last and together, which commits the delivery.
+        Rows that an earlier delivery brought are passed over, so a repeat adds nothing. Any other row
+        that comes out of order is an error, since it could change rows that are already written.
+        The new coordinates and the last ids are stored last and together, which commits the delivery.
         """
         spark = delivery.sparkSession
         marker, known = self._known.marker(spark), self._known.read(spark)
-        batch, spans = marker["batch"] + 1, marker.get("spans", {})
-        taken, row_id = spans.setdefault(layout, []), F.col("row_id")
-        repeated = F.exists(constant(taken, "array<array<bigint>>"), lambda ids: row_id.between(ids[0], ids[1]))
-        first, last = delivery.where(~repeated).selectExpr("min(row_id)", "max(row_id)").collect()[0]
-        if first is None:
+        batch, last_ids = marker["batch"] + 1, marker.get("last_ids", {})
+        is_new = F.lit(layout not in last_ids)
+        if list(last_ids)[-1:] == [layout]:
+            is_new = F.col("row_id") > last_ids[layout]
+        last, earlier_rows = delivery.agg(F.max(F.when(is_new, F.col("row_id"))), F.count_if(~is_new)).first()
+        if earlier_rows:
+            seen = self._seen.read(spark, marker["batch"]).where(F.col("layout") == layout)
+            if late := delivery.where(~is_new).select("row_id").join(seen, "row_id", "left_anti").first():
+                raise ValueError(f"Row {late.row_id} of layout {layout} is out of order: later rows are prepared")
+        if last is None:
             return
-        if layout != list(spans)[-1] or (taken and first < taken[-1][1]):
-            raise ValueError(f"Row {first} of layout {layout} is out of order: later rows are already prepared")
-        taken.append([first, last])
 
-        city = select_city(stack_layouts({layout: delivery.where(row_id >= first)}), LAYOUT_KEY, self._code)
+        stacked = stack_layouts({layout: delivery.where(is_new)})
+        city = select_city(stacked, LAYOUT_KEY, self._code)
         filled = pin(fill_coordinates(number_rows(standardize(city), "row_id"), known))
         self._prepared.append(keep_located(filled), batch)
-        self._known.replace(last_known_coordinates(filled, known), batch, spans=spans)
+        self._seen.append(stacked, batch)
+        self._known.replace(last_known_coordinates(filled, known), batch, last_ids=last_ids | {layout: last})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all committed deliveries."""

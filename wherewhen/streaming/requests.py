@@ -1,7 +1,7 @@
 """Answering and counting menu requests as they arrive.
 
 A redelivery counts once however late it comes, so the ids of all requests stay in the state store,
-spread evenly by id. Give a long-running job the RocksDB store, which keeps them off the heap.
+spread evenly by id. That store is RocksDB, which keeps them off the heap, unless the session names another.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from wherewhen.models.frequency import FrequencyModels
 from wherewhen.models.menus import frequency_menus, word_menus
 from wherewhen.operators.requests import accepted, check_requests, rejected, with_features
 from wherewhen.sources.model_store import load_classifier
-from wherewhen.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, CurrentTable, Trigger, cached, start
+from wherewhen.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, DailyTable, Trigger, cached, start, state_on_disk
 
 OFFER_KEYS = ("hour_start", "status", "first_class")
 
@@ -31,7 +31,8 @@ def answer_requests(
             answer_table(folder).append(word_menus(classifier.score(accepted(checked)), classifier.classes), batch)
             rejection_table(folder).append(rejected(checked), batch)
 
-    return start(check_requests(requests).writeStream.foreachBatch(answer), folder, trigger)
+    with state_on_disk(requests.sparkSession):
+        return start(check_requests(requests).writeStream.foreachBatch(answer), folder, trigger)
 
 
 def answer_table(folder: str) -> AppendTable:
@@ -55,9 +56,11 @@ def keep_offer_counts(
     )
     counts = offers.groupBy(*OFFER_KEYS).agg(F.expr("count(*) AS n"))
     upsert = offer_table(folder).upserting(OFFER_KEYS)
-    return start(counts.writeStream.outputMode("update").foreachBatch(upsert), folder, trigger)
+    with state_on_disk(requests.sparkSession):
+        return start(counts.writeStream.outputMode("update").foreachBatch(upsert), folder, trigger)
 
 
-def offer_table(folder: str) -> CurrentTable:
+def offer_table(folder: str) -> DailyTable:
     """The counts of `keep_offer_counts`."""
-    return CurrentTable(f"{folder}/offers", "hour_start timestamp_ntz, status string, first_class string, n bigint")
+    schema = "hour_start timestamp_ntz, status string, first_class string, n bigint"
+    return DailyTable(f"{folder}/offers", schema, time="hour_start")

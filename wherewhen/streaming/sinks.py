@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,15 @@ ANY_AGE = "36500d"
 
 Trigger = Mapping[str, Any]
 
+# State that grows without end is kept on the executors' disks, and each batch uploads only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SETTING_STATE = Lock()
+
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int = 1_000) -> DataFrame:
     """A Parquet file, or a folder where such files arrive, as a stream."""
@@ -33,6 +44,20 @@ def start(writer: DataStreamWriter, folder: str, trigger: Trigger) -> StreamingQ
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside get those settings of `STATE_ON_DISK` that the session leaves open."""
+    with _SETTING_STATE:
+        added = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in added:
+            spark.conf.set(name, STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """A batch that several tables are written from, computed once."""
@@ -95,9 +120,45 @@ class CurrentTable(NamedTuple):
         """A batch function under which a batch's rows take the place of those with the same keys, nulls included."""
 
         def upsert(changed: DataFrame, batch: int) -> None:
-            stored = self.read(changed.sparkSession).selectExpr("*", "false AS _changed")
-            both = stored.unionByName(changed.selectExpr("*", "true AS _changed"))
-            latest = both.selectExpr("*", f"_changed = max(_changed) OVER (PARTITION BY {', '.join(keys)}) AS _latest")
-            self.replace(latest.where("_latest").drop("_changed", "_latest"), batch)
+            self.replace(_upserted(self.read(changed.sparkSession), changed, keys), batch)
+
+        return upsert
+
+
+class DailyTable(NamedTuple):
+    """A table with a partition per day of its column `time`. A batch rewrites only the days that it changes."""
+
+    folder: str
+    schema: str
+    time: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows of all days."""
+        return self._with_days(spark).drop("day")
+
+    def upserting(self, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+        """As `CurrentTable.upserting`. The new days are staged whole first, so a replay can finish a stopped write."""
+        staged = CurrentTable(f"{self.folder}_staged", f"{self.schema}, day date")
+
+        def upsert(arrived: DataFrame, batch: int) -> None:
+            spark = arrived.sparkSession
+            with cached(arrived.withColumn("day", F.col(self.time).cast("date"))) as changed:
+                days = [row.day for row in changed.select("day").distinct().collect()]
+                if staged.marker(spark)["batch"] != batch:
+                    stored = self._with_days(spark).where(F.coalesce(F.col("day").isin(days), F.lit(None in days)))
+                    staged.replace(_upserted(stored, changed, keys), batch)
+            writer = replacing(staged.read(spark).repartition("day"), self.folder)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, partitionBy="day")
 
         return upsert
+
+    def _with_days(self, spark: SparkSession) -> DataFrame:
+        if not matches(spark, f"{self.folder}/day=*"):
+            return local_table(spark, [], f"{self.schema}, day date")
+        return spark.read.schema(f"{self.schema}, day date").parquet(self.folder)
+
+
+def _upserted(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    both = stored.selectExpr("*", "false AS _changed").unionByName(changed.selectExpr("*", "true AS _changed"))
+    latest = both.selectExpr("*", f"_changed = max(_changed) OVER (PARTITION BY {', '.join(keys)}) AS _latest")
+    return latest.where("_latest").drop("_changed", "_latest")

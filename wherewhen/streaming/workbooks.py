@@ -4,28 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wherewhen.settings import REPORT_COLUMNS
-from wherewhen.sources.workbooks import as_file_table, file_ledger, scan_workbooks, sheet_rows
+from wherewhen.sources.workbooks import as_file_table, empty_workbooks, file_ledger, scan_workbooks, sheet_rows
 from wherewhen.streaming.sinks import ANY_AGE, UNTIL_CAUGHT_UP, AppendTable, Trigger, cached, start
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def arriving_workbooks(spark: SparkSession, downloads: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The XLSX files that are moved into the folder `downloads`, as a stream. Files of no bytes are not seen."""
+def follow_downloads(
+    spark: SparkSession, downloads: str, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP, files_per_batch: int = 1_000
+) -> StreamingQuery:
+    """Land the XLSX files that are moved into the folder `downloads`. One of no bytes is recorded as unreadable."""
+
+    def land(arrived: DataFrame, batch: int) -> None:
+        session = arrived.sparkSession
+        recorded = ledger_table(folder).read(session, batch - 1).where("status = 'unreadable'")
+        empty = as_file_table(empty_workbooks(session, f"{downloads}/*.xlsx"))
+        _land(arrived.unionByName(empty.join(recorded, "file_name", "left_anti")), batch, folder)
+
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
     reader = reader.options(pathGlobFilter="*.xlsx", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    return as_file_table(reader.load(downloads))
+    return start(as_file_table(reader.load(downloads)).writeStream.foreachBatch(land), folder, trigger)
 
 
 def land_workbooks(files: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Decode each file of a stream once. An unreadable file is entered in the ledger, and stops nothing."""
-
-    def land(arrived: DataFrame, batch: int) -> None:
-        with cached(scan_workbooks(arrived)) as scan:
-            landed_table(folder).append(sheet_rows(scan), batch)
-            ledger_table(folder).append(file_ledger(scan), batch)
-
-    return start(files.writeStream.foreachBatch(land), folder, trigger)
+    return start(files.writeStream.foreachBatch(lambda arrived, batch: _land(arrived, batch, folder)), folder, trigger)
 
 
 def landed_table(folder: str) -> AppendTable:
@@ -38,3 +41,9 @@ def ledger_table(folder: str) -> AppendTable:
     """One row per file."""
     counts = "n_sheets int, n_rows bigint, n_city_rows bigint"
     return AppendTable(f"{folder}/ledger", f"file_name string, modified_at timestamp_ntz, status string, {counts}")
+
+
+def _land(files: DataFrame, batch: int, folder: str) -> None:
+    with cached(scan_workbooks(files)) as scan:
+        landed_table(folder).append(sheet_rows(scan), batch)
+        ledger_table(folder).append(file_ledger(scan), batch)
