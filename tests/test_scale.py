@@ -5,16 +5,17 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_table, counting_scans, plan_of
 from wherewhen import runtime
+from wherewhen.operators import views
 from wherewhen.operators.blocks import Blocks
-from wherewhen.operators.fill import forward_fill
-from wherewhen.queries import clusters, incidents, maps, menus, preparation
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from wherewhen.operators.cleaning import clean
+from wherewhen.operators.fill import fill_coordinates, forward_fill
+from wherewhen.operators.joins import join_salted
+from wherewhen.plans.exploration import run_exploration
+from wherewhen.queries import classifiers, clusters, incidents, maps, menus, preparation
 
 
 def columns_read(rows):
@@ -47,6 +48,49 @@ def test_a_filter_does_not_parse_the_coordinates_again(spark, small_dir):
     assert "latitude" not in condition
 
 
+@pytest.mark.parametrize("view", [lambda rows: rows, views.geo_view, views.exact_view, views.exploratory_view])
+def test_filters_reach_the_source_through_cleaning(spark, small_dir, view):
+    rows = view(clean(spark.read.parquet(f"{small_dir}/incidents.parquet"))).where("row_id > 5 AND district = 'SE'")
+    scan = rows._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().apply("PushedFilters")
+    assert "GreaterThan(row_id,5)" in scan and "EqualTo(bairro,SE)" in scan
+
+
+def test_cleaning_lets_partitions_be_pruned(spark, small_dir, tmp_path):
+    prepared = spark.read.parquet(f"{small_dir}/incidents.parquet").withColumn("part", F.expr("int(row_id % 3)"))
+    prepared.write.partitionBy("part").parquet(f"{tmp_path}/parts")
+    rows = clean(spark.read.parquet(f"{tmp_path}/parts")).where("part = 1")
+    assert re.search(r"PartitionFilters: \[[^]]*part#\d+ = 1", plan_of(rows))
+    assert rows.count() == prepared.where("part = 1").count()
+
+
+def test_all_charts_take_four_scans(spark, small_dir, tmp_path):
+    rows, reads = counting_scans(clean(spark.read.parquet(f"{small_dir}/incidents.parquet")))
+    run_exploration(spark, rows, str(tmp_path)).collect()
+    assert reads.value == pytest.approx(4)
+
+
+def test_the_baselines_take_one_scan_and_no_checkpoint(spark, small_dir, monkeypatch):
+    rows, reads = counting_scans(clean(spark.read.parquet(f"{small_dir}/incidents.parquet")))
+    monkeypatch.setattr(classifiers, "clean_rows", lambda *_: rows)
+    monkeypatch.delattr(type(rows), "checkpoint")
+    assert len(classifiers.baseline_models(spark, small_dir).collect()) == 2 and reads.value == pytest.approx(1)
+
+
+def test_a_fill_in_blocks_needs_no_join_and_fills_streets_once(spark):
+    cells = "'a' AS logradouro", "'b' AS bairro", "'1' AS latitude", "string(NULL) AS longitude"
+    rows = spark.range(100).selectExpr("id AS position", *cells)
+    plan = plan_of(fill_coordinates(runtime.pin_counted(rows), block_rows=10))
+    assert "Join" not in plan and "windowspecdefinition(logradouro" not in plan
+
+
+def test_a_hot_key_is_joined_by_many_tasks(spark):
+    rows = spark.range(30_000).selectExpr("id", "IF(id < 20000, 0, id % 100) AS key")
+    table = runtime.pin(rows.where("key != 7").groupBy("key").count())
+    joined = join_salted(rows, table, ["key"], "count", 30_000, F.col("id"), "left")
+    assert sorted(joined.collect()) == sorted(rows.join(table, "key", "left").collect())
+    assert re.search(r"Join \[key#\d+L, salt#", plan_of(joined))
+
+
 @pytest.mark.parametrize("query", [maps.city_density, maps.density_by_class])
 def test_cell_counts_that_are_used_twice_are_computed_once(spark, small_dir, query):
     cells = query(spark, small_dir)
@@ -70,6 +114,12 @@ def test_only_a_counted_small_table_is_broadcast(spark):
     assert counted._replace(size=runtime.BROADCAST_BYTES // 8 + 1).lookup() is counted.rows
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 1000)", "sequence(1, 125)", "array(repeat('x', 1000))"])
+def test_long_values_count_by_their_bytes(spark, monkeypatch, value):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 10_000)
+    assert [runtime.pin_counted(spark.range(rows).selectExpr(value)).is_small() for rows in (9, 11)] == [True, False]
+
+
 def test_pinned_rows_lie_in_the_shared_folder(spark):
     runtime.pin(spark.range(5))
     folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.operators.ordering import POSITION
-from wherewhen.runtime import Counted
+from wherewhen.runtime import Counted, pin
 
 STREET, DISTRICT = "logradouro", "bairro"
 COORDINATES = ("latitude", "longitude")
@@ -24,19 +24,17 @@ def forward_fill(numbered: Counted, key: str, columns: Sequence[str], block_rows
 
     Rows with a null key neither lend nor borrow. Positions are cut into blocks and every key is
     filled block by block, so no task sees more than `block_rows` rows of a key. A second window,
-    over one row per key and block, carries values from block to block. Blocks near the square root
-    of the table's size keep both windows small.
+    over one row per key and block, gives each block a first row with the values of the blocks before it.
+    Blocks near the square root of the table's size keep both windows small.
     """
     rows, size = numbered
-    block_rows = block_rows or max(SMALLEST_BLOCK, 4 * math.isqrt(size))
-    blocked = rows.withColumn("_block", F.expr(f"{POSITION} div {block_rows}"))
-    in_block = f"PARTITION BY {key}, _block ORDER BY {POSITION} ROWS UNBOUNDED PRECEDING"
-    lent = {name: f"last({name}, true) OVER ({in_block})" for name in columns}
+    block_rows = block_rows or _block_rows(size)
+    blocked = rows.selectExpr("*", f"{POSITION} div {block_rows} AS _block", "true AS _is_row")
     if size > block_rows:
-        blocked = blocked.join(_carried_into_blocks(blocked, key, columns), [key, "_block"], "left")
-        lent = {name: f"coalesce({value}, _carried_{name})" for name, value in lent.items()}
-    filled = {name: F.expr(f"IF({key} IS NULL, {name}, {value})") for name, value in lent.items()}
-    return blocked.withColumns(filled).drop("_block", *[f"_carried_{name}" for name in columns])
+        blocked = blocked.unionByName(_carried_into_blocks(blocked, key, columns), allowMissingColumns=True)
+    in_block = f"PARTITION BY {key}, _block ORDER BY {POSITION} NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    filled = {name: F.expr(f"IF({key} IS NULL, {name}, last({name}, true) OVER ({in_block}))") for name in columns}
+    return blocked.withColumns(filled).where("_is_row").drop("_block", "_is_row")
 
 
 def fill_coordinates(numbered: Counted, known: DataFrame | None = None, block_rows: int | None = None) -> DataFrame:
@@ -56,6 +54,8 @@ def fill_coordinates(numbered: Counted, known: DataFrame | None = None, block_ro
 
     by_street = forward_fill(Counted(slim, size), STREET, COORDINATES, block_rows)
     by_street = by_street.selectExpr("*", *[f"{name} IS NOT NULL AS _{name}_by_street" for name in COORDINATES])
+    if size > (block_rows or _block_rows(size)):
+        by_street = pin(by_street)
     by_district = forward_fill(Counted(by_street, size), DISTRICT, COORDINATES, block_rows)
 
     borrowers = by_district.where("_borrower IS NOT NULL").selectExpr(
@@ -82,6 +82,10 @@ def last_known_coordinates(filled: DataFrame, known: DataFrame | None = None) ->
     return _last_values(offers, [STREET, DISTRICT], COORDINATES)
 
 
+def _block_rows(size: int) -> int:
+    return max(SMALLEST_BLOCK, 4 * math.isqrt(size))
+
+
 def _last_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     last = [F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {POSITION})) AS {name}") for name in columns]
     return rows.groupBy(*keys).agg(*last)
@@ -90,5 +94,5 @@ def _last_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 def _carried_into_blocks(blocked: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     earlier = f"PARTITION BY {key} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return _last_values(blocked.where(f"{key} IS NOT NULL"), [key, "_block"], columns).selectExpr(
-        key, "_block", *[f"last({name}, true) OVER ({earlier}) AS _carried_{name}" for name in columns]
+        key, "_block", *[f"last({name}, true) OVER ({earlier}) AS {name}" for name in columns]
     )
