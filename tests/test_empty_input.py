@@ -25,12 +25,15 @@ ROWS_LEFT = {
     maps.city_density: 0,
     maps.focus_region_split: 2,
     features.one_hot_classes: 0,
+    features.balanced_class_weights: 0,
     features.scale_request_features: 0,
     clusters.kmeans_from_centres: 0,
     clusters.kmeans_by_class: 0,
     clusters.silhouette_by_k: 0,
     clusters.hdbscan_clusters: 0,
+    clusters.cluster_feature_study: 0,
     classifiers.baseline_models: 0,
+    classifiers.calibrate_class_probabilities: 0,
     classifiers.train_random_forest: 0,
     scores.class_report: 0,
     scores.metrics_json_roundtrip: 0,

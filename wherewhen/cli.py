@@ -7,15 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wherewhen.models.evaluation import METRICS
+from wherewhen.operators.views import pinned_supervised_view
 from wherewhen.plans.answering import word_request_menus
+from wherewhen.plans.calibration import run_calibration
 from wherewhen.plans.clustering import run_clustering
 from wherewhen.plans.exploration import run_class_point_cloud, run_exploration
+from wherewhen.plans.feature_study import SCALINGS, SETUPS, Setup, run_feature_study
+from wherewhen.plans.inputs import clean_table
 from wherewhen.plans.maps import run_maps
 from wherewhen.plans.modelling import run_model_comparison
 from wherewhen.plans.preparation import prepare_workbook_folder
 from wherewhen.plans.study import run_study
 from wherewhen.runtime import build_session
-from wherewhen.settings import CITY_CODE
+from wherewhen.settings import CITY_CODE, FEATURES
 from wherewhen.sources.tables import write_table
 
 PATHS = {
@@ -36,7 +40,7 @@ def prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole study."""
-    return run_study(spark, args.source, spark.read.parquet(args.scenarios), args.out, args.quick)
+    return run_study(spark, args.source, spark.read.parquet(args.scenarios), args.out, args.quick, args.splittable)
 
 
 def explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -59,11 +63,24 @@ def cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_clustering(spark, args.source, args.out).drop("centre")
 
 
+def features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Cluster on chosen features, or else compare the four usual choices."""
+    chosen = Setup(args.columns or FEATURES, args.scaling, args.indicators, args.top)
+    setups = SETUPS if chosen == Setup() and not args.columns else {"chosen": chosen}
+    return run_feature_study(spark, args.source, args.out, setups, args.k).drop("centres")
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare the classifiers and save the best."""
     return run_model_comparison(spark, args.source, args.out, args.models, args.test_share, args.select_by)
 
 
+def calibrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit, calibrate and save the class-balanced classifier."""
+    rows = pinned_supervised_view(clean_table(spark, args.source, read_once=True), *FEATURES)
+    return run_calibration(rows, args.out, args.models).groupBy("role").count()
+
+
 def menus(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Word the menu of every request with a saved model."""
     return write_table(word_request_menus(spark.read.parquet(args.requests), args.models).rows, args.out)
@@ -82,14 +99,21 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(prepare, "pattern", "destination").add_argument("--city", type=int, default=CITY_CODE, help="its code")
-    command(study, "source", "scenarios", "out").add_argument(
-        "--quick", action="store_true", help="leave out the maps, the point cloud and the clustering"
-    )
+    whole = command(study, "source", "scenarios", "out")
+    whole.add_argument("--quick", action="store_true", help="leave out the maps, the point cloud and the clustering")
+    whole.add_argument("--splittable", action="store_true", help="no cell of the CSV source holds a line break")
+    choice = command(features, "source", "out")
+    choice.add_argument("--columns", nargs="+", help="the numeric features")
+    choice.add_argument("--scaling", choices=SCALINGS, default="standard")
+    choice.add_argument("--indicators", help="a text column to add as indicator features")
+    choice.add_argument("--top", type=int, help="lump all but so many of its commonest values")
+    choice.add_argument("-k", type=int, default=9, help="the number of clusters")
     for run in (explore, maps, cloud, cluster):
         command(run, "source", "out")
     training = command(train, "source", "out", "models")
     training.add_argument("--test-share", type=float, default=0.25)
     training.add_argument("--select-by", choices=METRICS, default="accuracy")
+    command(calibrate, "source", "out", "models")
     command(menus, "requests", "models", "out")
     return parser
 

@@ -113,7 +113,8 @@ def run_clustering(spark: SparkSession, source: str | DataFrame, reports_dir: st
     )
     k, silhouette = next(((line.k, line.silhouette) for line in sweep if line.is_chosen), (None, None))
     choice = {"chosen_k": k, "silhouette": silhouette, "centres": model.centres, "scaler": scaler._asdict()}
-    write_clustering_metrics(spark, reports_dir, [line._asdict() for line in sweep], **choice, **density, files=OUTPUTS)
+    per_k = [line._asdict() for line in sweep]
+    write_clustering_metrics(spark, reports_dir, per_k, n_rows=points.count(), **choice, **density, files=OUTPUTS)
     return profile.select(
         "cluster",
         F.lit(k).cast("int").alias("k"),

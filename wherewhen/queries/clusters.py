@@ -13,6 +13,7 @@ from wherewhen.operators.scaling import STANDARD_FEATURES, Scaler, standard_scal
 from wherewhen.operators.views import with_hour_features
 from wherewhen.plans import clustering
 from wherewhen.plans.exploration import point_cloud
+from wherewhen.plans.feature_study import run_feature_study
 from wherewhen.plans.maps import MAP_POINTS
 from wherewhen.queries.inputs import clean_rows, incidents_path, output_folder
 from wherewhen.runtime import collect_at_most, local_table, pin
@@ -35,6 +36,11 @@ def cluster_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return clustering.run_clustering(spark, incidents_path(data_dir), f"{output_folder(spark, out_dir)}/reports")
 
 
+def cluster_feature_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Nine clusters under four choices of features and scaling, and how much each tells about the incident class."""
+    return run_feature_study(spark, incidents_path(data_dir), f"{output_folder(spark, out_dir)}/reports")
+
+
 def assign_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident with the nearest of the nine trial centres."""
     return _trial_members(spark, data_dir).select("row_id", "cluster", "distance")
