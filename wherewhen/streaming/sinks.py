@@ -145,8 +145,8 @@ class DailyTable(NamedTuple):
             with cached(arrived.withColumn("day", F.col(self.time).cast("date"))) as changed:
                 days = [row.day for row in changed.select("day").distinct().collect()]
                 if staged.marker(spark)["batch"] != batch:
-                    stored = self._with_days(spark).where(F.coalesce(F.col("day").isin(days), F.lit(None in days)))
-                    staged.replace(_upserted(stored, changed, keys), batch)
+                    is_changed = F.when(F.isnull("day"), None in days).otherwise(F.col("day").isin(days))
+                    staged.replace(_upserted(self._with_days(spark).where(is_changed), changed, keys), batch)
             writer = replacing(staged.read(spark).repartition("day"), self.folder)
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, partitionBy="day")
 
