@@ -120,6 +120,15 @@ def test_long_values_count_by_their_bytes(spark, monkeypatch, value):
     assert [runtime.pin_counted(spark.range(rows).selectExpr(value)).is_small() for rows in (9, 11)] == [True, False]
 
 
+@pytest.mark.parametrize(("condition", "size"), [("true", 7), ("id < 0", 0), ("false", 0)])
+def test_pinning_counts_without_another_job(spark, monkeypatch, condition, size):
+    rows = spark.range(100).where(condition).selectExpr("string(id % 7) AS key").distinct()
+    for action in ("count", "collect"):
+        monkeypatch.delattr(type(rows), action)
+    counted = runtime.pin_counted(rows)
+    assert (counted.size, counted.column_bytes, counted.is_small()) == (size, {"key": size}, True)
+
+
 def test_pinned_rows_lie_in_the_shared_folder(spark):
     runtime.pin(spark.range(5))
     folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")

@@ -51,7 +51,7 @@ def bridge_peaks(peaks: DataFrame, features: Sequence[str], tile_points: int) ->
             near = near.join(peaks.selectExpr(f"point AS {end}", f"struct(level, point) AS rank_{end}"), end)
         near = pin(near.selectExpr("a", "b", "length", "greatest(rank_a, rank_b) AS thinner"))
         links.append(near.selectExpr("a", "b", "greatest(length, thinner.level) AS level"))
-        peaks, size = pin_counted(peaks.join(near.select("thinner.point"), "point", "left_anti"))
+        peaks, size, _ = pin_counted(peaks.join(near.select("thinner.point"), "point", "left_anti"))
     return reduce(DataFrame.union, links, peaks.repartition(1).mapInArrow(finish, "a bigint, b bigint, level double"))
 
 

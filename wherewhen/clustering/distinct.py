@@ -27,7 +27,7 @@ class DistinctPoints(NamedTuple):
         """Merge and pin the points of rows that have a `row_id`. The rows are read again for the results."""
         require_columns(rows, ["row_id", *features])
         merged = rows.groupBy(*features).agg(F.expr("count(*) AS weight"), F.expr("min(row_id) AS point"))
-        points, size = pin_counted(merged)
+        points, size, _ = pin_counted(merged)
         # Adaptive execution sizes partitions by their bytes, but each of these rows is a lot of work.
         tasks = task_count(rows.sparkSession, size, FEWEST_TASK_POINTS, most=max(size, 1))
         if points.rdd.getNumPartitions() < tasks:

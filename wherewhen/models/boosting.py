@@ -55,7 +55,7 @@ class BoostedTrees(NamedTuple):
         booster = _Booster(self, training.lattice().binning(self.bins), class_weights)
         held_out = F.expr(f"int(pmod(hash({self.seed}, row_id), {self.held_out_one_in}) = 0) AS held_out")
         per_class = [F.expr(f"count_if(label = {label}) AS n_{label}") for label in labels]
-        cells, size = pin_counted(train.groupBy(*booster.binning.columns(features), held_out).agg(*per_class))
+        cells, size, _ = pin_counted(train.groupBy(*booster.binning.columns(features), held_out).agg(*per_class))
         keys = cells.columns[: len(features) + 1]
         tasks = task_count(train.sparkSession, size, FEWEST_TASK_CELLS, MOST_TASK_CELLS)
         unscored = cells.selectExpr("*", *[f"0D AS score_{label}" for label in labels])

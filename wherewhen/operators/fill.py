@@ -27,7 +27,7 @@ def forward_fill(numbered: Counted, key: str, columns: Sequence[str], block_rows
     over one row per key and block, gives each block a first row with the values of the blocks before it.
     Blocks near the square root of the table's size keep both windows small.
     """
-    rows, size = numbered
+    rows, size = numbered.rows, numbered.size
     block_rows = block_rows or _block_rows(size)
     blocked = rows.selectExpr("*", f"{POSITION} div {block_rows} AS _block", "true AS _is_row")
     if size > block_rows:
@@ -45,7 +45,7 @@ def fill_coordinates(numbered: Counted, known: DataFrame | None = None, block_ro
 
     Complete rows only lend, so just their keys and coordinates go through the two shuffles.
     """
-    rows, size = numbered
+    rows, size = numbered.rows, numbered.size
     needed = (POSITION, STREET, DISTRICT, *COORDINATES)
     complete = " AND ".join(f"{name} IS NOT NULL" for name in COORDINATES)
     slim = rows.selectExpr(*needed, f"IF({complete}, NULL, struct(*)) AS _borrower")

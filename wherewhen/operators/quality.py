@@ -93,7 +93,7 @@ def fill_error(numbered: Counted, city: Box = CITY_BOX) -> DataFrame:
     Every report with a position of its own asks what its street, and what its district, would have
     lent it in its place. Only loans that lie in the city are measured, as no others reach an analysis.
     """
-    rows, size = numbered
+    rows, size = numbered.rows, numbered.size
     # Each report becomes a question without coordinates, and just after it a lender.
     halves = rows.selectExpr("*", "explode(array(0, 1)) AS lends").selectExpr(
         f"2 * {POSITION} + lends AS {POSITION}", "lends", STREET, DISTRICT,

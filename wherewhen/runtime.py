@@ -1,10 +1,12 @@
 """Session set-up, checkpoints, and the size checks that keep jobs safe on a cluster."""
 
+import json
 import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from types import MappingProxyType
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -59,10 +61,11 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 class Counted(NamedTuple):
-    """A table that is cheap to read again, with its number of rows."""
+    """A table that is cheap to read again, its number of rows, and any known bytes of its columns of varying size."""
 
     rows: DataFrame
     size: int
+    column_bytes: Mapping[str, int] = MappingProxyType({})
 
     def lookup(self, *columns: str) -> DataFrame:
         """All or some columns as the small side of a join: broadcast if small, else left to a skew-aware shuffle."""
@@ -70,22 +73,25 @@ class Counted(NamedTuple):
         return F.broadcast(side.rows) if side.is_small() else side.rows
 
     def is_small(self) -> bool:
-        """Whether the table may be broadcast. Texts and other values of no fixed size are measured."""
-        room = BROADCAST_BYTES - 8 * self.size * len(self.rows.columns)
-        varying = [size for field in self.rows.schema if (size := _varying_bytes(field)) is not None]
-        if varying and room >= 0:
-            room -= sum(total or 0 for total in self.rows.agg(*map(F.sum, varying)).first())
-        return room >= 0
+        """Whether the table may be broadcast. Texts and arrays count by their bytes, which are measured if unknown."""
+        names = self.rows.columns
+        room = BROADCAST_BYTES - sum(8 * self.size + self.column_bytes.get(name, 0) for name in names)
+        unknown = [total for name, total in _varying_bytes(self.rows).items() if name not in self.column_bytes]
+        return room >= 0 and (not unknown or sum(self.rows.agg(*unknown).first()) <= room)
 
     def with_rows(self, rows: DataFrame) -> "Counted":
-        """The same count, for the same rows with other columns."""
-        return Counted(rows, self.size)
+        """The same counts, for the same rows with other columns."""
+        return self._replace(rows=rows)
 
 
 def pin_counted(rows: DataFrame) -> Counted:
-    """Pin `rows` and count them."""
-    pinned = pin(rows)
-    return Counted(pinned, pinned.count())
+    """Pin `rows`, and count them and their bytes in the same job. A task that is run again counts once."""
+    name, varying = uuid.uuid4().hex, _varying_bytes(rows)
+    observed = rows.observe(name, F.array(F.count("*"), *varying.values()).cast("string"))
+    pinned = pin(observed)
+    # An `Observation` would wait for an event that a busy listener queue may drop.
+    size, *totals = json.loads(observed._jdf.queryExecution().observedMetrics().apply(name).getString(0))
+    return Counted(pinned, size, dict(zip(varying, totals)))
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -155,13 +161,15 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
         return [action.result() for action in running]
 
 
-def _varying_bytes(field: StructField) -> Column | None:
-    """About how many bytes a value takes beyond its eight; None for a type of fixed size."""
-    value = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return F.octet_length(value)
-    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
-        return 8 * F.array_size(value).cast("bigint")
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return F.octet_length(value.cast("string"))
-    return None
+def _varying_bytes(rows: DataFrame) -> dict[str, Column]:
+    """For each column of no fixed size, an aggregate of about its bytes beyond eight per value."""
+    sizes = {}
+    for field in rows.schema:
+        value, kind = f"`{field.name.replace('`', '``')}`", field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
+            sizes[field.name] = f"octet_length({value})"
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            sizes[field.name] = f"8L * array_size({value})"
+        elif isinstance(kind, (ArrayType, MapType, StructType)):
+            sizes[field.name] = f"octet_length(string({value}))"
+    return {name: F.expr(f"coalesce(sum({size}), 0)") for name, size in sizes.items()}
