@@ -22,8 +22,9 @@ from wherewhen.clustering.components import connected_components, with_component
 from wherewhen.clustering.distinct import NOISE, DistinctPoints
 from wherewhen.clustering.grid import BOX, POINT, CellGrid
 from wherewhen.functions.basics import constant
+from wherewhen.operators.joins import join_counted
 from wherewhen.operators.ordering import POSITION, number_rows
-from wherewhen.runtime import Counted, local_table, pin, pin_counted
+from wherewhen.runtime import Counted, pin, pin_counted
 
 # A closer look cuts a box into this many parts along each axis, or into single points if it has few enough.
 ZOOM, FEW_POINTS = 4, 64
@@ -51,10 +52,12 @@ def dbscan(distinct: DistinctPoints, eps: float = 0.3, min_samples: int = 10) ->
     border = near.groupBy("point").agg(F.expr("min(cluster) AS joins"))
     others = others.with_rows(pin(others.rows.join(border, "point", "left").fillna(NOISE, "joins")))
 
-    placed = grid.with_cell(distinct.rows.withColumn("eps", F.lit(float(eps))))
-    placed = placed.join(cells.lookup("cell", "cluster AS of_cell"), "cell", "left")
-    placed = placed.join(others.lookup(*distinct.features, "joins"), distinct.features, "left")
-    return placed.selectExpr(*distinct.rows.columns, "joins IS NULL AS is_core", "coalesce(joins, of_cell) AS cluster")
+    placed = grid.with_cell(distinct.points.withColumn("eps", F.lit(float(eps))))
+    of_cells = cells.with_rows(cells.rows.select("cell", "size", "cluster"))
+    placed = join_counted(placed, of_cells, ["cell"], "size", F.col("point"), "left")
+    placed = placed.join(others.lookup("point", "joins"), "point", "left")
+    verdict = "joins IS NULL AS is_core", "coalesce(joins, cluster) AS cluster"
+    return distinct.to_rows(placed.selectExpr(*distinct.features, *verdict))
 
 
 def dbscan_sweep(distinct: DistinctPoints, settings: Sequence[Setting]) -> DataFrame:
@@ -148,6 +151,12 @@ def _look_closer(grid: CellGrid, pairs: Counted, points: DataFrame) -> DataFrame
 
 
 def _with_settings(rows: DataFrame, settings: Sequence[Setting], on: str) -> DataFrame:
-    numbered = [(number, *setting) for number, setting in enumerate(settings, 1)]
-    table = local_table(rows.sparkSession, numbered, "setting int, eps double, min_samples int")
-    return rows.join(F.broadcast(table), on)
+    """Each row once for every setting that agrees with it in the column `on`, with the setting's other columns."""
+    numbered = [{"setting": number, **setting._asdict()} for number, setting in enumerate(settings, 1)]
+    keys = sorted({setting[on] for setting in numbered})
+    kinds = {"setting": "int", "eps": "double", "min_samples": "int"}
+    others = ", ".join(f"{name}: {kind}" for name, kind in kinds.items() if name != on)
+    by_key = [[setting for setting in numbered if setting[on] == key] for key in keys]
+    matching = constant(by_key, f"array<array<struct<{others}>>>")
+    place = F.array_position(constant(keys, f"array<{kinds[on]}>"), F.col(on)).cast("int")
+    return rows.select("*", F.inline(F.element_at(matching, place)))

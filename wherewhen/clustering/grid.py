@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import sql_double
+from wherewhen.operators.joins import join_counted
 from wherewhen.runtime import Counted, pin_counted
 
 
@@ -80,9 +81,10 @@ class CellGrid:
         `cells` are the boxes of `points`. `kept` names the columns to pass on from them.
         """
         near = self.cells_in_reach(probes, POINT, cells, scope)
-        columns = dict.fromkeys([scope, "eps", "point", *self.features, *[f"other.{name}" for name in ("cell", *kept)]])
+        of_cell = [f"other.{name}" for name in ("cell", "size", *kept)]
+        near = pin_counted(near.selectExpr(*dict.fromkeys([scope, "eps", "point", *self.features, *of_cell])))
         candidates = points.selectExpr(scope, "cell", "weight AS copies", *[f"{x} AS their_{x}" for x in self.features])
-        pairs = candidates.join(pin_counted(near.selectExpr(*columns)).lookup(), [scope, "cell"])
+        pairs = join_counted(candidates, near, [scope, "cell"], "size", F.array(*candidates.columns[3:]))
         return pairs.where(self.wholly_in_reach(POINT, Extent("their_", "their_")))
 
     def _block(self, cell: str) -> str:

@@ -1,28 +1,38 @@
-"""A join that no frequent key can overload."""
+"""Joins that no frequent key can overload."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.runtime import shuffle_partitions, unused_name
+from wherewhen.runtime import Counted, shuffle_partitions, unused_name
 
 # A key is split until each part has at most this share of an average shuffle partition.
 PARTS_PER_PARTITION = 4
 
 
+def join_counted(
+    rows: DataFrame, table: Counted, keys: Sequence[str], uses: str, spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Broadcast the `table` if it is small, and else join it as `join_salted` does."""
+    if table.is_small():
+        return rows.join(F.broadcast(table.rows), list(keys), how)
+    total = table.rows.select(*keys, uses).distinct().agg(F.sum(uses)).first()[0]
+    return join_salted(rows, table.rows, keys, uses, total or 0, spread_by, how)
+
+
 def join_salted(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: str, total: int, spread_by: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join a `table` of any size that has one row per key, and tells in `uses` how many of the `total` rows have it.
+    """Join a `table` of any size, which tells in `uses` how many of the `total` rows have each key.
 
-    The rows of a frequent key are dealt out by a hash of `spread_by`, and its table row is copied to
+    The rows of a frequent key are dealt out by a hash of `spread_by`, and its table rows are copied to
     each part. Only the frequent keys are broadcast, and they are at most four per shuffle partition.
     """
     part_size = total // (PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1
     salt = unused_name(rows, unused_name(table, "salt"))
     parts = F.greatest(F.ceil(F.col(uses) / part_size), F.lit(1))
-    frequent = F.broadcast(table.where(F.col(uses) > part_size).select(*keys, parts.alias(salt)))
+    frequent = F.broadcast(table.where(F.col(uses) > part_size).select(*keys, parts.alias(salt)).distinct())
     dealt = rows.join(frequent, list(keys), "left")
     dealt = dealt.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.coalesce(salt, F.lit(1))))
     copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), parts - 1)))
