@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant
 from wherewhen.functions.ranking import label_of
+from wherewhen.operators.joins import join_counted
+from wherewhen.operators.ordering import POSITION, number_rows
 from wherewhen.runtime import collect_at_most, pin_counted, require_columns
 from wherewhen.settings import FEATURES
 
@@ -101,8 +103,11 @@ def one_hot_wide(rows: DataFrame, top: int | None = None, other: str = LUMPED, c
     return encoded.select(*rows.columns, *indicators)
 
 
-def index_labels(rows: DataFrame, features: Sequence[str] = FEATURES) -> tuple[DataFrame, list[str]]:
-    """Add each row's `label` and unscaled `features`, and return the class list that decodes the labels."""
+def index_labels(rows: DataFrame, features: Sequence[str] = FEATURES) -> tuple[DataFrame, DataFrame]:
+    """Add each row's `label` and unscaled `features`, and return the table of (label, category) that decodes them."""
     require_columns(rows, [*features, "category"])
-    classes = list(class_sizes(rows))
-    return rows.withColumns({"label": label_of(F.col("category"), classes), "features": F.array(*features)}), classes
+    classes = number_rows(count_by_class(rows), "category")
+    classes = classes.with_rows(classes.rows.selectExpr(f"int({POSITION}) AS label", "category", "n AS _uses"))
+    described = rows.drop("label").withColumn("features", F.array(*features))
+    labelled = join_counted(described, classes, ["category"], "_uses", F.col("features"), "left")
+    return labelled.drop("_uses"), classes.rows.drop("_uses")

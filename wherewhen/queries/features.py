@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wherewhen.functions.ranking import class_of
 from wherewhen.operators import classes, sampling, scaling
 from wherewhen.operators.requests import accepted
 from wherewhen.operators.views import pinned_supervised_view
@@ -43,8 +42,8 @@ def one_hot_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features and labels of the classifiers, with classes numbered alphabetically."""
-    rows, names = classes.index_labels(pinned_supervised_view(clean_rows(spark, data_dir), *FEATURES))
-    return rows.select("row_id", "label", class_of(F.col("label"), names).alias("category"), "features")
+    rows, _ = classes.index_labels(pinned_supervised_view(clean_rows(spark, data_dir), *FEATURES))
+    return rows.select("row_id", "label", "category", "features")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
