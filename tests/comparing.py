@@ -41,6 +41,19 @@ def counting_scans(rows):
     return rows.mapInArrow(read, rows.schema), reads
 
 
+def followed_by_a_loss(spark, step):
+    """After `step`, all shuffle files and cached blocks are forgotten, as if every executor had been replaced."""
+
+    def run(*args):
+        result, environment = step(*args), spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().keys()):
+            environment.blockManager().master().removeRdd(cached, True)
+        return result
+
+    return run
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for table in TABLES:

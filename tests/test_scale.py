@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_table, counting_scans, plan_of
+from tests.comparing import assert_same_table, counting_scans, followed_by_a_loss, plan_of
 from wherewhen import runtime
 from wherewhen.operators import views
 from wherewhen.operators.blocks import Blocks
@@ -142,25 +142,9 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def lose_executors(spark):
-    """Forget all shuffle files and cached blocks, as if every executor had been replaced."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(spark.sparkContext._jsc.getPersistentRDDs().keys()):
-        environment.blockManager().master().removeRdd(cached, True)
-
-
 @pytest.mark.parametrize("query", [preparation.fill_coordinates, clusters.kmeans_clusters, clusters.hdbscan_clusters])
 def test_losing_the_executors_after_every_step_changes_nothing(spark, small_dir, monkeypatch, query):
-    def followed_by_a_loss(step):
-        def run(*args):
-            result = step(*args)
-            lose_executors(spark)
-            return result
-
-        return run
-
     calm = query(spark, small_dir)
-    monkeypatch.setattr(type(calm), "checkpoint", followed_by_a_loss(type(calm).checkpoint))
-    monkeypatch.setattr(Blocks, "sum", followed_by_a_loss(Blocks.sum))
+    monkeypatch.setattr(type(calm), "checkpoint", followed_by_a_loss(spark, type(calm).checkpoint))
+    monkeypatch.setattr(Blocks, "sum", followed_by_a_loss(spark, Blocks.sum))
     assert_same_table(query(spark, small_dir).toArrow(), calm.toArrow())
