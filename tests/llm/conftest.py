@@ -1,3 +1,6 @@
+import os
+from pathlib import Path
+
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, table, with_clashing_columns
@@ -12,3 +15,8 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return with_clashing_columns(table(spark, []))
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))

@@ -9,9 +9,9 @@ from wherewhen.runtime import local_table
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 # The names of the operators' outputs and of the columns that they work with.
-CLASHING = """block bucket calibrates copies count draw fingerprint first grade identity ids kept key length n offset
-    origin owner piece rank row salt score secrets sequence_id severity shard size slot start stratum target toxic
-    verdict weight""".split()
+CLASHING = """block bucket calibrates copies count digest draw fingerprint first grade identity ids kept key length n
+    offset origin owner piece rank row salt score secrets sequence_id severity shard size slot start stratum target
+    toxic verdict weight""".split()
 
 SYLLABLES = {
     "aa": ["ta", "ko", "mi", "nu", "sa", "re", "ha", "yo"],

@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.comparing import assert_same_table, followed_by_a_loss
 from tests.llm.test_packing import assert_gapless
 from tests.llm.test_secret_scan import spans_by_plain_patterns
 from wherewhen.llm.queries import sequence_vocabulary
@@ -45,3 +46,9 @@ def test_odd_rows_and_empty_tables_pass_through_all_stages(spark, small_dir, req
         assert docs.dtypes == given.dtypes
         docs = pin(stage(spark, docs, small_dir))
     assert docs.isEmpty() == given.isEmpty()
+
+
+def test_losing_the_executors_after_every_step_changes_nothing(spark, small_dir, monkeypatch):
+    calm = corpus_pipeline.run(spark, small_dir)
+    monkeypatch.setattr(type(calm), "checkpoint", followed_by_a_loss(spark, type(calm).checkpoint))
+    assert_same_table(corpus_pipeline.run(spark, small_dir).toArrow(), calm.toArrow())

@@ -80,9 +80,8 @@ def test_labels_that_teach_little_give_their_mean(spark, odd_docs, labels, sever
     assert score_toxicity(odd_docs, model).first().severity == pytest.approx(severity, abs=0.01)
 
 
-def test_held_out_sample_documents(spark, medium_dir):
-    folder = medium_dir.replace("sf0.01", "sf0.1")
-    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+def test_held_out_sample_documents(spark, large_dir):
+    docs, labels = (spark.read.parquet(f"{large_dir}/{name}.parquet") for name in ("documents", "labels"))
     model = fit_severity(docs, labels.where("doc_id % 3 > 0"), "toxic", Training(flag_levels=2))
     held_out = labels.where("doc_id % 3 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
     scored = score_toxicity(docs, model).join(held_out, "doc_id").select("toxic", "truth").toPandas()

@@ -48,7 +48,8 @@ class Rarity:
 def fit_rarity(docs: DataFrame, window: int = 32) -> Rarity:
     """Count the entropies of all windows of every `text`. Equally rare ones rank from high entropy to low.
 
-    Windows of 32 bytes suit documents of a few sentences; 64 give digests of half the size.
+    Windows of 32 bytes suit documents of a few sentences; 64 give digests of half the size. Repeated
+    rows count each time. In an empty table, all entropies are equally rare.
     """
     if window not in (16, 32, 64, 128):
         raise ValueError("The window must have 16, 32, 64 or 128 bytes")
@@ -72,10 +73,16 @@ def digest(text: Column, rarity: Rarity) -> Column:
     """The chain of 256-byte filters of a whole text, as one binary value. Equal texts have equal digests.
 
     A text that is too short or too uniform for any feature is its own single feature. Null counts as empty.
+    A long text gets as long a chain as it needs. No other row or column has any part in a digest.
     """
     return per_text(lambda texts: _digests(texts, rarity), "binary", text)
 
 
+def digest_documents(docs: DataFrame, rarity: Rarity | None = None) -> DataFrame:
+    """Add each row's `digest`, in the place of an earlier one, by a given rarity or by that of these documents."""
+    return docs.withColumn("digest", digest(F.col("text"), rarity or fit_rarity(docs)))
+
+
 def likeness(one: Column, other: Column) -> Column:
     """How much of the smaller digest the other one holds: 0 for no more than chance, 1 for all. Null if either is null.
 

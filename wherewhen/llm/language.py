@@ -79,7 +79,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     `lang_pred` has the lowest `cross_entropy` in bits per character, and the first name wins a tie.
     `score` is its calibrated probability among the known languages. `rejected` marks a text that is
     unlike even that language. A text that is null or has no letter is `und`, scores 0 and is rejected,
-    as is every text if no language was learned.
+    as is every text if no language was learned. A long text counts in full. Every row is judged by
+    itself, so repeated rows stay repeated and an empty table stays empty.
     """
     shared, bare = docs.sparkSession.sparkContext.broadcast(models.tables), replace(models, tables=[])
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant, looked_up
 from wherewhen.llm.texts import WORD, whole_text
-from wherewhen.operators.joins import join_salted
+from wherewhen.operators.joins import join_counted
 from wherewhen.operators.ordering import POSITION, number_rows
 from wherewhen.runtime import Counted, pin, pin_counted
 
@@ -80,20 +80,21 @@ def mix_report(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Documents are taken whole, so a source misses its target by at most half a document. Null is a
     source like any other, and one of size 0 gives nothing. A null or negative size counts as 0. Rows
-    that are equal in id, text and quality have the same key, and are taken or left together.
+    that are equal in id, text and quality have the same key, and are taken or left together. A null
+    or empty text has size 0, a long one counts in full, and an empty table gives no rows.
     """
     keyed = pin_counted(_keyed(docs, mixture, F.col("doc_id")))
-    return _with_copies(keyed.rows, _plan(keyed, mixture), keyed.size).selectExpr(
+    return _with_copies(keyed.rows, _plan(keyed, mixture)).selectExpr(
         "row AS doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "origin.source"
     )
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mix itself: each row, with all its columns, as many times as `mix_report` says."""
+    """The mix itself: each row as many times as `mix_report` says, with all its columns, whatever their names."""
     keyed = _keyed(docs, mixture, F.struct("*"))
     slim = pin_counted(keyed.drop("row"))
     copies = F.array_repeat(F.lit(True), F.col("copies").cast("int"))
-    return _with_copies(keyed, _plan(slim, mixture), slim.size).select("row", F.explode(copies)).select("row.*")
+    return _with_copies(keyed, _plan(slim, mixture)).select("row", F.explode(copies)).select("row.*")
 
 
 def _keyed(docs: DataFrame, mixture: Mixture, row: Column) -> DataFrame:
@@ -113,8 +114,7 @@ def _keyed(docs: DataFrame, mixture: Mixture, row: Column) -> DataFrame:
 def _plan(keyed: Counted, mixture: Mixture) -> Counted:
     """For each source: its target, its complete `epochs`, and the `last_key` that the partial epoch reaches."""
     sources = keyed.rows.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    sources = pin_counted(sources.withColumn("source", F.col("origin.source")))
-    targets = _with_targets(mixture.weigh(sources.rows), mixture)
+    targets = _with_targets(mixture.weigh(pin(sources.withColumn("source", F.col("origin.source")))), mixture)
     targets = targets.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
     wanted = targets.selectExpr("origin", "target - epochs * source_size AS wanted")
 
@@ -126,7 +126,7 @@ def _plan(keyed: Counted, mixture: Mixture) -> Counted:
     last = _reaching(close.groupBy("origin", "wanted", "key").agg(F.sum("size").alias("size")), "key")
     last = last.selectExpr("origin", "key AS last_key", "2 * wanted >= size AS takes_last")
     plan = targets.select("origin", "documents", "source_size", "target", "epochs").join(last, "origin", "left")
-    return sources.with_rows(pin(plan))
+    return pin_counted(plan)
 
 
 def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -150,9 +150,6 @@ def _reaching(parts: DataFrame, order: str) -> DataFrame:
     return parts.withColumn("wanted", F.col("wanted") - before).where("wanted > 0 AND wanted <= size")
 
 
-def _with_copies(keyed: DataFrame, plan: Counted, documents: int) -> DataFrame:
-    if plan.is_small():
-        planned = keyed.join(F.broadcast(plan.rows), "origin")
-    else:
-        planned = join_salted(keyed, plan.rows, ["origin"], "documents", documents, F.col("key"))
+def _with_copies(keyed: DataFrame, plan: Counted) -> DataFrame:
+    planned = join_counted(keyed, plan, ["origin"], "documents", F.col("key"))
     return planned.withColumn("copies", F.expr("epochs + IF(key < last_key OR key = last_key AND takes_last, 1, 0)"))

@@ -37,7 +37,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY
 
     Only a document of more than `capacity` ids is cut. Its first piece takes the remainder, so the
     others are full. A null or empty text is one piece, its end id. Every row counts as a document,
-    also if its id is null or repeated.
+    also if its id is null or repeated. Other columns are not read, and an empty table gives no pieces.
     """
     encode = vocabulary.share(docs.sparkSession)
 

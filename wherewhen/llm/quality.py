@@ -75,7 +75,12 @@ class Thresholds(NamedTuple):
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
-    """Measure all documents once, calibrate the cutoffs on all that have a label, and apply them."""
+    """Measure all documents once, calibrate the cutoffs on all that have a label, and apply them.
+
+    Every row gets a verdict on its whole text, also one with a null or repeated id; repeated rows count
+    once in the calibration. A null or empty text fails the base rules, and a null stratum is pooled.
+    Without enough labels only the base rules apply. Other columns are not read. No rows give no rows.
+    """
     measured = pin(measure_documents(docs, control.stratum))
     return apply_thresholds(measured, calibrate_thresholds(measured, labels, control))
 

@@ -124,8 +124,9 @@ def find_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
     """Add `secrets`, the spans of each text by start and then in the order of `KINDS`. Nothing is shuffled.
 
     Matches of one kind are leftmost and do not overlap; those of different kinds may. A random string
-    is listed unless the patterns already cover it. A null text has no secrets, every row is scanned
-    by itself, and an earlier column `secrets` is replaced.
+    is listed unless the patterns already cover it. A null or empty text has no secrets, and a long one
+    is scanned to its end. Every row is scanned by itself, so repeated rows stay repeated and an empty
+    table stays empty. Other columns pass through, but an earlier `secrets` is replaced.
     """
     scan = scanner.share(docs.sparkSession)
     span_list = "array<struct<kind: string, start: bigint, end: bigint>>"

@@ -41,7 +41,8 @@ def assign_shards(
 ) -> DataFrame:
     """Add the `shard` of each row's `key`, without a shuffle. An earlier column of that name is replaced.
 
-    Rows of equal keys share a shard, and so do all rows whose key is null.
+    Rows of equal keys share a shard, and so do all rows whose key is null. No other column matters, be
+    it null, empty or long. Repeated rows stay repeated, and an empty table stays empty.
     """
     slot, owner = unused_name(rows, "slot"), unused_name(rows, "owner")
     slots = F.posexplode(constant(lookup_table(shards, size), "array<int>")).alias(slot, owner)

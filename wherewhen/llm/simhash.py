@@ -76,6 +76,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 
     Texts without words, null ones included, have the fingerprint 0 and link like any other. Repeated
     rows stay repeated. A row without an id joins its group, and a group without any id has a null one.
+    All shingles of a long text vote, and a tied bit is 0. Other columns are not read. No rows give no rows.
     """
     rows = pin_counted(docs.select("doc_id", fingerprint(F.col("text"), settings).alias("fingerprint")))
     return with_first_of_group(rows, "doc_id", settings).selectExpr("doc_id", "fingerprint", "first AS component_id")
@@ -85,7 +86,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """Keep exactly one row of each group, with all its columns: that of the smallest id, null last.
 
     Among rows of the same id, a hash of the text decides. The texts are shuffled only if the list of
-    rows to drop is too large to broadcast.
+    rows to drop is too large to broadcast. Odd rows form the groups of `near_duplicate_groups`.
     """
     name = unused_name(docs, "identity")
     identity = F.expr("struct(doc_id IS NULL AS no_id, coalesce(bigint(doc_id), 0) AS id, xxhash64(text) AS text)")

@@ -49,7 +49,8 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, bloc
     """Encode all documents into a new `folder`, in ascending order of `doc_id`.
 
     A null or empty text is its end id alone. Null ids come first. Rows that share an id are all
-    written, in the order of a hash of their text. An empty table gives an empty manifest.
+    written, in the order of a hash of their text. A long text spans as many blocks as it needs. Other
+    columns are not read, and an empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     encode, bits, uri = vocabulary.share(spark), vocabulary.id_bits(), full_uri(spark, folder)

@@ -99,7 +99,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grade: str, training: Train
 def toxicity_verdict(text: Column, model: SeverityModel, cutoff: float = 0.5) -> Column:
     """A struct of the expected `severity`, the median `grade`, `p_toxic` for a grade above 0, and the flag `toxic`.
 
-    A text without markers, be it null or empty, gets what the thresholds alone give.
+    A text without markers, be it null or empty, gets what the thresholds alone give. A text is toxic
+    if `p_toxic` is above the `cutoff`, and not if it is equal.
     """
 
     def judge(texts: pa.StringArray) -> pa.Array:
@@ -114,7 +115,10 @@ def toxicity_verdict(text: Column, model: SeverityModel, cutoff: float = 0.5) ->
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
-    """Add the fields of `toxicity_verdict` to every row, in the place of any earlier columns of their names."""
+    """Add the fields of `toxicity_verdict` to every row, in the place of any earlier columns of their names.
+
+    Every row is judged by its whole `text` alone, so repeated rows stay repeated and an empty table stays empty.
+    """
     verdict = unused_name(docs, "verdict")
     judged = docs.withColumn(verdict, toxicity_verdict(F.col("text"), model, cutoff))
     return judged.withColumns({name: F.col(verdict)[name] for name in column_names(VERDICT_SCHEMA)}).drop(verdict)
