@@ -84,15 +84,15 @@ def stratified_split(
     """
     require_columns(rows, ["row_id", "category"])
     labelled, lot = rows.where("category IS NOT NULL"), F.expr(_lot(seed))
-    quotas, n_train, n_test = _quotas(count_by_class(labelled), test_share)
-    bits = math.ceil(math.log2(max(1, (n_train + n_test) / ranked_rows)))
+    quotas, total, largest = _quotas(count_by_class(labelled), test_share)
+    n_test, bits = held_out_rows(total, test_share), math.ceil(math.log2(max(1, largest / ranked_rows)))
     last_lots = _last_test_lots(labelled.select("category", lot.alias("lot")), quotas, bits)
     if quotas.size <= MAX_CLASSES:
         limited = labelled.withColumn("_last", looked_up(F.col("category"), dict(last_lots.collect()), "bigint"))
     else:
         limited = labelled.join(quotas.with_rows(pin(last_lots)).lookup("category", "lot AS _last"), "category", "left")
     flagged = limited.withColumn("is_test", F.coalesce(lot <= F.col("_last"), F.lit(False)))
-    return Split(flagged.select(*dict.fromkeys([*rows.columns, "is_test"])), quotas, n_train, n_test)
+    return Split(flagged.select(*dict.fromkeys([*rows.columns, "is_test"])), quotas, total - n_test, n_test)
 
 
 def held_out_rows(size: int, test_share: float) -> int:
@@ -136,21 +136,21 @@ def _lot(seed: int) -> str:
 
 
 def _quotas(sizes: DataFrame, test_share: float) -> tuple[Counted, int, int]:
-    """The quota table, and the rows on either side. Too many classes to fetch are apportioned by Spark, alike."""
+    """The quota table, all rows, and those of the largest class. Spark apportions classes too many to fetch."""
     few = dict(sizes.limit(MAX_CLASSES + 1).collect())
     if len(few) <= MAX_CLASSES:
         total = sum(few.values())
-        seats = held_out_rows(total, test_share)
-        lines = [(name, few[name] - quota, quota) for name, quota in apportion(few, seats).items()]
-        return Counted(local_table(sizes.sparkSession, lines, QUOTA_SCHEMA), len(few)), total - seats, seats
+        lines = [(name, few[name] - n, n) for name, n in apportion(few, held_out_rows(total, test_share)).items()]
+        quotas = Counted(local_table(sizes.sparkSession, lines, QUOTA_SCHEMA), len(few))
+        return quotas, total, max(few.values(), default=0)
     sizes = pin(sizes)
-    total = sizes.agg(F.sum("n")).first()[0]
+    total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
     seats = held_out_rows(total, test_share)
     shares = sizes.selectExpr("*", f"{seats}BD * n div {total} AS whole", f"{seats}BD * n % {total} AS remainder")
     ranked = number_rows(shares, F.desc("remainder"), "category")
     quota = f"whole + int({POSITION} < {seats - shares.agg(F.sum('whole')).first()[0]})"
     quotas = ranked.rows.selectExpr("category", f"n - ({quota}) AS n_train", f"{quota} AS n_test")
-    return ranked.with_rows(quotas), total - seats, seats
+    return ranked.with_rows(quotas), total, largest
 
 
 def _last_test_lots(lots: DataFrame, quotas: Counted, bits: int) -> DataFrame:
