@@ -119,8 +119,8 @@ def _clustered_cells(grid: CellGrid, core: DataFrame) -> Counted:
     unsure = with_component(unsure, "b", "theirs", components).where("ours != theirs")
     unsure = pin_counted(unsure.selectExpr("eps", "ours", "theirs", "array(a) AS a", "array(b) AS b"))
     if unsure.size:
-        boxes = cells.lookup("setting", "cell", "array(node) AS box", "size")
-        links = _look_closer(grid, unsure, core.join(boxes, ["setting", "cell"]))
+        in_cells = core.join(cells.lookup("setting", "cell", "node", "size"), ["setting", "cell"])
+        links = _look_closer(grid, unsure, in_cells.withColumn("box", F.array("node")))
         components = connected_components(components.rows.union(links))
     return cells.with_rows(with_component(cells.rows, "node", "component", components))
 
