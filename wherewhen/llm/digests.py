@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.llm.texts import cut_bytes, flat_bytes, per_text, places_within, slices, whole_text
+from wherewhen.llm.texts import cut_bytes, flat_bytes, map_texts, per_text, places_within, slices, whole_text
 from wherewhen.operators.blocks import scrambled
 
 # Entropy is scaled from 0 to 1000. Nearly constant windows, and tables of all-different bytes, make poor features.
@@ -61,7 +61,7 @@ def fit_rarity(docs: DataFrame, window: int = 32) -> Rarity:
                 windows += np.bincount(window_entropies(*flat_bytes(texts), window), minlength=len(windows))
         yield pa.record_batch({"entropy": np.flatnonzero(windows), "windows": windows[windows > 0]})
 
-    counted = docs.select(whole_text(F.col("text")).alias("text")).mapInArrow(count, "entropy bigint, windows bigint")
+    counted = map_texts(docs.select(whole_text(F.col("text")).alias("text")), count, "entropy bigint, windows bigint")
     found = dict(counted.groupBy("entropy").sum("windows").collect())
     by_rarity = sorted(range(UNUSABLE)[USEFUL_ENTROPIES], key=lambda entropy: (found.get(entropy, 0), -entropy))
     ranks = np.full(UNUSABLE + 1, UNUSABLE)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant
-from wherewhen.llm.texts import cut_bytes, ids_and_texts, places_within, slices
+from wherewhen.llm.texts import cut_bytes, ids_and_texts, map_texts, places_within, slices
 from wherewhen.llm.tokens import ID_TYPE, Vocabulary
 from wherewhen.operators.joins import PARTS_PER_PARTITION
 from wherewhen.runtime import local_table, pin, shuffle_partitions
@@ -59,7 +59,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY
                     }
                 )
 
-    return ids_and_texts(docs).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return map_texts(ids_and_texts(docs), cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A word, as a regular expression: anything between ASCII white space.
@@ -15,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A task works on about this many bytes of text at a time, or on one text if that is longer.
 SLICE_BYTES = 1 << 20
 
+# Spark hands texts to Python in batches, of which both sides hold several copies. Its default allows 64 MB.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
 
 def whole_text(text: Column) -> Column:
     """A text that is never null, with any bytes that are not UTF-8 replaced."""
@@ -32,9 +35,16 @@ def per_text(compute: Callable[[pa.StringArray], pa.Array], result_type: str, te
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for _, part in slices(texts)])
 
+    _bound_batches(SparkSession.active())
     return F.arrow_udf(by_slices, result_type)(whole_text(text))
 
 
+def map_texts(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
 def slices(texts: pa.Array) -> Iterator[tuple[slice, pa.StringArray]]:
     """Runs of consecutive texts of about `SLICE_BYTES`, each with its row numbers."""
     texts = texts.cast(pa.string())
@@ -73,3 +83,9 @@ def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def places_within(lengths: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... counted anew for each of consecutive runs of the given lengths."""
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Set the batch size, unless the session has its own. It must stay set, since Spark reads it when a job runs."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

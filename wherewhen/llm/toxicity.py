@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant
 from wherewhen.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
-from wherewhen.llm.texts import cut_bytes, flat_bytes, ids_and_texts, number_distinct, per_text, slices, split_words
+from wherewhen.llm.texts import (
+    cut_bytes,
+    flat_bytes,
+    ids_and_texts,
+    map_texts,
+    number_distinct,
+    per_text,
+    slices,
+    split_words,
+)
 from wherewhen.runtime import collect_at_most, column_names, fetch_at_most, pin, unused_name
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -79,7 +88,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grade: str, training: Train
                 yield pa.record_batch([*known, marked_words, *lists], column_names(schema))
 
     schema = "draw bigint, grade int, weight double, marked bigint, columns array<bigint>, values array<double>"
-    rows = fetch_at_most(sample.mapInArrow(describe, schema), 2 * MOST_GRADES * training.sample_per_grade, "examples")
+    rows = fetch_at_most(map_texts(sample, describe, schema), 2 * MOST_GRADES * training.sample_per_grade, "examples")
     rows = rows.sort_by("draw")
     given = rows["grade"].to_numpy()
     if training.flag_levels > 1 and (given > 0).any():
@@ -161,7 +170,7 @@ def _markers(sample: DataFrame, training: Training) -> list[str]:
     all_toxic, all_clean = sample.selectExpr("count_if(grade > 0)", "count_if(grade <= 0)").first()
     if not all_toxic or not all_clean:
         return []
-    counts = sample.mapInArrow(count, "term string, toxic bigint, clean bigint").groupBy("term")
+    counts = map_texts(sample, count, "term string, toxic bigint, clean bigint").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = _log_likelihood(toxic, all_toxic) + _log_likelihood(clean, all_clean)
