@@ -13,6 +13,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import ODD_ROWS, in_any_order, prose, table
 from wherewhen.llm import tokens
+from wherewhen.llm.id_ranges import in_id_order
 from wherewhen.llm.queries import packed_token_ids
 from wherewhen.llm.token_files import (
     TokenFile,
@@ -90,6 +91,13 @@ def test_odd_rows_come_back_in_order(spark, odd_docs, vocabulary, tmp_path):
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
 
 
+def test_a_frequent_id_is_sorted_by_several_tasks(spark):
+    doc_id = "CASE id % 4 WHEN 0 THEN 77 WHEN 1 THEN hash(id) END AS doc_id"
+    docs = spark.range(20_000).selectExpr(doc_id, "string(id) AS text")
+    rows = in_id_order(docs).selectExpr("coalesce(doc_id, -1e10)", "xxhash64(text)", "spark_partition_id()").collect()
+    assert len(rows) == 20_000 and rows == sorted(rows) and np.bincount([row[2] for row in rows]).max() < 5_000
+
+
 def test_any_range_of_a_file_can_be_read(spark, vocabulary, tmp_path):
     wide, texts = Vocabulary(vocabulary.path, end_id=70_000), [prose(seed, 50) for seed in range(8)]
     write_token_files(table(spark, enumerate(texts)), wide, str(tmp_path), block_ids=37)

@@ -24,7 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wherewhen.llm.texts import cut_bytes, ids_and_texts, slices
+from wherewhen.llm.id_ranges import in_id_order
+from wherewhen.llm.texts import cut_bytes, ids_and_texts, map_texts, slices
 from wherewhen.llm.tokens import ID_TYPE, Vocabulary
 from wherewhen.runtime import column_names
 from wherewhen.sources.files import full_uri
@@ -71,9 +72,7 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, bloc
         entry = [pa.array([part], pa.int32()), [name], first["doc_id"][:1], batch["doc_id"][-1:]]
         yield pa.record_batch([*entry, [documents], [writer.tokens]], column_names(MANIFEST_SCHEMA))
 
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
+    map_texts(in_id_order(ids_and_texts(docs)), write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
