@@ -9,6 +9,7 @@ calibrate the confidence and to learn how many bits are too many for each langua
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wherewhen.llm.texts import flat_bytes, number_distinct, per_text, slices, whole_text
+from wherewhen.llm.texts import flat_bytes, map_texts, number_distinct, per_text, slices, whole_text
 from wherewhen.runtime import column_names, fetch_at_most, pin, pin_counted, unused_name
 
 UNDETERMINED = "und"
@@ -29,6 +30,9 @@ HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BIT = 1 << 20
 CHUNK_CHARACTERS = 1 << 21
 
+# A task sums the n-gram counts of this many slices before it hands them to Spark.
+SUMMED_SLICES = 32
+
 # The calibration counts cross-entropies in bins of a fiftieth of a bit, and tries these factors on log-likelihoods.
 BINS_PER_BIT = 50
 ENTROPY_BINS = 32 * BINS_PER_BIT
@@ -120,22 +124,22 @@ def text_costs(texts: pa.StringArray, tables: list[Tables], order: int) -> tuple
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     """(lang, apart, gram, count). A language all of whose texts would calibrate is not `apart`: it learns from them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             keys = pa.table(batch).drop_columns("text").append_column("row", [np.arange(len(batch))])
             groups = keys.group_by(["lang", "calibrates"], use_threads=False).aggregate([("row", "list")])
             for group in groups.to_pylist():
-                parts = [
-                    pa.table({"gram": grams.view(f"U{order}").ravel(), "count": np.bincount(occurrences)})
-                    for _, texts in slices(batch["text"].take(group["row_list"]))
-                    for grams, occurrences, _ in _distinct_grams(texts, order)
-                ]
-                if parts:
-                    sums = pa.concat_tables(parts).group_by("gram", use_threads=False).aggregate([("count", "sum")])
-                    labels = {name: pa.repeat(group[name], len(sums)) for name in ("lang", "calibrates")}
-                    yield from pa.table({**labels, "gram": sums["gram"], "count": sums["count_sum"]}).to_batches()
-
-    counts = labelled.mapInArrow(count, "lang string, calibrates boolean, gram string, count bigint")
+                for _, texts in slices(batch["text"].take(group["row_list"])):
+                    for grams, occurrences, _ in _distinct_grams(texts, order):
+                        labels = {name: pa.repeat(group[name], len(grams)) for name in ("lang", "calibrates")}
+                        yield pa.table(labels | {"gram": grams.view(f"U{order}")[:, 0], "n": np.bincount(occurrences)})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in batched(count_each_slice(batches), SUMMED_SLICES):
+            grams = pa.concat_tables(parts).group_by(["lang", "calibrates", "gram"], use_threads=False)
+            yield from grams.aggregate([("n", "sum")]).rename_columns({"n_sum": "count"}).to_batches()
+
+    counts = map_texts(labelled, count, "lang string, calibrates boolean, gram string, count bigint")
     counts = pin(counts.groupBy("lang", "calibrates", "gram").agg(F.sum("count").alias("count")))
     languages = pin_counted(counts.groupBy("lang").agg(F.expr("bool_or(NOT calibrates) AS apart")))
     return counts.join(languages.lookup(), "lang").where("calibrates != apart").select("lang", "apart", "gram", "count")
@@ -148,7 +152,9 @@ def _smoothed(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
         levels.append(levels[-1].groupBy("lang", "apart", F.expr("substring(gram, 2) AS gram")).count())
     grams = pin(reduce(DataFrame.unionByName, levels).withColumn("level", F.length("gram")))
 
-    spectrum = pin(grams.groupBy("lang", "level", "count").agg(F.count("*").alias("grams")))
+    # Counts are cut to their three leading bits, which leaves at most 250 different ones.
+    rounded = F.expr("count & shiftleft(-1L, greatest(length(bin(count)) - 3, 0)) AS count")
+    spectrum = pin(grams.groupBy("lang", "level", rounded).agg(F.count("*").alias("grams")))
     share = max_grams // max(1, spectrum.select("lang", "level").distinct().count())
     stored = F.sum("grams").over(Window.partitionBy("lang", "level").orderBy(F.desc("count"))) <= share
     once, twice = (F.sum(F.when(F.col("count") == times, F.col("grams")).otherwise(0)) + 1 for times in (1, 2))
@@ -194,7 +200,7 @@ def _calibrated(models: LanguageModels, held_back: DataFrame, reject_rate: float
                 yield pa.record_batch(columns).filter(lengths > 0)
 
     schema = "language int, bin bigint, " + ", ".join(f"{name} bigint" for name in errors)
-    measured = held_back.mapInArrow(measure, schema)
+    measured = map_texts(held_back, measure, schema)
     totals = measured.groupBy("language", "bin").agg(F.count("*").alias("texts"), *(F.sum(e).alias(e) for e in errors))
     totals = fetch_at_most(totals, len(languages) * (ENTROPY_BINS + 1), "calibration bins")
     histogram = np.zeros((len(languages), ENTROPY_BINS + 1), np.int64)
