@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant
+from wherewhen.llm.id_ranges import share_of
 from wherewhen.llm.texts import cut_bytes, ids_and_texts, map_texts, places_within, slices
 from wherewhen.llm.tokens import ID_TYPE, Vocabulary
-from wherewhen.operators.joins import PARTS_PER_PARTITION
 from wherewhen.runtime import local_table, pin, shuffle_partitions
 
 CAPACITY = 2048
 
+# Pieces are ranked in blocks so small that a shuffle partition gets this many, which evens out their load.
+BLOCKS_PER_PARTITION = 16
+
 SLOT_SCHEMA = "slot_length bigint, first_rank bigint, end_rank bigint, copies bigint, first_sequence bigint, at bigint"
 
 
@@ -155,12 +158,14 @@ def _slots(patterns: Iterator[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked(rows: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Add each row's `rank` by `draw` within its length. A frequent length is ranked in blocks of draws."""
-    block_size = counts.sum() // (PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1
-    blocks = F.get(constant((counts // block_size + 1).tolist(), "array<bigint>"), F.col("length").cast("int"))
-    rows = rows.withColumn("block", F.shiftright((F.shiftright("draw", 32) + (1 << 31)) * blocks, 32))
+    """Add each row's `rank` by `draw` within its length. A length with many rows or tokens is ranked in blocks."""
+    tokens = counts * np.arange(len(counts))
+    load = np.maximum(counts / max(1, counts.sum()), tokens / max(1, tokens.sum()))
+    blocks = np.ceil(load * BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).astype(int)
+    own_blocks = F.get(constant(blocks.tolist(), "array<bigint>"), F.col("length").cast("int"))
+    rows = rows.withColumn("block", share_of(F.col("draw"), own_blocks))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("block")) - F.col("count")
-    # There is one block per length, and at most four more per shuffle partition.
+    # There is one block per length, and at most twice `BLOCKS_PER_PARTITION` more per shuffle partition.
     starts = F.broadcast(rows.groupBy("length", "block").count().select("length", "block", before.alias("before")))
     within = F.row_number().over(Window.partitionBy("length", "block").orderBy("draw")) - 1
     return rows.join(starts, ["length", "block"]).withColumn("rank", F.col("before") + within)
