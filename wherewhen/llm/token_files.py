@@ -14,7 +14,9 @@ manifest. A lost executor can therefore leave an unlisted file behind, but never
 
 import struct
 import uuid
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from wherewhen.llm.id_ranges import in_id_order
 from wherewhen.llm.texts import cut_bytes, ids_and_texts, map_texts, slices
 from wherewhen.llm.tokens import ID_TYPE, Vocabulary
-from wherewhen.runtime import column_names
+from wherewhen.runtime import collect_at_most, column_names
 from wherewhen.sources.files import full_uri
 
 BLOCK_IDS = 1 << 14
@@ -45,6 +47,9 @@ MANIFEST_SCHEMA = "part int, file string, first_doc_id bigint, last_doc_id bigin
 # A reading task unpacks about this many ids at a time.
 READ_IDS = 1 << 20
 
+# Random access hands the list of files to every task. There is at most one file per shuffle partition.
+MOST_FILES = 1_000_000
+
 
 def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, block_ids: int = BLOCK_IDS) -> None:
     """Encode all documents into a new `folder`, in ascending order of `doc_id`.
@@ -96,6 +101,43 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
+def read_token_ranges(ranges: DataFrame, folder: str) -> DataFrame:
+    """Add to each row the `ids` from its `start` in the whole corpus, `length` of them, across documents and files.
+
+    Only the blocks that hold them are read, and nothing is shuffled. Whatever lies outside the corpus is
+    left out. A null start, or a null or negative length, gives no ids. Repeated rows stay repeated, and an
+    empty table stays empty. Other columns pass through, but an earlier `ids` is replaced.
+    """
+    spark = ranges.sparkSession
+    files = sorted(collect_at_most(read_manifest(spark, folder).select("part", "file", "tokens"), MOST_FILES, "files"))
+    uri, names = full_uri(spark, folder), [entry.file for entry in files]
+    bounds = np.cumsum([0, *(entry.tokens for entry in files)]).tolist()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = _file_system(uri)
+        opened = lru_cache(maxsize=2)(lambda number: TokenFile(system.open_input_file(f"{path}/{names[number]}")))
+
+        def parts(start: int, stop: int) -> Iterator[np.ndarray]:
+            for number in range(bisect_right(bounds, start) - 1, bisect_left(bounds, stop)):
+                first, end = bounds[number : number + 2]
+                yield opened(number).ids(max(start, first) - first, min(stop, end) - first)
+
+        for batch in batches:
+            starts, stops = batch["start"].to_numpy(), batch["stop"].to_numpy()
+            for first, last in _runs(np.cumsum(stops - starts)):
+                ids = pa.array(map(b"".join, map(parts, starts[first:last], stops[first:last])), pa.binary())
+                yield pa.record_batch({"row": batch["row"][first:last], "ids": ids})
+
+    start, stop = (
+        F.expr(f"bigint(least(greatest({position}, 0), {bounds[-1]}))")
+        for position in ("start", "CAST(start AS decimal(20)) + length")
+    )
+    row = F.struct("*").alias("row")
+    wanted = ranges.drop("ids").select(row, start.alias("start"), F.greatest(start, stop).alias("stop"))
+    schema = wanted.selectExpr("row", "binary(NULL) AS ids").schema
+    return wanted.sortWithinPartitions("start").mapInArrow(read, schema).select("row.*", "ids")
+
+
 def pack_ids(ids: np.ndarray, bits: int) -> np.ndarray:
     """The lowest `bits` bits of each id, in a row of bytes."""
     id_bytes = ids.astype(ID_TYPE).view(np.uint8).reshape(-1, ID_TYPE.itemsize)
@@ -152,10 +194,19 @@ class TokenFile:
         self.source = source
         self.bits, self.block_ids, self.tokens, documents, _ = struct.unpack(FOOTER, footer)
         entries_at = footer_at - documents * DOCUMENT_ENTRY.itemsize
+        self._entries = footer_at - entries_at, entries_at
         offsets_at = entries_at - 8 * (-(-self.tokens // self.block_ids) + 1)
         self.block_offsets = np.frombuffer(source.read_at(entries_at - offsets_at, offsets_at), "<i8")
-        self.documents = np.frombuffer(source.read_at(footer_at - entries_at, entries_at), DOCUMENT_ENTRY)
-        self.document_bounds = np.concatenate([[0], self.documents["end"]])
+
+    @cached_property
+    def documents(self) -> np.ndarray:
+        """A `DOCUMENT_ENTRY` for each document. Access by position never reads them."""
+        return np.frombuffer(self.source.read_at(*self._entries), DOCUMENT_ENTRY)
+
+    @cached_property
+    def document_bounds(self) -> np.ndarray:
+        """Where each document starts, and the last one ends."""
+        return np.concatenate([[0], self.documents["end"]])
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The file's ids from `start` to `stop`. Only the blocks that hold them are read."""
@@ -174,9 +225,13 @@ class TokenFile:
         return self.ids(int(self.document_bounds[number]), int(self.document_bounds[number + 1]))
 
 
+def _runs(positions: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The first row and the end of each run of rows whose ascending positions span about `READ_IDS`."""
+    return pairwise([0, *np.flatnonzero(np.diff(positions // READ_IDS)) + 1, len(positions)])
+
+
 def _document_batches(file: TokenFile, file_start: int) -> Iterator[pa.RecordBatch]:
-    cuts = np.flatnonzero(np.diff(file.document_bounds[:-1] // READ_IDS)) + 1
-    for first, last in pairwise([0, *cuts, len(file.documents)]):
+    for first, last in _runs(file.document_bounds[:-1]):
         entries, bounds = file.documents[first:last], file.document_bounds[first : last + 1]
         ids = file.ids(int(bounds[0]), int(bounds[-1]))
         yield pa.record_batch(
