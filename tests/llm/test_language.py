@@ -109,3 +109,14 @@ def test_held_out_sample_documents_are_identified(spark, medium_dir):
     rows = predicted_languages(spark, medium_dir).join(truth, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.99
+
+
+def test_nothing_is_pruned_while_all_grams_fit_and_pruning_is_reported(spark, caplog):
+    def stored(limit):
+        return sum(len(hashes) for hashes, *_ in fit_language_models(docs, max_grams=limit).tables)
+
+    docs = table(spark, [(number, prose(number, 60, lang), lang) for lang in ("aa", "bb") for number in range(20)])
+    everything = stored(1_000_000)
+    assert stored(everything) == everything and not caplog.records
+    assert 0.8 * everything < stored(everything - 1) < everything
+    assert f"of {everything:,} n-grams" in caplog.text

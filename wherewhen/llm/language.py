@@ -6,6 +6,7 @@ model needs the fewest bits per character. A tenth of the training texts is kept
 calibrate the confidence and to learn how many bits are too many for each language.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from wherewhen.llm.texts import flat_bytes, map_texts, number_distinct, per_text, slices, whole_text
 from wherewhen.runtime import column_names, fetch_at_most, pin, pin_counted, unused_name
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 SPACE = np.uint32(ord(" "))
 CODE_POINTS = 0x110000
@@ -60,10 +63,10 @@ def fit_language_models(
 ) -> LanguageModels:
     """Learn from the `text` and `lang` of all rows. Rows without a language or a letter teach nothing.
 
-    All n-grams are counted. If there are over `max_grams`, each language and order stores an equal
-    share of its most frequent ones, and the weight of the others goes to the shorter n-grams. At most
-    `reject_rate` of new texts in a language are expected to be rejected; a language with too few
-    calibration texts to promise that rejects none.
+    All n-grams are counted, and stored unless there are over `max_grams`, which bounds the broadcast.
+    Then a warning is logged, the languages and orders with most n-grams lose their rarest, and the
+    weight of those goes to the shorter n-grams. At most `reject_rate` of new texts in a language are
+    expected to be rejected; a language with too few calibration texts to promise that rejects none.
     """
     calibrates = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
     labelled = docs.select(F.col("lang").cast("string"), whole_text(F.col("text")).alias("text"))
@@ -154,9 +157,9 @@ def _smoothed(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
 
     # Counts are cut to their three leading bits, which leaves at most 250 different ones.
     rounded = F.expr("count & shiftleft(-1L, greatest(length(bin(count)) - 3, 0)) AS count")
-    spectrum = pin(grams.groupBy("lang", "level", rounded).agg(F.count("*").alias("grams")))
-    share = max_grams // max(1, spectrum.select("lang", "level").distinct().count())
-    stored = F.sum("grams").over(Window.partitionBy("lang", "level").orderBy(F.desc("count"))) <= share
+    rank = F.sum("grams").over(Window.partitionBy("lang", "level").orderBy(F.desc("count")))
+    spectrum = pin(grams.groupBy("lang", "level", rounded).agg(F.count("*").alias("grams")).withColumn("rank", rank))
+    stored = F.col("rank") <= _last_stored_rank(spectrum, max_grams)
     once, twice = (F.sum(F.when(F.col("count") == times, F.col("grams")).otherwise(0)) + 1 for times in (1, 2))
     rules = spectrum.withColumn("stored", stored).groupBy("lang", "level")
     discount = (once / (once + 2 * twice)).alias("discount")
@@ -168,6 +171,17 @@ def _smoothed(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
     return kept.selectExpr("lang", "apart", "gram", "(count - discount) / total AS discounted")
 
 
+def _last_stored_rank(spectrum: DataFrame, max_grams: int) -> int:
+    """The most n-grams that one language and order may store. Room that small ones leave goes to the large ones."""
+    by_rank = spectrum.groupBy(F.least("rank", F.lit(max_grams + 1)).alias("rank")).agg(F.sum("grams").alias("grams"))
+    by_rank = fetch_at_most(by_rank, max_grams + 1, "ranks").sort_by("rank")
+    ranks, totals = np.append(0, by_rank["rank"]), np.append(0, by_rank["grams"]).cumsum()
+    last = np.searchsorted(totals, max_grams, "right") - 1
+    if totals[-1] > max_grams:
+        log.warning("Storing %s of %s n-grams; raise max_grams for all", f"{totals[last]:,}", f"{totals[-1]:,}")
+    return int(ranks[last])
+
+
 def _tables(grams: pa.Table, order: int) -> Tables:
     """One language's arrays. Shorter n-grams are padded with leading zeros, which leave their hashes as they are."""
     padded = pc.utf8_lpad(grams["gram"].combine_chunks().cast(pa.string()), order, "\0")
