@@ -5,6 +5,9 @@ the columns that they were given, whatever those are. Null texts count as empty,
 repeated ids are documents like any other, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wherewhen.llm.mixing import mix_documents
@@ -14,6 +17,8 @@ from wherewhen.llm.secret_scan import redact_secrets
 from wherewhen.llm.simhash import drop_near_duplicates
 from wherewhen.llm.toxicity import drop_toxic
 from wherewhen.queries.inputs import output_folder
+from wherewhen.runtime import build_session
+from wherewhen.sources.files import list_names
 from wherewhen.sources.tables import read_table
 
 
@@ -51,11 +56,42 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to `documents`, each into a new subfolder of `out_dir` or of the shared folder."""
-    folder, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to `documents`, each into a subfolder of `out_dir` or of a new place in the shared folder.
+
+    With `resume`, work starts after the stages that an earlier run finished, which must have had the same
+    data. Nothing is overwritten: if a stage still to run has files in its folder, the run fails before any work.
+    """
+    folder = output_folder(spark, out_dir)
+    paths = [f"{folder}/{name}" for name, _ in STAGES]
+    contents = [list_names(spark, path) for path in paths]
+    finished = [*("_SUCCESS" in names for names in contents), False].index(False) if resume else 0
+    if occupied := [path for path, names in zip(paths[finished:], contents[finished:]) if names]:
+        raise FileExistsError(f"Will not write over the files in {', '.join(occupied)}")
+
+    docs = spark.read.parquet(paths[finished - 1]) if finished else read_table(spark, sf_dir, "documents")
+    for (_, stage), path in zip(STAGES[finished:], paths[finished:]):
         result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        # Unlike the default mode, appending accepts the empty folder that a failed write leaves behind.
+        result.write.mode("append").parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage wrote."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="the folder of the tables `documents` and `labels`")
+    parser.add_argument("out", help="the folder that gets a subfolder for each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the stages that an earlier run finished")
+    args, spark = parser.parse_args(argv), build_session()
+    try:
+        run(spark, args.data, args.out, args.resume)
+    except FileExistsError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{args.out}/{name}').count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -52,3 +52,33 @@ def test_losing_the_executors_after_every_step_changes_nothing(spark, small_dir,
     calm = corpus_pipeline.run(spark, small_dir)
     monkeypatch.setattr(type(calm), "checkpoint", followed_by_a_loss(spark, type(calm).checkpoint))
     assert_same_table(corpus_pipeline.run(spark, small_dir).toArrow(), calm.toArrow())
+
+
+def test_a_failed_run_is_resumed_after_its_finished_stages(spark, small_dir, tmp_path, monkeypatch, capsys):
+    calls, mended = [], False
+
+    def doubled(spark, docs, data_dir):
+        calls.append("doubled")
+        return docs.union(docs)
+
+    def fragile(spark, docs, data_dir):
+        calls.append("fragile")
+        return docs.coalesce(1).where(f"assert_true({mended} OR doc_id IS NULL) IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("doubled", doubled), ("fragile", fragile)])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    with pytest.raises(FileExistsError, match="doubled"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path))
+    mended, rows = True, 2 * spark.read.parquet(f"{small_dir}/documents.parquet").count()
+    assert corpus_pipeline.run(spark, small_dir, str(tmp_path), resume=True).count() == rows
+    corpus_pipeline.main([small_dir, str(tmp_path), "--resume"])
+    assert calls == ["doubled", "fragile", "fragile"] and f"fragile: {rows} rows" in capsys.readouterr().out
+
+
+def test_a_half_written_stage_is_neither_used_nor_touched(spark, small_dir, tmp_path):
+    leftover = tmp_path / "secret_scan" / "_temporary"
+    leftover.mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="secret_scan"):
+        corpus_pipeline.run(spark, small_dir, str(tmp_path), resume=True)
+    assert sorted(tmp_path.rglob("*")) == [leftover.parent, leftover]
