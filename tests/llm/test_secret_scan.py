@@ -48,6 +48,17 @@ def test_random_keys_of_any_format_are_found(spark):
     assert sum(spans == [("random", key)] for spans, key in zip(found, keys)) >= 294
 
 
+def test_the_words_of_a_path_or_prefix_do_not_hide_a_key(spark):
+    forms = ["https://example.com/services/notifications/incoming/{}/messages", "é billing_service_production_key_{}"]
+    random = Random(2)
+    keys = ["".join(random.choices(string.ascii_letters + string.digits, k=24)) for _ in range(200)]
+    for form in forms:
+        found = secrets_of(spark, map(form.format, keys))
+        assert all(len(spans) == 1 and key in spans[0][1] for spans, key in zip(found, keys))
+    harmless = ["AbstractSingletonProxyFactoryBean", "01ARZ3NDEKTSV4RRFFQ69G5FAV"]
+    assert secrets_of(spark, [form.format(name) for form in forms for name in harmless]) == [[]] * 4
+
+
 def test_digests_identifiers_and_words_are_not_random_strings(spark):
     harmless = [
         hashlib.sha256(b"x").hexdigest().upper(),

@@ -110,14 +110,26 @@ class Scanner:
         return sorted(spans, key=lambda span: span.start)
 
     def _random_strings(self, text: str, encoding: tiktoken.Encoding) -> Iterator[Span]:
+        """A random candidate is reported whole, since keys may hold separators.
+
+        Any other is tested again part by part, since the words of a path or prefix can hide a key.
+        """
+        between_separators = re.compile(f"[A-Za-z0-9+]{{{self.shortest},}}={{0,2}}")
         for run in re.finditer(self._candidate(), text):
             rest = PUBLIC_VALUE.sub(lambda public: " " * len(public[0]), run[0])
-            for match in re.finditer(self._candidate(), rest):
-                if _is_identifier(value := match[0]):
-                    continue
-                stretches = (value[at : at + STRETCH] for at in range(0, len(value), STRETCH))
-                if len(value) < self.characters_per_token * sum(map(len, map(encoding.encode_ordinary, stretches))):
-                    yield Span(RANDOM, run.start() + match.start(), run.start() + match.end())
+            for whole in re.finditer(self._candidate(), rest):
+                if self._is_random(whole[0], encoding):
+                    found = [whole]
+                else:
+                    parts = between_separators.finditer(rest, *whole.span())
+                    found = [part for part in parts if self._is_random(part[0], encoding)]
+                yield from (Span(RANDOM, run.start() + each.start(), run.start() + each.end()) for each in found)
+
+    def _is_random(self, value: str, encoding: tiktoken.Encoding) -> bool:
+        if _is_identifier(value):
+            return False
+        stretches = (value[at : at + STRETCH] for at in range(0, len(value), STRETCH))
+        return len(value) < self.characters_per_token * sum(map(len, map(encoding.encode_ordinary, stretches)))
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
