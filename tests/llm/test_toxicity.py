@@ -1,5 +1,6 @@
 """The insults here are nonsense words, made up for the tests."""
 
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, in_any_order, prose, table
 from wherewhen.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
-from wherewhen.llm.queries import toxicity_grades
+from wherewhen.llm.queries import severity_model, toxicity_grades
 from wherewhen.llm.toxicity import Training, drop_toxic, fit_severity, score_toxicity
 from wherewhen.runtime import local_table
 
@@ -88,6 +89,27 @@ def test_held_out_sample_documents(spark, large_dir):
     assert scored.toxic[scored.truth].mean() > 0.88 and scored.toxic[~scored.truth].mean() < 0.005
 
 
+@pytest.mark.parametrize("dropped", [[], ["lang"]], ids=["with languages", "without"])
+def test_the_insults_of_a_language_with_few_labels_are_learned(spark, dropped):
+    rows = [(seed, prose(seed, 80) + " blarg" * 3 * (seed < 60)) for seed in range(300)]
+    rows += [(seed, prose(seed, 80, "bb") + " snorf" * 3 * (seed < 303), "bb") for seed in range(300, 320)]
+    flags = labels_of(spark, [(seed, int(seed < 60 or 300 <= seed < 303)) for seed in range(320)])
+    model = fit_severity(table(spark, rows).drop(*dropped), flags, "level")
+    unseen = table(spark, [(seed, prose(seed, 80, "bb") + " snorf" * 3 * (seed % 2)) for seed in range(400, 420)])
+    assert sorted(row.doc_id for row in drop_toxic(unseen, model).collect()) == [*range(400, 420, 2)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_few_sample_labels_teach_every_language(spark, large_dir, folder):
+    few_dir = str(Path(large_dir).with_name(folder))
+    docs, labels = (spark.read.parquet(f"{large_dir}/{name}.parquet") for name in ("documents", "labels"))
+    unseen = docs.join(spark.read.parquet(f"{few_dir}/documents.parquet"), "text", "left_anti")
+    unseen = unseen.join(labels.selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
+    scored = score_toxicity(unseen, severity_model(spark, few_dir)).select("lang", "toxic", "truth").toPandas()
+    recall = scored[scored.truth].groupby("lang").toxic.mean()
+    assert len(recall) == 4 and recall.min() > 0.6 and scored.toxic[~scored.truth].mean() < 0.005
+
+
 def test_every_sample_document_is_graded(spark, small_dir):
     rows = toxicity_grades(spark, small_dir).collect()
     assert len(rows) == spark.read.parquet(f"{small_dir}/documents.parquet").count()

@@ -25,6 +25,15 @@ def exceedance(sums: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh((sums[:, None] - np.concatenate([[-np.inf], thresholds, [np.inf]])) / 2)) / 2
 
 
+def pulls(
+    sums: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray, row_weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How hard each row pulls its sum up, and down. The difference is the slope of its log-likelihood."""
+    # A rank has the probability at_least * (1 - above) * (1 - exp(-gap)), whose slopes cannot underflow.
+    tails, rows = exceedance(sums, thresholds), np.arange(len(ranks))
+    return row_weights * (1 - tails[rows, ranks]), row_weights * tails[rows, ranks + 1]
+
+
 def fit_cumulative_link(
     features: SparseRows, columns: int, ranks: np.ndarray, row_weights: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -37,15 +46,13 @@ def fit_cumulative_link(
     start = np.log(shares / (1 - shares))
     parameters = np.concatenate([np.zeros(columns), start[:1], np.log(np.diff(start))])
     weights, first, log_gaps = np.split(parameters, [columns, columns + 1])
-    momentum, power, rows = np.zeros_like(parameters), np.zeros_like(parameters), np.arange(len(ranks))
+    momentum, power = np.zeros_like(parameters), np.zeros_like(parameters)
 
     def thresholds() -> np.ndarray:
         return np.cumsum(np.append(first, np.exp(log_gaps)))
 
     for step in range(1, STEPS + 1):
-        # A rank has the probability at_least * (1 - above) * (1 - exp(-gap)), whose slopes cannot underflow.
-        tails = exceedance(features.times(weights, len(ranks)), thresholds())
-        pull_up, pull_down = row_weights * (1 - tails[rows, ranks]), row_weights * tails[rows, ranks + 1]
+        pull_up, pull_down = pulls(features.times(weights, len(ranks)), thresholds(), ranks, row_weights)
         by_weight = np.bincount(features.column, features.value * (pull_down - pull_up)[features.row], columns)
         by_threshold = np.bincount(ranks, pull_up)[1:] - np.bincount(ranks, pull_down)[:-1]
         by_shift, gaps = np.cumsum(by_threshold[::-1])[::-1], np.exp(log_gaps)

@@ -2,8 +2,9 @@
 
 A text's features are its words and their stems. One weighted sum of them serves all grades, which
 differ only in their threshold: P(grade > k) = sigmoid(sum - threshold k). Spark counts all terms of the
-training sample and keeps the markers, those that go with toxic texts far beyond chance. The weights are
-fitted on the few markers of each text, and scoring is a projection over whole texts.
+training sample. Any of them may get a weight, but the less credible its tie to toxic texts is, the more that
+weight is penalised (Zou, 2006). The fit starts from the markers, the fully credible terms, and takes in others
+until Spark finds none left that would improve it. Scoring is a projection over whole texts.
 """
 
 from collections.abc import Iterator
@@ -17,18 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant
-from wherewhen.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
-from wherewhen.llm.texts import (
-    cut_bytes,
-    flat_bytes,
-    ids_and_texts,
-    map_texts,
-    number_distinct,
-    per_text,
-    slices,
-    split_words,
-)
-from wherewhen.runtime import collect_at_most, column_names, fetch_at_most, pin, unused_name
+from wherewhen.llm.ordinal import SparseRows, exceedance, fit_cumulative_link, pulls
+from wherewhen.llm.texts import cut_bytes, flat_bytes, map_texts, per_text, slices, split_words, whole_text
+from wherewhen.runtime import Counted, collect_at_most, column_names, fetch_at_most, pin, pin_counted, unused_name
 
 STEM_LENGTHS = (4, 5, 6, 7)
 LONGEST_TERM = 40
@@ -37,23 +29,24 @@ MOST_GRADES = 32
 # A feature is (1 + ln count) * sqrt(PRIOR_WORDS / (PRIOR_WORDS + words)), so that one word weighs less in a long text.
 PRIOR_WORDS = 100
 
-# The fit holds at most this many markers of all sampled texts together.
-MOST_ENTRIES = 3_000_000
-
+EXAMPLE_SCHEMA = "draw bigint, grade int, weight double, marked bigint, columns array<bigint>, values array<double>"
 VERDICT_SCHEMA = "severity double, grade int, p_toxic double, toxic boolean"
 
+# What `split_words` gives.
+Words = tuple[np.ndarray, np.ndarray, pa.StringArray]
+
 
 @dataclass(frozen=True)
 class Training:
     """The fit sees about `sample_per_grade` labelled documents of each grade at most, and weighs them back up.
 
-    A marker is at least `min_ratio` times as common in toxic texts, with a G statistic from `min_evidence`.
+    A marker is at least `min_ratio` times as common in toxic texts, with a G statistic from `min_evidence`,
+    in one language or in all together. A term that falls short of either is less credible in proportion.
     With `flag_levels` above 1, labels are read as mere flags: the flagged texts are split evenly into
     that many grades, by how many of their words are markers.
     """
 
     sample_per_grade: int = 10_000
-    max_terms: int = 20_000
     min_ratio: float = 10.0
     min_evidence: float = 15.0
     penalty: float = 0.05
@@ -61,7 +54,7 @@ class Training:
 
 
 class SeverityModel(NamedTuple):
-    """Marker terms with their shared weights, the ascending grades, and a threshold below each grade but the first."""
+    """Terms with their shared weights, the ascending grades, and a threshold below each grade but the first."""
 
     terms: list[str]
     weights: np.ndarray
@@ -73,22 +66,14 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grade: str, training: Train
     """Learn from the documents whose `doc_id` has a `grade` in `labels`: 0 for harmless, and higher for worse.
 
     Null labels are passed over. Equal texts count once, under the highest of their grades. With only
-    one grade among the labels, the model always gives that grade; with none, 0.
+    one grade among the labels, the model always gives that grade; with none, 0. If the documents have
+    a `lang`, it helps to learn the languages with few labels. Scoring does not need it.
     """
     sample = pin(_training_sample(docs, labels, grade, training.sample_per_grade))
-    terms = _markers(sample, training)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in slices(batch["text"]):
-                features, marked_words = _features(texts, pa.array(terms, pa.string()))
-                bounds = pa.array(np.searchsorted(features.row, np.arange(len(texts) + 1)), pa.int32())
-                lists = [pa.ListArray.from_arrays(bounds, values) for values in (features.column, features.value)]
-                known = [batch[name][rows] for name in ("draw", "grade", "weight")]
-                yield pa.record_batch([*known, marked_words, *lists], column_names(schema))
-
-    schema = "draw bigint, grade int, weight double, marked bigint, columns array<bigint>, values array<double>"
-    rows = fetch_at_most(map_texts(sample, describe, schema), 2 * MOST_GRADES * training.sample_per_grade, "examples")
+    candidates = pin_counted(_candidates(sample, training))
+    terms = candidates.rows.where("credibility = 1").toArrow().sort_by("term")
+    examples = _examples(sample, terms)
+    rows = fetch_at_most(examples.drop("columns", "values"), 2 * MOST_GRADES * training.sample_per_grade, "examples")
     rows = rows.sort_by("draw")
     given = rows["grade"].to_numpy()
     if training.flag_levels > 1 and (given > 0).any():
@@ -98,22 +83,37 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grade: str, training: Train
     grades, ranks = np.unique(given, return_inverse=True)
     if len(grades) < 2:
         return SeverityModel([], np.empty(0), grades if len(grades) else np.zeros(1, int), np.empty(0))
-    columns, values = rows["columns"].combine_chunks(), rows["values"].combine_chunks()
-    features = SparseRows(*map(np.asarray, (pc.list_parent_indices(columns), columns.flatten(), values.flatten())))
-    weights, thresholds = fit_cumulative_link(features, len(terms), ranks, rows["weight"].to_numpy(), training.penalty)
+
+    draws, row_weights = rows["draw"].to_numpy(), rows["weight"].to_numpy()
+    # Derived grades must not choose terms: common words would join, only because long texts have more markers.
+    labelled = np.minimum(ranks, 1) if training.flag_levels > 1 else ranks
+    while True:
+        features = _sparse_rows(examples.toArrow().sort_by("draw"))
+        weights, thresholds = fit_cumulative_link(features, len(terms), labelled, row_weights, training.penalty)
+        up, down = pulls(features.times(weights, len(ranks)), thresholds, labelled, row_weights)
+        # A weight of 0 is best unless the gain exceeds the penalty. Terms that come close join too, to save passes.
+        close = _gains(sample, candidates, draws, up - down).where(F.col("gain") > training.penalty / 2).toArrow()
+        joining = close.filter(pc.invert(pc.is_in(close["term"], terms["term"].combine_chunks())))
+        if not (joining["gain"].to_numpy() > training.penalty).any():
+            break
+        terms = pa.concat_tables([terms, joining.drop_columns("gain").cast(terms.schema)]).sort_by("term")
+        examples = _examples(sample, terms)
+    if training.flag_levels > 1:
+        weights, thresholds = fit_cumulative_link(features, len(terms), ranks, row_weights, training.penalty)
     used = np.flatnonzero(weights)
-    return SeverityModel([terms[term] for term in used], weights[used], grades, thresholds)
+    weights = weights * terms["credibility"].to_numpy()
+    return SeverityModel(terms["term"].take(used).to_pylist(), weights[used], grades, thresholds)
 
 
 def toxicity_verdict(text: Column, model: SeverityModel, cutoff: float = 0.5) -> Column:
     """A struct of the expected `severity`, the median `grade`, `p_toxic` for a grade above 0, and the flag `toxic`.
 
-    A text without markers, be it null or empty, gets what the thresholds alone give. A text is toxic
-    if `p_toxic` is above the `cutoff`, and not if it is equal.
+    A text without any term of the model, be it null or empty, gets what the thresholds alone give.
+    A text is toxic if `p_toxic` is above the `cutoff`, and not if it is equal.
     """
 
     def judge(texts: pa.StringArray) -> pa.Array:
-        features, _ = _features(texts, pa.array(model.terms, pa.string()))
+        features, _ = _features(split_words(_plain(texts)), len(texts), pa.array(model.terms, pa.string()))
         above = exceedance(features.times(model.weights, len(texts)), model.thresholds)
         p_toxic = above[:, np.searchsorted(model.grades, 0, "right")].copy()
         severity = (-np.diff(above, axis=1) * model.grades).sum(axis=1)
@@ -139,7 +139,7 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> Da
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, grade: str, per_grade: int) -> DataFrame:
-    """(draw, text, grade, weight). Labels are thinned by a hash of their id, so a bounded list goes to the texts."""
+    """(draw, text, lang, grade, weight). Labels are thinned by a hash of their id, so a bounded list is broadcast."""
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna()
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     graded = pin(graded.join(docs.select("doc_id"), "doc_id", "left_semi"))
@@ -147,56 +147,109 @@ def _training_sample(docs: DataFrame, labels: DataFrame, grade: str, per_grade:
     weights = constant({level: max(1.0, size / per_grade) for level, size in sizes}, "map<string,double>")
     chosen = graded.withColumn("weight", weights[F.col("grade").cast("string")])
     chosen = chosen.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 1) * F.col("weight") <= float(1 << 63))
-    texts = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
-    worst = texts.groupBy("text").agg(F.max("grade").alias("grade"), F.min("weight").alias("weight"))
+    lang = whole_text(F.col("lang")) if "lang" in docs.columns else F.lit("")
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(F.col("text")).alias("text"), lang.alias("lang"))
+    equal = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
+    worst = equal.agg(F.max("lang").alias("lang"), F.max("grade").alias("grade"), F.min("weight").alias("weight"))
     return worst.withColumn("draw", F.xxhash64("text"))
 
 
-def _markers(sample: DataFrame, training: Training) -> list[str]:
-    """The terms that best tell toxic texts from others, by Dunning's log-likelihood ratio."""
+def _candidates(sample: DataFrame, training: Training) -> DataFrame:
+    """(term, credibility) for all terms of toxic texts. Others would get no weight, since none is negative.
+
+    Evidence is Dunning's log-likelihood ratio. It is also taken within each language, where the texts
+    of larger languages cannot thin it out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in slices(batch["text"]):
-                owner, word, words = split_words(_plain(texts))
-                terms = pa.concat_arrays(_terms_of(words)).dictionary_encode()
-                term_of = terms.indices.to_numpy().astype(np.int64).reshape(len(STEM_LENGTHS) + 1, -1)
-                word, owner = np.divmod(number_distinct(word.astype(np.int64) * len(texts) + owner)[0], len(texts))
-                term, owner = np.divmod(number_distinct((term_of[:, word] * len(texts) + owner).ravel())[0], len(texts))
-                is_toxic = batch["grade"][rows].to_numpy()[owner] > 0
-                tallies = [np.bincount(term[side], minlength=len(terms.dictionary)) for side in (is_toxic, ~is_toxic)]
-                yield pa.record_batch([terms.dictionary, *tallies], ["term", "toxic", "clean"])
-
-    all_toxic, all_clean = sample.selectExpr("count_if(grade > 0)", "count_if(grade <= 0)").first()
-    if not all_toxic or not all_clean:
-        return []
-    counts = map_texts(sample, count, "term string, toxic bigint, clean bigint").groupBy("term")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    apart = _log_likelihood(toxic, all_toxic) + _log_likelihood(clean, all_clean)
+            for lang in batch["lang"].unique():
+                own = batch.filter(pc.equal(batch["lang"], lang))
+                for rows, texts in slices(own["text"]):
+                    terms, features = _all_features(texts)
+                    is_toxic = own["grade"][rows].to_numpy()[features.row] > 0
+                    tallies = [np.bincount(features.column[on], minlength=len(terms)) for on in (is_toxic, ~is_toxic)]
+                    yield pa.record_batch([terms, pa.repeat(lang, len(terms)), *tallies], column_names(schema))
+
+    schema = "term string, lang string, toxic bigint, clean bigint"
+    # All languages together have a null `lang`.
+    counts = map_texts(sample, count, schema).groupingSets([["term", "lang"], ["term"]], "term", "lang")
+    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 0")
+    totals = sample.rollup("lang").agg(F.expr("count_if(grade > 0)"), F.expr("count_if(grade <= 0)"))
+    totals = pin_counted(totals.toDF("among", "all_toxic", "all_clean").where("all_clean > 0"))
+    toxic, clean, all_toxic, all_clean = map(F.col, ("toxic", "clean", "all_toxic", "all_clean"))
+    # Yates's correction moves the counts half a text towards chance, since very small counts overstate the evidence.
+    excess = toxic - (toxic + clean) * all_toxic / (all_toxic + all_clean)
+    moved = F.greatest(F.lit(-0.5), F.least(F.lit(0.5), excess))
+    apart = _log_likelihood(toxic - moved, all_toxic) + _log_likelihood(clean + moved, all_clean)
     evidence = 2 * (apart - _log_likelihood(toxic + clean, all_toxic + all_clean))
-    is_commoner = toxic / all_toxic >= training.min_ratio * clean / all_clean
-    telling = counts.where(is_commoner & (evidence >= training.min_evidence))
-    best = telling.orderBy(evidence.desc(), "term").limit(training.max_terms).collect()
-    entries = np.cumsum([row.toxic + row.clean for row in best])
-    return [row.term for row in best[: np.searchsorted(entries, MOST_ENTRIES, "right")]]
+    commoner = _share_reached(toxic / all_toxic, training.min_ratio * clean / all_clean)
+    credibility = F.max(commoner * _share_reached(evidence, F.lit(training.min_evidence))).alias("credibility")
+    return counts.join(totals.lookup(), F.expr("lang <=> among")).groupBy("term").agg(credibility)
 
 
-def _log_likelihood(hits: Column, trials: int) -> Column:
+def _log_likelihood(hits: Column, trials: Column) -> Column:
     return sum(F.coalesce(part * F.ln(part / trials), F.lit(0.0)) for part in (hits, trials - hits))
 
 
-def _features(texts: pa.StringArray, markers: pa.StringArray) -> tuple[SparseRows, np.ndarray]:
-    """The markers of each text with their values, and how many words of each text are or begin with a marker."""
-    owner, word, words = split_words(_plain(texts))
-    marker_of = pc.index_in(pa.concat_arrays(_terms_of(words)), markers).fill_null(-1).to_numpy()
-    marker_of = marker_of.reshape(len(STEM_LENGTHS) + 1, -1)
-    marked = (marker_of >= 0).any(axis=0)[word]
-    found = marker_of[:, word[marked]]
-    pairs, counts = np.unique((owner[marked] * len(markers) + found)[found >= 0], return_counts=True)
-    row, column = np.divmod(pairs, max(1, len(markers)))
-    scale = np.sqrt(PRIOR_WORDS / (PRIOR_WORDS + np.bincount(owner, minlength=len(texts))))
-    return SparseRows(row, column, (1 + np.log(counts)) * scale[row]), np.bincount(owner[marked], minlength=len(texts))
+def _share_reached(value: Column, target: Column) -> Column:
+    return F.least(F.lit(1.0), F.try_divide(value, target))
+
+
+def _examples(sample: DataFrame, terms: pa.Table) -> DataFrame:
+    """The pinned features of each text. They are scaled by credibility, so that one penalty serves all terms."""
+    names, credibility = terms["term"].combine_chunks().cast(pa.string()), terms["credibility"].to_numpy()
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in slices(batch["text"]):
+                (row, column, value), marked_words = _features(split_words(_plain(texts)), len(texts), names)
+                bounds = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(bounds, values) for values in (column, value * credibility[column])]
+                known = [batch[name][rows] for name in ("draw", "grade", "weight")]
+                yield pa.record_batch([*known, marked_words, *lists], column_names(EXAMPLE_SCHEMA))
+
+    return pin(map_texts(sample, describe, EXAMPLE_SCHEMA))
+
+
+def _sparse_rows(examples: pa.Table) -> SparseRows:
+    columns, values = examples["columns"].combine_chunks(), examples["values"].combine_chunks()
+    return SparseRows(*map(np.asarray, (pc.list_parent_indices(columns), columns.flatten(), values.flatten())))
+
+
+def _gains(sample: DataFrame, candidates: Counted, draws: np.ndarray, pull: np.ndarray) -> DataFrame:
+    """(term, credibility, gain): the slope of the log-likelihood by each weight, from the `pull` of each draw."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in slices(batch["text"]):
+                terms, (row, column, value) = _all_features(texts)
+                own = pull[np.searchsorted(draws, batch["draw"][rows].to_numpy())]
+                gains = pa.array(np.bincount(column, value * own[row], len(terms)), pa.float64())
+                yield pa.record_batch([terms, gains], ["term", "gain"])
+
+    parts = map_texts(sample, add_up, "term string, gain double").join(candidates.lookup(), "term")
+    return parts.groupBy("term", "credibility").agg(F.expr("credibility * sum(gain) AS gain"))
+
+
+def _all_features(texts: pa.StringArray) -> tuple[pa.StringArray, SparseRows]:
+    """All terms that the texts hold, and the features of those."""
+    _, _, words = split = split_words(_plain(texts))
+    terms = pa.concat_arrays(_terms_of(words)).unique()
+    return terms, _features(split, len(texts), terms)[0]
+
+
+def _features(split: Words, texts: int, terms: pa.StringArray) -> tuple[SparseRows, np.ndarray]:
+    """The `terms` in each text with their values, and how many words of each text are or begin with one of them."""
+    owner, word, words = split
+    term_of = pc.index_in(pa.concat_arrays(_terms_of(words)), terms).fill_null(-1).to_numpy()
+    term_of = term_of.reshape(len(STEM_LENGTHS) + 1, -1)
+    marked = (term_of >= 0).any(axis=0)[word]
+    found = term_of[:, word[marked]]
+    pairs, counts = np.unique((owner[marked] * len(terms) + found)[found >= 0], return_counts=True)
+    row, column = np.divmod(pairs, max(1, len(terms)))
+    scale = np.sqrt(PRIOR_WORDS / (PRIOR_WORDS + np.bincount(owner, minlength=texts)))
+    return SparseRows(row, column, (1 + np.log(counts)) * scale[row]), np.bincount(owner[marked], minlength=texts)
 
 
 def _terms_of(words: pa.StringArray) -> list[pa.StringArray]:
