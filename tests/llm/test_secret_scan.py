@@ -48,6 +48,14 @@ def test_random_keys_of_any_format_are_found(spark):
     assert sum(spans == [("random", key)] for spans, key in zip(found, keys)) >= 294
 
 
+def test_keys_in_letters_of_one_case_are_found(spark):
+    random = Random(3)
+    for alphabet in (string.ascii_uppercase + "234567", string.ascii_lowercase + string.digits):
+        keys = ["".join(random.choices(alphabet, k=length)) for length in (20, 32, 40) * 100]
+        found = secrets_of(spark, [f"Use « {key} » to sign in." for key in keys])
+        assert sum(spans == [("random", key)] for spans, key in zip(found, keys)) >= 297
+
+
 def test_the_words_of_a_path_or_prefix_do_not_hide_a_key(spark):
     forms = ["https://example.com/services/notifications/incoming/{}/messages", "é billing_service_production_key_{}"]
     random = Random(2)

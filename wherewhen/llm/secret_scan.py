@@ -51,6 +51,9 @@ PUBLIC_VALUE = re.compile(
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 NAME_PART_LENGTH = 4
 
+# A vocabulary cuts words at most once in this many letters, and random letters about twice as often.
+LETTERS_PER_CUT = 4
+
 # How the byte-level vocabularies split a text before they merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -126,10 +129,8 @@ class Scanner:
                 yield from (Span(RANDOM, run.start() + each.start(), run.start() + each.end()) for each in found)
 
     def _is_random(self, value: str, encoding: tiktoken.Encoding) -> bool:
-        if _is_identifier(value):
-            return False
-        stretches = (value[at : at + STRETCH] for at in range(0, len(value), STRETCH))
-        return len(value) < self.characters_per_token * sum(map(len, map(encoding.encode_ordinary, stretches)))
+        is_costly = len(value) < self.characters_per_token * _count_tokens(value, encoding)
+        return is_costly and not _is_identifier(value, encoding)
 
 
 def find_secrets(docs: DataFrame, scanner: Scanner) -> DataFrame:
@@ -170,6 +171,15 @@ def redact_secrets(docs: DataFrame, scanner: Scanner, mask: str = "[SECRET]") ->
     return docs.withColumns({name: F.coalesce(new, name) for name, new in changes.items() if name in docs.columns})
 
 
-def _is_identifier(value: str) -> bool:
+def _is_identifier(value: str, encoding: tiktoken.Encoding) -> bool:
+    """A key in letters of one case has parts as long as a name's, so the parts must also tokenize like words."""
     parts = NAME_PART.findall(value)
-    return sum(map(len, parts)) >= NAME_PART_LENGTH * len(parts) or parts == re.findall("[A-Za-z0-9]+", value)
+    if sum(map(len, parts)) < NAME_PART_LENGTH * len(parts) and parts != re.findall("[A-Za-z0-9]+", value):
+        return False
+    words = [part.lower() for part in parts if part.isalpha()]
+    cuts = sum(min(_count_tokens(word, encoding), _count_tokens(f" {word}", encoding)) - 1 for word in words)
+    return sum(map(len, words)) >= LETTERS_PER_CUT * cuts
+
+
+def _count_tokens(value: str, encoding: tiktoken.Encoding) -> int:
+    return sum(len(encoding.encode_ordinary(value[at : at + STRETCH])) for at in range(0, len(value), STRETCH))
