@@ -57,6 +57,12 @@ def test_insults_at_the_end_of_a_long_text_count(spark, model):
     assert [row.doc_id for row in drop_toxic(docs, model).collect()] == [1]
 
 
+def test_a_short_toxic_passage_counts_anywhere_in_a_long_text(spark, model):
+    words, passage = prose("long", 20_000).split(), "vexquat zzyzwick vexquat"
+    rows = [(at, " ".join([*words[:at], passage, *words[at:]])) for at in (0, 299, 449, 10_000, 20_000)]
+    assert [row.doc_id for row in drop_toxic(table(spark, [*rows, (-1, " ".join(words))]), model).collect()] == [-1]
+
+
 def test_flags_are_graded_by_their_number_of_markers(spark):
     rows = [(seed, prose(seed, 80) + " blarg" * (0, 0, 2, 12)[seed % 4]) for seed in range(200)]
     flags = labels_of(spark, [(seed, int(seed % 4 > 1)) for seed in range(200)])

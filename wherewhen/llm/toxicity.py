@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant
 from wherewhen.llm.ordinal import SparseRows, exceedance, fit_cumulative_link, pulls
-from wherewhen.llm.texts import cut_bytes, flat_bytes, map_texts, per_text, slices, split_words, whole_text
+from wherewhen.llm.texts import (
+    cut_bytes,
+    flat_bytes,
+    map_texts,
+    per_text,
+    places_within,
+    slices,
+    split_words,
+    whole_text,
+)
 from wherewhen.runtime import Counted, collect_at_most, column_names, fetch_at_most, pin, pin_counted, unused_name
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -29,6 +38,9 @@ MOST_GRADES = 32
 # A feature is (1 + ln count) * sqrt(PRIOR_WORDS / (PRIOR_WORDS + words)), so that one word weighs less in a long text.
 PRIOR_WORDS = 100
 
+# A text is also scored in windows of this many words, which overlap by half, so that its length cannot hide a passage.
+WINDOW_WORDS = 300
+
 EXAMPLE_SCHEMA = "draw bigint, grade int, weight double, marked bigint, columns array<bigint>, values array<double>"
 VERDICT_SCHEMA = "severity double, grade int, p_toxic double, toxic boolean"
 
@@ -109,12 +121,12 @@ def toxicity_verdict(text: Column, model: SeverityModel, cutoff: float = 0.5) ->
     """A struct of the expected `severity`, the median `grade`, `p_toxic` for a grade above 0, and the flag `toxic`.
 
     A text without any term of the model, be it null or empty, gets what the thresholds alone give.
-    A text is toxic if `p_toxic` is above the `cutoff`, and not if it is equal.
+    A text is as bad as the whole of it or its worst window, whichever is worse. It is toxic if `p_toxic`
+    is above the `cutoff`, and not if it is equal.
     """
 
     def judge(texts: pa.StringArray) -> pa.Array:
-        features, _ = _features(split_words(_plain(texts)), len(texts), pa.array(model.terms, pa.string()))
-        above = exceedance(features.times(model.weights, len(texts)), model.thresholds)
+        above = exceedance(_worst_sums(texts, model), model.thresholds)
         p_toxic = above[:, np.searchsorted(model.grades, 0, "right")].copy()
         severity = (-np.diff(above, axis=1) * model.grades).sum(axis=1)
         median = model.grades[(above[:, 1:] > 0.5).sum(axis=1)].astype(np.int32)
@@ -232,6 +244,23 @@ def _gains(sample: DataFrame, candidates: Counted, draws: np.ndarray, pull: np.n
     return parts.groupBy("term", "credibility").agg(F.expr("credibility * sum(gain) AS gain"))
 
 
+def _worst_sums(texts: pa.StringArray, model: SeverityModel) -> np.ndarray:
+    """The greatest weighted sum of each text, over the whole of it and all its windows."""
+    terms = pa.array(model.terms, pa.string())
+    owner, word, words = split_words(_plain(texts))
+    lengths = np.bincount(owner, minlength=len(texts))
+    marked, found = _found_terms(word, words, terms)
+    owner, place = owner[marked], places_within(lengths)[marked]
+    worst = _valued(owner, found, lengths, len(terms)).times(model.weights, len(texts))
+    for shift in (0, WINDOW_WORDS // 2):
+        windows = (lengths + shift) // WINDOW_WORDS + 1
+        # A window that the end of a text cuts short counts as full, or its few words would weigh too much.
+        first, sizes = np.cumsum(windows) - windows, np.repeat(np.minimum(lengths, WINDOW_WORDS), windows)
+        features = _valued(first[owner] + (place + shift) // WINDOW_WORDS, found, sizes, len(terms))
+        worst = np.maximum(worst, np.maximum.reduceat(features.times(model.weights, len(sizes)), first))
+    return worst
+
+
 def _all_features(texts: pa.StringArray) -> tuple[pa.StringArray, SparseRows]:
     """All terms that the texts hold, and the features of those."""
     _, _, words = split = split_words(_plain(texts))
@@ -242,14 +271,24 @@ def _all_features(texts: pa.StringArray) -> tuple[pa.StringArray, SparseRows]:
 def _features(split: Words, texts: int, terms: pa.StringArray) -> tuple[SparseRows, np.ndarray]:
     """The `terms` in each text with their values, and how many words of each text are or begin with one of them."""
     owner, word, words = split
+    marked, found = _found_terms(word, words, terms)
+    features = _valued(owner[marked], found, np.bincount(owner, minlength=texts), len(terms))
+    return features, np.bincount(owner[marked], minlength=texts)
+
+
+def _found_terms(word: np.ndarray, words: pa.StringArray, terms: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Which occurrences of `words` have any of the `terms`, and for those the term of each stem length, or -1."""
     term_of = pc.index_in(pa.concat_arrays(_terms_of(words)), terms).fill_null(-1).to_numpy()
     term_of = term_of.reshape(len(STEM_LENGTHS) + 1, -1)
     marked = (term_of >= 0).any(axis=0)[word]
-    found = term_of[:, word[marked]]
-    pairs, counts = np.unique((owner[marked] * len(terms) + found)[found >= 0], return_counts=True)
-    row, column = np.divmod(pairs, max(1, len(terms)))
-    scale = np.sqrt(PRIOR_WORDS / (PRIOR_WORDS + np.bincount(owner, minlength=texts)))
-    return SparseRows(row, column, (1 + np.log(counts)) * scale[row]), np.bincount(owner[marked], minlength=texts)
+    return marked, term_of[:, word[marked]]
+
+
+def _valued(owner: np.ndarray, found: np.ndarray, lengths: np.ndarray, terms: int) -> SparseRows:
+    """The features of passages of `lengths` words, from the passage that owns each word and the terms found in it."""
+    pairs, counts = np.unique((owner * terms + found)[found >= 0], return_counts=True)
+    row, column = np.divmod(pairs, max(1, terms))
+    return SparseRows(row, column, (1 + np.log(counts)) * np.sqrt(PRIOR_WORDS / (PRIOR_WORDS + lengths))[row])
 
 
 def _terms_of(words: pa.StringArray) -> list[pa.StringArray]:
