@@ -89,6 +89,14 @@ def test_a_bounded_model_still_identifies(spark, training):
     assert all(row.lang_pred == row.lang for row in identify_languages(docs, small).collect())
 
 
+def test_a_large_alphabet_keeps_over_a_million_grams(spark):
+    letters = np.random.default_rng(1).integers(0x4E00, 0x9F00, (100, 4_500))
+    docs = table(spark, [(number, "".join(map(chr, row)), "zz") for number, row in enumerate(letters)])
+    fitted = [f"   {row.text} " for row in docs.where("pmod(xxhash64(text), 10) != 0").collect()]
+    grams = {text[end - size : end] for text in fitted for end in range(4, len(text) + 1) for size in (1, 2, 3, 4)}
+    assert len(fit_language_models(docs).tables[0][0]) == len(grams) > 1_000_000
+
+
 def test_odd_rows_teach_and_are_identified(odd_docs):
     models = fit_language_models(odd_docs)
     rows = identify_languages(odd_docs, models).collect()

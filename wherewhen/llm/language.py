@@ -59,11 +59,11 @@ class LanguageModels:
 
 
 def fit_language_models(
-    docs: DataFrame, order: int = 4, max_grams: int = 1_000_000, reject_rate: float = 0.01
+    docs: DataFrame, order: int = 4, max_grams: int | None = None, reject_rate: float = 0.01
 ) -> LanguageModels:
     """Learn from the `text` and `lang` of all rows. Rows without a language or a letter teach nothing.
 
-    All n-grams are counted, and stored unless there are over `max_grams`, which bounds the broadcast.
+    All n-grams are counted and stored, in at most 32 bytes each, unless a smaller model of `max_grams` is asked for.
     Then a warning is logged, the languages and orders with most n-grams lose their rarest, and the
     weight of those goes to the shorter n-grams. At most `reject_rate` of new texts in a language are
     expected to be rejected; a language with too few calibration texts to promise that rejects none.
@@ -71,11 +71,14 @@ def fit_language_models(
     calibrates = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
     labelled = docs.select(F.col("lang").cast("string"), whole_text(F.col("text")).alias("text"))
     labelled = labelled.where("lang IS NOT NULL").withColumn("calibrates", calibrates)
-    grams = fetch_at_most(_smoothed(_count_grams(labelled, order), order, max_grams), max_grams, "n-grams")
-    languages = sorted(grams["lang"].unique().to_pylist())
-    tables = [_tables(grams.filter(pc.field("lang") == language), order) for language in languages]
+    grams = pin(_smoothed(_count_grams(labelled, order), order, max_grams))
+    is_apart = dict(grams.select("lang", "apart").distinct().collect())
+    languages = sorted(is_apart)
+    # Only one language at a time is held as strings.
+    own_grams = (grams.where(F.col("lang") == language).select("gram", "discounted") for language in languages)
+    tables = [_tables(own.toArrow(), order) for own in own_grams]
     models = LanguageModels(order, languages, tables, np.full(len(languages), ENTROPY_BINS))
-    fitted_apart = grams.filter(pc.field("apart"))["lang"].unique().to_pylist()
+    fitted_apart = [language for language in languages if is_apart[language]]
     held_back = labelled.where(F.col("calibrates") & F.col("lang").isin(fitted_apart))
     return _calibrated(models, held_back, reject_rate) if fitted_apart else models
 
@@ -148,7 +151,7 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     return counts.join(languages.lookup(), "lang").where("calibrates != apart").select("lang", "apart", "gram", "count")
 
 
-def _smoothed(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
+def _smoothed(counts: DataFrame, order: int, max_grams: int | None) -> DataFrame:
     """The `discounted` probability of each stored n-gram. A shorter one counts the characters that precede it."""
     levels = [counts]
     for _ in range(order - 1):
@@ -159,7 +162,7 @@ def _smoothed(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
     rounded = F.expr("count & shiftleft(-1L, greatest(length(bin(count)) - 3, 0)) AS count")
     rank = F.sum("grams").over(Window.partitionBy("lang", "level").orderBy(F.desc("count")))
     spectrum = pin(grams.groupBy("lang", "level", rounded).agg(F.count("*").alias("grams")).withColumn("rank", rank))
-    stored = F.col("rank") <= _last_stored_rank(spectrum, max_grams)
+    stored = F.lit(True) if max_grams is None else F.col("rank") <= _last_stored_rank(spectrum, max_grams)
     once, twice = (F.sum(F.when(F.col("count") == times, F.col("grams")).otherwise(0)) + 1 for times in (1, 2))
     rules = spectrum.withColumn("stored", stored).groupBy("lang", "level")
     discount = (once / (once + 2 * twice)).alias("discount")
