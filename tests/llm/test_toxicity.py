@@ -70,6 +70,18 @@ def test_flags_are_graded_by_their_number_of_markers(spark):
     assert [row.grade for row in sorted(score_toxicity(table(spark, rows[:4]), model).collect())] == [0, 0, 1, 2]
 
 
+def test_features_too_many_to_fetch_give_the_same_model(spark, monkeypatch):
+    # Both fits take the same steps, so a few are enough to compare them.
+    monkeypatch.setattr("wherewhen.llm.ordinal.STEPS", 6)
+    corpus = graded_corpus(spark, range(160))
+    fetched = fit_severity(*corpus, "level")
+    monkeypatch.setattr("wherewhen.llm.toxicity.MOST_ENTRIES", 50)
+    spread = fit_severity(*corpus, "level")
+    assert spread.terms == fetched.terms and {"blarg.", "vexquat."} <= set(spread.terms)
+    assert spread.weights == pytest.approx(fetched.weights, abs=1e-4)
+    assert spread.thresholds == pytest.approx(fetched.thresholds, abs=1e-4)
+
+
 def test_odd_rows_are_harmless_and_pass_unchanged(odd_docs, no_docs, model):
     rows = score_toxicity(odd_docs, model).collect()
     assert len(rows) == len(ODD_ROWS) and all(row.severity < 0.05 and row.verdict == "verdict" for row in rows)

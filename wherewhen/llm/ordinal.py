@@ -1,8 +1,12 @@
 """The cumulative-link (proportional odds) model on a bounded sample of sparse rows."""
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 STEPS = 600
 STEP_SIZE = 0.5
@@ -15,10 +19,49 @@ class SparseRows(NamedTuple):
     column: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table) -> "SparseRows":
+        """The matrix of a table that lists each row's `columns` and `values`."""
+        columns, values = rows["columns"].combine_chunks(), rows["values"].combine_chunks()
+        return cls(*map(np.asarray, (pc.list_parent_indices(columns), columns.flatten(), values.flatten())))
+
     def times(self, weights: np.ndarray, rows: int) -> np.ndarray:
         """Each row's weighted sum."""
         return np.bincount(self.row, self.value * weights[self.column], rows)
 
+    def sums_and_slopes(
+        self, weights: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray, row_weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's weighted sum, and the slope of the loss by each weight."""
+        sums = self.times(weights, len(ranks))
+        up, down = pulls(sums, thresholds, ranks, row_weights)
+        return sums, np.bincount(self.column, self.value * (down - up)[self.row], len(weights))
+
+
+class SpreadRows(NamedTuple):
+    """`SparseRows` that stay in a table. A row's number is the place of its `draw` among the sorted `draws`."""
+
+    rows: DataFrame
+    draws: np.ndarray
+
+    def sums_and_slopes(
+        self, weights: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray, row_weights: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """As for `SparseRows`, in one pass over the table."""
+        draws = self.draws
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(len(draws) + len(weights))
+            for batch in batches:
+                at, own = np.searchsorted(draws, batch["draw"].to_numpy()), SparseRows.of(pa.table(batch))
+                totals[at], slopes = own.sums_and_slopes(weights, thresholds, ranks[at], row_weights[at])
+                totals[len(draws) :] += slopes
+            yield pa.record_batch({"slot": np.flatnonzero(totals), "value": totals[totals != 0]})
+
+        summed = self.rows.mapInArrow(measure, "slot bigint, value double").groupBy("slot").sum("value").toArrow()
+        totals = np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), len(draws) + len(weights))
+        return totals[: len(draws)], totals[len(draws) :]
+
 
 def exceedance(sums: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """For each sum, the probability of at least each rank from 0 on, and a last 0."""
@@ -35,7 +78,7 @@ def pulls(
 
 
 def fit_cumulative_link(
-    features: SparseRows, columns: int, ranks: np.ndarray, row_weights: np.ndarray, penalty: float
+    features: SparseRows | SpreadRows, columns: int, ranks: np.ndarray, row_weights: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative weights and ascending thresholds of greatest likelihood, less `penalty * (w + w² / 2)` per weight.
 
@@ -52,8 +95,8 @@ def fit_cumulative_link(
         return np.cumsum(np.append(first, np.exp(log_gaps)))
 
     for step in range(1, STEPS + 1):
-        pull_up, pull_down = pulls(features.times(weights, len(ranks)), thresholds(), ranks, row_weights)
-        by_weight = np.bincount(features.column, features.value * (pull_down - pull_up)[features.row], columns)
+        sums, by_weight = features.sums_and_slopes(weights, thresholds(), ranks, row_weights)
+        pull_up, pull_down = pulls(sums, thresholds(), ranks, row_weights)
         by_threshold = np.bincount(ranks, pull_up)[1:] - np.bincount(ranks, pull_down)[:-1]
         by_shift, gaps = np.cumsum(by_threshold[::-1])[::-1], np.exp(log_gaps)
         by_gap = by_shift[1:] + np.bincount(ranks, row_weights)[1:-1] * np.exp(-gaps) / np.expm1(-gaps)

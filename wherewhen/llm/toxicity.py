@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant
-from wherewhen.llm.ordinal import SparseRows, exceedance, fit_cumulative_link, pulls
+from wherewhen.llm.ordinal import SparseRows, SpreadRows, exceedance, fit_cumulative_link, pulls
 from wherewhen.llm.texts import (
     cut_bytes,
     flat_bytes,
@@ -41,6 +41,9 @@ PRIOR_WORDS = 100
 # A text is also scored in windows of this many words, which overlap by half, so that its length cannot hide a passage.
 WINDOW_WORDS = 300
 
+# The most features of all sampled texts together that are fetched. With more, Spark sums each step of the same fit.
+MOST_ENTRIES = 3_000_000
+
 EXAMPLE_SCHEMA = "draw bigint, grade int, weight double, marked bigint, columns array<bigint>, values array<double>"
 VERDICT_SCHEMA = "severity double, grade int, p_toxic double, toxic boolean"
 
@@ -100,9 +103,10 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grade: str, training: Train
     # Derived grades must not choose terms: common words would join, only because long texts have more markers.
     labelled = np.minimum(ranks, 1) if training.flag_levels > 1 else ranks
     while True:
-        features = _sparse_rows(examples.toArrow().sort_by("draw"))
+        features = _matrix(examples, draws)
         weights, thresholds = fit_cumulative_link(features, len(terms), labelled, row_weights, training.penalty)
-        up, down = pulls(features.times(weights, len(ranks)), thresholds, labelled, row_weights)
+        sums, _ = features.sums_and_slopes(weights, thresholds, labelled, row_weights)
+        up, down = pulls(sums, thresholds, labelled, row_weights)
         # A weight of 0 is best unless the gain exceeds the penalty. Terms that come close join too, to save passes.
         close = _gains(sample, candidates, draws, up - down).where(F.col("gain") > training.penalty / 2).toArrow()
         joining = close.filter(pc.invert(pc.is_in(close["term"], terms["term"].combine_chunks())))
@@ -224,9 +228,10 @@ def _examples(sample: DataFrame, terms: pa.Table) -> DataFrame:
     return pin(map_texts(sample, describe, EXAMPLE_SCHEMA))
 
 
-def _sparse_rows(examples: pa.Table) -> SparseRows:
-    columns, values = examples["columns"].combine_chunks(), examples["values"].combine_chunks()
-    return SparseRows(*map(np.asarray, (pc.list_parent_indices(columns), columns.flatten(), values.flatten())))
+def _matrix(examples: DataFrame, draws: np.ndarray) -> SparseRows | SpreadRows:
+    if examples.selectExpr("sum(size(columns))").first()[0] > MOST_ENTRIES:
+        return SpreadRows(examples, draws)
+    return SparseRows.of(examples.toArrow().sort_by("draw"))
 
 
 def _gains(sample: DataFrame, candidates: Counted, draws: np.ndarray, pull: np.ndarray) -> DataFrame:
