@@ -51,6 +51,24 @@ def scrambled(bits: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> 31)
 
 
+def summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], zero: np.ndarray) -> np.ndarray:
+    """The sum of `measure` over all batches of `rows`, in the shape and type of `zero`.
+
+    Each task gives its own sum as (slot, value) rows, and Spark's aggregation adds those up.
+    """
+    shape, kind = zero.shape, zero.dtype
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = sum(map(measure, batches), np.zeros(shape, kind)).ravel()
+        yield pa.record_batch({"slot": np.flatnonzero(own), "value": own[own != 0]})
+
+    parts = rows.mapInArrow(add_up, f"slot bigint, value {'bigint' if kind.kind == 'i' else 'double'}")
+    slots, values = parts.groupBy("slot").sum("value").toArrow().columns
+    total = np.zeros(shape, kind)
+    total.put(slots.to_numpy(), values.to_numpy())
+    return total
+
+
 class Blocks:
     """The numeric columns of a DataFrame as matrices, cached for the length of a `with` block.
 
