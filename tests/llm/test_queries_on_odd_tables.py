@@ -18,6 +18,7 @@ QUERIES = [
     queries.sharded_documents,
     queries.packed_pieces,
     queries.source_mix,
+    queries.license_labels,
 ]
 TEXT_COLUMNS = ["text", "lang", "source", "a.b `c`", *CLASHING]
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(TEXT_COLUMNS, pa.string())})

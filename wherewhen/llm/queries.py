@@ -1,9 +1,14 @@
-"""Ready-made queries over the tables `documents` and `labels` of a data folder, with their production settings."""
+"""Ready-made queries over the `documents`, `labels` and `embeddings` of a data folder, with production settings."""
+
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wherewhen.functions.basics import constant
 from wherewhen.llm.language import fit_language_models, identify_languages
+from wherewhen.llm.license_rules import PLAIN_PHRASES
+from wherewhen.llm.licenses import scan_licenses
 from wherewhen.llm.mixing import Mixture, cycled_weights, mix_report
 from wherewhen.llm.packing import cut_pieces, pack_pieces
 from wherewhen.llm.quality import judge_quality
@@ -13,13 +18,21 @@ from wherewhen.llm.simhash import SimHash, near_duplicate_groups
 from wherewhen.llm.token_files import read_token_files, write_token_files
 from wherewhen.llm.tokens import Vocabulary, tokenizer_file
 from wherewhen.llm.toxicity import SeverityModel, Training, fit_severity, score_toxicity
+from wherewhen.llm.vector_codes import encoded, fit_codebooks
+from wherewhen.llm.vectors import Vectors, is_usable, on_grid
+from wherewhen.llm.whitening import fit_whitening, identity_error, whitened
+from wherewhen.operators.joins import join_counted
 from wherewhen.queries.inputs import output_folder
-from wherewhen.runtime import spread
+from wherewhen.runtime import pin, pin_counted, spread
 from wherewhen.sources.tables import read_table
 
 SIMHASH = SimHash(shingle_words=3, max_distance=3)
 MIXTURE = Mixture(cycled_weights((5, 2, 1)), budget=1.0, max_epochs=3)
 SHARDS = 64
+WHITENED_COMPONENTS = 4
+
+# Into how many steps a unit of an embedding is cut.
+WHITENING_GRID, CODE_GRID = 256, 1024
 
 
 def secret_scanner() -> Scanner:
@@ -100,6 +113,68 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's whitened coordinate on each leading component of the distinct embeddings.
+
+    `deviation` is its exact squared distance from their mean, times `n` squared, or null if that exceeds 64 bits.
+    """
+    rows = _embeddings(spark, data_dir, WHITENING_GRID)
+    distinct = Vectors.of(rows.select("vector").distinct(), F.col("vector"))
+    model = fit_whitening(distinct, WHITENED_COMPONENTS)
+    deviation, coordinates = _exact_deviation(F.col("vector"), distinct), whitened(F.col("vector"), model)
+    measured = rows.select("vec_id", deviation.alias("deviation"), coordinates.alias("coordinates"))
+    return measured.select("vec_id", "deviation", F.posexplode_outer("coordinates")).where("pos IS NOT NULL").select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(distinct.size).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(constant(model.explained.tolist(), "array<double>"), F.col("pos")).alias("explained"),
+        F.lit(identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's code of four bytes, its squared error and that of its label, and the books' checksum."""
+    rows = _embeddings(spark, data_dir, CODE_GRID, "label")
+    books = fit_codebooks(rows, F.col("vector"), order=F.col("vec_id"))
+    # Wrapped in a struct, null labels join like any other.
+    coded = rows.select("vec_id", F.struct("label").alias("label"), encoded(F.col("vector"), books).alias("found"))
+    coded = pin(coded.select("vec_id", "label", "found.*"))
+    labels = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"), F.count("*").alias("uses"))
+    checksum = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    return join_counted(coded, pin_counted(labels), ["label"], "uses", F.col("vec_id")).select(
+        "vec_id", F.expr("lower(hex(code)) AS code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256")
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, with the number and places of the plain phrases, whose labels count in any case."""
+    scanned = scan_licenses(_documents(spark, data_dir))
+    return scanned.withColumn("base", F.filter("detections", lambda one: one["rule"] < len(PLAIN_PHRASES))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.start) AS first_word",
+        "array_max(base.start) AS last_word",
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(base.label, licenses)), ',') AS labels",
+        "score",
+    )
+
+
+def _embeddings(spark: SparkSession, data_dir: str, steps: int, *more: str) -> DataFrame:
+    usable = read_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    return usable.select("vec_id", on_grid(F.col("embedding"), steps).alias("vector"), *more)
+
+
+def _exact_deviation(vector: Column, fitted: Vectors) -> Column:
+    by_dimension = fitted.rows.select(F.posexplode("vector")).groupBy("pos").agg(F.try_sum("col"))
+    sums = constant([total for _, total in sorted(by_dimension.collect())], "array<bigint>")
+    gaps = F.zip_with(vector, sums, lambda x, s: F.try_subtract(F.try_multiply(F.zeroifnull(x), F.lit(fitted.size)), s))
+    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text", *more))
 
