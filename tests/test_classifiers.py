@@ -131,6 +131,42 @@ def test_boosting_goes_on_while_it_gains_a_little(training):
     assert len(hasty.model.trees) + 5 < len(training.fit(BoostedTrees(depth=2)).model.trees) < 300
 
 
+def test_regions_that_boost_alone_take_the_newton_steps_of_all_rows_together(training):
+    learner = BoostedTrees(balanced=True, region_cells=300, max_iterations=12, rounds_per_job=5)
+    model = training.fit(learner).model
+    fitted_on = training.rows.where(f"pmod(hash({learner.seed}, row_id), {learner.held_out_one_in}) > 0")
+    table = fitted_on.select(*model.binning.columns(training.features), "label").toPandas().to_numpy()
+    bins, truth = table[:, :-1].copy(), np.eye(3)[table[:, -1]]
+    weight = truth @ (sum(training.label_sizes) / 3 / np.array(training.label_sizes))[:, None]
+    scores = model.trees[0].value.repeat(len(bins), axis=0)
+    for tree in model.trees[1:]:
+        shares, leaves = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True), tree.leaves(bins)
+        assert len(set(leaves)) > 16
+        for leaf in set(leaves):
+            pull, stiffness = ((weight * each)[leaves == leaf].sum(0) for each in (truth - shares, shares - shares**2))
+            assert tree.value[leaf] == pytest.approx(0.1 * pull / (stiffness + 1), abs=1e-12)
+        scores += tree.value[leaves]
+
+
+def test_the_rounds_per_job_change_neither_the_trees_nor_the_stop(split, training):
+    few, many = (training.fit(BoostedTrees(region_cells=1_000, rounds_per_job=rounds)) for rounds in (13, 300))
+    assert 20 < len(few.model.trees) == len(many.model.trees) < 300
+    assert (probabilities(few, split.test) == probabilities(many, split.test)).all()
+
+
+def test_three_hundred_rounds_take_few_jobs(spark, training, fitted):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "boosting")
+    model = training.fit(BoostedTrees(depth=1, patience=300)).model
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(model.trees) == 301 and 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) < 20
+
+
+def test_boosting_on_a_single_cell_gives_the_class_shares(spark):
+    rows = spark.range(4_000).selectExpr("id AS row_id", "1D AS lat", "IF(id % 4 = 0, 'a', 'b') AS category")
+    classifier = TrainingSet.of(rows, {"a": 1_000, "b": 3_000}, ["lat"]).fit(BoostedTrees())
+    assert probabilities(classifier, rows.limit(1))[0] == pytest.approx([0.25, 0.75], abs=0.01)
+
+
 def test_calibration_undoes_a_known_distortion(split, fitted):
     linear = fitted["linear"]
     coefficients, intercepts = (3 * np.array(part) for part in linear.model)

@@ -1,43 +1,47 @@
 """Gradient-boosted trees for many classes at once. MLlib boosts only two.
 
-Each iteration adds one tree whose leaves hold a Newton step on the softmax loss for every class.
-Spark sums the gradient histograms over the counted cells. A tree grows by one level per pass, but
-several trees are under way together, each a level behind the one before, so an iteration costs one
-Spark job instead of one per level. Leaf values always come from the current gradients.
+Each round adds one tree whose leaves hold a Newton step on the softmax loss for every class. All trees share a
+trunk, which Spark cuts at the medians of the counted cells, and differ in their branches below it. The gradients
+in one region of the trunk then depend on that region's branches alone. So each region goes to a task that takes
+many rounds by itself, and the result is the very model that meeting after every round would give.
+
+The regions meet only to decide when to stop, from the sum of their held-out losses in each round.
 """
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wherewhen.functions.basics import constant
 from wherewhen.models.classifier import TrainingSet
-from wherewhen.models.trees import Binning, Tree, TreeEnsemble, best_splits, softmax, summed_leaves
-from wherewhen.operators.blocks import Blocks, sum_by
+from wherewhen.models.trees import NODE_SCHEMA, Binning, Tree, TreeEnsemble, best_splits, softmax, summed_leaves
+from wherewhen.operators.blocks import as_matrix, sum_by
 from wherewhen.operators.sampling import balanced_weights
-from wherewhen.runtime import pin_counted, task_count
+from wherewhen.runtime import Counted, pin_counted
 from wherewhen.settings import SEED
 
-FEWEST_TASK_CELLS, MOST_TASK_CELLS = 8_000, 100_000
-
-# After so many new trees their scores are stored with the cells, so that passes do not grow ever slower.
-TREES_PER_UPDATE = 16
+BRANCH_SCHEMA = f"{NODE_SCHEMA}, round bigint, region int, loss double, weight double"
 
 
 class BoostedTrees(NamedTuple):
     """The settings of a boosted model.
 
-    One training row in `held_out_one_in` only decides when to stop: once `patience` iterations
-    together lower its loss by less than `tolerance`. With `balanced`, all classes weigh the same.
+    The trunk has regions of about `region_cells` cells at most, and each branch up to `depth` more levels.
+    One training row in `held_out_one_in` only decides when to stop: once `patience` iterations together
+    lower its loss by less than `tolerance`. With `balanced`, all classes weigh the same.
+    `rounds_per_job` changes no tree.
     """
 
     balanced: bool = False
     learning_rate: float = 0.1
     max_iterations: int = 300
-    depth: int = 5
+    depth: int = 3
+    region_cells: int = 6_500
     min_leaf_rows: int = 20
     l2: float = 1.0
     bins: int = 64
@@ -45,114 +49,126 @@ class BoostedTrees(NamedTuple):
     patience: int = 10
     tolerance: float = 1e-7
     seed: int = SEED
+    rounds_per_job: int = 75
 
     def fit(self, training: TrainingSet) -> TreeEnsemble:
-        """Count the cells, and boost on them."""
-        train, features, class_sizes = training.rows, training.features, training.label_sizes
-        labels = range(len(class_sizes))
-        weights = balanced_weights(dict(enumerate(class_sizes))) if self.balanced else {}
-        class_weights = np.array([weights.get(label, 1.0) for label in labels])
-        booster = _Booster(self, training.lattice().binning(self.bins), class_weights)
+        """Count the cells and boost on them. The first tree is a single leaf with the log of the class shares."""
+        sizes, binning = training.label_sizes, training.lattice().binning(self.bins)
+        weights = balanced_weights(dict(enumerate(sizes))) if self.balanced else {}
+        booster = _Booster(self, binning, np.array([weights.get(label, 1.0) for label in range(len(sizes))]))
+        trunk, cells = self._cut_regions(self._count_cells(training, binning), binning)
+        regions = cells.repartitionById(len(trunk.leaf_nodes), "region")
+
+        trees, losses = [Tree.leaf(np.log(np.maximum(booster.class_weights * sizes / sum(sizes), 1e-12)))], []
+        while not self._is_finished(losses):
+            rounds = min(self.rounds_per_job, self.max_iterations - len(losses))
+            branches = booster.boost_regions(regions, trees, rounds)
+            for tree, loss in _whole_trees(trunk, branches, rounds):
+                if not self._is_finished(losses):
+                    trees.append(tree)
+                    losses.append(loss)
+        return TreeEnsemble(binning, trees, boosted=True)
+
+    def _is_finished(self, losses: Sequence[float]) -> bool:
+        """Whether the rounds are used up, or the last `patience` gained too little once as many had gone before."""
+        patience = self.patience
+        has_stalled = len(losses) >= 2 * patience and min(losses[-patience:]) > losses[-patience - 1] - self.tolerance
+        return has_stalled or len(losses) >= self.max_iterations
+
+    def _count_cells(self, training: TrainingSet, binning: Binning) -> Counted:
+        """A row of bins for each cell, with its `tallies` of (held_out, label, count): two per class at most."""
         held_out = F.expr(f"int(pmod(hash({self.seed}, row_id), {self.held_out_one_in}) = 0) AS held_out")
-        per_class = [F.expr(f"count_if(label = {label}) AS n_{label}") for label in labels]
-        cells, size, _ = pin_counted(train.groupBy(*booster.binning.columns(features), held_out).agg(*per_class))
-        keys = cells.columns[: len(features) + 1]
-        tasks = task_count(train.sparkSession, size, FEWEST_TASK_CELLS, MOST_TASK_CELLS)
-        unscored = cells.selectExpr("*", *[f"0D AS score_{label}" for label in labels])
-        with Blocks(unscored.repartition(tasks, *keys).sortWithinPartitions(keys)) as blocks:
-            return TreeEnsemble(booster.binning, booster.boost(blocks, class_sizes), boosted=True)
-
-
-class _Sapling(NamedTuple):
-    """A tree under way, and the leaves that its next level may split."""
-
-    tree: Tree
-    open_nodes: np.ndarray
+        counts = training.rows.groupBy(*binning.columns(training.features), held_out, "label").count()
+        tallies = F.expr("flatten(collect_list(array(held_out, label, count))) AS tallies")
+        return pin_counted(counts.groupBy(counts.columns[:-3]).agg(tallies))
+
+    def _cut_regions(self, cells: Counted, binning: Binning) -> tuple[Tree, DataFrame]:
+        """The trunk, and the cells with their `region`. Each level halves the feature that has most bins left."""
+        placed, levels, bins_left = cells.rows.withColumn("region", F.lit(0)), [], binning.sizes.astype(float)
+        for level in range(max(1, math.ceil(math.log2(cells.size / self.region_cells)))):
+            feature = int(bins_left.argmax())
+            bins_left[feature] /= 2
+            middle = F.expr(f"least(int(median(bin_{feature})), max(bin_{feature}) - 1)")
+            found = dict(placed.groupBy("region").agg(middle).collect())
+            thresholds = [found.get(region, 0) for region in range(2**level)]
+            is_above = F.col(f"bin_{feature}") > F.get(constant(thresholds, "array<int>"), "region")
+            placed = placed.withColumn("region", 2 * F.col("region") + is_above.cast("int"))
+            levels.append((feature, thresholds))
+        return Tree.complete(levels), placed
 
 
 class _Booster(NamedTuple):
-    """A cell is a row of bins, then whether it is held out, then its incidents by class, then its scores by class."""
+    """The steps of one fit. It travels to the tasks, which run its methods on the cells of their regions."""
 
     settings: BoostedTrees
     binning: Binning
     class_weights: np.ndarray
 
-    def boost(self, blocks: Blocks, class_sizes: Sequence[int]) -> list[Tree]:
-        """The finished trees, of which the first is a single leaf with the log of the class shares."""
-        settings, classes = self.settings, len(class_sizes)
-        trees = [Tree.leaf(np.log(np.maximum(self.class_weights * class_sizes / sum(class_sizes), 1e-12)))]
-        saplings, losses, stored = [], [], 0
-        while len(trees) <= settings.max_iterations and not self.has_stalled(losses):
-            if len(trees) - stored == TREES_PER_UPDATE:
-                blocks.update(partial(self.add_scores, trees[stored:]))
-                stored = len(trees)
-            ripe = saplings.pop(0).tree if len(saplings) == settings.depth else None
-            saplings.append(_Sapling(Tree.leaf(np.zeros(classes)), np.zeros(1, int)))
-            sums = blocks.sum(partial(self.measure, trees[stored:], ripe, saplings))
-            (loss, weight), leaf_sums, *histograms = _unflatten(sums, self.shapes(ripe, saplings))
-
-            saplings = [self.deepen(sapling, histogram) for sapling, histogram in zip(saplings, histograms)]
-            if ripe:
-                ripe.value = settings.learning_rate * leaf_sums[:, :classes] / (leaf_sums[:, classes:] + settings.l2)
-                trees.append(ripe)
-                losses.append(loss / weight if weight else 0.0)
-        return trees
-
-    def has_stalled(self, losses: list[float]) -> bool:
-        """Whether the last `patience` iterations gained too little, once as many have gone before them."""
-        patience = self.settings.patience
-        return len(losses) >= 2 * patience and min(losses[-patience:]) > losses[-patience - 1] - self.settings.tolerance
-
-    def deepen(self, sapling: _Sapling, histogram: np.ndarray) -> _Sapling:
-        """Split a sapling's open nodes, which opens their children."""
-        splits = best_splits(histogram, self.binning, (0, max(1, self.settings.min_leaf_rows)))
-        children = sapling.tree.split(sapling.open_nodes, splits, np.zeros_like(splits.sides[:, :-2]))
-        return _Sapling(sapling.tree, children)
-
-    def shapes(self, ripe: Tree | None, saplings: list[_Sapling]) -> list[tuple[int, ...]]:
-        """The shapes of the parts of `measure`."""
-        classes = len(self.class_weights)
-        histograms = [(len(sapling.open_nodes), self.binning.slots, classes + 2) for sapling in saplings]
-        return [(2,), (len(ripe.left) if ripe else 0, 2 * classes), *histograms]
-
-    def add_scores(self, trees: list[Tree], cells: np.ndarray) -> np.ndarray:
-        """The cells with the scores of more trees."""
-        scored = cells.copy()
-        scored[:, -len(self.class_weights) :] += summed_leaves(trees, cells[:, : len(self.binning.edges)].astype(int))
-        return scored
-
-    def measure(self, trees: list[Tree], ripe: Tree | None, saplings: list[_Sapling], cells: np.ndarray) -> np.ndarray:
-        """One block's held-out loss, its sums for the ripe tree's leaves, and its histogram for each sapling."""
-        features = len(self.binning.edges)
-        bins, held_out = cells[:, :features].astype(int), cells[:, features] == 1
-        counts, scores = np.hsplit(self.add_scores(trees, cells)[:, features + 1 :], 2)
-        observed, probability = counts * self.class_weights, softmax(scores)
-        loss = -(observed[held_out] * np.log(np.maximum(probability[held_out], 1e-15))).sum()
-        parts = [np.array([loss, observed[held_out].sum()])]
-
-        bins, counts, observed, probability = (array[~held_out] for array in (bins, counts, observed, probability))
-        weight = observed.sum(axis=1, keepdims=True)
-        residual = observed - weight * probability
-        if ripe:
-            curvature = weight * probability * (1 - probability)
-            parts.append(sum_by(ripe.leaves(bins), np.vstack([residual.T, curvature.T]), len(ripe.left)))
-        columns = np.ascontiguousarray(np.vstack([residual.T, weight.T, counts.sum(axis=1)]))
-        parts += [self.histogram(sapling, bins, columns) for sapling in saplings]
-        return np.concatenate([part.ravel() for part in parts])
-
-    def histogram(self, sapling: _Sapling, bins: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """The sums of `columns` per open node and slot. Cells in closed leaves go to a spare last node."""
-        spare = len(sapling.open_nodes)
-        places = np.full(len(sapling.tree.left), spare)
-        places[sapling.open_nodes] = np.arange(spare)
-        node_of = places[sapling.tree.leaves(bins)]
+    def boost_regions(self, cells: DataFrame, trees: Sequence[Tree], rounds: int) -> pa.Table:
+        """What `boost` makes of every region, in one job. Only the branches are fetched, which are the model."""
+
+        def boost(own: pa.Table) -> pa.Table:
+            return self.boost(trees, rounds, own)
+
+        return cells.groupBy("region").applyInArrow(boost, BRANCH_SCHEMA).toArrow()
+
+    def boost(self, trees: Sequence[Tree], rounds: int, cells: pa.Table) -> pa.Table:
+        """A region's branches for the `rounds` after the `trees`, each with the held-out loss that it leaves."""
+        bins, (counts, held_out_counts) = self.tallies(cells)
+        observed, held_out = counts * self.class_weights, held_out_counts * self.class_weights
+        sizes, tested = np.vstack([observed.sum(axis=1), counts.sum(axis=1)]), np.nonzero(held_out)
+        scores, branches, losses = summed_leaves(trees, bins), [], []
+        probability = softmax(scores)
+        for _ in range(rounds):
+            expected = sizes[0, :, None] * probability
+            branch, leaf_of = self.grow(bins, observed - expected, expected * (1 - probability), sizes)
+            scores += branch.value.take(leaf_of, axis=0)
+            probability = softmax(scores)
+            branches.append(branch)
+            losses.append(-held_out[tested] @ np.log(np.maximum(probability[tested], 1e-15)))
+        places = {"round": np.arange(rounds), "region": pa.repeat(cells["region"][0], rounds)}
+        return pa.table(Tree.as_columns(branches) | places | {"loss": losses, "weight": [held_out.sum()] * rounds})
+
+    def tallies(self, cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The bins of the cells in a fixed order, and their training and held-out counts by cell and class."""
+        keys = cells.column_names[: len(self.binning.edges)]
+        cells = cells.sort_by([(key, "ascending") for key in keys])
+        tallies = cells["tallies"].combine_chunks()
+        held_out, label, count = tallies.flatten().to_numpy().reshape(-1, 3).T
+        counts = np.zeros((2, len(cells), len(self.class_weights)))
+        counts[held_out, tallies.value_parent_indices().to_numpy()[::3], label] = count
+        return as_matrix(cells.select(keys)).astype(int), counts
+
+    def grow(
+        self, bins: np.ndarray, residual: np.ndarray, curvature: np.ndarray, sizes: np.ndarray
+    ) -> tuple[Tree, np.ndarray]:
+        """A branch that explains the residuals, and each cell's leaf. `sizes` are the cells' weights and rows."""
+        settings, columns = self.settings, np.ascontiguousarray(np.vstack([residual.T, sizes]))
+        branch, node_of = Tree.leaf(np.zeros(residual.shape[1])), np.zeros(len(bins), int)
+        open_nodes = branch.leaf_nodes
+        for _ in range(settings.depth):
+            places = np.full(len(branch.left), len(open_nodes))
+            places[open_nodes] = np.arange(len(open_nodes))
+            histogram = self.histogram(bins, places[node_of], len(open_nodes), columns)
+            splits = best_splits(histogram, self.binning, (0, max(1, settings.min_leaf_rows)))
+            open_nodes = branch.split(open_nodes, splits, splits.sides[:, :-2])
+            node_of = branch.step(bins, node_of)
+        pull, stiffness = (sum_by(node_of, each, len(branch.left)) for each in (columns[:-2], curvature.T))
+        branch.value = settings.learning_rate * pull / (stiffness + settings.l2)
+        return branch, node_of
+
+    def histogram(self, bins: np.ndarray, place_of: np.ndarray, nodes: int, columns: np.ndarray) -> np.ndarray:
+        """The sums of `columns` per open node and slot. Cells in closed leaves have a spare last place."""
         per_feature = [
-            sum_by(node_of * size + feature, columns, (spare + 1) * size).reshape(spare + 1, size, -1)
+            sum_by(place_of * size + feature, columns, (nodes + 1) * size).reshape(nodes + 1, size, -1)
             for feature, size in zip(bins.T, self.binning.sizes)
         ]
-        return np.concatenate(per_feature, axis=1)[:spare]
+        return np.concatenate(per_feature, axis=1)[:nodes]
 
 
-def _unflatten(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
-    ends = np.cumsum([math.prod(shape) for shape in shapes])
-    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
+def _whole_trees(trunk: Tree, branches: pa.Table, rounds: int) -> Iterator[tuple[Tree, float]]:
+    """Each round's tree, and the mean held-out loss that it leaves."""
+    branches, regions = branches.sort_by([("round", "ascending"), ("region", "ascending")]), len(branches) // rounds
+    for own in (branches.slice(start, regions) for start in range(0, len(branches), regions)):
+        loss, weight = (own[name].to_numpy().sum() for name in ("loss", "weight"))
+        yield trunk.grafted(dict(zip(own["region"].to_pylist(), Tree.from_rows(own)))), loss / weight if weight else 0.0

@@ -4,8 +4,8 @@ Once place and hour are binned, any number of incidents collapses into a bounded
 cells. Both models read the incidents just once to build that table, and do all their passes on it.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant, sql_double
+from wherewhen.runtime import column_names
 
 # Bin edges lie on a lattice with this many steps from a feature's lowest training value to its highest.
 LATTICE_STEPS = 4_096
@@ -22,6 +23,9 @@ NO_THRESHOLD = np.iinfo(np.int32).max
 LEAST_GAIN = 1e-9
 REMEMBERED_CELLS = 400_000
 
+# A tree as one row of a table.
+NODE_SCHEMA = "feature array<bigint>, threshold array<bigint>, left array<bigint>, value array<double>"
+
 
 class Binning(NamedTuple):
     """For each standardised feature, the ends of its lattice and the last step of every bin but the highest.
@@ -127,6 +131,41 @@ class Tree:
         """A tree of one node."""
         return cls(np.zeros(1, int), np.full(1, NO_THRESHOLD), np.zeros(1, int), np.array([value], float))
 
+    @classmethod
+    def complete(cls, levels: Sequence[tuple[int, Sequence[int]]]) -> "Tree":
+        """A tree without values whose levels each test one feature, with a threshold per node from left to right."""
+        tests = np.array([(feature, threshold) for feature, thresholds in levels for threshold in thresholds])
+        feature, threshold = np.vstack([tests, [(0, NO_THRESHOLD)] * (len(tests) + 1)]).T
+        nodes = np.arange(len(feature))
+        return cls(feature, threshold, np.where(nodes < len(tests), 2 * nodes + 1, nodes), np.empty((len(nodes), 0)))
+
+    @classmethod
+    def from_rows(cls, rows: pa.Table) -> Iterator["Tree"]:
+        """The trees of a table with the columns of `NODE_SCHEMA`."""
+        for row in zip(*rows.select(column_names(NODE_SCHEMA)).columns):
+            feature, threshold, left, value = (cell.values.to_numpy() for cell in row)
+            yield cls(feature, threshold, left, value.reshape(len(left), -1))
+
+    @staticmethod
+    def as_columns(trees: Sequence["Tree"]) -> dict[str, list[np.ndarray]]:
+        """The columns of `NODE_SCHEMA`."""
+        return {name: [getattr(tree, name).ravel() for tree in trees] for name in column_names(NODE_SCHEMA)}
+
+    @property
+    def leaf_nodes(self) -> np.ndarray:
+        return np.flatnonzero(self.threshold == NO_THRESHOLD)
+
+    def grafted(self, branches: Mapping[int, "Tree"]) -> "Tree":
+        """This tree with `branches[n]` in the place of its n-th leaf. Any other leaf holds zeros."""
+        zeros = np.zeros((len(self.left), max(branch.value.shape[1] for branch in branches.values())))
+        starts = np.cumsum([len(self.left), *(len(branch.left) for branch in branches.values())])[:-1]
+        moved = [replace(branch, left=branch.left + start) for branch, start in zip(branches.values(), starts)]
+        parts = [vars(part).values() for part in (replace(self, value=zeros), *moved)]
+        whole = Tree(*map(np.concatenate, zip(*parts)))
+        for array in vars(whole).values():
+            array[self.leaf_nodes[list(branches)]] = array[starts]
+        return whole
+
     def split(self, nodes: np.ndarray, splits: Splits, values: np.ndarray) -> np.ndarray:
         """Give two leaves with these `values` to each of the `nodes` that has a split, and return the leaves."""
         children = len(self.left) + np.arange(len(values))

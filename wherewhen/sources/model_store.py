@@ -6,13 +6,13 @@ from pyspark.sql import SparkSession
 from wherewhen.models.calibration import CalibratedModel
 from wherewhen.models.classifier import Classifier, Model
 from wherewhen.models.linear import ConstantModel, LinearModel
-from wherewhen.models.trees import Binning, Tree, TreeEnsemble
+from wherewhen.models.trees import NODE_SCHEMA, Binning, Tree, TreeEnsemble
 from wherewhen.operators.scaling import Scaler
 from wherewhen.sources.files import matches, read_json, replacing, write_json
 
 MODEL_FILE, CLASSES_FILE, SCALER_FILE, TREES_FOLDER = "model.json", "classes.json", "scaler.json", "trees"
 
-TREE_SCHEMA = "tree bigint, feature array<bigint>, threshold array<bigint>, left array<bigint>, value array<double>"
+TREE_SCHEMA = f"tree bigint, {NODE_SCHEMA}"
 PLAIN_MODELS = {"linear": LinearModel, "constant": ConstantModel}
 
 
@@ -55,8 +55,7 @@ def _save_model(spark: SparkSession, model: Model, folder: str) -> dict:
     if not isinstance(model, TreeEnsemble):
         kinds = {model_type: kind for kind, model_type in PLAIN_MODELS.items()}
         return {"kind": kinds[type(model)], "parameters": model._asdict()}
-    arrays = {name: [getattr(tree, name).ravel() for tree in model.trees] for name in vars(model.trees[0])}
-    table = spark.createDataFrame(pa.table({"tree": range(len(model.trees)), **arrays}))
+    table = spark.createDataFrame(pa.table({"tree": range(len(model.trees)), **Tree.as_columns(model.trees)}))
     replacing(table.coalesce(1), f"{folder}/{TREES_FOLDER}").parquet(f"{folder}/{TREES_FOLDER}")
     return {"kind": "trees", "trees": len(model.trees), "boosted": model.boosted, "bins": model.binning._asdict()}
 
@@ -69,10 +68,7 @@ def _load_model(spark: SparkSession, description: dict, folder: str) -> Model:
         return PLAIN_MODELS[description["kind"]](**description["parameters"])
     path, trees = f"{folder}/{TREES_FOLDER}", []
     if matches(spark, path):
-        table = spark.read.schema(TREE_SCHEMA).parquet(path).toArrow().sort_by("tree").drop_columns("tree")
-        for row in zip(*table.columns):
-            feature, threshold, left, value = (cell.values.to_numpy() for cell in row)
-            trees.append(Tree(feature, threshold, left, value.reshape(len(left), -1)))
+        trees += Tree.from_rows(spark.read.schema(TREE_SCHEMA).parquet(path).toArrow().sort_by("tree"))
     if len(trees) != description["trees"]:
         raise FileNotFoundError(f"The saved model in {folder} has lost trees: train and save it again")
     return TreeEnsemble(Binning(**description["bins"]), trees, description["boosted"])
