@@ -9,7 +9,7 @@ from tests.making import column, point_table, uneven_points
 from wherewhen.clustering.kmeans import PointCloud, assign
 from wherewhen.clustering.profile import cluster_profile
 from wherewhen.clustering.validity import Silhouette, best_k, silhouettes, validity_scores
-from wherewhen.operators.blocks import FAN_IN, Blocks
+from wherewhen.operators.blocks import summed
 from wherewhen.plans.clustering import sweep_k, write_profile
 from wherewhen.queries import clusters
 from wherewhen.runtime import local_table
@@ -25,9 +25,12 @@ def nearest_to_own_mean(points, labels):
     return np.mean(brute_force.nearest_centre(points, means)[0] == labels)
 
 
-def test_many_partitions_are_summed_in_a_tree(spark):
-    with Blocks(spark.range(0, 20, numPartitions=FAN_IN + 3)) as blocks:
-        assert blocks.sum(lambda block: np.array([len(block), block.sum()])).tolist() == [20, 190]
+@pytest.mark.parametrize(("size", "total"), [(20, [[20, 0], [190 * 2**55 + 20, -20]]), (0, [[0, 0], [0, 0]])])
+def test_whole_numbers_are_summed_exactly_over_many_partitions(spark, size, total):
+    def measure(batch):
+        return np.array([[len(batch), 0], [(batch["id"].to_numpy() * 2**55 + 1).sum(), -len(batch)]])
+
+    assert summed(spark.range(0, size, numPartitions=35), measure, np.zeros((2, 2), int)).tolist() == total
 
 
 def test_scores_of_a_worked_example(spark):

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, counting_scans, followed_by_a_loss, plan_of
 from wherewhen import runtime
+from wherewhen.clustering import kmeans
 from wherewhen.operators import views
-from wherewhen.operators.blocks import Blocks
 from wherewhen.operators.cleaning import clean
 from wherewhen.operators.fill import fill_coordinates, forward_fill
 from wherewhen.operators.joins import join_salted
@@ -146,5 +146,5 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_losing_the_executors_after_every_step_changes_nothing(spark, small_dir, monkeypatch, query):
     calm = query(spark, small_dir)
     monkeypatch.setattr(type(calm), "checkpoint", followed_by_a_loss(spark, type(calm).checkpoint))
-    monkeypatch.setattr(Blocks, "sum", followed_by_a_loss(spark, Blocks.sum))
+    monkeypatch.setattr(kmeans, "summed", followed_by_a_loss(spark, kmeans.summed))
     assert_same_table(query(spark, small_dir).toArrow(), calm.toArrow())

@@ -3,7 +3,7 @@
 MLlib fits one model per series of passes, and cannot start from given centres.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 from itertools import accumulate
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from wherewhen.clustering.kdtree import KdTree, groups, squared_distances
 from wherewhen.functions.basics import constant
-from wherewhen.operators.blocks import Blocks, as_matrix, sum_by
-from wherewhen.runtime import collect_at_most, fetch_at_most, task_count
+from wherewhen.operators.blocks import as_matrix, sum_by, summed
+from wherewhen.runtime import cached, collect_at_most, fetch_at_most, task_count
 from wherewhen.settings import SEED
 
 # About how many points of each group are drawn to cut its space into patches. All points enter the fit.
@@ -39,6 +39,11 @@ class Clustering(NamedTuple):
     def inertia(self) -> float:
         return float(self.errors.sum())
 
+    @property
+    def rounded_inertia(self) -> float:
+        """The inertia without the digits that depend on the order of summing, so that equal clusterings tie."""
+        return float(f"{self.inertia:.11g}")
+
     @property
     def drift(self) -> float:
         """How far the next iteration would move a centre."""
@@ -46,10 +51,14 @@ class Clustering(NamedTuple):
 
 
 class PointCloud:
-    """Points that are cached for many passes, in groups that are numbered from 0."""
+    """Points that are cached for many passes, in groups that are numbered from 0.
 
-    def __init__(self, points: DataFrame, sizes: Mapping[int, int], blocks: Blocks, seed: int):
-        self.points, self.sizes, self.blocks, self.seed = points, sizes, blocks, seed
+    `numbers` are the cached columns: the coordinates, and then the group.
+    """
+
+    def __init__(self, points: DataFrame, sizes: Mapping[int, int], numbers: DataFrame, seed: int):
+        self.points, self.sizes, self.numbers, self.seed = points, sizes, numbers, seed
+        self.dimensions = len(numbers.columns) - 1
 
     @classmethod
     @contextmanager
@@ -59,8 +68,13 @@ class PointCloud:
         sizes = dict(collect_at_most(points.groupBy("_group").count(), MAX_GROUPS, "groups"))
         tasks = task_count(rows.sparkSession, sum(sizes.values()), FEWEST_TASK_ROWS, MOST_TASK_ROWS)
         numbers = points.drop("row_id")
-        with Blocks(numbers.repartition(tasks) if numbers.rdd.getNumPartitions() < tasks else numbers) as blocks:
-            yield cls(points, sizes, blocks, seed)
+        with cached(numbers.repartition(tasks) if numbers.rdd.getNumPartitions() < tasks else numbers) as kept:
+            yield cls(points, sizes, kept, seed)
+
+    def sum(self, measure: Callable[[np.ndarray], np.ndarray], *shape: int) -> np.ndarray:
+        """Add up what `measure` makes of each batch of `numbers`. Nothing to measure takes no pass."""
+        zero = np.zeros(shape)
+        return summed(self.numbers, lambda batch: measure(as_matrix(batch)), zero) if zero.size else zero
 
     def patches(self, distinct: int = 1) -> dict[int, KdTree]:
         """For each group, space cut into a few thousand patches that are small where its points are dense.
@@ -86,13 +100,14 @@ class PointCloud:
         Each start first settles on the sizes and means of the patches, which leaves few passes to do.
         """
         patches = self.patches(max(ks))
-        sums = self.blocks.sum(partial(_patch_sums, patches)) if patches else np.empty(0)
-        seeds = dict(zip(patches, np.split(sums, list(accumulate(len(tree.leaves) for tree in patches.values())))))
+        counts = [len(tree.leaves) for tree in patches.values()]
+        sums = self.sum(partial(_patch_sums, patches), sum(counts), 1 + self.dimensions)
+        seeds = dict(zip(patches, np.split(sums, list(accumulate(counts)))))
         tries = [(group, k, start) for group in seeds for k in ks for start in range(starts)]
         centres = [_starting_centres(seeds[group], k, [self.seed, k, start]) for group, k, start in tries]
         spares = {group: tree.low[tree.leaves] for group, tree in patches.items()}
         fitted = self.refine(centres, max_iterations, tolerance, [group for group, _, _ in tries], spares)
-        from_worst = sorted(zip(tries, fitted), key=lambda each: (each[1].inertia, each[0]), reverse=True)
+        from_worst = sorted(zip(tries, fitted), key=lambda each: (each[1].rounded_inertia, each[0]), reverse=True)
         return {(group, k): clustering for (group, k, _), clustering in from_worst}
 
     def refine(
@@ -112,8 +127,9 @@ class PointCloud:
         for _ in range(iterations + 1):
             if not moving:
                 break
-            sums = self.blocks.sum(partial(_member_sums, [(group_of[model], each) for model, each in moving.items()]))
-            for model, part in zip(list(moving), np.split(sums, np.cumsum([len(each) for each in moving.values()]))):
+            models, ks = [(group_of[model], each) for model, each in moving.items()], list(map(len, moving.values()))
+            sums = self.sum(partial(_member_sums, models), sum(ks), 2 + self.dimensions)
+            for model, part in zip(list(moving), np.split(sums, np.cumsum(ks))):
                 results[model] = result = _clustering(moving.pop(model), part)
                 if spares and not result.sizes.all():
                     moving[model] = _reseeded(result, spares[group_of[model]])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wherewhen.clustering.kdtree import BLOCK_DISTANCES, squared_distances
 from wherewhen.clustering.kmeans import Clustering, PointCloud, nearest
-from wherewhen.operators.blocks import arrays_in, as_matrix
+from wherewhen.operators.blocks import as_matrix
 
 
 class Validity(NamedTuple):
@@ -42,7 +42,8 @@ def validity_scores(cloud: PointCloud, clusterings: Mapping[int, Clustering]) ->
             sums.append(np.bincount(labels, np.linalg.norm(points - each.means[labels], axis=1), len(each.centres)))
         return np.concatenate(sums)
 
-    totals = np.split(cloud.blocks.sum(distance_sums), np.cumsum([len(each.centres) for each in sets])) if sets else []
+    ks = [len(each.centres) for each in sets]
+    totals = np.split(cloud.sum(distance_sums, sum(ks)), np.cumsum(ks, dtype=int))
     return {name: _validity(each, total) for (name, each), total in zip(clusterings.items(), totals)}
 
 
@@ -60,7 +61,7 @@ def silhouettes(cloud: PointCloud, centres: Mapping[int, np.ndarray]) -> dict[in
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {name: np.zeros((len(moments), len(patches.leaves) * len(each))) for name, each in centres.items()}
-        for block in arrays_in(batches):
+        for block in map(as_matrix, batches):
             points = np.asfortranarray(block[:, :-1])
             patch, columns = patches.leaf_of(points), (None, np.square(points).sum(axis=1), *points.T)
             for name, each in centres.items():
@@ -78,7 +79,7 @@ def silhouettes(cloud: PointCloud, centres: Mapping[int, np.ndarray]) -> dict[in
         return pa.table({"name": [key[0]], "n_clusters": [n_clusters], "score": pa.array([mean], pa.float64())})
 
     schema = "name bigint, patch bigint, cluster bigint, " + ", ".join(f"{name} double" for name in moments)
-    cells = cloud.blocks.frame.mapInArrow(summarise, schema).groupBy("name", "patch", "cluster")
+    cells = cloud.numbers.mapInArrow(summarise, schema).groupBy("name", "patch", "cluster")
     summed = cells.agg(*[F.expr(f"sum({name}) AS {name}") for name in moments]).repartition(len(centres), "name")
     scores = summed.groupBy("name").applyInArrow(score, "name bigint, n_clusters bigint, score double")
     return {name: Silhouette(*result) for name, *result in sorted(scores.collect())}

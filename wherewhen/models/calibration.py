@@ -6,20 +6,18 @@ The offsets undo class weights, and the factor undoes too much or too little con
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import sql_double
+from wherewhen.functions.basics import constant, sql_double
 from wherewhen.functions.ranking import label_of
 from wherewhen.models.classifier import Classifier, Model
 from wherewhen.models.evaluation import LEAST_PROBABILITY
 from wherewhen.models.linear import softmax_steps
-from wherewhen.models.trees import softmax
-from wherewhen.operators.blocks import Blocks
+from wherewhen.runtime import pin
 
 NEWTON_STEPS = 50
 TOLERANCE = 1e-6
@@ -50,19 +48,19 @@ def calibrate(classifier: Classifier, rows: DataFrame) -> Classifier:
     scored = classifier.score(rows).withColumn("label", label_of(F.col("category"), classifier.classes))
     parameters = neutral = np.append(1.0, np.zeros(classes))
     step, least_loss = np.zeros_like(neutral), np.inf
-    logs = [f"{_log(label)} AS log_{label}" for label in range(classes)]
-    with Blocks(scored.where("label IS NOT NULL").selectExpr(*logs, "label")) as blocks:
-        for _ in range(NEWTON_STEPS):
-            tried = parameters + step
-            sums = blocks.sum(partial(_loss_and_slopes, tried)) + np.zeros((classes + 3, classes + 1))
-            loss = sums[0, 0] + RIDGE * np.square(tried - neutral).sum() / 2
-            if loss <= least_loss:
-                parameters, least_loss = tried, loss
-                step = -np.linalg.solve(sums[2:] + RIDGE * np.eye(len(tried)), sums[1] + RIDGE * (tried - neutral))
-            else:
-                step /= 2
-            if np.abs(step).max() < TOLERANCE:
-                break
+    logs = f"array({', '.join(map(_log, range(classes)))}) AS logs"
+    labelled = pin(scored.where("label IS NOT NULL").selectExpr(logs, "label"))
+    for _ in range(NEWTON_STEPS):
+        tried = parameters + step
+        loss, gradient, hessian = _loss_and_slopes(labelled, tried)
+        loss += RIDGE * np.square(tried - neutral).sum() / 2
+        if loss <= least_loss:
+            parameters, least_loss = tried, loss
+            step = -np.linalg.solve(hessian + RIDGE * np.eye(len(tried)), gradient + RIDGE * (tried - neutral))
+        else:
+            step /= 2
+        if np.abs(step).max() < TOLERANCE:
+            break
     # The last digits depend on the order of summing.
     factor, *offsets = parameters.round(5).tolist()
     return replace(classifier, model=CalibratedModel(classifier.model, factor, offsets))
@@ -72,14 +70,27 @@ def _log(label: int) -> str:
     return f"ln(greatest(probability[{label}], {sql_double(LEAST_PROBABILITY)}))"
 
 
-def _loss_and_slopes(parameters: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """A row of the loss, a row of its gradient, and the rows of its Hessian."""
-    logs, truth = block[:, :-1], block[:, -1:] == np.arange(len(parameters) - 1)
-    shares = softmax(parameters[0] * logs + parameters[1:])
-    loss = -np.log(np.maximum(shares[truth], np.finfo(float).tiny)).sum()
-    gradient = np.append(((shares - truth) * logs).sum(), (shares - truth).sum(axis=0))
-    centred = logs - (shares * logs).sum(axis=1, keepdims=True)
-    mixed = (shares * centred).sum(axis=0, keepdims=True)
-    among_offsets = np.diag(shares.sum(axis=0)) - shares.T @ shares
-    hessian = np.block([[(shares * centred**2).sum(), mixed], [mixed.T, among_offsets]])
-    return np.vstack([np.full(len(parameters), loss), gradient, hessian])
+def _loss_and_slopes(rows: DataFrame, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss, its gradient and its Hessian, from one aggregation with a row for each class."""
+    factor, *offsets = parameters.tolist()
+    scores = F.zip_with("logs", constant(offsets, "array<double>"), lambda log, offset: factor * log + offset)
+    entries = (
+        rows.withColumn("scores", scores)
+        .selectExpr("*", "array_max(scores) AS top")
+        .selectExpr("*", "top + ln(aggregate(scores, 0D, (odds, score) -> odds + exp(score - top))) AS log_total")
+        .selectExpr("*", "transform(scores, score -> exp(score - log_total)) AS shares")
+        .selectExpr("*", "aggregate(zip_with(shares, logs, (p, x) -> p * x), 0D, (a, b) -> a + b) AS mean_log")
+        .selectExpr("*", "posexplode(shares) AS (class, share)")
+    )
+    by_class = entries.groupBy("class").agg(
+        F.expr("sum(IF(class = label, log_total - scores[class], 0))"),
+        F.expr("sum((share - int(class = label)) * logs[class])"),
+        F.expr("sum(share - int(class = label))"),
+        F.expr("sum(share * pow(logs[class] - mean_log, 2))"),
+        F.expr("sum(share * (logs[class] - mean_log))"),
+        *(F.expr(f"sum(share * (int(class = {other}) - shares[{other}]))") for other in range(len(offsets))),
+    )
+    sums = np.array(sorted(by_class.collect()) or np.zeros((len(offsets), len(by_class.columns))))
+    _, loss, by_factor, by_offset, by_factor_twice, mixed, *among_offsets = sums.T
+    hessian = np.block([[by_factor_twice.sum(), mixed], [mixed[:, None], np.array(among_offsets)]])
+    return loss.sum(), np.append(by_factor.sum(), by_offset), hessian

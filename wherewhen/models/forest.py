@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from wherewhen.clustering.kdtree import groups
 from wherewhen.models.classifier import TrainingSet
 from wherewhen.models.trees import NO_THRESHOLD, Binning, Splits, Tree, TreeEnsemble, best_splits
-from wherewhen.operators.blocks import Blocks, arrays_in, scrambled, sum_by, to_bytes
-from wherewhen.runtime import column_names, task_count
+from wherewhen.operators.blocks import as_matrix, from_bytes, scrambled, sum_by, summed, to_bytes
+from wherewhen.runtime import cached, column_names, task_count
 from wherewhen.settings import SEED
 
 FEWEST_TASK_CELLS, MOST_TASK_CELLS = 10_000, 100_000
@@ -57,8 +57,8 @@ class RandomForest(NamedTuple):
         most_cells = min(sum(sizes), math.prod(binning.sizes.tolist()) * len(sizes))
         tasks = task_count(binned.sparkSession, most_cells, FEWEST_TASK_CELLS, MOST_TASK_CELLS)
         tops = [_Branch(number, len(sizes)) for number in range(self.trees)]
-        with Blocks(binned.groupBy(binned.columns).count().repartition(tasks, *binned.columns)) as blocks:
-            splits = grower.grow_branches(blocks, tops, grower.split_large_nodes(blocks, tops, most_cells))
+        with cached(binned.groupBy(binned.columns).count().repartition(tasks, *binned.columns)) as counted:
+            splits = grower.grow_branches(counted, tops, grower.split_large_nodes(counted, tops, most_cells))
             # A split ranks by the least gain on its path, so it never outranks the one above it.
             place = "row_number() OVER (PARTITION BY tree ORDER BY priority DESC, path) AS place"
             kept = splits.selectExpr("*", place).where(f"place < {self.max_leaves}").toArrow()
@@ -94,7 +94,7 @@ class _Branch:
 
 
 class _Grower(NamedTuple):
-    """The steps of one fit. It travels to the tasks, which run its methods on their blocks."""
+    """The steps of one fit. It travels to the tasks, which run its methods on their cells."""
 
     forest: RandomForest
     binning: Binning
@@ -104,23 +104,25 @@ class _Grower(NamedTuple):
     def nodes_per_pass(self) -> int:
         return max(1, ENTRIES_PER_PASS // (self.binning.slots * (self.classes + 2)))
 
-    def split_large_nodes(self, blocks: Blocks, tops: list[_Branch], most_cells: int) -> set[tuple[int, int]]:
+    def split_large_nodes(self, counted: DataFrame, tops: list[_Branch], most_cells: int) -> set[tuple[int, int]]:
         """Split until no open node has too many cells, and return the open (tree, node) pairs."""
         small, large = set(), [(number, 0) for number in range(len(tops))]
-        if most_cells <= self.forest.task_cells or blocks.sum(len) <= self.forest.task_cells:
+        if most_cells <= self.forest.task_cells or counted.count() <= self.forest.task_cells:
             return set(large)
         while large:
             batch, large = large[: self.nodes_per_pass], large[self.nodes_per_pass :]
-            for (number, node), histogram in zip(batch, blocks.sum(partial(self.measure_nodes, tops, batch))):
+            zero = np.zeros((len(batch), self.binning.slots, self.classes + 2))
+            histograms = summed(counted, partial(self.measure_nodes, tops, batch), zero)
+            for (number, node), histogram in zip(batch, histograms):
                 for child, cells in zip(*self.split(tops[number], np.array([node]), histogram[None])):
                     (small.add if cells <= self.forest.task_cells else large.append)((number, int(child)))
         return small
 
-    def grow_branches(self, blocks: Blocks, tops: list[_Branch], open_nodes: set[tuple[int, int]]) -> DataFrame:
+    def grow_branches(self, counted: DataFrame, tops: list[_Branch], open_nodes: set[tuple[int, int]]) -> DataFrame:
         """All splits: those of the `tops`, and those that tasks find in each open node's share of the bootstrap."""
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for cells in arrays_in(batches):
+            for cells in map(as_matrix, batches):
                 parcels = []
                 for number, drawn in self.bootstraps(cells, range(len(tops))):
                     narrow = drawn.astype(np.min_scalar_type(drawn.max(initial=0)))
@@ -132,12 +134,12 @@ class _Grower(NamedTuple):
         def grow(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
             number, node = (part.as_py() for part in key)
             branch = _Branch(number, self.classes, tops[number].paths[node], tops[number].priorities[node])
-            self.grow(branch, np.concatenate([block.astype(int) for block in arrays_in(parcels.to_batches())]))
+            self.grow(branch, np.concatenate([from_bytes(block).astype(int) for block in parcels["block"].to_pylist()]))
             return branch.splits()
 
-        spark = blocks.frame.sparkSession
+        spark = counted.sparkSession
         tasks = max(1, min(len(open_nodes), spark.sparkContext.defaultParallelism))
-        parcels = blocks.frame.mapInArrow(deal, "tree bigint, node bigint, block binary")
+        parcels = counted.mapInArrow(deal, "tree bigint, node bigint, block binary")
         parcels = parcels.repartition(tasks, "tree", "node")
         top_splits = spark.createDataFrame(pa.concat_tables(top.splits() for top in tops).combine_chunks())
         return parcels.groupBy("tree", "node").applyInArrow(grow, SPLIT_SCHEMA).union(top_splits)
@@ -152,10 +154,10 @@ class _Grower(NamedTuple):
             rows = np.flatnonzero(drawn)
             yield number, np.column_stack([cells[rows, :-1], drawn[rows]])
 
-    def measure_nodes(self, tops: list[_Branch], nodes: Sequence[tuple[int, int]], cells: np.ndarray) -> np.ndarray:
-        """One block's part of the histograms of these (tree, node) pairs."""
+    def measure_nodes(self, tops: list[_Branch], nodes: Sequence[tuple[int, int]], cells: pa.RecordBatch) -> np.ndarray:
+        """One batch's part of the histograms of these (tree, node) pairs."""
         histograms = {}
-        for number, drawn in self.bootstraps(cells, sorted({number for number, _ in nodes})):
+        for number, drawn in self.bootstraps(as_matrix(cells), sorted({number for number, _ in nodes})):
             whole = self.histogram(drawn, tops[number].tree.leaves(drawn), len(tops[number].paths))
             histograms |= {pair: whole[pair[1]].copy() for pair in nodes if pair[0] == number}
         return np.stack([histograms[pair] for pair in nodes])

@@ -1,20 +1,11 @@
-"""Numeric rows as cached NumPy blocks, for fits that add something up over all rows many times."""
+"""Batches of numeric rows as NumPy arrays inside tasks, and sums over them."""
 
 import io
-import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, StructField, StructType
-
-from wherewhen.runtime import pin
-
-BLOCK_SCHEMA = StructType([StructField("block", BinaryType())])
-
-# The most partial sums that are added up in one place.
-FAN_IN = 32
 
 
 def to_bytes(array: np.ndarray) -> bytes:
@@ -34,11 +25,6 @@ def as_matrix(columns: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in columns.columns])
 
 
-def arrays_in(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The arrays in the column `block`."""
-    return (from_bytes(cell.as_py()) for batch in batches for cell in batch["block"])
-
-
 def sum_by(group_of: np.ndarray, columns: Iterable[np.ndarray | None], groups: int) -> np.ndarray:
     """A row per group, with the sum of each column. A column of None counts the rows."""
     return np.column_stack([np.bincount(group_of, column, groups) for column in columns])
@@ -67,45 +53,3 @@ def summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], zer
     total = np.zeros(shape, kind)
     total.put(slots.to_numpy(), values.to_numpy())
     return total
-
-
-class Blocks:
-    """The numeric columns of a DataFrame as matrices, cached for the length of a `with` block.
-
-    Rows are converted once. A block that is lost with its executor is rebuilt from `rows`.
-    """
-
-    def __init__(self, rows: DataFrame):
-        self.frame = rows.mapInArrow(lambda batches: (_block(as_matrix(batch)) for batch in batches), BLOCK_SCHEMA)
-
-    def __enter__(self) -> "Blocks":
-        self._partitions = self.frame.persist().rdd.getNumPartitions()
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.frame.unpersist()
-
-    def update(self, change: Callable[[np.ndarray], np.ndarray]) -> None:
-        """Replace each block by its `change`. The new blocks are pinned, so lineage does not pile up."""
-        changed = self.frame.mapInArrow(lambda batches: map(_block, map(change, arrays_in(batches))), BLOCK_SCHEMA)
-        outdated, self.frame = self.frame, pin(changed).persist()
-        outdated.unpersist()
-
-    def sum(self, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum of `measure` over all blocks, in one Spark job. Many partitions are added up in a tree."""
-        partials, partitions = self.frame.mapInArrow(_adding(measure), BLOCK_SCHEMA), self._partitions
-        while partitions > FAN_IN:
-            partitions = math.ceil(partitions / FAN_IN)
-            partials = partials.repartition(partitions).mapInArrow(_adding(np.asarray), BLOCK_SCHEMA)
-        return sum(from_bytes(row.block) for row in partials.collect())
-
-
-def _adding(measure: Callable[[np.ndarray], np.ndarray]) -> Callable:
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _block(np.asarray(sum(map(measure, arrays_in(batches)))))
-
-    return add
-
-
-def _block(array: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": pa.array([to_bytes(array)], pa.binary())})
