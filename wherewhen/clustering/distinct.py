@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.runtime import BROADCAST_BYTES, pin, pin_counted, require_columns, task_count
+from wherewhen.runtime import BROADCAST_BYTES, ROW_BYTES, pin, pin_counted, require_columns, task_count
 
 # The cluster of a point that is in none.
 NOISE = -1
@@ -40,7 +40,7 @@ class DistinctPoints(NamedTuple):
         If the results are too many to broadcast, only those of the heaviest points are. That leaves no
         hot key in the shuffle join for the others.
         """
-        broadcast_rows = broadcast_rows or BROADCAST_BYTES // (8 * len(results.columns))
+        broadcast_rows = broadcast_rows or BROADCAST_BYTES // (ROW_BYTES + 8 * len(results.columns))
         if self.size <= broadcast_rows:
             return self.rows.join(F.broadcast(results), self.features)
         total = self.points.selectExpr("sum(weight)").collect()[0][0]

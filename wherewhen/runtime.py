@@ -21,8 +21,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The most bytes that a join may broadcast. A number counts as eight.
-BROADCAST_BYTES = 40_000_000
+# The most bytes that a join may broadcast. A number counts as eight, and a row's place in the hash table as 64.
+BROADCAST_BYTES, ROW_BYTES = 40_000_000, 64
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -88,7 +88,8 @@ class Counted(NamedTuple):
     def is_small(self) -> bool:
         """Whether the table may be broadcast. Texts and arrays count by their bytes, which are measured if unknown."""
         names = self.rows.columns
-        room = BROADCAST_BYTES - sum(8 * self.size + self.column_bytes.get(name, 0) for name in names)
+        known = self.size * (ROW_BYTES + 8 * len(names)) + sum(self.column_bytes.get(name, 0) for name in names)
+        room = BROADCAST_BYTES - known
         unknown = [total for name, total in _varying_bytes(self.rows).items() if name not in self.column_bytes]
         return room >= 0 and (not unknown or sum(self.rows.agg(*unknown).first()) <= room)
 
