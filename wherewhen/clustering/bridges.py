@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame
 
 from wherewhen.clustering.distinct import DistinctPoints
 from wherewhen.clustering.kdtree import PointSet
-from wherewhen.clustering.neighbours import Neighbourhood, map_neighbourhoods
+from wherewhen.clustering.neighbours import TILE_FACTOR, Neighbourhood, map_neighbourhoods
 from wherewhen.operators.blocks import as_matrix
 from wherewhen.runtime import pin, pin_counted
 
 # Each peak is bridged to this many of the peaks nearest to it, itself included.
 BRIDGED_PEAKS = 8
 
+# So few peaks would make a single tile, so one task takes all their remaining steps.
+LAST_PEAKS = TILE_FACTOR**2
+
 
 def bridge_peaks(peaks: DataFrame, features: Sequence[str], tile_points: int) -> DataFrame:
-    """(a, b, level) for pinned peaks with a `point` and a `level`. Once they fit into a tile, one task finishes."""
+    """(a, b, level) for pinned peaks with a `point` and a `level`."""
 
     def nearest_in_tile(nearby: Neighbourhood) -> Iterator[pa.RecordBatch]:
         ids = nearby.records["point"]
@@ -44,7 +47,7 @@ def bridge_peaks(peaks: DataFrame, features: Sequence[str], tile_points: int) ->
             left = left.filter(densest)
 
     peaks, size, links = peaks.selectExpr("point", "level", "1L AS weight", *features), peaks.count(), []
-    while size > max(tile_points, BRIDGED_PEAKS):
+    while size > max(min(tile_points, LAST_PEAKS), BRIDGED_PEAKS):
         points, schema = DistinctPoints(peaks, list(features), peaks, size), "a bigint, b bigint, length double"
         near = map_neighbourhoods(points, [BRIDGED_PEAKS], nearest_in_tile, schema, tile_points)
         for end in "ab":

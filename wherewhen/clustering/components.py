@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.operators.blocks import as_matrix
+from wherewhen.operators.joins import join_lookup
 from wherewhen.runtime import Counted, pin_counted
 
 # The most edges that one task holds at a time.
@@ -34,7 +35,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Coun
 
     stars = pin_counted(edges.mapInArrow(shrink, STAR_SCHEMA))
     while stars.size > task_edges:
-        previous, stars = stars, pin_counted(_small_star(_large_star(stars.rows)))
+        previous, stars = stars, pin_counted(_small_star(pin_counted(_large_star(stars))))
         if stars.size == previous.size and stars.rows.subtract(previous.rows).isEmpty():
             return stars
     return pin_counted(stars.rows.coalesce(1).mapInArrow(shrink, STAR_SCHEMA))
@@ -42,7 +43,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Coun
 
 def with_component(rows: DataFrame, node: str, name: str, components: Counted) -> DataFrame:
     """Add the component of the column `node` under `name`. A node that is not listed is its own."""
-    return rows.join(components.lookup().toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+    names, whole_row = components.with_rows(components.rows.toDF(node, name)), F.struct(*rows.columns)
+    return join_lookup(rows, names, [node], whole_row, "left").withColumn(name, F.coalesce(name, node))
 
 
 def roots_of(parents: np.ndarray) -> np.ndarray:
@@ -63,14 +65,15 @@ def _stars(edges: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[joined], "component": nodes[roots[joined]]})
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: Counted) -> DataFrame:
     """Tie each node's higher neighbours to the lowest node next to it. An edge points from high to low."""
-    lowest = edges.groupBy("node").min("component").toDF("component", "lowest")
-    return edges.join(lowest, "component", "left").selectExpr("node", "coalesce(lowest, component) AS component")
+    lowest = edges.with_rows(edges.rows.groupBy("node").min("component").toDF("component", "lowest"))
+    tied = join_lookup(edges.rows, lowest, ["component"], F.col("node"), "left")
+    return tied.selectExpr("node", "coalesce(lowest, component) AS component")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: Counted) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    lowest = edges.groupBy("node").min("component").toDF("node", "lowest")
-    tied = edges.join(lowest, "node")
+    lowest = edges.with_rows(edges.rows.groupBy("node").min("component").toDF("node", "lowest"))
+    tied = join_lookup(edges.rows, lowest, ["node"], F.col("component"))
     return tied.selectExpr("IF(component = lowest, node, component) AS node", "lowest AS component").distinct()

@@ -1,7 +1,7 @@
 """HDBSCAN (Campello et al., 2013) on all points, for several minimum cluster sizes at once.
 
 Exact core distances come from `neighbours`, `basins` shrinks the points to a much smaller graph,
-`bridges` connects it, and `selection` finds the most stable clusters in it.
+`bridges` connects it, `chains` builds its hierarchy, and `selection` finds the most stable clusters in that.
 
 Links much longer than the core distances of both their points are measured between peaks only, so a
 merge across a wide, empty gap can come late. Everything else is exact: there is no ladder of levels.
@@ -19,8 +19,9 @@ from wherewhen.clustering.basins import STRETCH, find_basins
 from wherewhen.clustering.bridges import bridge_peaks
 from wherewhen.clustering.distinct import NOISE, DistinctPoints
 from wherewhen.clustering.neighbours import MOST_TILE_POINTS, Neighbourhood, map_neighbourhoods
-from wherewhen.clustering.selection import TASK_LINKS, select_clusters
-from wherewhen.operators.ordering import POSITION, number_rows
+from wherewhen.clustering.selection import select_clusters
+from wherewhen.operators.joins import join_lookup
+from wherewhen.operators.ordering import MOST_TASK_ROWS, POSITION, number_rows
 from wherewhen.runtime import column_names, pin, run_together
 
 
@@ -28,16 +29,16 @@ def hdbscan(
     distinct: DistinctPoints,
     min_cluster_size: int = 100,
     tile_points: int = MOST_TILE_POINTS,
-    task_links: int = TASK_LINKS,
+    task_rows: int = MOST_TASK_ROWS,
 ) -> DataFrame:
     """Add `cluster` to every row: the most stable cluster that holds it, or -1 for noise.
 
-    Clusters are numbered from 0 by their lowest `row_id`.
+    Clusters are numbered from 0 by their lowest `row_id`. `task_rows` changes only the plan.
     """
     found = _describe_tiles(distinct, [min_cluster_size], tile_points)
-    labelled = _labelled_points(found, distinct.features, min_cluster_size, tile_points, task_links).dropna()
+    labelled = _labelled_points(found, distinct.features, min_cluster_size, tile_points, task_rows).dropna()
     numbers = number_rows(labelled.groupBy("cluster").agg(F.min("point").alias("first")), "first")
-    numbered = labelled.join(numbers.lookup(), "cluster").select("point", POSITION)
+    numbered = join_lookup(labelled, numbers, ["cluster"], F.col("point")).select("point", POSITION)
     numbered = distinct.points.join(numbered, "point", "left")
     return distinct.to_rows(numbered.select(*distinct.features, F.coalesce(POSITION, F.lit(NOISE)).alias("cluster")))
 
@@ -46,10 +47,10 @@ def hdbscan_sweep(distinct: DistinctPoints, min_cluster_sizes: Sequence[int]) ->
     """For each minimum cluster size, the number of clusters and the percentage of noise."""
     sizes = sorted(set(min_cluster_sizes))
     found = _describe_tiles(distinct, sizes, MOST_TILE_POINTS)
-    runs = [partial(_labelled_points, found, distinct.features, size, MOST_TILE_POINTS, TASK_LINKS) for size in sizes]
+    runs = [partial(_labelled_points, found, distinct.features, size) for size in sizes]
     totals = reduce(DataFrame.unionByName, run_together(found.sparkSession, runs)).groupBy("min_cluster_size").agg(
         F.expr("sum(weight) AS n_points"),
-        F.expr("count_if(point = cluster) AS n_clusters"),
+        F.expr("count(DISTINCT cluster) AS n_clusters"),
         F.expr("bround(100 * sum(IF(cluster IS NULL, weight, 0)) / sum(weight), 1) AS noise_pct"),
     )
     return totals.coalesce(1).sortWithinPartitions("min_cluster_size")
@@ -78,11 +79,15 @@ def _describe_tiles(distinct: DistinctPoints, sizes: Sequence[int], tile_points:
 
 
 def _labelled_points(
-    found: DataFrame, features: Sequence[str], size: int, tile_points: int, task_links: int
+    found: DataFrame,
+    features: Sequence[str],
+    size: int,
+    tile_points: int = MOST_TILE_POINTS,
+    task_rows: int = MOST_TASK_ROWS,
 ) -> DataFrame:
-    """The points for one minimum size. A `cluster` is named by one of its own points, and noise has none."""
+    """The points for one minimum size. Noise has no `cluster`."""
     members, contacts = (found.where(f"min_size = {size} AND member = {member}") for member in (True, False))
     touched = members.selectExpr("point", "peak AS b", "level AS its_level")
     links = contacts.join(touched, "point").selectExpr("peak AS a", "b", "greatest(level, its_level) AS level")
     bridges = bridge_peaks(members.where("point = peak"), features, tile_points)
-    return select_clusters(members, links.union(bridges), size, task_links).withColumn("min_cluster_size", F.lit(size))
+    return select_clusters(members, links.union(bridges), size, task_rows).withColumn("min_cluster_size", F.lit(size))

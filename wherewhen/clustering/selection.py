@@ -1,184 +1,110 @@
-"""The most stable clusters of a graph of basins, however large the graph is.
+"""The most stable clusters of a graph of basins, by joins, aggregations and running totals over its `chains`.
 
-Each connected component of the links is a subtree of the hierarchy, and is built and judged in a task.
-Where a component has too many links for that, the links are halved at their median level. The pieces
-that the lower half ends with are the basins of the upper half, whose clusters are then handed back down.
-Every link and point takes part in one step per halving, and only counts and levels are ever fetched.
-
-An item is a point that joins the basin of its `peak` at its `level`, or else a whole piece from lower
-levels. A piece has a negative level, and is named by its lowest basin, as is a cluster.
+All that joins a chain at one level is summed into one event. From where a chain has the minimum size, the
+events at which another large piece joins cut it into spans. A span's stability is the integral of its size
+over 1 / level, which running totals give. Its gain is that stability less the best that can be had from the
+pieces that have joined so far. Choosing clusters from the leaves up then comes down to one choice per chain: the
+span of highest gain, unless that is negative. Chains of one round do not depend on each other.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.clustering.components import connected_components, with_component
-from wherewhen.clustering.hierarchy import Hierarchy, Pieces
-from wherewhen.runtime import Counted, column_names, pin, pin_counted
+from wherewhen.clustering.chains import paths_to_root
+from wherewhen.operators.joins import join_lookup
+from wherewhen.operators.ordering import MOST_TASK_ROWS, with_earlier
+from wherewhen.runtime import Counted, local_table, pin, pin_counted
 
-# About the most links, and the most items, that one task holds.
-TASK_LINKS = 500_000
-TASK_ITEMS = 500_000
+CHAIN = ["round", "node"]
 
-ITEM_SCHEMA = "point bigint, peak bigint, level double, weight bigint, stability double, best_inside double"
-BRANCH_SCHEMA = "task bigint, branch bigint, parent bigint, start double, name bigint"
-VERDICT_SCHEMA = """task bigint, branch bigint, name bigint, cluster bigint, is_root boolean, size bigint,
-    stability double, best_inside double"""
-ITEM_COLUMNS = column_names(ITEM_SCHEMA)
+# A chain's cluster holds all that joined it below `cut`. At its `end`, it brings its `parent` the `best` sum of
+# stabilities, which is `slack` more than the stability of its last span's cluster.
+VERDICT_SCHEMA = """round int, node bigint, cut double, end double, parent struct<round: int, node: bigint>,
+    best double, slack double"""
 
 
-class _Outcome(NamedTuple):
-    """What some links make of some items.
+def select_clusters(members: DataFrame, links: DataFrame, min_size: int, task_rows: int = MOST_TASK_ROWS) -> DataFrame:
+    """(point, weight, cluster) for points that join the basin of their `peak` at their `level`. Noise has no cluster.
 
-    `settled` items joined below the last merge of their component. They have the `cluster` that holds
-    them so far, and the name of the whole piece as their `peak`. `waiting` are the other items, and those pieces.
+    The `links` (a, b, level) connect all peaks. `task_rows` changes only the plan.
     """
-
-    settled: DataFrame
-    waiting: DataFrame
+    paths = paths_to_root(links)
+    spans = _spans(_events(members, paths, min_size), min_size, task_rows)
+    verdicts = [local_table(members.sparkSession, [], VERDICT_SCHEMA)]
+    for number in sorted(spans.rows.agg(F.collect_set("round")).first()[0]):
+        verdicts.append(pin(_judge_round(number, spans, reduce(DataFrame.union, verdicts), task_rows)))
+    cuts = spans.with_rows(reduce(DataFrame.union, verdicts).select(*CHAIN, "cut").dropna())
+
+    # The chosen clusters that hold a basin are nested, and the outermost replaces the others.
+    steps = paths.rows.selectExpr("peak", "path", "posexplode(path) AS (place, chain)")
+    steps = steps.selectExpr("peak", "chain.round", "chain.node", "coalesce(get(path, place - 1).end, 0) AS entered")
+    holding = join_lookup(steps, cuts, CHAIN, F.col("peak")).where("entered < cut")
+    outermost = pin_counted(holding.groupBy("peak").agg(F.expr("max(struct(cut, round, node)) AS cluster")))
+    labelled = join_lookup(members, outermost, ["peak"], F.col("point"), "left")
+    return labelled.selectExpr("point", "weight", "IF(level < cluster.cut, cluster, NULL) AS cluster")
+
+
+def _events(members: DataFrame, paths: Counted, min_size: int) -> Counted:
+    """Per chain and level: the `weight` that joins, the `large` pieces among that, and at the end its `parent`."""
+    points = join_lookup(members, paths, ["peak"], F.col("point"))
+    points = points.selectExpr("*", "size(filter(path.end, end -> end <= level)) AS missed")
+    held = points.groupBy("peak", "missed").agg(F.expr("sum(weight) AS weight"))
+    held = join_lookup(held, paths, ["peak"], F.col("missed")).selectExpr("*", "posexplode(path) AS (place, chain)")
+    held = held.where("place BETWEEN missed AND size(path) - 2")
+    pieces = held.groupBy("chain", F.expr("path[place + 1] AS above")).agg(F.expr("sum(weight) AS weight"))
+    ends = pieces.selectExpr(
+        f"""stack(2, chain, chain.end, 0L, 0, above, above, chain.end, weight, int(weight >= {min_size}), NULL)
+            AS (chain, level, weight, large, parent)"""
+    )
+    together = ends.union(points.selectExpr("path[missed]", "level", "weight", "0", "NULL"))
+    events = together.groupBy("chain.round", "chain.node", "level").agg(
+        F.expr("sum(weight) AS weight"),
+        F.expr("sum(large) AS large"),
+        F.expr("struct(max(parent.round) AS round, max(parent.node) AS node) AS parent"),
+    )
+    return pin_counted(events.withColumn("mass", F.try_divide("weight", "level")))
 
 
-def select_clusters(members: DataFrame, links: DataFrame, min_size: int, task_links: int = TASK_LINKS) -> DataFrame:
-    """(point, weight, cluster) for points with a `peak` and a `level`; noise has a null cluster.
+def _spans(events: Counted, min_size: int, task_rows: int) -> Counted:
+    """The spans from `level` to `top`, but not those of the root, which is no cluster.
 
-    The `links` (a, b, level) connect all peaks. `task_links` changes only the plan.
-    """
-    items = members.selectExpr("point", "peak", "level", "weight", "0D AS stability", "0D AS best_inside")
-    settled, waiting = _climb(items, _lowest_of_each_pair(links), min_size, task_links, depth=1)
-    # What still waits joins at the root, which is no cluster.
-    return settled.unionByName(waiting.where("level >= 0"), True).select("point", "weight", "cluster")
-
-
-def _climb(items: DataFrame, links: Counted, min_size: int, task_links: int, depth: int) -> _Outcome:
-    if links.size <= task_links:
-        return _build(*(rows.withColumn("task", F.lit(0).cast("bigint")) for rows in (items, links.rows)), min_size)
-    components = connected_components(links.rows.select("a", "b"))
-    task = F.pmod(F.xxhash64("task"), F.lit(links.size // task_links + 1))
-    by_component = with_component(links.rows, "a", "task", components)
-    crowded = not by_component.groupBy("task").count().where(F.col("count") > task_links).isEmpty()
-    if not crowded or (is_low := _lower_half(links.rows)) is None:
-        dealt = with_component(items, "peak", "task", components), by_component
-        return _build(*(rows.withColumn("task", task) for rows in dealt), min_size)
-
-    low_links = pin_counted(links.rows.where(is_low))
-    parts = connected_components(low_links.rows.select("a", "b"))
-    pieces = pin_counted(parts.rows.union(parts.rows.select("component", "component").distinct()))
-    items = items.join(pieces.lookup().toDF("peak", "piece"), "peak", "left")
-    takes_part = is_low & F.isnotnull("piece")
-    lower = _climb(pin(items.where(takes_part).select(ITEM_COLUMNS)), low_links, min_size, task_links, depth + 1)
-
-    # The level of a piece tells which halving waits for its cluster.
-    passed_up = lower.waiting.withColumn("level", F.expr(f"IF(level < 0, {-depth}, level)"))
-    others = items.where(~takes_part).withColumn("peak", F.coalesce("piece", "peak")).select(ITEM_COLUMNS)
-    high_links = with_component(with_component(links.rows.where(~is_low), "a", "ours", parts), "b", "theirs", parts)
-    high_links = _lowest_of_each_pair(high_links.selectExpr("ours AS a", "theirs AS b", "level"))
-    upper = _climb(pin(passed_up.unionByName(others)), high_links, min_size, task_links, depth + 1)
-
-    fates = pin_counted(upper.settled.where(F.col("level") == -depth))
-    handed_down = lower.settled.join(fates.lookup("point AS peak", "peak AS whole", "cluster AS above"), "peak", "left")
-    inherited = {"peak": F.coalesce("whole", "peak"), "cluster": F.coalesce("above", "cluster")}
-    settled = upper.settled.where(F.col("level") != -depth)
-    return _Outcome(pin(settled.union(handed_down.withColumns(inherited).select(settled.columns))), upper.waiting)
-
-
-def _lowest_of_each_pair(links: DataFrame) -> Counted:
-    pairs = links.where("a != b").groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
-    return pin_counted(pairs.agg(F.expr("min(level) AS level")))
-
-
-def _lower_half(links: DataFrame) -> Column | None:
-    """A test of the level that some links pass and some fail. Links of equal level are never parted."""
-    lowest, median, highest = links.selectExpr("min(level)", "percentile_approx(level, 0.5)", "max(level)").first()
-    if lowest == highest:
-        return None
-    return F.col("level") <= median if median < highest else F.col("level") < highest
-
-
-def _build(items: DataFrame, links: DataFrame, min_size: int) -> _Outcome:
-    """Build the subtrees of each `task`, place the items on their branches, and choose the clusters."""
-
-    def grow(own: pa.Table) -> pa.Table:
-        hierarchy = Hierarchy.of(*(own[name].to_numpy() for name in ("a", "b", "level")))
-        numbers = pa.repeat(own["task"][0], len(hierarchy.parent)), np.arange(len(hierarchy.parent))
-        return pa.table([*numbers, hierarchy.parent, hierarchy.start, hierarchy.name], column_names(BRANCH_SCHEMA))
-
-    def judge(own: pa.Table) -> pa.Table:
-        own = own.sort_by("branch")
-        hierarchy, (joining, mass, *carried) = _hierarchy(own), _arrays(own, "joining", "mass", *Pieces._fields)
-        chosen, grown = hierarchy.choose(joining, mass, Pieces(*carried), min_size)
-        top = hierarchy.highest(chosen)
-        verdicts = {"cluster": pa.array(hierarchy.name[top], mask=top < 0), "is_root": hierarchy.is_root}
-        return pa.table({name: own[name] for name in ("task", "branch", "name")} | verdicts | grown._asdict())
-
-    branches = pin_counted(links.groupBy("task").applyInArrow(grow, BRANCH_SCHEMA))
-    placed = pin(_placed(items, branches.rows))
-    on_branches = placed.where("branch IS NOT NULL")
-    measured = _measured(on_branches, branches, min_size).groupBy("task")
-    judged = branches.with_rows(pin(measured.applyInArrow(judge, VERDICT_SCHEMA)))
-    settled = on_branches.join(judged.lookup("task", "branch", "cluster"), ["task", "branch"])
-    pieces = judged.rows.where("is_root").selectExpr("name", "name", "-1D", *Pieces._fields)
-    waiting = placed.where("branch IS NULL").select(ITEM_COLUMNS).union(pieces)
-    return _Outcome(settled.select("point", "peak", "level", "weight", "cluster"), waiting)
-
-
-def _placed(items: DataFrame, branches: DataFrame) -> DataFrame:
-    """Add the `branch` along which each item joins, or null if that is later. Its `peak` becomes its whole piece.
-
-    A basin may have any number of points, so they are placed in shares, each with a copy of the subtrees.
+    A span `continues` if it starts where a single large piece joins a chain that is still small.
     """
-
-    def place(share: pa.Table, own: pa.Table) -> pa.Table:
-        peaks, found = _hierarchy(own.sort_by("branch")).place(*_arrays(share, "peak", "level"))
-        columns = {name: share[name] for name in (*ITEM_COLUMNS, "task")}
-        return pa.table(columns | {"peak": peaks, "branch": pa.array(found, mask=found < 0)})
-
-    # There is one row per task.
-    shares = F.broadcast(items.groupBy("task").agg(F.ceil(F.count("*") / TASK_ITEMS).alias("shares")))
-    dealt = items.join(shares, "task").withColumn("share", F.pmod(F.xxhash64("point"), "shares")).drop("shares")
-    copies = branches.join(shares, "task").withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-    together = dealt.groupBy("task", "share").cogroup(copies.drop("shares").groupBy("task", "share"))
-    return together.applyInArrow(place, f"{ITEM_SCHEMA}, task bigint, branch bigint")
-
-
-def _measured(items: DataFrame, branches: Counted, min_size: int) -> DataFrame:
-    """The branches with the arguments of `Hierarchy.choose`."""
-
-    def add_lacking(own: pa.Table) -> pa.Table:
-        own = own.sort_by("branch")
-        joining, size = _arrays(own, "joining", "size")
-        return own.append_column("lacking", [min_size - (_hierarchy(own).sizes(joining + size) - joining)])
-
-    items = items.selectExpr("*", "IF(level < 0, 0, coalesce(try_divide(1, level), double('inf'))) AS density")
-    sums = items.groupBy("task", "branch").agg(
-        F.expr("sum(IF(level < 0, 0, weight)) AS joining"),
-        F.expr("sum(weight * density) AS mass"),
-        F.expr("sum(IF(level < 0, weight, 0)) AS size"),
-        F.expr("sum(stability) AS stability"),
-        F.expr("sum(best_inside) AS best_inside"),
+    totals = with_earlier(events, CHAIN, ["level"], {"weight": F.sum, "mass": F.sum}, task_rows).fillna(0)
+    was_large, is_end = f"weight_before >= {min_size}", "parent.node IS NOT NULL"
+    bounds = totals.where(f"IF({was_large}, large > 0 OR {is_end}, weight_before + weight >= {min_size})")
+    # This falls by a span's stability from its start to its top. Enough copies of a point are infinitely stable.
+    potential = "IF(level = 0, double('inf'), weight_before / level - mass_before) AS potential"
+    bound = f"struct(level, {potential}, large + int({was_large}) AS large_pieces) AS bound"
+    bounds = pin_counted(bounds.selectExpr(*CHAIN, "level", "parent", bound))
+    last_merge = bounds.rows.where("bound.large_pieces > 1").agg(F.max("level")).first()[0] or 0.0
+    spans = with_earlier(bounds, CHAIN, ["level"], {"bound": F.max}, task_rows).selectExpr(
+        *CHAIN,
+        "bound_before.level",
+        "level AS top",
+        "greatest(bound_before.potential - bound.potential, 0) AS stability",
+        "bound_before.large_pieces = 1 AS continues",
+        "parent",
     )
-    sums = branches.rows.join(sums, ["task", "branch"], "left").fillna(0)
-    schema = sums.selectExpr("*", "0L AS lacking").schema.toNullable()
-    sums = pin(sums.groupBy("task").applyInArrow(add_lacking, schema))
+    return pin_counted(spans.where(F.col("level") < last_merge))
 
-    # Where a branch reaches the minimum size, the points up to that size count at the level of the last of them.
-    reaching = branches.with_rows(sums.where("lacking BETWEEN 1 AND joining AND mass < double('inf')"))
-    earliest = items.where("level >= 0").join(reaching.lookup("task", "branch", "lacking"), ["task", "branch"])
-    in_branch = "PARTITION BY task, branch ORDER BY level, weight"
-    earliest = earliest.selectExpr("*", f"row_number() OVER ({in_branch}) AS place").where(f"place <= {min_size}")
-    taken = f"least(weight, lacking + weight - sum(weight) OVER ({in_branch}, place)) AS taken"
-    change = F.expr(f"{min_size} * min(density) - sum(taken * density) AS change")
-    changes = earliest.selectExpr("*", taken).where("taken > 0").groupBy("task", "branch").agg(change)
-    return sums.join(changes, ["task", "branch"], "left").withColumn("mass", F.expr("mass + coalesce(change, 0)"))
 
-
-def _hierarchy(branches: pa.Table) -> Hierarchy:
-    return Hierarchy(*_arrays(branches, "parent", "start", "name"))
-
-
-def _arrays(table: pa.Table, *names: str) -> Iterator[np.ndarray]:
-    return (table[name].to_numpy() for name in names)
+def _judge_round(number: int, spans: Counted, earlier: DataFrame, task_rows: int) -> DataFrame:
+    """The rows of `VERDICT_SCHEMA` for the chains of one round, given those of all `earlier` rounds."""
+    joining = earlier.selectExpr("parent.*", "end AS level", "node AS child", "best", "slack")
+    rows = Counted(spans.rows.unionByName(joining, allowMissingColumns=True).where(f"round = {number}"), spans.size)
+    totals = with_earlier(rows, CHAIN, ["level", "top", "child"], {"best": F.sum, "slack": F.sum}, task_rows)
+    gain = "stability - coalesce(IF(continues, slack_before, best_before), 0) AS gain"
+    judged = totals.where("top IS NOT NULL").selectExpr("*", gain).groupBy(CHAIN).agg(
+        F.expr("max(struct(gain, top)) AS winner"), F.expr("max(struct(top, gain, best_before, parent)) AS last")
+    )
+    return judged.selectExpr(
+        *CHAIN,
+        "IF(winner.gain >= 0, winner.top, NULL) AS cut",
+        "last.top AS end",
+        "last.parent",
+        "coalesce(last.best_before, 0) + greatest(winner.gain, 0) AS best",
+        "nanvl(greatest(winner.gain, 0) - last.gain, 0) AS slack",
+    )

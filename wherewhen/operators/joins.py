@@ -5,12 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.runtime import Counted, shuffle_partitions, unused_name
+from wherewhen.runtime import Counted, pin, shuffle_partitions, unused_name
 
 # A key is split until each part has at most this share of an average shuffle partition.
 PARTS_PER_PARTITION = 4
 
 
+def join_lookup(
+    rows: DataFrame, table: Counted, keys: Sequence[str], spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """`join_counted` for a table with one row per key. If it is not small, the uses of each key are counted first."""
+    if table.is_small():
+        return rows.join(F.broadcast(table.rows), list(keys), how)
+    uses = unused_name(rows, unused_name(table.rows, "uses"))
+    used = pin(rows.groupBy(*keys).agg(F.count("*").alias(uses)).join(table.rows, list(keys), how))
+    return join_salted(rows, used, keys, uses, used.agg(F.sum(uses)).first()[0] or 0, spread_by, how).drop(uses)
+
+
 def join_counted(
     rows: DataFrame, table: Counted, keys: Sequence[str], uses: str, spread_by: Column, how: str = "inner"
 ) -> DataFrame:

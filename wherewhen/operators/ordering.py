@@ -1,18 +1,21 @@
-"""A global row number without a global window."""
+"""Row numbers and running totals that need no window over a whole table, or over a whole key."""
 
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant
-from wherewhen.runtime import Counted, pin
+from wherewhen.runtime import Counted, pin, task_count
 
 POSITION = "position"
 
 # `monotonically_increasing_id` is the partition number, followed by this many bits of row number.
 ROW_BITS = 33
 
+FEWEST_TASK_ROWS, MOST_TASK_ROWS = 20_000, 1_000_000
+
 
 def number_rows(rows: DataFrame, *order: str | Column) -> Counted:
     """Pin `rows` with a `position` that counts from 0 in the given order, which must have no ties.
@@ -32,3 +35,31 @@ def in_position_order(rows: DataFrame, positions: int, parts: int) -> DataFrame:
     """Sort rows that are numbered below `positions` into `parts` even ranges, without sampling them first."""
     part = F.expr(f"int({POSITION} div {positions // parts + 1})")
     return rows.repartitionById(parts, part).sortWithinPartitions(POSITION)
+
+
+def with_earlier(
+    rows: Counted,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Callable[[str], Column]],
+    task_rows: int = MOST_TASK_ROWS,
+) -> DataFrame:
+    """For each column of `totals`, add `<column>_before`: its sum, minimum or maximum over the key's earlier rows.
+
+    A large table is cut into ranges of about `task_rows` at most, right through its keys. Each part of a key
+    is then led by one extra row, which holds the total of the parts before it.
+    """
+
+    def before(within: Sequence[str], by: Sequence[str], suffix: str) -> dict[str, Column]:
+        earlier = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return {name + suffix: total(name).over(earlier) for name, total in totals.items()}
+
+    tasks = task_count(rows.rows.sparkSession, rows.size, FEWEST_TASK_ROWS, task_rows)
+    if tasks == 1:
+        return rows.rows.withColumns(before(keys, order, "_before"))
+    ranged = rows.rows.repartitionByRange(tasks, *keys, *order)
+    ranged = pin(ranged.withColumns({"_range": F.spark_partition_id(), "_is_own": F.lit(True)}))
+    parts = ranged.groupBy(*keys, "_range").agg(*(total(name).alias(name) for name, total in totals.items()))
+    led = ranged.unionByName(parts.withColumns(before(keys, ["_range"], "")), allowMissingColumns=True)
+    added = before([*keys, "_range"], ["_is_own", *order], "_before")
+    return led.withColumns(added).where("_is_own").drop("_range", "_is_own")
