@@ -1,3 +1,4 @@
+import re
 import unicodedata
 from datetime import datetime
 
@@ -55,7 +56,8 @@ CASES = {
         clock.reported_period, "string",
         {"Pela manh\ufffd": "manha", "Pela manhÃ£": "manha", " À\xa0tarde.": "tarde", "ª_noite (aprox.)": "noite"}
         | {"de madrugada": "madrugada", "Em hora incerta": "indeterminado"}
-        | dict.fromkeys(["noite", "\ufffd noite", None]),
+        | {"A №ITE": "noite", "㎀ | pela manh": None, "pela ㎃nh|": "manha"}
+        | dict.fromkeys(["noite", "\ufffd noite", "A TARǱE", None]),
     ),
     "period_of": (
         clock.period_of, "int",
@@ -114,5 +116,19 @@ def test_folding_agrees_with_python_across_scripts(spark):
     assert applied(spark, text.fold_upper, "string", texts) == expected
 
 
+def test_every_character_gives_the_capitals_of_its_folded_form(spark):
+    def is_known(code):
+        # The JVM's Unicode may be older than Python's, and then lacks the newest marks.
+        kind = unicodedata.category(chr(code))
+        return java_knows(code) if kind[0] == "M" else kind not in ("Cs", "Cn")
+
+    java_knows = spark._jvm.java.lang.Character.isDefined
+    signs = [*map(chr, filter(is_known, range(0x20000)))]
+    texts = ["x".join(signs[start : start + 50] * 2) for start in range(0, len(signs), 50)]
+    decomposed = [unicodedata.normalize("NFKD", each) for each in texts]
+    folded = ["".join(c for c in each if unicodedata.category(c)[0] != "M").upper() for each in decomposed]
+    assert applied(spark, text.ascii_capitals, "string", texts) == [re.sub("[^A-Z]+", " ", each) for each in folded]
+
+
 def test_the_city_lattice():
     assert geo.HexLattice.over(CITY_BOX, 80) == (80, -46.6, 0.007500000015, -24.1, 57.5)

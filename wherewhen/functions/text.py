@@ -1,7 +1,9 @@
 """One spelling for names that are published in many."""
 
+import re
 import unicodedata
 from functools import cache
+from itertools import filterfalse
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,11 +36,11 @@ def fold_upper(text: Column) -> Column:
 def ascii_capitals(text: Column) -> Column:
     """The letters of `fold_upper` that are A to Z, with one space for each run of anything else.
 
-    Unlike `fold_upper`, this calls no Java method, so Catalyst can move filters past it. A sign that
-    stands for several letters, such as a ligature, gives the first.
+    Unlike `fold_upper`, this calls no Java method, so Catalyst can move filters past it.
     """
-    spelled = F.translate(F.regexp_replace(text, r"\p{M}", ""), *_capitals_table())
-    return F.regexp_replace(spelled, "[^A-Z]+", " ")
+    letters = {sign: spelling for sign, spelling in _spellings().items() if len(spelling) == 1}
+    unmarked = F.regexp_replace(_spelled_out(text), r"\p{M}", "")
+    return F.regexp_replace(F.translate(unmarked, "".join(letters), "".join(letters.values())), "[^A-Z]+", " ")
 
 
 def strip_house_number(street: Column) -> Column:
@@ -52,9 +54,28 @@ def unify_dashes(text: Column) -> Column:
     return F.when(text.rlike(ALREADY_TIDY), text).otherwise(tidied)
 
 
+def _spelled_out(text: Column) -> Column:
+    """The text with capitals for each sign that stands for several letters, such as `№` or a ligature, or for none.
+
+    A glossary of these signs is put behind the few texts that have one. A look-ahead finds each sign's last
+    occurrence, which is its entry there. A lambda over the characters would end whole-stage code generation.
+    """
+    entries = {sign: spelling for sign, spelling in _spellings().items() if len(spelling) != 1}
+    signs, glossary = f"[{''.join(entries)}]", "|" + "".join(sign + spelling for sign, spelling in entries.items())
+    sign_or_glossary = rf"(?s)({signs})(?=.*\1([A-Z ]*))|\|[^|]*+\z"
+    has_sign = (F.octet_length(text) > F.length(text)) & text.rlike(signs)
+    return F.when(has_sign, F.regexp_replace(F.concat(text, F.lit(glossary)), sign_or_glossary, "$2")).otherwise(text)
+
+
 @cache
-def _capitals_table() -> tuple[str, str]:
-    """The characters whose folded form starts with A to Z, and those letters. None lies beyond Unicode's plane 1."""
-    folded = ((sign, unicodedata.normalize("NFKD", sign).upper()[0]) for sign in map(chr, range(ord("a"), 0x20000)))
-    signs, capitals = zip(*((sign, capital) for sign, capital in folded if "A" <= capital <= "Z"))
-    return "".join(signs), "".join(capitals)
+def _spellings() -> dict[str, str]:
+    """What `ascii_capitals` makes of each character that is no mark and gives no mere space. None is beyond plane 1."""
+
+    def is_mark(sign: str) -> bool:
+        return unicodedata.category(sign).startswith("M")
+
+    def spelling(sign: str) -> str:
+        return re.sub("[^A-Z]+", " ", "".join(filterfalse(is_mark, unicodedata.normalize("NFKD", sign))).upper())
+
+    changing = (sign for sign in map(chr, range(0x20000)) if unicodedata.decomposition(sign) or sign.islower())
+    return {sign: spelled for sign in filterfalse(is_mark, changing) if (spelled := spelling(sign)) != " "}
