@@ -69,16 +69,14 @@ def fill_coordinates(numbered: Counted, known: DataFrame | None = None, block_ro
     return rows.where(complete).selectExpr("*", *[f"'own' AS {source}" for source in SOURCES]).unionByName(borrowers)
 
 
-def last_known_coordinates(filled: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """What every street and district would lend after the rows of `fill_coordinates`."""
+def last_known_coordinates(filled: DataFrame) -> DataFrame:
+    """What the streets and districts in the rows of `fill_coordinates` would lend to later rows."""
     own = ", ".join(f"IF({source} = 'own', {name}, NULL)" for name, source in zip(COORDINATES, SOURCES))
     offers = filled.selectExpr(
         POSITION,
         f"""stack(2, {STREET}, NULL, {own}, NULL, {DISTRICT}, latitude, longitude)
             AS ({STREET}, {DISTRICT}, latitude, longitude)""",
     ).where(f"coalesce({STREET}, {DISTRICT}) IS NOT NULL AND coalesce(latitude, longitude) IS NOT NULL")
-    if known is not None:
-        offers = offers.unionByName(known.withColumn(POSITION, F.lit(-1)))
     return _last_values(offers, [STREET, DISTRICT], COORDINATES)
 
 

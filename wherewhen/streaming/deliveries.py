@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wherewhen.operators.fill import KNOWN_SCHEMA, fill_coordinates, last_known_coordinates
+from wherewhen.operators.fill import DISTRICT, KNOWN_SCHEMA, STREET, fill_coordinates, last_known_coordinates
 from wherewhen.operators.ordering import number_rows
 from wherewhen.operators.preparation import LAYOUT_KEY, keep_located, select_city, stack_layouts, standardize
-from wherewhen.runtime import pin
+from wherewhen.runtime import local_table, pin
 from wherewhen.settings import CITY_CODE, PREPARED_COLUMNS
 from wherewhen.sources.tables import LAYOUT_SCHEMAS
-from wherewhen.streaming.sinks import ANY_AGE, UNTIL_CAUGHT_UP, AppendTable, CurrentTable, Trigger, start
+from wherewhen.streaming.sinks import ANY_AGE, UNTIL_CAUGHT_UP, AppendTable, Trigger, start
 
 PREPARED_REPORTS = "layout string, row_id bigint, " + ", ".join(
     f"{name} {'bigint' if name == 'numero_logradouro' else 'string'}" for name in PREPARED_COLUMNS
 )
 
+LEDGER_SCHEMA = "number bigint, layout string, last_id bigint"
 NOTICE_SCHEMA = "number bigint, layout string, path string"
 NOTICES_PER_BATCH = 10_000
 
@@ -31,7 +32,8 @@ class IncrementalPreparation:
         self._folder, self._code = folder, code
         self._prepared = AppendTable(f"{folder}/prepared", PREPARED_REPORTS)
         self._seen = AppendTable(f"{folder}/seen_ids", "layout string, row_id bigint")
-        self._known = CurrentTable(f"{folder}/known_coordinates", KNOWN_SCHEMA)
+        self._known = AppendTable(f"{folder}/known_coordinates", KNOWN_SCHEMA, keys=(STREET, DISTRICT))
+        self._ledger = AppendTable(f"{folder}/deliveries", LEDGER_SCHEMA, keys=("layout",))
 
     def follow(self, spark: SparkSession, inbox: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Add each delivery that is announced in the folder `inbox`.
@@ -53,17 +55,17 @@ class IncrementalPreparation:
 
         Rows that an earlier delivery brought are passed over, so a repeat adds nothing. Any other row
         that comes out of order is an error, since it could change rows that are already written.
-        The new coordinates and the last ids are stored last and together, which commits the delivery.
+        A delivery counts once it has its row in the ledger, which is written last.
         """
         spark = delivery.sparkSession
-        marker, known = self._known.marker(spark), self._known.read(spark)
-        batch, last_ids = marker["batch"] + 1, marker.get("last_ids", {})
+        done, last_ids = self._progress(spark)
+        batch, known = done + 1, self._known.read(spark, done)
         is_new = F.lit(layout not in last_ids)
         if list(last_ids)[-1:] == [layout]:
             is_new = F.col("row_id") > last_ids[layout]
         last, earlier_rows = delivery.agg(F.max(F.when(is_new, F.col("row_id"))), F.count_if(~is_new)).first()
         if earlier_rows:
-            seen = self._seen.read(spark, marker["batch"]).where(F.col("layout") == layout)
+            seen = self._seen.read(spark, done).where(F.col("layout") == layout)
             if late := delivery.where(~is_new).select("row_id").join(seen, "row_id", "left_anti").first():
                 raise ValueError(f"Row {late.row_id} of layout {layout} is out of order: later rows are prepared")
         if last is None:
@@ -74,8 +76,14 @@ class IncrementalPreparation:
         filled = pin(fill_coordinates(number_rows(standardize(city), "row_id"), known))
         self._prepared.append(keep_located(filled), batch)
         self._seen.append(stacked, batch)
-        self._known.replace(last_known_coordinates(filled, known), batch, last_ids=last_ids | {layout: last})
+        self._known.append(last_known_coordinates(filled), batch)
+        self._ledger.append(local_table(spark, [(batch, layout, last)], LEDGER_SCHEMA), batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of all committed deliveries."""
-        return self._prepared.read(spark, self._known.marker(spark)["batch"])
+        """The rows of all finished deliveries."""
+        return self._prepared.read(spark, self._progress(spark)[0])
+
+    def _progress(self, spark: SparkSession) -> tuple[int, dict[str, int]]:
+        """The number of the last finished delivery, or -1, and the last id of each layout in the order of arrival."""
+        lines = sorted(self._ledger.read(spark).collect())
+        return lines[-1].number if lines else -1, {line.layout: line.last_id for line in lines}

@@ -8,7 +8,7 @@ from wherewhen.operators.cleaning import clean
 from wherewhen.operators.density import with_cells
 from wherewhen.operators.views import exploratory_view
 from wherewhen.plans.maps import GRIDS
-from wherewhen.streaming.sinks import UNTIL_CAUGHT_UP, CurrentTable, Trigger, start
+from wherewhen.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, Trigger, start
 
 PERIOD_CELL = ("period", "cell_y", "cell_x")
 
@@ -27,10 +27,11 @@ def keep_period_density(prepared: DataFrame, folder: str, trigger: Trigger = UNT
     """Count a stream of prepared incidents per period and cell. The state is bounded by the city's cells."""
     cells = with_cells(exploratory_view(clean(prepared)), GRIDS["density_by_period"].step)
     counts = cells.groupBy(*PERIOD_CELL).agg(F.expr("count(*) AS n"), F.expr("count_if(hour_imputed) AS n_imputed"))
-    upsert = period_density_table(folder).upserting(PERIOD_CELL)
+    upsert = period_density_table(folder).append
     return start(counts.writeStream.outputMode("update").foreachBatch(upsert), folder, trigger)
 
 
-def period_density_table(folder: str) -> CurrentTable:
+def period_density_table(folder: str) -> AppendTable:
     """The counts of `keep_period_density`, for every cell that holds an incident."""
-    return CurrentTable(f"{folder}/counts", "period string, cell_y bigint, cell_x bigint, n bigint, n_imputed bigint")
+    schema = "period string, cell_y bigint, cell_x bigint, n bigint, n_imputed bigint"
+    return AppendTable(f"{folder}/counts", schema, PERIOD_CELL)

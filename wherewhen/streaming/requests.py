@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wherewhen.models.frequency import FrequencyModels
 from wherewhen.models.menus import frequency_menus, word_menus
 from wherewhen.operators.requests import accepted, check_requests, rejected, with_features
+from wherewhen.runtime import cached
 from wherewhen.sources.model_store import load_classifier
-from wherewhen.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, DailyTable, Trigger, cached, start, state_on_disk
+from wherewhen.streaming.sinks import UNTIL_CAUGHT_UP, AppendTable, Trigger, start, state_on_disk
 
 OFFER_KEYS = ("hour_start", "status", "first_class")
 
@@ -55,12 +56,12 @@ def keep_offer_counts(
         f"{HOUR_START} AS hour_start", "status", "IF(status = 'ok', first_class, NULL) AS first_class"
     )
     counts = offers.groupBy(*OFFER_KEYS).agg(F.expr("count(*) AS n"))
-    upsert = offer_table(folder).upserting(OFFER_KEYS)
+    upsert = offer_table(folder).append
     with state_on_disk(requests.sparkSession):
         return start(counts.writeStream.outputMode("update").foreachBatch(upsert), folder, trigger)
 
 
-def offer_table(folder: str) -> DailyTable:
+def offer_table(folder: str) -> AppendTable:
     """The counts of `keep_offer_counts`."""
     schema = "hour_start timestamp_ntz, status string, first_class string, n bigint"
-    return DailyTable(f"{folder}/offers", schema, time="hour_start")
+    return AppendTable(f"{folder}/offers", schema, OFFER_KEYS)

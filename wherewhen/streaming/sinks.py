@@ -1,6 +1,6 @@
 """Parquet tables that a replayed batch cannot double, and the way streams are read and started."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 from typing import Any, NamedTuple
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wherewhen.runtime import local_table
-from wherewhen.sources.files import matches, read_json, replacing, write_json
+from wherewhen.sources.files import matches, replacing
 
 # Work off what has arrived, then stop. Pass `{"processingTime": "1 minute"}` to keep running.
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -58,20 +58,16 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch that several tables are written from, computed once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 class AppendTable(NamedTuple):
-    """A table with a partition per batch. A replayed batch rewrites its own partition."""
+    """A table with a partition per batch. A replayed batch rewrites its own partition.
+
+    With `keys`, a batch holds changes: the table then has one row per key, nulls included, in which each
+    column has the latest value that is not null. So an upsert writes only what changed, and reads nothing.
+    """
 
     folder: str
     schema: str
+    keys: Sequence[str] = ()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write the table's columns of a batch's rows."""
@@ -79,86 +75,14 @@ class AppendTable(NamedTuple):
         replacing(rows.selectExpr(*StructType.fromDDL(self.schema).names), partition).parquet(partition)
 
     def read(self, spark: SparkSession, last_batch: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those up to `last_batch`."""
+        """The table after all batches, or after `last_batch`."""
         if not matches(spark, f"{self.folder}/batch=*"):
             return local_table(spark, [], self.schema)
         rows = spark.read.schema(f"{self.schema}, batch bigint").parquet(self.folder)
-        return (rows if last_batch is None else rows.where(f"batch <= {last_batch}")).drop("batch")
-
-
-class CurrentTable(NamedTuple):
-    """A table that each batch replaces by a newer version.
-
-    Versions take turns in two folders, and count once their marker is written. So a stop at any
-    moment leaves the previous version whole.
-    """
-
-    folder: str
-    schema: str
-
-    def marker(self, spark: SparkSession) -> dict:
-        """The `batch` that wrote the current version, which is -1 before the first, and what it noted."""
-        markers = [read_json(spark, f"{self.folder}/{slot}.json") or {"batch": -1, "slot": slot} for slot in "ab"]
-        return max(markers, key=lambda marker: marker["batch"])
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current version, which is empty before the first batch."""
-        marker = self.marker(spark)
-        if marker["batch"] < 0:
-            return local_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(f"{self.folder}/{marker['slot']}")
-
-    def replace(self, rows: DataFrame, batch: int, **notes: Any) -> None:
-        """Make `rows` the current version. They may be computed from the previous one."""
-        spark = rows.sparkSession
-        slot = "a" if self.marker(spark)["slot"] == "b" else "b"
-        write_json(spark, f"{self.folder}/{slot}.json", None)
-        replacing(rows, f"{self.folder}/{slot}").parquet(f"{self.folder}/{slot}")
-        write_json(spark, f"{self.folder}/{slot}.json", {"batch": batch, "slot": slot, **notes})
-
-    def upserting(self, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-        """A batch function under which a batch's rows take the place of those with the same keys, nulls included."""
-
-        def upsert(changed: DataFrame, batch: int) -> None:
-            self.replace(_upserted(self.read(changed.sparkSession), changed, keys), batch)
-
-        return upsert
-
-
-class DailyTable(NamedTuple):
-    """A table with a partition per day of its column `time`. A batch rewrites only the days that it changes."""
-
-    folder: str
-    schema: str
-    time: str
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows of all days."""
-        return self._with_days(spark).drop("day")
-
-    def upserting(self, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-        """As `CurrentTable.upserting`. The new days are staged whole first, so a replay can finish a stopped write."""
-        staged = CurrentTable(f"{self.folder}_staged", f"{self.schema}, day date")
-
-        def upsert(arrived: DataFrame, batch: int) -> None:
-            spark = arrived.sparkSession
-            with cached(arrived.withColumn("day", F.col(self.time).cast("date"))) as changed:
-                days = [row.day for row in changed.select("day").distinct().collect()]
-                if staged.marker(spark)["batch"] != batch:
-                    is_changed = F.when(F.isnull("day"), None in days).otherwise(F.col("day").isin(days))
-                    staged.replace(_upserted(self._with_days(spark).where(is_changed), changed, keys), batch)
-            writer = replacing(staged.read(spark).repartition("day"), self.folder)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, partitionBy="day")
-
-        return upsert
-
-    def _with_days(self, spark: SparkSession) -> DataFrame:
-        if not matches(spark, f"{self.folder}/day=*"):
-            return local_table(spark, [], f"{self.schema}, day date")
-        return spark.read.schema(f"{self.schema}, day date").parquet(self.folder)
-
-
-def _upserted(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    both = stored.selectExpr("*", "false AS _changed").unionByName(changed.selectExpr("*", "true AS _changed"))
-    latest = both.selectExpr("*", f"_changed = max(_changed) OVER (PARTITION BY {', '.join(keys)}) AS _latest")
-    return latest.where("_latest").drop("_changed", "_latest")
+        rows = rows if last_batch is None else rows.where(f"batch <= {last_batch}")
+        names = rows.drop("batch").columns
+        if self.keys:
+            values = [name for name in names if name not in self.keys]
+            latest = [F.max_by(name, F.when(F.isnotnull(name), F.col("batch"))).alias(name) for name in values]
+            rows = rows.groupBy(*self.keys).agg(*latest)
+        return rows.select(names)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wherewhen.runtime import cached
 from wherewhen.settings import REPORT_COLUMNS
 from wherewhen.sources.workbooks import as_file_table, empty_workbooks, file_ledger, scan_workbooks, sheet_rows
-from wherewhen.streaming.sinks import ANY_AGE, UNTIL_CAUGHT_UP, AppendTable, Trigger, cached, start
+from wherewhen.streaming.sinks import ANY_AGE, UNTIL_CAUGHT_UP, AppendTable, Trigger, start
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
