@@ -57,6 +57,7 @@ STATEMENTS = {
     maps.density_by_period: maps_sql.DENSITY_BY_PERIOD,
     maps.density_by_hour: maps_sql.DENSITY_BY_HOUR,
     maps.density_by_class: maps_sql.DENSITY_BY_CLASS,
+    maps.class_excess_map: maps_sql.CLASS_EXCESS,
     maps.hex_density: maps_sql.HEX_DENSITY,
     maps.focus_region_split: maps_sql.FOCUS_REGIONS,
     maps.hotspot_overlap: maps_sql.HOTSPOT_OVERLAP,

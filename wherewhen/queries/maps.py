@@ -8,6 +8,7 @@ from wherewhen.operators import density
 from wherewhen.operators.classes import keep_top_classes
 from wherewhen.operators.density import CELL_COLUMNS, grid_density
 from wherewhen.operators.distributions import region_counts
+from wherewhen.operators.excess import class_excess
 from wherewhen.operators.views import exact_view, split_by_box
 from wherewhen.plans.maps import GRIDS, MAPPED_CLASSES, density_layers, point_layer, run_maps
 from wherewhen.queries.incidents import exploratory_view, geo_view
@@ -55,6 +56,11 @@ def density_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.weigh_cells(keep_top_classes(cells, MAPPED_CLASSES, weight="n"), grid, ["category", "class_rank"])
 
 
+def class_excess_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where, in each period of day, each class is commoner than the local volume of reports explains."""
+    return class_excess(exploratory_view(spark, data_dir), GRIDS["density_by_period"].step)
+
+
 def hex_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per hexagon, on a lattice that is 80 hexagons wide."""
     return density.hex_density(exploratory_view(spark, data_dir))

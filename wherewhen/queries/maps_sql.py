@@ -74,3 +74,19 @@ PERIOD_CELL_COUNTS = f"""
     SELECT period, {cell("lat", 0.004)} AS cell_y, {cell("lon", 0.004)} AS cell_x,
         count(*) AS n, count(*) FILTER (hour_imputed) AS n_imputed
     FROM exploratory GROUP BY ALL"""
+
+CLASS_EXCESS = f"""
+    WITH {VIEWS},
+    cells AS (
+        SELECT period, category, {cell("lat", 0.004)} AS cell_y, {cell("lon", 0.004)} AS cell_x, count(*) AS n
+        FROM exploratory WHERE category IS NOT NULL GROUP BY ALL),
+    shared AS (
+        SELECT *, sum(n) OVER (PARTITION BY period, category) / sum(n) OVER (PARTITION BY period) AS p FROM cells),
+    areas AS (
+        SELECT own.*, sum(near.n) FILTER (near.category = own.category)::BIGINT AS n_class, sum(near.n)::BIGINT AS n_all
+        FROM shared own JOIN cells near
+            ON near.period = own.period AND abs(near.cell_y - own.cell_y) <= 1 AND abs(near.cell_x - own.cell_x) <= 1
+        GROUP BY ALL)
+    SELECT * EXCLUDE (p), n_all * p AS expected, n_class / expected AS lift,
+        CASE WHEN p < 1 THEN (n_class - expected) / sqrt(expected * (1 - p)) END AS z
+    FROM areas"""
