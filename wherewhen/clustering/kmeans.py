@@ -23,6 +23,9 @@ from wherewhen.settings import SEED
 PATCHES = 4_096
 SETTLING_ITERATIONS = 200
 
+# A fit ends when no centre would move any further than this.
+TOLERANCE = 0.025
+
 MAX_GROUPS = 1_000
 FEWEST_TASK_ROWS, MOST_TASK_ROWS = 40_000, 4_000_000
 
@@ -93,22 +96,28 @@ class PointCloud:
         return any(len(tree.leaves) >= count for tree in self.patches(count).values())
 
     def fit(
-        self, ks: Sequence[int], starts: int = 5, tolerance: float = 0.025, max_iterations: int = 100
+        self, ks: Sequence[int], starts: int = 5, tolerance: float = TOLERANCE
     ) -> dict[tuple[int, int], Clustering]:
-        """For each (group, k), the best of several starts. Too few distinct points give fewer centres.
+        """For each (group, k), the best of several starts. Too few distinct points give fewer centres."""
+        tries = [(group, k, [self.seed, k, start]) for group in self.patches() for k in ks for start in range(starts)]
+        fitted = zip(tries, self.fit_each(tries, tolerance))
+        from_worst = sorted(fitted, key=lambda each: (each[1].rounded_inertia, each[0]), reverse=True)
+        return {(group, k): clustering for (group, k, _), clustering in from_worst}
+
+    def fit_each(
+        self, tries: Sequence[tuple[int, int, Sequence[int]]], tolerance: float = TOLERANCE, max_iterations: int = 100
+    ) -> list[Clustering]:
+        """One fit for each (group, k, seed of its random start).
 
         Each start first settles on the sizes and means of the patches, which leaves few passes to do.
         """
-        patches = self.patches(max(ks))
+        patches = self.patches(max((k for _, k, _ in tries), default=1))
         counts = [len(tree.leaves) for tree in patches.values()]
         sums = self.sum(partial(_patch_sums, patches), sum(counts), 1 + self.dimensions)
-        seeds = dict(zip(patches, np.split(sums, list(accumulate(counts)))))
-        tries = [(group, k, start) for group in seeds for k in ks for start in range(starts)]
-        centres = [_starting_centres(seeds[group], k, [self.seed, k, start]) for group, k, start in tries]
+        by_group = dict(zip(patches, np.split(sums, list(accumulate(counts)))))
+        centres = [_starting_centres(by_group[group], k, seed) for group, k, seed in tries]
         spares = {group: tree.low[tree.leaves] for group, tree in patches.items()}
-        fitted = self.refine(centres, max_iterations, tolerance, [group for group, _, _ in tries], spares)
-        from_worst = sorted(zip(tries, fitted), key=lambda each: (each[1].rounded_inertia, each[0]), reverse=True)
-        return {(group, k): clustering for (group, k, _), clustering in from_worst}
+        return self.refine(centres, max_iterations, tolerance, [group for group, _, _ in tries], spares)
 
     def refine(
         self,

@@ -15,6 +15,7 @@ from wherewhen.plans import clustering
 from wherewhen.plans.exploration import point_cloud
 from wherewhen.plans.feature_study import run_feature_study
 from wherewhen.plans.maps import MAP_POINTS
+from wherewhen.plans.stability import run_stability
 from wherewhen.queries.inputs import clean_rows, incidents_path, output_folder
 from wherewhen.runtime import collect_at_most, local_table, pin
 from wherewhen.sources.tables import read_table
@@ -41,6 +42,11 @@ def cluster_feature_study(spark: SparkSession, data_dir: str, out_dir: str | Non
     return run_feature_study(spark, incidents_path(data_dir), f"{output_folder(spark, out_dir)}/reports")
 
 
+def cluster_stability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five independent fits of nine clusters, how far they agree, and how well each cluster comes back."""
+    return run_stability(spark, incidents_path(data_dir), f"{output_folder(spark, out_dir)}/reports")
+
+
 def assign_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident with the nearest of the nine trial centres."""
     return _trial_members(spark, data_dir).select("row_id", "cluster", "distance")
