@@ -50,6 +50,18 @@ def odd_reports(columns, size, seed, missing_coordinates=0.0):
     return pa.table({"row_id": ids, **{name: pa.array([cell(name) for _ in ids], pa.string()) for name in columns}})
 
 
+def plain_reports(spark, counts):
+    """Tidy reports of one address and hour, from (year, class, how many), with a `row_id` from 0."""
+    cells = [(year and f"{year}-05-04", category) for year, category, count in counts for _ in range(count)]
+    fixed = dict.fromkeys(PREPARED_COLUMNS, "X") | {"cod_ibge": "3550308", "hora_ocorrencia_bo": "10:00:00"}
+    fixed |= {"latitude": "-23.56", "longitude": "-46.65"}
+    rows = [
+        {"row_id": row_id, **fixed, "data_ocorrencia_bo": date, "natureza_apurada": category}
+        for row_id, (date, category) in enumerate(cells)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
 def odd_requests(size, seed):
     random = Random(seed)
     table = pa.table(

@@ -18,11 +18,13 @@ from wherewhen.queries import (
 ROWS_LEFT = {
     study.full_study_run: 7,
     preparation.prepare_workbooks: 0,
+    preparation.filled_coordinate_impact: 3,
     incidents.dataset_summary: 1,
     incidents.class_imbalance: 0,
     incidents.hour_histogram: 24,
     incidents.period_histogram: 4,
     maps.city_density: 0,
+    maps.class_excess_map: 0,
     maps.focus_region_split: 2,
     features.one_hot_classes: 0,
     features.balanced_class_weights: 0,
@@ -32,7 +34,9 @@ ROWS_LEFT = {
     clusters.silhouette_by_k: 0,
     clusters.hdbscan_clusters: 0,
     clusters.cluster_feature_study: 0,
+    clusters.cluster_stability: 0,
     classifiers.baseline_models: 0,
+    classifiers.refresh_model_from_reports: 0,
     classifiers.calibrate_class_probabilities: 0,
     classifiers.train_random_forest: 0,
     scores.class_report: 0,

@@ -59,6 +59,16 @@ class Trial(NamedTuple):
     seconds: float
 
 
+class Backtest(NamedTuple):
+    """A model of earlier rows, and its metrics and `baseline_accuracy` on later ones, as far as there are any."""
+
+    classes: list[str]
+    n_train: int
+    n_test: int
+    classifier: Classifier | None
+    scores: dict[str, float]
+
+
 def run_trial(learner: Learner, training: TrainingSet, test: DataFrame) -> Trial:
     """Fit on the training rows and measure on the test rows."""
     started = time.perf_counter()
@@ -68,6 +78,24 @@ def run_trial(learner: Learner, training: TrainingSet, test: DataFrame) -> Trial
     return Trial(classifier, outcomes, scores, time.perf_counter() - started)
 
 
+def backtest(train: DataFrame, test: DataFrame, learner: Learner) -> Backtest:
+    """Fit, given two classes, and measure, given test rows. A class that training lacks is always missed.
+
+    The baseline always guesses the commonest training class, the first in code-point order on ties.
+    """
+    sizes = class_sizes(train)
+    guess = _commonest(sizes) if sizes else None
+    n_test, n_guessed = test.agg(F.count("*"), F.count_if(F.col("category") == guess)).first()
+    counts = list(sizes), sum(sizes.values()), n_test
+    if len(sizes) < 2:
+        return Backtest(*counts, None, {})
+    training = TrainingSet.of(train, sizes)
+    if not n_test:
+        return Backtest(*counts, training.fit(learner), {})
+    trial = run_trial(learner, training, test)
+    return Backtest(*counts, trial.classifier, {"baseline_accuracy": n_guessed / n_test, **trial.scores})
+
+
 def run_model_comparison(
     spark: SparkSession,
     source: str | DataFrame,

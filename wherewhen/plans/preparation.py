@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wherewhen.operators.fill import fill_coordinates
+from wherewhen.operators.fill import COORDINATES, DISTRICT, STREET, fill_coordinates
 from wherewhen.operators.ordering import POSITION, in_position_order, number_rows
 from wherewhen.operators.preparation import LAYOUT_ORDER, keep_located, select_city, stack_layouts, standardize
 from wherewhen.runtime import pin, task_count
@@ -38,6 +38,15 @@ def prepare_reports(layouts: Mapping[str, DataFrame], destination: str, code: in
     return _prepare(select_city(stacked, ("layout", *LAYOUT_ORDER), code), LAYOUT_ORDER, destination).drop("layout_no")
 
 
+def filled_reports(
+    layouts: Mapping[str, DataFrame], columns: Sequence[str] = PREPARED_COLUMNS, code: int = CITY_CODE
+) -> DataFrame:
+    """The rows of `prepare_reports`, unwritten, with at least the named `columns` and each coordinate's source."""
+    city = select_city(stack_layouts(layouts), ("layout", *LAYOUT_ORDER), code)
+    needed = dict.fromkeys(["layout", *LAYOUT_ORDER, STREET, DISTRICT, *COORDINATES, *columns])
+    return fill_coordinates(number_rows(standardize(city.select(*needed)), *LAYOUT_ORDER)).dropna(subset=COORDINATES)
+
+
 def _prepare(city: DataFrame, order: Sequence[str], destination: str) -> DataFrame:
     """Standardise, fill coordinates, and write the located rows as CSV with an index in input order."""
     numbered = number_rows(standardize(city), *order)

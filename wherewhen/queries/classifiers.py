@@ -8,10 +8,12 @@ from wherewhen.operators.sampling import Split, stratified_split
 from wherewhen.operators.views import MIN_CLASS_ROWS, exact_view, pinned_supervised_view
 from wherewhen.plans import modelling
 from wherewhen.plans.calibration import run_calibration
-from wherewhen.queries.inputs import clean_rows, incidents_path, output_folder
+from wherewhen.plans.refresh import run_refresh
+from wherewhen.queries.inputs import clean_rows, incidents_path, output_folder, report_layouts
 from wherewhen.runtime import local_table, spread
 from wherewhen.settings import FEATURES
 from wherewhen.sources.model_store import load_classifier, save_classifier, withdraw_classifier
+from wherewhen.sources.tables import read_table
 
 # Models that are validated over time learn from the years before this one.
 FIRST_TEST_YEAR = 2021
@@ -85,6 +87,12 @@ def temporal_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.temporal_validation(rows, FIRST_TEST_YEAR)
 
 
+def refresh_model_from_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the landed reports to the archive, retrain the forest, and save it if it beats the archive's own."""
+    archive = read_table(spark, data_dir, "incidents")
+    return run_refresh(archive, report_layouts(spark, data_dir), output_folder(spark, out_dir))
+
+
 def save_forest(spark: SparkSession, data_dir: str, models_dir: str) -> bool:
     """Train a forest and save it for answering requests. False, and no saved model, with fewer than two classes."""
     if forest := _train(_split(spark, data_dir), "random_forest"):

@@ -5,16 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wherewhen.operators import distributions, fill, quality
 from wherewhen.operators.cleaning import REQUIRED_COLUMNS, clean
 from wherewhen.operators.ordering import number_rows
-from wherewhen.operators.preparation import (
-    LAYOUT_KEY,
-    LAYOUT_ORDER,
-    keep_located,
-    select_city,
-    stack_layouts,
-    standardize,
-)
+from wherewhen.operators.preparation import LAYOUT_KEY, LAYOUT_ORDER, select_city, stack_layouts, standardize
 from wherewhen.operators.views import exact_view
 from wherewhen.plans import preparation
+from wherewhen.plans.fill_impact import run_fill_impact
 from wherewhen.queries.inputs import output_folder, report_layouts
 from wherewhen.runtime import Counted, spread
 from wherewhen.settings import REPORT_COLUMNS
@@ -84,6 +78,11 @@ def coordinate_fill_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fill_error(_numbered_addresses(spark, data_dir))
 
 
+def filled_coordinate_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How the city's map and the forest change when coordinates are lent by the street, and by the district too."""
+    return run_fill_impact(report_layouts(spark, data_dir), f"{output_folder(spark, out_dir)}/reports")
+
+
 def preparation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each preparation step keeps or rescues, per layout and year of publication."""
     stacked = stack_layouts(report_layouts(spark, data_dir))
@@ -99,7 +98,7 @@ def prepared_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def reports_to_hourly_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw reports of the whole state to the hours at which each main class happens in the city."""
-    prepared = keep_located(fill.fill_coordinates(_numbered_addresses(spark, data_dir, *REQUIRED_COLUMNS)))
+    prepared = preparation.filled_reports(report_layouts(spark, data_dir), REQUIRED_COLUMNS)
     return distributions.hourly_signature(exact_view(clean(prepared)))
 
 

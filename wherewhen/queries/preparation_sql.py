@@ -123,3 +123,47 @@ INCIDENTS_THROUGH_CSV = f"""
     FROM incidents"""
 
 HOURLY_SIGNATURE_OF_REPORTS = f"WITH {_STEPS}, {rules.views_of('prepared')} {rules.SIGNATURE}"
+
+# The columns of the comparison of fills that do not depend on a forest.
+MAPS_AND_BASELINES_BY_FILL = f"""
+    WITH {_STEPS}, {rules.views_of("prepared")},
+    sourced AS (
+        SELECT *, {_source("latitude")}, {_source("longitude")},
+            {rules.cell("lat", 0.0025)} AS cell_y, {rules.cell("lon", 0.0025)} AS cell_x,
+            has_exact_hour AND count(category) FILTER (has_exact_hour) OVER (PARTITION BY category) >= 50 AS teaches
+        FROM clean WHERE geo_valid),
+    fills(fill, sources) AS (
+        VALUES ('own', ['own']), ('street', ['own', 'street']), ('district', ['own', 'street', 'district'])),
+    admitted AS (SELECT * FROM fills JOIN sourced ON list_has_all(sources, [latitude_source, longitude_source])),
+    cells AS (
+        SELECT *, n / sum(n) OVER (PARTITION BY fill) AS share,
+            row_number() OVER (PARTITION BY fill ORDER BY n DESC, cell_y, cell_x) <= 100 AS is_hot
+        FROM (SELECT fill, cell_y, cell_x, count(*) AS n FROM admitted GROUP BY ALL)),
+    maps AS (
+        SELECT cells.fill, sum(cells.n)::BIGINT AS n_located,
+            sum(abs(cells.share - coalesce(own.share, 0))) / 2 AS map_shift,
+            count(*) FILTER (cells.is_hot AND own.is_hot) AS hot_kept
+        FROM cells LEFT JOIN (FROM cells WHERE fill = 'own') own USING (cell_y, cell_x) GROUP BY ALL),
+    trained AS (
+        SELECT fill, sum(n)::BIGINT AS n_train, first(category ORDER BY n DESC, category) AS guess
+        FROM (SELECT fill, category, count(*) AS n FROM admitted WHERE teaches AND year < 2025 GROUP BY ALL)
+        GROUP BY ALL)
+    SELECT maps.*, n_train, count(*) AS n_test, avg((category = guess)::INTEGER) AS baseline_accuracy
+    FROM maps JOIN trained USING (fill), (SELECT category FROM admitted WHERE fill = 'own' AND teaches AND year >= 2025)
+    GROUP BY ALL"""
+
+# The columns of a model refresh that do not depend on a forest.
+SIZES_AND_BASELINES_OF_REFRESH = f"""
+    WITH {_STEPS},
+    history AS (
+        SELECT unnest(['current', 'candidate']) AS model, * FROM incidents
+        UNION ALL BY NAME SELECT 'candidate' AS model, row_id, {_PREPARED} FROM prepared),
+    {rules.views_of("history")},
+    usable AS (SELECT model, category, year FROM clean WHERE geo_valid AND has_exact_hour AND category IS NOT NULL),
+    trained AS (
+        SELECT model, sum(n)::BIGINT AS n_train, count(*)::INTEGER AS n_classes,
+            first(category ORDER BY n DESC, category) AS guess
+        FROM (SELECT model, category, count(*) AS n FROM usable WHERE year < 2025 GROUP BY ALL)
+        WHERE n >= 50 GROUP BY ALL)
+    SELECT model, n_train, n_classes, count(*) AS n_test, avg((category = guess)::INTEGER) AS baseline_accuracy
+    FROM trained, (SELECT category FROM usable WHERE model = 'candidate' AND year >= 2025) GROUP BY ALL"""

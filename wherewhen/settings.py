@@ -22,6 +22,9 @@ class Period(NamedTuple):
 
 SEED = 42
 
+# Models that learn from the landed reports are tested on the incidents of this year and later.
+RECENT_YEAR = 2025
+
 # The municipality code of the city, its outline, and the area around its busiest avenue.
 CITY_CODE = 3550308
 CITY_BOX = Box(-24.10, -23.30, -46.90, -46.30)
