@@ -10,6 +10,7 @@ from wherewhen import cli
     [
         ("explore", "charts/hour_histogram", "hourly_signature"),
         ("maps", "density", "density_by_hour"),
+        ("excess", ".", "lift"),
         ("cloud", "point_clouds/classes", "OUTROS"),
     ],
 )
@@ -27,6 +28,13 @@ def test_training_takes_its_options(spark, small_dir, tmp_path):
     assert (tmp_path / "models" / "model.json").exists()
 
 
+def test_the_jobs_on_landed_reports_take_their_first_test_year(spark, small_dir, tmp_path):
+    cli.main(["refresh", f"{small_dir}/incidents.parquet", small_dir, str(tmp_path), "--test-from", "2024"])
+    assert json.loads((tmp_path / "reports/refresh_metrics.json").read_text())["first_test_year"] == 2024
+    cli.main(["fills", small_dir, str(tmp_path), "--test-from", "1000"])
+    assert [line.n_train for line in spark.read.parquet(f"{tmp_path}/fill_impact/comparison").collect()] == [0] * 3
+
+
 @pytest.mark.parametrize("command", [["cluster"], ["study", "--quick"]])
 def test_a_missing_source_ends_with_a_message(spark, small_dir, tmp_path, capsys, command):
     scenarios = [f"{small_dir}/scenarios.parquet"] if "study" in command else []

@@ -7,25 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wherewhen.models.evaluation import METRICS
-from wherewhen.operators.views import pinned_supervised_view
+from wherewhen.operators.excess import class_excess
+from wherewhen.operators.views import exploratory_view, pinned_supervised_view
 from wherewhen.plans.answering import word_request_menus
 from wherewhen.plans.calibration import run_calibration
 from wherewhen.plans.clustering import run_clustering
 from wherewhen.plans.exploration import run_class_point_cloud, run_exploration
 from wherewhen.plans.feature_study import SCALINGS, SETUPS, Setup, run_feature_study
+from wherewhen.plans.fill_impact import run_fill_impact
 from wherewhen.plans.inputs import clean_table
-from wherewhen.plans.maps import run_maps
+from wherewhen.plans.maps import GRIDS, run_maps
 from wherewhen.plans.modelling import run_model_comparison
 from wherewhen.plans.preparation import prepare_workbook_folder
+from wherewhen.plans.refresh import run_refresh
+from wherewhen.plans.stability import SEEDS, run_stability
 from wherewhen.plans.study import run_study
+from wherewhen.queries.inputs import report_layouts
 from wherewhen.runtime import build_session
-from wherewhen.settings import CITY_CODE, FEATURES
-from wherewhen.sources.tables import write_table
+from wherewhen.settings import CITY_CODE, FEATURES, RECENT_YEAR
+from wherewhen.sources.tables import read_prepared, write_table
 
 PATHS = {
     "pattern": "the XLSX files to read; quote it if it has wildcards",
     "destination": "the CSV folder to write, compressed if its name ends in .bz2",
     "source": "the prepared table: Parquet, .csv or .csv.bz2",
+    "landed": "the folder of the tables reports_old.parquet and reports_new.parquet",
     "scenarios": "a Parquet table of named places and hours",
     "requests": "a Parquet table of menu requests",
     "out": "the folder to write to",
@@ -53,6 +59,12 @@ def maps(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_maps(spark, args.source, args.out).groupBy("layer").count()
 
 
+def excess(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write where each class is commoner than the local volume of reports explains, and show the clearest cases."""
+    points = exploratory_view(clean_table(spark, args.source, read_once=True))
+    return write_table(class_excess(points, args.step), args.out).orderBy("z", ascending=False)
+
+
 def cloud(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the points of the three-dimensional view."""
     return run_class_point_cloud(spark, args.source, args.out).groupBy("plot_class").count()
@@ -63,6 +75,11 @@ def cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_clustering(spark, args.source, args.out).drop("centre")
 
 
+def stability(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Measure how far independent k-means fits agree, and which clusters come back."""
+    return run_stability(spark, args.source, args.out, args.k, args.seeds).drop("centres")
+
+
 def features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cluster on chosen features, or else compare the four usual choices."""
     chosen = Setup(args.columns or FEATURES, args.scaling, args.indicators, args.top)
@@ -81,6 +98,16 @@ def calibrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_calibration(rows, args.out, args.models).groupBy("role").count()
 
 
+def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add landed reports to the prepared table, retrain, and keep the better model."""
+    return run_refresh(read_prepared(spark, args.source), report_layouts(spark, args.landed), args.out, args.test_from)
+
+
+def fills(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare the map and the model with and without filled coordinates."""
+    return run_fill_impact(report_layouts(spark, args.landed), args.out, args.test_from)
+
+
 def menus(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Word the menu of every request with a saved model."""
     return write_table(word_request_menus(spark.read.parquet(args.requests), args.models).rows, args.out)
@@ -114,6 +141,13 @@ def build_parser() -> argparse.ArgumentParser:
     training.add_argument("--test-share", type=float, default=0.25)
     training.add_argument("--select-by", choices=METRICS, default="accuracy")
     command(calibrate, "source", "out", "models")
+    cells = command(excess, "source", "out")
+    cells.add_argument("--step", type=float, default=GRIDS["density_by_period"].step, help="a cell's side in degrees")
+    restarts = command(stability, "source", "out")
+    restarts.add_argument("-k", type=int, default=9, help="the number of clusters")
+    restarts.add_argument("--seeds", type=int, nargs="+", default=SEEDS, help="one for each fit")
+    for backtested in (command(refresh, "source", "landed", "out"), command(fills, "landed", "out")):
+        backtested.add_argument("--test-from", type=int, default=RECENT_YEAR, help="the first year of the test rows")
     command(menus, "requests", "models", "out")
     return parser
 
