@@ -41,6 +41,22 @@ def counting_scans(rows):
     return rows.mapInArrow(read, rows.schema), reads
 
 
+def counting_fetches(spark, patch):
+    """A list that gets the number of rows of everything that is fetched while the `patch` lasts."""
+
+    def counting(fetch):
+        def counted(rows):
+            fetched.append(len(result := fetch(rows)))
+            return result
+
+        return counted
+
+    fetched, frame = [], type(spark.range(1))
+    for name in ("collect", "toArrow", "toPandas"):
+        patch.setattr(frame, name, counting(getattr(frame, name)))
+    return fetched
+
+
 def followed_by_a_loss(spark, step):
     """After `step`, all shuffle files and cached blocks are forgotten, as if every executor had been replaced."""
 
