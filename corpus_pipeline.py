@@ -18,35 +18,52 @@ from wherewhen.llm.simhash import drop_near_duplicates
 from wherewhen.llm.toxicity import drop_toxic
 from wherewhen.queries.inputs import output_folder
 from wherewhen.runtime import build_session
-from wherewhen.sources.files import list_names
-from wherewhen.sources.tables import read_table
+from wherewhen.sources.files import fingerprint, list_names, read_json, write_json
+from wherewhen.sources.tables import read_table, table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the data folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the data folder's labelled documents finds toxic.
+
+    A text of any length is judged by its worst window, and one exactly at the cutoff stays.
+    """
     return drop_toxic(docs, severity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. Texts without words are one group."""
+    """Keep the first document of each SimHash group. Texts without words are one group.
+
+    A long text counts in full. Of rows that tie, in their id and text, one stays.
+    """
     return drop_near_duplicates(docs, SIMHASH)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with `[SECRET]` in the place of each secret."""
+    """Keep every document, with `[SECRET]` in the place of each secret.
+
+    A long text is scanned to its end, and secrets that overlap or start together get one mask.
+    """
     return redact_secrets(docs, secret_scanner())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its share of the words. A document comes up to three times, under its own id."""
+    """Give each source its share of the words. A document comes up to three times, under its own id.
+
+    A document is taken whole or not at all, however long it is. Repeated rows draw the same lot, and fare alike.
+    """
     return mix_documents(docs, MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token `ids` of each piece of each row, with its `sequence_id` and its `offset` there."""
+    """The token `ids` of each piece of each row, with its `sequence_id` and its `offset` there.
+
+    A long text is cut into as many pieces as it needs. Pieces of equal length take their places by a hash.
+    """
     return pack_pieces(cut_pieces(docs, sequence_vocabulary()))
 
 
+INPUTS, INPUTS_FILE = ("documents", "labels"), "inputs.json"
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("simhash_near_dedup", remove_near_duplicates),
@@ -59,8 +76,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to `documents`, each into a subfolder of `out_dir` or of a new place in the shared folder.
 
-    With `resume`, work starts after the stages that an earlier run finished, which must have had the same
-    data. Nothing is overwritten: if a stage still to run has files in its folder, the run fails before any work.
+    With `resume`, work starts after the stages that an earlier run finished. Nothing is overwritten: the run fails
+    before any work if a stage still to run has files in its folder, or if the finished ones came from other data.
     """
     folder = output_folder(spark, out_dir)
     paths = [f"{folder}/{name}" for name, _ in STAGES]
@@ -68,6 +85,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bo
     finished = [*("_SUCCESS" in names for names in contents), False].index(False) if resume else 0
     if occupied := [path for path, names in zip(paths[finished:], contents[finished:]) if names]:
         raise FileExistsError(f"Will not write over the files in {', '.join(occupied)}")
+    inputs = {name: fingerprint(spark, table_path(sf_dir, name)) for name in INPUTS}
+    if not finished:
+        write_json(spark, f"{folder}/{INPUTS_FILE}", inputs)
+    elif read_json(spark, f"{folder}/{INPUTS_FILE}") != inputs:
+        raise FileExistsError(f"Will not resume: the stages in {folder} were made from other data")
 
     docs = spark.read.parquet(paths[finished - 1]) if finished else read_table(spark, sf_dir, "documents")
     for (_, stage), path in zip(STAGES[finished:], paths[finished:]):
