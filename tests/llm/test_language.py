@@ -1,4 +1,5 @@
 import math
+import pickle
 import re
 import zlib
 from collections import Counter
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.comparing import counting_fetches
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, prose, table
 from wherewhen.llm import language
 from wherewhen.llm.language import fit_language_models, identify_languages, text_costs
@@ -89,12 +91,25 @@ def test_a_bounded_model_still_identifies(spark, training):
     assert all(row.lang_pred == row.lang for row in identify_languages(docs, small).collect())
 
 
-def test_a_large_alphabet_keeps_over_a_million_grams(spark):
+def test_a_large_alphabet_keeps_over_a_million_grams(spark, monkeypatch):
+    fetched = counting_fetches(spark, monkeypatch)
+    monkeypatch.delattr(type(spark.sparkContext), "broadcast")
     letters = np.random.default_rng(1).integers(0x4E00, 0x9F00, (100, 4_500))
     docs = table(spark, [(number, "".join(map(chr, row)), "zz") for number, row in enumerate(letters)])
     fitted = [f"   {row.text} " for row in docs.where("pmod(xxhash64(text), 10) != 0").collect()]
     grams = {text[end - size : end] for text in fitted for end in range(4, len(text) + 1) for size in (1, 2, 3, 4)}
-    assert len(fit_language_models(docs).tables[0][0]) == len(grams) > 1_000_000
+    models = fit_language_models(docs)
+    assert len(models.tables[0][0]) == len(grams) > 1_000_000
+    assert sum(fetched) < 100 and len(pickle.dumps(models)) < 2_000
+
+
+def test_many_shards_of_which_few_stay_open_give_the_same_costs(training, models, monkeypatch, tmp_path):
+    monkeypatch.setattr("wherewhen.llm.hash_tables.SHARD_ENTRIES", 10)
+    monkeypatch.setattr("wherewhen.llm.hash_tables.OPEN_BYTES", 500)
+    sharded = fit_language_models(training, order=3, reject_rate=0.05, folder=str(tmp_path))
+    texts = pa.array([prose("new", 50, lang) for lang in SYLLABLES])
+    assert len(list(tmp_path.iterdir())) > 30 and (sharded.last_bins == models.last_bins).all()
+    assert text_costs(texts, sharded.tables, 3)[0] == pytest.approx(text_costs(texts, models.tables, 3)[0])
 
 
 def test_odd_rows_teach_and_are_identified(odd_docs):

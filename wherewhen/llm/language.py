@@ -1,9 +1,9 @@
 """Language identification by interpolated Kneser-Ney character models (Kneser and Ney, 1995; Chen and Goodman, 1999).
 
 Spark counts the n-grams of all training texts and derives the continuation counts and discounts. Each
-language's model is then two sorted arrays of hashes with their weights. A text gets the language whose
-model needs the fewest bits per character. A tenth of the training texts is kept out of the counts, to
-calibrate the confidence and to learn how many bits are too many for each language.
+language's model is then two `hash_tables` of sorted hashes with their weights, which stay in the shared folder.
+A text gets the language whose model needs the fewest bits per character. A tenth of the training texts is kept
+out of the counts, to calibrate the confidence and to learn how many bits are too many for each language.
 """
 
 import logging
@@ -19,8 +19,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wherewhen.functions.ranking import label_of
+from wherewhen.llm.hash_tables import HashTable, write_hash_tables
 from wherewhen.llm.texts import flat_bytes, map_texts, number_distinct, per_text, slices, whole_text
-from wherewhen.runtime import column_names, fetch_at_most, pin, pin_counted, unused_name
+from wherewhen.runtime import column_names, fetch_at_most, new_folder, pin, pin_counted, unused_name
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +45,8 @@ SHARPNESSES = tuple(2 ** (-step / 2) for step in range(16))
 
 VERDICT_SCHEMA = "lang_pred string, score double, cross_entropy double, rejected boolean"
 
-# One language: its n-grams' sorted hashes and discounted probabilities, then its contexts' and their back-off weights.
-Tables = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# One language: the discounted probabilities of its n-grams, and the back-off weights of their contexts.
+Tables = tuple[HashTable, HashTable]
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class LanguageModels:
 
 
 def fit_language_models(
-    docs: DataFrame, order: int = 4, max_grams: int | None = None, reject_rate: float = 0.01
+    docs: DataFrame, order: int = 4, max_grams: int | None = None, reject_rate: float = 0.01, folder: str | None = None
 ) -> LanguageModels:
     """Learn from the `text` and `lang` of all rows. Rows without a language or a letter teach nothing.
 
@@ -67,6 +69,7 @@ def fit_language_models(
     Then a warning is logged, the languages and orders with most n-grams lose their rarest, and the
     weight of those goes to the shorter n-grams. At most `reject_rate` of new texts in a language are
     expected to be rejected; a language with too few calibration texts to promise that rejects none.
+    The models are written to `folder`, or else to a new place in the shared folder.
     """
     calibrates = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
     labelled = docs.select(F.col("lang").cast("string"), whole_text(F.col("text")).alias("text"))
@@ -74,9 +77,9 @@ def fit_language_models(
     grams = pin(_smoothed(_count_grams(labelled, order), order, max_grams))
     is_apart = dict(grams.select("lang", "apart").distinct().collect())
     languages = sorted(is_apart)
-    # Only one language at a time is held as strings.
-    own_grams = (grams.where(F.col("lang") == language).select("gram", "discounted") for language in languages)
-    tables = [_tables(own.toArrow(), order) for own in own_grams]
+    entries = _table_entries(grams, languages, order)
+    folder = folder or new_folder(docs.sparkSession, "language-models")
+    tables = list(batched(write_hash_tables(entries, 2 * len(languages), folder), 2))
     models = LanguageModels(order, languages, tables, np.full(len(languages), ENTROPY_BINS))
     fitted_apart = [language for language in languages if is_apart[language]]
     held_back = labelled.where(F.col("calibrates") & F.col("lang").isin(fitted_apart))
@@ -92,16 +95,16 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     as is every text if no language was learned. A long text counts in full. Every row is judged by
     itself, so repeated rows stay repeated and an empty table stays empty.
     """
-    shared, bare = docs.sparkSession.sparkContext.broadcast(models.tables), replace(models, tables=[])
 
     def identify(texts: pa.StringArray) -> pa.Array:
-        bits, lengths = text_costs(texts, shared.value, bare.order)
-        known = (lengths > 0) & bool(bare.languages)
+        bits, lengths = text_costs(texts, models.tables, models.order)
+        known = (lengths > 0) & bool(models.languages)
         bits = np.column_stack([bits, np.where(known, np.inf, -1.0)])
         best, entropy = bits.argmin(axis=1), bits.min(axis=1) / np.maximum(lengths, 1)
-        score = known / _relative_likelihoods(bits, bare.sharpness).sum(axis=1)
-        rejected = _entropy_bin(entropy) > np.append(bare.last_bins, -1)[best]
-        verdicts = pa.array([*bare.languages, UNDETERMINED]).take(best), score, pa.array(entropy, mask=~known), rejected
+        score = known / _relative_likelihoods(bits, models.sharpness).sum(axis=1)
+        rejected = _entropy_bin(entropy) > np.append(models.last_bins, -1)[best]
+        names = pa.array([*models.languages, UNDETERMINED]).take(best)
+        verdicts = names, score, pa.array(entropy, mask=~known), rejected
         return pa.StructArray.from_arrays(verdicts, column_names(VERDICT_SCHEMA))
 
     verdict = unused_name(docs, "verdict")
@@ -116,12 +119,13 @@ def text_costs(texts: pa.StringArray, tables: list[Tables], order: int) -> tuple
         filled = np.flatnonzero(np.diff(bounds))
         lengths += np.diff(bounds)
         endings = [grams[:, start:] for start in reversed(range(order))]
-        keys = [[np.unique(_hashes(part), return_inverse=True) for part in (each, each[:, :-1])] for each in endings]
-        for language, (gram_hashes, discounted, context_hashes, backoffs) in enumerate(tables):
+        (ending, of_ending), (context, of_context) = (
+            np.unique([_hashes(each[:, :stop]) for each in endings], return_inverse=True) for stop in (None, -1)
+        )
+        for language, (discounted, backoffs) in enumerate(tables):
             probability = 1 / CODE_POINTS
-            for (ending, of_gram), (context, of_context) in keys:
-                backoff = _find(context, context_hashes, backoffs, 1.0)[of_context]
-                probability = _find(ending, gram_hashes, discounted, 0.0)[of_gram] + backoff * probability
+            for own, backoff in zip(discounted.find(ending, 0.0)[of_ending], backoffs.find(context, 1.0)[of_context]):
+                probability = own + backoff * probability
             cost = np.rint(-BIT * np.log2(probability)).astype(np.int64)
             costs[filled, language] += np.add.reduceat(cost[occurrences], bounds[filled])
     return costs / BIT, lengths
@@ -185,20 +189,22 @@ def _last_stored_rank(spectrum: DataFrame, max_grams: int) -> int:
     return int(ranks[last])
 
 
-def _tables(grams: pa.Table, order: int) -> Tables:
-    """One language's arrays. Shorter n-grams are padded with leading zeros, which leave their hashes as they are."""
-    padded = pc.utf8_lpad(grams["gram"].combine_chunks().cast(pa.string()), order, "\0")
-    points = _code_points(padded).reshape(-1, order)
-    by_hash = np.argsort(_hashes(points))
-    points, discounted = points[by_hash], grams["discounted"].to_numpy()[by_hash]
-    contexts, context_of = np.unique(_hashes(points[:, :-1]), return_inverse=True)
-    backoffs = np.maximum(1 - np.bincount(context_of, discounted), np.finfo(float).eps)
-    return _hashes(points), discounted, contexts, backoffs
+def _table_entries(grams: DataFrame, languages: list[str], order: int) -> DataFrame:
+    """(table, hash, value) for the `Tables` of all languages in turn."""
+
+    def hashed(keys: pa.StringArray) -> pa.Array:
+        # Shorter keys are padded with leading zeros, which leave their hashes as they are.
+        return pa.array(_hashes(_code_points(pc.utf8_lpad(keys, order, "\0")).reshape(-1, order)))
+
+    grams = grams.withColumn("table", 2 * label_of(F.col("lang"), languages)).select("table", "gram", "discounted")
+    left_over = F.greatest(1 - F.sum("discounted"), F.lit(np.finfo(float).eps))
+    contexts = grams.groupBy(F.col("table") + 1, F.expr("left(gram, length(gram) - 1)")).agg(left_over)
+    entries = grams.union(contexts).toDF("table", "key", "value")
+    return entries.select("table", per_text(hashed, "bigint", F.col("key")).alias("hash"), "value")
 
 
 def _calibrated(models: LanguageModels, held_back: DataFrame, reject_rate: float) -> LanguageModels:
     """Choose the sharpness of least squared error, and each language's conformal quantile of the cross-entropy."""
-    shared = held_back.sparkSession.sparkContext.broadcast(models.tables)
     languages, order = models.languages, models.order
     errors = [f"error_{step}" for step in range(len(SHARPNESSES))]
 
@@ -206,7 +212,7 @@ def _calibrated(models: LanguageModels, held_back: DataFrame, reject_rate: float
         for batch in batches:
             truths = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
             for rows, texts in slices(batch["text"]):
-                bits, lengths = text_costs(texts, shared.value, order)
+                bits, lengths = text_costs(texts, models.tables, order)
                 own = np.arange(len(texts)), truths[rows]
                 columns = {"language": own[1], "bin": _entropy_bin(bits[own] / np.maximum(lengths, 1))}
                 for name, sharpness in zip(errors, SHARPNESSES):
@@ -266,12 +272,7 @@ def _hashes(points: np.ndarray) -> np.ndarray:
     for column in points.T:
         hashes += column
         hashes *= HASH_MULTIPLIER
-    return hashes ^ (hashes >> np.uint64(32))
-
-
-def _find(wanted: np.ndarray, hashes: np.ndarray, values: np.ndarray, default: float) -> np.ndarray:
-    at = np.searchsorted(hashes, wanted).clip(max=len(hashes) - 1)
-    return np.where(hashes[at] == wanted, values[at], default)
+    return (hashes ^ (hashes >> np.uint64(32))).view(np.int64)
 
 
 def _relative_likelihoods(bits: np.ndarray, sharpness: float) -> np.ndarray:

@@ -21,12 +21,12 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wherewhen.llm.id_ranges import in_id_order
+from wherewhen.llm.storage import file_system_of
 from wherewhen.llm.texts import cut_bytes, ids_and_texts, map_texts, slices
 from wherewhen.llm.tokens import ID_TYPE, Vocabulary
 from wherewhen.runtime import collect_at_most, column_names
@@ -66,7 +66,7 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, folder: str, bloc
             return
         part = TaskContext.get().partitionId()
         name = f"ids-{part:06d}-{uuid.uuid4().hex}.bin"
-        system, path = _file_system(uri)
+        system, path = file_system_of(uri)
         system.create_dir(path)
         with system.open_output_stream(f"{path}/{name}") as stream:
             writer = TokenFileWriter(stream, bits, block_ids)
@@ -91,7 +91,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = full_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _file_system(uri)
+        system, path = file_system_of(uri)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with system.open_input_file(f"{path}/{entry['file']}") as source:
                 yield from _document_batches(TokenFile(source), entry["start"])
@@ -114,7 +114,7 @@ def read_token_ranges(ranges: DataFrame, folder: str) -> DataFrame:
     bounds = np.cumsum([0, *(entry.tokens for entry in files)]).tolist()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _file_system(uri)
+        system, path = file_system_of(uri)
         opened = lru_cache(maxsize=2)(lambda number: TokenFile(system.open_input_file(f"{path}/{names[number]}")))
 
         def parts(start: int, stop: int) -> Iterator[np.ndarray]:
@@ -242,8 +242,3 @@ def _document_batches(file: TokenFile, file_start: int) -> Iterator[pa.RecordBat
                 "ids": cut_bytes(ids, (bounds - bounds[0]) * ID_TYPE.itemsize, pa.binary()),
             }
         )
-
-
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI. Only S3 goes by another scheme there."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
