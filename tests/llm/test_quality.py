@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,29 @@ def test_the_limit_holds_in_every_stratum_where_a_stricter_cutoff_would_make_few
     assert 0.05 > loud.risk_bound == pytest.approx(rate_upper_bound(loud.rejected, loud.good, 0.05 / 2))
 
 
+def test_the_cutoffs_are_those_of_trying_every_rung(spark):
+    labelled = overlapping(spark, {"calm": 3_000, "loud": 1_500}, seed=4)
+    certificates = calibrate_thresholds(labelled.drop("quality"), labelled, ONE_RULE).certificates
+    rows = labelled.selectExpr("*", "pmod(xxhash64(doc_id), 4) = 0 AS proposes").toPandas()
+    usual = rows.noise[rows.proposes & (rows.quality == 1)]
+    for name, holdout in rows[~rows.proposes].groupby("stratum"):
+        good, bad, safe = holdout.noise[holdout.quality == 1], holdout.noise[holdout.quality == 0], {}
+        for cutoff in usual.mean() + usual.std(ddof=0) * 2 ** np.arange(6, -0.1, -0.25):
+            lost = int((good > cutoff).sum())
+            if sum(math.comb(len(good), k) * 19 ** (len(good) - k) for k in range(lost + 1)) / 20 ** len(good) > 0.025:
+                break
+            safe[cutoff] = lost + (bad <= cutoff).sum()
+        assert certificates[name].cutoffs["noise"] == pytest.approx(min(safe, key=safe.get), abs=1e-4)
+        assert certificates[name].good == len(good)
+
+
+def test_a_well_labelled_stratum_is_never_pooled(spark):
+    labelled = overlapping(spark, dict.fromkeys(["a", "b", "c"], 600) | {"rare": 40}, seed=5)
+    assert len(calibrate_thresholds(labelled.drop("quality"), labelled, replace(ONE_RULE, max_strata=3)).strata) == 3
+    with pytest.raises(ValueError, match="max_strata"):
+        calibrate_thresholds(labelled.drop("quality"), labelled, replace(ONE_RULE, max_strata=2))
+
+
 def test_small_strata_are_pooled_and_too_few_labels_certify_nothing(spark):
     labelled = overlapping(spark, {"calm": 2_000, None: 300, **{f"rare {n}": 60 for n in range(20)}}, seed=3)
     thresholds = calibrate_thresholds(labelled.drop("quality"), labelled, ONE_RULE)

@@ -47,7 +47,8 @@ POOL = "(pooled)"
 class RiskControl:
     """With probability `confidence`, no stratum loses over `max_false_rejection` of its good documents to the cutoffs.
 
-    That holds if the labelled documents are a random sample. Beyond the `max_strata` largest, strata are pooled.
+    That holds if the labelled documents are a random sample. If more than `max_strata` strata have labels
+    enough for a guarantee of their own, the calibration fails, and does not pool them.
     """
 
     stratum: str = "lang"
@@ -158,12 +159,15 @@ def _propose_ladder(good: DataFrame, rules: Mapping[str, str]) -> list[dict[str,
 def _strata_that_stand_alone(good: DataFrame, control: RiskControl) -> list[str]:
     """The largest strata, as long as each could be certified despite one false rejection. Only sizes decide this."""
     sizes = good.where(F.col("stratum") != POOL).groupBy("stratum").count()
-    largest = sizes.orderBy(F.desc("count"), "stratum").limit(control.max_strata).collect()
-    return [
+    largest = sizes.orderBy(F.desc("count"), "stratum").limit(control.max_strata + 1).collect()
+    strata = [
         name
         for tests, (name, size) in enumerate(largest, 2)
         if binomial_tail(1, size, control.max_false_rejection) <= (1 - control.confidence) / tests
     ]
+    if len(strata) > control.max_strata:
+        raise ValueError(f"More than {control.max_strata:,} strata could have their own cutoffs: raise max_strata")
+    return strata
 
 
 def _certify(bad: np.ndarray, good: np.ndarray, ladder: list[dict], risk: float, level: float) -> Certificate | None:
