@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -41,11 +42,24 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_pat
 
 @pytest.mark.parametrize("fixture", ["odd_docs", "no_docs"])
 def test_odd_rows_and_empty_tables_pass_through_all_stages(spark, small_dir, request, fixture):
-    docs = given = request.getfixturevalue(fixture)
+    tables = [request.getfixturevalue(fixture)]
     for _, stage in corpus_pipeline.STAGES:
-        assert docs.dtypes == given.dtypes
-        docs = pin(stage(spark, docs, small_dir))
-    assert docs.isEmpty() == given.isEmpty()
+        assert tables[-1].dtypes == tables[0].dtypes
+        tables.append(pin(stage(spark, tables[-1], small_dir)))
+    given, harmless, distinct, masked, mixed, pieces = (Counter(rows.collect()) for rows in tables)
+
+    def wordings(rows):
+        return Counter(tuple((row.text or "").encode().split()) for row in rows.elements())
+
+    assert harmless == given and distinct <= harmless and wordings(distinct) == Counter(set(wordings(given)))
+    assert masked == distinct and set(mixed) <= set(masked) and max(mixed.values(), default=0) <= 3
+    tokenizer, expected, packed = Tokenizer.from_file(sequence_vocabulary().path), Counter(), Counter()
+    for row, copies in mixed.items():
+        expected[row.doc_id] += copies * (len(tokenizer.encode(row.text or "")) + 1)
+    for piece in pieces:
+        packed[piece.doc_id] += piece.length
+    assert packed == expected and bool(pieces) == bool(given)
+    assert_gapless(list(pieces), 2048)
 
 
 def test_losing_the_executors_after_every_step_changes_nothing(spark, small_dir, monkeypatch):
@@ -76,6 +90,16 @@ def test_a_failed_run_is_resumed_after_its_finished_stages(spark, small_dir, tmp
     assert calls == ["doubled", "fragile", "fragile"] and f"fragile: {rows} rows" in capsys.readouterr().out
 
 
+def test_stages_of_other_data_are_not_resumed(spark, small_dir, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("same", lambda spark, docs, data_dir: docs)])
+    for name in ("documents.parquet", "labels.parquet"):
+        shutil.copyfile(f"{small_dir}/{name}", tmp_path / name)
+    corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    shutil.copyfile(f"{medium_dir}/labels.parquet", tmp_path / "labels.parquet")
+    with pytest.raises(FileExistsError, match="other data"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", resume=True)
+
+
 def test_a_half_written_stage_is_neither_used_nor_touched(spark, small_dir, tmp_path):
     leftover = tmp_path / "secret_scan" / "_temporary"
     leftover.mkdir(parents=True)

@@ -51,7 +51,7 @@ def assert_gapless(rows, capacity):
     for row in sorted(rows, key=lambda row: row.offset):
         assert row.offset == filled[row.sequence_id]
         filled[row.sequence_id] += row.length
-    assert max(filled.values()) <= capacity and sorted(filled) == list(range(len(filled)))
+    assert max(filled.values(), default=0) <= capacity and sorted(filled) == list(range(len(filled)))
     return filled
 
 

@@ -1,8 +1,10 @@
 """All keys, tokens and passwords here are made up for the tests."""
 
+import base64
 import hashlib
 import re
 import string
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -27,6 +29,35 @@ def spans_by_plain_patterns(text):
     return [f"{kind}:{start}:{end}" for start, end, _, kind in sorted(spans, key=lambda span: span[::2])]
 
 
+def plain_token_count(value, ranks):
+    """Byte-pair merges, always the one of lowest rank, within each run of letters or of digits."""
+    total = 0
+    for run in re.findall(rb" ?[A-Za-z]+|[0-9]+", value.encode()):
+        parts = [bytes([code]) for code in run]
+        while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+            at = min(merges)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        total += len(parts)
+    return total
+
+
+def is_plainly_random(value, ranks):
+    parts = re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+", value)
+    words = [part.lower() for part in parts if part.isalpha()]
+    cuts = sum(min(plain_token_count(space + word, ranks) for space in ("", " ")) - 1 for word in words)
+    is_name = len(value) >= 4 * len(parts) and len("".join(words)) >= 4 * cuts
+    return len(value) >= 20 and len(value) / plain_token_count(value, ranks) < 1.9 and not is_name
+
+
+def test_random_strings_are_those_of_a_plain_count_of_tokens(spark):
+    lines = map(str.split, Path(secret_scanner().vocabulary).read_text().splitlines())
+    ranks, random = {base64.b64decode(token): int(rank) for token, rank in lines}, Random(3)
+    pieces = ["Stream", "reader", "Window", "x", "Zq", "wkj", "7", "2048", "VZ", "qzxv"]
+    values = ["".join(random.choices(pieces, k=random.randint(3, 14))) for _ in range(600)]
+    expected = [("random", value) for value in values if is_plainly_random(value, ranks)]
+    assert secrets_of(spark, [" é ".join(values)]) == [expected] and 50 < len(expected) < 400
+
+
 def test_the_patterns_and_their_lengths(spark):
     cases = {
         '\U0001f600 é "API_KEY" : \'abcdefghijkl\'': [("assign", "abcdefghijkl")],

@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import Counter
 
@@ -10,6 +11,24 @@ from wherewhen.llm.queries import sharded_documents
 from wherewhen.llm.sharding import TABLE_SIZE, assign_shards, lookup_table, write_shards
 
 
+def plain_table(turns, size):
+    """Each shard walks its own permutation of the slots, and stops at the first free one."""
+    digests = {shard: hashlib.sha256(b"%d" % shard).hexdigest() for shard in turns}
+    at, owners = {shard: int(digest[:16], 16) % size for shard, digest in digests.items()}, {}
+    order = sorted(Counter(turns).elements())
+    while len(owners) < size:
+        shard = order[len(owners) % len(order)]
+        while at[shard] in owners:
+            at[shard] = (at[shard] + int(digests[shard][16:32], 16) % (size - 1) + 1) % size
+        owners[at[shard]] = shard
+    return [owners[slot] for slot in range(size)]
+
+
+@pytest.mark.parametrize(("turns", "size"), [({0: 1}, 2), ({9: 1, 4: 3, 70: 2}, 101)])
+def test_the_table_equals_a_plain_walk(turns, size):
+    assert lookup_table(turns, size) == plain_table(turns, size)
+
+
 def test_shares_differ_by_one_turn_at_most():
     assert set(Counter(lookup_table(64)).values()) == {1_024, 1_025}
     assert Counter(lookup_table({9: 1, 4: 3}, size=101)) == {4: 76, 9: 25}
@@ -41,7 +60,8 @@ def test_odd_rows_are_written_once_and_equal_keys_stay_together(odd_docs, no_doc
 
 
 def test_the_sample_documents_lie_where_the_table_says(spark, medium_dir, tmp_path):
-    owners, rows = lookup_table(64), sharded_documents(spark, medium_dir, f"{tmp_path}/shards").collect()
+    owners = plain_table(dict.fromkeys(range(64), 1), TABLE_SIZE)
+    rows = sharded_documents(spark, medium_dir, f"{tmp_path}/shards").collect()
     assert len(rows) == 1_000 and len(list(tmp_path.glob("shards/shard=*"))) == 64
     for row in rows:
         draw = int.from_bytes(xxhash.xxh64_digest(row.doc_id.to_bytes(8, "little"), 42), signed=True)

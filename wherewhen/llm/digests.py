@@ -86,7 +86,8 @@ def digest_documents(docs: DataFrame, rarity: Rarity | None = None) -> DataFrame
 def likeness(one: Column, other: Column) -> Column:
     """How much of the smaller digest the other one holds: 0 for no more than chance, 1 for all. Null if either is null.
 
-    Each filter is scored against its best match in the other chain, and counts by its number of bits.
+    Each filter is scored against its best match in the other chain, and counts by its number of bits. The time
+    grows with the product of the two lengths, and is about half a second for two texts of 8 MB.
     """
 
     def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
