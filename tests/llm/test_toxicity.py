@@ -1,5 +1,8 @@
 """The insults here are nonsense words, made up for the tests."""
 
+import math
+import re
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -7,9 +10,11 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, in_any_order, prose, table
+from wherewhen.llm import ordinal
 from wherewhen.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
 from wherewhen.llm.queries import severity_model, toxicity_grades
-from wherewhen.llm.toxicity import Training, drop_toxic, fit_severity, score_toxicity
+from wherewhen.llm.toxicity import SeverityModel, Training, drop_toxic, fit_severity, score_toxicity
+from wherewhen.operators.blocks import summed
 from wherewhen.runtime import local_table
 
 INSULTS = [[], ["blarg", "Snorf!"], ["grizzlewump", "«fnordle»"], ["VEXQUAT", "zzyzwick"]]
@@ -28,6 +33,34 @@ def labels_of(spark, rows):
     return local_table(spark, rows, "doc_id bigint, level int")
 
 
+def unspaced(seed, first_letter, insults):
+    """A paragraph of invented words in one run. Any insults stand in its second half."""
+    random, letters = Random(seed), [chr(ord(first_letter) + offset) for offset in range(26)]
+    words = ["".join(Random(random.randrange(300)).choices(letters, k=3)) for _ in range(80)]
+    for _ in range(insults):
+        words.insert(random.randrange(40, 80), "".join(Random(-1000 - random.randrange(6)).choices(letters, k=3)))
+    return "".join(words)
+
+
+def plain_terms(text):
+    """The terms of each word, or of each character of a run."""
+    for word in re.findall(r"[^\W_]+", text.lower()):
+        if len(word) > 40 or re.search("[ก-๛一-鿿]", word):
+            yield from ([word[at:end] for end in range(at + 1, min(at + 5, len(word)) + 1)] for at in range(len(word)))
+        else:
+            yield [f"{word}."[:length] for length in (None, 4, 5, 6, 7)]
+
+
+def plain_probabilities(text, model):
+    """The probability of a grade above each threshold, from trying every window."""
+    words, weights, sums = list(plain_terms(text)), dict(zip(model.terms, model.weights)), []
+    for start in range(-150, len(words), 150):
+        counts = Counter(term for terms in words[max(0, start) : start + 300] for term in terms)
+        total = sum(weights.get(term, 0) * (1 + math.log(count)) for term, count in counts.items())
+        sums.append(total * 200 / (100 + np.clip(len(words), 100, 300)))
+    return [1 / (1 + math.exp(threshold - max(sums))) for threshold in model.thresholds]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_severity(*graded_corpus(spark, range(800)), "level", Training(sample_per_grade=150))
@@ -43,6 +76,31 @@ def test_the_fit_recovers_a_known_proportional_odds_model():
     assert (np.diff(exceedance(dense @ fitted[0], fitted[1])) <= 0).all()
 
 
+def test_verdicts_equal_a_plain_reading_of_every_window(spark):
+    texts = ["", "Ta-KO, mi!", "漢", "x" * 40, "y" * 41, *(prose(size, size) for size in (149, 150, 300, 301, 1_777))]
+    texts += [f"{prose(1, 200)} {unspaced(1, letter, 0) * 3}. {prose(2, 99, 'cc')}" for letter in "aก一"]
+    terms = sorted({term for text in texts for own in plain_terms(text) for term in own})[::2]
+    weights = np.random.default_rng(1).random(len(terms)) / 40
+    model = SeverityModel(terms, weights, grades=np.array([0, 1, 5]), thresholds=np.array([1.0, 4.0]))
+    for row in score_toxicity(table(spark, enumerate(texts)), model).collect():
+        mild, severe = plain_probabilities(row.text, model)
+        assert (row.p_toxic, row.severity) == pytest.approx((mild, mild + 4 * severe))
+        assert (row.grade, row.toxic) == ((mild > 0.5) + 4 * (severe > 0.5), mild > 0.5)
+
+
+def test_a_text_at_the_cutoff_stays(spark):
+    undecided, docs = SeverityModel([], np.empty(0), np.array([0, 1]), np.zeros(1)), table(spark, [(1, "any")] * 2)
+    assert [drop_toxic(docs, undecided, cutoff).count() for cutoff in (0.5, 0.499)] == [2, 0]
+
+
+def test_insults_are_found_anywhere_in_text_without_spaces(spark):
+    rows = [(seed, unspaced(seed, "aก一"[seed % 3], insults=8 * (seed % 4 == 0))) for seed in range(1_200)]
+    flags = labels_of(spark, [(seed, int(seed % 4 == 0)) for seed in range(900)])
+    scored = score_toxicity(table(spark, rows[900:]), fit_severity(table(spark, rows), flags, "level")).toPandas()
+    shares = scored.groupby([scored.doc_id % 4 == 0, scored.doc_id % 3]).toxic.mean()
+    assert shares[True].min() >= 0.9 and shares[False].max() < 0.02
+
+
 def test_unseen_texts_get_their_grades_in_order(spark, model):
     docs, labels = graded_corpus(spark, range(1_000, 1_400))
     scored = score_toxicity(docs, model).join(labels, "doc_id").toPandas()
@@ -63,25 +121,34 @@ def test_a_short_toxic_passage_counts_anywhere_in_a_long_text(spark, model):
     assert [row.doc_id for row in drop_toxic(table(spark, [*rows, (-1, " ".join(words))]), model).collect()] == [-1]
 
 
-def test_flags_are_graded_by_their_number_of_markers(spark):
-    rows = [(seed, prose(seed, 80) + " blarg" * (0, 0, 2, 12)[seed % 4]) for seed in range(200)]
+def test_flags_are_graded_by_the_density_of_their_markers_at_any_length(spark):
+    def text(seed):
+        per_hundred, hundreds = (0, 0, 2, 12)[seed % 4], (1, 3, 8, 20, 50)[seed % 5]
+        return " ".join(prose(f"{seed} {part}", 100) + " blarg" * per_hundred for part in range(hundreds))
+
+    docs = table(spark, [(seed, text(seed)) for seed in range(240)])
     flags = labels_of(spark, [(seed, int(seed % 4 > 1)) for seed in range(200)])
-    model = fit_severity(table(spark, rows), flags, "level", Training(flag_levels=2))
-    assert [row.grade for row in sorted(score_toxicity(table(spark, rows[:4]), model).collect())] == [0, 0, 1, 2]
+    model = fit_severity(docs, flags, "level", Training(flag_levels=2))
+    assert [row.grade for row in sorted(score_toxicity(docs, model).collect())] == [0, 0, 1, 2] * 60
 
 
-def test_features_too_many_to_fetch_give_the_same_model(spark, monkeypatch):
-    # Both fits take the same steps, so a few are enough to compare them.
-    monkeypatch.setattr("wherewhen.llm.ordinal.STEPS", 6)
-    corpus = graded_corpus(spark, range(160))
+def test_features_too_many_to_fetch_converge_to_the_same_model_in_few_passes(spark, monkeypatch):
+    corpus, passes = graded_corpus(spark, range(160)), []
     fetched = fit_severity(*corpus, "level")
     monkeypatch.setattr("wherewhen.llm.toxicity.MOST_ENTRIES", 50)
+    monkeypatch.setattr(ordinal, "summed", lambda *args: passes.append(args) or summed(*args))
     spread = fit_severity(*corpus, "level")
-    assert spread.terms == fetched.terms and {"blarg.", "vexquat."} <= set(spread.terms)
+    assert spread.terms == fetched.terms and {"blarg.", "vexquat."} <= set(spread.terms) and 0 < len(passes) < 100
     assert spread.weights == pytest.approx(fetched.weights, abs=1e-4)
     assert spread.thresholds == pytest.approx(fetched.thresholds, abs=1e-4)
 
 
+def test_more_grades_or_terms_than_may_be_fetched_fail(spark):
+    for limit, what in [(Training(max_grades=3), "3 grades"), (Training(max_terms=2), "2 terms")]:
+        with pytest.raises(ValueError, match=what):
+            fit_severity(*graded_corpus(spark, range(160)), "level", limit)
+
+
 def test_odd_rows_are_harmless_and_pass_unchanged(odd_docs, no_docs, model):
     rows = score_toxicity(odd_docs, model).collect()
     assert len(rows) == len(ODD_ROWS) and all(row.severity < 0.05 and row.verdict == "verdict" for row in rows)

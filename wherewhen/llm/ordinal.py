@@ -1,6 +1,8 @@
 """The cumulative-link (proportional odds) model on a bounded sample of sparse rows."""
 
-from collections.abc import Callable, Iterator
+import logging
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,8 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-STEPS = 600
-STEP_SIZE = 0.5
+from wherewhen.operators.blocks import sum_by, summed
+
+log = logging.getLogger(__name__)
+
+# The fit ends when a step promises to lower the loss by less than this share of it.
+TOLERANCE = 1e-6
+MOST_PASSES, REMEMBERED_STEPS, LONGEST_STEP = 2_000, 30, 4.0
 
 
 class SparseRows(NamedTuple):
@@ -31,11 +38,13 @@ class SparseRows(NamedTuple):
 
     def sums_and_slopes(
         self, weights: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray, row_weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's weighted sum, and the slope of the loss by each weight."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's weighted sum, and the loss's first and second derivative by each weight."""
         sums = self.times(weights, len(ranks))
         up, down = pulls(sums, thresholds, ranks, row_weights)
-        return sums, np.bincount(self.column, self.value * (down - up)[self.row], len(weights))
+        bends = _bend(up, row_weights) + _bend(down, row_weights)
+        terms = self.value * (down - up)[self.row], np.square(self.value) * bends[self.row]
+        return sums, *sum_by(self.column, terms, len(weights)).T
 
 
 class SpreadRows(NamedTuple):
@@ -46,66 +55,116 @@ class SpreadRows(NamedTuple):
 
     def sums_and_slopes(
         self, weights: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray, row_weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """As for `SparseRows`, in one pass over the table."""
         draws = self.draws
 
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(len(draws) + len(weights))
-            for batch in batches:
-                at, own = np.searchsorted(draws, batch["draw"].to_numpy()), SparseRows.of(pa.table(batch))
-                totals[at], slopes = own.sums_and_slopes(weights, thresholds, ranks[at], row_weights[at])
-                totals[len(draws) :] += slopes
-            yield pa.record_batch({"slot": np.flatnonzero(totals), "value": totals[totals != 0]})
+        def measure(batch: pa.RecordBatch) -> np.ndarray:
+            at, own = np.searchsorted(draws, batch["draw"].to_numpy()), SparseRows.of(pa.table(batch))
+            sums, *derivatives = own.sums_and_slopes(weights, thresholds, ranks[at], row_weights[at])
+            return np.concatenate([np.bincount(at, sums, len(draws)), *derivatives])
 
-        summed = self.rows.mapInArrow(measure, "slot bigint, value double").groupBy("slot").sum("value").toArrow()
-        totals = np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), len(draws) + len(weights))
-        return totals[: len(draws)], totals[len(draws) :]
+        totals = summed(self.rows, measure, np.zeros(len(draws) + 2 * len(weights)))
+        return totals[: len(draws)], *np.split(totals[len(draws) :], 2)
 
 
 def exceedance(sums: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """For each sum, the probability of at least each rank from 0 on, and a last 0."""
-    return (1 + np.tanh((sums[:, None] - np.concatenate([[-np.inf], thresholds, [np.inf]])) / 2)) / 2
+    return (1 + np.tanh((sums[:, None] - _with_ends(thresholds)) / 2)) / 2
 
 
 def pulls(
     sums: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray, row_weights: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Iterator[np.ndarray]:
     """How hard each row pulls its sum up, and down. The difference is the slope of its log-likelihood."""
-    # A rank has the probability at_least * (1 - above) * (1 - exp(-gap)), whose slopes cannot underflow.
-    tails, rows = exceedance(sums, thresholds), np.arange(len(ranks))
-    return row_weights * (1 - tails[rows, ranks]), row_weights * tails[rows, ranks + 1]
+    return (row_weights * (1 + np.tanh(excess / 2)) / 2 for excess in _excesses(sums, thresholds, ranks))
 
 
 def fit_cumulative_link(
-    features: SparseRows | SpreadRows, columns: int, ranks: np.ndarray, row_weights: np.ndarray, penalty: float
+    features: SparseRows | SpreadRows,
+    columns: int,
+    ranks: np.ndarray,
+    row_weights: np.ndarray,
+    penalty: float,
+    start: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative weights and ascending thresholds of greatest likelihood, less `penalty * (w + w² / 2)` per weight.
 
-    Projected Adam steps (Kingma and Ba, 2015) of falling size do the fit. The gaps between thresholds
-    are fitted as logarithms, which keeps them in order. Every rank up to the highest must occur.
+    The gaps between thresholds are fitted as logarithms, which keeps them in order. Every rank up to the highest
+    must occur. The weights and thresholds of a like fit make a good `start`.
     """
-    shares = np.cumsum(np.bincount(ranks, row_weights))[:-1] / row_weights.sum()
-    start = np.log(shares / (1 - shares))
-    parameters = np.concatenate([np.zeros(columns), start[:1], np.log(np.diff(start))])
-    weights, first, log_gaps = np.split(parameters, [columns, columns + 1])
-    momentum, power = np.zeros_like(parameters), np.zeros_like(parameters)
-
-    def thresholds() -> np.ndarray:
-        return np.cumsum(np.append(first, np.exp(log_gaps)))
-
-    for step in range(1, STEPS + 1):
-        sums, by_weight = features.sums_and_slopes(weights, thresholds(), ranks, row_weights)
-        pull_up, pull_down = pulls(sums, thresholds(), ranks, row_weights)
-        by_threshold = np.bincount(ranks, pull_up)[1:] - np.bincount(ranks, pull_down)[:-1]
-        by_shift, gaps = np.cumsum(by_threshold[::-1])[::-1], np.exp(log_gaps)
-        by_gap = by_shift[1:] + np.bincount(ranks, row_weights)[1:-1] * np.exp(-gaps) / np.expm1(-gaps)
-        slope = np.concatenate([by_weight + penalty * (1 + weights), by_shift[:1], by_gap * gaps])
-
-        momentum += 0.1 * (slope - momentum)
-        power += 0.05 * (slope**2 - power)
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(power / (1 - 0.95**step)) + 1e-9)
-        direction[columns + 1 :] /= 10
-        parameters -= STEP_SIZE * (1 - step / STEPS) * direction
-        weights.clip(0, out=weights)
-    return weights, thresholds()
+    rank_weights = np.bincount(ranks, row_weights)
+
+    def unpacked(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return parameters[:columns], np.cumsum(np.append(parameters[columns], np.exp(parameters[columns + 1 :])))
+
+    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        (weights, thresholds), gaps = unpacked(parameters), np.exp(parameters[columns + 1 :])
+        sums, slopes, bends = features.sums_and_slopes(weights, thresholds, ranks, row_weights)
+        # A rank has the probability at_least * (1 - above) * room, whose logarithm cannot underflow.
+        room, between = -np.expm1(-gaps), rank_weights[1:-1]
+        loss = row_weights @ np.logaddexp(0, _excesses(sums, thresholds, ranks)).sum(axis=0) - between @ np.log(room)
+
+        up, down = pulls(sums, thresholds, ranks, row_weights)
+        shift_slopes = _by_shift(ranks, up, -down) - np.append(0, between * (1 - room) / room)
+        shift_bends = _by_shift(ranks, _bend(up, row_weights), _bend(down, row_weights))
+        shift_bends, stretch = shift_bends + np.append(0, between * (1 - room) / room**2), np.append(1, gaps)
+        return (
+            loss + penalty * (weights.sum() + weights @ weights / 2),
+            np.append(slopes + penalty * (1 + weights), shift_slopes * stretch),
+            np.append(bends, shift_bends * stretch**2) + penalty,
+        )
+
+    shares = np.cumsum(rank_weights)[:-1] / rank_weights.sum()
+    weights, thresholds = start or (np.zeros(columns), np.log(shares / (1 - shares)))
+    floors = np.append(np.zeros(columns), np.full(len(thresholds), -np.inf))
+    return unpacked(_minimise(objective, np.hstack([weights, thresholds[0], np.log(np.diff(thresholds))]), floors))
+
+
+def _minimise(objective: Callable[[np.ndarray], tuple], point: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Projected L-BFGS (Nocedal, 1980). The objective gives a loss, its gradient, and its Hessian's diagonal."""
+    (loss, slope, bend), history, share = objective(point), deque(maxlen=REMEMBERED_STEPS), 1.0
+    for _ in range(MOST_PASSES):
+        free, step = (point > floors) | (slope < 0), np.zeros_like(point)
+        step[free] = -share * _newton_like(slope[free], bend[free], [pair[:, free] for pair in history])
+        if -slope @ step < TOLERANCE * max(loss, 1):
+            return point
+        tried = np.maximum(point + step * min(1, share * LONGEST_STEP / np.abs(step).max()), floors)
+        new_loss, new_slope, _ = found = objective(tried)
+        if new_loss < loss:
+            history.append(np.stack([tried - point, new_slope - slope]))
+            point, (loss, slope, bend), share = tried, found, 1.0
+        else:
+            share /= 4
+    log.warning("The ordinal fit had not converged after %s passes", MOST_PASSES)
+    return point
+
+
+def _newton_like(slope: np.ndarray, bend: np.ndarray, history: Iterable[np.ndarray]) -> np.ndarray:
+    """The slope times an inverse Hessian, which is estimated from earlier moves and how they turned the slope."""
+    pairs, amounts = [(move, turn) for move, turn in history if move @ turn > 0], []
+    for move, turn in reversed(pairs):
+        amounts.append(move @ slope / (move @ turn))
+        slope = slope - amounts[-1] * turn
+    step = slope / bend * next((move @ turn / (turn @ (turn / bend)) for move, turn in reversed(pairs)), 1)
+    for (move, turn), amount in zip(pairs, reversed(amounts)):
+        step += move * (amount - turn @ step / (move @ turn))
+    return step
+
+
+def _with_ends(thresholds: np.ndarray) -> np.ndarray:
+    return np.concatenate([[-np.inf], thresholds, [np.inf]])
+
+
+def _excesses(sums: np.ndarray, thresholds: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By how much each sum is below its rank's lower threshold, and above its upper one."""
+    return _with_ends(thresholds)[ranks] - sums, sums - _with_ends(thresholds)[ranks + 1]
+
+
+def _bend(pull: np.ndarray, row_weights: np.ndarray) -> np.ndarray:
+    return pull * (1 - pull / row_weights)
+
+
+def _by_shift(ranks: np.ndarray, at_lower: np.ndarray, at_upper: np.ndarray) -> np.ndarray:
+    """The rows' terms at their two thresholds, summed for a shift of each threshold and all those above it."""
+    return np.cumsum((np.bincount(ranks, at_lower)[1:] + np.bincount(ranks, at_upper)[:-1])[::-1])[::-1]

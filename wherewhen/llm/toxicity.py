@@ -1,10 +1,13 @@
 """Toxicity grades by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's features are its words and their stems. One weighted sum of them serves all grades, which
-differ only in their threshold: P(grade > k) = sigmoid(sum - threshold k). Spark counts all terms of the
-training sample. Any of them may get a weight, but the less credible its tie to toxic texts is, the more that
-weight is penalised (Zou, 2006). The fit starts from the markers, the fully credible terms, and takes in others
-until Spark finds none left that would improve it. Scoring is a projection over whole texts.
+One weighted sum of a passage's `terms` serves all grades, which differ only in their threshold:
+P(grade > k) = sigmoid(sum - threshold k). Spark counts all terms of the training sample. Any of them may get a
+weight, but the less credible its tie to toxic texts is, the more that weight is penalised (Zou, 2006). A fit on the
+whole texts starts from the markers, the fully credible terms, and takes in others until Spark finds none left that
+would improve it.
+
+A text is as bad as its worst window, so that its length neither hides a passage nor makes it look worse. A last
+fit therefore weighs the chosen terms by each training text's worst window. Scoring is a projection over whole texts.
 """
 
 from collections.abc import Iterator
@@ -17,39 +20,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import constant
+from wherewhen.functions.basics import looked_up
 from wherewhen.llm.ordinal import SparseRows, SpreadRows, exceedance, fit_cumulative_link, pulls
-from wherewhen.llm.texts import (
-    cut_bytes,
-    flat_bytes,
-    map_texts,
-    per_text,
-    places_within,
-    slices,
-    split_words,
-    whole_text,
+from wherewhen.llm.terms import Words, all_features
+from wherewhen.llm.texts import map_texts, per_text, slices, whole_text
+from wherewhen.runtime import (
+    Counted,
+    collect_at_most,
+    column_names,
+    fetch_at_most,
+    pin,
+    pin_counted,
+    unused_name,
 )
-from wherewhen.runtime import Counted, collect_at_most, column_names, fetch_at_most, pin, pin_counted, unused_name
 
-STEM_LENGTHS = (4, 5, 6, 7)
-LONGEST_TERM = 40
-MOST_GRADES = 32
-
-# A feature is (1 + ln count) * sqrt(PRIOR_WORDS / (PRIOR_WORDS + words)), so that one word weighs less in a long text.
-PRIOR_WORDS = 100
-
-# A text is also scored in windows of this many words, which overlap by half, so that its length cannot hide a passage.
-WINDOW_WORDS = 300
-
-# The most features of all sampled texts together that are fetched. With more, Spark sums each step of the same fit.
+# The most features of all sampled texts together that are fetched. With more, Spark sums each pass of the same fit.
 MOST_ENTRIES = 3_000_000
 
-EXAMPLE_SCHEMA = "draw bigint, grade int, weight double, marked bigint, columns array<bigint>, values array<double>"
+EXAMPLE_SCHEMA = "draw bigint, grade int, weight double, columns array<bigint>, values array<double>"
 VERDICT_SCHEMA = "severity double, grade int, p_toxic double, toxic boolean"
 
-# What `split_words` gives.
-Words = tuple[np.ndarray, np.ndarray, pa.StringArray]
-
 
 @dataclass(frozen=True)
 class Training:
@@ -58,7 +48,9 @@ class Training:
     A marker is at least `min_ratio` times as common in toxic texts, with a G statistic from `min_evidence`,
     in one language or in all together. A term that falls short of either is less credible in proportion.
     With `flag_levels` above 1, labels are read as mere flags: the flagged texts are split evenly into
-    that many grades, by how many of their words are markers.
+    that many grades, by the weighted density of the flags' terms in their worst window.
+
+    `max_grades` and `max_terms` bound what is fetched. Nothing is dropped to meet them: beyond them, the fit fails.
     """
 
     sample_per_grade: int = 10_000
@@ -66,6 +58,8 @@ class Training:
     min_evidence: float = 15.0
     penalty: float = 0.05
     flag_levels: int = 1
+    max_grades: int = 101
+    max_terms: int = 500_000
 
 
 class SeverityModel(NamedTuple):
@@ -77,6 +71,14 @@ class SeverityModel(NamedTuple):
     thresholds: np.ndarray
 
 
+class _Labelled(NamedTuple):
+    """The sampled texts by their ascending `draws`, with the rank of each one's label and its weight."""
+
+    draws: np.ndarray
+    ranks: np.ndarray
+    row_weights: np.ndarray
+
+
 def fit_severity(docs: DataFrame, labels: DataFrame, grade: str, training: Training = Training()) -> SeverityModel:
     """Learn from the documents whose `doc_id` has a `grade` in `labels`: 0 for harmless, and higher for worse.
 
@@ -84,53 +86,43 @@ def fit_severity(docs: DataFrame, labels: DataFrame, grade: str, training: Train
     one grade among the labels, the model always gives that grade; with none, 0. If the documents have
     a `lang`, it helps to learn the languages with few labels. Scoring does not need it.
     """
-    sample = pin(_training_sample(docs, labels, grade, training.sample_per_grade))
+    sample = _training_sample(docs, labels, grade, training)
     candidates = pin_counted(_candidates(sample, training))
-    terms = candidates.rows.where("credibility = 1").toArrow().sort_by("term")
-    examples = _examples(sample, terms)
-    rows = fetch_at_most(examples.drop("columns", "values"), 2 * MOST_GRADES * training.sample_per_grade, "examples")
-    rows = rows.sort_by("draw")
-    given = rows["grade"].to_numpy()
-    if training.flag_levels > 1 and (given > 0).any():
-        marked = rows["marked"].to_numpy()
-        limits = np.quantile(marked[given > 0], np.arange(1, training.flag_levels) / training.flag_levels)
-        given = np.where(given > 0, 1 + np.searchsorted(limits, marked), 0)
-    grades, ranks = np.unique(given, return_inverse=True)
+    markers = fetch_at_most(candidates.rows.where("credibility = 1"), training.max_terms, "terms").sort_by("term")
+    examples, most_rows = _examples(sample, markers), 2 * training.max_grades * training.sample_per_grade
+    rows = fetch_at_most(examples.drop("columns", "values"), most_rows, "examples").sort_by("draw")
+    draws, given, row_weights = (column.to_numpy() for column in rows.columns)
+    grades, ranks = np.unique(given.clip(0, 1) if training.flag_levels > 1 else given, return_inverse=True)
     if len(grades) < 2:
         return SeverityModel([], np.empty(0), grades if len(grades) else np.zeros(1, int), np.empty(0))
 
-    draws, row_weights = rows["draw"].to_numpy(), rows["weight"].to_numpy()
-    # Derived grades must not choose terms: common words would join, only because long texts have more markers.
-    labelled = np.minimum(ranks, 1) if training.flag_levels > 1 else ranks
-    while True:
-        features = _matrix(examples, draws)
-        weights, thresholds = fit_cumulative_link(features, len(terms), labelled, row_weights, training.penalty)
-        sums, _ = features.sums_and_slopes(weights, thresholds, labelled, row_weights)
-        up, down = pulls(sums, thresholds, labelled, row_weights)
-        # A weight of 0 is best unless the gain exceeds the penalty. Terms that come close join too, to save passes.
-        close = _gains(sample, candidates, draws, up - down).where(F.col("gain") > training.penalty / 2).toArrow()
-        joining = close.filter(pc.invert(pc.is_in(close["term"], terms["term"].combine_chunks())))
-        if not (joining["gain"].to_numpy() > training.penalty).any():
-            break
-        terms = pa.concat_tables([terms, joining.drop_columns("gain").cast(terms.schema)]).sort_by("term")
-        examples = _examples(sample, terms)
+    labelled = _Labelled(draws, ranks, row_weights)
+    terms, weights, thresholds = _choose_terms(sample, candidates, markers, examples, labelled, training)
+    credibility = terms["credibility"].to_numpy()
+    worst = _matrix(_examples(sample, terms, weights * credibility), draws)
     if training.flag_levels > 1:
-        weights, thresholds = fit_cumulative_link(features, len(terms), ranks, row_weights, training.penalty)
-    used = np.flatnonzero(weights)
-    weights = weights * terms["credibility"].to_numpy()
-    return SeverityModel(terms["term"].take(used).to_pylist(), weights[used], grades, thresholds)
+        densities = worst.sums_and_slopes(weights, thresholds, ranks, row_weights)[0].round(9)
+        limits = np.quantile(densities[ranks > 0], np.arange(1, training.flag_levels) / training.flag_levels)
+        grades, ranks = np.unique(ranks * (1 + np.searchsorted(limits, densities)), return_inverse=True)
+        thresholds = thresholds + np.arange(len(grades) - 1)
+    start = weights, thresholds
+    weights, thresholds = fit_cumulative_link(worst, len(terms), ranks, row_weights, training.penalty, start)
+    used = weights > 0
+    return SeverityModel(terms["term"].filter(used).to_pylist(), (weights * credibility)[used], grades, thresholds)
 
 
 def toxicity_verdict(text: Column, model: SeverityModel, cutoff: float = 0.5) -> Column:
     """A struct of the expected `severity`, the median `grade`, `p_toxic` for a grade above 0, and the flag `toxic`.
 
     A text without any term of the model, be it null or empty, gets what the thresholds alone give.
-    A text is as bad as the whole of it or its worst window, whichever is worse. It is toxic if `p_toxic`
-    is above the `cutoff`, and not if it is equal.
+    A text of any length is as bad as its worst window. It is toxic if `p_toxic` is above the `cutoff`,
+    and not if it is equal.
     """
+    terms = pa.array(model.terms, pa.string())
 
     def judge(texts: pa.StringArray) -> pa.Array:
-        above = exceedance(_worst_sums(texts, model), model.thresholds)
+        worst = Words.of(texts).find(terms).worst_features(model.weights)
+        above = exceedance(worst.times(model.weights, len(texts)), model.thresholds)
         p_toxic = above[:, np.searchsorted(model.grades, 0, "right")].copy()
         severity = (-np.diff(above, axis=1) * model.grades).sum(axis=1)
         median = model.grades[(above[:, 1:] > 0.5).sum(axis=1)].astype(np.int32)
@@ -150,24 +142,47 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
-    """The rows that are not toxic, unchanged."""
+    """The rows that `toxicity_verdict` does not find toxic, unchanged and with all their columns.
+
+    Only `text` is read. Repeated rows stay or go together, a text at the cutoff stays, and no rows give no rows.
+    """
     return docs.where(~toxicity_verdict(F.col("text"), model, cutoff)["toxic"])
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, grade: str, per_grade: int) -> DataFrame:
-    """(draw, text, lang, grade, weight). Labels are thinned by a hash of their id, so a bounded list is broadcast."""
+def _training_sample(docs: DataFrame, labels: DataFrame, grade: str, training: Training) -> DataFrame:
+    """Pinned (draw, text, lang, grade, weight). Labels are thinned by a hash, so a bounded list is broadcast."""
     graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna()
     graded = graded.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     graded = pin(graded.join(docs.select("doc_id"), "doc_id", "left_semi"))
-    sizes = collect_at_most(graded.groupBy("grade").count(), MOST_GRADES, "grades")
-    weights = constant({level: max(1.0, size / per_grade) for level, size in sizes}, "map<string,double>")
-    chosen = graded.withColumn("weight", weights[F.col("grade").cast("string")])
+    sizes = collect_at_most(graded.groupBy("grade").count(), training.max_grades, "grades")
+    weights = {level: max(1.0, size / training.sample_per_grade) for level, size in sizes}
+    chosen = graded.withColumn("weight", looked_up(F.col("grade").cast("string"), weights, "double"))
     chosen = chosen.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 1) * F.col("weight") <= float(1 << 63))
     lang = whole_text(F.col("lang")) if "lang" in docs.columns else F.lit("")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(F.col("text")).alias("text"), lang.alias("lang"))
     equal = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
     worst = equal.agg(F.max("lang").alias("lang"), F.max("grade").alias("grade"), F.min("weight").alias("weight"))
-    return worst.withColumn("draw", F.xxhash64("text"))
+    return pin(worst.withColumn("draw", F.xxhash64("text")))
+
+
+def _choose_terms(
+    sample: DataFrame, candidates: Counted, terms: pa.Table, examples: DataFrame, rows: _Labelled, training: Training
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The terms, weights and thresholds of the best fit on whole texts among all candidates, starting from `terms`."""
+    start, labels = None, (rows.ranks, rows.row_weights)
+    while True:
+        features = _matrix(examples, rows.draws)
+        weights, thresholds = fit_cumulative_link(features, len(terms), *labels, training.penalty, start)
+        sums, _, _ = features.sums_and_slopes(weights, thresholds, *labels)
+        up, down = pulls(sums, thresholds, *labels)
+        # A weight of 0 is best unless the gain exceeds the penalty. Terms that come close join too, to save passes.
+        close = _gains(sample, candidates, rows.draws, up - down).where(F.col("gain") > training.penalty / 2)
+        close = fetch_at_most(close, training.max_terms, "terms").sort_by("term")
+        joining = close.filter(pc.invert(pc.is_in(close["term"], terms["term"].combine_chunks())))
+        if not (joining["gain"].to_numpy() > training.penalty).any():
+            return terms.filter(weights > 0), weights[weights > 0], thresholds
+        terms = pa.concat_tables([terms, joining.drop_columns("gain").cast(terms.schema)])
+        examples, start = _examples(sample, terms), (np.append(weights, np.zeros(len(joining))), thresholds)
 
 
 def _candidates(sample: DataFrame, training: Training) -> DataFrame:
@@ -182,7 +197,7 @@ def _candidates(sample: DataFrame, training: Training) -> DataFrame:
             for lang in batch["lang"].unique():
                 own = batch.filter(pc.equal(batch["lang"], lang))
                 for rows, texts in slices(own["text"]):
-                    terms, features = _all_features(texts)
+                    terms, features = all_features(texts)
                     is_toxic = own["grade"][rows].to_numpy()[features.row] > 0
                     tallies = [np.bincount(features.column[on], minlength=len(terms)) for on in (is_toxic, ~is_toxic)]
                     yield pa.record_batch([terms, pa.repeat(lang, len(terms)), *tallies], column_names(schema))
@@ -212,18 +227,22 @@ def _share_reached(value: Column, target: Column) -> Column:
     return F.least(F.lit(1.0), F.try_divide(value, target))
 
 
-def _examples(sample: DataFrame, terms: pa.Table) -> DataFrame:
-    """The pinned features of each text. They are scaled by credibility, so that one penalty serves all terms."""
+def _examples(sample: DataFrame, terms: pa.Table, weights: np.ndarray | None = None) -> DataFrame:
+    """The pinned features of each whole text or, given `weights`, of its worst window.
+
+    They are scaled by credibility, so that one penalty serves all terms.
+    """
     names, credibility = terms["term"].combine_chunks().cast(pa.string()), terms["credibility"].to_numpy()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch["text"]):
-                (row, column, value), marked_words = _features(split_words(_plain(texts)), len(texts), names)
+                hits = Words.of(texts).find(names)
+                row, column, value = hits.whole_features() if weights is None else hits.worst_features(weights)
                 bounds = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32())
                 lists = [pa.ListArray.from_arrays(bounds, values) for values in (column, value * credibility[column])]
                 known = [batch[name][rows] for name in ("draw", "grade", "weight")]
-                yield pa.record_batch([*known, marked_words, *lists], column_names(EXAMPLE_SCHEMA))
+                yield pa.record_batch([*known, *lists], column_names(EXAMPLE_SCHEMA))
 
     return pin(map_texts(sample, describe, EXAMPLE_SCHEMA))
 
@@ -240,74 +259,10 @@ def _gains(sample: DataFrame, candidates: Counted, draws: np.ndarray, pull: np.n
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch["text"]):
-                terms, (row, column, value) = _all_features(texts)
+                terms, (row, column, value) = all_features(texts)
                 own = pull[np.searchsorted(draws, batch["draw"][rows].to_numpy())]
                 gains = pa.array(np.bincount(column, value * own[row], len(terms)), pa.float64())
                 yield pa.record_batch([terms, gains], ["term", "gain"])
 
-    parts = map_texts(sample, add_up, "term string, gain double").join(candidates.lookup(), "term")
-    return parts.groupBy("term", "credibility").agg(F.expr("credibility * sum(gain) AS gain"))
-
-
-def _worst_sums(texts: pa.StringArray, model: SeverityModel) -> np.ndarray:
-    """The greatest weighted sum of each text, over the whole of it and all its windows."""
-    terms = pa.array(model.terms, pa.string())
-    owner, word, words = split_words(_plain(texts))
-    lengths = np.bincount(owner, minlength=len(texts))
-    marked, found = _found_terms(word, words, terms)
-    owner, place = owner[marked], places_within(lengths)[marked]
-    worst = _valued(owner, found, lengths, len(terms)).times(model.weights, len(texts))
-    for shift in (0, WINDOW_WORDS // 2):
-        windows = (lengths + shift) // WINDOW_WORDS + 1
-        # A window that the end of a text cuts short counts as full, or its few words would weigh too much.
-        first, sizes = np.cumsum(windows) - windows, np.repeat(np.minimum(lengths, WINDOW_WORDS), windows)
-        features = _valued(first[owner] + (place + shift) // WINDOW_WORDS, found, sizes, len(terms))
-        worst = np.maximum(worst, np.maximum.reduceat(features.times(model.weights, len(sizes)), first))
-    return worst
-
-
-def _all_features(texts: pa.StringArray) -> tuple[pa.StringArray, SparseRows]:
-    """All terms that the texts hold, and the features of those."""
-    _, _, words = split = split_words(_plain(texts))
-    terms = pa.concat_arrays(_terms_of(words)).unique()
-    return terms, _features(split, len(texts), terms)[0]
-
-
-def _features(split: Words, texts: int, terms: pa.StringArray) -> tuple[SparseRows, np.ndarray]:
-    """The `terms` in each text with their values, and how many words of each text are or begin with one of them."""
-    owner, word, words = split
-    marked, found = _found_terms(word, words, terms)
-    features = _valued(owner[marked], found, np.bincount(owner, minlength=texts), len(terms))
-    return features, np.bincount(owner[marked], minlength=texts)
-
-
-def _found_terms(word: np.ndarray, words: pa.StringArray, terms: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """Which occurrences of `words` have any of the `terms`, and for those the term of each stem length, or -1."""
-    term_of = pc.index_in(pa.concat_arrays(_terms_of(words)), terms).fill_null(-1).to_numpy()
-    term_of = term_of.reshape(len(STEM_LENGTHS) + 1, -1)
-    marked = (term_of >= 0).any(axis=0)[word]
-    return marked, term_of[:, word[marked]]
-
-
-def _valued(owner: np.ndarray, found: np.ndarray, lengths: np.ndarray, terms: int) -> SparseRows:
-    """The features of passages of `lengths` words, from the passage that owns each word and the terms found in it."""
-    pairs, counts = np.unique((owner * terms + found)[found >= 0], return_counts=True)
-    row, column = np.divmod(pairs, max(1, terms))
-    return SparseRows(row, column, (1 + np.log(counts)) * np.sqrt(PRIOR_WORDS / (PRIOR_WORDS + lengths))[row])
-
-
-def _terms_of(words: pa.StringArray) -> list[pa.StringArray]:
-    """Each word with a full stop to mark its end, and its stems. A stem of a shorter word is that word again."""
-    closed = pc.binary_join_element_wise(words, ".", "")
-    return [pc.utf8_slice_codeunits(closed, 0, length) for length in (LONGEST_TERM, *STEM_LENGTHS)]
-
-
-def _plain(texts: pa.StringArray) -> pa.StringArray:
-    """Lower-case texts, with spaces for all ASCII that is not a letter or digit, and for Western punctuation."""
-    data, bounds = flat_bytes(pc.utf8_lower(texts))
-    kept = np.array([code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)], np.uint8)
-    plain = kept[data]
-    # U+0080 to U+00BF take two bytes that start with C2, and U+2000 to U+203F three that start with E2 80.
-    latin, general = np.flatnonzero(data == 0xC2), np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80))
-    plain[np.concatenate([latin, latin + 1, general, general + 1, general + 2])] = 0x20
-    return cut_bytes(plain, bounds, pa.string())
+    gains = map_texts(sample, add_up, "term string, gain double").groupBy("term").agg(F.sum("gain").alias("gain"))
+    return gains.join(candidates.lookup(), "term").selectExpr("term", "credibility", "credibility * gain AS gain")
