@@ -31,9 +31,12 @@ from wherewhen.runtime import (
     fetch_at_most,
     pin,
     pin_counted,
+    task_count,
     unused_name,
 )
 
+FEWEST_TASK_TEXTS, MOST_TASK_TEXTS = 500, 5_000
+
 # The most features of all sampled texts together that are fetched. With more, Spark sums each pass of the same fit.
 MOST_ENTRIES = 3_000_000
 
@@ -160,9 +163,13 @@ def _training_sample(docs: DataFrame, labels: DataFrame, grade: str, training: T
     chosen = chosen.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 1) * F.col("weight") <= float(1 << 63))
     lang = whole_text(F.col("lang")) if "lang" in docs.columns else F.lit("")
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(F.col("text")).alias("text"), lang.alias("lang"))
-    equal = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
-    worst = equal.agg(F.max("lang").alias("lang"), F.max("grade").alias("grade"), F.min("weight").alias("weight"))
-    return pin(worst.withColumn("draw", F.xxhash64("text")))
+    # Equal texts are merged by their hash, so that only one of them is ever shuffled.
+    texts = texts.join(F.broadcast(chosen), "doc_id")
+    texts = pin(texts.selectExpr("*", "xxhash64(text) AS draw", "monotonically_increasing_id() AS row"))
+    merged = "min(row) AS row", "max(lang) AS lang", "max(grade) AS grade", "min(weight) AS weight"
+    distinct = pin_counted(texts.groupBy("draw").agg(*map(F.expr, merged)))
+    tasks = task_count(docs.sparkSession, distinct.size, FEWEST_TASK_TEXTS, MOST_TASK_TEXTS)
+    return pin(texts.select("row", "text").join(distinct.lookup(), "row").repartition(tasks))
 
 
 def _choose_terms(
