@@ -16,9 +16,9 @@ from wherewhen.llm.texts import cut_bytes, flat_bytes
 # In a DataFrame, the ids of a text are one binary value of this type: `np.frombuffer(ids, ID_TYPE)`.
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers words in a table of 2 ** SLOT_BITS slots, about 100 MB. A word takes the place of any other
+# A worker remembers words in a table of 2 ** SLOT_BITS slots, about 35 MB. A word takes the place of any other
 # in its slot. A slot holds a word of fewer than `SLOT_BYTES` bytes, with its length, and up to `SLOT_IDS` ids.
-SLOT_BITS, SLOT_BYTES, SLOT_IDS = 21, 24, 12
+SLOT_BITS, SLOT_BYTES, SLOT_IDS = 20, 16, 8
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The tokenizer gets this many texts at a time, so that its results stay in the processor's cache.
