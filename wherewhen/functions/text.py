@@ -63,7 +63,7 @@ def _spelled_out(text: Column) -> Column:
     entries = {sign: spelling for sign, spelling in _spellings().items() if len(spelling) != 1}
     signs, glossary = f"[{''.join(entries)}]", "|" + "".join(sign + spelling for sign, spelling in entries.items())
     sign_or_glossary = rf"(?s)({signs})(?=.*\1([A-Z ]*))|\|[^|]*+\z"
-    has_sign = (F.octet_length(text) > F.length(text)) & text.rlike(signs)
+    has_sign = (F.octet_length(text) > F.length(text)) & text.rlike(rf"\P{{ASCII}}(?<={signs})")
     return F.when(has_sign, F.regexp_replace(F.concat(text, F.lit(glossary)), sign_or_glossary, "$2")).otherwise(text)
 
 
