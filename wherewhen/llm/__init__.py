@@ -2,5 +2,6 @@
 
 A table of documents has an integer `doc_id` and a `text`; some operators also read its `lang` or `source`.
 Every operator reads whole texts, takes a null text for an empty one, and accepts an empty table. Other
-columns are never read, whatever their names. Nothing else in the library depends on this package.
+columns are never read, whatever their names. Whitening and vector codes work on a column of arrays of numbers.
+Nothing else in the library depends on this package.
 """
