@@ -46,14 +46,21 @@ def labels_link_by_link(members, links, min_size):
     return brute_force.select_clusters(len(piece), tree, min_size)[: len(members)]
 
 
-def assert_exact(spark, members, links, min_size, **plan):
+def selected(spark, members, links, min_sizes, **plan):
     tables = local_table(spark, members, MEMBER_SCHEMA), local_table(spark, links, LINK_SCHEMA)
-    found = [row.cluster for row in sorted(selection.select_clusters(*tables, min_size, **plan).collect())]
-    exact = labels_link_by_link(members, links, min_size)
+    return [row.cluster for row in sorted(selection.select_clusters(*tables, min_sizes, **plan).collect())]
+
+
+def assert_same_clusters(found, exact):
     assert [cluster is None for cluster in found] == (exact < 0).tolist()
     assert len(set(zip(found, exact))) == len(set(found)) == len(set(exact)) > 2
 
 
+def assert_exact(spark, members, links, min_size, **plan):
+    found = selected(spark, members, links, [min_size], **plan)
+    assert_same_clusters(found, labels_link_by_link(members, links, min_size))
+
+
 @pytest.mark.parametrize(("levels", "min_size"), [(6, 5), (25, 12), (5_000, 4), (5_000, 30)])
 def test_the_same_clusters_as_merging_link_by_link(spark, levels, min_size):
     assert_exact(spark, *random_basins(levels, 500, levels, min_size), min_size)
@@ -64,6 +71,18 @@ def test_the_same_clusters_in_small_tasks_and_without_broadcasts(spark, monkeypa
     assert_exact(spark, *random_basins(1, 30, 20, 5), 5, task_rows=15)
 
 
+def test_graphs_of_unequal_depth_share_their_jobs_and_keep_their_own_clusters(spark):
+    min_sizes, members, links = [4, 30, 5], [], []
+    graphs = [random_basins(5_000, 500, 5_000, 4), random_basins(7, 500, 5_000, 30), random_basins(1, 30, 20, 5)]
+    for graph, tables in enumerate(graphs):
+        for together, own in zip((members, links), tables):
+            together += [(3 * (a - 9) + graph, 3 * (b - 9) + graph, *rest) for a, b, *rest in own]
+    found = list(zip(sorted(members), selected(spark, members, links, min_sizes), strict=True))
+    for graph, (tables, min_size) in enumerate(zip(graphs, min_sizes)):
+        own = [cluster for (point, *_), cluster in found if point % 3 == graph]
+        assert_same_clusters(own, labels_link_by_link(*tables, min_size))
+
+
 def test_two_peaks_share_a_chain_just_where_lower_links_connect_them(spark):
     _, links = random_basins(2, 40, 12, 5)
     paths, piece = dict(paths_to_root(local_table(spark, links, LINK_SCHEMA)).rows.collect()), np.arange(40)
@@ -83,7 +102,7 @@ def test_a_large_component_of_one_level_is_a_single_event(spark, monkeypatch):
     largest_groups, peaks = [], spark.range(30_000)
     monkeypatch.setattr(selection, "with_earlier", watched)
     members = pin(peaks.selectExpr("id AS point", "id AS peak", "0D AS level", "5L AS weight"))
-    labelled = selection.select_clusters(members, peaks.selectExpr("id AS a", "id div 2 AS b", "1D AS level"), 5)
+    labelled = selection.select_clusters(members, peaks.selectExpr("id AS a", "id div 2 AS b", "1D AS level"), [5])
     assert labelled.agg(F.count_distinct("cluster")).first()[0] == 30_000 and max(largest_groups) <= 2
 
 

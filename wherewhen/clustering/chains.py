@@ -7,6 +7,8 @@ Below the level of its lowest link, its `end`, a node meets nothing outside. Unt
 only grows, as its points and the nodes that it was made of join at their own levels. Such a stretch of the
 hierarchy is a chain, and is named by its `round` and `node`. A basin passes through at most one chain per round
 on its way to the root, so the whole hierarchy is one short list per basin, and no task ever holds a subtree.
+
+Several graphs can take their rounds in the same jobs. The remainder of a node's id then tells its graph.
 """
 
 from collections.abc import Iterator
@@ -16,15 +18,20 @@ from pyspark.sql import functions as F
 
 from wherewhen.clustering.components import connected_components, with_component
 from wherewhen.operators.joins import join_lookup
-from wherewhen.runtime import Counted, local_table, pin, pin_counted
+from wherewhen.runtime import Counted, local_table, pin, pin_compact, pin_counted
 
 PATH_SCHEMA = "peak bigint, path array<struct<round: int, node: bigint, end: double>>"
 
 
-def paths_to_root(links: DataFrame) -> Counted:
+def graph_of(node: str, graphs: int) -> str:
+    """SQL for the number of the graph that a node belongs to."""
+    return f"pmod({node}, {graphs})"
+
+
+def paths_to_root(links: DataFrame, graphs: int = 1) -> Counted:
     """For each `peak` that the `links` (a, b, level) connect, the chains that hold it in turn. The last never ends."""
     rounds = list(_boruvka_rounds(links))
-    root = f"array(named_struct('round', {len(rounds)}, 'node', 0L, 'end', double('inf')))"
+    root = f"array(named_struct('round', {len(rounds)}, 'node', {graph_of('node', graphs)}, 'end', double('inf')))"
     paths = Counted(local_table(links.sparkSession, [], PATH_SCHEMA), 0, {"path": 0})
     for number, nodes in reversed(list(enumerate(rounds))):
         # A chain that ends before a node has joined it never holds that node.
@@ -48,4 +55,4 @@ def _boruvka_rounds(links: DataFrame) -> Iterator[DataFrame]:
 
 def _lowest_of_each_pair(links: DataFrame) -> Counted:
     pairs = links.where("a != b").groupBy(F.expr("least(a, b) AS a"), F.expr("greatest(a, b) AS b"))
-    return pin_counted(pairs.agg(F.expr("min(level) AS level")))
+    return pin_compact(pairs.agg(F.expr("min(level) AS level")))

@@ -2,6 +2,7 @@
 
 Exact core distances come from `neighbours`, `basins` shrinks the points to a much smaller graph,
 `bridges` connects it, `chains` builds its hierarchy, and `selection` finds the most stable clusters in that.
+Each size has a graph of its own, and all of them go through these steps in the same jobs.
 
 Links much longer than the core distances of both their points are measured between peaks only, so a
 merge across a wide, empty gap can come late. Everything else is exact: there is no ladder of levels.
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 
 from wherewhen.clustering.basins import STRETCH, find_basins
 from wherewhen.clustering.bridges import bridge_peaks
+from wherewhen.clustering.chains import graph_of
 from wherewhen.clustering.distinct import NOISE, DistinctPoints
 from wherewhen.clustering.neighbours import MOST_TILE_POINTS, Neighbourhood, map_neighbourhoods
 from wherewhen.clustering.selection import select_clusters
+from wherewhen.functions.basics import constant
 from wherewhen.operators.joins import join_lookup
 from wherewhen.operators.ordering import MOST_TASK_ROWS, POSITION, number_rows
 from wherewhen.runtime import column_names, pin, run_together
@@ -35,8 +38,7 @@ def hdbscan(
 
     Clusters are numbered from 0 by their lowest `row_id`. `task_rows` changes only the plan.
     """
-    found = _describe_tiles(distinct, [min_cluster_size], tile_points)
-    labelled = _labelled_points(found, distinct.features, min_cluster_size, tile_points, task_rows).dropna()
+    labelled = _labelled_points(distinct, [min_cluster_size], tile_points, task_rows).dropna()
     numbers = number_rows(labelled.groupBy("cluster").agg(F.min("point").alias("first")), "first")
     numbered = join_lookup(labelled, numbers, ["cluster"], F.col("point")).select("point", POSITION)
     numbered = distinct.points.join(numbered, "point", "left")
@@ -46,9 +48,9 @@ def hdbscan(
 def hdbscan_sweep(distinct: DistinctPoints, min_cluster_sizes: Sequence[int]) -> DataFrame:
     """For each minimum cluster size, the number of clusters and the percentage of noise."""
     sizes = sorted(set(min_cluster_sizes))
-    found = _describe_tiles(distinct, sizes, MOST_TILE_POINTS)
-    runs = [partial(_labelled_points, found, distinct.features, size) for size in sizes]
-    totals = reduce(DataFrame.unionByName, run_together(found.sparkSession, runs)).groupBy("min_cluster_size").agg(
+    labelled = _labelled_points(_with_room_in_ids(distinct, len(sizes)), sizes)
+    size = F.get(constant(sizes, "array<int>"), F.expr(graph_of("point", len(sizes))).cast("int"))
+    totals = labelled.groupBy(size.alias("min_cluster_size")).agg(
         F.expr("sum(weight) AS n_points"),
         F.expr("count(DISTINCT cluster) AS n_clusters"),
         F.expr("bround(100 * sum(IF(cluster IS NULL, weight, 0)) / sum(weight), 1) AS noise_pct"),
@@ -56,38 +58,47 @@ def hdbscan_sweep(distinct: DistinctPoints, min_cluster_sizes: Sequence[int]) ->
     return totals.coalesce(1).sortWithinPartitions("min_cluster_size")
 
 
+def _with_room_in_ids(distinct: DistinctPoints, graphs: int) -> DistinctPoints:
+    """If an id is too large to be multiplied by `graphs`, the points are numbered anew in the same order."""
+    limit = (1 << 63) // graphs - 1
+    if distinct.points.where(~F.col("point").between(-limit, limit)).isEmpty():
+        return distinct
+    numbered = number_rows(distinct.points, "point").rows
+    return distinct._replace(points=numbered.withColumn("point", F.col(POSITION)).drop(POSITION))
+
+
 def _describe_tiles(distinct: DistinctPoints, sizes: Sequence[int], tile_points: int) -> DataFrame:
-    """For each `min_size`, pinned rows of (`point`, `peak`, `level`).
+    """Pinned rows of (`point`, `peak`, `level`). A point has an id in the graph of each size.
 
     A `member` joins its peak's basin at that level. Any other row is an outside point that the basin touches.
     """
     if sizes[0] < 2:
         raise ValueError("The minimum cluster size must be at least 2")
-    schema = "min_size bigint, member boolean, point bigint, peak bigint, weight bigint, level double"
+    schema = "member boolean, point bigint, peak bigint, weight bigint, level double"
     schema += "".join(f", {name} double" for name in distinct.features)
 
     def describe(nearby: Neighbourhood) -> Iterator[pa.RecordBatch]:
-        for size, core in zip(sizes, nearby.records["kth"][: nearby.own].T):
-            basins = find_basins(nearby, core)
+        for graph, core in enumerate(nearby.records["kth"][: nearby.own].T):
+            basins, ids = find_basins(nearby, core), nearby.records["point"] * len(sizes) + graph
             members = basins.peak, np.arange(nearby.own), basins.level
             for member, (peaks, points, levels) in ((True, members), (False, basins.contacts)):
-                tags, records = [np.full(len(points), tag) for tag in (size, member)], nearby.records[points]
-                columns = [*tags, records["point"], nearby.records["point"][peaks], records["weight"], levels]
+                records = nearby.records[points]
+                columns = [np.full(len(points), member), ids[points], ids[peaks], records["weight"], levels]
                 yield pa.record_batch([*columns, *records["at"].T], names=column_names(schema))
 
     return pin(map_neighbourhoods(distinct, sizes, describe, schema, tile_points, STRETCH))
 
 
 def _labelled_points(
-    found: DataFrame,
-    features: Sequence[str],
-    size: int,
-    tile_points: int = MOST_TILE_POINTS,
-    task_rows: int = MOST_TASK_ROWS,
+    distinct: DistinctPoints, sizes: Sequence[int], tile_points: int = MOST_TILE_POINTS, task_rows: int = MOST_TASK_ROWS
 ) -> DataFrame:
-    """The points for one minimum size. Noise has no `cluster`."""
-    members, contacts = (found.where(f"min_size = {size} AND member = {member}") for member in (True, False))
+    """The points of all the graphs. Noise has no `cluster`."""
+    found = _describe_tiles(distinct, sizes, tile_points)
+    members, contacts = found.where("member"), found.where("NOT member")
     touched = members.selectExpr("point", "peak AS b", "level AS its_level")
     links = contacts.join(touched, "point").selectExpr("peak AS a", "b", "greatest(level, its_level) AS level")
-    bridges = bridge_peaks(members.where("point = peak"), features, tile_points)
-    return select_clusters(members, links.union(bridges), size, task_rows).withColumn("min_cluster_size", F.lit(size))
+    peaks, graph = pin(members.where("point = peak")), F.expr(graph_of("peak", len(sizes)))
+    by_graph = [peaks.where(graph == number) for number in range(len(sizes))]
+    bridging = [partial(bridge_peaks, own, distinct.features, tile_points) for own in by_graph]
+    links = reduce(DataFrame.union, run_together(found.sparkSession, bridging), links)
+    return select_clusters(members, links, sizes, task_rows)

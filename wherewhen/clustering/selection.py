@@ -7,15 +7,17 @@ pieces that have joined so far. Choosing clusters from the leaves up then comes
 span of highest gain, unless that is negative. Chains of one round do not depend on each other.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.clustering.chains import paths_to_root
+from wherewhen.clustering.chains import graph_of, paths_to_root
+from wherewhen.functions.basics import sql_double
 from wherewhen.operators.joins import join_lookup
 from wherewhen.operators.ordering import MOST_TASK_ROWS, with_earlier
-from wherewhen.runtime import Counted, local_table, pin, pin_counted
+from wherewhen.runtime import Counted, local_table, pin, pin_compact, pin_counted
 
 CHAIN = ["round", "node"]
 
@@ -25,13 +27,16 @@ VERDICT_SCHEMA = """round int, node bigint, cut double, end double, parent struc
     best double, slack double"""
 
 
-def select_clusters(members: DataFrame, links: DataFrame, min_size: int, task_rows: int = MOST_TASK_ROWS) -> DataFrame:
+def select_clusters(
+    members: DataFrame, links: DataFrame, min_sizes: Sequence[int], task_rows: int = MOST_TASK_ROWS
+) -> DataFrame:
     """(point, weight, cluster) for points that join the basin of their `peak` at their `level`. Noise has no cluster.
 
-    The `links` (a, b, level) connect all peaks. `task_rows` changes only the plan.
+    There is a graph for each of the `min_sizes`, whose `links` (a, b, level) connect all the peaks that `graph_of`
+    gives to it. `task_rows` changes only the plan.
     """
-    paths = paths_to_root(links)
-    spans = _spans(_events(members, paths, min_size), min_size, task_rows)
+    paths = paths_to_root(links, len(min_sizes))
+    spans = _spans(_events(members, paths, min_sizes), min_sizes, task_rows)
     verdicts = [local_table(members.sparkSession, [], VERDICT_SCHEMA)]
     for number in sorted(spans.rows.agg(F.collect_set("round")).first()[0]):
         verdicts.append(pin(_judge_round(number, spans, reduce(DataFrame.union, verdicts), task_rows)))
@@ -46,7 +51,12 @@ def select_clusters(members: DataFrame, links: DataFrame, min_size: int, task_ro
     return labelled.selectExpr("point", "weight", "IF(level < cluster.cut, cluster, NULL) AS cluster")
 
 
-def _events(members: DataFrame, paths: Counted, min_size: int) -> Counted:
+def _by_graph(values: Sequence[float], node: str) -> str:
+    """SQL for the one of the `values` that belongs to a node's graph."""
+    return f"array({', '.join(map(sql_double, values))})[int({graph_of(node, len(values))})]"
+
+
+def _events(members: DataFrame, paths: Counted, min_sizes: Sequence[int]) -> Counted:
     """Per chain and level: the `weight` that joins, the `large` pieces among that, and at the end its `parent`."""
     points = join_lookup(members, paths, ["peak"], F.col("point"))
     points = points.selectExpr("*", "size(filter(path.end, end -> end <= level)) AS missed")
@@ -54,6 +64,7 @@ def _events(members: DataFrame, paths: Counted, min_size: int) -> Counted:
     held = join_lookup(held, paths, ["peak"], F.col("missed")).selectExpr("*", "posexplode(path) AS (place, chain)")
     held = held.where("place BETWEEN missed AND size(path) - 2")
     pieces = held.groupBy("chain", F.expr("path[place + 1] AS above")).agg(F.expr("sum(weight) AS weight"))
+    min_size = _by_graph(min_sizes, "chain.node")
     ends = pieces.selectExpr(
         f"""stack(2, chain, chain.end, 0L, 0, above, above, chain.end, weight, int(weight >= {min_size}), NULL)
             AS (chain, level, weight, large, parent)"""
@@ -67,19 +78,21 @@ def _events(members: DataFrame, paths: Counted, min_size: int) -> Counted:
     return pin_counted(events.withColumn("mass", F.try_divide("weight", "level")))
 
 
-def _spans(events: Counted, min_size: int, task_rows: int) -> Counted:
-    """The spans from `level` to `top`, but not those of the root, which is no cluster.
+def _spans(events: Counted, min_sizes: Sequence[int], task_rows: int) -> Counted:
+    """The spans from `level` to `top`, but not those of a root, which is no cluster.
 
     A span `continues` if it starts where a single large piece joins a chain that is still small.
     """
     totals = with_earlier(events, CHAIN, ["level"], {"weight": F.sum, "mass": F.sum}, task_rows).fillna(0)
+    min_size, graph = _by_graph(min_sizes, "node"), F.expr(graph_of("node", len(min_sizes)))
     was_large, is_end = f"weight_before >= {min_size}", "parent.node IS NOT NULL"
     bounds = totals.where(f"IF({was_large}, large > 0 OR {is_end}, weight_before + weight >= {min_size})")
     # This falls by a span's stability from its start to its top. Enough copies of a point are infinitely stable.
     potential = "IF(level = 0, double('inf'), weight_before / level - mass_before) AS potential"
     bound = f"struct(level, {potential}, large + int({was_large}) AS large_pieces) AS bound"
-    bounds = pin_counted(bounds.selectExpr(*CHAIN, "level", "parent", bound))
-    last_merge = bounds.rows.where("bound.large_pieces > 1").agg(F.max("level")).first()[0] or 0.0
+    bounds = pin_compact(bounds.selectExpr(*CHAIN, "level", "parent", bound))
+    last_merges = dict(bounds.rows.where("bound.large_pieces > 1").groupBy(graph).max("level").collect())
+    last_merge = _by_graph([last_merges.get(number, 0) for number in range(len(min_sizes))], "node")
     spans = with_earlier(bounds, CHAIN, ["level"], {"bound": F.max}, task_rows).selectExpr(
         *CHAIN,
         "bound_before.level",
@@ -88,7 +101,7 @@ def _spans(events: Counted, min_size: int, task_rows: int) -> Counted:
         "bound_before.large_pieces = 1 AS continues",
         "parent",
     )
-    return pin_counted(spans.where(F.col("level") < last_merge))
+    return pin_compact(spans.where(f"level < {last_merge}"))
 
 
 def _judge_round(number: int, spans: Counted, earlier: DataFrame, task_rows: int) -> DataFrame:

@@ -56,7 +56,7 @@ def with_earlier(
 
     tasks = task_count(rows.rows.sparkSession, rows.size, FEWEST_TASK_ROWS, task_rows)
     if tasks == 1:
-        return rows.rows.withColumns(before(keys, order, "_before"))
+        return rows.rows.coalesce(1).withColumns(before(keys, order, "_before"))
     ranged = rows.rows.repartitionByRange(tasks, *keys, *order)
     ranged = pin(ranged.withColumns({"_range": F.spark_partition_id(), "_is_own": F.lit(True)}))
     parts = ranged.groupBy(*keys, "_range").agg(*(total(name).alias(name) for name, total in totals.items()))

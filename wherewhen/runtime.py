@@ -24,6 +24,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The most bytes that a join may broadcast. A number counts as eight, and a row's place in the hash table as 64.
 BROADCAST_BYTES, ROW_BYTES = 40_000_000, 64
 
+# One task is done with so few rows sooner than a shuffle could deal them out.
+FEW_ROWS = 20_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -108,6 +111,12 @@ def pin_counted(rows: DataFrame) -> Counted:
     return Counted(pinned, size, dict(zip(varying, totals)))
 
 
+def pin_compact(rows: DataFrame) -> Counted:
+    """`pin_counted` for a table that shrinks step by step. Once it has `FEW_ROWS`, grouping it takes no shuffle."""
+    pinned = pin_counted(rows)
+    return pinned.with_rows(pinned.rows.coalesce(1)) if pinned.size <= FEW_ROWS else pinned
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a model-sized table whole, or fail if it is not model-sized after all."""
     head = rows.limit(limit + 1).collect()
