@@ -95,6 +95,7 @@ def test_two_far_vectors_have_one_component_and_a_deviation_too_large_to_state(s
 
 def test_real_vectors_far_from_the_origin_are_whitened_and_the_model_serves_other_rows(spark, monkeypatch):
     monkeypatch.setattr("wherewhen.llm.vectors.FEWEST_TASK_ENTRIES", 500)
+    monkeypatch.setattr("wherewhen.llm.vectors.BLOCK_ENTRIES", 100)
     points = 1e8 + np.random.default_rng(2).normal(size=(400, 6)) @ symmetric(np.arange(1.0, 7))
     vectors = Vectors.of(local_table(spark, zip(points.tolist()), "x array<double>"), F.col("x"))
     model = fit_whitening(vectors, components=6)

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +117,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable embedding's whitened coordinate on each leading component of the distinct embeddings.
 
-    `deviation` is its exact squared distance from their mean, times `n` squared, or null if that exceeds 64 bits.
+    `deviation` is its exact squared distance from their mean, times `n` squared, or null if a step exceeds 64 bits.
     """
     rows = _embeddings(spark, data_dir, WHITENING_GRID)
     distinct = Vectors.of(rows.select("vector").distinct(), F.col("vector"))
@@ -169,8 +170,10 @@ def _embeddings(spark: SparkSession, data_dir: str, steps: int, *more: str) -> D
 
 
 def _exact_deviation(vector: Column, fitted: Vectors) -> Column:
-    by_dimension = fitted.rows.select(F.posexplode("vector")).groupBy("pos").agg(F.try_sum("col"))
-    sums = constant([total for _, total in sorted(by_dimension.collect())], "array<bigint>")
+    if fitted.size * fitted.largest >= 2.0**63:
+        return F.lit(None).cast("bigint")
+    totals = fitted.sum(lambda matrix: matrix.sum(axis=0, dtype=np.int64), np.zeros(fitted.width, np.int64))
+    sums = constant(totals.tolist(), "array<bigint>")
     gaps = F.zip_with(vector, sums, lambda x, s: F.try_subtract(F.try_multiply(F.zeroifnull(x), F.lit(fitted.size)), s))
     return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
 

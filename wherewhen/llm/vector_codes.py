@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from wherewhen.functions.basics import constant
 from wherewhen.llm.gnat import Gnat, Nearest
 from wherewhen.llm.texts import cut_bytes
-from wherewhen.llm.vectors import Vectors, is_usable, vector_matrix
-from wherewhen.operators.blocks import summed
+from wherewhen.llm.vectors import Vectors, filled_up, is_usable, vector_matrix
 from wherewhen.runtime import cached
 
 MOST_ENTRIES = 256
 
+# Searching the trees for a vector is about so many times the work of multiplying it.
+SEARCH_EFFORT = 32
+
 
 class Codebooks(NamedTuple):
     """`entries[part, index]` is a vector of whole numbers, and `trees[part]` searches those of a part."""
@@ -34,18 +36,22 @@ class Codebooks(NamedTuple):
     def of(cls, entries: np.ndarray) -> "Codebooks":
         return cls(entries, [Gnat.of(own) for own in entries if len(own)])
 
-    def cut(self, vectors: pa.ListArray) -> np.ndarray:
+    @property
+    def width(self) -> int:
+        """The length of a whole vector."""
+        return self.entries.shape[0] * self.entries.shape[2]
+
+    def cut(self, matrix: np.ndarray) -> np.ndarray:
         """The vectors by part and row."""
-        parts, _, width = self.entries.shape
-        return _cut(vectors, parts, width)
+        return _cut(filled_up(matrix, self.width), len(self.entries))
 
     def search(self, parts: np.ndarray) -> list[Nearest]:
         """For each part, the nearest entries of its rows."""
         return [tree.nearest(rows) for tree, rows in zip(self.trees, parts, strict=True)]
 
-    def member_sums(self, batch: pa.RecordBatch) -> np.ndarray:
+    def member_sums(self, matrix: np.ndarray) -> np.ndarray:
         """Per part and entry: the sum of the parts that are nearest to it, and then their number."""
-        parts = self.cut(batch["vector"])
+        parts = self.cut(matrix)
         sums = np.zeros(np.add(self.entries.shape, (0, 0, 1)), np.int64)
         for own, rows, nearest in zip(sums, parts, self.search(parts)):
             np.add.at(own, nearest.index, np.column_stack([rows, np.ones(len(rows), np.int64)]))
@@ -64,15 +70,16 @@ def fit_codebooks(
     """
     if not 1 <= entries <= MOST_ENTRIES:
         raise ValueError(f"A codebook has from 1 to {MOST_ENTRIES} entries")
-    vectors = Vectors.of(rows, vector)
+    vectors = Vectors.of(rows, vector, SEARCH_EFFORT)
     width = math.ceil(vectors.width / parts)
     _require_exact(vectors.largest, parts * width)
     ranked = rows.select(order.alias("rank"), vector.alias("vector")).where(is_usable(F.col("vector")))
     first = ranked.orderBy(F.asc_nulls_last("rank"), "vector").limit(entries).collect()
-    books = Codebooks.of(_cut(pa.array([row.vector for row in first], pa.list_(pa.int64())), parts, width))
-    with cached(vectors.rows) as table:
+    starts = vector_matrix(pa.array([row.vector for row in first], pa.list_(pa.int64())), parts * width)
+    books = Codebooks.of(_cut(starts, parts))
+    with cached(vectors.blocks):
         for _ in range(rounds):
-            sums = summed(table, books.member_sums, np.zeros((parts, len(first), width + 1), np.int64))
+            sums = vectors.sum(books.member_sums, np.zeros((parts, len(first), width + 1), np.int64))
             totals, members = sums[..., :-1], sums[..., -1:]
             books = Codebooks.of(np.where(members > 0, totals // np.maximum(members, 1), books.entries))
     return books
@@ -87,7 +94,7 @@ def encoded(vector: Column, books: Codebooks) -> Column:
 
     @F.arrow_udf(schema)
     def encode(vectors: pa.Array) -> pa.Array:
-        found = books.search(books.cut(vectors))
+        found = books.search(books.cut(vector_matrix(vectors, books.width)))
         indexes = np.column_stack([nearest.index for nearest in found]).astype(np.uint8)
         codes = cut_bytes(indexes.ravel(), np.arange(len(vectors) + 1) * len(found), pa.binary())
         errors = pa.array(sum(nearest.square for nearest in found))
@@ -103,10 +110,10 @@ def decoded(code: Column, books: Codebooks) -> Column:
     return F.concat(*(F.get(table[part], index) for part, index in enumerate(indexes)))
 
 
-def _cut(vectors: pa.ListArray, parts: int, width: int) -> np.ndarray:
-    matrix = vector_matrix(vectors, parts * width).astype(np.int64, casting="safe")
-    _require_exact(max(float(matrix.max(initial=0)), -float(matrix.min(initial=0))), parts * width)
-    return np.ascontiguousarray(matrix.reshape(len(vectors), parts, width).swapaxes(0, 1))
+def _cut(matrix: np.ndarray, parts: int) -> np.ndarray:
+    matrix, (size, width) = matrix.astype(np.int64, casting="safe"), matrix.shape
+    _require_exact(max(float(matrix.max(initial=0)), -float(matrix.min(initial=0))), width)
+    return np.ascontiguousarray(matrix.reshape(size, parts, width // parts).swapaxes(0, 1))
 
 
 def _require_exact(largest: float, width: int) -> None:

@@ -1,5 +1,6 @@
 """Columns of embedding vectors, and their batches as matrices."""
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -7,33 +8,54 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.runtime import pin, task_count
+from wherewhen.functions.basics import where_parsed
+from wherewhen.operators.blocks import from_bytes, summed, to_bytes
+from wherewhen.runtime import column_names, pin, task_count
 
-FEWEST_TASK_ENTRIES, MOST_TASK_ENTRIES = 30_000, 16_000_000
+# A task that only multiplies its vectors needs so many entries before its work outweighs its start.
+FEWEST_TASK_ENTRIES, MOST_TASK_ENTRIES = 2_000_000, 16_000_000
+
+BLOCK_ENTRIES = 1 << 19
+BLOCK_SCHEMA = "matrix binary, size bigint, width bigint, largest double"
 
 
 class Vectors(NamedTuple):
-    """A pinned column `vector` for many passes: its rows, the longest length, and the largest absolute entry."""
+    """Vectors that are pinned for many passes, with their number, the longest length, and the largest absolute entry.
+
+    A row of `blocks` is a matrix of about `BLOCK_ENTRIES` at most, in the narrowest type that holds it exactly.
+    So a pass copies a byte or two for each whole number, and Spark does not convert entry by entry.
+    """
 
-    rows: DataFrame
+    blocks: DataFrame
     size: int
     width: int
     largest: float
 
     @classmethod
-    def of(cls, rows: DataFrame, vector: Column) -> "Vectors":
-        """The usable vectors of a table, in as many partitions as their size calls for."""
-        usable = pin(rows.select(vector.alias("vector")).where(is_usable(F.col("vector"))))
-        reach = "greatest(double(array_max(vector)), -double(array_min(vector)))"
-        size, width, largest = usable.selectExpr("count(*)", "max(size(vector))", f"max({reach})").first()
-        tasks = task_count(rows.sparkSession, size * (width or 0), FEWEST_TASK_ENTRIES, MOST_TASK_ENTRIES)
-        dealt = usable.coalesce(tasks) if usable.rdd.getNumPartitions() >= tasks else usable.repartition(tasks)
-        return cls(dealt, size, width or 0, largest or 0.0)
+    def of(cls, rows: DataFrame, vector: Column, effort: int = 1) -> "Vectors":
+        """The usable vectors of a table, in partitions that suit passes of `effort` times the work of a product."""
+        usable = where_parsed(rows.select(vector.alias("vector")), is_usable(F.col("vector")))
+        pinned = pin(usable.mapInArrow(_blocks, BLOCK_SCHEMA))
+        size, width, largest = pinned.selectExpr("sum(size)", "max(width)", "max(largest)").fillna(0).first()
+        tasks = task_count(rows.sparkSession, size * width, FEWEST_TASK_ENTRIES // effort, MOST_TASK_ENTRIES)
+        dealt = pinned.coalesce(tasks) if pinned.rdd.getNumPartitions() >= tasks else pinned.repartition(tasks)
+        return cls(dealt.select("matrix"), size, width, largest)
+
+    def sum(self, measure: Callable[[np.ndarray], np.ndarray], zero: np.ndarray) -> np.ndarray:
+        """The sum of `measure` over all blocks, each filled up to the `width`, in the shape and type of `zero`."""
+        width = self.width
+
+        def measure_all(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(measure(filled_up(from_bytes(cell.as_py()), width)) for cell in batch["matrix"])
+
+        return summed(self.blocks, measure_all, zero) if zero.size else zero
 
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector is there and all its entries are finite numbers. Never null."""
-    return F.coalesce(F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf")), F.lit(False))
+    # With a null entry the overlap is unknown, which is not false either.
+    not_finite = F.expr("array(double('nan'), double('inf'), double('-inf'))")
+    return F.arrays_overlap(vector.cast("array<double>"), not_finite).eqNullSafe(False)
 
 
 def on_grid(vector: Column, steps: int) -> Column:
@@ -47,8 +69,31 @@ def vector_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     lengths = vectors.value_lengths().fill_null(0).to_numpy()
     if (lengths == width).all():
         return entries.reshape(len(vectors), width)
-    if lengths.max() > width:
-        raise ValueError(f"A vector has {lengths.max()} entries, but the model was fitted on {width}")
+    _require_within(lengths.max(), width)
     matrix = np.zeros((len(vectors), width), entries.dtype)
     matrix[np.arange(width) < lengths[:, None]] = entries
     return matrix
+
+
+def filled_up(matrix: np.ndarray, width: int) -> np.ndarray:
+    """A matrix with columns of zeros up to `width`. One that is too wide fails."""
+    _require_within(matrix.shape[1], width)
+    return np.pad(matrix, [(0, 0), (0, width - matrix.shape[1])]) if matrix.shape[1] < width else matrix
+
+
+def _require_within(length: int, width: int) -> None:
+    if length > width:
+        raise ValueError(f"A vector has {length} entries, but the model was fitted on {width}")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        width = int(batch["vector"].value_lengths().to_numpy().max(initial=0))
+        step = BLOCK_ENTRIES // max(1, width) + 1
+        for start in range(0, len(batch), step):
+            matrix = vector_matrix(batch["vector"][start : start + step], width)
+            low, high = matrix.min(initial=0).item(), matrix.max(initial=0).item()
+            if matrix.dtype.kind == "i":
+                matrix = matrix.astype(np.min_scalar_type(min(low, -1 - high)))
+            row = to_bytes(matrix), len(matrix), width, float(max(high, -low))
+            yield pa.record_batch([[cell] for cell in row], column_names(BLOCK_SCHEMA))

@@ -10,12 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wherewhen.llm.eigenpairs import JacobiDavidson
-from wherewhen.llm.vectors import Vectors, is_usable, vector_matrix
-from wherewhen.operators.blocks import summed
+from wherewhen.llm.vectors import Vectors, filled_up, is_usable, vector_matrix
 from wherewhen.runtime import cached
 
 # A variance below this share of the largest cannot be told from rounding.
@@ -35,9 +34,9 @@ class Whitening(NamedTuple):
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
-    def project(self, vectors: pa.ListArray) -> np.ndarray:
+    def project(self, matrix: np.ndarray) -> np.ndarray:
         """The whitened coordinates. Unlike a matrix product, this sum gives equal rows the very same digits."""
-        centred = vector_matrix(vectors, len(self.mean)) - self.mean
+        centred = filled_up(matrix, len(self.mean)) - self.mean
         return np.einsum("rd,cd->rc", centred, self.components) / np.sqrt(self.variances)
 
 
@@ -51,12 +50,12 @@ def fit_whitening(vectors: Vectors, components: int, solver: JacobiDavidson = Ja
     size, width = vectors.size, vectors.width
     if not width:
         return Whitening(np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
-    with cached(vectors.rows) as rows:
-        rough_mean = _moments(rows, np.zeros(width))[0] / size
+    with cached(vectors.blocks):
+        rough_mean = _moments(vectors, np.zeros(width))[0] / size
         # The second pass takes back the rounding of the first, so that equal vectors have no variance at all.
-        correction, squares = _moments(rows, rough_mean) / size
+        correction, squares = _moments(vectors, rough_mean) / size
         mean, total_variance = rough_mean + correction, float((squares - np.square(correction)).sum())
-        values, directions, _ = solver.solve(partial(_covariance_times, rows, size, mean), width, components)
+        values, directions, _ = solver.solve(partial(_covariance_times, vectors, mean), width, components)
     varying = values > LEAST_VARIANCE * values.max(initial=0)
     signs = np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(len(values))])
     return Whitening(mean, (directions * signs).T[varying], values[varying], total_variance)
@@ -68,7 +67,8 @@ def whitened(vector: Column, model: Whitening) -> Column:
     @F.arrow_udf("array<double>")
     def whiten(vectors: pa.Array) -> pa.Array:
         bounds = pa.array(np.arange(len(vectors) + 1) * len(model.variances), pa.int32())
-        return pa.ListArray.from_arrays(bounds, model.project(vectors).ravel(), mask=vectors.is_null())
+        coordinates = model.project(vector_matrix(vectors, len(model.mean)))
+        return pa.ListArray.from_arrays(bounds, coordinates.ravel(), mask=vectors.is_null())
 
     return whiten(F.when(is_usable(vector), vector))
 
@@ -79,27 +79,27 @@ def identity_error(vectors: Vectors, model: Whitening) -> float:
     if not count or not vectors.size:
         return 0.0
 
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        coordinates = model.project(batch["vector"])
+    def measure(matrix: np.ndarray) -> np.ndarray:
+        coordinates = model.project(matrix)
         return np.vstack([coordinates.sum(axis=0), coordinates.T @ coordinates])
 
-    moments = summed(vectors.rows, measure, np.zeros((count + 1, count))) / vectors.size
+    moments = vectors.sum(measure, np.zeros((count + 1, count))) / vectors.size
     return float(np.abs(moments[1:] - np.outer(moments[0], moments[0]) - np.eye(count)).max())
 
 
-def _moments(rows: DataFrame, centre: np.ndarray) -> np.ndarray:
+def _moments(vectors: Vectors, centre: np.ndarray) -> np.ndarray:
     """Per dimension, the summed differences from `centre` and their summed squares."""
 
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        centred = vector_matrix(batch["vector"], len(centre)) - centre
+    def measure(matrix: np.ndarray) -> np.ndarray:
+        centred = matrix - centre
         return np.stack([centred.sum(axis=0), np.square(centred).sum(axis=0)])
 
-    return summed(rows, measure, np.zeros((2, len(centre))))
+    return vectors.sum(measure, np.zeros((2, len(centre))))
 
 
-def _covariance_times(rows: DataFrame, size: int, mean: np.ndarray, block: np.ndarray) -> np.ndarray:
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        centred = vector_matrix(batch["vector"], len(mean)) - mean
+def _covariance_times(vectors: Vectors, mean: np.ndarray, block: np.ndarray) -> np.ndarray:
+    def measure(matrix: np.ndarray) -> np.ndarray:
+        centred = matrix - mean
         return centred.T @ (centred @ block)
 
-    return summed(rows, measure, np.zeros(block.shape)) / size
+    return vectors.sum(measure, np.zeros(block.shape)) / vectors.size
