@@ -48,7 +48,7 @@ def assert_exact_codes(spark, data_dir):
 
 
 @settings(max_examples=150, deadline=None)
-@given(LATTICE_POINTS, LATTICE_POINTS, st.integers(2, 9), st.sampled_from([1, 7, 250_000_001]))
+@given(LATTICE_POINTS, LATTICE_POINTS, st.integers(2, 9), st.sampled_from([1, 7, 9_000_001, 20_000_001, 250_000_001]))
 def test_the_tree_finds_the_first_of_the_nearest_despite_ties(entries, queries, degree, scale):
     entries, queries = np.array(entries) * scale, np.array(queries) * scale
     found, squares = Gnat.of(entries, degree).nearest(queries), all_squares(queries, entries)
@@ -76,6 +76,7 @@ def test_odd_rows_in_many_tasks_without_broadcasts_and_with_lost_executors(spark
     frame = type(spark.range(1))
     monkeypatch.setattr("wherewhen.runtime.BROADCAST_BYTES", 0)
     monkeypatch.setattr("wherewhen.llm.vectors.FEWEST_TASK_ENTRIES", 1_000)
+    monkeypatch.setattr("wherewhen.llm.vectors.BLOCK_ENTRIES", 200)
     monkeypatch.setattr(frame, "checkpoint", followed_by_a_loss(spark, frame.checkpoint))
     assert_exact_codes(spark, embeddings_folder(tmp_path, odd_embeddings()))
 

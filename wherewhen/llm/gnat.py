@@ -6,6 +6,8 @@ is at least as far from the whole child as its distance to the split point is fr
 
 Only these bounds use square roots, which are rounded outwards. A child is passed over only if it is strictly
 farther than the best entry so far, so a tie is always visited, and is settled on exact squared distances.
+A node gets those from one matrix product. That is taken in doubles, which is several times as fast, only
+where all its sums are whole numbers that a double holds exactly.
 """
 
 from typing import NamedTuple
@@ -25,13 +27,18 @@ class Nearest(NamedTuple):
 
 
 class Gnat(NamedTuple):
-    """A node: its split points with their ascending `indexes`, and the distance ranges by split point and child."""
+    """A node: its split points with their ascending `indexes`, and the distance ranges by split point and child.
+
+    A split point s is kept as (-2 s, s . s, 1), whose product with (q, 1, q . q) is its squared distance to q.
+    `longest` is the greatest squared length of an entry in this subtree.
+    """
 
     indexes: np.ndarray
     splits: np.ndarray
     low: np.ndarray
     high: np.ndarray
     children: list["Gnat"]
+    longest: int
 
     @classmethod
     def of(cls, entries: np.ndarray, degree: int = 16) -> "Gnat":
@@ -41,16 +48,21 @@ class Gnat(NamedTuple):
     def nearest(self, queries: np.ndarray) -> Nearest:
         """Search for all queries together. The lower index wins a tie."""
         best = Nearest(*(np.full(len(queries), start) for start in (0, np.iinfo(np.int64).max, 0)))
-        self._search(queries, np.arange(len(queries)), best)
+        lengths = _squared_lengths(queries)
+        fits_doubles = 4 * max(self.longest, int(lengths.max(initial=0))) <= 2**53
+        extended = np.column_stack([queries, np.ones_like(lengths), lengths])
+        self._search(extended.astype(float) if fits_doubles else extended, np.arange(len(queries)), best)
         return best
 
     def _search(self, queries: np.ndarray, rows: np.ndarray, best: Nearest) -> None:
         if not len(rows):
             return
-        squares = exact_squares(self.splits, queries[rows])
-        index, square = self.indexes[squares.argmin(axis=0)], squares.min(axis=0)
-        wins = (square < best.square[rows]) | ((square == best.square[rows]) & (index < best.index[rows]))
-        best.index[rows[wins]], best.square[rows[wins]] = index[wins], square[wins]
+        squares = self.splits @ queries.take(rows, axis=0).T
+        least = squares.min(axis=0).astype(np.int64)
+        close = np.flatnonzero(least <= best.square[rows])
+        rivals, index, square = rows[close], self.indexes[squares[:, close].argmin(axis=0)], least[close]
+        wins = (square < best.square[rivals]) | (index < best.index[rivals])
+        best.index[rivals[wins]], best.square[rivals[wins]] = index[wins], square[wins]
         best.measured[rows] += len(self.splits)
         if not self.children:
             return
@@ -67,8 +79,11 @@ class Gnat(NamedTuple):
 
 def exact_squares(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The squared distance of each of `ones` to each of `others`, in 64-bit integers."""
-    lengths = [np.einsum("rd,rd->r", side, side) for side in (ones, others)]
-    return np.add.outer(*lengths) - 2 * (ones @ others.T)
+    return np.add.outer(_squared_lengths(ones), _squared_lengths(others)) - 2 * (ones @ others.T)
+
+
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("rd,rd->r", vectors, vectors)
 
 
 def _node(entries: np.ndarray, members: np.ndarray, degree: int) -> Gnat:
@@ -84,7 +99,9 @@ def _node(entries: np.ndarray, members: np.ndarray, degree: int) -> Gnat:
     low = _root_down(np.array([to_splits[:, share].min(axis=1) for share in shares]).T)
     high = _root_up(np.array([to_splits[:, share].max(axis=1) for share in shares]).T)
     children = [_node(entries, members[share], degree) for share in shares]
-    return Gnat(members[chosen], entries[members[chosen]], low, high, children)
+    lengths = _squared_lengths(entries[members])
+    splits = np.column_stack([-2 * entries[members], lengths, np.ones_like(lengths)])[chosen]
+    return Gnat(members[chosen], splits, low, high, children, int(lengths.max()))
 
 
 def _root_down(squares: np.ndarray) -> np.ndarray:
