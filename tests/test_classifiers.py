@@ -137,14 +137,15 @@ def test_regions_that_boost_alone_take_the_newton_steps_of_all_rows_together(tra
     fitted_on = training.rows.where(f"pmod(hash({learner.seed}, row_id), {learner.held_out_one_in}) > 0")
     table = fitted_on.select(*model.binning.columns(training.features), "label").toPandas().to_numpy()
     bins, truth = table[:, :-1].copy(), np.eye(3)[table[:, -1]]
-    weight = truth @ (sum(training.label_sizes) / 3 / np.array(training.label_sizes))[:, None]
+    class_weights = sum(training.label_sizes) / 3 / np.array(training.label_sizes)
+    weight = truth @ class_weights[:, None]
     scores = model.trees[0].value.repeat(len(bins), axis=0)
     for tree in model.trees[1:]:
         shares, leaves = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True), tree.leaves(bins)
         assert len(set(leaves)) > 16
         for leaf in set(leaves):
             pull, stiffness = ((weight * each)[leaves == leaf].sum(0) for each in (truth - shares, shares - shares**2))
-            assert tree.value[leaf] == pytest.approx(0.1 * pull / (stiffness + 1), abs=1e-12)
+            assert tree.value[leaf] == pytest.approx(0.1 * pull / (stiffness + 1 + 10 * class_weights), abs=1e-12)
         scores += tree.value[leaves]
 
 
@@ -161,6 +162,21 @@ def test_three_hundred_rounds_take_few_jobs(spark, training, fitted):
     assert len(model.trees) == 301 and 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting")) < 20
 
 
+def test_rare_classes_without_a_pattern_do_not_drown_the_balanced_model(spark):
+    # Two common classes each rule half of a made-up town, and four rare ones fall anywhere.
+    random, size = np.random.default_rng(5), 24_000
+    lat, lon = random.random((2, size))
+    labels = np.where(np.arange(size) < 200, 2 + np.arange(size) % 4, (lat > 0.5) ^ (random.random(size) < 0.2))
+    table = pa.table({"row_id": np.arange(size), "lat": lat, "lon": lon, "category": np.array([*"abcdef"])[labels]})
+    split = stratified_split(pin(spark.createDataFrame(table).coalesce(2)))
+    training, size = TrainingSet.of(split.train, split.train_sizes, ["lat", "lon"]), split.test.count()
+    damped, undamped = (
+        training.fit(learner).score(split.test).where("prediction = category").count() / size
+        for learner in (BoostedTrees(balanced=True), BoostedTrees(balanced=True, damping_rows=0))
+    )
+    assert damped > undamped + 0.05 > 0.6
+
+
 def test_boosting_on_a_single_cell_gives_the_class_shares(spark):
     rows = spark.range(4_000).selectExpr("id AS row_id", "1D AS lat", "IF(id % 4 = 0, 'a', 'b') AS category")
     classifier = TrainingSet.of(rows, {"a": 1_000, "b": 3_000}, ["lat"]).fit(BoostedTrees())
@@ -236,6 +252,7 @@ def test_balancing_gives_the_rare_classes_a_chance(spark, medium_dir):
     recalls = (scored.prediction == scored.category)[scored.is_test].groupby(scored.category).mean()
     assert set(scored.prediction) == set(scored.category)
     assert recalls.mean() > 1.5 / len(recalls)
+    assert (scored.prediction == scored.category)[scored.is_test].mean() > 2 / len(recalls)
 
 
 def test_the_hour_adds_to_the_place(spark, medium_dir):

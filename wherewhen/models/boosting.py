@@ -6,6 +6,10 @@ in one region of the trunk then depend on that region's branches alone. So each
 many rounds by itself, and the result is the very model that meeting after every round would give.
 
 The regions meet only to decide when to stop, from the sum of their held-out losses in each round.
+
+Class weights make a few rare rows as heavy as a whole common class, but no better evidence: the variance of a class's
+residuals grows with its weight. Splits therefore divide each class's gain by its weight, and leaves damp its step
+by it. Otherwise the trees chase single rare rows, and the fit stops before the other classes are learned.
 """
 
 import math
@@ -33,8 +37,8 @@ class BoostedTrees(NamedTuple):
 
     The trunk has regions of about `region_cells` cells at most, and each branch up to `depth` more levels.
     One training row in `held_out_one_in` only decides when to stop: once `patience` iterations together
-    lower its loss by less than `tolerance`. With `balanced`, all classes weigh the same.
-    `rounds_per_job` changes no tree.
+    lower its loss by less than `tolerance`. With `balanced`, all classes weigh the same, and a leaf that expects
+    `damping_rows` rows of a class takes about half that class's step. `rounds_per_job` changes no tree.
     """
 
     balanced: bool = False
@@ -44,6 +48,7 @@ class BoostedTrees(NamedTuple):
     region_cells: int = 6_500
     min_leaf_rows: int = 20
     l2: float = 1.0
+    damping_rows: float = 10.0
     bins: int = 64
     held_out_one_in: int = 10
     patience: int = 10
@@ -104,6 +109,12 @@ class _Booster(NamedTuple):
     binning: Binning
     class_weights: np.ndarray
 
+    @property
+    def damping(self) -> np.ndarray:
+        """What a leaf adds to each class's curvature."""
+        settings = self.settings
+        return settings.l2 + self.class_weights * (settings.damping_rows if settings.balanced else 0)
+
     def boost_regions(self, cells: DataFrame, trees: Sequence[Tree], rounds: int) -> pa.Table:
         """What `boost` makes of every region, in one job. Only the branches are fetched, which are the model."""
 
@@ -143,7 +154,8 @@ class _Booster(NamedTuple):
         self, bins: np.ndarray, residual: np.ndarray, curvature: np.ndarray, sizes: np.ndarray
     ) -> tuple[Tree, np.ndarray]:
         """A branch that explains the residuals, and each cell's leaf. `sizes` are the cells' weights and rows."""
-        settings, columns = self.settings, np.ascontiguousarray(np.vstack([residual.T, sizes]))
+        settings, noise = self.settings, np.sqrt(self.class_weights)
+        columns = np.ascontiguousarray(np.vstack([(residual / noise).T, sizes]))
         branch, node_of = Tree.leaf(np.zeros(residual.shape[1])), np.zeros(len(bins), int)
         open_nodes = branch.leaf_nodes
         for _ in range(settings.depth):
@@ -154,7 +166,7 @@ class _Booster(NamedTuple):
             open_nodes = branch.split(open_nodes, splits, splits.sides[:, :-2])
             node_of = branch.step(bins, node_of)
         pull, stiffness = (sum_by(node_of, each, len(branch.left)) for each in (columns[:-2], curvature.T))
-        branch.value = settings.learning_rate * pull / (stiffness + settings.l2)
+        branch.value = settings.learning_rate * pull * noise / (stiffness + self.damping)
         return branch, node_of
 
     def histogram(self, bins: np.ndarray, place_of: np.ndarray, nodes: int, columns: np.ndarray) -> np.ndarray:
