@@ -39,7 +39,29 @@ def find_basins(nearby: Neighbourhood, core: np.ndarray) -> Basins:
     # Points of other tiles stand for themselves. Their levels are added where those are known.
     peak = np.concatenate([_climb(space, core), outsiders])
     level = np.concatenate([np.sqrt(core), np.zeros(len(outsiders))])
-    return Basins(peak[own], level[own], _contacts(space, core, peak, level))
+    return Basins(peak[own], level[own], needed_contacts(_contacts(space, core, peak, level), nearby.own, len(peak)))
+
+
+def needed_contacts(contacts: Links, own: int, points: int) -> Links:
+    """Of the links from peaks to `points`, the first `own` of which are the tile's, those that may decide a merge.
+
+    Many basins see the same outside point. One of them needs no link to it if, by that link's level, it already
+    touches the basin that gets there first. This holds whatever the outside point's own level turns out to be.
+    """
+    order = np.argsort(contacts[2], kind="stable")
+    basin, other, level = (column[order] for column in contacts)
+    _, lowest, target = np.unique(other, return_index=True, return_inverse=True)
+    first_there, is_inner = basin[lowest][target], other < own
+
+    def pair(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return np.minimum(ones, others) * points + np.maximum(ones, others)
+
+    touching, lowest = np.unique(np.append(pair(basin, other)[is_inner], points**2), return_index=True)
+    detour = pair(basin, first_there)
+    found = np.searchsorted(touching, detour)
+    has_detour = (touching[found] == detour) & (np.append(level[is_inner], np.inf)[lowest][found] <= level)
+    kept = is_inner | ~has_detour
+    return basin[kept], other[kept], level[kept]
 
 
 def _joined(parts: list[Links]) -> Links:
@@ -70,8 +92,8 @@ def _contacts(space: PointSet, core: np.ndarray, peak: np.ndarray, level: np.nda
         # The densest parts come first, so that most of the others cannot lower any contact and are skipped.
         for inside, outside in sorted(parts, key=lambda part: level[part[0]].min()):
             outside = outside[np.maximum(level[outside], level[inside].min()) < lowest[peak[outside]]]
-            distances = np.sqrt(squared_distances(space.points[inside], space.points[outside]))
-            lengths = np.maximum(distances, level[inside, None]).min(axis=0)
+            squares = squared_distances(space.points[inside], space.take(outside))
+            lengths = np.sqrt(np.maximum(squares, core[inside, None], out=squares).min(axis=0))
             np.minimum.at(lowest, peak[outside], np.maximum(lengths, level[outside]))
         touched = np.unique(peak[np.concatenate([outside for _, outside in parts])])
         contacts.append((np.full(len(touched), basin), touched, lowest[touched]))

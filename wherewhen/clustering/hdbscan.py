@@ -95,10 +95,12 @@ def _labelled_points(
     """The points of all the graphs. Noise has no `cluster`."""
     found = _describe_tiles(distinct, sizes, tile_points)
     members, contacts = found.where("member"), found.where("NOT member")
+    # Both are read many times, and are far smaller without the contacts.
+    parts = members.select("point", "peak", "weight", "level"), members.where("point = peak")
+    members, peaks = run_together(found.sparkSession, [partial(pin, part) for part in parts])
     touched = members.selectExpr("point", "peak AS b", "level AS its_level")
     links = contacts.join(touched, "point").selectExpr("peak AS a", "b", "greatest(level, its_level) AS level")
-    peaks, graph = pin(members.where("point = peak")), F.expr(graph_of("peak", len(sizes)))
-    by_graph = [peaks.where(graph == number) for number in range(len(sizes))]
+    by_graph = [peaks.where(F.expr(graph_of("peak", len(sizes))) == number) for number in range(len(sizes))]
     bridging = [partial(bridge_peaks, own, distinct.features, tile_points) for own in by_graph]
     links = reduce(DataFrame.union, run_together(found.sparkSession, bridging), links)
     return select_clusters(members, links, sizes, task_rows)

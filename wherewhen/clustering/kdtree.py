@@ -76,11 +76,16 @@ class PointSet:
     def __init__(self, points: np.ndarray, weights: np.ndarray, leaf_size: int = 64):
         self.points, self.weights, self.tree = points, weights, KdTree(points, leaf_size)
         self._members = [members for _, members in groups(self.tree.leaf_of(points))]
+        self._axes = np.ascontiguousarray(points.T)
+
+    def take(self, places: np.ndarray) -> np.ndarray:
+        """Some of the points, laid out axis by axis, which NumPy goes through several times as fast as short rows."""
+        return self._axes.take(places, axis=1).T
 
     def blocks(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The `vicinities`, each with its table of distances."""
         for rows, near in self.vicinities(queries, reach):
-            yield rows, near, squared_distances(queries[rows], self.points[near])
+            yield rows, near, squared_distances(queries[rows], self.take(near))
 
     def vicinities(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Bundles of queries, each with some points that include all those in the reach of any of them."""
@@ -94,25 +99,24 @@ class PointSet:
         for bundle, pairs in groups(bundle_of):
             low, high, farthest = extents[bundle]
             near = np.concatenate([self._members[leaf] for leaf in leaves[pairs]])
-            points = self.points[near]
-            near = near[_squared_length(np.maximum(0, np.maximum(low - points, points - high))) <= farthest]
+            points = self.take(near)
+            near = near[_squared_length(points.clip(low, high) - points) <= farthest]
             if len(near):
                 step = max(1, BLOCK_DISTANCES // len(near))
                 for rows in np.split(bundles[bundle], range(step, len(bundles[bundle]), step)):
                     yield rows, near
 
-    def kth_distances(self, queries: np.ndarray, ks: Sequence[int]) -> np.ndarray:
+    def kth_distances(self, queries: np.ndarray, ks: Sequence[int], bounds: np.ndarray | None = None) -> np.ndarray:
         """Each query's distance to its k-th nearest copy, for each of the ascending `ks`; infinite if there is none.
 
-        The search starts at a reach that the size of the query's leaf suggests, and widens where that falls short.
+        With upper `bounds` on the last of them, one search is enough. Otherwise it starts at a reach that the size
+        of the query's leaf suggests, and widens where that falls short.
         """
         found = np.full((len(queries), len(ks)), np.inf)
         ks = [k for k in ks if k <= self.weights.sum()]
         if not ks:
             return found
-        diagonals = _squared_length(self.tree.high[self.tree.leaves] - self.tree.low[self.tree.leaves])
-        guesses = diagonals * ks[-1] / [4 * self.weights[members].sum() for members in self._members]
-        pending, reach = np.arange(len(queries)), np.maximum(guesses, 1e-12)[self.tree.leaf_of(queries)]
+        pending, reach = np.arange(len(queries)), self._likely_reach(queries, ks[-1]) if bounds is None else bounds
         while len(pending):
             for rows, near, distances in self.blocks(queries[pending], reach):
                 found[pending[rows], : len(ks)] = kth_smallest(distances, self.weights[near], ks)
@@ -120,13 +124,21 @@ class PointSet:
             pending, reach = pending[widest > reach], np.minimum(widest, 3 * reach)[widest > reach]
         return found
 
+    def _likely_reach(self, queries: np.ndarray, k: int) -> np.ndarray:
+        diagonals = _squared_length(self.tree.high[self.tree.leaves] - self.tree.low[self.tree.leaves])
+        guesses = diagonals * k / [4 * self.weights[members].sum() for members in self._members]
+        return np.maximum(guesses, 1e-12)[self.tree.leaf_of(queries)]
+
 
 def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """All squared distances, summed axis by axis so that the same pair always gives the same bits."""
-    total = np.zeros((len(queries), len(points)))
-    for ours, theirs in zip(queries.T, np.ascontiguousarray(points.T)):
+    (ours, theirs), *other_axes = zip(queries.T, np.ascontiguousarray(points.T))
+    total = np.subtract.outer(ours, theirs, dtype=float)
+    total, scratch = np.square(total, out=total), np.empty_like(total)
+    for ours, theirs in other_axes:
         # Close queries tend to share their hour, and then one row serves them all.
-        difference = (ours[:1] if (ours == ours[:1]).all() else ours)[:, None] - theirs
+        rows = 1 if (ours == ours[:1]).all() else len(ours)
+        difference = np.subtract(ours[:rows, None], theirs, out=scratch[:rows])
         total += np.square(difference, out=difference)
     return total
 

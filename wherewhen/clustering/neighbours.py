@@ -103,7 +103,7 @@ def map_neighbourhoods(
         tile, own, answers = _opened(parcels)
         records = np.concatenate([own, *answers.values()])
         space, travelled = _space(records), np.unique(_visits(tree, tile, own, ks[-1])[0])
-        records["kth"][travelled] = space.kth_distances(own["at"][travelled], ks)
+        records["kth"][travelled] = space.kth_distances(own["at"][travelled], ks, own["kth"][travelled, -1])
         yield from describe(Neighbourhood(records, len(own), space))
 
     placed = distinct.points.mapInArrow(find_tiles, distinct.points.selectExpr("*", "0L AS tile").schema)
