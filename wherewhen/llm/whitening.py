@@ -5,6 +5,7 @@ The covariance matrix is never formed. Spark multiplies it with a few vectors at
 What is shuffled and fetched in a pass grows with the dimensions, not with their square or with the rows.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -39,6 +40,10 @@ class Whitening(NamedTuple):
         centred = filled_up(matrix, len(self.mean)) - self.mean
         return np.einsum("rd,cd->rc", centred, self.components) / np.sqrt(self.variances)
 
+    def restore(self, coordinates: np.ndarray) -> np.ndarray:
+        """The vectors with these whitened coordinates that lie nearest to the mean."""
+        return self.mean + np.einsum("rc,cd->rd", coordinates * np.sqrt(self.variances), self.components)
+
 
 def fit_whitening(vectors: Vectors, components: int, solver: JacobiDavidson = JacobiDavidson()) -> Whitening:
     """Fit on all the vectors, with their number as the divisor. A repeated vector counts as often as it occurs.
@@ -63,14 +68,12 @@ def fit_whitening(vectors: Vectors, components: int, solver: JacobiDavidson = Ja
 
 def whitened(vector: Column, model: Whitening) -> Column:
     """A vector's coordinate on each component, or null if it is null or has a null or non-finite entry."""
+    return _mapped(vector, len(model.mean), model.project)
 
-    @F.arrow_udf("array<double>")
-    def whiten(vectors: pa.Array) -> pa.Array:
-        bounds = pa.array(np.arange(len(vectors) + 1) * len(model.variances), pa.int32())
-        coordinates = model.project(vector_matrix(vectors, len(model.mean)))
-        return pa.ListArray.from_arrays(bounds, coordinates.ravel(), mask=vectors.is_null())
 
-    return whiten(F.when(is_usable(vector), vector))
+def unwhitened(coordinates: Column, model: Whitening) -> Column:
+    """The reverse of `whitened`, with the same nulls. What a vector had outside the components stays lost."""
+    return _mapped(coordinates, len(model.variances), model.restore)
 
 
 def identity_error(vectors: Vectors, model: Whitening) -> float:
@@ -87,6 +90,16 @@ def identity_error(vectors: Vectors, model: Whitening) -> float:
     return float(np.abs(moments[1:] - np.outer(moments[0], moments[0]) - np.eye(count)).max())
 
 
+def _mapped(vector: Column, width: int, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
+    @F.arrow_udf("array<double>")
+    def map_vectors(vectors: pa.Array) -> pa.Array:
+        results = compute(vector_matrix(vectors, width))
+        bounds = pa.array(np.arange(len(vectors) + 1) * results.shape[1], pa.int32())
+        return pa.ListArray.from_arrays(bounds, results.ravel(), mask=vectors.is_null())
+
+    return map_vectors(F.when(is_usable(vector), vector))
+
+
 def _moments(vectors: Vectors, centre: np.ndarray) -> np.ndarray:
     """Per dimension, the summed differences from `centre` and their summed squares."""
 
