@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, in_any_order, with_clashing_columns
-from wherewhen.llm.packing import assemble_sequences, best_two_fit, cut_pieces, pack_pieces
+from wherewhen.llm.packing import assemble_sequences, best_two_fit, cut_pieces, pack_documents, pack_pieces
 from wherewhen.llm.queries import packed_pieces, sequence_vocabulary
 from wherewhen.runtime import local_table
 
@@ -37,10 +38,10 @@ def from_the_histogram(lengths, capacity):
     return [sorted(pieces.elements()) for pieces, repeats in patterns for _ in range(repeats)]
 
 
-def plain_pieces(rows, capacity):
+def plain_pieces(rows, capacity, end_id=0):
     tokenizer = Tokenizer.from_file(sequence_vocabulary().path)
     for doc_id, text, *_ in rows:
-        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], "<u4")
         ends = sorted(range(len(ids), 0, -capacity))
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
             yield doc_id, piece, start, end - start, ids[start:end].tobytes()
@@ -82,6 +83,14 @@ def test_odd_rows_are_cut_packed_and_assembled(odd_docs):
     assert all(sequences[row.sequence_id].ids[4 * row.offset :].startswith(row.ids) for row in rows)
 
 
+@pytest.mark.parametrize("end_id", [0, 65_535, 65_536])
+def test_copies_get_their_own_pieces_and_short_ids_come_back_whole(odd_docs, end_id):
+    copied = odd_docs.selectExpr("doc_id", "text", "explode(array(1, 2, 3))")
+    rows = pack_documents(copied, replace(sequence_vocabulary(), end_id=end_id), 500).collect()
+    assert in_any_order(row[:5] for row in rows) == in_any_order(3 * list(plain_pieces(ODD_ROWS, 500, end_id)))
+    assert_gapless(rows, 500)
+
+
 def test_a_hot_length_is_packed_alike_under_any_partitioning(spark):
     pieces = with_clashing_columns(spark.range(6_000)).drop("length")
     pieces = pieces.selectExpr("*", "IF(id < 4000, 7, id % 50 + 1) AS length")
@@ -93,6 +102,7 @@ def test_a_hot_length_is_packed_alike_under_any_partitioning(spark):
 
 def test_no_documents_give_no_pieces_and_impossible_lengths_fail(spark, no_docs):
     assert pack_pieces(cut_pieces(no_docs, sequence_vocabulary())).collect() == []
+    assert pack_documents(no_docs, sequence_vocabulary()).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(local_table(spark, zip([None, 0, 5, 11]), "length int"), 10)
 

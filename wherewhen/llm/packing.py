@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant
 from wherewhen.llm.id_ranges import share_of
-from wherewhen.llm.texts import cut_bytes, ids_and_texts, map_texts, places_within, slices
+from wherewhen.llm.texts import cut_bytes, flat_bytes, ids_and_texts, map_texts, places_within, slices
 from wherewhen.llm.tokens import ID_TYPE, Vocabulary
 from wherewhen.runtime import local_table, pin, shuffle_partitions
 
 CAPACITY = 2048
 
+SHORT_ID_TYPE = np.dtype("<u2")
+
 # Pieces are ranked in blocks so small that a shuffle partition gets this many, which evens out their load.
 BLOCKS_PER_PARTITION = 16
 
@@ -35,19 +37,43 @@ class Pattern(NamedTuple):
     repeats: int
 
 
-def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
-    """`doc_id`, `piece`, `start`, `length` and `ids` for the pieces of all documents.
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
+    """`cut_pieces` and `pack_pieces` in one. On the way, ids take two bytes each if the vocabulary allows it."""
+    if vocabulary.id_bits() > 8 * SHORT_ID_TYPE.itemsize:
+        return pack_pieces(cut_pieces(docs, vocabulary, capacity), capacity)
+
+    @F.arrow_udf("binary")
+    def widened(ids: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(ids.cast(pa.binary()))
+        wide_bounds = bounds // SHORT_ID_TYPE.itemsize * ID_TYPE.itemsize
+        return cut_bytes(data.view(SHORT_ID_TYPE).astype(ID_TYPE), wide_bounds, pa.binary())
+
+    packed = pack_pieces(cut_pieces(docs, vocabulary, capacity, SHORT_ID_TYPE), capacity)
+    return packed.withColumn("ids", widened("ids"))
+
+
+def cut_pieces(
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, id_type: np.dtype = ID_TYPE
+) -> DataFrame:
+    """`doc_id`, `piece`, `start`, `length` and `ids` for the pieces of all documents. `id_type` must hold every id.
 
     Only a document of more than `capacity` ids is cut. Its first piece takes the remainder, so the
     others are full. A null or empty text is one piece, its end id. Every row counts as a document,
     also if its id is null or repeated. Other columns are not read, and an empty table gives no pieces.
+    Copies that lie close together, as those of a mix do, are tokenized once.
     """
     encode = vocabulary.share(docs.sparkSession)
 
+    def runs(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+        return cut_bytes(ids, np.append(0, np.cumsum(lengths)) * id_type.itemsize, pa.binary())
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in slices(batch["text"]):
-                ids, lengths = encode(texts)
+                distinct = texts.dictionary_encode()
+                ids, lengths = encode(distinct.dictionary)
+                ids, bounds = flat_bytes(runs(ids.astype(id_type), lengths).take(distinct.indices))
+                lengths = np.diff(bounds) // id_type.itemsize
                 counts = -(-lengths // capacity)
                 owner, piece = np.repeat(np.arange(len(texts)), counts), places_within(counts)
                 end = lengths[owner] - (counts[owner] - 1 - piece) * capacity
@@ -58,7 +84,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY
                         "piece": piece.astype(np.int32),
                         "start": end - length,
                         "length": length,
-                        "ids": cut_bytes(ids, np.append(0, np.cumsum(length)) * ID_TYPE.itemsize, pa.binary()),
+                        "ids": runs(ids, length),
                     }
                 )
 
