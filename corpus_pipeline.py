@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wherewhen.llm.mixing import mix_documents
-from wherewhen.llm.packing import cut_pieces, pack_pieces
+from wherewhen.llm.packing import pack_documents
 from wherewhen.llm.queries import MIXTURE, SIMHASH, secret_scanner, sequence_vocabulary, severity_model
 from wherewhen.llm.secret_scan import redact_secrets
 from wherewhen.llm.simhash import drop_near_duplicates
@@ -59,7 +59,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A long text is cut into as many pieces as it needs. Pieces of equal length take their places by a hash.
     """
-    return pack_pieces(cut_pieces(docs, sequence_vocabulary()))
+    return pack_documents(docs, sequence_vocabulary())
 
 
 INPUTS, INPUTS_FILE = ("documents", "labels"), "inputs.json"
