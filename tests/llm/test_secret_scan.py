@@ -23,7 +23,7 @@ def secrets_of(spark, texts):
 
 def spans_by_plain_patterns(text):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(*match.span(2), 0, "assign") for match in re.finditer(assignment, text) if len(match[2]) >= 12]
+    spans = [(*match.span(), 0, "assign") for match in re.finditer(assignment, text) if len(match[2]) >= 12]
     spans += [(*match.span(), 1, "access") for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     spans += [(*match.span(), 2, "hex") for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
     return [f"{kind}:{start}:{end}" for start, end, _, kind in sorted(spans, key=lambda span: span[::2])]
@@ -144,3 +144,28 @@ def test_the_sample_documents_match_plain_patterns(spark, medium_dir):
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))
         assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == spans
+
+
+def test_the_report_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        '\U0001f600 é "API_KEY" : \'abcdefghijkl\'': "assign:5:29",
+        "passwd=0123456789abcdef.": "assign:0:24,hex:7:23",
+        "0123456789abcdefapikey=abcdefghijkl": "hex:0:17,assign:16:35",
+        "token=secret: abcdefghijklmnop": "",
+        None: "",
+    }
+    table(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_spans(spark, str(tmp_path)).collect())
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in cases.values()]
+
+
+def test_jumbled_parts_of_secrets_match_plain_patterns(spark, tmp_path):
+    parts = ["Token", "passwd", "api_KEY", "ſecret", "AKIA", "EXAMPL7" * 2, "deadbeef", *"==:  \"'\t\n\0é\U0001f600./"]
+    random = Random(4)
+    texts = ["".join(random.choices(parts, k=random.randint(0, 80))) for _ in range(5_000)]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_spans(spark, str(tmp_path)).collect())
+    assert all(sum(counts) > 50 for counts in zip(*(row[1:4] for row in rows)))
+    for row, spans in zip(rows, map(spans_by_plain_patterns, texts), strict=True):
+        assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+        assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))

@@ -64,7 +64,7 @@ SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64
 
 
 class Span(NamedTuple):
-    """A secret, in code points from 0 and without its end. Of an assignment it covers the value alone."""
+    """A secret, in code points from 0 and without its end."""
 
     kind: str
     start: int
@@ -73,11 +73,15 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Scanner:
-    """A tiktoken rank file, the fewest characters of a random string, and the ratio below which it is one."""
+    """A tiktoken rank file, the fewest characters of a random string, and the ratio below which it is one.
+
+    The span of an assignment is its value, the part to be masked. With `whole_matches` it starts at the name.
+    """
 
     vocabulary: str
     shortest: int = 20
     characters_per_token: float = 1.9
+    whole_matches: bool = False
 
     def share(self, spark: SparkSession) -> Callable[[pa.StringArray], list[list[Span]]]:
         """A function for tasks that lists the secrets of each text. Executors need not have the rank file."""
@@ -101,7 +105,7 @@ class Scanner:
 
     def _spans(self, text: str, encoding: tiktoken.Encoding) -> list[Span]:
         spans = [
-            Span(kind, *match.span(rule.group))
+            Span(kind, *match.span(0 if self.whole_matches else rule.group))
             for kind, rule in RULES.items()
             for match in re.finditer(rule.pattern, text, re.ASCII)
             if len(match[rule.group]) >= rule.shortest
