@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.making import column
+from wherewhen.models import calibration, evaluation
 from wherewhen.models.boosting import BoostedTrees
 from wherewhen.models.calibration import calibrate
 from wherewhen.models.classifier import TrainingSet
@@ -192,6 +193,25 @@ def test_calibration_undoes_a_known_distortion(split, fitted):
     assert probabilities(restored, split.test) == pytest.approx(probabilities(linear, split.test), abs=0.01)
 
 
+def test_the_steps_of_a_calibration_read_cells_and_not_rows(spark, monkeypatch):
+    rows = spark.range(6_000).selectExpr("id AS row_id", "double(id % 5) AS lat", "string(id % 7 % 3) AS category")
+    training = TrainingSet.of(rows, dict(sorted(rows.groupBy("category").count().collect())), ["lat"])
+    raw, pinned = training.fit(BoostedTrees(balanced=True, max_iterations=2)), []
+    monkeypatch.setattr(calibration, "pin", lambda table: pinned.append(pin(table)) or pinned[-1])
+    shares = probabilities(calibrate(raw, rows), rows).mean(axis=0)
+    assert [table.count() for table in pinned] == [5]
+    assert shares == pytest.approx(np.divide(training.label_sizes, 6_000), abs=1e-4)
+
+
+@pytest.mark.parametrize("name", SMALL_LEARNERS)
+def test_cells_have_the_outcomes_of_their_rows(split, fitted, name):
+    odd = "CASE row_id % 50 WHEN 0 THEN NULL WHEN 1 THEN 'unseen' ELSE category END AS category"
+    classifier, rows = fitted[name], split.test.union(split.rows).selectExpr(*FEATURES, odd)
+    by_cell = evaluation.count_cell_outcomes(classifier.score_cells(rows), classifier.classes)
+    by_row = evaluation.count_outcomes(classifier.score(rows), classifier.classes)
+    assert Counter(by_cell.collect()) == Counter(by_row.collect())
+
+
 def test_the_calibrated_model_matches_the_class_shares_and_beats_the_prior(spark, medium_dir, tmp_path):
     scored = classifiers.calibrate_class_probabilities(spark, medium_dir, str(tmp_path)).orderBy("row_id").toPandas()
     roles, test = scored.role.value_counts(), scored[scored.role == "test"]

@@ -2,21 +2,27 @@
 
 The logarithms of the probabilities get one common factor and an offset per class (Guo et al., 2017).
 The offsets undo class weights, and the factor undoes too much or too little confidence.
+
+Rows that the classifier cannot tell apart are counted together first, so the steps of a fit to a tree model
+cost the same for any number of rows.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.functions.basics import constant, sql_double
 from wherewhen.functions.ranking import label_of
 from wherewhen.models.classifier import Classifier, Model
 from wherewhen.models.evaluation import LEAST_PROBABILITY
-from wherewhen.models.linear import softmax_steps
+from wherewhen.models.trees import softmax
+from wherewhen.operators.blocks import as_lists, from_lists, summed
+from wherewhen.operators.classes import is_one_of
 from wherewhen.runtime import pin
 
 NEWTON_STEPS = 50
@@ -36,20 +42,28 @@ class CalibratedModel(NamedTuple):
     def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
         return [*self.base.scoring(features), *self.correction()]
 
+    def cell(self, features: Sequence[str]) -> list[Column]:
+        return self.base.cell(features)
+
     def correction(self) -> list[dict[str, Column]]:
         """The steps from the base model's `probability` to the corrected one."""
-        factor = sql_double(self.factor)
-        return softmax_steps([f"{factor} * {_log(label)} + {sql_double(x)}" for label, x in enumerate(self.offsets)])
+        factor, offsets = self.factor, np.array(self.offsets)
+
+        @F.arrow_udf("array<double>")
+        def corrected_probability(probability: pa.Array) -> pa.Array:
+            return as_lists(softmax(factor * _logs(probability, len(offsets)) + offsets))
+
+        return [{"probability": corrected_probability("probability")}]
 
 
 def calibrate(classifier: Classifier, rows: DataFrame) -> Classifier:
     """Minimise the log loss on all `rows`, which the classifier must not have seen. Each Newton step is one pass."""
     classes = len(classifier.classes)
-    scored = classifier.score(rows).withColumn("label", label_of(F.col("category"), classifier.classes))
+    cells = classifier.score_cells(rows.where(is_one_of(classifier.classes)))
     parameters = neutral = np.append(1.0, np.zeros(classes))
     step, least_loss = np.zeros_like(neutral), np.inf
-    logs = f"array({', '.join(map(_log, range(classes)))}) AS logs"
-    labelled = pin(scored.where("label IS NOT NULL").selectExpr(logs, "label"))
+    labels = F.transform("tallies", lambda tally: label_of(tally.category, classifier.classes))
+    labelled = pin(cells.select("probability", labels.alias("labels"), F.col("tallies.n").alias("counts")))
     for _ in range(NEWTON_STEPS):
         tried = parameters + step
         loss, gradient, hessian = _loss_and_slopes(labelled, tried)
@@ -66,31 +80,29 @@ def calibrate(classifier: Classifier, rows: DataFrame) -> Classifier:
     return replace(classifier, model=CalibratedModel(classifier.model, factor, offsets))
 
 
-def _log(label: int) -> str:
-    return f"ln(greatest(probability[{label}], {sql_double(LEAST_PROBABILITY)}))"
-
-
-def _loss_and_slopes(rows: DataFrame, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The loss, its gradient and its Hessian, from one aggregation with a row for each class."""
-    factor, *offsets = parameters.tolist()
-    scores = F.zip_with("logs", constant(offsets, "array<double>"), lambda log, offset: factor * log + offset)
-    entries = (
-        rows.withColumn("scores", scores)
-        .selectExpr("*", "array_max(scores) AS top")
-        .selectExpr("*", "top + ln(aggregate(scores, 0D, (odds, score) -> odds + exp(score - top))) AS log_total")
-        .selectExpr("*", "transform(scores, score -> exp(score - log_total)) AS shares")
-        .selectExpr("*", "aggregate(zip_with(shares, logs, (p, x) -> p * x), 0D, (a, b) -> a + b) AS mean_log")
-        .selectExpr("*", "posexplode(shares) AS (class, share)")
-    )
-    by_class = entries.groupBy("class").agg(
-        F.expr("sum(IF(class = label, log_total - scores[class], 0))"),
-        F.expr("sum((share - int(class = label)) * logs[class])"),
-        F.expr("sum(share - int(class = label))"),
-        F.expr("sum(share * pow(logs[class] - mean_log, 2))"),
-        F.expr("sum(share * (logs[class] - mean_log))"),
-        *(F.expr(f"sum(share * (int(class = {other}) - shares[{other}]))") for other in range(len(offsets))),
-    )
-    sums = np.array(sorted(by_class.collect()) or np.zeros((len(offsets), len(by_class.columns))))
-    _, loss, by_factor, by_offset, by_factor_twice, mixed, *among_offsets = sums.T
-    hessian = np.block([[by_factor_twice.sum(), mixed], [mixed[:, None], np.array(among_offsets)]])
-    return loss.sum(), np.append(by_factor.sum(), by_offset), hessian
+def _logs(probability: pa.ListArray, classes: int) -> np.ndarray:
+    return np.log(np.maximum(from_lists(probability, classes), LEAST_PROBABILITY))
+
+
+def _loss_and_slopes(cells: DataFrame, parameters: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss, its gradient and its Hessian, from one pass."""
+    size = len(parameters)
+    sums = summed(cells, partial(_measure_cells, parameters), np.zeros(1 + size + size**2))
+    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
+
+
+def _measure_cells(parameters: np.ndarray, cells: pa.RecordBatch) -> np.ndarray:
+    """One batch's part of the loss, the gradient and the Hessian, in a row."""
+    logs, labels = _logs(cells["probability"], len(parameters) - 1), cells["labels"]
+    observed = np.zeros_like(logs)
+    observed[labels.value_parent_indices().to_numpy(), labels.flatten().to_numpy()] = cells["counts"].flatten()
+    scores = parameters[0] * logs + parameters[1:]
+    scores -= scores.max(axis=1, keepdims=True)
+    odds = np.exp(scores)
+    total = odds.sum(axis=1, keepdims=True)
+    shares, loss = odds / total, (observed * (np.log(total) - scores)).sum()
+    expected = observed.sum(axis=1, keepdims=True) * shares
+    excess, centred = expected - observed, logs - (shares * logs).sum(axis=1, keepdims=True)
+    mixed, among_offsets = (expected * centred).sum(axis=0), np.diag(expected.sum(axis=0)) - expected.T @ shares
+    hessian = np.block([[(expected * centred**2).sum(), mixed], [mixed[:, None], among_offsets]])
+    return np.hstack([loss, (excess * logs).sum(), excess.sum(axis=0), hessian.ravel()])

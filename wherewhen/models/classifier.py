@@ -23,6 +23,9 @@ class Model(Protocol):
     def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
         """The columns to add, step by step, from standardised features (as SQL) to the array `probability`."""
 
+    def cell(self, features: Sequence[str]) -> list[Column]:
+        """All that the model sees of each feature. Rows that agree in these columns get the same probabilities."""
+
 
 class Learner(Protocol):
     """The settings of one kind of model. Anything with this method can enter a comparison."""
@@ -44,6 +47,15 @@ class Classifier:
         require_columns(rows, self.scaler.columns)
         return self.apply(rows, self._steps)
 
+    def score_cells(self, rows: DataFrame) -> DataFrame:
+        """`score` once for all rows that the model cannot tell apart, with their `tallies` of (`category`, `n`)."""
+        require_columns(rows, [*self.scaler.columns, "category"])
+        cell = {f"_cell{number}": seen for number, seen in enumerate(self.model.cell(self.scaler.expressions()))}
+        corner = [F.min(f"`{name}`").alias(name) for name in self.scaler.columns]
+        counts = rows.withColumns(cell).groupBy(*cell, "category").agg(F.expr("count(*) AS n"), *corner)
+        cells = counts.groupBy(*cell).agg(F.expr("collect_list(struct(category, n)) AS tallies"), *corner)
+        return self.score(cells).select("tallies", "probability", "prediction")
+
     def apply(self, rows: DataFrame, steps: Sequence[dict[str, Column]]) -> DataFrame:
         """Take some of the model's scoring steps, and predict from the `probability` that they end with."""
         helpers = [name for step in steps for name in step if name != "probability"]

@@ -1,6 +1,6 @@
 """Scores for any classifier's predictions.
 
-Only `count_outcomes` and `log_loss` read the predictions. Everything else is arithmetic on the counted
+Only the counts of outcomes and `log_loss` read the predictions. Everything else is arithmetic on the counted
 outcomes, which have a row per model, true class and predicted class. Any 0/0 counts as 0.
 """
 
@@ -37,9 +37,14 @@ def count_outcomes(scored: DataFrame, classes: Sequence[str], by: Sequence[str]
     require_columns(scored, [*by, "category", "prediction"])
     if "probability" not in scored.columns:
         scored = scored.withColumn("probability", F.lit(None).cast("array<double>"))
-    hits = [F.expr(f"sum({weight} * int(true_rank BETWEEN 1 AND {k})) AS top_{k}") for k in TOP_KS]
-    pairs = with_true_rank(scored, classes).groupBy(*by, "category", "prediction")
-    return pairs.agg(F.expr(f"sum({weight}) AS n"), *hits)
+    return _count_ranks(with_true_rank(scored, classes), by, weight)
+
+
+def count_cell_outcomes(cells: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """`count_outcomes` for the rows behind `Classifier.score_cells`. The classes are ranked once per cell."""
+    choices = ranked_classes(F.col("probability"), classes, max(TOP_KS)).getField("category")
+    tallies = cells.withColumn("choices", choices).selectExpr("prediction", "choices", "inline(tallies)")
+    return _count_ranks(tallies.withColumn("true_rank", F.expr("array_position(choices, category)")), (), "n")
 
 
 def metrics(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,10 +59,11 @@ def metrics(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def log_loss(scored: DataFrame, classes: Sequence[str]) -> float:
+def log_loss(scored: DataFrame, classes: Sequence[str], weight: str = "1") -> float:
     """The mean of minus the natural logarithm of the true class's probability."""
     of_truth = F.get("probability", label_of(F.col("category"), classes))
-    return scored.agg(F.avg(-F.ln(F.greatest(of_truth, F.lit(LEAST_PROBABILITY))))).first()[0]
+    loss, rows = -F.ln(F.greatest(of_truth, F.lit(LEAST_PROBABILITY))), F.expr(weight)
+    return scored.agg(F.sum(rows * loss) / F.sum(rows)).first()[0]
 
 
 def class_report(outcomes: DataFrame) -> DataFrame:
@@ -123,6 +129,11 @@ def menu_hit_rates(
     )
 
 
+def _count_ranks(ranked: DataFrame, by: Sequence[str], weight: str) -> DataFrame:
+    hits = [F.expr(f"sum({weight} * int(true_rank BETWEEN 1 AND {k})) AS top_{k}") for k in TOP_KS]
+    return ranked.groupBy(*by, "category", "prediction").agg(F.expr(f"sum({weight}) AS n"), *hits)
+
+
 def _per_class(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each outcome counts once for its true class and once for the predicted one."""
     hits = [f"top_{k}" for k in TOP_KS]

@@ -36,6 +36,9 @@ class LinearModel(NamedTuple):
         ]
         return [{name: F.expr(value) for name, value in inputs.items()}, *softmax_steps(scores)]
 
+    def cell(self, features: Sequence[str]) -> list[Column]:
+        return [F.expr(feature) for feature in features]
+
 
 def softmax_steps(class_scores: Sequence[str]) -> list[dict[str, Column]]:
     """The columns to add, step by step, from each class's score (as SQL) to the array `probability`."""
@@ -84,6 +87,9 @@ class ConstantModel(NamedTuple):
     def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
         return [{"probability": constant(self.shares, "array<double>")}]
 
+    def cell(self, features: Sequence[str]) -> list[Column]:
+        return []
+
 
 class PriorBaseline:
     """Gives every class its share of the training rows."""

@@ -222,6 +222,9 @@ class TreeEnsemble(NamedTuple):
 
         return [{"probability": tree_probability(F.array(*self.binning.columns(features)))}]
 
+    def cell(self, features: Sequence[str]) -> list[Column]:
+        return self.binning.columns(features)
+
 
 def summed_leaves(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
     """For each row, the sum of its leaves' values."""

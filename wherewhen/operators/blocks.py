@@ -25,6 +25,16 @@ def as_matrix(columns: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in columns.columns])
 
 
+def from_lists(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Lists of `width` numbers as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(-1, width)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def sum_by(group_of: np.ndarray, columns: Iterable[np.ndarray | None], groups: int) -> np.ndarray:
     """A row per group, with the sum of each column. A column of None counts the rows."""
     return np.column_stack([np.bincount(group_of, column, groups) for column in columns])

@@ -55,7 +55,8 @@ def run_calibration(
 
 
 def _measure(classifier: Classifier, test: DataFrame) -> dict[str, float]:
-    scored = pin(classifier.score(test).select("category", "prediction", "probability"))
-    outcomes = evaluation.count_outcomes(scored, classifier.classes)
+    cells = pin(classifier.score_cells(test))
+    outcomes = evaluation.count_cell_outcomes(cells, classifier.classes)
     scores = evaluation.metrics(outcomes).select(*REPORTED).first().asDict()
-    return scores | {"log_loss": evaluation.log_loss(scored, classifier.classes)}
+    tallies = cells.selectExpr("probability", "inline(tallies)")
+    return scores | {"log_loss": evaluation.log_loss(tallies, classifier.classes, weight="n")}
