@@ -1,4 +1,5 @@
 import json
+import pickle
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -51,6 +52,15 @@ def fitted(training):
     return {name: training.fit(learner) for name, learner in SMALL_LEARNERS.items()}
 
 
+@pytest.fixture(scope="module")
+def many_classes(spark):
+    """Made-up incidents of 150 classes, of which each place has two."""
+    rows = spark.range(30_000).selectExpr(
+        "id AS row_id", "double(id % 100) AS lat", "string(100 + id % 100 + 50 * int(id % 3 = 0)) AS category"
+    )
+    return TrainingSet.of(rows, dict(sorted(rows.groupBy("category").count().collect())), ["lat"])
+
+
 def probabilities(classifier, rows):
     return np.stack(column(classifier.score(rows), "probability"))
 
@@ -127,6 +137,19 @@ def test_a_small_far_hot_spot_gets_its_leaf_under_a_binding_leaf_limit(spark):
         assert len(rows_per_leaf) == 4 and rows_per_leaf.min() >= 1.25 * 40
 
 
+def test_a_forest_keeps_only_the_classes_that_its_leaves_have(spark, many_classes, tmp_path):
+    classifier = many_classes.fit(RandomForest(trees=4, max_depth=60, min_leaf_rows=20))
+    save_classifier(spark, classifier, str(tmp_path))
+    for model in (classifier.model, load_classifier(spark, str(tmp_path)).model):
+        nodes = sum(len(tree.left) for tree in model.trees)
+        assert nodes > 400 and len(pickle.dumps(model)) < 40 * nodes
+
+
+def test_a_forest_without_splits_gives_the_class_shares(split, training):
+    classifier = training.fit(RandomForest(trees=2, min_leaf_rows=10_000))
+    assert probabilities(classifier, split.test)[0] == pytest.approx(np.divide(training.label_sizes, split.n_train))
+
+
 def test_boosting_goes_on_while_it_gains_a_little(training):
     hasty = training.fit(BoostedTrees(depth=2, patience=5, tolerance=2e-3))
     assert len(hasty.model.trees) + 5 < len(training.fit(BoostedTrees(depth=2)).model.trees) < 300

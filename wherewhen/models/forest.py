@@ -20,8 +20,17 @@ from pyspark.sql import DataFrame
 
 from wherewhen.clustering.kdtree import groups
 from wherewhen.models.classifier import TrainingSet
-from wherewhen.models.trees import NO_THRESHOLD, Binning, Splits, Tree, TreeEnsemble, best_splits
-from wherewhen.operators.blocks import as_matrix, from_bytes, scrambled, sum_by, summed, to_bytes
+from wherewhen.models.trees import (
+    COUNTING_SCHEMA,
+    NO_THRESHOLD,
+    Binning,
+    CountingTree,
+    Splits,
+    Tree,
+    TreeEnsemble,
+    best_splits,
+)
+from wherewhen.operators.blocks import as_matrix, from_bytes, narrowed, scrambled, sum_by, summed, to_bytes
 from wherewhen.runtime import cached, column_names, task_count
 from wherewhen.settings import SEED
 
@@ -31,7 +40,8 @@ FEWEST_TASK_CELLS, MOST_TASK_CELLS = 10_000, 100_000
 ENTRIES_PER_PASS = 1_000_000
 
 # The root has the path 1, and the children of `path` have `2 * path` and `2 * path + 1`.
-SPLIT_SCHEMA = "tree bigint, path bigint, priority double, feature bigint, threshold bigint, shares array<double>"
+SPLIT_SCHEMA = """tree bigint, path bigint, priority double, feature bigint, threshold bigint,
+    labels array<bigint>, counts array<bigint>"""
 DEEPEST = 62
 
 
@@ -56,41 +66,45 @@ class RandomForest(NamedTuple):
         binned = training.rows.select(*binning.columns(training.features), "label")
         most_cells = min(sum(sizes), math.prod(binning.sizes.tolist()) * len(sizes))
         tasks = task_count(binned.sparkSession, most_cells, FEWEST_TASK_CELLS, MOST_TASK_CELLS)
-        tops = [_Branch(number, len(sizes)) for number in range(self.trees)]
+        tops = [_Branch(number) for number in range(self.trees)]
         with cached(binned.groupBy(binned.columns).count().repartition(tasks, *binned.columns)) as counted:
             splits = grower.grow_branches(counted, tops, grower.split_large_nodes(counted, tops, most_cells))
             # A split ranks by the least gain on its path, so it never outranks the one above it.
             place = "row_number() OVER (PARTITION BY tree ORDER BY priority DESC, path) AS place"
-            kept = splits.selectExpr("*", place).where(f"place < {self.max_leaves}").toArrow()
-        kept = kept.sort_by([("tree", "ascending"), ("path", "ascending")])
-        bounds = np.searchsorted(kept["tree"], range(self.trees + 1))
-        trees = [_assembled(kept[start:stop], np.divide(sizes, sum(sizes))) for start, stop in zip(bounds, bounds[1:])]
-        return TreeEnsemble(binning, trees, boosted=False)
+            trees = grower.assemble(splits.selectExpr("*", place).where(f"place < {self.max_leaves}"))
+        unsplit = CountingTree.leaf(np.array(sizes))
+        return TreeEnsemble(binning, [trees.get(number, unsplit) for number in range(self.trees)], boosted=False)
 
 
 class _Branch:
     """A part of tree `number`, with each node's path and the least gain of the splits on that path."""
 
-    def __init__(self, number: int, classes: int, path: int = 1, priority: float = np.inf):
-        self.number, self.tree = number, Tree.leaf(np.zeros(classes))
+    def __init__(self, number: int, path: int = 1, priority: float = np.inf):
+        self.number, self.tree = number, Tree.leaf(np.empty(0))
         self.paths, self.priorities = np.array([path]), np.array([priority])
+        self._tallies = [np.empty((3, 0), int)]
 
     def split(self, nodes: np.ndarray, splits: Splits) -> np.ndarray:
         """Split those of the `nodes` that have a split, and return their children."""
         parents = nodes[splits.found]
         self.paths = np.append(self.paths, 2 * self.paths[parents, None] + [0, 1])
         self.priorities = np.append(self.priorities, np.minimum(self.priorities[parents], splits.gain).repeat(2))
-        return self.tree.split(nodes, splits, splits.sides[:, :-2] / splits.sides[:, -2:-1])
+        counts = np.hstack([splits.sides[::2, :-2], splits.sides[1::2, :-2]]).astype(int)
+        self._tallies.append((np.count_nonzero(counts, axis=1), np.nonzero(counts)[1], counts[counts > 0]))
+        return self.tree.split(nodes, splits, np.empty((len(splits.sides), 0)))
 
     def splits(self) -> pa.Table:
-        """The rows of `SPLIT_SCHEMA`. `shares` lists the class shares of the left child, and then the right one's."""
+        """The rows of `SPLIT_SCHEMA`: the classes that occur in the children, with their rows as `counts`.
+
+        The right child's `labels` go on from the number of classes.
+        """
         inner = np.flatnonzero(self.tree.threshold != NO_THRESHOLD)
-        left, values = self.tree.left[inner], self.tree.value
-        bounds = np.arange(len(inner) + 1) * 2 * values.shape[1]
-        shares = pa.ListArray.from_arrays(bounds, np.hstack([values[left], values[left + 1]]).ravel())
-        where = np.full(len(inner), self.number), self.paths[inner], self.priorities[left]
+        inner = inner[self.tree.left[inner].argsort()]
+        sizes, *entries = map(np.concatenate, zip(*self._tallies))
+        tallies = [pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), each) for each in entries]
+        where = np.full(len(inner), self.number), self.paths[inner], self.priorities[1::2]
         tests = self.tree.feature[inner], self.tree.threshold[inner]
-        return pa.table([*where, *tests, shares], column_names(SPLIT_SCHEMA))
+        return pa.table([*where, *tests, *tallies], column_names(SPLIT_SCHEMA))
 
 
 class _Grower(NamedTuple):
@@ -125,7 +139,7 @@ class _Grower(NamedTuple):
             for cells in map(as_matrix, batches):
                 parcels = []
                 for number, drawn in self.bootstraps(cells, range(len(tops))):
-                    narrow = drawn.astype(np.min_scalar_type(drawn.max(initial=0)))
+                    narrow = narrowed(drawn)
                     reached = groups(tops[number].tree.leaves(drawn))
                     parcels += [(number, n, to_bytes(narrow[rows])) for n, rows in reached if (number, n) in open_nodes]
                 if parcels:
@@ -133,7 +147,7 @@ class _Grower(NamedTuple):
 
         def grow(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
             number, node = (part.as_py() for part in key)
-            branch = _Branch(number, self.classes, tops[number].paths[node], tops[number].priorities[node])
+            branch = _Branch(number, tops[number].paths[node], tops[number].priorities[node])
             self.grow(branch, np.concatenate([from_bytes(block).astype(int) for block in parcels["block"].to_pylist()]))
             return branch.splits()
 
@@ -144,6 +158,16 @@ class _Grower(NamedTuple):
         top_splits = spark.createDataFrame(pa.concat_tables(top.splits() for top in tops).combine_chunks())
         return parcels.groupBy("tree", "node").applyInArrow(grow, SPLIT_SCHEMA).union(top_splits)
 
+    def assemble(self, splits: DataFrame) -> dict[int, CountingTree]:
+        """The trees that have splits, by their number. Tasks put them together, so only the model is fetched."""
+
+        def whole_tree(own: pa.Table) -> pa.Table:
+            tree = _assembled(own.sort_by("path"), self.classes)
+            return pa.table({"tree": own["tree"][:1], **CountingTree.as_columns([tree])})
+
+        rows = splits.groupBy("tree").applyInArrow(whole_tree, f"tree bigint, {COUNTING_SCHEMA}").toArrow()
+        return dict(zip(rows["tree"].to_pylist(), CountingTree.from_rows(rows)))
+
     def bootstraps(self, cells: np.ndarray, numbers: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
         """The cells with their counts in each tree's bootstrap. A Poisson draw per row sums to one per cell."""
         keys = np.ravel_multi_index(cells[:, :-1].T, (*self.binning.sizes, self.classes))
@@ -194,16 +218,19 @@ class _Grower(NamedTuple):
         return children[is_open], cells[is_open]
 
 
-def _assembled(splits: pa.Table, class_shares: np.ndarray) -> Tree:
+def _assembled(splits: pa.Table, classes: int) -> CountingTree:
     """The tree of splits that are in the order of their paths."""
     inner_paths = splits["path"].to_numpy()
     paths = np.append(1, 2 * inner_paths[:, None] + [0, 1])
-    values = np.append(class_shares, splits["shares"].combine_chunks().flatten()).reshape(len(paths), -1)
-    tree = Tree(np.zeros_like(paths), np.full_like(paths, NO_THRESHOLD), np.arange(len(paths)), values)
+    feature, threshold, left = np.zeros_like(paths), np.full_like(paths, NO_THRESHOLD), np.arange(len(paths))
     inner = np.searchsorted(paths, inner_paths)
-    tree.feature[inner], tree.threshold[inner] = splits["feature"], splits["threshold"]
-    tree.left[inner] = np.arange(1, len(paths), 2)
-    return tree
+    feature[inner], threshold[inner], left[inner] = splits["feature"], splits["threshold"], np.arange(1, len(paths), 2)
+    listed, counts = (splits[name].combine_chunks() for name in ("labels", "counts"))
+    side, labels = np.divmod(listed.flatten().to_numpy(), classes)
+    nodes = 1 + 2 * listed.value_parent_indices().to_numpy() + side
+    in_leaf = threshold[nodes] == NO_THRESHOLD
+    sizes = np.bincount(nodes[in_leaf], minlength=len(paths))
+    return CountingTree(feature, threshold, left, counts.flatten().to_numpy()[in_leaf], labels[in_leaf], sizes, classes)
 
 
 def _uniform(*keys: int | np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant, sql_double
+from wherewhen.operators.blocks import from_bytes, narrowed, to_bytes
 from wherewhen.runtime import column_names
 
 # Bin edges lie on a lattice with this many steps from a feature's lowest training value to its highest.
@@ -25,6 +26,8 @@ REMEMBERED_CELLS = 400_000
 
 # A tree as one row of a table.
 NODE_SCHEMA = "feature array<bigint>, threshold array<bigint>, left array<bigint>, value array<double>"
+COUNTING_SCHEMA = """feature binary, threshold binary, left binary, value binary, labels binary, sizes binary,
+    width bigint"""
 
 
 class Binning(NamedTuple):
@@ -155,6 +158,10 @@ class Tree:
     def leaf_nodes(self) -> np.ndarray:
         return np.flatnonzero(self.threshold == NO_THRESHOLD)
 
+    @property
+    def classes(self) -> int:
+        return self.value.shape[1]
+
     def grafted(self, branches: Mapping[int, "Tree"]) -> "Tree":
         """This tree with `branches[n]` in the place of its n-th leaf. Any other leaf holds zeros."""
         zeros = np.zeros((len(self.left), max(branch.value.shape[1] for branch in branches.values())))
@@ -187,11 +194,61 @@ class Tree:
             nodes = below
         return nodes
 
+    def add_leaves(self, bins: np.ndarray, total: np.ndarray) -> None:
+        """Add the values of each row's leaf to that row of `total`."""
+        total += self.value.take(self.leaves(bins), axis=0)
+
     def _append(self, nodes: "Tree") -> None:
         for name, added in vars(nodes).items():
             setattr(self, name, np.concatenate([getattr(self, name), added]))
 
 
+@dataclass
+class CountingTree(Tree):
+    """A tree whose leaves give the class shares of their rows. Most leaves lack most of the `width` classes.
+
+    So `value` and `labels` list, leaf after leaf, just the classes that occur and their rows. `sizes` says how
+    many of these entries each node has.
+    """
+
+    labels: np.ndarray
+    sizes: np.ndarray
+    width: int
+
+    @classmethod
+    def leaf(cls, value: np.ndarray) -> "CountingTree":
+        """A tree of one node, from the rows of each class."""
+        node, labels = Tree.leaf(value), np.flatnonzero(value)
+        return cls(node.feature, node.threshold, node.left, value[labels], labels, np.array([len(labels)]), len(value))
+
+    @classmethod
+    def from_rows(cls, rows: pa.Table) -> Iterator["CountingTree"]:
+        """The trees of a table with the columns of `COUNTING_SCHEMA`."""
+        for *arrays, width in zip(*rows.select(column_names(COUNTING_SCHEMA)).columns):
+            yield cls(*(from_bytes(cell.as_py()) for cell in arrays), width.as_py())
+
+    @staticmethod
+    def as_columns(trees: Sequence["CountingTree"]) -> dict[str, list]:
+        """The columns of `COUNTING_SCHEMA`, with each array in the narrowest type that holds it."""
+        arrays = column_names(COUNTING_SCHEMA)[:-1]
+        columns = {name: [to_bytes(narrowed(getattr(tree, name))) for tree in trees] for name in arrays}
+        return columns | {"width": [tree.width for tree in trees]}
+
+    @property
+    def classes(self) -> int:
+        return self.width
+
+    def add_leaves(self, bins: np.ndarray, total: np.ndarray) -> None:
+        """Add the class shares of each row's leaf to that row of `total`."""
+        leaves, per_node = self.leaves(bins), self.sizes.astype(int)
+        sizes = per_node.take(leaves)
+        ends = np.cumsum(sizes)
+        entries = np.arange(sizes.sum()) + np.repeat(np.cumsum(per_node).take(leaves) - ends, sizes)
+        counts = self.value.take(entries).astype(float)
+        places = np.arange(0, total.size, self.width).repeat(sizes) + self.labels.take(entries)
+        np.add.at(total.reshape(-1), places, counts / np.add.reduceat(counts, ends - sizes).repeat(sizes))
+
+
 class TreeEnsemble(NamedTuple):
     """Trees whose leaves hold a number per class: shares to be averaged or, if `boosted`, log odds to be added."""
 
@@ -228,7 +285,10 @@ class TreeEnsemble(NamedTuple):
 
 def summed_leaves(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
     """For each row, the sum of its leaves' values."""
-    return sum(tree.value.take(tree.leaves(bins), axis=0) for tree in trees)
+    total = np.zeros((len(bins), trees[0].classes))
+    for tree in trees:
+        tree.add_leaves(bins, total)
+    return total
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:

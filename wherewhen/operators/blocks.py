@@ -20,6 +20,11 @@ def from_bytes(cell: bytes) -> np.ndarray:
     return np.load(io.BytesIO(cell), allow_pickle=False)
 
 
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 on, in the narrowest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def as_matrix(columns: pa.RecordBatch | pa.Table) -> np.ndarray:
     """Numeric columns without nulls as one matrix, a row for each row."""
     return np.column_stack([column.to_numpy() for column in columns.columns])

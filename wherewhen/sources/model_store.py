@@ -6,13 +6,13 @@ from pyspark.sql import SparkSession
 from wherewhen.models.calibration import CalibratedModel
 from wherewhen.models.classifier import Classifier, Model
 from wherewhen.models.linear import ConstantModel, LinearModel
-from wherewhen.models.trees import NODE_SCHEMA, Binning, Tree, TreeEnsemble
+from wherewhen.models.trees import COUNTING_SCHEMA, NODE_SCHEMA, Binning, CountingTree, Tree, TreeEnsemble
 from wherewhen.operators.scaling import Scaler
 from wherewhen.sources.files import matches, read_json, replacing, write_json
 
 MODEL_FILE, CLASSES_FILE, SCALER_FILE, TREES_FOLDER = "model.json", "classes.json", "scaler.json", "trees"
 
-TREE_SCHEMA = f"tree bigint, {NODE_SCHEMA}"
+TREE_KINDS = {"trees": (Tree, NODE_SCHEMA), "counting_trees": (CountingTree, COUNTING_SCHEMA)}
 PLAIN_MODELS = {"linear": LinearModel, "constant": ConstantModel}
 
 
@@ -55,9 +55,11 @@ def _save_model(spark: SparkSession, model: Model, folder: str) -> dict:
     if not isinstance(model, TreeEnsemble):
         kinds = {model_type: kind for kind, model_type in PLAIN_MODELS.items()}
         return {"kind": kinds[type(model)], "parameters": model._asdict()}
-    table = spark.createDataFrame(pa.table({"tree": range(len(model.trees)), **Tree.as_columns(model.trees)}))
+    tree_type = type(model.trees[0])
+    kind = next(kind for kind, (listed, _) in TREE_KINDS.items() if listed is tree_type)
+    table = spark.createDataFrame(pa.table({"tree": range(len(model.trees)), **tree_type.as_columns(model.trees)}))
     replacing(table.coalesce(1), f"{folder}/{TREES_FOLDER}").parquet(f"{folder}/{TREES_FOLDER}")
-    return {"kind": "trees", "trees": len(model.trees), "boosted": model.boosted, "bins": model.binning._asdict()}
+    return {"kind": kind, "trees": len(model.trees), "boosted": model.boosted, "bins": model.binning._asdict()}
 
 
 def _load_model(spark: SparkSession, description: dict, folder: str) -> Model:
@@ -68,7 +70,9 @@ def _load_model(spark: SparkSession, description: dict, folder: str) -> Model:
         return PLAIN_MODELS[description["kind"]](**description["parameters"])
     path, trees = f"{folder}/{TREES_FOLDER}", []
     if matches(spark, path):
-        trees += Tree.from_rows(spark.read.schema(TREE_SCHEMA).parquet(path).toArrow().sort_by("tree"))
+        tree_type, schema = TREE_KINDS[description["kind"]]
+        rows = spark.read.schema(f"tree bigint, {schema}").parquet(path)
+        trees += tree_type.from_rows(rows.toArrow().sort_by("tree"))
     if len(trees) != description["trees"]:
         raise FileNotFoundError(f"The saved model in {folder} has lost trees: train and save it again")
     return TreeEnsemble(Binning(**description["bins"]), trees, description["boosted"])
