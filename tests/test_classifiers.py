@@ -1,5 +1,6 @@
 import json
 import pickle
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -15,6 +16,7 @@ from wherewhen.models.calibration import calibrate
 from wherewhen.models.classifier import TrainingSet
 from wherewhen.models.forest import RandomForest
 from wherewhen.models.linear import LinearModel, LogisticRegression, PriorBaseline
+from wherewhen.models.trees import Binning, Tree, TreeEnsemble
 from wherewhen.operators.sampling import stratified_split
 from wherewhen.queries import classifiers, incidents
 from wherewhen.runtime import local_table, pin
@@ -150,6 +152,19 @@ def test_a_forest_without_splits_gives_the_class_shares(split, training):
     assert probabilities(classifier, split.test)[0] == pytest.approx(np.divide(training.label_sizes, split.n_train))
 
 
+def test_scoring_remembers_a_bounded_number_of_probabilities(monkeypatch):
+    monkeypatch.setattr("wherewhen.models.trees.REMEMBERED_ENTRIES", 200_000)
+    random = np.random.default_rng(2)
+    tree = replace(Tree.complete([(0, [99]), (1, [49, 149])]), value=random.random((7, 200)))
+    model = TreeEnsemble(Binning([(0, 1)] * 2, [range(199)] * 2), [tree], boosted=False)
+    batches = [*random.integers(200, size=(200, 300, 2)), np.empty((0, 2), int)]
+    tracemalloc.start()
+    agree = [(shares == model.predict(bins)).all() for bins, shares in zip(batches, model.predict_batches(batches))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert agree == [True] * len(batches) and peak < 8_000_000
+
+
 def test_boosting_goes_on_while_it_gains_a_little(training):
     hasty = training.fit(BoostedTrees(depth=2, patience=5, tolerance=2e-3))
     assert len(hasty.model.trees) + 5 < len(training.fit(BoostedTrees(depth=2)).model.trees) < 300

@@ -4,7 +4,7 @@ Once place and hour are binned, any number of incidents collapses into a bounded
 cells. Both models read the incidents just once to build that table, and do all their passes on it.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.functions.basics import constant, sql_double
-from wherewhen.operators.blocks import from_bytes, narrowed, to_bytes
+from wherewhen.operators.blocks import as_lists, from_bytes, from_lists, narrowed, to_bytes
 from wherewhen.runtime import column_names
 
 # Bin edges lie on a lattice with this many steps from a feature's lowest training value to its highest.
@@ -22,7 +22,9 @@ LATTICE_STEPS = 4_096
 
 NO_THRESHOLD = np.iinfo(np.int32).max
 LEAST_GAIN = 1e-9
-REMEMBERED_CELLS = 400_000
+
+# The most probabilities that a task keeps of the cells that it has scored.
+REMEMBERED_ENTRIES = 12_000_000
 
 # A tree as one row of a table.
 NODE_SCHEMA = "feature array<bigint>, threshold array<bigint>, left array<bigint>, value array<double>"
@@ -261,21 +263,26 @@ class TreeEnsemble(NamedTuple):
         total = summed_leaves(self.trees, bins)
         return softmax(total) if self.boosted else total / total.sum(axis=1, keepdims=True)
 
-    def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
-        """A task remembers the cells that it has scored, so on a large table few rows go down the trees at all."""
+    def predict_batches(self, batches: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        """`predict` for each batch. The cells met first are remembered, and the frequent ones are mostly among them."""
+        classes = self.trees[0].classes
+        remembered, place_of = np.empty((REMEMBERED_ENTRIES // classes, classes)), {}
+        for bins in batches:
+            keys = np.ravel_multi_index(bins.T, self.binning.sizes)
+            cells, first_rows, cell_of = np.unique(keys, return_index=True, return_inverse=True)
+            places = np.array([place_of.get(cell, -1) for cell in cells.tolist()], int)
+            shares, new = np.empty((len(cells), classes)), np.flatnonzero(places < 0)
+            shares[places >= 0], shares[new] = remembered[places[places >= 0]], self.predict(bins[first_rows[new]])
+            used = len(place_of)
+            kept = new[: len(remembered) - used]
+            remembered[used : used + len(kept)] = shares[kept]
+            place_of.update(zip(cells[kept].tolist(), range(used, used + len(kept))))
+            yield shares[cell_of]
 
+    def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
         @F.arrow_udf("array<double>")
         def tree_probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            scored = {}
-            for batch in batches:
-                if len(scored) > REMEMBERED_CELLS:
-                    scored.clear()
-                bins = batch.flatten().to_numpy().reshape(-1, len(features))
-                cells = np.ravel_multi_index(bins.T, self.binning.sizes).tolist()
-                new = {cell: row for row, cell in enumerate(cells) if cell not in scored}
-                scored.update(zip(new, self.predict(bins[list(new.values())])))
-                shares = np.array([scored[cell] for cell in cells])
-                yield pa.ListArray.from_arrays(np.arange(len(shares) + 1) * shares.shape[-1], shares.ravel())
+            yield from map(as_lists, self.predict_batches(from_lists(batch, len(features)) for batch in batches))
 
         return [{"probability": tree_probability(F.array(*self.binning.columns(features)))}]
 
