@@ -13,11 +13,12 @@ from tests.making import column
 from wherewhen.models import calibration, evaluation
 from wherewhen.models.boosting import BoostedTrees
 from wherewhen.models.calibration import calibrate
-from wherewhen.models.classifier import TrainingSet
+from wherewhen.models.classifier import Classifier, TrainingSet
 from wherewhen.models.forest import RandomForest
 from wherewhen.models.linear import LinearModel, LogisticRegression, PriorBaseline
 from wherewhen.models.trees import Binning, Tree, TreeEnsemble
 from wherewhen.operators.sampling import stratified_split
+from wherewhen.plans.modelling import run_trial
 from wherewhen.queries import classifiers, incidents
 from wherewhen.runtime import local_table, pin
 from wherewhen.settings import FEATURES
@@ -250,6 +251,13 @@ def test_cells_have_the_outcomes_of_their_rows(split, fitted, name):
     assert Counter(by_cell.collect()) == Counter(by_row.collect())
 
 
+def test_a_trial_scores_each_cell_once_and_counts_every_row(many_classes, monkeypatch):
+    score, scored = Classifier.score, []
+    monkeypatch.setattr(Classifier, "score", lambda self, rows: scored.append(rows.count()) or score(self, rows))
+    trial = run_trial(RandomForest(trees=2), many_classes, many_classes.rows)
+    assert scored == [100] and sum(row.n for row in trial.outcomes.collect()) == 30_000
+
+
 def test_the_calibrated_model_matches_the_class_shares_and_beats_the_prior(spark, medium_dir, tmp_path):
     scored = classifiers.calibrate_class_probabilities(spark, medium_dir, str(tmp_path)).orderBy("row_id").toPandas()
     roles, test = scored.role.value_counts(), scored[scored.role == "test"]

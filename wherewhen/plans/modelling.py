@@ -73,7 +73,7 @@ def run_trial(learner: Learner, training: TrainingSet, test: DataFrame) -> Trial
     """Fit on the training rows and measure on the test rows."""
     started = time.perf_counter()
     classifier = training.fit(learner)
-    outcomes = pin(evaluation.count_outcomes(classifier.score(test), classifier.classes))
+    outcomes = pin(evaluation.count_cell_outcomes(classifier.score_cells(test), classifier.classes))
     scores = evaluation.metrics(outcomes).select(*METRICS).collect()[0].asDict()
     return Trial(classifier, outcomes, scores, time.perf_counter() - started)
 
