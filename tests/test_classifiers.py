@@ -14,7 +14,7 @@ from wherewhen.models import calibration, evaluation
 from wherewhen.models.boosting import BoostedTrees
 from wherewhen.models.calibration import calibrate
 from wherewhen.models.classifier import Classifier, TrainingSet
-from wherewhen.models.forest import RandomForest
+from wherewhen.models.forest import RandomForest, _Grower
 from wherewhen.models.linear import LinearModel, LogisticRegression, PriorBaseline
 from wherewhen.models.trees import Binning, Tree, TreeEnsemble
 from wherewhen.operators.sampling import stratified_split
@@ -148,6 +148,15 @@ def test_a_forest_keeps_only_the_classes_that_its_leaves_have(spark, many_classe
         assert nodes > 400 and len(pickle.dumps(model)) < 40 * nodes
 
 
+def test_a_forest_grows_few_splits_beyond_those_that_it_keeps(training, monkeypatch):
+    grow, grown = _Grower.grow_branches, []
+    monkeypatch.setattr(_Grower, "grow_branches", lambda *arguments: grown.append(pin(grow(*arguments))) or grown[-1])
+    for max_leaves in (6, 2_500):
+        training.fit(RandomForest(trees=1, min_leaf_rows=3, max_leaves=max_leaves))
+    few, whole = (sorted(splits.collect(), key=lambda row: (-row.priority, row.path)) for splits in grown)
+    assert few[:5] == whole[:5] and len(few) < len(whole) / 4
+
+
 def test_a_forest_without_splits_gives_the_class_shares(split, training):
     classifier = training.fit(RandomForest(trees=2, min_leaf_rows=10_000))
     assert probabilities(classifier, split.test)[0] == pytest.approx(np.divide(training.label_sizes, split.n_train))

@@ -93,6 +93,11 @@ class _Branch:
         self._tallies.append((np.count_nonzero(counts, axis=1), np.nonzero(counts)[1], counts[counts > 0]))
         return self.tree.split(nodes, splits, np.empty((len(splits.sides), 0)))
 
+    def least_priority(self, splits: int) -> float:
+        """The priority of the last of the best `splits` splits so far. No node below it can have one of them."""
+        found = self.priorities[1::2]
+        return np.partition(found, -splits)[-splits] if len(found) >= splits > 0 else -np.inf
+
     def splits(self) -> pa.Table:
         """The rows of `SPLIT_SCHEMA`: the classes that occur in the children, with their rows as `counts`.
 
@@ -215,6 +220,7 @@ class _Grower(NamedTuple):
         splits = best_splits(histogram, self.binning, (self.forest.min_leaf_rows, 1), (lots, math.isqrt(features)))
         children, (rows, cells) = branch.split(nodes, splits), splits.sides[:, -2:].T
         is_open = (rows >= 2 * self.forest.min_leaf_rows) & (branch.paths[children] < 1 << self.forest.max_depth)
+        is_open &= branch.priorities[children] >= branch.least_priority(self.forest.max_leaves - 1)
         return children[is_open], cells[is_open]
 
 
