@@ -1,5 +1,6 @@
 """A k-d tree. It cuts the whole space into tiles for Spark's tasks, and each tile into leaves for NumPy."""
 
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -7,6 +8,9 @@ import numpy as np
 # The most distances that are held at once.
 BLOCK_DISTANCES = 500_000
 
+# The most (box, leaf) pairs that a search of a tree may hold at once.
+BLOCK_PAIRS = 500_000
+
 # Up to this many copies per point, writing them out and selecting is faster than sorting by weight.
 FEW_COPIES = 4
 
@@ -15,8 +19,9 @@ class KdTree:
     """Halves points along their widest axis until no leaf has more than `leaf_size`. The points must be distinct."""
 
     def __init__(self, points: np.ndarray, leaf_size: int):
-        pending, nodes = [points], []
-        for inside in pending:
+        pending, nodes = deque([points]), []
+        while pending:
+            inside = pending.popleft()
             low, high = inside.min(axis=0), inside.max(axis=0)
             if len(inside) <= leaf_size:
                 nodes.append((0, np.inf, len(nodes), low, high, len(inside)))
@@ -26,7 +31,7 @@ class KdTree:
             cut = np.partition(values, len(values) // 2)[len(values) // 2]
             if (values < cut).sum() >= (values > cut).sum():
                 cut = np.nextafter(cut, -np.inf)
-            nodes.append((axis, cut, len(pending), low, high, len(inside)))
+            nodes.append((axis, cut, len(nodes) + 1 + len(pending), low, high, len(inside)))
             pending += [inside[values <= cut], inside[values > cut]]
         # A right child follows its left sibling, and a leaf is its own left child.
         self.axis, self.cut, self.left, self.low, self.high, self.weight = map(np.array, zip(*nodes))
@@ -49,11 +54,20 @@ class KdTree:
 
     def leaves_near(
         self, low: np.ndarray, high: np.ndarray, reach: np.ndarray, enough: int | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All (box, leaf) pairs whose squared distance is within that box's `reach`.
 
         A box looks no further than the far corner of any node that it meets with a weight of `enough`.
+        The pairs come in parts, each with all pairs of some consecutive boxes.
         """
+        step = max(1, BLOCK_PAIRS // len(self.leaves))
+        for start in range(0, len(low), step):
+            boxes, leaves = self._descend(*(each[start : start + step] for each in (low, high, reach)), enough)
+            yield start + boxes, leaves
+
+    def _descend(
+        self, low: np.ndarray, high: np.ndarray, reach: np.ndarray, enough: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
         boxes, nodes, found = np.arange(len(low)), np.zeros(len(low), int), [np.empty((2, 0), int)]
         reach = reach.copy()
         while len(boxes):
@@ -95,10 +109,11 @@ class PointSet:
         if not bundles:
             return
         extents = [(queries[rows].min(axis=0), queries[rows].max(axis=0), reach[rows].max()) for rows in bundles]
-        bundle_of, leaves = self.tree.leaves_near(*map(np.array, zip(*extents)))
-        for bundle, pairs in groups(bundle_of):
+        parts = self.tree.leaves_near(*map(np.array, zip(*extents)))
+        reached = ((bundle, leaves[pairs]) for bundle_of, leaves in parts for bundle, pairs in groups(bundle_of))
+        for bundle, leaves in reached:
             low, high, farthest = extents[bundle]
-            near = np.concatenate([self._members[leaf] for leaf in leaves[pairs]])
+            near = np.concatenate([self._members[leaf] for leaf in leaves])
             points = self.take(near)
             near = near[_squared_length(points.clip(low, high) - points) <= farthest]
             if len(near):

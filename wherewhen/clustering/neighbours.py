@@ -6,7 +6,7 @@ bound reaches into other tiles visit them, and bring home just those points that
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from wherewhen.clustering.distinct import DistinctPoints
 from wherewhen.clustering.kdtree import KdTree, PointSet, groups, kth_smallest
-from wherewhen.operators.blocks import as_matrix, from_bytes, to_bytes
+from wherewhen.operators.blocks import as_matrix
 from wherewhen.runtime import fetch_at_most, pin
 
 # Tiles follow from the number of points alone, so that they are the same on any cluster. A tile has
@@ -88,19 +88,20 @@ def map_neighbourhoods(
 
     def send_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for home, _, own in _unpacked(batch):
+            for home, _, own in _unpacked(batch, record):
                 visitors, hosts = _visits(tree, home, own, ks[-1], stretch)
-                trips = [(host, home, own[visitors[rows]]) for host, rows in groups(hosts)]
-                yield from _parcels([(home, home, own), *trips])
+                yield from _parcels([(home, home, own)])
+                yield from _parcels((host, home, own[visitors[rows]]) for host, rows in groups(hosts))
 
     def answer_visitors(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-        tile, own, visitors = _opened(parcels)
+        tile, own, visitors = _opened(parcels, record)
         space = _space(own)
-        wanted = {home: _nearest_to_any(space, group, ks[-1], stretch) for home, group in visitors.items()}
-        yield from _parcels([(tile, tile, own), *[(home, tile, own[marked]) for home, marked in wanted.items()]])
+        yield from _parcels([(tile, tile, own)])
+        for home, group in visitors.items():
+            yield from _parcels([(home, tile, own[_nearest_to_any(space, group, ks[-1], stretch)])])
 
     def finish(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-        tile, own, answers = _opened(parcels)
+        tile, own, answers = _opened(parcels, record)
         records = np.concatenate([own, *answers.values()])
         space, travelled = _space(records), np.unique(_visits(tree, tile, own, ks[-1])[0])
         records["kth"][travelled] = space.kth_distances(own["at"][travelled], ks, own["kth"][travelled, -1])
@@ -110,7 +111,7 @@ def map_neighbourhoods(
     searched = pin(_per_tile(placed, tiles, search_home, PARCEL_SCHEMA))
     if distinct.size:
         boxes = sorted(searched.where(f"tile = {BOXES}").collect())
-        low, high = np.stack([from_bytes(box.block) for box in boxes], axis=1)
+        low, high = np.stack([np.frombuffer(box.block, record) for box in boxes], axis=1)
         tree.enclose(low["at"], high["at"], low["weight"])
     visiting = searched.where(f"tile != {BOXES}").mapInArrow(send_visitors, PARCEL_SCHEMA)
     return _per_tile(_per_tile(visiting, tiles, answer_visitors, PARCEL_SCHEMA), tiles, finish, schema)
@@ -127,8 +128,9 @@ def _cut_tiles(distinct: DistinctPoints, tile_points: int) -> KdTree:
 
 def _visits(tree: KdTree, home: int, own: np.ndarray, k: int, stretch: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
     """The (point, other tile) pairs that are close enough to change a point's distances."""
-    points, tiles = tree.leaves_near(own["at"], own["at"], own["kth"][:, -1] * stretch**2, enough=k)
-    return points[tiles != home], tiles[tiles != home]
+    parts = tree.leaves_near(own["at"], own["at"], own["kth"][:, -1] * stretch**2, enough=k)
+    away = [(points[tiles != home], tiles[tiles != home]) for points, tiles in parts]
+    return tuple(map(np.concatenate, zip(*away)))
 
 
 def _nearest_to_any(space: PointSet, visitors: np.ndarray, k: int, stretch: float) -> np.ndarray:
@@ -154,17 +156,20 @@ def _per_tile(rows: DataFrame, tiles: int, work: Callable[[pa.Table], Iterator],
     return rows.repartitionById(tiles, rows.tile.cast("int")).mapInArrow(run, schema)
 
 
-def _parcels(parcels: Sequence[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    if filled := [(tile, sender, to_bytes(records)) for tile, sender, records in parcels if len(records)]:
-        yield pa.record_batch(list(zip(*filled)), names=["tile", "sender", "block"])
+def _parcels(parcels: Iterable[tuple[int, int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    for tile, sender, records in parcels:
+        if len(records):
+            yield pa.record_batch({"tile": [tile], "sender": [sender], "block": [records.tobytes()]})
 
 
-def _unpacked(parcels: pa.RecordBatch | pa.Table) -> list[tuple[int, int, np.ndarray]]:
-    return [(parcel["tile"], parcel["sender"], from_bytes(parcel["block"])) for parcel in parcels.to_pylist()]
+def _unpacked(parcels: pa.RecordBatch | pa.Table, record: np.dtype) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The records share the memory of their parcels."""
+    for tile, sender, block in zip(*parcels.columns):
+        yield tile.as_py(), sender.as_py(), np.frombuffer(block.as_buffer(), record)
 
 
-def _opened(parcels: pa.Table) -> tuple[int, np.ndarray, dict[int, np.ndarray]]:
+def _opened(parcels: pa.Table, record: np.dtype) -> tuple[int, np.ndarray, dict[int, np.ndarray]]:
     """One tile's number, its own records, and the records from each other sender."""
     tile = parcels["tile"][0].as_py()
-    received = {sender: records for _, sender, records in _unpacked(parcels.sort_by("sender"))}
-    return tile, received.pop(tile), received
+    received = {sender: records for _, sender, records in _unpacked(parcels, record)}
+    return tile, received.pop(tile), dict(sorted(received.items()))
