@@ -7,6 +7,7 @@ the hierarchy only needs to know at which level each two basins first touch.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,9 @@ from wherewhen.clustering.neighbours import Neighbourhood
 # A point looks for other basins up to this many times its core distance away.
 STRETCH = 1.25
 
+# About the most points around basins that are listed at once.
+LISTED_POINTS = 1_000_000
+
 # One end, the other end, and the level of each link.
 Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -83,19 +87,30 @@ def _climb(space: PointSet, core: np.ndarray) -> np.ndarray:
 
 def _contacts(space: PointSet, core: np.ndarray, peak: np.ndarray, level: np.ndarray) -> Links:
     """The lowest link from each own basin to each other peak or outside point in its vicinity."""
-    vicinities = defaultdict(list)
-    for rows, near in space.vicinities(space.points[: len(core)], core * STRETCH**2):
-        for basin, members in groups(peak[rows]):
-            vicinities[basin].append((rows[members], near[peak[near] != basin]))
-    contacts, lowest = [], np.full(len(peak), np.inf)
-    for basin, parts in vicinities.items():
+    contacts, lowest, none = {}, np.full(len(peak), np.inf), _joined([])
+    for basin, parts in _surroundings(space, core, peak):
+        _, touched, levels = contacts.get(basin, none)
+        lowest[touched] = levels
         # The densest parts come first, so that most of the others cannot lower any contact and are skipped.
         for inside, outside in sorted(parts, key=lambda part: level[part[0]].min()):
             outside = outside[np.maximum(level[outside], level[inside].min()) < lowest[peak[outside]]]
             squares = squared_distances(space.points[inside], space.take(outside))
             lengths = np.sqrt(np.maximum(squares, core[inside, None], out=squares).min(axis=0))
             np.minimum.at(lowest, peak[outside], np.maximum(lengths, level[outside]))
-        touched = np.unique(peak[np.concatenate([outside for _, outside in parts])])
-        contacts.append((np.full(len(touched), basin), touched, lowest[touched]))
+        touched = np.union1d(touched, peak[np.concatenate([outside for _, outside in parts])])
+        contacts[basin] = np.full(len(touched), basin), touched, lowest[touched]
         lowest[touched] = np.inf
-    return _joined(contacts)
+    return _joined(list(contacts.values()))
+
+
+def _surroundings(space: PointSet, core: np.ndarray, peak: np.ndarray) -> Iterator[tuple[int, list]]:
+    """Basins with parts of their points, and the other basins' points near each part. A basin may come again."""
+    parts, listed = defaultdict(list), 0
+    for rows, near in space.vicinities(space.points[: len(core)], core * STRETCH**2):
+        for basin, members in groups(peak[rows]):
+            parts[basin].append((rows[members], near[peak[near] != basin]))
+            listed += len(near)
+        if listed >= LISTED_POINTS:
+            yield from parts.items()
+            parts, listed = defaultdict(list), 0
+    yield from parts.items()
