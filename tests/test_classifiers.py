@@ -148,12 +148,26 @@ def test_a_forest_keeps_only_the_classes_that_its_leaves_have(spark, many_classe
         assert nodes > 400 and len(pickle.dumps(model)) < 40 * nodes
 
 
+def test_fitting_a_forest_fetches_few_bytes_per_node(many_classes, monkeypatch):
+    frame, fetched = type(many_classes.rows), []
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda rows: fetched.append(to_arrow(rows)) or fetched[-1])
+    trees = many_classes.fit(RandomForest(trees=4, max_depth=60, min_leaf_rows=20)).model.trees
+    assert 0 < sum(table.nbytes for table in fetched) < 40 * sum(len(tree.left) for tree in trees)
+
+
 def test_a_forest_grows_few_splits_beyond_those_that_it_keeps(training, monkeypatch):
     grow, grown = _Grower.grow_branches, []
-    monkeypatch.setattr(_Grower, "grow_branches", lambda *arguments: grown.append(pin(grow(*arguments))) or grown[-1])
+
+    def recording(*arguments):
+        splits = grow(*arguments)
+        grown.append(splits.collect())
+        return splits
+
+    monkeypatch.setattr(_Grower, "grow_branches", recording)
     for max_leaves in (6, 2_500):
         training.fit(RandomForest(trees=1, min_leaf_rows=3, max_leaves=max_leaves))
-    few, whole = (sorted(splits.collect(), key=lambda row: (-row.priority, row.path)) for splits in grown)
+    few, whole = (sorted(splits, key=lambda row: (-row.priority, row.path)) for splits in grown)
     assert few[:5] == whole[:5] and len(few) < len(whole) / 4
 
 
