@@ -5,13 +5,14 @@ is small enough is shuffled to a task of its own, which grows the rest of its br
 PLANET, 2009). MLlib's forest sends every row down every tree at every level, and was more than ten
 times slower on four features.
 
+A task tallies only the bins that occur in a node, and of two children only the smaller. The other has the rest.
+
 Every random draw is a hash of the seed, the tree, and a cell or a node's path. So the forest is the
 same wherever its nodes are split, and however the cells are partitioned.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,23 +23,29 @@ from wherewhen.clustering.kdtree import groups
 from wherewhen.models.classifier import TrainingSet
 from wherewhen.models.trees import (
     COUNTING_SCHEMA,
+    LEAST_GAIN,
     NO_THRESHOLD,
     Binning,
     CountingTree,
     Splits,
     Tree,
     TreeEnsemble,
-    best_splits,
 )
-from wherewhen.operators.blocks import as_matrix, from_bytes, narrowed, scrambled, sum_by, summed, to_bytes
-from wherewhen.runtime import cached, column_names, task_count
+from wherewhen.operators.blocks import as_matrix, from_bytes, narrowed, scrambled, summed, to_bytes
+from wherewhen.runtime import cached, column_names, pin_counted, task_count
 from wherewhen.settings import SEED
 
 FEWEST_TASK_CELLS, MOST_TASK_CELLS = 10_000, 100_000
 
-# The most histogram entries that are held at once.
+# The most branches that one task grows, one after the other.
+MOST_TASK_BRANCHES = 8
+
+# The most histogram entries that are worked on at once.
 ENTRIES_PER_PASS = 1_000_000
 
+# Cells of finished nodes are carried along up to this share, since dropping them copies all others.
+IDLE_SHARE = 0.25
+
 # The root has the path 1, and the children of `path` have `2 * path` and `2 * path + 1`.
 SPLIT_SCHEMA = """tree bigint, path bigint, priority double, feature bigint, threshold bigint,
     labels array<bigint>, counts array<bigint>"""
@@ -64,11 +71,11 @@ class RandomForest(NamedTuple):
         binning, sizes = training.lattice().binning(self.bins), training.label_sizes
         grower = _Grower(self, binning, len(sizes))
         binned = training.rows.select(*binning.columns(training.features), "label")
-        most_cells = min(sum(sizes), math.prod(binning.sizes.tolist()) * len(sizes))
-        tasks = task_count(binned.sparkSession, most_cells, FEWEST_TASK_CELLS, MOST_TASK_CELLS)
+        cells = pin_counted(binned.groupBy(binned.columns).count())
+        tasks = task_count(binned.sparkSession, cells.size, FEWEST_TASK_CELLS, MOST_TASK_CELLS)
         tops = [_Branch(number) for number in range(self.trees)]
-        with cached(binned.groupBy(binned.columns).count().repartition(tasks, *binned.columns)) as counted:
-            splits = grower.grow_branches(counted, tops, grower.split_large_nodes(counted, tops, most_cells))
+        with cached(cells.rows.repartition(tasks, *binned.columns)) as counted:
+            splits = grower.grow_branches(counted, tops, grower.split_large_nodes(counted, tops, cells.size))
             # A split ranks by the least gain on its path, so it never outranks the one above it.
             place = "row_number() OVER (PARTITION BY tree ORDER BY priority DESC, path) AS place"
             trees = grower.assemble(splits.selectExpr("*", place).where(f"place < {self.max_leaves}"))
@@ -89,7 +96,7 @@ class _Branch:
         parents = nodes[splits.found]
         self.paths = np.append(self.paths, 2 * self.paths[parents, None] + [0, 1])
         self.priorities = np.append(self.priorities, np.minimum(self.priorities[parents], splits.gain).repeat(2))
-        counts = np.hstack([splits.sides[::2, :-2], splits.sides[1::2, :-2]]).astype(int)
+        counts = np.hstack([splits.sides[::2], splits.sides[1::2]]).astype(int)
         self._tallies.append((np.count_nonzero(counts, axis=1), np.nonzero(counts)[1], counts[counts > 0]))
         return self.tree.split(nodes, splits, np.empty((len(splits.sides), 0)))
 
@@ -112,6 +119,20 @@ class _Branch:
         return pa.table([*where, *tests, *tallies], column_names(SPLIT_SCHEMA))
 
 
+class _Tally(NamedTuple):
+    """The slots that occur in some nodes, by the node's place and then by slot. `counts` has a row for each class."""
+
+    places: np.ndarray
+    slots: np.ndarray
+    counts: np.ndarray
+
+    def moved(self, new_places: np.ndarray) -> "_Tally":
+        """The nodes at their ascending new places, without empty slots. A node with the place -1 is left out."""
+        places = new_places.take(self.places)
+        kept = np.flatnonzero((places >= 0) & (self.counts.sum(axis=0) > 0))
+        return _Tally(places.take(kept), self.slots.take(kept), self.counts.take(kept, axis=1))
+
+
 class _Grower(NamedTuple):
     """The steps of one fit. It travels to the tasks, which run its methods on their cells."""
 
@@ -120,48 +141,65 @@ class _Grower(NamedTuple):
     classes: int
 
     @property
-    def nodes_per_pass(self) -> int:
-        return max(1, ENTRIES_PER_PASS // (self.binning.slots * (self.classes + 2)))
+    def histogram_shape(self) -> tuple[int, int]:
+        """A node's histogram has, per slot, the rows of each class and then the cells."""
+        return self.classes + 1, self.binning.slots
 
-    def split_large_nodes(self, counted: DataFrame, tops: list[_Branch], most_cells: int) -> set[tuple[int, int]]:
-        """Split until no open node has too many cells, and return the open (tree, node) pairs."""
+    def split_large_nodes(self, counted: DataFrame, tops: list[_Branch], size: int) -> set[tuple[int, int]]:
+        """Split until no open node has too many of the `size` cells, and return the open (tree, node) pairs."""
         small, large = set(), [(number, 0) for number in range(len(tops))]
-        if most_cells <= self.forest.task_cells or counted.count() <= self.forest.task_cells:
+        if size <= self.forest.task_cells:
             return set(large)
+        step = max(1, ENTRIES_PER_PASS // math.prod(self.histogram_shape))
         while large:
-            batch, large = large[: self.nodes_per_pass], large[self.nodes_per_pass :]
-            zero = np.zeros((len(batch), self.binning.slots, self.classes + 2))
-            histograms = summed(counted, partial(self.measure_nodes, tops, batch), zero)
-            for (number, node), histogram in zip(batch, histograms):
-                for child, cells in zip(*self.split(tops[number], np.array([node]), histogram[None])):
-                    (small.add if cells <= self.forest.task_cells else large.append)((number, int(child)))
+            batch, large = large[:step], large[step:]
+            for (number, node), split, cells in self.find_splits(counted, tops, batch):
+                children, is_open = self.split(tops[number], np.array([node]), split)
+                for child, own in zip(children[is_open].tolist(), cells[is_open]):
+                    (small.add if own <= self.forest.task_cells else large.append)((number, child))
         return small
 
+    def find_splits(
+        self, counted: DataFrame, tops: list[_Branch], nodes: Sequence[tuple[int, int]]
+    ) -> Iterator[tuple[tuple[int, int], Splits, np.ndarray]]:
+        """Those (tree, node) pairs that have a split, each with it and the cells on either side."""
+        zero = np.zeros((len(nodes), *self.histogram_shape))
+
+        def measure(batch: pa.RecordBatch) -> np.ndarray:
+            histograms = np.zeros((len(nodes), *self.histogram_shape))
+            for place, histogram in self.measure_nodes(tops, nodes, [batch]):
+                histograms[place] = histogram
+            return histograms
+
+        for (number, node), histogram in zip(nodes, summed(counted, measure, zero)):
+            if histogram.any():
+                split, cells = self.split_histogram(tops[number], node, histogram)
+                if split.found.all():
+                    yield (number, node), split, cells
+
     def grow_branches(self, counted: DataFrame, tops: list[_Branch], open_nodes: set[tuple[int, int]]) -> DataFrame:
         """All splits: those of the `tops`, and those that tasks find in each open node's share of the bootstrap."""
+        roots = sorted(open_nodes)
+        place_of = {root: place for place, root in enumerate(roots)}
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for cells in map(as_matrix, batches):
-                parcels = []
-                for number, drawn in self.bootstraps(cells, range(len(tops))):
-                    narrow = narrowed(drawn)
-                    reached = groups(tops[number].tree.leaves(drawn))
-                    parcels += [(number, n, to_bytes(narrow[rows])) for n, rows in reached if (number, n) in open_nodes]
-                if parcels:
-                    yield pa.record_batch(list(zip(*parcels)), names=["tree", "node", "block"])
+            for number, drawn in self.bootstraps(batches, range(len(tops))):
+                narrow, reached = narrowed(drawn), groups(narrowed(tops[number].tree.leaves(drawn)))
+                if parts := {place_of[number, n]: rows for n, rows in reached if (number, n) in place_of}:
+                    blocks = [to_bytes(narrow.take(rows, axis=0)) for rows in parts.values()]
+                    yield pa.record_batch({"place": pa.array(list(parts), pa.int32()), "block": blocks})
 
         def grow(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-            number, node = (part.as_py() for part in key)
+            number, node = roots[key[0].as_py()]
             branch = _Branch(number, tops[number].paths[node], tops[number].priorities[node])
-            self.grow(branch, np.concatenate([from_bytes(block).astype(int) for block in parcels["block"].to_pylist()]))
+            self.grow(branch, np.vstack([from_bytes(block) for block in parcels["block"].to_pylist()]))
             return branch.splits()
 
         spark = counted.sparkSession
-        tasks = max(1, min(len(open_nodes), spark.sparkContext.defaultParallelism))
-        parcels = counted.mapInArrow(deal, "tree bigint, node bigint, block binary")
-        parcels = parcels.repartition(tasks, "tree", "node")
+        parcels = counted.mapInArrow(deal, "place int, block binary")
+        parcels = parcels.repartitionById(task_count(spark, len(roots), 1, MOST_TASK_BRANCHES), "place")
         top_splits = spark.createDataFrame(pa.concat_tables(top.splits() for top in tops).combine_chunks())
-        return parcels.groupBy("tree", "node").applyInArrow(grow, SPLIT_SCHEMA).union(top_splits)
+        return parcels.groupBy("place").applyInArrow(grow, SPLIT_SCHEMA).union(top_splits)
 
     def assemble(self, splits: DataFrame) -> dict[int, CountingTree]:
         """The trees that have splits, by their number. Tasks put them together, so only the model is fetched."""
@@ -173,55 +211,142 @@ class _Grower(NamedTuple):
         rows = splits.groupBy("tree").applyInArrow(whole_tree, f"tree bigint, {COUNTING_SCHEMA}").toArrow()
         return dict(zip(rows["tree"].to_pylist(), CountingTree.from_rows(rows)))
 
-    def bootstraps(self, cells: np.ndarray, numbers: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
-        """The cells with their counts in each tree's bootstrap. A Poisson draw per row sums to one per cell."""
+    def bootstraps(self, batches: Iterable[pa.RecordBatch], numbers: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """A task's cells with their counts in each tree's bootstrap. A Poisson draw per row sums to one per cell."""
+        if not (arrived := [as_matrix(batch) for batch in batches if len(batch)]):
+            return
+        cells = np.vstack(arrived)
+        cells = cells[cells[:, -1].argsort()]
         keys = np.ravel_multi_index(cells[:, :-1].T, (*self.binning.sizes, self.classes))
-        counts = _uniform(self.forest.seed, np.array(numbers), keys[:, None])
-        for size, rows in groups(cells[:, -1]):
-            counts[rows] = _poisson_quantiles(self.forest.bootstrap_share * size, counts[rows])
-        for number, drawn in zip(numbers, counts.T.astype(int, order="C")):
-            rows = np.flatnonzero(drawn)
-            yield number, np.column_stack([cells[rows, :-1], drawn[rows]])
-
-    def measure_nodes(self, tops: list[_Branch], nodes: Sequence[tuple[int, int]], cells: pa.RecordBatch) -> np.ndarray:
-        """One batch's part of the histograms of these (tree, node) pairs."""
-        histograms = {}
-        for number, drawn in self.bootstraps(as_matrix(cells), sorted({number for number, _ in nodes})):
-            whole = self.histogram(drawn, tops[number].tree.leaves(drawn), len(tops[number].paths))
-            histograms |= {pair: whole[pair[1]].copy() for pair in nodes if pair[0] == number}
-        return np.stack([histograms[pair] for pair in nodes])
+        share, counts = self.forest.bootstrap_share, np.empty(len(cells), int)
+        laws = [(slice(rows[0], rows[-1] + 1), *_poisson_law(share * size)) for size, rows in groups(cells[:, -1])]
+        for number in numbers:
+            lots = _uniform(self.forest.seed, number, keys)
+            for rows, least, below in laws:
+                counts[rows] = least + below.searchsorted(lots[rows] * below[-1])
+            rows = np.flatnonzero(counts > 0)
+            drawn = cells.take(rows, axis=0)
+            drawn[:, -1] = counts.take(rows)
+            yield number, drawn
+
+    def measure_nodes(
+        self, tops: list[_Branch], nodes: Sequence[tuple[int, int]], batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The place of each of these (tree, node) pairs that a task's cells reach, with their histogram."""
+        place_of, slots = {pair: place for place, pair in enumerate(nodes)}, self.binning.slots
+        for number, drawn in self.bootstraps(batches, sorted({number for number, _ in nodes})):
+            for node, rows in groups(narrowed(tops[number].tree.leaves(drawn))):
+                if (number, node) in place_of:
+                    fields = drawn.take(rows, axis=0).T.copy()
+                    columns = fields[:-2] + self.binning.first_slots[:, None]
+                    counts = self.count(fields, columns, slots), np.bincount(columns.ravel(), minlength=slots)
+                    yield place_of[number, node], np.vstack(counts)
+
+    def split_histogram(self, branch: _Branch, node: int, histogram: np.ndarray) -> tuple[Splits, np.ndarray]:
+        """The best split of a node, and the cells on either side."""
+        slots = np.flatnonzero(histogram[-1])
+        split = self.best_splits(branch, np.array([node]), _Tally(np.zeros_like(slots), slots, histogram[:-1, slots]))
+        before, first = np.append(0, np.cumsum(histogram[-1])), self.binning.first_slots[split.feature]
+        on_left = before[first + split.threshold + 1] - before[first]
+        return split, np.append(on_left, before[self.binning.sizes[0]] - on_left)
 
     def grow(self, branch: _Branch, cells: np.ndarray) -> None:
-        """Grow a branch from cells that are in memory, level by level and a bounded number of nodes at a time."""
-        waiting = [(np.zeros(1, int), cells, np.zeros(len(cells), int))]
+        """Grow a branch from cells that are in memory, level by level and a bounded tally at a time."""
+        slots, root = np.arange(self.binning.slots), np.zeros(1, int)
+        counts = self.count(cells.T, map(np.add, cells.T, self.binning.first_slots), len(slots))
+        waiting = [(root, _Tally(np.zeros_like(slots), slots, counts).moved(root), cells, root.repeat(len(cells)))]
         while waiting:
-            nodes, cells, node_of = waiting.pop()
-            places = np.full(len(branch.paths), -1)
-            places[nodes] = np.arange(len(nodes))
-            active = places[node_of] >= 0
-            cells, node_of = cells[active], node_of[active]
-            children, _ = self.split(branch, nodes, self.histogram(cells, places[node_of], len(nodes)))
-            node_of, step = branch.tree.step(cells, node_of), self.nodes_per_pass
-            waiting += [(children[start : start + step], cells, node_of) for start in range(0, len(children), step)]
-
-    def histogram(self, cells: np.ndarray, node_of: np.ndarray, nodes: int) -> np.ndarray:
-        """Per node and slot: the rows of each class, all rows, and the cells."""
-        shape = (nodes, self.binning.slots, self.classes + 2)
-        slots = cells[:, :-2] + self.binning.first_slots + (node_of * shape[1])[:, None]
-        rows = np.repeat(cells[:, -1].astype(float), slots.shape[1])
-        histogram = np.bincount((slots * shape[2] + cells[:, -2:-1]).ravel(), rows, math.prod(shape)).reshape(shape)
-        histogram[..., -2:] = sum_by(slots.ravel(), (rows, None), nodes * shape[1]).reshape(nodes, -1, 2)
-        return histogram
-
-    def split(self, branch: _Branch, nodes: np.ndarray, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Split on the best of a random square root of the features. Returns the open children and their cells."""
+            waiting += self.descend(branch, *waiting.pop())
+
+    def descend(
+        self, branch: _Branch, nodes: np.ndarray, tally: _Tally, cells: np.ndarray, place_of: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, _Tally, np.ndarray, np.ndarray]]:
+        """Split the `nodes`, and give the like of these arguments for their open children.
+
+        `place_of` tells each cell's place among the nodes. A cell in none of them has the spare place -1.
+        """
+        splits = self.best_splits(branch, nodes, tally)
+        children, is_open = self.split(branch, nodes, splits)
+        if not is_open.any():
+            return
+        parents, rows = np.flatnonzero(splits.found), splits.sides.sum(axis=1)
+        feature, left_is_smaller = np.zeros(len(nodes) + 1, int), np.zeros(len(nodes) + 1, bool)
+        threshold = np.full(len(nodes) + 1, np.iinfo(cells.dtype).max, cells.dtype)
+        feature[parents], threshold[parents] = splits.feature, splits.threshold
+        left_is_smaller[parents] = rows[::2] < rows[1::2]
+        deciding = cells.take(feature.take(place_of) + np.arange(0, cells.size, cells.shape[1]))
+        in_smaller = (deciding > threshold.take(place_of)) != left_is_smaller.take(place_of)
+        counted = np.flatnonzero(in_smaller)
+        smaller = self.count_within(tally, cells.take(counted, axis=0).T, place_of.take(counted))
+
+        # A node's larger half keeps its place, and the smaller halves follow in the same order.
+        places, counts = np.append(tally.places, tally.places + len(nodes)), [tally.counts - smaller, smaller]
+        halves, half_of = _Tally(places, np.tile(tally.slots, 2), np.hstack(counts)), place_of + in_smaller * len(nodes)
+        open_child, pairs = np.full((2, len(nodes)), -1), np.where(is_open, children, -1).reshape(-1, 2).T
+        open_child[:, parents] = np.where(left_is_smaller[parents], pairs[::-1], pairs)
+        opened = np.flatnonzero(open_child >= 0)
+        cuts = [opened.searchsorted(len(nodes))] if halves.counts.size > ENTRIES_PER_PASS else []
+        for part in filter(len, np.split(opened, cuts)):
+            new_places = np.full(open_child.size + 1, -1)
+            new_places[part] = np.arange(len(part))
+            own, place_of = cells, new_places.take(half_of)
+            if np.count_nonzero(place_of < 0) > IDLE_SHARE * len(cells):
+                kept = np.flatnonzero(place_of >= 0)
+                own, place_of = cells.take(kept, axis=0), place_of.take(kept)
+            yield open_child.take(part), halves.moved(new_places), own, place_of
+
+    def count(self, fields: np.ndarray, columns: Iterable[np.ndarray], width: int) -> np.ndarray:
+        """The rows of each class in `width` columns, from transposed cells. A cell has one column per feature."""
+        starts, rows = fields[-2].astype(int) * width, fields[-1].astype(float)
+        counts = np.zeros(self.classes * width)
+        for column in columns:
+            np.add.at(counts, starts + column, rows)
+        return counts.reshape(-1, width)
+
+    def count_within(self, tally: _Tally, fields: np.ndarray, place_of: np.ndarray) -> np.ndarray:
+        """What some of a tally's cells, transposed, add to its `counts`."""
+        slots, width = self.binning.slots, len(tally.slots)
+        column_of, starts = np.empty((tally.places[-1] + 1) * slots, np.int32), place_of * slots
+        column_of[tally.places * slots + tally.slots] = np.arange(width)
+        columns = (column_of[first:].take(starts + bins) for first, bins in zip(self.binning.first_slots, fields))
+        return self.count(fields, columns, width)
+
+    def best_splits(self, branch: _Branch, nodes: np.ndarray, tally: _Tally) -> Splits:
+        """Each node's best split by the Gini rule, on a random square root of the features that can split it."""
         features = len(self.binning.edges)
+        runs = tally.places * features + np.repeat(np.arange(features), self.binning.sizes).take(tally.slots)
+        starts = runs.searchsorted(np.arange(len(nodes) * features))
+        total = np.add.reduceat(tally.counts, starts[::features], axis=1) / features
+        left = tally.counts.copy()
+        left[:, starts[1:]] -= total.repeat(features, axis=1)[:, :-1]
+        np.cumsum(left, axis=1, out=left)
+        right = total.take(tally.places, axis=1) - left
+        (on_left, left_rows), (on_right, right_rows), (whole, _) = map(_purity, (left, right, total))
+        allowed = np.minimum(left_rows, right_rows) >= max(1, self.forest.min_leaf_rows)
+        gain = np.where(allowed, on_left + on_right - whole.take(tally.places), 0)
+
+        best = np.maximum.reduceat(gain, starts)
+        first_best = np.minimum.reduceat(np.where(gain == best.take(runs), np.arange(len(gain)), len(gain)), starts)
+        best = best.reshape(-1, features)
         lots = _uniform(self.forest.seed, branch.number, branch.paths[nodes, None], np.arange(features))
-        splits = best_splits(histogram, self.binning, (self.forest.min_leaf_rows, 1), (lots, math.isqrt(features)))
-        children, (rows, cells) = branch.split(nodes, splits), splits.sides[:, -2:].T
+        best[(lots + (best <= LEAST_GAIN)).argsort(axis=1).argsort(axis=1) >= math.isqrt(features)] = 0
+        found = best.max(axis=1) > LEAST_GAIN
+        feature = best.argmax(axis=1)[found]
+        chosen = first_best.reshape(-1, features)[found, feature]
+        sides = np.vstack([left[:, chosen], right[:, chosen]]).T.reshape(-1, self.classes)
+        return Splits(found, feature, tally.slots[chosen] - self.binning.first_slots[feature], gain[chosen], sides)
+
+    def split(self, branch: _Branch, nodes: np.ndarray, splits: Splits) -> tuple[np.ndarray, np.ndarray]:
+        """Make the splits. Returns the children, and whether each may be split in turn."""
+        children, rows = branch.split(nodes, splits), splits.sides.sum(axis=1)
         is_open = (rows >= 2 * self.forest.min_leaf_rows) & (branch.paths[children] < 1 << self.forest.max_depth)
-        is_open &= branch.priorities[children] >= branch.least_priority(self.forest.max_leaves - 1)
-        return children[is_open], cells[is_open]
+        return children, is_open & (branch.priorities[children] >= branch.least_priority(self.forest.max_leaves - 1))
+
+
+def _purity(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each column of class counts, their summed squares over the rows, and the rows."""
+    rows = counts.sum(axis=0)
+    return np.einsum("ks,ks->s", counts, counts) / np.maximum(rows, 1), rows
 
 
 def _assembled(splits: pa.Table, classes: int) -> CountingTree:
@@ -247,9 +372,9 @@ def _uniform(*keys: int | np.ndarray) -> np.ndarray:
     return (bits >> 11) / float(1 << 53)
 
 
-def _poisson_quantiles(mean: float, shares: np.ndarray) -> np.ndarray:
+def _poisson_law(mean: float) -> tuple[int, np.ndarray]:
+    """The least count that is drawn in practice, and the running total of the odds from there on."""
     reach = 10 * math.sqrt(mean) + 10
     counts = np.arange(max(0, int(mean - reach)), int(mean + reach))
     log_odds = np.append(0, np.cumsum(np.log(mean / counts[1:])))
-    below = np.cumsum(np.exp(log_odds - log_odds.max()))
-    return counts[np.searchsorted(below, shares * below[-1])]
+    return counts[0], np.cumsum(np.exp(log_odds - log_odds.max()))

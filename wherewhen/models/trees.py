@@ -92,18 +92,11 @@ class Splits(NamedTuple):
     sides: np.ndarray
 
 
-def best_splits(
-    histogram: np.ndarray,
-    binning: Binning,
-    least: tuple[float, float],
-    lottery: tuple[np.ndarray, int] | None = None,
-) -> Splits:
+def best_splits(histogram: np.ndarray, binning: Binning, least: tuple[float, float]) -> Splits:
     """For each node, the split that explains most of the targets' variance.
 
     `histogram[node, slot]` holds a sum per target, then a weight, then a count. `least` is the
-    weight and the count that each side needs. With class counts as targets, this is the Gini rule.
-    A `lottery` has a lot per node and feature, and how many features may be tried: of those that can
-    split the node, the ones with the lowest lots.
+    weight and the count that each side needs.
     """
     feature_of = np.repeat(np.arange(len(binning.edges)), binning.sizes)
     left = np.empty_like(histogram)
@@ -111,11 +104,6 @@ def best_splits(
         np.cumsum(histogram[:, first : first + size], axis=1, out=left[:, first : first + size])
     total = left[:, -1]
     gain = _gains(left, total, least)
-    if lottery:
-        lots, tried = lottery
-        useless = np.maximum.reduceat(gain, binning.first_slots, axis=1) <= LEAST_GAIN
-        places = (lots + useless).argsort(axis=1).argsort(axis=1)
-        gain[(places >= tried)[:, feature_of]] = 0
     found = gain.max(axis=1) > LEAST_GAIN
     slot = gain.argmax(axis=1)[found]
     sides = np.stack([left[found, slot], total[found] - left[found, slot]], axis=1).reshape(-1, histogram.shape[-1])
