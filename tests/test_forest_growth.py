@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tests.comparing import counting_fetches
 from wherewhen.models.classifier import TrainingSet
 from wherewhen.models.forest import RandomForest, _Branch, _Grower
 from wherewhen.models.trees import Binning
@@ -53,3 +54,11 @@ def test_the_tasks_of_a_forest_follow_its_cells_and_not_its_rows(training, monke
     monkeypatch.setattr(_Grower, "grow_branches", recording)
     training.fit(RandomForest(trees=2))
     assert tasks == [1]
+
+
+def test_large_nodes_are_split_without_fetching_their_histograms(spark, training, monkeypatch):
+    whole = training.fit(RandomForest(trees=3)).model
+    fetched = counting_fetches(spark, monkeypatch)
+    in_parts, bins = training.fit(RandomForest(trees=3, task_cells=400)).model, np.arange(100).repeat(2).reshape(-1, 2)
+    assert (in_parts.predict(bins) == whole.predict(bins)).all()
+    assert len(fetched) > 2 and max(fetched) == 3

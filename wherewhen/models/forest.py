@@ -12,6 +12,7 @@ same wherever its nodes are split, and however the cells are partitioned.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -31,7 +32,7 @@ from wherewhen.models.trees import (
     Tree,
     TreeEnsemble,
 )
-from wherewhen.operators.blocks import as_matrix, from_bytes, narrowed, scrambled, summed, to_bytes
+from wherewhen.operators.blocks import as_matrix, from_bytes, narrowed, scrambled, to_bytes
 from wherewhen.runtime import cached, column_names, pin_counted, task_count
 from wherewhen.settings import SEED
 
@@ -51,6 +52,8 @@ SPLIT_SCHEMA = """tree bigint, path bigint, priority double, feature bigint, thr
     labels array<bigint>, counts array<bigint>"""
 DEEPEST = 62
 
+CHOICE_SCHEMA = "place bigint, feature bigint, threshold bigint, gain double, sides array<double>, cells array<double>"
+
 
 class RandomForest(NamedTuple):
     """The settings of a forest. A tree with over `max_leaves` keeps its best splits. `task_cells` changes no tree."""
@@ -162,20 +165,32 @@ class _Grower(NamedTuple):
     def find_splits(
         self, counted: DataFrame, tops: list[_Branch], nodes: Sequence[tuple[int, int]]
     ) -> Iterator[tuple[tuple[int, int], Splits, np.ndarray]]:
-        """Those (tree, node) pairs that have a split, each with it and the cells on either side."""
-        zero = np.zeros((len(nodes), *self.histogram_shape))
-
-        def measure(batch: pa.RecordBatch) -> np.ndarray:
-            histograms = np.zeros((len(nodes), *self.histogram_shape))
-            for place, histogram in self.measure_nodes(tops, nodes, [batch]):
-                histograms[place] = histogram
-            return histograms
-
-        for (number, node), histogram in zip(nodes, summed(counted, measure, zero)):
-            if histogram.any():
-                split, cells = self.split_histogram(tops[number], node, histogram)
-                if split.found.all():
-                    yield (number, node), split, cells
+        """Those (tree, node) pairs that have a split, each with it and the cells on either side.
+
+        The parts of a node's histogram meet in a task, which chooses the split. Only that is fetched.
+        """
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = self.measure_nodes(tops, nodes, batches)
+            if blocks := {place: to_bytes(narrowed(part.astype(int))) for place, part in parts}:
+                yield pa.record_batch({"place": pa.array(list(blocks), pa.int32()), "block": list(blocks.values())})
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            histograms = defaultdict(lambda: np.zeros(self.histogram_shape))
+            for batch in batches:
+                for place, block in zip(*batch.columns):
+                    histograms[place.as_py()] += from_bytes(block.as_py())
+            for place, histogram in histograms.items():
+                number, node = nodes[place]
+                (found, *test, sides), cells = self.split_histogram(tops[number], node, histogram)
+                if found.all():
+                    yield pa.record_batch([[place], *test, [sides.ravel()], [cells]], column_names(CHOICE_SCHEMA))
+
+        tasks = task_count(counted.sparkSession, len(nodes), 1, len(nodes))
+        parts = counted.mapInArrow(measure, "place int, block binary").repartitionById(tasks, "place")
+        for place, *test, sides, cells in sorted(parts.mapInArrow(choose, CHOICE_SCHEMA).collect()):
+            split = Splits(*(np.array([each]) for each in (True, *test)), np.reshape(sides, (2, -1)))
+            yield nodes[place], split, np.array(cells)
 
     def grow_branches(self, counted: DataFrame, tops: list[_Branch], open_nodes: set[tuple[int, int]]) -> DataFrame:
         """All splits: those of the `tops`, and those that tasks find in each open node's share of the bootstrap."""
