@@ -74,15 +74,20 @@ def _joined(parts: list[Links]) -> Links:
 
 
 def _climb(space: PointSet, core: np.ndarray) -> np.ndarray:
-    """The peak of each own point. Most points have a denser one close by, so few search their whole reach."""
-    rank = np.concatenate([core.argsort(kind="stable").argsort(), np.arange(len(core), len(space.points))])
-    denser = np.arange(len(core))
-    for share in (0.01, 1):
-        tops = np.flatnonzero(denser == np.arange(len(core)))
-        for rows, near, distances in space.blocks(space.points[tops], share * core[tops]):
-            ranks = np.where(distances <= core[tops[rows], None], rank[near], len(rank))
-            denser[tops[rows]] = near[ranks.argmin(axis=1)]
-    return roots_of(denser)
+    """The peak of each own point. Most points have a denser one in their leaf, so few search their whole reach."""
+    by_rank, own = core.argsort(kind="stable"), space.points[: len(core)]
+    rank = np.concatenate([by_rank.argsort(), np.arange(len(core), len(space.points))])
+    best = rank[: len(core)].copy()
+
+    def search(points: np.ndarray, leaves: np.ndarray) -> None:
+        for rows, near, distances in space.leaf_distances(own, points, leaves):
+            np.minimum.at(best, rows, np.where(distances <= core[rows, None], rank.take(near), len(rank)).min(axis=1))
+
+    search(np.arange(len(core)), space.tree.leaf_of(own))
+    tops = np.flatnonzero(best == rank[: len(core)])
+    for rows, leaves in space.tree.leaves_near(own[tops], own[tops], core[tops]):
+        search(tops[rows], leaves)
+    return roots_of(by_rank[best])
 
 
 def _contacts(space: PointSet, core: np.ndarray, peak: np.ndarray, level: np.ndarray) -> Links:

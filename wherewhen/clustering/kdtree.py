@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -11,6 +12,9 @@ BLOCK_DISTANCES = 500_000
 # The most (box, leaf) pairs that a search of a tree may hold at once.
 BLOCK_PAIRS = 500_000
 
+# So many (query, leaf) pairs are measured at once, which keeps their distances in the processor's cache.
+MEASURED_PAIRS = 256
+
 # Up to this many copies per point, writing them out and selecting is faster than sorting by weight.
 FEW_COPIES = 4
 
@@ -19,20 +23,20 @@ class KdTree:
     """Halves points along their widest axis until no leaf has more than `leaf_size`. The points must be distinct."""
 
     def __init__(self, points: np.ndarray, leaf_size: int):
-        pending, nodes = deque([points]), []
+        pending, nodes = deque([np.ascontiguousarray(points.T)]), []
         while pending:
             inside = pending.popleft()
-            low, high = inside.min(axis=0), inside.max(axis=0)
-            if len(inside) <= leaf_size:
-                nodes.append((0, np.inf, len(nodes), low, high, len(inside)))
+            low, high, size = inside.min(axis=1), inside.max(axis=1), inside.shape[1]
+            if size <= leaf_size:
+                nodes.append((0, np.inf, len(nodes), low, high, size))
                 continue
             axis = (high - low).argmax()
-            values = inside[:, axis]
-            cut = np.partition(values, len(values) // 2)[len(values) // 2]
-            if (values < cut).sum() >= (values > cut).sum():
+            values = inside[axis]
+            cut = np.partition(values, size // 2)[size // 2]
+            if np.count_nonzero(values < cut) >= np.count_nonzero(values > cut):
                 cut = np.nextafter(cut, -np.inf)
-            nodes.append((axis, cut, len(nodes) + 1 + len(pending), low, high, len(inside)))
-            pending += [inside[values <= cut], inside[values > cut]]
+            nodes.append((axis, cut, len(nodes) + 1 + len(pending), low, high, size))
+            pending += [inside.compress(values <= cut, axis=1), inside.compress(values > cut, axis=1)]
         # A right child follows its left sibling, and a leaf is its own left child.
         self.axis, self.cut, self.left, self.low, self.high, self.weight = map(np.array, zip(*nodes))
         self.leaves = np.flatnonzero(self.left == np.arange(len(nodes)))
@@ -71,10 +75,12 @@ class KdTree:
         boxes, nodes, found = np.arange(len(low)), np.zeros(len(low), int), [np.empty((2, 0), int)]
         reach = reach.copy()
         while len(boxes):
+            ours = low.take(boxes, axis=0), high.take(boxes, axis=0)
+            theirs = self.low.take(nodes, axis=0), self.high.take(nodes, axis=0)
             if enough:
-                farthest = _squared_length(np.maximum(self.high[nodes] - low[boxes], high[boxes] - self.low[nodes]))
+                farthest = _squared_length(np.maximum(theirs[1] - ours[0], ours[1] - theirs[0]))
                 np.minimum.at(reach, boxes, np.where(self.weight[nodes] >= enough, farthest, np.inf))
-            gap = np.maximum(0, np.maximum(self.low[nodes] - high[boxes], low[boxes] - self.high[nodes]))
+            gap = np.maximum(0, np.maximum(theirs[0] - ours[1], ours[0] - theirs[1]))
             near = _squared_length(gap) <= reach[boxes]
             done = self.left[nodes] == nodes
             found.append(np.stack([boxes, nodes])[:, near & done])
@@ -91,11 +97,27 @@ class PointSet:
         self.points, self.weights, self.tree = points, weights, KdTree(points, leaf_size)
         self._members = [members for _, members in groups(self.tree.leaf_of(points))]
         self._axes = np.ascontiguousarray(points.T)
+        # A row per leaf lets whole leaves be copied. Its spare places hold NaN, which is in no reach.
+        sizes = np.array([len(members) for members in self._members])
+        is_used = np.arange(sizes.max()) < sizes[:, None]
+        self._leaf_members = np.zeros(is_used.shape, int)
+        self._leaf_members[is_used] = np.concatenate(self._members)
+        self._leaf_axes = np.where(is_used, self._axes.take(self._leaf_members, axis=1), np.nan)
 
     def take(self, places: np.ndarray) -> np.ndarray:
         """Some of the points, laid out axis by axis, which NumPy goes through several times as fast as short rows."""
         return self._axes.take(places, axis=1).T
 
+    def leaf_distances(
+        self, queries: np.ndarray, rows: np.ndarray, leaves: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For pairs of a query's row and a leaf, some at a time: the rows, the leaves' points, and the distances."""
+        for start in range(0, len(rows), MEASURED_PAIRS):
+            ours, theirs = rows[start : start + MEASURED_PAIRS], leaves[start : start + MEASURED_PAIRS]
+            gaps = self._leaf_axes.take(theirs, axis=1)
+            gaps -= queries[ours].T[:, :, None]
+            yield ours, self._leaf_members.take(theirs, axis=0), _summed_squares(gaps)
+
     def blocks(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The `vicinities`, each with its table of distances."""
         for rows, near in self.vicinities(queries, reach):
@@ -105,21 +127,22 @@ class PointSet:
         """Bundles of queries, each with some points that include all those in the reach of any of them."""
         # Queries are taken together if they share a leaf and reach about equally far.
         scale = np.log2(np.clip(reach, 1e-30, 1e30)).astype(int) // 3
-        bundles = [rows for _, rows in groups(self.tree.leaf_of(queries) * 128 + scale)]
-        if not bundles:
+        order, ends = _runs(self.tree.leaf_of(queries) * 128 + scale)
+        if not len(order):
             return
-        extents = [(queries[rows].min(axis=0), queries[rows].max(axis=0), reach[rows].max()) for rows in bundles]
-        parts = self.tree.leaves_near(*map(np.array, zip(*extents)))
+        low, high = (extreme.reduceat(queries[order], ends[:-1]) for extreme in (np.minimum, np.maximum))
+        farthest = np.maximum.reduceat(reach[order], ends[:-1])
+        parts = self.tree.leaves_near(low, high, farthest)
         reached = ((bundle, leaves[pairs]) for bundle_of, leaves in parts for bundle, pairs in groups(bundle_of))
         for bundle, leaves in reached:
-            low, high, farthest = extents[bundle]
-            near = np.concatenate([self._members[leaf] for leaf in leaves])
-            points = self.take(near)
-            near = near[_squared_length(points.clip(low, high) - points) <= farthest]
+            axes = self._leaf_axes.take(leaves, axis=1).reshape(len(self._axes), -1)
+            gaps = axes.clip(low[bundle, :, None], high[bundle, :, None])
+            gaps -= axes
+            near = self._leaf_members.take(leaves, axis=0).compress(_summed_squares(gaps) <= farthest[bundle])
             if len(near):
-                step = max(1, BLOCK_DISTANCES // len(near))
-                for rows in np.split(bundles[bundle], range(step, len(bundles[bundle]), step)):
-                    yield rows, near
+                rows, step = order[ends[bundle] : ends[bundle + 1]], max(1, BLOCK_DISTANCES // len(near))
+                for start in range(0, len(rows), step):
+                    yield rows[start : start + step], near
 
     def kth_distances(self, queries: np.ndarray, ks: Sequence[int], bounds: np.ndarray | None = None) -> np.ndarray:
         """Each query's distance to its k-th nearest copy, for each of the ascending `ks`; infinite if there is none.
@@ -133,12 +156,18 @@ class PointSet:
             return found
         pending, reach = np.arange(len(queries)), self._likely_reach(queries, ks[-1]) if bounds is None else bounds
         while len(pending):
-            for rows, near, distances in self.blocks(queries[pending], reach):
-                found[pending[rows], : len(ks)] = kth_smallest(distances, self.weights[near], ks)
+            for rows, near in self.vicinities(queries[pending], reach):
+                found[pending[rows], : len(ks)] = self._kth_among(queries[pending[rows]], near, ks)
             widest = found[pending, len(ks) - 1]
             pending, reach = pending[widest > reach], np.minimum(widest, 3 * reach)[widest > reach]
         return found
 
+    def _kth_among(self, queries: np.ndarray, near: np.ndarray, ks: Sequence[int]) -> np.ndarray:
+        weights = np.minimum(self.weights[near], ks[-1])
+        if weights.sum() > FEW_COPIES * len(near):
+            return kth_smallest(squared_distances(queries, self.take(near)), weights, ks)
+        return _selected(squared_distances(queries, self.take(near.repeat(weights))), ks)
+
     def _likely_reach(self, queries: np.ndarray, k: int) -> np.ndarray:
         diagonals = _squared_length(self.tree.high[self.tree.leaves] - self.tree.low[self.tree.leaves])
         guesses = diagonals * k / [4 * self.weights[members].sum() for members in self._members]
@@ -154,18 +183,38 @@ def squared_distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
         # Close queries tend to share their hour, and then one row serves them all.
         rows = 1 if (ours == ours[:1]).all() else len(ours)
         difference = np.subtract(ours[:rows, None], theirs, out=scratch[:rows])
-        total += np.square(difference, out=difference)
+        if rows > 1 or difference.any():
+            total += np.square(difference, out=difference)
     return total
 
 
 def kth_smallest(distances: np.ndarray, weights: np.ndarray, ks: Sequence[int]) -> np.ndarray:
     """Each row's k-th smallest entry for each of the ascending `ks`, a column counting `weights` times."""
-    weights, found = np.minimum(weights, ks[-1]), np.full((len(distances), len(ks)), np.inf)
+    weights = np.minimum(weights, ks[-1])
     if weights.mean() > FEW_COPIES:
         order = distances.argsort(axis=1)
         ascending, passed = np.take_along_axis(distances, order, axis=1), weights[order].cumsum(axis=1)
         return np.column_stack([np.where(passed >= k, ascending, np.inf).min(axis=1) for k in ks])
-    copies = np.repeat(distances, weights, axis=1)
+    return _selected(distances.take(np.arange(len(weights)).repeat(weights), axis=1), ks)
+
+
+def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key in ascending order, with the places where it occurs."""
+    order, ends = _runs(keys)
+    return zip(keys[order[ends[:-1]]].tolist(), (order[start:end] for start, end in pairwise(ends.tolist())))
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the keys, and the bounds of the runs of equal keys in it, both outer ones included."""
+    order, is_bound = np.argsort(keys, kind="stable"), np.ones(len(keys) + 1, bool)
+    ascending = keys[order]
+    is_bound[1:-1] = ascending[1:] != ascending[:-1]
+    return order, np.flatnonzero(is_bound)
+
+
+def _selected(copies: np.ndarray, ks: Sequence[int]) -> np.ndarray:
+    """`kth_smallest` where every column counts once. Reorders the `copies`."""
+    found = np.full((len(copies), len(ks)), np.inf)
     for place, k in reversed(list(enumerate(ks))):
         if k <= copies.shape[1]:
             copies.partition(k - 1, axis=1)
@@ -173,11 +222,12 @@ def kth_smallest(distances: np.ndarray, weights: np.ndarray, ks: Sequence[int])
     return found
 
 
-def groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key in ascending order, with the places where it occurs."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
+def _summed_squares(gaps: np.ndarray) -> np.ndarray:
+    """The sum of squares over the first dimension, in the order of `squared_distances`. Overwrites the `gaps`."""
+    total, *others = np.square(gaps, out=gaps)
+    for squares in others:
+        total += squares
+    return total
 
 
 def _squared_length(vectors: np.ndarray) -> np.ndarray:
