@@ -6,7 +6,7 @@ import pytest
 from tests import brute_force
 from tests.comparing import scaled_view
 from tests.making import column, point_table, uneven_points
-from wherewhen.clustering.kmeans import PointCloud, assign
+from wherewhen.clustering.kmeans import PointCloud, assign, nearest
 from wherewhen.clustering.profile import cluster_profile
 from wherewhen.clustering.validity import Silhouette, best_k, silhouettes, validity_scores
 from wherewhen.operators.blocks import summed
@@ -141,3 +141,18 @@ def test_a_profile_by_hand(spark, tmp_path):
         ["8", "6", "75.0", "0.0", "0.0", "12.0", "12.0", "Tarde (12h–18h)", "a (2); c (2); b (1)"],
         ["5", "2", "25.0", "1.5", "3.0", "12.0", "12.0", "Madrugada (00h–06h)", ""],
     ]
+
+
+def test_a_pass_reads_blocks_and_not_single_points(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(
+        "wherewhen.clustering.kmeans.summed", lambda rows, *rest: read.append(rows.count()) or summed(rows, *rest)
+    )
+    with PointCloud.of(spark.range(0, 9_000, 1, 3).selectExpr("id AS row_id", "double(id) AS x"), ["x"]) as cloud:
+        assert cloud.sum(lambda block: block.sum(axis=0), 2).tolist() == [sum(range(9_000)), 0]
+    assert read == [3]
+
+
+def test_the_first_of_many_equally_near_centres_wins():
+    labels, squares = nearest(np.array([[0.5], [149.0], [130.0]]), np.arange(150.0).repeat(2)[:, None])
+    assert labels.tolist() == [0, 298, 260] and squares.tolist() == [0.25, 0, 0]

@@ -44,8 +44,8 @@ def dbscan(distinct: DistinctPoints, eps: float = 0.3, min_samples: int = 10) ->
     lowest cluster with a core point in reach, or is noise.
     """
     grid = CellGrid(distinct.features)
-    core, others = _split_cores(grid, distinct.points, [Setting(eps, min_samples)])
-    cells = _clustered_cells(grid, core)
+    core, boxes, others = _split_cores(grid, distinct.points, [Setting(eps, min_samples)])
+    cells = _clustered_cells(grid, core, boxes)
     numbers = number_rows(cells.rows.groupBy("component").agg(F.min("first").alias("lowest")), "lowest")
     cells = cells.with_rows(pin(cells.rows.join(numbers.lookup(), "component").withColumnRenamed(POSITION, "cluster")))
     near = grid.points_in_reach(others.rows, core, cells, "setting", "cluster")
@@ -63,8 +63,8 @@ def dbscan(distinct: DistinctPoints, eps: float = 0.3, min_samples: int = 10) ->
 def dbscan_sweep(distinct: DistinctPoints, settings: Sequence[Setting]) -> DataFrame:
     """For each `setting`, numbered from 1, the clusters, core points and noise that DBSCAN finds."""
     grid = CellGrid(distinct.features)
-    core, others = _split_cores(grid, distinct.points, settings)
-    cells = _clustered_cells(grid, core)
+    core, boxes, others = _split_cores(grid, distinct.points, settings)
+    cells = _clustered_cells(grid, core, boxes)
     border = grid.points_in_reach(others.rows, core, cells, "setting").select("setting", "point").distinct()
     outside = others.rows.join(border.withColumn("is_border", F.lit(True)), ["setting", "point"], "left")
     outside = outside.selectExpr("setting", "weight", "0 AS root", "0 AS core", "IF(is_border, 0, weight) AS noise")
@@ -78,8 +78,8 @@ def dbscan_sweep(distinct: DistinctPoints, settings: Sequence[Setting]) -> DataF
     return _with_settings(totals, settings, on="setting").select("setting", *Setting._fields, *totals.columns[1:])
 
 
-def _split_cores(grid: CellGrid, points: DataFrame, settings: Sequence[Setting]) -> tuple[DataFrame, Counted]:
-    """For each `setting`, the core points with their `cell`, and the others.
+def _split_cores(grid: CellGrid, points: DataFrame, settings: Sequence[Setting]) -> tuple[DataFrame, DataFrame, Counted]:
+    """For each `setting`, the core points with their `cell`, their box in each cell, and the other points.
 
     The cells that are wholly, and those that are partly, in a point's reach bound its neighbours
     from both sides. They are counted one by one only if a threshold lies between the bounds.
@@ -91,7 +91,8 @@ def _split_cores(grid: CellGrid, points: DataFrame, settings: Sequence[Setting])
     cells = pin_counted(grid.boxes(points, "eps", "cell"))
 
     thin = cells.lookup("eps", "cell", "weight").where(f"weight < {thresholds[-1]}")
-    near = grid.cells_in_reach(points.join(thin, ["eps", "cell"], "left_semi"), POINT, cells, "eps")
+    sparse = pin(points.join(thin, ["eps", "cell"], "left_semi"))
+    near = grid.cells_in_reach(sparse, POINT, cells, "eps")
     bounded = near.groupBy("eps", "point", "weight", *grid.features).agg(
         F.expr(f"sum(IF({grid.wholly_in_reach(POINT, BOX.inside('other'))}, other.weight, 0)) AS surely"),
         F.expr("sum(other.weight) AS possibly"),
@@ -103,13 +104,19 @@ def _split_cores(grid: CellGrid, points: DataFrame, settings: Sequence[Setting])
 
     others = _with_settings(counted, settings, on="eps").where("coalesce(exactly, surely) < min_samples")
     others = pin_counted(others.select("setting", "eps", "point", "weight", *grid.features))
-    points = _with_settings(points, settings, on="eps")
-    return points.join(others.lookup("setting", "point"), ["setting", "point"], "left_anti"), others
 
+    def cores(rows: DataFrame) -> DataFrame:
+        keys = ["setting", "point"]
+        return _with_settings(rows, settings, on="eps").join(others.lookup(*keys), keys, "left_anti")
 
-def _clustered_cells(grid: CellGrid, core: DataFrame) -> Counted:
-    """The boxes of the core points' cells, each a `node` in a `component`."""
-    cells = pin_counted(grid.boxes(core, "setting", "eps", "cell").withColumn("node", F.monotonically_increasing_id()))
+    # A cell that is not thin is all core, so its box is already known.
+    dense = _with_settings(cells.rows.where(f"weight >= {thresholds[-1]}"), settings, on="eps").drop("min_samples")
+    return cores(points), grid.boxes(cores(sparse), "setting", "eps", "cell").unionByName(dense), others
+
+
+def _clustered_cells(grid: CellGrid, core: DataFrame, boxes: DataFrame) -> Counted:
+    """The `boxes` of the core points' cells, each a `node` in a `component`."""
+    cells = pin_counted(boxes.repartition("setting", "eps", "cell").withColumn("node", F.monotonically_increasing_id()))
     near = grid.cells_in_reach(cells.rows, BOX, cells, "setting").where("node < other.node")
     linked = grid.wholly_in_reach(POINT, POINT.inside("other"))
     pairs = pin(near.selectExpr("eps", "node AS a", "other.node AS b", f"{linked} AS linked"))

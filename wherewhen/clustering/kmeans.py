@@ -3,19 +3,20 @@
 MLlib fits one model per series of passes, and cannot start from given centres.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wherewhen.clustering.kdtree import KdTree, groups, squared_distances
 from wherewhen.functions.basics import constant
-from wherewhen.operators.blocks import as_matrix, sum_by, summed
+from wherewhen.operators.blocks import as_matrix, from_bytes, narrowed, sum_by, summed, to_bytes
 from wherewhen.runtime import cached, collect_at_most, fetch_at_most, task_count
 from wherewhen.settings import SEED
 
@@ -56,12 +57,12 @@ class Clustering(NamedTuple):
 class PointCloud:
     """Points that are cached for many passes, in groups that are numbered from 0.
 
-    `numbers` are the cached columns: the coordinates, and then the group.
+    The cached `blocks` are matrices of the coordinates and then the group, so that no pass converts single rows.
     """
 
-    def __init__(self, points: DataFrame, sizes: Mapping[int, int], numbers: DataFrame, seed: int):
-        self.points, self.sizes, self.numbers, self.seed = points, sizes, numbers, seed
-        self.dimensions = len(numbers.columns) - 1
+    def __init__(self, points: DataFrame, sizes: Mapping[int, int], blocks: DataFrame, seed: int):
+        self.points, self.sizes, self.blocks, self.seed = points, sizes, blocks, seed
+        self.dimensions = len(points.columns) - 2
 
     @classmethod
     @contextmanager
@@ -71,13 +72,14 @@ class PointCloud:
         sizes = dict(collect_at_most(points.groupBy("_group").count(), MAX_GROUPS, "groups"))
         tasks = task_count(rows.sparkSession, sum(sizes.values()), FEWEST_TASK_ROWS, MOST_TASK_ROWS)
         numbers = points.drop("row_id")
-        with cached(numbers.repartition(tasks) if numbers.rdd.getNumPartitions() < tasks else numbers) as kept:
+        numbers = numbers.repartition(tasks) if numbers.rdd.getNumPartitions() < tasks else numbers
+        with cached(numbers.mapInArrow(_packed, "block binary")) as kept:
             yield cls(points, sizes, kept, seed)
 
     def sum(self, measure: Callable[[np.ndarray], np.ndarray], *shape: int) -> np.ndarray:
-        """Add up what `measure` makes of each batch of `numbers`. Nothing to measure takes no pass."""
+        """Add up what `measure` makes of each of the `blocks`. Nothing to measure takes no pass."""
         zero = np.zeros(shape)
-        return summed(self.numbers, lambda batch: measure(as_matrix(batch)), zero) if zero.size else zero
+        return summed(self.blocks, lambda batch: sum(map(measure, unpacked([batch]))), zero) if zero.size else zero
 
     def patches(self, distinct: int = 1) -> dict[int, KdTree]:
         """For each group, space cut into a few thousand patches that are small where its points are dense.
@@ -184,7 +186,19 @@ def assign(
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, the first on ties, and the squared distance to it."""
     squares = squared_distances(centres, points)
-    return squares.argmin(axis=0), squares.min(axis=0)
+    least, countdown = squares.min(axis=0), narrowed(np.arange(len(centres)))[::-1, None]
+    # Unlike `argmin`, this runs along the long rows.
+    return len(centres) - 1 - ((squares == least) * countdown).max(axis=0).astype(int), least
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The matrices in batches of a cloud's `blocks`."""
+    return (from_bytes(block.as_py()) for batch in batches for block in batch["block"])
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"block": [to_bytes(as_matrix(batch))]})
 
 
 def _one_leaf_each(points: np.ndarray) -> KdTree:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from wherewhen.clustering.kdtree import BLOCK_DISTANCES, squared_distances
-from wherewhen.clustering.kmeans import Clustering, PointCloud, nearest
+from wherewhen.clustering.kmeans import Clustering, PointCloud, nearest, unpacked
 from wherewhen.operators.blocks import as_matrix
 
 
@@ -61,7 +61,7 @@ def silhouettes(cloud: PointCloud, centres: Mapping[int, np.ndarray]) -> dict[in
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {name: np.zeros((len(moments), len(patches.leaves) * len(each))) for name, each in centres.items()}
-        for block in map(as_matrix, batches):
+        for block in unpacked(batches):
             points = np.asfortranarray(block[:, :-1])
             patch, columns = patches.leaf_of(points), (None, np.square(points).sum(axis=1), *points.T)
             for name, each in centres.items():
@@ -79,7 +79,7 @@ def silhouettes(cloud: PointCloud, centres: Mapping[int, np.ndarray]) -> dict[in
         return pa.table({"name": [key[0]], "n_clusters": [n_clusters], "score": pa.array([mean], pa.float64())})
 
     schema = "name bigint, patch bigint, cluster bigint, " + ", ".join(f"{name} double" for name in moments)
-    cells = cloud.numbers.mapInArrow(summarise, schema).groupBy("name", "patch", "cluster")
+    cells = cloud.blocks.mapInArrow(summarise, schema).groupBy("name", "patch", "cluster")
     summed = cells.agg(*[F.expr(f"sum({name}) AS {name}") for name in moments]).repartition(len(centres), "name")
     scores = summed.groupBy("name").applyInArrow(score, "name bigint, n_clusters bigint, score double")
     return {name: Silhouette(*result) for name, *result in sorted(scores.collect())}
