@@ -1,5 +1,6 @@
 import json
 import pickle
+import re
 import tracemalloc
 from collections import Counter
 from dataclasses import replace
@@ -18,6 +19,7 @@ from wherewhen.models.forest import RandomForest, _Grower
 from wherewhen.models.linear import LinearModel, LogisticRegression, PriorBaseline
 from wherewhen.models.trees import Binning, Tree, TreeEnsemble
 from wherewhen.operators.sampling import stratified_split
+from wherewhen.operators.scaling import Scaler
 from wherewhen.plans.modelling import run_trial
 from wherewhen.queries import classifiers, incidents
 from wherewhen.runtime import local_table, pin
@@ -361,3 +363,14 @@ def test_reloading_changes_no_score(spark, small_dir):
     scored = classifiers.train_random_forest(spark, small_dir).collect()
     truths, predictions = Counter(row.category for row in scored), Counter(row.prediction for row in scored)
     assert lines == [(label, name, truths[name], predictions[name], 0) for label, name in enumerate(sorted(truths))]
+
+
+def test_testing_a_linear_model_generates_no_method_too_long_to_compile(split, capsys):
+    random, classes = np.random.default_rng(3), [f"class {number}" for number in range(24)]
+    model = LinearModel(random.normal(size=(24, 4)).tolist(), random.normal(size=24).tolist())
+    classifier = Classifier(classes, Scaler(FEATURES, [0] * 4, [1] * 4), model)
+    outcomes = evaluation.count_cell_outcomes(classifier.score_cells(split.test), classes)
+    assert sum(row.n for row in outcomes.collect()) == split.n_test
+    outcomes.explain("codegen")
+    # The JVM only interprets a method of over 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8_000

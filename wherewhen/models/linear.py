@@ -44,9 +44,10 @@ def softmax_steps(class_scores: Sequence[str]) -> list[dict[str, Column]]:
     """The columns to add, step by step, from each class's score (as SQL) to the array `probability`."""
     scores = {f"_score{label}": score for label, score in enumerate(class_scores)}
     odds = {f"_odds{label}": f"exp({score} - _top)" for label, score in enumerate(scores)}
-    shares = ", ".join(f"{each} / _total" for each in odds)
+    # The lambda ends the stage's generated method, which would else grow too long for the JVM to compile.
+    shares = f"zip_with(array({', '.join(odds)}), array_repeat(_total, {len(odds)}), (own, total) -> own / total)"
     top, total = {"_top": f"greatest({', '.join(scores)})"}, {"_total": " + ".join(odds)}
-    steps = [scores, top, odds, total, {"probability": f"array({shares})"}]
+    steps = [scores, top, odds, total, {"probability": shares}]
     return [{name: F.expr(value) for name, value in step.items()} for step in steps]
 
 
