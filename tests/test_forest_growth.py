@@ -1,5 +1,7 @@
 """A forest's work follows its cells, and its shortcuts change no split."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -62,3 +64,14 @@ def test_large_nodes_are_split_without_fetching_their_histograms(spark, training
     in_parts, bins = training.fit(RandomForest(trees=3, task_cells=400)).model, np.arange(100).repeat(2).reshape(-1, 2)
     assert (in_parts.predict(bins) == whole.predict(bins)).all()
     assert len(fetched) > 2 and max(fetched) == 3
+
+
+def test_growing_a_branch_takes_few_bytes_per_cell():
+    sizes = (128, 128, 13, 13)
+    cells = np.random.default_rng(1).integers([0, 0, 0, 0, 0, 1], [*sizes, 20, 9], (300_000, 6)).astype(np.uint8)
+    grower = _Grower(RandomForest(max_depth=5), Binning([(0, 1)] * 4, [range(size - 1) for size in sizes]), 20)
+    tracemalloc.start()
+    grower.grow(branch := _Branch(0), cells)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(branch.paths) > 30 and peak < 70 * len(cells)
