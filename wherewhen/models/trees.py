@@ -252,19 +252,27 @@ class TreeEnsemble(NamedTuple):
         return softmax(total) if self.boosted else total / total.sum(axis=1, keepdims=True)
 
     def predict_batches(self, batches: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        """`predict` for each batch. The cells met first are remembered, and the frequent ones are mostly among them."""
+        """`predict` for each batch. The cells met first are remembered, and the frequent ones are mostly among them.
+
+        A batch without repeats adds none, so rows that are already grouped by cell take the memory of one batch.
+        """
         classes = self.trees[0].classes
-        remembered, place_of = np.empty((REMEMBERED_ENTRIES // classes, classes)), {}
+        remembered = np.empty((REMEMBERED_ENTRIES // classes, classes))
+        # The known cells ascend, and end with a key that no cell has.
+        known, known_places = np.array([np.iinfo(int).max]), np.array([-1])
         for bins in batches:
             keys = np.ravel_multi_index(bins.T, self.binning.sizes)
             cells, first_rows, cell_of = np.unique(keys, return_index=True, return_inverse=True)
-            places = np.array([place_of.get(cell, -1) for cell in cells.tolist()], int)
+            ranks = known.searchsorted(cells)
+            places = np.where(known[ranks] == cells, known_places[ranks], -1)
             shares, new = np.empty((len(cells), classes)), np.flatnonzero(places < 0)
             shares[places >= 0], shares[new] = remembered[places[places >= 0]], self.predict(bins[first_rows[new]])
-            used = len(place_of)
+            used = len(known) - 1
             kept = new[: len(remembered) - used]
-            remembered[used : used + len(kept)] = shares[kept]
-            place_of.update(zip(cells[kept].tolist(), range(used, used + len(kept))))
+            if len(kept) and len(cells) < len(bins):
+                remembered[used : used + len(kept)] = shares[kept]
+                known = np.insert(known, ranks[kept], cells[kept])
+                known_places = np.insert(known_places, ranks[kept], np.arange(used, used + len(kept)))
             yield shares[cell_of]
 
     def scoring(self, features: Sequence[str]) -> list[dict[str, Column]]:
