@@ -1,6 +1,7 @@
 """Comparing query results with what DuckDB makes of the same tables."""
 
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -29,6 +30,26 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def recording_shuffles(spark, patch):
+    """A list that gets the column names of each shuffle behind each later checkpoint."""
+    shuffles, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def recorded(rows):
+        shuffles.extend(shuffled_columns(rows))
+        return checkpoint(rows)
+
+    patch.setattr(kind, "checkpoint", recorded)
+    return shuffles
+
+
+def shuffled_columns(rows):
+    plan = rows._jdf.queryExecution().explainString(
+        rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput \[\d+]: (.*)", plan)]
+
+
 def counting_scans(rows):
     """The same rows, and an accumulator that tells how often they were read."""
     reads, size = rows.sparkSession.sparkContext.accumulator(0.0), rows.count()

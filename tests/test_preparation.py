@@ -6,13 +6,14 @@ from random import Random
 import pytest
 from pyspark.errors import PySparkException
 
+from tests.comparing import recording_shuffles
 from tests.making import NEW_COLUMNS, OLD_COLUMNS, odd_reports
 from wherewhen.operators.fill import fill_coordinates, forward_fill
-from wherewhen.operators.ordering import number_rows
+from wherewhen.operators.ordering import number_ranges, number_rows
 from wherewhen.operators.preparation import select_city, stack_layouts, standardize
 from wherewhen.operators.quality import audit_times
 from wherewhen.plans.preparation import prepare_reports
-from wherewhen.runtime import local_table
+from wherewhen.runtime import local_table, pin
 from wherewhen.settings import PREPARED_COLUMNS
 
 ADDRESSES = "row_id bigint, logradouro string, bairro string, latitude string, longitude string"
@@ -41,6 +42,14 @@ def test_rows_are_numbered_across_partitions(spark):
     assert numbered.rows.where("position != place").isEmpty()
 
 
+@pytest.mark.parametrize("size", [0, 1, 64, 100])
+def test_rows_get_the_position_at_which_their_range_starts(spark, size):
+    keys = [(None, None), (None, -(2**63)), *((f'é"{n // 10}', 2**62 + n) for n in range(98))][:size]
+    rows = pin(local_table(spark, keys, "name string, id bigint").repartition(3))
+    found = {(row.name, row.id): row.position for row in number_ranges(rows, ["name", "id"], [4, 7]).collect()}
+    assert found == {key: max(place - place % 4, place - place % 7) for place, key in enumerate(keys)}
+
+
 @pytest.mark.parametrize("block_rows", [None, 2])
 def test_zeros_lend_and_null_keys_do_not(spark, block_rows):
     values = [("a", None), ("a", 1), (None, 5), ("a", None), (None, None), ("a", 0), ("b", None), ("a", None)]
@@ -114,6 +123,35 @@ def test_the_csv_is_indexed_in_input_order_and_replaced_by_a_rerun(spark, tmp_pa
     assert [line[1:] for line in lines] == [["" if cell is None else str(cell) for cell in row[2:]] for row in in_order]
 
 
+def test_whole_reports_are_shuffled_once(spark, tmp_path, monkeypatch):
+    shuffles = recording_shuffles(spark, monkeypatch)
+    prepare_reports({"new": spark.createDataFrame(odd_reports(NEW_COLUMNS, 150, 1, 0.4))}, f"{tmp_path}/prepared.csv")
+    assert sum("descr_conduta" in columns for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("size", [0, 3, 500])
+def test_null_and_repeated_ids_keep_their_place_across_files_and_blocks(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr("wherewhen.plans.preparation.MOST_FILE_ROWS", 120)
+    for module in ("plans.preparation", "operators.fill"):
+        monkeypatch.setattr(f"wherewhen.{module}.SMALLEST_BLOCK", 90)
+    random = Random(2)
+    ids, streets, districts = [None, *range(-20, 20)], ["HOT"] * 9 + [None, *"ABCDEFGHIJK"], [None, *"UVWXYZ"]
+    rows = [
+        (random.choice(ids), random.choice(streets), random.choice(districts), *random.choices([str(n), None], k=2))
+        for n in range(size)
+    ]
+    reports = local_table(spark, rows, ADDRESSES).selectExpr("*", "'3550308' AS cod_ibge")
+    prepared = prepare_reports({"new": reports}, f"{tmp_path}/prepared.csv")
+
+    in_order = sorted(rows, key=lambda row: -99 if row[0] is None else row[0])
+    filled = filled_one_by_one([(position, *row[1:]) for position, row in enumerate(in_order)])
+    located = [(position, lat, lon) for position, _, _, lat, lon, *_ in filled if lat and lon]
+    parts = sorted(tmp_path.glob("prepared.csv/part-*"))
+    lines = [line for part in parts for line in csv.DictReader(io.StringIO(part.read_text()))]
+    assert [(int(line[""]), line["latitude"], line["longitude"]) for line in lines] == located
+    assert [row.row_id for row in prepared.collect()] == [in_order[position][0] for position, _, _ in located]
+
+
 def test_unknown_names_can_be_made_one_name(spark):
     reports = local_table(spark, [(None, None, None)], "bairro string, logradouro string, latitude string")
     assert standardize(reports).collect() == [(None, None, None)]

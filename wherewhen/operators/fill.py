@@ -19,25 +19,31 @@ KNOWN_SCHEMA = f"{STREET} string, {DISTRICT} string, latitude string, longitude
 SMALLEST_BLOCK = 200_000
 
 
-def forward_fill(numbered: Counted, key: str, columns: Sequence[str], block_rows: int | None = None) -> DataFrame:
+def forward_fill(
+    numbered: Counted, key: str, columns: Sequence[str], block_rows: int | None = None, ties: Sequence[str] = ()
+) -> DataFrame:
     """Replace each null by the nearest earlier value of the same key, each column by itself.
 
     Rows with a null key neither lend nor borrow. Positions are cut into blocks and every key is
     filled block by block, so no task sees more than `block_rows` rows of a key. A second window,
     over one row per key and block, gives each block a first row with the values of the blocks before it.
     Blocks near the square root of the table's size keep both windows small.
+    Rows that share a position, as after `number_ranges`, follow the order of the columns in `ties`.
     """
     rows, size = numbered.rows, numbered.size
     block_rows = block_rows or _block_rows(size)
     blocked = rows.selectExpr("*", f"{POSITION} div {block_rows} AS _block", "true AS _is_row")
     if size > block_rows:
-        blocked = blocked.unionByName(_carried_into_blocks(blocked, key, columns), allowMissingColumns=True)
-    in_block = f"PARTITION BY {key}, _block ORDER BY {POSITION} NULLS FIRST ROWS UNBOUNDED PRECEDING"
+        blocked = blocked.unionByName(_carried_into_blocks(blocked, key, columns, ties), allowMissingColumns=True)
+    order = ", ".join([f"{POSITION} NULLS FIRST", *ties])
+    in_block = f"PARTITION BY {key}, _block ORDER BY {order} ROWS UNBOUNDED PRECEDING"
     filled = {name: F.expr(f"IF({key} IS NULL, {name}, last({name}, true) OVER ({in_block}))") for name in columns}
     return blocked.withColumns(filled).where("_is_row").drop("_block", "_is_row")
 
 
-def fill_coordinates(numbered: Counted, known: DataFrame | None = None, block_rows: int | None = None) -> DataFrame:
+def fill_coordinates(
+    numbered: Counted, known: DataFrame | None = None, block_rows: int | None = None, ties: Sequence[str] = ()
+) -> DataFrame:
     """Fill missing coordinates from the same street, and then from the same district.
 
     Values filled by street lend within the district. Adds `latitude_source` and `longitude_source`:
@@ -46,17 +52,17 @@ def fill_coordinates(numbered: Counted, known: DataFrame | None = None, block_ro
     Complete rows only lend, so just their keys and coordinates go through the two shuffles.
     """
     rows, size = numbered.rows, numbered.size
-    needed = (POSITION, STREET, DISTRICT, *COORDINATES)
+    needed = (POSITION, *ties, STREET, DISTRICT, *COORDINATES)
     complete = " AND ".join(f"{name} IS NOT NULL" for name in COORDINATES)
     slim = rows.selectExpr(*needed, f"IF({complete}, NULL, struct(*)) AS _borrower")
     if known is not None:
         slim = slim.unionByName(known.withColumn(POSITION, F.lit(-1)), allowMissingColumns=True)
 
-    by_street = forward_fill(Counted(slim, size), STREET, COORDINATES, block_rows)
+    by_street = forward_fill(Counted(slim, size), STREET, COORDINATES, block_rows, ties)
     by_street = by_street.selectExpr("*", *[f"{name} IS NOT NULL AS _{name}_by_street" for name in COORDINATES])
     if size > (block_rows or _block_rows(size)):
         by_street = pin(by_street)
-    by_district = forward_fill(Counted(by_street, size), DISTRICT, COORDINATES, block_rows)
+    by_district = forward_fill(Counted(by_street, size), DISTRICT, COORDINATES, block_rows, ties)
 
     borrowers = by_district.where("_borrower IS NOT NULL").selectExpr(
         *[name if name in needed else f"_borrower.`{name}`" for name in rows.columns],
@@ -84,13 +90,14 @@ def _block_rows(size: int) -> int:
     return max(SMALLEST_BLOCK, 4 * math.isqrt(size))
 
 
-def _last_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    last = [F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {POSITION})) AS {name}") for name in columns]
+def _last_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
+    place = f"struct({POSITION}, {', '.join(ties)})" if ties else POSITION
+    last = [F.expr(f"max_by({name}, IF({name} IS NULL, NULL, {place})) AS {name}") for name in columns]
     return rows.groupBy(*keys).agg(*last)
 
 
-def _carried_into_blocks(blocked: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def _carried_into_blocks(blocked: DataFrame, key: str, columns: Sequence[str], ties: Sequence[str]) -> DataFrame:
     earlier = f"PARTITION BY {key} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return _last_values(blocked.where(f"{key} IS NOT NULL"), [key, "_block"], columns).selectExpr(
+    return _last_values(blocked.where(f"{key} IS NOT NULL"), [key, "_block"], columns, ties).selectExpr(
         key, "_block", *[f"last({name}, true) OVER ({earlier}) AS {name}" for name in columns]
     )

@@ -5,6 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from wherewhen.functions.basics import constant
 from wherewhen.runtime import Counted, pin, task_count
@@ -31,10 +32,43 @@ def number_rows(rows: DataFrame, *order: str | Column) -> Counted:
     return Counted(ordered.withColumn(POSITION, position), sum(sizes.values()))
 
 
-def in_position_order(rows: DataFrame, positions: int, parts: int) -> DataFrame:
-    """Sort rows that are numbered below `positions` into `parts` even ranges, without sampling them first."""
-    part = F.expr(f"int({POSITION} div {positions // parts + 1})")
-    return rows.repartitionById(parts, part).sortWithinPartitions(POSITION)
+def number_ranges(rows: DataFrame, order: Sequence[str], lengths: Sequence[int]) -> DataFrame:
+    """Give each of the pinned `rows` the `position` at which its range starts, without moving the rows.
+
+    A range starts at every multiple of each of the `lengths`, so dividing by one of them gives the same as
+    with the row's own position. Only the `order` columns are sorted, and they must have no ties.
+    """
+    key = F.struct(*order)
+    keys = number_rows(rows.select(*order), *order).rows
+    is_first = " OR ".join(f"{POSITION} % {length} = 0" for length in lengths)
+    firsts = sorted(keys.where(is_first).select(POSITION, F.to_json(key)).collect())
+    starts = constant([start for start, _ in firsts], "array<bigint>")
+    first_keys = F.from_json(F.lit(f"[{','.join(text for _, text in firsts)}]"), ArrayType(keys.drop(POSITION).schema))
+
+    # A binary search for the last range whose first key is not above the row's.
+    def advanced(found: Column, step: Column) -> Column:
+        return F.when(F.get(first_keys, found + step) <= key, found + step).otherwise(found)
+
+    steps = constant([2**bit for bit in reversed(range(len(firsts).bit_length()))], "array<int>")
+    return rows.withColumn(POSITION, F.get(starts, F.aggregate(steps, F.lit(0), advanced)))
+
+
+def part_length(positions: int, parts: int) -> int:
+    """How many of the `positions` each of `parts` even ranges covers."""
+    return positions // parts + 1
+
+
+def in_position_order(rows: DataFrame, positions: int, parts: int, order: Sequence[str] = ()) -> DataFrame:
+    """Sort rows that are numbered below `positions` into `parts` even ranges, without sampling them first.
+
+    With an `order`, the rows are all those of `number_ranges`, cut at the `part_length`. Each gets its own position.
+    """
+    length = part_length(positions, parts)
+    dealt = rows.repartitionById(parts, F.expr(f"int({POSITION} div {length})"))
+    if not order:
+        return dealt.sortWithinPartitions(POSITION)
+    position = f"{POSITION} div {length} * {length} + monotonically_increasing_id() % {1 << ROW_BITS}"
+    return dealt.sortWithinPartitions(*order).withColumn(POSITION, F.expr(position))
 
 
 def with_earlier(

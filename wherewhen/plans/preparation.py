@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wherewhen.operators.fill import COORDINATES, DISTRICT, STREET, fill_coordinates
-from wherewhen.operators.ordering import POSITION, in_position_order, number_rows
+from wherewhen.operators.fill import COORDINATES, DISTRICT, SMALLEST_BLOCK, STREET, fill_coordinates
+from wherewhen.operators.ordering import POSITION, in_position_order, number_ranges, number_rows, part_length
 from wherewhen.operators.preparation import LAYOUT_ORDER, keep_located, select_city, stack_layouts, standardize
-from wherewhen.runtime import pin, task_count
+from wherewhen.runtime import Counted, pin, pin_counted, task_count
 from wherewhen.settings import CITY_CODE, PREPARED_COLUMNS
 from wherewhen.sources.csv_files import write_csv
 from wherewhen.sources.files import require_destination
@@ -48,9 +49,15 @@ def filled_reports(
 
 
 def _prepare(city: DataFrame, order: Sequence[str], destination: str) -> DataFrame:
-    """Standardise, fill coordinates, and write the located rows as CSV with an index in input order."""
-    numbered = number_rows(standardize(city), *order)
-    files = task_count(city.sparkSession, numbered.size, FEWEST_FILE_ROWS, MOST_FILE_ROWS)
-    prepared = pin(in_position_order(keep_located(fill_coordinates(numbered)), numbered.size, files))
+    """Standardise, fill coordinates, and write the located rows as CSV with an index in input order.
+
+    Whole rows are sorted just once, after the fill. Those that tie in `order` stay as they arrived.
+    """
+    rows, size, _ = pin_counted(standardize(city).withColumn("_arrival", F.monotonically_increasing_id()))
+    order = (*order, "_arrival")
+    files = task_count(city.sparkSession, size, FEWEST_FILE_ROWS, MOST_FILE_ROWS)
+    ranged = number_ranges(rows, order, [SMALLEST_BLOCK, part_length(size, files)])
+    filled = fill_coordinates(Counted(ranged, size), ties=order)
+    prepared = pin(keep_located(in_position_order(filled, size, files, order)).drop("_arrival"))
     write_csv(prepared.selectExpr(POSITION, *PREPARED_COLUMNS), destination, index=POSITION)
     return prepared.drop(POSITION)
