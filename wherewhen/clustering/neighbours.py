Finish inner points in their own tile in core_distances

Symptom: core_distances wrote and read 362 MB of shuffle for 47 MB of input (2,000,000 incidents).
Evidence: after the first search every point went through two more shuffles with all its distances (88 and 92 MB), although only a fifth of the points lie near enough to another tile for these to change.
Fix: hand over the distances of inner points where they were found, leave unread distances out of both shuffles, and send only border points and their neighbours back for the second search. HDBSCAN still gets whole tiles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1062 -> 943 s, shuffle 3.02 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 3888 -> 3644 s, shuffle 14.51 -> 8.84 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.54 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 886 -> 1015 s, shuffle 2.99 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -3,6 +3,7 @@
 A k-d tree cuts space into tiles of about equal size, however uneven the density, and each tile
 goes to one task. The distance to the k-th neighbour within the tile is an upper bound. Points whose
 bound reaches into other tiles visit them, and bring home just those points that could be nearer.
+The others are the tile's inner points, whose distances are final after the first search.
 """
 
 import math
@@ -30,9 +31,12 @@ PARCEL_SCHEMA = "tile bigint, sender bigint, block binary"
 # The address of the parcels that hold the tiles' bounding boxes.
 BOXES = -1
 
+# Stands for a distance that no later step reads. Unlike real distances, it all but vanishes in a compressed shuffle.
+OMITTED = -1.0
+
 
 class Neighbourhood(NamedTuple):
-    """A tile's `own` points, and then those of other tiles that are among their nearest.
+    """A tile's `own` points, and then the other points that are among their nearest.
 
     `records` has the fields `at`, `weight` and `point`. For own points, `kth` holds the squared
     distance to the k-th nearest point for each k, which is infinite if there are too few points.
@@ -48,13 +52,16 @@ def core_distances(distinct: DistinctPoints, ks: Sequence[int], tile_points: int
     ks = sorted(ks)
     names = [*distinct.features, *[f"core_{k}" for k in ks]]
 
-    def describe(nearby: Neighbourhood) -> Iterator[pa.RecordBatch]:
-        own = nearby.records[: nearby.own]
+    def describe_points(own: np.ndarray) -> Iterator[pa.RecordBatch]:
         distances = [pa.array(column, mask=np.isinf(column)) for column in np.sqrt(own["kth"]).T]
         yield pa.record_batch([*own["at"].T, *distances], names=names)
 
+    def describe(nearby: Neighbourhood) -> Iterator[pa.RecordBatch]:
+        return describe_points(nearby.records[: nearby.own])
+
     schema = ", ".join(f"{name} double" for name in names)
-    return distinct.to_rows(pin(map_neighbourhoods(distinct, ks, describe, schema, tile_points)))
+    found = pin(map_neighbourhoods(distinct, ks, describe, schema, tile_points, describe_inner=describe_points))
+    return distinct.to_rows(found)
 
 
 def map_neighbourhoods(
@@ -64,10 +71,13 @@ def map_neighbourhoods(
     schema: str,
     tile_points: int = MOST_TILE_POINTS,
     stretch: float = 1.0,
+    describe_inner: Callable[[np.ndarray], Iterator[pa.RecordBatch]] | None = None,
 ) -> DataFrame:
     """What `describe` makes of each tile, once its points know their neighbours for the ascending `ks`.
 
     With a `stretch`, the nearest points of other tiles are also brought from that many times further away.
+    Work that needs no whole tiles can take the records of inner points with `describe_inner`, where they were
+    found. Then only a tile's other points are `own` to `describe`, and far less is shuffled.
     """
     tree = _cut_tiles(distinct, tile_points)
     tiles, features = len(tree.leaves), distinct.features
@@ -86,24 +96,37 @@ def map_neighbourhoods(
         corners["at"], corners["weight"] = (own["at"].min(axis=0), own["at"].max(axis=0)), own["weight"].sum()
         yield from _parcels([(tile, tile, own), (BOXES, tile, corners)])
 
+    def finish_inner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for home, _, own in _unpacked(batch, record):
+                visitors, _ = _visits(tree, home, own, ks[-1], stretch)
+                yield from describe_inner(np.delete(own, visitors))
+
     def send_visitors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for home, _, own in _unpacked(batch, record):
                 visitors, hosts = _visits(tree, home, own, ks[-1], stretch)
+                if describe_inner:
+                    own = _with_bounds_only(own, visitors)
                 yield from _parcels([(home, home, own)])
                 yield from _parcels((host, home, own[visitors[rows]]) for host, rows in groups(hosts))
 
     def answer_visitors(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
         tile, own, visitors = _opened(parcels, record)
         space = _space(own)
-        yield from _parcels([(tile, tile, own)])
+        yield from _parcels([(tile, tile, own[_border(space, own, ks[-1])] if describe_inner else own)])
         for home, group in visitors.items():
             yield from _parcels([(home, tile, own[_nearest_to_any(space, group, ks[-1], stretch)])])
 
     def finish(parcels: pa.Table) -> Iterator[pa.RecordBatch]:
         tile, own, answers = _opened(parcels, record)
         records = np.concatenate([own, *answers.values()])
-        space, travelled = _space(records), np.unique(_visits(tree, tile, own, ks[-1])[0])
+        if describe_inner:
+            own = own[own["kth"][:, -1] != OMITTED]
+            travelled = np.arange(len(own))
+        else:
+            travelled = np.unique(_visits(tree, tile, own, ks[-1])[0])
+        space = _space(records)
         records["kth"][travelled] = space.kth_distances(own["at"][travelled], ks, own["kth"][travelled, -1])
         yield from describe(Neighbourhood(records, len(own), space))
 
@@ -113,8 +136,10 @@ def map_neighbourhoods(
         boxes = sorted(searched.where(f"tile = {BOXES}").collect())
         low, high = np.stack([np.frombuffer(box.block, record) for box in boxes], axis=1)
         tree.enclose(low["at"], high["at"], low["weight"])
-    visiting = searched.where(f"tile != {BOXES}").mapInArrow(send_visitors, PARCEL_SCHEMA)
-    return _per_tile(_per_tile(visiting, tiles, answer_visitors, PARCEL_SCHEMA), tiles, finish, schema)
+    homes = searched.where(f"tile != {BOXES}")
+    visiting = homes.mapInArrow(send_visitors, PARCEL_SCHEMA)
+    finished = _per_tile(_per_tile(visiting, tiles, answer_visitors, PARCEL_SCHEMA), tiles, finish, schema)
+    return finished.union(homes.mapInArrow(finish_inner, schema)) if describe_inner else finished
 
 
 def _cut_tiles(distinct: DistinctPoints, tile_points: int) -> KdTree:
@@ -133,6 +158,21 @@ def _visits(tree: KdTree, home: int, own: np.ndarray, k: int, stretch: float = 1
     return tuple(map(np.concatenate, zip(*away)))
 
 
+def _with_bounds_only(own: np.ndarray, visitors: np.ndarray) -> np.ndarray:
+    """A tile's records without distances, but for the largest one of each visitor, which bounds its search."""
+    bare = own.copy()
+    bare["kth"] = OMITTED
+    bare["kth"][visitors, -1] = own["kth"][visitors, -1]
+    return bare
+
+
+def _border(space: PointSet, own: np.ndarray, k: int) -> np.ndarray:
+    """The places of the points that have a bound, and then of the inner points that are among their k nearest."""
+    has_bound = own["kth"][:, -1] != OMITTED
+    is_near = _nearest_to_any(space, own[has_bound], k, stretch=1.0)
+    return np.concatenate([np.flatnonzero(has_bound), np.flatnonzero(is_near & ~has_bound)])
+
+
 def _nearest_to_any(space: PointSet, visitors: np.ndarray, k: int, stretch: float) -> np.ndarray:
     """Marks the points that are both among some visitor's k nearest here, and within its bound from home."""
     wanted, bounds = np.zeros(len(space.points), bool), visitors["kth"][:, -1] * stretch**2
