Join only repeated points back to their rows in core_distances

Symptom: core_distances still wrote and read 266 MB of shuffle for 47 MB of input (2,000,000 incidents).
Evidence: the distances of all 1,461,051 distinct points were shuffled (65 MB) to find their rows, although a point that occurs once already carries its row's id. Only 144,060 points repeat.
Fix: where only ids are wanted, return single points directly and join the repeated ones and those without an id. These are hashed while a partition of them stays within the broadcast limit; beyond it the join sorts as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1062 -> 943 s, shuffle 3.02 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 3888 -> 3644 s, shuffle 14.51 -> 8.84 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.54 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 886 -> 1015 s, shuffle 2.99 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -6,7 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wherewhen.runtime import BROADCAST_BYTES, ROW_BYTES, pin, pin_counted, require_columns, task_count
+from wherewhen.runtime import (
+    BROADCAST_BYTES,
+    ROW_BYTES,
+    pin,
+    pin_counted,
+    require_columns,
+    shuffle_partitions,
+    task_count,
+)
 
 # The cluster of a point that is in none.
 NOISE = -1
@@ -34,11 +42,14 @@ class DistinctPoints(NamedTuple):
             points = pin(points.repartition(tasks))
         return cls(rows, list(features), points, size)
 
-    def to_rows(self, results: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
+    def to_rows(self, results: DataFrame, broadcast_rows: int | None = None, is_partial: bool = False) -> DataFrame:
         """Give every row the result of its point. `results` has one row per point, keyed by the features.
 
         If the results are too many to broadcast, only those of the heaviest points are. That leaves no
         hot key in the shuffle join for the others.
+
+        With `is_partial`, only some points have a result, and the rows of the others are left out. Such results
+        are hashed as long as a partition of them cannot outgrow a broadcast, which spares sorting all the rows.
         """
         broadcast_rows = broadcast_rows or BROADCAST_BYTES // (ROW_BYTES + 8 * len(results.columns))
         if self.size <= broadcast_rows:
@@ -47,4 +58,6 @@ class DistinctPoints(NamedTuple):
         # Fewer than `broadcast_rows` points can each hold more than that fraction of the rows.
         heavy = F.broadcast(self.points.where(F.col("weight") > total / broadcast_rows).select(self.features))
         hot = self.rows.join(F.broadcast(results.join(heavy, self.features, "left_semi")), self.features)
+        if is_partial and self.size <= broadcast_rows * shuffle_partitions(results.sparkSession):
+            results = results.hint("shuffle_hash")
         return hot.unionByName(self.rows.join(heavy, self.features, "left_anti").join(results, self.features))

@@ -13,11 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wherewhen.clustering.distinct import DistinctPoints
 from wherewhen.clustering.kdtree import KdTree, PointSet, groups, kth_smallest
 from wherewhen.operators.blocks import as_matrix
-from wherewhen.runtime import fetch_at_most, pin
+from wherewhen.runtime import column_names, fetch_at_most, pin
 
 # Tiles follow from the number of points alone, so that they are the same on any cluster. A tile has
 # `TILE_FACTOR` times the square root of that number, and `MOST_TILE_POINTS` at most.
@@ -34,6 +35,9 @@ BOXES = -1
 # Stands for a distance that no later step reads. Unlike real distances, it all but vanishes in a compressed shuffle.
 OMITTED = -1.0
 
+# Stands for a null id, which NumPy's integers cannot hold. A row that really has this id is merely joined like those.
+NO_ID = -1
+
 
 class Neighbourhood(NamedTuple):
     """A tile's `own` points, and then the other points that are among their nearest.
@@ -47,21 +51,33 @@ class Neighbourhood(NamedTuple):
     space: PointSet
 
 
-def core_distances(distinct: DistinctPoints, ks: Sequence[int], tile_points: int = MOST_TILE_POINTS) -> DataFrame:
-    """Add `core_<k>` to every row: the k-th smallest of its distances to all rows, its own being the first."""
+def core_distances(
+    distinct: DistinctPoints, ks: Sequence[int], tile_points: int = MOST_TILE_POINTS, ids_only: bool = False
+) -> DataFrame:
+    """Add `core_<k>` to every row: the k-th smallest of its distances to all rows, its own being the first.
+
+    With `ids_only`, the rows keep just their `row_id`. A point that occurs once already has the id of its row,
+    so then only the repeated points are joined back to the rows.
+    """
     ks = sorted(ks)
-    names = [*distinct.features, *[f"core_{k}" for k in ks]]
+    cores = [f"core_{k}" for k in ks]
+    schema = "sole_row bigint, " + ", ".join(f"{name} double" for name in [*distinct.features, *cores])
 
     def describe_points(own: np.ndarray) -> Iterator[pa.RecordBatch]:
+        needs_join = (own["weight"] > 1) | (own["point"] == NO_ID) | np.isnan(own["at"]).any(axis=1)
+        sole_rows = pa.array(own["point"], mask=needs_join)
         distances = [pa.array(column, mask=np.isinf(column)) for column in np.sqrt(own["kth"]).T]
-        yield pa.record_batch([*own["at"].T, *distances], names=names)
+        yield pa.record_batch([sole_rows, *own["at"].T, *distances], names=column_names(schema))
 
     def describe(nearby: Neighbourhood) -> Iterator[pa.RecordBatch]:
         return describe_points(nearby.records[: nearby.own])
 
-    schema = ", ".join(f"{name} double" for name in names)
+    distinct = distinct._replace(points=distinct.points.withColumn("point", F.coalesce("point", F.lit(NO_ID))))
     found = pin(map_neighbourhoods(distinct, ks, describe, schema, tile_points, describe_inner=describe_points))
-    return distinct.to_rows(found)
+    if not ids_only:
+        return distinct.to_rows(found.drop("sole_row"))
+    joined = distinct.to_rows(found.where("sole_row IS NULL").drop("sole_row"), is_partial=True)
+    return joined.select("row_id", *cores).union(found.where("sole_row IS NOT NULL").select("sole_row", *cores))
 
 
 def map_neighbourhoods(

@@ -133,7 +133,7 @@ def dbscan_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident's distance to its 10th, 25th and 100th nearest neighbour."""
-    distances = neighbours.core_distances(_distinct_points(spark, data_dir), (10, 25, 100))
+    distances = neighbours.core_distances(_distinct_points(spark, data_dir), (10, 25, 100), ids_only=True)
     return distances.select("row_id", "core_10", "core_25", "core_100")
 
 
