@@ -70,6 +70,31 @@ def test_coordinates_are_filled_as_if_row_by_row(spark, block_rows):
     assert sorted(filled.drop("position").collect()) == filled_one_by_one(rows)
 
 
+@pytest.mark.parametrize("size", [0, 7])
+def test_only_rows_that_can_still_borrow_enter_the_district_fill_whole(spark, monkeypatch, size):
+    entered = {}
+
+    def recorded(numbered, key, *rest):
+        entered[key] = numbered.rows
+        return forward_fill(numbered, key, *rest)
+
+    monkeypatch.setattr("wherewhen.operators.fill.forward_fill", recorded)
+    rows = [
+        (0, "a", None, "1", "2"),
+        (1, "a", "x", None, None),
+        (2, None, "x", None, "3"),
+        (3, "b", None, "4", None),
+        (4, "b", "x", None, None),
+        (5, "a", None, None, "5"),
+        (6, None, None, None, None),
+    ][:size]
+    filled = fill_coordinates(number_rows(local_table(spark, rows, ADDRESSES), "row_id"))
+    assert sorted(filled.drop("position").collect()) == filled_one_by_one(rows)
+    carried = {row.position: row["_borrower"] is not None for row in entered["bairro"].collect()}
+    assert carried == ({1: False, 2: True, 4: True} if size else {})
+    assert "logradouro" not in entered["bairro"].columns
+
+
 def test_any_number_of_layouts_keep_their_order(spark):
     layouts = {name: local_table(spark, [(1, name)], f"row_id bigint, only_{name} string") for name in "zab"}
     assert sorted(stack_layouts(layouts).drop("layout").collect()) == [

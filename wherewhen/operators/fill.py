@@ -49,7 +49,8 @@ def fill_coordinates(
     Values filled by street lend within the district. Adds `latitude_source` and `longitude_source`:
     own, street, district or none. `known` holds the coordinates that earlier rows left behind.
 
-    Complete rows only lend, so just their keys and coordinates go through the two shuffles.
+    Complete rows only lend, so just their keys and coordinates go through the two shuffles. In the second,
+    that also holds for the rows that their street completed, and rows without a district stay out of it.
     """
     rows, size = numbered.rows, numbered.size
     needed = (POSITION, *ties, STREET, DISTRICT, *COORDINATES)
@@ -60,12 +61,15 @@ def fill_coordinates(
 
     by_street = forward_fill(Counted(slim, size), STREET, COORDINATES, block_rows, ties)
     by_street = by_street.selectExpr("*", *[f"{name} IS NOT NULL AS _{name}_by_street" for name in COORDINATES])
-    if size > (block_rows or _block_rows(size)):
-        by_street = pin(by_street)
-    by_district = forward_fill(Counted(by_street, size), DISTRICT, COORDINATES, block_rows, ties)
+    by_street = pin(by_street.drop(STREET))
+    settled = by_street.where(f"({complete}) OR {DISTRICT} IS NULL")
 
-    borrowers = by_district.where("_borrower IS NOT NULL").selectExpr(
-        *[name if name in needed else f"_borrower.`{name}`" for name in rows.columns],
+    in_districts = by_street.where(f"{DISTRICT} IS NOT NULL")
+    in_districts = in_districts.withColumn("_borrower", F.expr(f"IF({complete}, NULL, _borrower)"))
+    by_district = forward_fill(Counted(in_districts, size), DISTRICT, COORDINATES, block_rows, ties)
+
+    borrowers = settled.unionByName(by_district).where("_borrower IS NOT NULL").selectExpr(
+        *[name if name in settled.columns else f"_borrower.`{name}`" for name in rows.columns],
         *[
             f"""CASE WHEN _borrower.{name} IS NOT NULL THEN 'own' WHEN _{name}_by_street THEN 'street'
                      WHEN {name} IS NOT NULL THEN 'district' ELSE 'none' END AS {source}"""
