@@ -166,6 +166,29 @@ def test_a_large_file_is_shared_out_and_still_counts_whole_or_not_at_all(spark,
     assert workbooks.header_census(files).collect() == [("NUM_BO", 1, 1, "good.xlsx", 20_000, 20_000)]
 
 
+@pytest.mark.parametrize(
+    ("lengths", "copies"),
+    [([2_000] * 3, [3] * 3), ([20_000] * 3, [3] * 3), ([20_000, 500, 500], [8, 2, 2]), ([], [])],
+)
+def test_a_file_is_copied_only_for_its_part_of_the_cores(spark, tmp_path, monkeypatch, lengths, copies):
+    monkeypatch.setattr(workbooks, "SMALLEST_SHARE_BYTES", 1_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    for number, length in enumerate(lengths):
+        (tmp_path / f"{number}.xlsx").write_bytes(workbook(LEGEND, [["NUM_BO"], *[[n] for n in range(length)]]))
+    files = workbooks.as_file_table(spark.read.format("binaryFile").load(str(tmp_path)))
+    assert [count for _, count in sorted(workbooks._shared_out(files).groupBy("file_name").count().collect())] == copies
+    census = [("NUM_BO", 3, 3, "0.xlsx", sum(lengths), sum(lengths))] if lengths else []
+    assert workbooks.header_census(files).collect() == census
+
+
+def test_shared_files_count_despite_repeated_names_and_null_contents(spark, monkeypatch):
+    monkeypatch.setattr(workbooks, "SMALLEST_SHARE_BYTES", 500)
+    book = workbook(LEGEND, [["NUM_BO"], [1], ["two"]])
+    rows = [("a.xlsx", None, book), ("a.xlsx", None, book), ("b.xlsx", None, None), (None, None, book)]
+    files = spark.createDataFrame(rows, WORKBOOK_SCHEMA).coalesce(2)
+    assert workbooks.header_census(files).collect() == [("NUM_BO", 3, 3, "a.xlsx", 6, 3)]
+
+
 def test_the_census_and_the_rows_of_the_sample_files_agree(spark, medium_dir):
     rows = preparation.read_workbooks(spark, medium_dir).toArrow()
     filled = dict.fromkeys(REPORT_COLUMNS, 0)

@@ -171,6 +171,11 @@ def task_count(spark: SparkSession, size: int, fewest: int, most: int) -> int:
     return max(1, busy_cores, math.ceil(size / most))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size, which takes no scan. It is far too high if the size is unknown."""
+    return max(1, rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer partitions than there are cores. A large table is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

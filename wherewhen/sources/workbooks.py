@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wherewhen.operators.preparation import is_city
-from wherewhen.runtime import local_table, pin, pin_counted, require_columns
+from wherewhen.runtime import estimated_bytes, local_table, pin, pin_counted, require_columns
 from wherewhen.settings import CITY_CODE, MISSING_WORDS, REPORT_COLUMNS
 from wherewhen.sources.files import empty_files, require_source
 from wherewhen.sources.xlsx import UNREADABLE, Workbook
@@ -203,11 +203,17 @@ def _decode(
 
 
 def _shared_out(files: DataFrame) -> DataFrame:
-    """The files as `share` of `shares`. Only a scan with fewer partitions than cores is dealt out anew."""
+    """The files as `share` of `shares`. Only a scan with fewer partitions than cores is dealt out anew.
+
+    Every share is a copy of its file, so a file gets no more shares than its part of the cores. That part goes
+    by its bytes, but is at least that of one partition, since the size of the whole may be overestimated.
+    """
     cores = files.sparkSession.sparkContext.defaultParallelism
     files = files.selectExpr("file_name", "CAST(modified_at AS timestamp_ntz)", "content")
-    if files.rdd.getNumPartitions() >= cores:
+    partitions = max(1, files.rdd.getNumPartitions())
+    if partitions >= cores:
         return files.selectExpr("*", "0 AS share", "1 AS shares")
-    shares = f"least(length(content) div {SMALLEST_SHARE_BYTES} + 1, {min(cores, MOST_SHARES)})"
+    own_cores = f"greatest(ceil(length(content) * {cores / estimated_bytes(files)}D), {cores // partitions})"
+    shares = f"least(length(content) div {SMALLEST_SHARE_BYTES} + 1, {own_cores}, {min(cores, MOST_SHARES)})"
     work = files.selectExpr("*", f"explode(sequence(0, {shares} - 1)) AS share", f"{shares} AS shares")
     return work.repartitionById(cores, F.expr(f"int(pmod(hash(file_name) + share, {cores}))"))
